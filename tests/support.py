@@ -1,13 +1,18 @@
-"""Running the SQL specifications and comparing results."""
+"""Sessions for tests, running the SQL specifications and comparing results."""
 
+import functools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from tideglass.plans.specification import specification
+from tideglass.session import build_session
 from tideglass.sources.schemas import TABLES
 
 # A mean of four-decimal scores can fall exactly between two four-decimal values. Which one it then
@@ -15,6 +20,57 @@ from tideglass.sources.schemas import TABLES
 _LAST_DIGIT = {"avg_confidence": 1.01e-4}
 
 
+def local_session() -> SparkSession:
+    """A session that suits many short jobs."""
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    spark = build_session("local[4]", settings)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def fail_on_call(
+    monkeypatch: pytest.MonkeyPatch, owner: object, name: str, failing: set[int], afterwards: bool = False
+) -> list:
+    """Interrupt the numbered calls of a function, before or after its work. Returns a log of all calls."""
+    original, calls = getattr(owner, name), []
+
+    @functools.wraps(original)
+    def unreliable(*arguments, **keywords):
+        calls.append(arguments)
+        if len(calls) not in failing:
+            return original(*arguments, **keywords)
+        if afterwards:
+            original(*arguments, **keywords)
+        raise InterruptedError(name)
+
+    monkeypatch.setattr(owner, name, unreliable)
+    return calls
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -24,7 +80,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def records(rows: DataFrame, *order: str) -> list[dict]:
@@ -62,7 +118,15 @@ def assert_same_records(actual: Sequence[Mapping], expected: Sequence[Mapping],
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """:func:`assert_same_records` for tables whose exact columns identify a row."""
-    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
-    exact = [f.name for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
-    assert_same_records(actual.to_pylist(), expected.to_pylist(), exact)
+    """:func:`assert_same_records` for two tables, which must also have the same columns."""
+    assert actual.column_names == expected.column_names
+    scalars = [field for field in actual.schema if not pa.types.is_nested(field.type)]
+    exact_first = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))
+    assert_same_records(actual.to_pylist(), expected.to_pylist(), [f.name for f in exact_first])
+
+
+def assert_as_specified(rows: DataFrame, name: str, data_dir: str) -> int:
+    """The rows are those of the named SQL specification. Returns how many there are."""
+    expected = run_sql(specification(name), data_dir)
+    assert_same_table(rows.toArrow(), expected)
+    return expected.num_rows

@@ -1,11 +1,12 @@
 """Small arithmetic helpers shared by the other expressions."""
 
-from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str | float
+Numbers = TypeVar("Numbers")
 
 
 def as_column(value: ColumnLike) -> Column:
@@ -15,18 +16,13 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value evaluated once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def clamp(value: ColumnLike, low: ColumnLike, high: ColumnLike) -> Column:
     """A non-null value moved into [low, high]."""
     return F.least(F.greatest(as_column(value), as_column(low)), as_column(high))
 
 
-def lerp(start: Column, end: Column, fraction: Column) -> Column:
-    """Linear interpolation that is exact when both ends are equal."""
+def lerp(start: Numbers, end: Numbers, fraction: Numbers) -> Numbers:
+    """Linear interpolation of columns or arrays that is exact when both ends are equal."""
     return start + (end - start) * fraction
 
 

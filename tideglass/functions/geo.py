@@ -42,7 +42,7 @@ def chord(km: float) -> float:
 
 def chord_to_km(length: Column) -> Column:
     """The inverse of :func:`chord`."""
-    return F.asin(F.least(length / 2, F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+    return F.asin(F.when(length > 2, 1.0).otherwise(length / 2)) * (2 * EARTH_RADIUS_KM)
 
 
 def in_box(lat: ColumnLike = "latitude", lon: ColumnLike = "longitude") -> Column:

@@ -12,6 +12,18 @@ def values(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     return [np.asarray(batch.column(name)) for name in names]
 
 
+def with_columns(batch: pa.RecordBatch, **columns: pa.Array | np.ndarray | Sequence) -> pa.RecordBatch:
+    """A batch with more columns at its end."""
+    return pa.record_batch({**dict(zip(batch.schema.names, batch.columns)), **columns})
+
+
+def in_steps(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut into pieces of at most ``rows`` rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def unpack_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """All items of a list column in one array, and where each list starts and the last ends."""
     offsets = np.asarray(lists.offsets)
@@ -23,6 +35,12 @@ def pack_lists(items: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(items))
 
 
+def pack_bytes(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """:func:`pack_lists` for unsigned bytes, giving a binary column."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(items)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def list_column(arrays: Sequence[np.ndarray]) -> pa.ListArray:
     """A list column with one flattened array per row."""
     offsets = np.cumsum([0, *(array.size for array in arrays)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideglass.operators.core.arrow import values
 from tideglass.operators.core.joins import sized_join
-from tideglass.operators.core.staging import materialize_with_size, materialize_with_total
+from tideglass.operators.core.staging import materialize_with_count, materialize_with_size
 from tideglass.session import EDGES_PER_TASK, tuning
 
 
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_with_total(ordered.where(F.col("a") != F.col("b")).distinct(), F.lit(1))
+    return materialize_with_count(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:

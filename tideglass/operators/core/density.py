@@ -11,6 +11,7 @@ from tideglass.functions.geo import KM_PER_DEGREE, chord, unit_vector
 from tideglass.operators.core.arrow import values
 from tideglass.operators.core.joins import heavy_keys
 from tideglass.operators.core.spatial import CELL, cover_circles, sphere_cell
+from tideglass.operators.core.staging import spread
 from tideglass.session import ROWS_PER_SLICE, tuning
 
 _RADII_PER_TILE = 64
@@ -49,6 +50,7 @@ def neighbour_counts(points: DataFrame, radius_km: float) -> DataFrame:
     return (
         deal(asking, "_asking", "_counted")
         .unionByName(deal(counted, "_counted", "_asking"))
+        .transform(spread, CELL, "_asking", "_counted")
         .groupBy(CELL, "_asking", "_counted")
         .applyInArrow(
             lambda tile: _count_tile(tile, limit), "point_id bigint, label bigint, neighbours bigint"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.operators.core.staging import materialize_with_size
-from tideglass.session import BROADCAST_BYTES, ROWS_PER_SLICE, tuning
+from tideglass.session import BROADCAST_BYTES, ROWS_PER_SLICE, shuffle_partitions, tuning
 
 MAX_HEAVY_KEYS = 50_000
 STREAM_SALTS = 16
@@ -76,7 +76,7 @@ def _salt(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFram
     else:
         spark = rows.sparkSession
         per_salt = tuning(spark, ROWS_PER_SLICE)
-        useful = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        useful = 4 * shuffle_partitions(spark)
         needed = F.least(F.ceil(F.col("count") / per_salt), F.lit(useful))
         heavy = F.broadcast(heavy_keys(rows, keys, per_salt).select(*keys, needed.alias("_ways")))
         rows, lookup = rows.join(heavy, keys, "left"), lookup.join(heavy, keys, "left")

@@ -12,72 +12,60 @@ from tideglass.operators.core.joins import lookup_join
 
 
 def histogram_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    histogram: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
     """Each key's ``count`` and, per named fraction, the least value that this share doesn't exceed.
 
-    For values from a small set, such as 16-bit pixels: only their histogram is shuffled.
+    ``histogram`` has a ``count`` per key and value. Values must come from a small set, such as
+    16-bit pixels, which bounds the rows of a key.
     """
     whole = Window.partitionBy(*keys)
-    histogram = rows.groupBy(*keys, value).count().withColumns(
-        {"_so_far": F.sum("count").over(whole.orderBy(value)), "_total": F.sum("count").over(whole)}
-    )
+    running = {"_so_far": F.sum("count").over(whole.orderBy(value)), "_total": F.sum("count").over(whole)}
 
     def quantile(fraction: float) -> Column:
         reached = F.col("_so_far") >= F.col("_total") * fraction
         return F.min(F.when(reached, F.col(value))).cast("double")
 
-    return histogram.groupBy(*keys).agg(
+    return histogram.withColumns(running).groupBy(*keys).agg(
         F.sum("count").alias("count"), *[quantile(q).alias(name) for name, q in fractions.items()]
     )
 
 
-def describe(
-    rows: DataFrame, keys: Sequence[str], value: str, coarse: Column, fractions: Mapping[str, float]
-) -> DataFrame:
-    """Each key's ``count``, ``mean``, ``max`` and exact, linearly interpolated percentiles.
+def exact_percentiles(binned: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """Each key's exact, linearly interpolated percentiles of values that may all be different.
 
-    ``coarse`` sorts the values into a bounded number of bins and must never fall as the value
-    rises. A first pass counts the bins; a second looks only into those that hold a wanted rank.
-    Null values are ignored.
+    A row of ``binned`` has an array of ``values`` that all fall into its ``bin``; bins are ordered
+    like the values and bounded in number. A first pass counts the bins, and a second looks only
+    into those that hold a wanted rank.
     """
-    binned = rows.where(F.col(value).isNotNull()).select(*keys, value, coarse.alias("_bin"))
-    positions = {name: (F.col("count") - 1) * fraction for name, fraction in fractions.items()}
+    positions = {name: (F.col("_total") - 1) * fraction for name, fraction in fractions.items()}
+    before, rows = F.col("_before"), F.col("_rows")
 
     whole = Window.partitionBy(*keys)
-    bins = (
-        binned.groupBy(*keys, "_bin")
-        .agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"), F.max(value).alias("_max"))
-        .withColumns(
-            {
-                "_before": F.sum("_rows").over(whole.orderBy("_bin")) - F.col("_rows"),
-                "count": F.sum("_rows").over(whole),
-                "mean": F.sum("_sum").over(whole) / F.sum("_rows").over(whole),
-                "max": F.max("_max").over(whole),
-            }
-        )
+    holds_rank = [(before <= F.ceil(at)) & (F.floor(at) < before + rows) for at in positions.values()]
+    wanted = (
+        binned.groupBy(*keys, "bin")
+        .agg(F.sum(F.size("values")).alias("_rows"))
+        .withColumn("_before", F.sum(rows).over(whole.orderBy("bin")) - rows)
+        .withColumn("_total", F.sum(rows).over(whole))
+        .where(reduce(operator.or_, holds_rank))
+        .drop("_rows")
     )
-    holds_rank = [
-        (F.col("_before") <= F.ceil(place)) & (F.floor(place) < F.col("_before") + F.col("_rows"))
-        for place in positions.values()
-    ]
-    totals = ["count", "mean", "max"]
-    wanted = bins.where(reduce(operator.or_, holds_rank)).select(*keys, "_bin", "_before", *totals)
-
-    in_bin = Window.partitionBy(*keys, "_bin").orderBy(value)
+
+    in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
     ranked = (
-        lookup_join(binned, wanted, [*keys, "_bin"])
-        .groupBy(*wanted.columns, value)
+        lookup_join(binned, wanted, [*keys, "bin"])
+        .withColumn("value", F.explode("values"))
+        .groupBy(*wanted.columns, "value")
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_rank", F.col("_before") + F.sum("_rows").over(in_bin) - F.col("_rows"))
+        .withColumn("_rank", before + F.sum(rows).over(in_bin) - rows)
     )
 
     def at_rank(rank: Column) -> Column:
-        return F.max(F.when(F.col("_rank") <= rank, F.col(value)))
+        return F.max(F.when(F.col("_rank") <= rank, F.col("value")))
 
-    return ranked.groupBy(*keys, *totals).agg(
-        *[
-            lerp(at_rank(F.floor(place)), at_rank(F.ceil(place)), place - F.floor(place)).alias(name)
-            for name, place in positions.items()
-        ]
-    )
+    def percentile(at: Column) -> Column:
+        return lerp(at_rank(F.floor(at)), at_rank(F.ceil(at)), at - F.floor(at))
+
+    found = [percentile(at).alias(name) for name, at in positions.items()]
+    return ranked.groupBy(*keys, "_total").agg(*found).drop("_total")

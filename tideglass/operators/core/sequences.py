@@ -78,14 +78,13 @@ def runs(
     """
     within = Window.partitionBy(*keys, SLICE).orderBy(*PING_ORDER)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    order = F.struct(*PING_ORDER)
     pieces = materialize(
         sliced.withColumn("_breaks", breaks(F.lag(mark).over(within), F.col(mark)))
-        .withColumn("_piece", F.count_if("_breaks").over(so_far))
+        .withColumns({"_piece": F.count_if("_breaks").over(so_far), "_place": F.row_number().over(within)})
         .groupBy(*keys, SLICE, "_piece")
         .agg(
-            F.min_by(mark, order).alias("_head"),
-            F.max_by(mark, order).alias("_tail"),
+            F.min_by(mark, "_place").alias("_head"),
+            F.max_by(mark, "_place").alias("_tail"),
             *[merge(column).alias(name) for name, (merge, column) in measures.items()],
         )
     )

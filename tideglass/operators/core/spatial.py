@@ -25,15 +25,16 @@ from tideglass.functions.geo import (
 from tideglass.functions.polygons import edges_between, ring_edges, strictly_inside
 from tideglass.operators.core.joins import lookup_join, sized_join
 from tideglass.operators.core.ranking import top_per_key
-from tideglass.operators.core.staging import materialize, materialize_with_size
+from tideglass.operators.core.staging import materialize, materialize_with_size, spread
 
 BOX = ("min_lat", "max_lat", "min_lon", "max_lon")
 CELL = "_cell"
+SQUARED_CHORD = "squared_chord"
 HALF_THE_GLOBE_KM = math.pi * EARTH_RADIUS_KM
 
 _BOX_CELL_DEGREES = 1 / 2
 _POLYGON_BAND_DEGREES = 1 / 64
-_MOST_CELLS_PER_CIRCLE = 16
+_MOST_CELLS_PER_CIRCLE = 12
 _POINT_AXES = ("_x", "_y", "_z")
 _CENTRE_AXES = ("_centre_x", "_centre_y", "_centre_z")
 
@@ -157,28 +158,38 @@ def radius_join(
     Both sides must also agree in ``keys``, such as a time slot, and share no other column name.
     """
     size = 2 * radius_km / KM_PER_DEGREE
-    centres, centre_bytes = materialize_with_size(
-        centres.withColumns(dict(zip(_CENTRE_AXES, unit_vector("lat", "lon"))))
-    )
-    located = points.where(valid_position()).withColumns(
-        {
-            CELL: sphere_cell("latitude", "longitude", size),
-            **dict(zip(_POINT_AXES, unit_vector("latitude", "longitude"))),
-        }
-    )
+    centres, centre_bytes = materialize_with_size(_with_centre_axes(centres))
+    located = _with_point_axes(points).withColumn(CELL, sphere_cell("latitude", "longitude", size))
     circles = cover_circles(centres, radius_km, size)
     candidates = sized_join(located, circles, centre_bytes * _MOST_CELLS_PER_CIRCLE, [CELL, *keys])
 
     # The chord settles nearly every candidate; trigonometry decides only those on the very edge.
-    apart = _squared_length([F.col(p) - F.col(c) for p, c in zip(_POINT_AXES, _CENTRE_AXES)])
-    distance = distance_km("lat", "lon", "latitude", "longitude")
+    apart = F.col(SQUARED_CHORD)
     possible = apart <= (chord(radius_km) + 1e-12) ** 2
     certain = apart < (chord(radius_km) - 1e-12) ** 2
-    return (
-        candidates.where(possible & (certain | (distance <= radius_km)))
-        .withColumn("distance_km", distance)
-        .drop(CELL, *_POINT_AXES, *_CENTRE_AXES)
-    )
+    return _measured(candidates).where(possible & (certain | (F.col("distance_km") <= radius_km)))
+
+
+def least_distance_km() -> Column:
+    """Aggregate over the rows of :func:`radius_join`, with trigonometry once instead of per row."""
+    return chord_to_km(F.sqrt(F.min(SQUARED_CHORD)))
+
+
+def _with_point_axes(points: DataFrame) -> DataFrame:
+    axes = dict(zip(_POINT_AXES, unit_vector("latitude", "longitude")))
+    return points.where(valid_position()).withColumns(axes)
+
+
+def _with_centre_axes(centres: DataFrame) -> DataFrame:
+    return centres.withColumns(dict(zip(_CENTRE_AXES, unit_vector("lat", "lon"))))
+
+
+def _measured(candidates: DataFrame) -> DataFrame:
+    measures = {
+        SQUARED_CHORD: _squared_length([F.col(p) - F.col(c) for p, c in zip(_POINT_AXES, _CENTRE_AXES)]),
+        "distance_km": distance_km("lat", "lon", "latitude", "longitude"),
+    }
+    return candidates.withColumns(measures).drop(CELL, *_POINT_AXES, *_CENTRE_AXES)
 
 
 def _squared_length(components: Sequence[Column]) -> Column:
@@ -201,43 +212,42 @@ def nearest_join(
     widest = 2 * max_km / KM_PER_DEGREE
     sizes = [size for size in _LEVEL_DEGREES if size < widest] + [widest]
     level = F.explode(F.lit(sizes)).alias("_size")
-    points = materialize(points.where(valid_position()))
-    sites = materialize(centres.select("lat", "lon").distinct())
+    points = materialize(spread(_with_point_axes(points), *points.columns))
+    sites = materialize(_with_centre_axes(spread(centres.select("lat", "lon").distinct(), "lat", "lon")))
     located = points.select("*", level).withColumn(CELL, sphere_cell("latitude", "longitude", "_size"))
 
     around = cover_circles(sites.select("*", level), F.col("_size") * (KM_PER_DEGREE / 2), "_size")
-    reach = _proven_reach(around, located, k, max_km)
-    fitting = F.coalesce(*[F.when(F.col("_reach") <= size * KM_PER_DEGREE, size) for size in sizes])
-    circles = cover_circles(reach.withColumn("_size", fitting), "_reach", "_size")
-
+    fitting = [F.when(F.col("_reach_km") <= 2 * size * KM_PER_DEGREE, size) for size in sizes]
+    searches = (
+        _proven_reach(around, located, k, max_km)
+        .withColumn("_reach_km", chord_to_km(F.col("_reach")))
+        .withColumn("_size", F.coalesce(*fitting))
+    )
     candidates = (
-        lookup_join(located, circles, ["_size", CELL])
-        .withColumn("distance_km", distance_km("lat", "lon", "latitude", "longitude"))
-        .where(F.col("distance_km") <= F.col("_reach"))
-        .drop("_size", "_reach", CELL)
+        _measured(lookup_join(cover_circles(searches, "_reach_km", "_size"), located, ["_size", CELL]))
+        .where(F.col(SQUARED_CHORD) <= F.col("_reach") * F.col("_reach"))
+        .drop("_size", "_reach", "_reach_km", SQUARED_CHORD)
     )
-    return top_per_key(candidates, ["lat", "lon"], ["distance_km", *tie_break], k, "nearness_rank")
+    nearest = top_per_key(candidates, ["lat", "lon"], ["distance_km", *tie_break], k, "nearness_rank")
+    return nearest.where(F.col("distance_km") <= max_km)
 
 
 def _proven_reach(around: DataFrame, located: DataFrame, k: int, max_km: float) -> DataFrame:
-    """Per centre, the least distance to the far corner of any nearby group of ``k`` points."""
-    axes = unit_vector("latitude", "longitude")
+    """Per centre, the shortest chord to the far corner of any nearby group of ``k`` points."""
     groups = (
         located.groupBy("_size", CELL)
         .agg(
             F.count("*").alias("_points"),
-            F.array(*map(F.min, axes)).alias("_low"),
-            F.array(*map(F.max, axes)).alias("_high"),
+            *[F.min(axis).alias(f"_low{axis}") for axis in _POINT_AXES],
+            *[F.max(axis).alias(f"_high{axis}") for axis in _POINT_AXES],
         )
         .where(F.col("_points") >= k)
     )
     spans = [
-        F.greatest(axis - F.col("_low")[index], F.col("_high")[index] - axis)
-        for index, axis in enumerate(unit_vector("lat", "lon"))
+        F.greatest(F.col(centre) - F.col(f"_low{axis}"), F.col(f"_high{axis}") - F.col(centre))
+        for axis, centre in zip(_POINT_AXES, _CENTRE_AXES)
     ]
-    farthest = chord_to_km(F.sqrt(F.min(_squared_length(spans)))) + 0.001
-    return (
-        lookup_join(around, groups, ["_size", CELL], "left")
-        .groupBy("lat", "lon")
-        .agg(F.least(farthest, F.lit(max_km)).alias("_reach"))
-    )
+    reach = F.least(F.sqrt(F.min(_squared_length(spans))), F.lit(chord(max_km))) + 1e-9
+    centre = ["lat", "lon", *_CENTRE_AXES]
+    proven = lookup_join(around, groups, ["_size", CELL], "left").groupBy(*centre).agg(reach.alias("_reach"))
+    return spread(proven, "lat", "lon")

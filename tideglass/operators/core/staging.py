@@ -1,10 +1,12 @@
-"""Computing something once and using it several times."""
+"""Where and how often intermediate rows are computed."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tideglass.session import shared_folder
+from tideglass.session import shared_folder, shuffle_partitions
 
 _FIELD_BYTES = 8
 
@@ -15,17 +17,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with_total(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
-    """Materialize rows and sum an amount over them in the same pass."""
+def with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """Rows that count while they flow, and a function that gives the counts after their first use."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.sum(amount).alias("total")))
-    return stored, observation.get.get("total") or 0
+    observed = rows.observe(observation, *[total.alias(name) for name, total in totals.items()])
+    return observed, lambda: {name: observation.get.get(name) or 0 for name in totals}
+
+
+def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize rows and compute named counts or sums over them in the same pass."""
+    observed, counted = with_totals(rows, **totals)
+    return materialize(observed), counted()
+
+
+def materialize_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize rows and count them."""
+    stored, totals = materialize_with_totals(rows, count=F.count("*"))
+    return stored, totals["count"]
 
 
 def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize rows and measure how many bytes they take in memory."""
     sizes = [_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema]
-    return materialize_with_total(rows, F.expr(" + ".join([f"{_FIELD_BYTES}L", *sizes])))
+    stored, totals = materialize_with_totals(rows, size=F.expr(f"sum({_FIELD_BYTES}L + {' + '.join(sizes)})"))
+    return stored, totals["size"]
 
 
 def _size_sql(value: str, data_type: DataType) -> str:
@@ -41,6 +56,14 @@ def _size_sql(value: str, data_type: DataType) -> str:
     return f"{_FIELD_BYTES} + {content}"
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions, ahead of work that is large compared with them.
+
+    Adaptive execution goes by bytes and would otherwise leave such rows to a few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated exactly once per row.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tideglass.functions.text import json_document, strip
 from tideglass.functions.times import HOUR, SECOND, elapsed, parse_zoned_time, slot, slot_start
-from tideglass.operators.core.quantiles import describe
+from tideglass.operators.core.quantiles import exact_percentiles
 from tideglass.operators.core.rejects import REJECT_REASON, reject
 from tideglass.operators.core.staging import materialize
 from tideglass.operators.feeds.records import missing_position
@@ -94,12 +94,14 @@ def reporting_delay(messages: DataFrame, late_seconds: float = 60.0) -> DataFram
         F.count("*").alias("messages"),
         F.count_if(F.isnull("delay")).alias("untimed"),
         F.count_if(F.col("delay") > late_seconds).alias("late"),
+        F.max("delay").alias("max_delay_s"),
+    )
+    binned = delays.dropna().select(
+        "hour_start", F.floor(F.asinh("delay") * 256).alias("bin"), F.array("delay").alias("values")
     )
-    log_scale = F.floor(F.asinh("delay") * 256)
     fractions = {"median_delay_s": 0.5, "p95_delay_s": 0.95}
-    spread = describe(delays, ["hour_start"], "delay", log_scale, fractions)
-    return counts.join(spread, "hour_start", "left").select(
-        *counts.columns, *fractions, F.col("max").alias("max_delay_s")
+    return counts.join(exact_percentiles(binned, ["hour_start"], fractions), "hour_start", "left").select(
+        "hour_start", "messages", "untimed", "late", *fractions, "max_delay_s"
     )
 
 

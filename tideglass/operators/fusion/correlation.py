@@ -15,8 +15,8 @@ from tideglass.functions.labels import anomaly_id, priority, priority_rank
 from tideglass.functions.times import micros, slot
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.ranking import first_per_key, numbered, top_per_key
-from tideglass.operators.core.spatial import nearest_join, radius_join
-from tideglass.operators.core.staging import materialize
+from tideglass.operators.core.spatial import SQUARED_CHORD, least_distance_km, nearest_join, radius_join
+from tideglass.operators.core.staging import materialize, spread
 from tideglass.operators.fusion.placement import SITE
 from tideglass.settings import PRIORITIES, EventFilter
 
@@ -38,8 +38,8 @@ CORRELATED_COLUMNS = (
 _ASSET_FIELDS = ("kind", "asset_id", "latitude", "longitude", "received_at")
 
 
-def _sites(placed: DataFrame) -> DataFrame:
-    return placed.select(*SITE).distinct()
+def _around_sites(assets: DataFrame, placed: DataFrame, radius_km: float) -> DataFrame:
+    return radius_join(spread(assets, *assets.columns), placed.select(*SITE).distinct(), radius_km)
 
 
 def _most_urgent_first() -> list[Column]:
@@ -49,12 +49,12 @@ def _most_urgent_first() -> list[Column]:
 def correlate(placed: DataFrame, assets: DataFrame, radius_km: float) -> DataFrame:
     """Placed events with a summary of the current assets within the radius, and a priority."""
     activity = (
-        radius_join(assets.select(*_ASSET_FIELDS), _sites(placed), radius_km)
+        _around_sites(assets.select(*_ASSET_FIELDS), placed, radius_km)
         .groupBy(*SITE)
         .agg(
             F.count_if(F.col("kind") == "vessel").alias("nearby_vessels"),
             F.count_if(F.col("kind") == "aircraft").alias("nearby_aircraft"),
-            F.bround(F.min("distance_km"), 2).alias("nearest_km"),
+            F.bround(least_distance_km(), 2).alias("nearest_km"),
             F.max("received_at").alias("last_activity"),
         )
     )
@@ -113,7 +113,7 @@ def short_lists(
 def nearby_assets(placed: DataFrame, assets: DataFrame, radius_km: float) -> DataFrame:
     """Every current asset within the radius of every event, each kind numbered nearest first."""
     listed = ["kind", "asset_id", "asset_name", "distance_km", "received_at"]
-    matches = radius_join(assets.select(*_ASSET_FIELDS, "asset_name"), _sites(placed), radius_km)
+    matches = _around_sites(assets.select(*_ASSET_FIELDS, "asset_name"), placed, radius_km)
     ranked = numbered(
         matches.select(*SITE, *listed), [*SITE, "kind"], ["distance_km", "asset_id"], "nearness_rank"
     )
@@ -127,8 +127,8 @@ def nearby_assets(placed: DataFrame, assets: DataFrame, radius_km: float) -> Dat
 def vessels_near_events(placed: DataFrame, vessels: DataFrame, radius_km: float) -> DataFrame:
     """The current vessels within the radius of any event, with the distance to the nearest."""
     fields = ["mmsi", "vessel_name", "latitude", "longitude", "received_at"]
-    matches = radius_join(vessels.select(*fields), _sites(placed), radius_km)
-    return matches.groupBy(*fields).agg(F.min("distance_km").alias("nearest_event_km"))
+    matches = _around_sites(vessels.select(*fields), placed, radius_km)
+    return matches.groupBy(*fields).agg(least_distance_km().alias("nearest_event_km"))
 
 
 def nearest_vessels(placed: DataFrame, vessels: DataFrame, count: int) -> DataFrame:
@@ -162,33 +162,47 @@ def priorities_by_radius(placed: DataFrame, assets: DataFrame, radii_km: Sequenc
 
 
 def activity_before_detection(
-    placed: DataFrame, asset_pings: DataFrame, radius_km: float, hours: float
+    placed: DataFrame, vessel_pings: DataFrame, aircraft_pings: DataFrame, radius_km: float, hours: float
 ) -> DataFrame:
-    """All traffic within the radius of each event during the hours up to its detection."""
+    """All traffic within the radius of each event during the hours up to its detection.
+
+    Events with the same site and time share a search, which meets only the pings of its own cells
+    and of the two periods that its hours overlap.
+    """
     span = timedelta(hours=hours)
     search = [*SITE, "detected_at"]
     events = placed.where(F.isnotnull("detected_at")).select("id", *search)
+    pings = vessel_pings.unionByName(aircraft_pings, allowMissingColumns=True).select(
+        "mmsi", "icao24", "latitude", "longitude", "received_at", slot("received_at", span).alias("period")
+    )
     period = slot("detected_at", span)
-    hits = radius_join(
-        asset_pings.select(*_ASSET_FIELDS, slot("received_at", span).alias("period")),
+    searches = lookup_join(
         events.select(*search).distinct().withColumn("period", F.explode(F.array(period - 1, period))),
-        radius_km,
+        pings.select("period").distinct(),
         ["period"],
-    ).where((F.unix_micros("detected_at") - F.unix_micros("received_at")).between(0, micros(span)))
+        "left_semi",
+    )
+    age = F.unix_micros("detected_at") - F.unix_micros("received_at")
+    hits = radius_join(pings, searches, radius_km, ["period"]).where(age.between(0, micros(span)))
 
-    vessel = F.col("kind") == "vessel"
     counts = {
-        "vessel_pings": F.sum(F.when(vessel, F.col("pings"))),
-        "aircraft_pings": F.sum(F.when(~vessel, F.col("pings"))),
-        "vessels": F.count_if(vessel),
-        "aircraft": F.count_if(~vessel),
+        "vessel_pings": F.sum(F.when(F.isnotnull("mmsi"), F.col("pings"))),
+        "aircraft_pings": F.sum(F.when(F.isnotnull("icao24"), F.col("pings"))),
+        "vessels": F.count("mmsi"),
+        "aircraft": F.count("icao24"),
     }
-    extremes = [F.min("nearest_km").alias("nearest_km"), F.max("last_activity").alias("last_activity")]
     activity = (
-        hits.withColumnsRenamed({"distance_km": "nearest_km", "received_at": "last_activity"})
-        .groupBy(*search, "kind", "asset_id")
-        .agg(F.count("*").alias("pings"), *extremes)
+        hits.groupBy(*search, "mmsi", "icao24")
+        .agg(
+            F.count("*").alias("pings"),
+            F.min(SQUARED_CHORD).alias(SQUARED_CHORD),
+            F.max("received_at").alias("received_at"),
+        )
         .groupBy(*search)
-        .agg(*[count.alias(name) for name, count in counts.items()], *extremes)
+        .agg(
+            *[count.alias(name) for name, count in counts.items()],
+            least_distance_km().alias("nearest_km"),
+            F.max("received_at").alias("last_activity"),
+        )
     )
     return lookup_join(events, activity, search, "left").drop(*search).fillna(0, list(counts))

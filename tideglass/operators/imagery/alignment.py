@@ -1,23 +1,38 @@
-"""Bringing the pixels of two scenes together on the older one's grid.
+"""Comparing two scenes pixel by pixel on the older one's grid.
 
-One shuffle gathers, for each block of the older scene, its two bands and the blocks of the newer
-scene that it needs: the same block if the scenes are equal in size, otherwise those under it.
+One shuffle brings to each block of the older scene the blocks of the newer scene that it needs:
+the same block if the scenes are equal in size, otherwise those that lie under it.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.columns import clamp, floor_to, lerp, steps
-from tideglass.functions.pixels import BLOCK, NEAR_INFRARED, RED, ndvi, pixel_col, pixel_row
+from tideglass.functions.pixels import BLOCK, NEAR_INFRARED, RED, pixel_col, pixel_row
+from tideglass.operators.core.arrow import group_starts, in_steps, values, whole_groups, with_columns
 from tideglass.operators.core.joins import lookup_join
-from tideglass.operators.core.staging import with_evaluated
+from tideglass.operators.imagery.blocks import (
+    BLOCKS_PER_STEP,
+    SIDE,
+    stack_blocks,
+    stack_ndvi,
+    unstack_blocks,
+)
 from tideglass.operators.imagery.scenes import PAIR, SCENE, comparable, latest_pairs, same_size
 
-BANDS = ("old_red", "old_infrared", "new_red", "new_infrared")
+# The arrays that a comparison can give for each block.
+LAYERS = {"deltas": "double", "ndvi": "double", "covered": "boolean", "clear": "boolean"}
 
-_PIECE = ("scene_date", "band", "row_off", "col_off", "block_width", "pixels")
+# Ground gives values in this range; 0 means no data and anything brighter is cloud.
+CLEAR_VALUES = (1, 5000)
+
+_TARGET = ("aoi_id", "date_new", "target_row_off", "target_col_off")
+_BLOCK = ("row_off", "col_off", "block_width")
 
 
 @dataclass(frozen=True)
@@ -43,143 +58,122 @@ class _Axis:
         last = F.floor(clamp(old_pixel(offset + (BLOCK + 0.51)), -1, old[self.size] - 1)).cast("int")
         return F.when(first <= last, steps(floor_to(first, BLOCK), last, BLOCK))
 
-    def taps(self) -> Column:
-        """Per pixel of the old block, the new pixels ``low`` and ``high`` around its centre.
-
-        ``weight`` is that of the second. The tap is null outside the new raster.
-        """
-        old, new, offset = F.col("old"), F.col("new"), F.col(self.offset)
+    def locate(self, blocks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Where the old blocks' pixel centres fall among the new ones, and if inside the raster."""
 
-        def position(pixel: Column) -> Column:
-            centre = old[self.origin] + (pixel + 0.5) * old[self.step] * self.direction
-            return (centre - new[self.origin]) * self.direction / new[self.step]
+        def grid(name: str, field: str) -> np.ndarray:
+            return np.asarray(blocks.column(name).field(field))[:, None]
 
-        def tap(at: Column) -> Column:
-            between = clamp(at - 0.5, 0, new[self.size] - 1)
-            low, high = between.cast("int"), F.ceil(between).cast("int")
-            fields = F.struct(low.alias("low"), high.alias("high"), (between - low).alias("weight"))
-            return F.when((at >= 0) & (at < new[self.size]), fields)
-
-        pixels = F.sequence(offset, F.least(offset + BLOCK, old[self.size]) - 1)
-        return F.transform(F.transform(pixels, position), tap)
+        pixels = values(blocks, self.offset)[0][:, None] + SIDE
+        centres = grid("old", self.origin) + (pixels + 0.5) * grid("old", self.step) * self.direction
+        places = (centres - grid("new", self.origin)) * self.direction / grid("new", self.step)
+        size = grid("new", self.size)
+        return np.clip(places - 0.5, 0, size - 1), (places >= 0) & (places < size)
 
 
 _ROWS = _Axis("row_off", "y0", "dy", "height", -1)
 _COLUMNS = _Axis("col_off", "x0", "dx", "width", 1)
 
 
-def paired_blocks(tiles: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row per pair and block of its older scene, with all that its deltas need.
+def compare_scenes(tiles: DataFrame, pairs: DataFrame, layers: Sequence[str] = ("deltas",)) -> DataFrame:
+    """One row per pair and block of its older scene, with the chosen ``LAYERS`` row by row.
 
-    The four ``BANDS`` arrays match pixel by pixel if the scenes are equal in size. If not,
-    ``resampled`` holds the newer NDVI at the older pixel centres, null where it isn't covered.
+    ``ndvi`` is the newer scene's, interpolated bilinearly if the two differ in size and 0 where it
+    hasn't ``covered`` the older; ``deltas`` is its absolute change. In scenes of equal size, a
+    pixel is ``clear`` if all four of its values are those of ground.
     """
     resized = ~same_size(F.col("old"), F.col("new"))
-    moves = resized & (F.col("scene_date") == F.col("date_new"))
-    sides = pairs.withColumn("scene_date", F.explode(F.array("date_old", "date_new")))
-    bands = tiles.where(F.col("band").isin(RED, NEAR_INFRARED)).select("aoi_id", *_PIECE)
-    pieces = lookup_join(bands, sides, SCENE).withColumn("piece", F.struct(*_PIECE))
+    sides = pairs.withColumn("resized", resized).withColumn(
+        "scene_date", F.explode(F.array("date_old", "date_new"))
+    )
+    bands = tiles.where(F.col("band").isin(RED, NEAR_INFRARED)).select(*SCENE, "band", *_BLOCK, "pixels")
+    pieces = lookup_join(bands, sides, SCENE)
+    moves = F.col("resized") & (F.col("scene_date") == F.col("date_new"))
     for axis in (_ROWS, _COLUMNS):
         targets = F.when(moves, axis.blocks_served()).otherwise(F.array(axis.offset))
-        pieces = pieces.withColumn(axis.offset, F.explode(targets))
-    gathered = pieces.groupBy(*PAIR, "row_off", "col_off", "old", "new").agg(
-        F.sort_array(F.collect_list("piece")).alias("pieces")
-    )
-
-    # Sorted pieces are: old red, old infrared, the new red blocks, the new infrared blocks.
-    piece = F.col("pieces")
-    prepared = with_evaluated(gathered, column_taps=F.when(resized, _column_taps()))
-    return with_evaluated(prepared, resampled=F.when(resized, _bilinear())).select(
-        *PAIR,
-        "row_off",
-        "col_off",
-        piece[0].block_width.alias("block_width"),
-        *[F.get(piece, place).pixels.alias(name) for place, name in enumerate(BANDS)],
-        "resampled",
-    )
-
-
-def latest_paired_blocks(tiles: DataFrame, date_pair: tuple[str, str] | None = None) -> DataFrame:
-    """:func:`paired_blocks` of each area's two latest scenes, or of the given two."""
-    return paired_blocks(tiles, comparable(latest_pairs(tiles, date_pair)))
-
-
-def _new_red_places() -> tuple[Column, Column]:
-    """Where the new red blocks are among the pieces, and how far on their infrared ones are."""
-    count = F.shiftright(F.size("pieces"), 1) - 1
-    return steps(2, count + 1), count
-
-
-def _column_taps() -> Column:
-    """The column taps as places in a line that is strung together from the gathered blocks."""
-    places, _ = _new_red_places()
-    offsets = F.array_distinct(F.transform(places, lambda place: F.col("pieces")[place].col_off))
-
-    def in_line(column: Column) -> Column:
-        block = F.array_position(offsets, floor_to(column, BLOCK)).cast("int") - 1
-        return block * BLOCK + column % BLOCK
-
-    def moved(tap: Column) -> Column:
-        return tap.withField("low", in_line(tap.low)).withField("high", in_line(tap.high))
-
-    return F.transform(_COLUMNS.taps(), moved)
+        pieces = pieces.withColumn(f"target_{axis.offset}", F.explode(targets))
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(in_steps(batches, 2 * BLOCKS_PER_STEP), _TARGET):
+            yield _compare(batch, layers)
 
-def _new_line(row: Column) -> Column:
-    """The newer NDVI along one pixel row of the gathered blocks."""
-    pieces = F.col("pieces")
-    places, count = _new_red_places()
-
-    def cut(place: Column) -> Column:
-        block = pieces[place]
-        return F.slice(block.pixels, (row - block.row_off) * block.block_width + 1, block.block_width)
+    arrays = [f"{name} array<{LAYERS[name]}>" for name in layers]
+    return (
+        pieces.repartition(*_TARGET)
+        .sortWithinPartitions(*_TARGET, "scene_date", "row_off", "col_off", "band")
+        .mapInArrow(compare, ", ".join([pieces.select(*PAIR, *_BLOCK).schema.toDDL(), *arrays]))
+    )
 
-    crossed = F.filter(places, lambda place: pieces[place].row_off == floor_to(row, BLOCK))
-    return F.flatten(F.transform(crossed, lambda red: F.zip_with(cut(red), cut(red + count), ndvi)))
 
+def latest_deltas(tiles: DataFrame, date_pair: tuple[str, str] | None = None) -> DataFrame:
+    """The blocks of ``deltas`` between each area's two latest scenes, or the given two."""
+    return compare_scenes(tiles, comparable(latest_pairs(tiles, date_pair)))
 
-def _bilinear() -> Column:
-    def between_rows(tap: Column) -> Column:
-        return F.zip_with(_new_line(tap.low), _new_line(tap.high), lambda a, b: lerp(a, b, tap.weight))
 
-    def between_columns(line: Column) -> Column:
-        return F.transform(
-            "column_taps", lambda tap: lerp(F.get(line, tap.low), F.get(line, tap.high), tap.weight)
+def aligned_ndvi(tiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The newer NDVI at every pixel of the older grid, for the pairs that differ in size."""
+    resized = pairs.where(~same_size(F.col("old"), F.col("new")))
+    return (
+        compare_scenes(tiles, resized, ["covered", "ndvi"])
+        .select("*", F.posexplode("ndvi").alias("index", "value"))
+        .select(
+            *PAIR,
+            pixel_row("index").alias("row_px"),
+            pixel_col("index").alias("col_px"),
+            F.get("covered", "index").alias("covered"),
+            F.col("value").alias("ndvi"),
         )
-
-    return F.flatten(F.transform(F.transform(_ROWS.taps(), between_rows), between_columns))
-
-
-def new_ndvi(index: Column) -> Column:
-    """The newer scene's NDVI at a pixel of a paired block; 0 where it doesn't reach."""
-    own = ndvi(F.get("new_red", index), F.get("new_infrared", index))
-    return F.when(F.isnull("resampled"), own).otherwise(F.zeroifnull(F.get("resampled", index)))
-
-
-def delta(index: Column) -> Column:
-    """The absolute change in NDVI at a pixel of a paired block."""
-    return F.abs(new_ndvi(index) - ndvi(F.get("old_red", index), F.get("old_infrared", index)))
-
-
-def paired_pixels(blocks: DataFrame) -> DataFrame:
-    """Paired blocks as one row per pixel, with its ``index``, ``row``, ``col`` and ``delta``.
-
-    Followed by an aggregation this compiles to a loop over each block; the rows never exist.
-    """
-    index = F.col("index")
-    return blocks.select("*", F.posexplode("old_red").alias("index", "_red")).withColumns(
-        {"row": pixel_row(index), "col": pixel_col(index), "delta": delta(index)}
     )
 
 
-def aligned_ndvi(tiles: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The newer NDVI at every pixel of the older grid, for the pairs that differ in size."""
-    resized = pairs.where(~same_size(F.col("old"), F.col("new")))
-    index = F.col("index")
-    return paired_pixels(paired_blocks(tiles, resized)).select(
-        *PAIR,
-        F.col("row").alias("row_px"),
-        F.col("col").alias("col_px"),
-        F.get("resampled", index).isNotNull().alias("covered"),
-        new_ndvi(index).alias("ndvi"),
+def _compare(pieces: pa.RecordBatch, wanted: Sequence[str]) -> pa.RecordBatch:
+    """Pieces come by target: the old block, then the new ones, each as red and then infrared."""
+    pixels, real = stack_blocks(pieces, "pixels")
+    ndvi = stack_ndvi(pixels[::2], pixels[1::2])
+    blocks = pieces.drop_columns("pixels").take(np.arange(0, pieces.num_rows, 2))
+    is_old = group_starts(blocks, _TARGET)
+    old = np.flatnonzero(is_old)
+    following = np.minimum(old + 1, blocks.num_rows - 1)
+
+    layers = {"ndvi": ndvi[following], "covered": real[2 * old]}
+    resized = values(blocks, "resized")[0][old]
+    if resized.any():
+        layers["ndvi"][resized], layers["covered"][resized] = _resample(ndvi, blocks, is_old, old[resized])
+    layers["deltas"] = abs(layers["ndvi"] - ndvi[old])
+    if "clear" in wanted:
+        ground = (pixels >= CLEAR_VALUES[0]) & (pixels <= CLEAR_VALUES[1])
+        both_bands = ground[::2] & ground[1::2]
+        layers["clear"] = both_bands[old] & both_bands[following]
+
+    arrays = {name: unstack_blocks(layers[name], real[2 * old]) for name in wanted}
+    return with_columns(blocks.select([*PAIR, *_BLOCK]).take(old), **arrays)
+
+
+def _resample(
+    ndvi: np.ndarray, blocks: pa.RecordBatch, is_old: np.ndarray, targets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The newer NDVI at the pixel centres of the old blocks ``targets``, and where it reaches."""
+
+    def key(group: np.ndarray, row: np.ndarray, col: np.ndarray | int) -> np.ndarray:
+        return group << 50 | row.astype(np.int64) // BLOCK << 25 | col // BLOCK
+
+    # A target's new blocks are whole rows of a table, so a pixel's block is found one axis at a time.
+    groups = 2 * is_old.cumsum() + ~is_old
+    row_off, col_off = values(blocks, "row_off", "col_off")
+    keys = key(groups, row_off, col_off)
+    first = np.minimum(targets + 1, len(keys) - 1)[:, None]
+
+    def sample(rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+        rows, cols = rows.astype(np.int64), cols.astype(np.int64)
+        down = np.searchsorted(keys, key(groups[first], rows, 0)) * BLOCK + rows % BLOCK
+        across = np.searchsorted(keys, key(groups[first], row_off[first], cols)) - first
+        places = down[:, :, None] * BLOCK + (across * BLOCK**2 + cols % BLOCK)[:, None, :]
+        return ndvi.take(places, mode="clip")
+
+    (y, in_rows), (x, in_cols) = (axis.locate(blocks.take(targets)) for axis in (_ROWS, _COLUMNS))
+    above, below = (
+        lerp(sample(rows, np.floor(x)), sample(rows, np.ceil(x)), x[:, None, :] % 1)
+        for rows in (np.floor(y), np.ceil(y))
     )
+    covered = in_rows[:, :, None] & in_cols[:, None, :]
+    return np.where(covered, lerp(above, below, y[:, :, None] % 1), 0.0), covered

@@ -1,32 +1,39 @@
-"""Change between paired scenes, in square patches counted from the top left."""
+"""Blocks of NDVI ``deltas`` cut into square patches, counted from the top left."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.columns import floor_to, steps
-from tideglass.functions.pixels import BLOCK
+from tideglass.functions.pixels import BLOCK, pixel_col, pixel_row
 from tideglass.operators.core.staging import with_evaluated
-from tideglass.operators.imagery.alignment import BANDS, delta, paired_pixels
 from tideglass.operators.imagery.scenes import PAIR
 from tideglass.settings import ChangeRule
 
 PATCH = (*PAIR, "row_px", "col_px")
 SCORE_DECIMALS = 4
 
-# Ground reflects less than this in both bands; 0 means no data and brighter pixels are cloud.
-CLEAR_VALUES = (1, 5000)
-
 
 def is_changed(rule: ChangeRule) -> Column:
     """Whether a patch's unrounded ``mean_delta`` reaches the threshold."""
     return F.col("mean_delta") >= rule.threshold
 
 
+def label(rule: ChangeRule) -> Column:
+    """A patch's ``label`` for training: 1 if it has changed, else 0."""
+    return is_changed(rule).cast("int").alias("label")
+
+
 def patch_statistics(blocks: DataFrame, patch_size: int, **more: Column) -> DataFrame:
-    """``mean_delta``, ``max_delta`` and any further aggregates over each patch's pixels."""
-    corner = floor_to("row", patch_size).alias("row_px"), floor_to("col", patch_size).alias("col_px")
+    """``mean_delta``, ``max_delta`` and any further aggregates over each patch's pixels.
+
+    This compiles to one loop over each block, and only a row per patch is shuffled.
+    """
     figures = {"mean_delta": F.avg("delta"), "max_delta": F.max("delta"), **more}
-    patches = paired_pixels(blocks).groupBy(*PAIR, *corner)
+    patches = blocks.select("*", F.posexplode("deltas").alias("index", "delta")).groupBy(
+        *PAIR,
+        floor_to(pixel_row("index"), patch_size).alias("row_px"),
+        floor_to(pixel_col("index"), patch_size).alias("col_px"),
+    )
     return patches.agg(*[figure.alias(name) for name, figure in figures.items()])
 
 
@@ -44,9 +51,8 @@ def changed_patches(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> DataF
 
 
 def screen_for_cloud(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFrame:
-    """Judge each changed patch again by the pixels that are clear in both scenes of equal size."""
-    readings = [F.get(band, F.col("index")) for band in BANDS]
-    clear = (F.least(*readings) >= CLEAR_VALUES[0]) & (F.greatest(*readings) <= CLEAR_VALUES[1])
+    """Judge each changed patch again by the pixels that its blocks mark as ``clear``."""
+    clear = F.get("clear", "index")
     verdict = (
         F.when(F.col("clear_fraction") < 0.5, "obscured")
         .when(F.col("clear_mean_delta") >= rule.threshold, "confirmed")
@@ -61,12 +67,6 @@ def screen_for_cloud(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> Data
     return patches.where(is_changed(rule)).drop("max_delta").withColumn("verdict", verdict)
 
 
-def delta_blocks(blocks: DataFrame) -> DataFrame:
-    """Paired blocks reduced to the array of their ``deltas``."""
-    deltas = F.transform("old_red", lambda _, index: delta(index))
-    return with_evaluated(blocks, deltas=deltas).select(*PAIR, "row_off", "col_off", "block_width", "deltas")
-
-
 def patch_deltas(blocks: DataFrame, patch_size: int) -> DataFrame:
     """One row per patch with its ``deltas`` row by row, ``mean_delta`` and ``max_delta``.
 
@@ -83,8 +83,7 @@ def patch_deltas(blocks: DataFrame, patch_size: int) -> DataFrame:
         return F.struct(row.alias("row"), left.alias("col"), cut.alias("deltas"))
 
     patches = (
-        delta_blocks(blocks)
-        .withColumn("row_px", F.explode(steps(floor_to(row_off, patch_size), row_end - 1, patch_size)))
+        blocks.withColumn("row_px", F.explode(steps(floor_to(row_off, patch_size), row_end - 1, patch_size)))
         .withColumn("col_px", F.explode(steps(floor_to(col_off, patch_size), col_end - 1, patch_size)))
         .select(*PATCH, F.transform(rows, line).alias("lines"))
     )
@@ -102,14 +101,13 @@ def patch_deltas(blocks: DataFrame, patch_size: int) -> DataFrame:
 
 def training_set(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFrame:
     """Every patch with its label, its deltas repeated to full size, and the size of its class."""
-    label = is_changed(rule).cast("int").alias("label")
     full = rule.patch_size**2
     repeats = F.ceil(full / F.size("deltas")).cast("int")
     filled = F.slice(F.flatten(F.array_repeat("deltas", repeats)), 1, full)
     two_classes = F.broadcast(label_balance(blocks, rule))
     return (
         patch_deltas(blocks, rule.patch_size)
-        .select("*", label)
+        .select("*", label(rule))
         .join(two_classes, "label", "left")
         .select(*PATCH, "mean_delta", "label", filled.alias("deltas"), "label_count")
     )
@@ -118,5 +116,4 @@ def training_set(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFram
 def label_balance(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFrame:
     """How many patches have changed (``label`` 1) and how many haven't (0)."""
     patches = patch_statistics(blocks, rule.patch_size)
-    classes = patches.groupBy(is_changed(rule).cast("int").alias("label"))
-    return classes.agg(F.count("*").alias("label_count"))
+    return patches.groupBy(label(rule)).agg(F.count("*").alias("label_count"))

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.operators.imagery.change import PATCH, is_changed, patch_statistics
+from tideglass.operators.imagery.change import PATCH, label, patch_statistics
 from tideglass.settings import ChangeRule
 
 FEATURES = ("mean_delta", "max_delta", "rms_delta", "changed_share")
@@ -22,7 +22,7 @@ def labelled_examples(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> Dat
     )
     # Rounding hides the order in which sums were taken, so equal patches get equal scores.
     features = array_to_vector(F.array(*[F.round(name, 9) for name in FEATURES]))
-    return patches.select(*PATCH, is_changed(rule).cast("int").alias("label"), features.alias("features"))
+    return patches.select(*PATCH, label(rule), features.alias("features"))
 
 
 def train(examples: DataFrame, iterations: int = 10) -> LogisticRegressionModel:

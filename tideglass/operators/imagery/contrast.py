@@ -1,6 +1,10 @@
 """Contrast stretches of full-size scenes. Pixels have 16 bits, so histograms stay small."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.pixels import (
@@ -9,56 +13,70 @@ from tideglass.functions.pixels import (
     NEAR_INFRARED,
     RED,
     STRETCH_PERCENTILES,
-    display_level,
     stretch_limits,
 )
+from tideglass.operators.core.arrow import in_steps, pack_bytes, unpack_lists, values, with_columns
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.quantiles import histogram_quantiles
-from tideglass.operators.imagery.scenes import SCENE
+from tideglass.operators.imagery.blocks import BLOCKS_PER_STEP, pixel_counts, stretch
+from tideglass.operators.imagery.scenes import GRID, RASTER, SCENE
 from tideglass.operators.imagery.vegetation import scene_blocks
 
+_IMAGE_BLOCK = (*SCENE, *GRID, "lo", "hi", "row_off", "col_off", "block_width")
+_CHANNELS_AND_SUMS = """
+    red binary, green binary, blue binary,
+    pixel_count int, red_sum bigint, green_sum bigint, bright_count bigint
+"""
+
 
 def shared_stretch_limits(tiles: DataFrame) -> DataFrame:
     """One stretch per area and band over all dates, so that before and after look alike."""
-    pixels = tiles.select("aoi_id", "band", F.explode("pixels").alias("value"))
-    fractions = dict(zip(("lo", "hi"), STRETCH_PERCENTILES))
-    limits = histogram_quantiles(pixels, ["aoi_id", "band"], "value", fractions)
-    return limits.withColumnRenamed("count", "pixel_count")
+    keys, fractions = ["aoi_id", "band"], dict(zip(("lo", "hi"), STRETCH_PERCENTILES))
+    histogram = pixel_counts(tiles, keys).groupBy(*keys, "value").agg(F.sum("count").alias("count"))
+    return histogram_quantiles(histogram, keys, "value", fractions).withColumnRenamed("count", "pixel_count")
 
 
 def false_colour_blocks(tiles: DataFrame) -> DataFrame:
-    """Each complete scene as stretched blocks: near infrared as red, red as green and blue."""
+    """Each complete scene as stretched blocks: near infrared as red, red as green and blue.
+
+    A channel has one byte per pixel, row by row. Each block also carries its own sums.
+    """
     channels_filled = F.when(F.col("band") == RED, 2).otherwise(1)
     limits = (
-        tiles.where(F.col("band").isin(RED, NEAR_INFRARED))
-        .select(*SCENE, channels_filled.alias("weight"), F.explode("pixels").alias("value"))
-        .groupBy(*SCENE, "value")
-        .agg(F.sum("weight").alias("weight"))
+        pixel_counts(tiles.where(F.col("band").isin(RED, NEAR_INFRARED)), RASTER)
         .groupBy(*SCENE)
-        .agg(*stretch_limits("value", F.col("weight")))
+        .agg(*stretch_limits("value", F.col("count") * channels_filled))
     )
+    blocks = lookup_join(scene_blocks(tiles), limits, SCENE)
+    schema = f"{blocks.select(*_IMAGE_BLOCK).schema.toDDL()}, {_CHANNELS_AND_SUMS}"
+    return blocks.select(*_IMAGE_BLOCK, "red", "infrared").mapInArrow(_colour, schema)
 
-    def levels(band: str) -> Column:
-        return F.transform(band, lambda value: display_level(value).cast("smallint"))
 
-    return (
-        lookup_join(scene_blocks(tiles), limits, SCENE)
-        .withColumns({"red": levels("infrared"), "green": levels("red")})
-        .withColumn("blue", F.col("green"))
-        .drop("infrared", "processed_at")
-    )
+def _colour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_steps(batches, BLOCKS_PER_STEP):
+        (visible, offsets), (infrared, _) = (unpack_lists(batch.column(b)) for b in ("red", "infrared"))
+        sizes = np.diff(offsets)
+        lo, hi = (np.repeat(limit, sizes) for limit in values(batch, "lo", "hi"))
+        red, green = stretch(infrared, lo, hi), stretch(visible, lo, hi)
+        bright = red + 2 * green.astype(np.int16) >= BRIGHT_LEVEL * CHANNELS
+        red_sum, green_sum, bright_count = (
+            np.add.reduceat(layer, offsets[:-1], dtype=np.int64) for layer in (red, green, bright)
+        )
+        yield with_columns(
+            batch.select(_IMAGE_BLOCK),
+            red=pack_bytes(red, offsets),
+            green=pack_bytes(green, offsets),
+            blue=pack_bytes(green, offsets),
+            pixel_count=sizes,
+            red_sum=red_sum,
+            green_sum=green_sum,
+            bright_count=bright_count,
+        )
 
 
 def summarize_false_colour(blocks: DataFrame) -> DataFrame:
     """The limits, mean levels and share of bright pixels of each false-colour image."""
-    green, blue = F.col("green")[F.col("index")], F.col("blue")[F.col("index")]
-    bright = F.col("level") + green + blue >= BRIGHT_LEVEL * CHANNELS
-    return (
-        blocks.select("*", F.posexplode("red").alias("index", "level"))
-        .groupBy(*SCENE, "lo", "hi")
-        .agg(
-            F.avg("level").alias("mean_red"),
-            F.avg(green).alias("mean_green"),
-            F.avg(bright.cast("int")).alias("bright_fraction"),
-        )
+    means = {"mean_red": "red_sum", "mean_green": "green_sum", "bright_fraction": "bright_count"}
+    return blocks.groupBy(*SCENE, "lo", "hi").agg(
+        *[(F.sum(total) / F.sum("pixel_count")).alias(name) for name, total in means.items()]
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.operators.core.arrow import values
-from tideglass.operators.core.staging import materialize_with_total
+from tideglass.operators.core.staging import materialize_with_count
 from tideglass.operators.imagery.scenes import SCENE
 from tideglass.operators.imagery.vegetation import scene_blocks
 
@@ -34,7 +34,7 @@ def learn_centres(tiles: DataFrame, classes: int = 4) -> list[tuple[float, float
     red, infrared = F.col("b04").cast("double"), F.col("b08").cast("double")
     centres = np.zeros((classes, 2))
     for width in _BIN_WIDTHS:
-        bins, count = materialize_with_total(
+        bins, count = materialize_with_count(
             _points(tiles)
             .groupBy(F.floor(red / width), F.floor(infrared / width))
             .agg(
@@ -42,16 +42,13 @@ def learn_centres(tiles: DataFrame, classes: int = 4) -> list[tuple[float, float
                 F.avg(red).alias("b04"),
                 F.avg(infrared).alias("b08"),
                 F.avg(red * red + infrared * infrared).alias("square"),
-            ),
-            F.lit(1),
+            )
         )
         if not 0 < count <= _MAX_BINS:
             break
-        weights, *means, squares = values(
-            bins.toArrow().sort_by([("b04", "ascending"), ("b08", "ascending")]),
-            "weight", "b04", "b08", "square",
-        )
-        means = np.column_stack(means)
+        histogram = bins.toArrow().sort_by([("b04", "ascending"), ("b08", "ascending")])
+        weights, squares = values(histogram, "weight", "square")
+        means = np.column_stack(values(histogram, "b04", "b08"))
         runs = [_k_means(means, weights, classes, seed) for seed in range(_RESTARTS)]
         between_bins, centres = min(runs, key=lambda run: run[0])
         if weights @ (squares - (means**2).sum(axis=1)) <= 0.1 * between_bins:

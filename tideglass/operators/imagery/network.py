@@ -1,24 +1,20 @@
 """Scoring patches with the stored convolutional network."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideglass.functions.times import instant
-from tideglass.operators.core.arrow import unpack_lists
+from tideglass.operators.core.arrow import list_column, unpack_lists
 from tideglass.operators.imagery.change import PATCH, SCORE_DECIMALS
+from tideglass.operators.imagery.layers import FEATURE_SIDE, LAYER_SHAPES, Network, forward, logistic
+from tideglass.sources.schemas import MODEL_WEIGHTS, ddl
 
-Network = Mapping[str, np.ndarray]
+TENSORS = tuple(f"{layer}.{part}" for layer in LAYER_SHAPES for part in ("weight", "bias"))
 
-LAYERS = ("conv1", "conv2", "conv3", "dense1", "dense2")
-TENSORS = tuple(f"{layer}.{part}" for layer in LAYERS for part in ("weight", "bias"))
-
-_FEATURE_SIDE = 4
 _PIXELS_PER_STEP = 1 << 13
 
 
@@ -34,24 +30,34 @@ def load_network(model_weights: DataFrame) -> Network:
     }
 
 
+def network_table(spark: SparkSession, network: Network) -> DataFrame:
+    """A network in the form of ``model_weights``."""
+    tensors = list(network.values())
+    columns = [list(network), [tensor.shape for tensor in tensors], list_column(tensors)]
+    return spark.createDataFrame(pa.table(columns, list(MODEL_WEIGHTS)), ddl(MODEL_WEIGHTS))
+
+
+def square_patches(deltas: pa.ListArray, patch_size: int) -> np.ndarray:
+    """Patches as square images. A border patch's deltas are repeated until they fill the square."""
+    items, offsets = unpack_lists(deltas)
+    places = offsets[:-1, None] + np.arange(patch_size**2) % np.diff(offsets)[:, None]
+    return items[places].reshape(-1, patch_size, patch_size)
+
+
 def with_network_score(patches: DataFrame, network: Network, patch_size: int) -> DataFrame:
-    """Add ``cnn_score``. A border patch's ``deltas`` are repeated until they fill the square."""
-    if patch_size < _FEATURE_SIDE:
-        raise ValueError(f"The network needs patches of at least {_FEATURE_SIDE} pixels a side")
+    """Add ``cnn_score``, the network's probability that a patch's ``deltas`` are a real change."""
+    if patch_size < FEATURE_SIDE:
+        raise ValueError(f"The network needs patches of at least {FEATURE_SIDE} pixels a side")
     shared = patches.sparkSession.sparkContext.broadcast(network)
-    places = np.arange(patch_size**2)
     per_step = max(1, _PIXELS_PER_STEP // patch_size**2)
 
     @F.arrow_udf("double")
-    def score(lists: pa.Array) -> pa.Array:
-        deltas, offsets = unpack_lists(lists)
-        starts, lengths = offsets[:-1, None], np.diff(offsets)[:, None]
-        scores = np.empty(len(lists))
-        for first in range(0, len(lists), per_step):
+    def score(deltas: pa.Array) -> pa.Array:
+        logits = np.empty(len(deltas))
+        for first in range(0, len(deltas), per_step):
             step = slice(first, first + per_step)
-            images = deltas[starts[step] + places % lengths[step]]
-            scores[step] = _forward(shared.value, images.reshape(-1, patch_size, patch_size, 1))
-        return pa.array(scores)
+            logits[step], _ = forward(shared.value, square_patches(deltas[step], patch_size))
+        return pa.array(logistic(logits))
 
     return patches.withColumn("cnn_score", score("deltas"))
 
@@ -72,37 +78,3 @@ def score_events(patches: DataFrame, network: Network, patch_size: int, detected
         *[F.bround(score, SCORE_DECIMALS).alias(name) for name, score in scores.items()],
         instant(detected_at).alias("detected_at"),
     )
-
-
-def _forward(network: Network, images: np.ndarray) -> np.ndarray:
-    """Probabilities for images indexed by (image, row, column, channel)."""
-
-    def convolve(maps: np.ndarray, layer: str) -> np.ndarray:
-        kernels = network[f"{layer}.weight"].transpose(2, 3, 1, 0)
-        padded = np.pad(maps, ((0, 0), (1, 1), (1, 1), (0, 0)))
-        windows = np.moveaxis(sliding_window_view(padded, (3, 3), axis=(1, 2)), 3, 5)
-        return np.maximum(np.tensordot(windows, kernels, 3) + network[f"{layer}.bias"], 0)
-
-    def dense(inputs: np.ndarray, layer: str) -> np.ndarray:
-        return inputs @ network[f"{layer}.weight"].T + network[f"{layer}.bias"]
-
-    maps = convolve(_max_pool(convolve(_max_pool(convolve(images, "conv1")), "conv2")), "conv3")
-    features = _average_down(maps.transpose(0, 3, 1, 2)).reshape(len(images), -1)
-    logits = dense(np.maximum(dense(features, "dense1"), 0), "dense2")[:, 0]
-    return np.exp(-np.logaddexp(0, -logits))
-
-
-def _max_pool(maps: np.ndarray) -> np.ndarray:
-    rows = np.maximum(maps[:, :-1:2], maps[:, 1::2])
-    return np.maximum(rows[:, :, :-1:2], rows[:, :, 1::2])
-
-
-def _average_down(maps: np.ndarray) -> np.ndarray:
-    """Average square maps to the side that the dense layers expect, so any patch size fits."""
-    side = maps.shape[-1]
-    if side == _FEATURE_SIDE:
-        return maps
-    edges, pixel = np.arange(_FEATURE_SIDE + 1)[:, None] * side / _FEATURE_SIDE, np.arange(side)
-    members = (pixel >= np.floor(edges[:-1])) & (pixel < np.ceil(edges[1:]))
-    means = members / members.sum(axis=1, keepdims=True)
-    return means @ maps @ means.T

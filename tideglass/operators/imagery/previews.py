@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.functions.pixels import CHANNELS, STRETCH_PERCENTILES, TOP_LEVEL
-from tideglass.operators.core.arrow import group_starts, list_column, unpack_lists, values, whole_groups
+from tideglass.functions.pixels import CHANNELS, STRETCH_PERCENTILES
+from tideglass.operators.core.arrow import group_starts, list_column, unpack_lists, values, whole_groups, with_columns
+from tideglass.operators.imagery.blocks import stretch
 from tideglass.operators.imagery.scenes import RASTER
 
 # Top, left and values of a part of a preview.
@@ -81,8 +82,8 @@ def _filter_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             parts[first_block.setdefault(key, index)].append((top, left, down @ block @ across.T))
         tops, lefts, sums = zip(*map(_add, parts.values()))
         rasters = batch.select([*RASTER, *_SIZES]).take(list(parts))
-        added = [tops, lefts, [part.shape[1] for part in sums], list_column(sums)]
-        yield pa.record_batch(rasters.columns + added, [*rasters.schema.names, "top", "left", "across", "sums"])
+        widths = [part.shape[1] for part in sums]
+        yield with_columns(rasters, top=tops, left=lefts, across=widths, sums=list_column(sums))
 
 
 def _finish_previews(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,8 +99,8 @@ def _finish_previews(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         ]
         lows, highs, levels = zip(*previews)
         rasters = batch.select([*RASTER, "preview_height", "preview_width"]).take(firsts)
-        added = [lows, highs, [image.mean() for image in levels], list_column(levels)]
-        yield pa.record_batch(rasters.columns + added, [*rasters.schema.names, "lo", "hi", "mean_level", "levels"])
+        means = [image.mean() for image in levels]
+        yield with_columns(rasters, lo=lows, hi=highs, mean_level=means, levels=list_column(levels))
 
 
 def _total(size: int, shrunk: int) -> np.ndarray:
@@ -109,4 +110,4 @@ def _total(size: int, shrunk: int) -> np.ndarray:
 def _stretch(image: np.ndarray) -> tuple[float, float, np.ndarray]:
     lo, hi = np.quantile(np.repeat(image, CHANNELS), STRETCH_PERCENTILES)
     hi = hi if hi > lo else lo + 1
-    return lo, hi, (np.clip((image - lo) / (hi - lo), 0, 1) * TOP_LEVEL).astype(np.int16)
+    return lo, hi, stretch(image, lo, hi).astype(np.int16)

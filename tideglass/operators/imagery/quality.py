@@ -1,4 +1,6 @@
-"""Whether the pixels behind an event can be trusted."""
+"""The pixels behind an event: what they look like and whether they can be trusted."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,6 @@ from tideglass.functions.pixels import (
     CHANNELS,
     DARK_LEVEL,
     display_level,
-    pixel_col,
-    pixel_row,
     stretch_limits,
 )
 from tideglass.operators.core.joins import lookup_join
@@ -51,29 +51,63 @@ def event_windows(events: DataFrame, tiles: DataFrame) -> DataFrame:
 
 
 def _window_pixels(windows: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The pixels of each distinct window; events that were loaded twice share the work."""
-    bottom = F.col("top") + F.col("window_h") - 1
-    right = F.col("left") + F.col("window_w") - 1
+    """The ``crop_row``, ``crop_col`` and ``value`` of each pixel of each distinct window.
+
+    Events that were loaded twice, or moved to the same corner, share the work.
+    """
+    top, left, row_off, col_off = map(F.col, ("top", "left", "row_off", "col_off"))
+    bottom, right = top + F.col("window_h") - 1, left + F.col("window_w") - 1
     wanted = (
         windows.select(*_WINDOW)
         .distinct()
-        .withColumn("row_off", F.explode(steps(floor_to("top", BLOCK), bottom, BLOCK)))
-        .withColumn("col_off", F.explode(steps(floor_to("left", BLOCK), right, BLOCK)))
+        .withColumn("row_off", F.explode(steps(floor_to(top, BLOCK), bottom, BLOCK)))
+        .withColumn("col_off", F.explode(steps(floor_to(left, BLOCK), right, BLOCK)))
     )
-    block = [*RASTER, "row_off", "col_off"]
+
+    def overlap(first: Column, last: Column, offset: Column) -> Column:
+        return F.explode(F.sequence(F.greatest(first, offset), F.least(last, offset + (BLOCK - 1))))
+
+    block, row, col = [*RASTER, "row_off", "col_off"], F.col("row"), F.col("col")
     return (
         lookup_join(tiles.select(*block, "block_width", "pixels"), wanted, block)
-        .select("*", F.posexplode("pixels").alias("index", "value"))
-        .select(*_WINDOW, pixel_row("index").alias("row"), pixel_col("index").alias("col"), "value")
-        .where(F.col("row").between(F.col("top"), bottom) & F.col("col").between(F.col("left"), right))
+        .withColumn("row", overlap(top, bottom, row_off))
+        .withColumn("col", overlap(left, right, col_off))
+        .select(
+            *_WINDOW,
+            (row - top).alias("crop_row"),
+            (col - left).alias("crop_col"),
+            F.get("pixels", (row - row_off) * F.col("block_width") + col - col_off).alias("value"),
+        )
+    )
+
+
+def _histograms(pixels: DataFrame) -> DataFrame:
+    """Each window's ``histogram``, of at most 65,536 entries, and the limits of its stretch."""
+    counts = pixels.groupBy(*_WINDOW, "value").count()
+    return counts.groupBy(*_WINDOW).agg(
+        *stretch_limits("value", F.col("count") * CHANNELS),
+        F.collect_list(F.struct("value", "count")).alias("histogram"),
+    )
+
+
+def patch_crops(events: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each event's patch before and after as a stretched grey image: one row of ``levels`` a row."""
+    windows = materialize(event_windows(events, tiles))
+    pixels = _window_pixels(windows, tiles)
+    line = F.sort_array(F.collect_list(F.struct("crop_col", display_level("value").alias("level"))))
+    lines = (
+        lookup_join(pixels, _histograms(pixels).drop("histogram"), _WINDOW)
+        .groupBy(*_WINDOW, "crop_row")
+        .agg(line.level.alias("levels"))
     )
+    return lookup_join(windows, lines, _WINDOW).select("id", "side", "crop_row", "levels")
 
 
 def patch_quality(events: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per event and side: the shares of missing and of bright pixels, and nearness to the edge."""
     windows = materialize(event_windows(events, tiles))
 
-    def share(condition) -> Column:
+    def share(condition: Callable[[Column], Column]) -> Column:
         def pixels(entries: Column) -> Column:
             return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["count"])
 
@@ -81,20 +115,10 @@ def patch_quality(events: DataFrame, tiles: DataFrame) -> DataFrame:
         return pixels(matching) / pixels(F.col("histogram"))
 
     # A pixel without data is always at level 0, so the dark share includes the empty one.
-    shares = (
-        _window_pixels(windows, tiles)
-        .groupBy(*_WINDOW, "value")
-        .count()
-        .groupBy(*_WINDOW)
-        .agg(
-            *stretch_limits("value", F.col("count") * CHANNELS),
-            F.collect_list(F.struct("value", "count")).alias("histogram"),
-        )
-        .select(
-            *_WINDOW,
-            share(lambda level: level <= DARK_LEVEL).alias("nodata_fraction"),
-            share(lambda level: level >= BRIGHT_LEVEL).alias("bright_fraction"),
-        )
+    shares = _histograms(_window_pixels(windows, tiles)).select(
+        *_WINDOW,
+        share(lambda level: level <= DARK_LEVEL).alias("nodata_fraction"),
+        share(lambda level: level >= BRIGHT_LEVEL).alias("bright_fraction"),
     )
     return lookup_join(windows, shares, _WINDOW).select(
         "id",

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.pixels import BLOCK
-from tideglass.operators.core.arrow import pack_lists, unpack_lists, values
+from tideglass.operators.core.arrow import in_steps, pack_lists, unpack_lists, values, with_columns
 from tideglass.operators.core.components import connected_components, least_connected
 from tideglass.operators.core.staging import materialize
-from tideglass.operators.imagery.change import delta_blocks
+from tideglass.operators.imagery.blocks import BLOCKS_PER_STEP
 from tideglass.operators.imagery.scenes import PAIR
 
 _FRAGMENT = """
@@ -28,10 +28,10 @@ def changed_regions(blocks: DataFrame, threshold: float) -> DataFrame:
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_fragments(batch, threshold) for batch in batches)
+        return (_fragments(batch, threshold) for batch in in_steps(batches, BLOCKS_PER_STEP))
 
     fragments = materialize(
-        delta_blocks(blocks).mapInArrow(label, _FRAGMENT).withColumn("node", F.monotonically_increasing_id())
+        blocks.mapInArrow(label, _FRAGMENT).withColumn("node", F.monotonically_increasing_id())
     )
     # At most four fragments meet in a corner.
     links = (
@@ -81,8 +81,7 @@ def _fragments(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
         "delta_sum": np.add.reduceat(deltas[changed[order]], starts),
         "corners": _border_corners(len(starts), fragment, row, col),
     }
-    pairs = {name: batch.column(name).take(block[starts]) for name in PAIR}
-    return pa.record_batch({**pairs, **figures})
+    return with_columns(batch.select(PAIR).take(block[starts]), **figures)
 
 
 def _label_within_blocks(blocks: int, block: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarray:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tideglass.functions.columns import steps
 from tideglass.functions.pixels import BLOCK, pixel_col, pixel_row
 from tideglass.functions.times import instant
-from tideglass.operators.core.arrow import pack_lists, values
+from tideglass.operators.core.arrow import in_steps, pack_lists, values, with_columns
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.spatial import BOX
-from tideglass.operators.core.staging import materialize
+from tideglass.operators.core.staging import materialize, spread
 from tideglass.operators.imagery.scenes import RASTER
 from tideglass.sources.schemas import BAND_TILES
 
@@ -27,7 +27,8 @@ _SCALE = 0.9996
 _FALSE_EASTING_M = 500_000.0
 _FALSE_NORTHING_M = 10_000_000.0
 
-_SOURCE_BLOCK = ["download_id", "member_no", "source_row_off", "source_col_off"]
+_MEMBER = ["download_id", "member_no"]
+_SOURCE_BLOCK = [*_MEMBER, "source_row_off", "source_col_off"]
 _TARGET_BLOCK = [*RASTER, "min_lon", "max_lat", "step", "height", "width", "row_off", "col_off"]
 _BLOCKS_PER_STEP = 64
 
@@ -73,20 +74,19 @@ def reproject(download_blocks: DataFrame, grids: DataFrame, processed_at: dateti
     Each output block lists which pixels it needs from which source block. A join serves those
     requests and a grouping puts the answers together, so no raster is ever in one task.
     """
-    tasks = int(grids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     targets = (
         grids.withColumn("row_off", F.explode(steps(0, F.col("height") - 1, BLOCK)))
         .withColumn("col_off", F.explode(steps(0, F.col("width") - 1, BLOCK)))
-        .repartition(tasks, *RASTER, "row_off", "col_off")
+        .transform(spread, *RASTER, "row_off", "col_off")
     )
-    carried = targets.select(*_TARGET_BLOCK, *_SOURCE_BLOCK[:2]).schema.toDDL()
+    carried = targets.select(*_TARGET_BLOCK, *_MEMBER).schema.toDDL()
     requests = targets.mapInArrow(
         _requests, f"{carried}, source_row_off int, source_col_off int, wanted array<int>"
     )
     sources = lookup_join(
-        download_blocks.select(*_SOURCE_BLOCK[:2], "row_off", "col_off", "pixels"),
-        grids.select(*_SOURCE_BLOCK[:2]),
-        _SOURCE_BLOCK[:2],
+        download_blocks.select(*_MEMBER, "row_off", "col_off", "pixels"),
+        grids.select(*_MEMBER),
+        _MEMBER,
         "left_semi",
     ).withColumnsRenamed({"row_off": "source_row_off", "col_off": "source_col_off"})
 
@@ -116,25 +116,22 @@ def reproject(download_blocks: DataFrame, grids: DataFrame, processed_at: dateti
 
 def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per output block and source block, the pixels wanted."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, _BLOCKS_PER_STEP):
-            blocks = batch.slice(start, _BLOCKS_PER_STEP)
-            target, place, row, col = _source_pixels(blocks)
-            row_off, col_off = row // BLOCK * BLOCK, col // BLOCK * BLOCK
-            width = np.minimum(values(blocks, "source_width")[0][target] - col_off, BLOCK)
-            entries = place << 16 | (row - row_off) * width + col - col_off
-
-            order = np.lexsort((col_off, row_off, target))
-            keys = np.stack([target, row_off, col_off])[:, order]
-            firsts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
-            target, row_off, col_off = keys[:, firsts].astype(np.int32)
-            yield (
-                blocks.select([*_TARGET_BLOCK, *_SOURCE_BLOCK[:2]])
-                .take(target)
-                .append_column("source_row_off", pa.array(row_off))
-                .append_column("source_col_off", pa.array(col_off))
-                .append_column("wanted", pack_lists(entries[order].astype(np.int32), [*firsts, len(order)]))
-            )
+    for blocks in in_steps(batches, _BLOCKS_PER_STEP):
+        target, place, row, col = _source_pixels(blocks)
+        row_off, col_off = row // BLOCK * BLOCK, col // BLOCK * BLOCK
+        width = np.minimum(values(blocks, "source_width")[0][target] - col_off, BLOCK)
+        entries = (place << 16 | (row - row_off) * width + col - col_off).astype(np.int32)
+
+        order = np.lexsort((col_off, row_off, target))
+        keys = np.stack([target, row_off, col_off])[:, order]
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+        target, row_off, col_off = keys[:, firsts].astype(np.int32)
+        yield with_columns(
+            blocks.select([*_TARGET_BLOCK, *_MEMBER]).take(target),
+            source_row_off=row_off,
+            source_col_off=col_off,
+            wanted=pack_lists(entries[order], np.append(firsts, len(order))),
+        )
 
 
 def _source_pixels(blocks: pa.RecordBatch) -> tuple[np.ndarray, ...]:

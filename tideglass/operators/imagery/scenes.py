@@ -38,9 +38,8 @@ def latest_pairs(tiles: DataFrame, date_pair: tuple[str, str] | None = None) ->
 
     ``status`` is 'too_few', 'incomplete', 'needs_alignment' or 'ready'.
     """
-    if date_pair:
-        tiles = tiles.where(F.col("scene_date").isin(*date_pair))
-    listed = F.sort_array(F.collect_list(F.struct("scene_date", "grid"))).alias("scenes")
+    chosen = F.col("scene_date").isin(*date_pair) if date_pair else F.lit(True)
+    listed = F.sort_array(F.collect_list(F.when(chosen, F.struct("scene_date", "grid")))).alias("scenes")
     enough = F.size("scenes") >= 2
     old, new = (F.when(enough, F.try_element_at("scenes", F.lit(place))) for place in (-2, -1))
     status = (

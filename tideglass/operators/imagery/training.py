@@ -1,0 +1,109 @@
+"""Training the patch network on all patches of all areas."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tideglass.operators.core.arrow import in_steps, list_column, values
+from tideglass.operators.imagery.change import PATCH
+from tideglass.operators.imagery.layers import LAYER_SHAPES, Network, forward, logistic
+from tideglass.operators.imagery.network import square_patches
+from tideglass.session import shuffle_partitions
+
+_LEAST_STEPS_PER_TASK = 32
+_SUMMED_IN_PARTS = 64
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long and how fast the network learns."""
+
+    epochs: int = 10
+    learning_rate: float = 1e-3
+    batch_size: int = 16
+    dropout: float = 0.3
+    seed: int = 0
+
+
+def untrained_network(seed: int = 0) -> Network:
+    """Random weights, scaled so that signals neither grow nor fade from layer to layer."""
+    random, network = np.random.default_rng(seed), {}
+    for layer, shape in LAYER_SHAPES.items():
+        network[f"{layer}.weight"] = random.normal(0, np.sqrt(2 / np.prod(shape[1:])), shape)
+        network[f"{layer}.bias"] = np.zeros(shape[0])
+    return network
+
+
+def train_network(
+    examples: DataFrame, count: int, patch_size: int, schedule: Schedule = Schedule()
+) -> tuple[Network, list[float]]:
+    """Learn from ``count`` stored patches with ``deltas`` and a ``label``; also give each epoch's loss.
+
+    In an epoch every task trains a copy on its own share of the patches, and the copies are then
+    averaged. That takes one job per epoch instead of one per step.
+    """
+    spark = examples.sparkSession
+    tasks = min(shuffle_partitions(spark), 1 + count // (schedule.batch_size * _LEAST_STEPS_PER_TASK))
+    network, losses = untrained_network(schedule.seed), []
+    for epoch in range(schedule.epochs if count else 0):
+        place = F.xxhash64(*PATCH, F.lit(schedule.seed), F.lit(epoch))
+        shares = examples.repartition(tasks, place).sortWithinPartitions(place).select("deltas", "label")
+        totals = _train_copies(shares, network, patch_size, schedule, epoch) / count
+        network = _unflatten(totals[:-1], network)
+        losses.append(float(totals[-1]))
+    return network, losses
+
+
+def _train_copies(
+    shares: DataFrame, network: Network, patch_size: int, schedule: Schedule, epoch: int
+) -> np.ndarray:
+    """The sum over all tasks of their weights times their patches, followed by the summed loss."""
+    shared = shares.sparkSession.sparkContext.broadcast(network)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _adam(shared.value, in_steps(batches, schedule.batch_size), patch_size, schedule, epoch)
+        parts = list_column(np.array_split(totals, _SUMMED_IN_PARTS))
+        yield pa.record_batch({"part": np.arange(_SUMMED_IN_PARTS), "totals": parts})
+
+    def add(copies: pa.Table) -> pa.Table:
+        total = np.sum(values(copies, "totals")[0], axis=0)
+        return pa.table({"part": copies["part"][:1], "totals": list_column([total])})
+
+    # A group has one short row per task, and all sums together are as large as the network.
+    schema = "part bigint, totals array<double>"
+    summed = shares.mapInArrow(train, schema).groupBy("part").applyInArrow(add, schema).toArrow()
+    shared.destroy()
+    return np.concatenate(values(summed.sort_by("part"), "totals")[0])
+
+
+def _adam(
+    start: Network, batches: Iterator[pa.RecordBatch], patch_size: int, schedule: Schedule, epoch: int
+) -> np.ndarray:
+    random = np.random.default_rng([schedule.seed, epoch])
+    weights = np.concatenate(list(start.values()), axis=None, dtype=np.float32)
+    network, mean, square = _unflatten(weights, start), np.zeros_like(weights), np.zeros_like(weights)
+    seen, loss = 0, 0.0
+    for step, batch in enumerate(batches, 1):
+        (labels,) = values(batch, "label")
+        kept = random.random((len(labels), LAYER_SHAPES["dense1"][0])) >= schedule.dropout
+        images = square_patches(batch.column("deltas"), patch_size).astype(np.float32)
+        logits, backward = forward(network, images, kept / np.float32(1 - schedule.dropout))
+        gradients = backward(((logistic(logits) - labels) / len(labels)).astype(np.float32))
+        gradient = np.concatenate([gradients[name] for name in network], axis=None)
+
+        mean += 0.1 * (gradient - mean)
+        square += 0.001 * (gradient * gradient - square)
+        rate = schedule.learning_rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        weights -= rate * mean / (np.sqrt(square) + 1e-8)
+        seen, loss = seen + len(labels), loss + float((np.logaddexp(0, logits) - labels * logits).sum())
+    return np.append(weights.astype(np.float64) * seen, loss)
+
+
+def _unflatten(weights: np.ndarray, like: Network) -> Network:
+    """Views of one long array in the names and shapes of a network."""
+    parts = np.split(weights, np.cumsum([tensor.size for tensor in like.values()])[:-1])
+    return {name: part.reshape(like[name].shape) for name, part in zip(like, parts)}

@@ -1,16 +1,22 @@
 """The vegetation index (NDVI) of single scenes."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideglass.functions.pixels import NEAR_INFRARED, RED, ndvi
-from tideglass.functions.polygons import edges_between, inside_along_parallel, ring_edges
+from tideglass.functions.polygons import ring_edges
+from tideglass.operators.core.arrow import group_starts, in_steps, pack_lists, values, with_columns
 from tideglass.operators.core.joins import lookup_join
-from tideglass.operators.core.quantiles import describe
+from tideglass.operators.core.quantiles import exact_percentiles
 from tideglass.operators.core.staging import materialize, with_evaluated
-from tideglass.operators.imagery.scenes import SCENE
+from tideglass.operators.imagery.blocks import BLOCKS_PER_STEP, SIDE, stack_blocks, stack_ndvi
+from tideglass.operators.imagery.scenes import SCENE, scenes
 
-_NDVI_BINS = 128
+_BINS_PER_UNIT = 128
 
 
 def scene_blocks(tiles: DataFrame) -> DataFrame:
@@ -39,41 +45,71 @@ def ndvi_blocks(tiles: DataFrame) -> DataFrame:
 
 def ndvi_series(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     """Per complete scene, the NDVI of the pixels with data strictly inside the area's polygon."""
-    inside = materialize(_ndvi_inside(scene_blocks(tiles), areas))
-    values = inside.select(*SCENE, F.explode("ndvi").alias("ndvi"))
-    bins = F.floor(F.col("ndvi") * _NDVI_BINS)
-    figures = describe(values, SCENE, "ndvi", bins, {"median_ndvi": 0.5})
-    before = F.lag("mean").over(Window.partitionBy("aoi_id").orderBy("scene_date"))
-    return inside.where("first_block").join(figures, list(SCENE), "left").select(
-        *SCENE,
-        F.zeroifnull("count").alias("pixel_count"),
-        F.col("mean").alias("mean_ndvi"),
-        "median_ndvi",
-        (F.col("mean") - before).alias("mean_change"),
+    outlines = areas.select("aoi_id", ring_edges("geom").alias("edges"))
+    binned = materialize(
+        lookup_join(scene_blocks(tiles), outlines, ["aoi_id"]).mapInArrow(
+            _bin_inside, "aoi_id bigint, scene_date string, bin bigint, total double, values array<double>"
+        )
+    )
+    count = F.sum(F.size("values"))
+    means = binned.groupBy(*SCENE).agg(count.alias("count"), (F.sum("total") / count).alias("mean_ndvi"))
+    before = F.lag("mean_ndvi").over(Window.partitionBy("aoi_id").orderBy("scene_date"))
+    return (
+        scenes(tiles)
+        .where(F.isnotnull("grid"))
+        .join(areas, "aoi_id", "left_semi")
+        .join(means, list(SCENE), "left")
+        .join(exact_percentiles(binned, SCENE, {"median_ndvi": 0.5}), list(SCENE), "left")
+        .select(
+            *SCENE,
+            F.zeroifnull("count").alias("pixel_count"),
+            "mean_ndvi",
+            "median_ndvi",
+            (F.col("mean_ndvi") - before).alias("mean_change"),
+        )
     )
 
 
-def _ndvi_inside(blocks: DataFrame, areas: DataFrame) -> DataFrame:
-    def centres(offset: str, count: Column, origin: str, step: Column) -> Column:
-        pixels = F.sequence(F.col(offset), F.col(offset) + count - 1)
-        return F.transform(pixels, lambda pixel: F.col(origin) + (pixel + 0.5) * step)
+def _bin_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The NDVI values that count, gathered by scene and bin."""
+    for batch in in_steps(batches, BLOCKS_PER_STEP):
+        (red, _), (infrared, _) = stack_blocks(batch, "red"), stack_blocks(batch, "infrared")
+        counted = (red + infrared > 0) & _polygon_mask(batch)
+        found = stack_ndvi(red[counted], infrared[counted])
 
-    rows = (F.size("red") / F.col("block_width")).cast("int")
-    outlined = lookup_join(blocks, areas.select("aoi_id", ring_edges("geom").alias("edges")), ["aoi_id"])
-    located = with_evaluated(
-        outlined,
-        lats=centres("row_off", rows, "y0", -F.col("dy")),
-        lons=centres("col_off", F.col("block_width"), "x0", F.col("dx")),
-    )
-    near = edges_between("edges", F.element_at("lats", -1), F.element_at("lats", 1))
-    mask = F.flatten(F.transform("lats", lambda lat: inside_along_parallel("near", lat, F.col("lons"))))
+        starts = group_starts(batch, SCENE)
+        scene = np.repeat(starts.cumsum() - 1, counted.sum(axis=(1, 2)))
+        bins = np.floor(found * _BINS_PER_UNIT).astype(np.int64)
+        order = np.lexsort((bins.astype(np.int16), scene.astype(np.int16)))
+        found, bins = found[order], bins[order]
+        firsts = np.flatnonzero(np.diff(scene, prepend=-1) | np.diff(bins, prepend=0))
+        yield with_columns(
+            batch.select(SCENE).filter(starts).take(scene[firsts]),
+            bin=bins[firsts],
+            total=np.add.reduceat(found, firsts),
+            values=pack_lists(found, np.append(firsts, len(found))),
+        )
 
-    def counted(inside: Column, index: Column) -> Column:
-        red, infrared = F.col("red")[index], F.col("infrared")[index]
-        return F.when(inside & (red + infrared > 0), ndvi(red, infrared))
 
-    return with_evaluated(located, near=near).select(
-        *SCENE,
-        ((F.col("row_off") == 0) & (F.col("col_off") == 0)).alias("first_block"),
-        F.array_compact(F.transform(mask, counted)).alias("ndvi"),
+def _polygon_mask(batch: pa.RecordBatch) -> np.ndarray:
+    """Which pixel centres of each block lie strictly inside its ``edges``, by the even-odd rule."""
+    x0, y0, dx, dy, row_off, col_off = (
+        column[:, None] for column in values(batch, "x0", "y0", "dx", "dy", "row_off", "col_off")
     )
+    lats, lons = y0 - (row_off + SIDE + 0.5) * dy, x0 + (col_off + SIDE + 0.5) * dx
+    edges = batch.column("edges")
+    ends = np.stack([np.asarray(field) for field in edges.flatten().flatten()])
+    owner = np.repeat(np.arange(batch.num_rows), np.asarray(edges.value_lengths()))
+
+    # Each edge is tested only against the pixel rows at its own latitudes.
+    south, north = ends[1::2].min(axis=0)[:, None], ends[1::2].max(axis=0)[:, None]
+    edge, row = np.nonzero((south <= lats[owner]) & (lats[owner] <= north))
+    block = owner[edge]
+    x1, y1, x2, y2 = ends[:, edge, None]
+    lat, lon = lats[block, row, None], lons[block]
+    side = (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1)
+
+    odd, touched = np.zeros((2, batch.num_rows, len(SIDE), len(SIDE)), dtype=bool)
+    np.logical_xor.at(odd, (block, row), ((y1 > lat) != (y2 > lat)) & ((side > 0) == (y2 > y1)))
+    np.logical_or.at(touched, (block, row), (side == 0) & ((lon - x1) * (lon - x2) <= 0))
+    return odd & ~touched

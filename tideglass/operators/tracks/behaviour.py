@@ -14,7 +14,7 @@ from tideglass.functions.times import instant, slot
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.ranking import numbered
 from tideglass.operators.core.spatial import sphere_cell
-from tideglass.operators.core.staging import materialize, materialize_with_total
+from tideglass.operators.core.staging import materialize, materialize_with_count
 
 # The navigational statuses that movement gives away: under way, at anchor, moored and fishing.
 LEARNED_STATUSES = (0, 1, 5, 7)
@@ -65,11 +65,10 @@ def predict_nav_status(pings: DataFrame, since: datetime) -> DataFrame:
     """A ``predicted_status`` for every ping from ``since`` on, learned from the pings before it."""
     featured, features = _movement_features(pings)
     earlier = F.col("received_at") < instant(since)
-    examples, total = materialize_with_total(
+    examples, total = materialize_with_count(
         featured.where(earlier & F.col("nav_status").isin(*LEARNED_STATUSES))
         .groupBy(*features, F.col("nav_status").alias("label"))
-        .count(),
-        F.col("count"),
+        .count()
     )
     unlabelled = featured.where(~earlier)
     if total:

@@ -13,7 +13,7 @@ from tideglass.functions.times import SECOND, elapsed, slot, slot_start
 from tideglass.operators.core.components import connected_components
 from tideglass.operators.core.density import neighbour_counts
 from tideglass.operators.core.joins import lookup_join
-from tideglass.operators.core.spatial import radius_join
+from tideglass.operators.core.spatial import least_distance_km, radius_join
 from tideglass.operators.core.staging import materialize
 from tideglass.operators.tracks.positions import latest_pings
 from tideglass.settings import EncounterRule
@@ -47,7 +47,7 @@ def encounters(pings: DataFrame, rule: EncounterRule = EncounterRule()) -> DataF
             F.count("*").alias("slots"),
             slot_start(F.min("slot"), width).alias("first_slot"),
             slot_start(F.max("slot"), width).alias("last_slot"),
-            F.min("distance_km").alias("closest_km"),
+            least_distance_km().alias("closest_km"),
         )
         .where(F.col("slots") >= rule.min_slots)
     )

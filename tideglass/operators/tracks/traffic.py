@@ -95,5 +95,6 @@ def area_speed_quantiles(pings: DataFrame, areas: DataFrame) -> DataFrame:
     speeds = pings.where(F.col("speed_knots") < SPEED_NOT_AVAILABLE)
     inside = box_join(speeds.select("id", "latitude", "longitude", "speed_knots"), areas)
     fractions = {"p50_knots": 0.5, "p90_knots": 0.9, "p99_knots": 0.99}
-    quantiles = histogram_quantiles(inside, ["aoi_id"], "speed_knots", fractions)
+    histogram = inside.groupBy("aoi_id", "speed_knots").count()
+    quantiles = histogram_quantiles(histogram, ["aoi_id"], "speed_knots", fractions)
     return quantiles.withColumnRenamed("count", "pings")

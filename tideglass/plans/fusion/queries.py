@@ -84,8 +84,8 @@ def anomaly_activity_window(
     spark: SparkSession, data_dir: str, radius_km: float = 20.0, hours: float = 24.0
 ) -> DataFrame:
     """All traffic near each event during the hours before its detection."""
-    pings = as_assets(*read_tables(spark, data_dir, "vessel_tracks", "aircraft_tracks"))
-    return correlation.activity_before_detection(_placed(spark, data_dir), pings, radius_km, hours)
+    pings = read_tables(spark, data_dir, "vessel_tracks", "aircraft_tracks")
+    return correlation.activity_before_detection(_placed(spark, data_dir), *pings, radius_km, hours)
 
 
 def priority_by_radius(

@@ -6,11 +6,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideglass.operators.core.staging import materialize_with_total
+from tideglass.operators.core.staging import materialize_with_totals
 from tideglass.operators.imagery import alignment, change, scenes
-from tideglass.plans.imagery.jobs import archived_tiles
 from tideglass.session import output_folder
 from tideglass.settings import ChangeRule
+from tideglass.sources.archive import read_tiles
 from tideglass.sources.folders import ROWS, Folder, Versions, store
 
 log = logging.getLogger(__name__)
@@ -37,18 +37,18 @@ def change_detection_backfill(
     folder = output_folder(spark, output_dir, "backfill")
     Folder(spark, folder).create()
     waves = Versions(spark, f"{folder}/_waves")
-    tiles = archived_tiles(spark, data_dir, archive_dir)
-    pending, pixels = materialize_with_total(
+    tiles = read_tiles(spark, data_dir, archive_dir)
+    pending, totals = materialize_with_totals(
         scenes.successive_pairs(tiles).join(waves.read_all(ROWS, _PAIRS), list(scenes.PAIR), "left_anti"),
-        F.col("old.height").cast("bigint") * F.col("old.width"),
+        pixels=F.sum(F.col("old.height").cast("bigint") * F.col("old.width")),
     )
 
-    count = math.ceil(pixels / pixels_per_wave)
+    count = math.ceil(totals["pixels"] / pixels_per_wave)
     for number in range(count):
         pairs = pending.where(F.pmod(F.xxhash64(*scenes.PAIR), F.lit(count)) == number)
         with waves.publishing() as version:
             (
-                change.changed_patches(alignment.paired_blocks(tiles, pairs), rule)
+                change.changed_patches(alignment.compare_scenes(tiles, pairs), rule)
                 .withColumn("wave", F.lit(waves.name_of(version)))
                 .hint("rebalance", "date_old", "date_new")
                 .write.partitionBy("date_old", "date_new")

@@ -3,41 +3,27 @@
 Those that compare scenes read the tile archive at ``archive_dir`` or, without one, ``band_tiles``.
 """
 
-import logging
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.staging import materialize
-from tideglass.operators.imagery import (
-    alignment,
-    catalog,
-    change,
-    classifier,
-    contrast,
-    network,
-    previews,
-    reprojection,
-    scenes,
-)
+from tideglass.operators.imagery import alignment, catalog, change, network, reprojection, scenes
 from tideglass.session import output_folder
 from tideglass.settings import DEFAULT_AS_OF, ChangeRule
-from tideglass.sources.archive import TileArchive, inventory
+from tideglass.sources.archive import TileArchive, inventory, read_tiles
 from tideglass.sources.event_files import write_event_files
 from tideglass.sources.folders import Versions, report
 from tideglass.sources.tables import read_table, read_tables
 
-log = logging.getLogger(__name__)
 
-
-def archived_tiles(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """The current raster blocks of a tile archive or, without one, of ``band_tiles``."""
-    if archive_dir:
-        return TileArchive(spark, archive_dir).read()
-    return read_table(spark, data_dir, "band_tiles")
+def scoring_network(spark: SparkSession, network_dir: str | None, data_dir: str) -> network.Network:
+    """The network last saved in ``network_dir`` or, without one, that in ``model_weights``."""
+    if network_dir:
+        return network.load_network(Versions(spark, network_dir).read_latest())
+    return network.load_network(read_table(spark, data_dir, "model_weights"))
 
 
 def scene_search(
@@ -105,10 +91,10 @@ def ndvi_change_detection(
     report_dir: str | None = None,
 ) -> DataFrame:
     """Flag the patches whose vegetation index changed, and report the areas that were skipped."""
-    tiles = archived_tiles(spark, data_dir, archive_dir)
+    tiles = read_tiles(spark, data_dir, archive_dir)
     pairs = materialize(scenes.latest_pairs(tiles, rule.date_pair))
     report(scenes.skipped(pairs), output_folder(spark, report_dir, "skipped_areas"), "Skipped areas")
-    return change.changed_patches(alignment.paired_blocks(tiles, scenes.comparable(pairs)), rule)
+    return change.changed_patches(alignment.compare_scenes(tiles, scenes.comparable(pairs)), rule)
 
 
 def anomaly_scoring(
@@ -118,49 +104,12 @@ def anomaly_scoring(
     as_of: datetime = DEFAULT_AS_OF,
     rule: ChangeRule = ChangeRule(),
     archive_dir: str | None = None,
+    network_dir: str | None = None,
 ) -> DataFrame:
     """Score each changed patch with the stored network and write each area's ranked event file."""
-    weights = network.load_network(read_table(spark, data_dir, "model_weights"))
-    blocks = alignment.latest_paired_blocks(archived_tiles(spark, data_dir, archive_dir), rule.date_pair)
+    weights = scoring_network(spark, network_dir, data_dir)
+    blocks = alignment.latest_deltas(read_tiles(spark, data_dir, archive_dir), rule.date_pair)
     flagged = change.patch_deltas(blocks, rule.patch_size).where(change.is_changed(rule))
     events = materialize(network.score_events(flagged, weights, rule.patch_size, as_of))
     write_event_files(events, output_folder(spark, event_dir, "event_files"))
     return events
-
-
-def patch_classifier_training(
-    spark: SparkSession,
-    data_dir: str,
-    model_dir: str | None = None,
-    rule: ChangeRule = ChangeRule(),
-    archive_dir: str | None = None,
-) -> DataFrame:
-    """Train and save the patch classifier, then score every patch with the saved model."""
-    blocks = alignment.latest_paired_blocks(archived_tiles(spark, data_dir, archive_dir), rule.date_pair)
-    examples = materialize(classifier.labelled_examples(blocks, rule))
-    total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    log.info("Training on %d positive and %d negative patches", positives, total - positives)
-    if not total:
-        return examples.select(*change.PATCH, "label", F.lit(0.0).alias("score"))
-
-    model = classifier.train(examples)
-    log.info("Training loss: %s", ", ".join(f"{loss:.4f}" for loss in model.summary.objectiveHistory))
-    models = Versions(spark, output_folder(spark, model_dir, "patch_classifier"))
-    with models.publishing() as version:
-        model.save(f"{version}/model")
-    return classifier.classify(examples, LogisticRegressionModel.load(f"{models.latest()}/model"))
-
-
-def raster_previews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, longest_side: int = 32
-) -> DataFrame:
-    """Write a grey preview of every raster. Full-size scenes call for a ``longest_side`` of 900."""
-    images = previews.grey_previews(read_table(spark, data_dir, "band_tiles"), longest_side)
-    return Versions(spark, output_folder(spark, output_dir, "previews")).replace(images).drop("levels")
-
-
-def false_colour_composites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every complete scene as a false-colour image in blocks, and summarize each."""
-    blocks = contrast.false_colour_blocks(read_table(spark, data_dir, "band_tiles"))
-    stored = Versions(spark, output_folder(spark, output_dir, "false_colour")).replace(blocks)
-    return contrast.summarize_false_colour(stored)

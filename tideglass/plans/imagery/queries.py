@@ -70,24 +70,25 @@ def cloud_screened_change(spark: SparkSession, data_dir: str, rule: ChangeRule =
     """Whether each changed patch is real change, or flagged only for cloud or missing data."""
     tiles = _tiles(spark, data_dir)
     equal = scenes.latest_pairs(tiles, rule.date_pair).where(F.col("status") == "ready")
-    return change.screen_for_cloud(alignment.paired_blocks(tiles, scenes.comparable(equal)), rule)
+    blocks = alignment.compare_scenes(tiles, scenes.comparable(equal), ["deltas", "clear"])
+    return change.screen_for_cloud(blocks, rule)
 
 
 def change_regions(spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()) -> DataFrame:
     """Connected regions of changed pixels, across patch and block borders."""
-    blocks = alignment.latest_paired_blocks(_tiles(spark, data_dir), rule.date_pair)
+    blocks = alignment.latest_deltas(_tiles(spark, data_dir), rule.date_pair)
     return regions.changed_regions(blocks, rule.threshold)
 
 
 def patch_training_set(spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()) -> DataFrame:
     """The labelled change patches that a classifier trains on, with their class sizes."""
-    return change.training_set(alignment.latest_paired_blocks(_tiles(spark, data_dir), rule.date_pair), rule)
+    return change.training_set(alignment.latest_deltas(_tiles(spark, data_dir), rule.date_pair), rule)
 
 
 def patch_network_scores(spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()) -> DataFrame:
     """The stored network's score for every patch, flagged or not."""
     tiles, weights = read_tables(spark, data_dir, "band_tiles", "model_weights")
-    patches = change.patch_deltas(alignment.latest_paired_blocks(tiles, rule.date_pair), rule.patch_size)
+    patches = change.patch_deltas(alignment.latest_deltas(tiles, rule.date_pair), rule.patch_size)
     scored = network.with_network_score(patches, network.load_network(weights), rule.patch_size)
     return scored.select(*change.PATCH, "mean_delta", "cnn_score")
 
@@ -97,6 +98,11 @@ def patch_quality_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.patch_quality(*read_tables(spark, data_dir, "anomaly_events", "band_tiles"))
 
 
+def event_patch_crops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's patch, before and after, as contrast-stretched rows of grey levels."""
+    return quality.patch_crops(*read_tables(spark, data_dir, "anomaly_events", "band_tiles"))
+
+
 def approx_stretch_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One contrast stretch per area and band over all dates."""
     return contrast.shared_stretch_limits(_tiles(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tideglass.functions.times import as_utc
 from tideglass.operators.core.staging import materialize
 from tideglass.operators.imagery import alignment, catalog, change, network, reprojection, scenes
+from tideglass.plans.imagery.jobs import scoring_network
 from tideglass.session import output_folder
 from tideglass.settings import DEFAULT_AS_OF, ChangeRule
 from tideglass.sources.archive import TileArchive
@@ -37,6 +38,7 @@ class WeeklyRun:
     work_dir: str
     as_of: datetime
     rule: ChangeRule
+    network_dir: str | None
     retry_seconds: float
 
     @property
@@ -88,12 +90,12 @@ class WeeklyRun:
         pairs = materialize(scenes.latest_pairs(tiles, self.rule.date_pair))
         left_out = scenes.skipped(scenes.pairs_for_areas(pairs, self._table("aoi")))
         report(left_out, f"{self.run_dir}/not_compared", "Areas without a usable date pair")
-        blocks = alignment.paired_blocks(tiles, scenes.comparable(pairs))
+        blocks = alignment.compare_scenes(tiles, scenes.comparable(pairs))
         return change.patch_deltas(blocks, self.rule.patch_size).where(change.is_changed(self.rule))
 
     def score(self, flagged: DataFrame) -> DataFrame:
         """The scored events, which are also written as event files."""
-        weights = network.load_network(self._table("model_weights"))
+        weights = scoring_network(self.spark, self.network_dir, self.data_dir)
         events = materialize(network.score_events(flagged, weights, self.rule.patch_size, self.as_of))
         write_event_files(events, f"{self.work_dir}/event_files")
         return events
@@ -119,6 +121,7 @@ def weekly_imagery_run(
     as_of: datetime = DEFAULT_AS_OF,
     work_dir: str | None = None,
     rule: ChangeRule = ChangeRule(),
+    network_dir: str | None = None,
     retry_seconds: float = 10.0,
 ) -> DataFrame:
     """Bring the archive up to date for all areas and score what changed.
@@ -127,4 +130,4 @@ def weekly_imagery_run(
     ``as_of`` and ``work_dir``, a run goes on at its first unfinished stage.
     """
     work_dir = output_folder(spark, work_dir, "weekly_imagery")
-    return WeeklyRun(spark, data_dir, work_dir, as_of, rule, retry_seconds).run()
+    return WeeklyRun(spark, data_dir, work_dir, as_of, rule, network_dir, retry_seconds).run()

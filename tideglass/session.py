@@ -12,7 +12,7 @@ EDGES_PER_TASK = "spark.tideglass.edgesPerTask"
 
 # These decide how work is spread over tasks, never which rows a result holds.
 TUNING_DEFAULTS = {
-    BROADCAST_BYTES: 32 << 20,
+    BROADCAST_BYTES: 64 << 20,
     ROWS_PER_SLICE: 5_000,
     EDGES_PER_TASK: 250_000,
 }
@@ -42,6 +42,11 @@ def tuning(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(TUNING_DEFAULTS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set up to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

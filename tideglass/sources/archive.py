@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideglass.functions.times import parse_compact_date
@@ -10,7 +10,7 @@ from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.imagery.scenes import RASTER
 from tideglass.sources.folders import Folder, Versions, store_with_totals
 from tideglass.sources.schemas import BAND_TILES, ddl
-from tideglass.sources.tables import no_rows
+from tideglass.sources.tables import no_rows, read_table
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +87,18 @@ def _check(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy(*RASTER, "upload").agg(failure.alias("failure"))
 
 
+def read_tiles(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """The current raster blocks of a tile archive or, without one, of ``band_tiles``."""
+    if archive_dir:
+        return TileArchive(spark, archive_dir).read()
+    return read_table(spark, data_dir, "band_tiles")
+
+
+def object_key(suffix: Column) -> Column:
+    """The name under which a raster is served, with a suffix before its extension."""
+    return F.format_string("%1$s/%2$s_%1$s_%3$s%4$s.tif", "scene_date", "aoi_name", "band", suffix)
+
+
 def inventory(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per raster of a known area: the key under which it is served, its grid, its sums."""
     grid = ["height", "width", "x0", "y0", "dx", "dy"]
@@ -94,7 +106,6 @@ def inventory(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     sums = tiles.groupBy(*RASTER, *grid).agg(
         F.sum(F.size("pixels")).alias("pixel_count"), F.sum(block_sum).alias("pixel_sum")
     )
-    key = F.format_string("%1$s/%2$s_%1$s_%3$s.tif", "scene_date", "aoi_name", "band")
     return sums.join(areas.select("aoi_id", "aoi_name"), "aoi_id").select(
-        *RASTER, key.alias("object_key"), *grid, "pixel_count", "pixel_sum"
+        *RASTER, object_key(F.lit("")).alias("object_key"), *grid, "pixel_count", "pixel_sum"
     )

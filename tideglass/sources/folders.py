@@ -5,10 +5,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tideglass.operators.core.staging import with_totals
 from tideglass.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
@@ -117,9 +118,8 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def store_with_totals(rows: DataFrame, path: str, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
     """:func:`store`, also computing named counts over the rows while they are written."""
-    observation = Observation()
-    stored = store(rows.observe(observation, *[total.alias(name) for name, total in totals.items()]), path)
-    return stored, {name: observation.get.get(name) or 0 for name in totals}
+    observed, counted = with_totals(rows, **totals)
+    return store(observed, path), counted()
 
 
 def report(rows: DataFrame, path: str, what: str) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideglass.session import shuffle_partitions
 from tideglass.sources.tables import Pace, stream_table
 
 # How records are written to a topic folder: one JSON object per line, nulls spelled out.
@@ -38,6 +39,8 @@ def stream_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFra
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        # Lets several tasks share a topic partition that is much fuller than the others.
+        "minPartitions": shuffle_partitions(spark),
     }
     return from_kafka(spark.readStream.format("kafka").options(**options).load())
 

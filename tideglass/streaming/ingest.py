@@ -4,11 +4,12 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideglass.operators.core.rejects import REJECT_REASON, accepted, rejected
 from tideglass.operators.core.spatial import split_by_boxes
+from tideglass.operators.core.staging import with_totals
 from tideglass.operators.feeds.records import TrackKind, fit_to_table
 from tideglass.sources.folders import Folder
 from tideglass.sources.tables import Pace
@@ -58,12 +59,12 @@ def publish(records: DataFrame, topic_dir: str, reject_dir: str, pace: Pace = Pa
         finished = Folder(batch.sparkSession, f"{topic_dir}/_published")
         if finished.holds(str(batch_id)):
             return
-        published = Observation()
         with _cached(batch) as parsed:
             rejects.append(rejected(parsed), batch_id)
-            topic.append(accepted(parsed).observe(published, F.count("*").alias("records")), batch_id)
+            published, counted = with_totals(accepted(parsed), records=F.count("*"))
+            topic.append(published, batch_id)
         finished.mark(str(batch_id))
-        log.info("Batch %d: published %d records to %s", batch_id, published.get.get("records", 0), topic_dir)
+        log.info("Batch %d: published %d records to %s", batch_id, counted()["records"], topic_dir)
 
     return Job(start(records, handle, topic_dir, pace), lambda: topic.read(records.sparkSession))
 

@@ -29,7 +29,7 @@ def assemble(blocks: Iterable[Mapping], key: Sequence[str] = RASTER) -> dict[tup
 
 
 def latest_deltas(rasters: Mapping[tuple, dict]) -> dict[tuple, np.ndarray]:
-    """The absolute NDVI change per (aoi_id, date_old, date_new) of each area's two latest scenes."""
+    """The NDVI change between each area's two latest scenes, by (aoi_id, date_old, date_new)."""
     deltas = {}
     for aoi_id in {key[0] for key in rasters}:
         days = sorted({day for owner, day, _ in rasters if owner == aoi_id})[-2:]
@@ -37,7 +37,9 @@ def latest_deltas(rasters: Mapping[tuple, dict]) -> dict[tuple, np.ndarray]:
         if len(days) == 2 and all(scenes):
             old, new = scenes
             same = old["ndvi"].shape == new["ndvi"].shape
-            deltas[aoi_id, *days] = abs((new["ndvi"] if same else _resampled(new, old)) - old["ndvi"])
+            deltas[aoi_id, *days] = abs(
+                (new["ndvi"] if same else _resampled(new, old)) - old["ndvi"]
+            )
     return deltas
 
 
@@ -65,23 +67,34 @@ def _tent(distances: np.ndarray) -> np.ndarray:
     return np.maximum(0, 1 - abs(distances))
 
 
-def patches(deltas: Mapping[tuple, np.ndarray], size: int = 16) -> Iterator[tuple[dict, np.ndarray]]:
+def patches(
+    deltas: Mapping[tuple, np.ndarray], size: int = 16
+) -> Iterator[tuple[dict, np.ndarray]]:
     """Every patch's key and deltas."""
     for pair, image in deltas.items():
         for row in range(0, image.shape[0], size):
             for col in range(0, image.shape[1], size):
-                key = dict(zip(("aoi_id", "date_old", "date_new", "row_px", "col_px"), (*pair, row, col)))
+                key = dict(
+                    zip(("aoi_id", "date_old", "date_new", "row_px", "col_px"), (*pair, row, col))
+                )
                 yield key, image[row : row + size, col : col + size]
 
 
 def network_score(model_weights: Iterable[Mapping], patch: np.ndarray, size: int = 16) -> float:
     """The network's output for one patch."""
-    tensors = {row["tensor_name"]: np.float32(row["weights"]).reshape(row["shape"]) for row in model_weights}
+    tensors = {
+        row["tensor_name"]: np.float32(row["weights"]).reshape(row["shape"])
+        for row in model_weights
+    }
     maps = np.resize(patch, (1, size, size))
     for layer in ("conv1", "conv2", "conv3"):
         side, padded = maps.shape[1], np.pad(maps, ((0, 0), (1, 1), (1, 1)))
         shifted = (
-            np.einsum("oi,irc->orc", tensors[f"{layer}.weight"][:, :, r, c], padded[:, r : r + side, c : c + side])
+            np.einsum(
+                "oi,irc->orc",
+                tensors[f"{layer}.weight"][:, :, r, c],
+                padded[:, r : r + side, c : c + side],
+            )
             for r, c in np.ndindex(3, 3)
         )
         maps = np.maximum(sum(shifted) + tensors[f"{layer}.bias"][:, None, None], 0)
@@ -99,7 +112,9 @@ def scored_events(rasters: Mapping[tuple, dict], model_weights: Sequence[Mapping
     events = []
     for key, patch in patches(latest_deltas(rasters)):
         if patch.mean() >= 0.15:
-            change, score = min(round(float(patch.mean()), 4), 1.0), network_score(model_weights, patch)
+            change, score = (
+                min(round(float(patch.mean()), 4), 1.0), network_score(model_weights, patch)
+            )
             scores = {"mean_delta": patch.mean(), "max_delta": patch.max(), "ndvi_score": change}
             scores |= {"cnn_score": score, "confidence": (change + score) / 2}
             events.append(key | {name: round(float(value), 4) for name, value in scores.items()})
@@ -134,7 +149,9 @@ def utm(lat: float, lon: float, epsg: int) -> tuple[float, float]:
     east = a + (1 - t + c) * a**3 / 6 + (5 - 18 * t + t * t + 72 * c - 58 * second) * a**5 / 120
     north = a**2 / 2 + (5 - t + 9 * c + 4 * c * c) * a**4 / 24
     north += (61 - 58 * t + t * t + 600 * c - 330 * second) * a**6 / 720
-    return 0.9996 * n * east + 5e5, 0.9996 * (arc + n * math.tan(phi) * north) + 1e7 * (epsg > 32700)
+    return (
+        0.9996 * n * east + 5e5, 0.9996 * (arc + n * math.tan(phi) * north) + 1e7 * (epsg > 32700)
+    )
 
 
 def reprojected(member: Mapping, box: Mapping) -> dict:
@@ -179,4 +196,9 @@ def douglas_peucker_count(points: np.ndarray, tolerance: float) -> int:
     if max(distances, default=0) <= tolerance:
         return min(len(points), 2)
     split = 1 + int(np.argmax(distances))
-    return sum(douglas_peucker_count(half, tolerance) for half in (points[: split + 1], points[split:])) - 1
+    return (
+        sum(
+            douglas_peucker_count(half, tolerance) for half in (points[: split + 1], points[split:])
+        )
+        - 1
+    )

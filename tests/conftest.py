@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests import world
 from tests.rows import add_rows
-from tests.support import local_session, session_settings
-from tideglass.session import BROADCAST_BYTES, EDGES_PER_TASK, ROWS_PER_SLICE
+from tests.support import AS_IF_HUGE, local_session, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -40,15 +39,5 @@ def world_dir(spark, world_rows, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Make small tables take the paths meant for huge ones, in a session that isn't in UTC."""
-    settings = {
-        BROADCAST_BYTES: "0",
-        ROWS_PER_SLICE: "5",
-        EDGES_PER_TASK: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield

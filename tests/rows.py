@@ -22,7 +22,10 @@ def add_rows(data_dir: Path | str, **tables: Sequence[Mapping]) -> str:
     """Add a file with the given rows to each named table. Columns left out are null."""
     for name, rows in tables.items():
         decimals = [column for column, kind in TABLES[name].items() if kind.startswith("decimal")]
-        exact = [{**row, **{c: Decimal(str(row[c])) for c in decimals if row.get(c) is not None}} for row in rows]
+        exact = [
+            {**row, **{c: Decimal(str(row[c])) for c in decimals if row.get(c) is not None}}
+            for row in rows
+        ]
         table = pa.Table.from_pylist(exact, to_arrow_schema(StructType.fromDDL(ddl(TABLES[name]))))
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
@@ -43,9 +46,18 @@ def area(aoi_id: int, corners: Sequence[tuple[float, float]], name: str = "area"
     return {"aoi_id": aoi_id, "aoi_name": name, "geom": ring, **box}
 
 
-def vessel_ping(mmsi: int, at: datetime, lat: float, lon: float, speed: float | None = 0, **more) -> dict:
+def vessel_ping(
+    mmsi: int, at: datetime, lat: float, lon: float, speed: float | None = 0, **more
+) -> dict:
     """A row of ``vessel_tracks`` without its id."""
-    return {"mmsi": mmsi, "received_at": at, "latitude": lat, "longitude": lon, "speed_knots": speed, **more}
+    return {
+        "mmsi": mmsi,
+        "received_at": at,
+        "latitude": lat,
+        "longitude": lon,
+        "speed_knots": speed,
+        **more,
+    }
 
 
 def aircraft_ping(icao24: str, at: datetime, lat: float, lon: float, **more) -> dict:
@@ -82,7 +94,13 @@ def _blocks(image: np.ndarray, **shared) -> list[dict]:
 
 
 def raster(
-    aoi_id: int, day: str, band: str, image: np.ndarray, x0: float = -0.2, y0: float = 0.2, step: float = 0.0093
+    aoi_id: int,
+    day: str,
+    band: str,
+    image: np.ndarray,
+    x0: float = -0.2,
+    y0: float = 0.2,
+    step: float = 0.0093,
 ) -> list[dict]:
     """An image as rows of ``band_tiles``."""
     grid = {"x0": x0, "y0": y0, "dx": step, "dy": step}
@@ -101,7 +119,12 @@ def download(
     pixel_m: float,
 ) -> list[dict]:
     """An archive's images, by member name, as rows of ``download_blocks``."""
-    archive = {"download_id": download_id, "aoi_id": aoi_id, "archive_name": archive_name, "downloaded_at": at}
+    archive = {
+        "download_id": download_id,
+        "aoi_id": aoi_id,
+        "archive_name": archive_name,
+        "downloaded_at": at,
+    }
     grid = {"epsg": epsg, "x0": x0, "y0": y0, "pixel_m": pixel_m}
     return [
         block

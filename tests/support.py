@@ -2,7 +2,8 @@
 
 import functools
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,11 +13,22 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tideglass.plans.specification import specification
-from tideglass.session import build_session
+from tideglass.session import BROADCAST_BYTES, EDGES_PER_TASK, ROWS_PER_SLICE, build_session
 from tideglass.sources.schemas import TABLES
 
-# A mean of four-decimal scores can fall exactly between two four-decimal values. Which one it then
-# rounds to depends on the order of summation.
+# Make small tables take the paths meant for huge ones, in a session that isn't in UTC.
+AS_IF_HUGE = {
+    BROADCAST_BYTES: "0",
+    ROWS_PER_SLICE: "5",
+    EDGES_PER_TASK: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
+# A mean of four-decimal scores can fall exactly between two four-decimal values. Which one is then
+# shown depends on the order of summation.
 _LAST_DIGIT = {"avg_confidence": 1.01e-4}
 
 
@@ -24,9 +36,9 @@ def local_session() -> SparkSession:
     """A session that suits many short jobs."""
     settings = {
         "spark.sql.shuffle.partitions": "3",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -52,20 +64,38 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def side_by_side(
+    request: pytest.FixtureRequest, check: Callable[[str], object]
+) -> Iterator[dict[str, Future]]:
+    """Start ``check(name)`` for every selected test that uses the requesting fixture.
+
+    Small Spark jobs mostly wait, so running several at once shortens the suite a good deal. Each
+    test then only waits for its own outcome.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {
+            name: pool.submit(check, name)
+            for name in (item.callspec.params["name"] for item in users)
+        }
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def fail_on_call(
-    monkeypatch: pytest.MonkeyPatch, owner: object, name: str, failing: set[int], afterwards: bool = False
+    monkeypatch: pytest.MonkeyPatch, owner: object, name: str, failing: set[int]
 ) -> list:
-    """Interrupt the numbered calls of a function, before or after its work. Returns a log of all calls."""
+    """Interrupt the numbered calls of a function. Returns a log of all its calls."""
     original, calls = getattr(owner, name), []
 
     @functools.wraps(original)
     def unreliable(*arguments, **keywords):
         calls.append(arguments)
-        if len(calls) not in failing:
-            return original(*arguments, **keywords)
-        if afterwards:
-            original(*arguments, **keywords)
-        raise InterruptedError(name)
+        if len(calls) in failing:
+            raise InterruptedError(name)
+        return original(*arguments, **keywords)
 
     monkeypatch.setattr(owner, name, unreliable)
     return calls
@@ -106,14 +136,21 @@ def _close(actual, expected, slack: float) -> bool:
     return actual == expected
 
 
-def assert_same_records(actual: Sequence[Mapping], expected: Sequence[Mapping], key: Sequence[str]) -> None:
+def assert_same_records(
+    actual: Sequence[Mapping], expected: Sequence[Mapping], key: Sequence[str]
+) -> None:
     """Both hold the same rows in any order; doubles may differ in their last digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     actual, expected = (
-        sorted(rows, key=lambda row: _nulls_first(row[name] for name in key)) for rows in (actual, expected)
+        sorted(rows, key=lambda row: _nulls_first(row[name] for name in key))
+        for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        wrong = [name for name in wanted if not _close(got[name], wanted[name], _LAST_DIGIT.get(name, 1e-9))]
+        wrong = [
+            name
+            for name in wanted
+            if not _close(got[name], wanted[name], _LAST_DIGIT.get(name, 1e-9))
+        ]
         assert not wrong, f"{wrong} differ: got {got}, expected {wanted}"
 
 

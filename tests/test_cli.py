@@ -15,10 +15,16 @@ def _arguments(line: str) -> dict:
 
 
 def test_options_fill_settings_objects():
-    given = _arguments("dashboard_refresh --as-of 2026-04-01T06:00Z --speed-range 1 9 --priorities HIGH LOW")
-    assert given["view"] == View(datetime(2026, 4, 1, 6, tzinfo=timezone.utc), speed_range=(1.0, 9.0))
+    given = _arguments(
+        "dashboard_refresh --as-of 2026-04-01T06:00Z --speed-range 1 9 --priorities HIGH LOW"
+    )
+    assert (
+        given["view"] == View(datetime(2026, 4, 1, 6, tzinfo=timezone.utc), speed_range=(1.0, 9.0))
+    )
     assert given["wanted"] == EventFilter(priorities=("HIGH", "LOW"))
-    rule = _arguments("ndvi_change_detection --patch-size 512 --date-pair 20260301 20260311")["rule"]
+    rule = _arguments(
+        "ndvi_change_detection --patch-size 512 --date-pair 20260301 20260311"
+    )["rule"]
     assert rule == ChangeRule(512, 0.15, ("20260301", "20260311"))
 
 
@@ -26,7 +32,12 @@ def test_defaults_are_those_of_the_plan():
     assert _arguments("vessel_state_filter")["view"].states == ("Moving", "Loitering")
     assert _arguments("vessel_state_filter --states")["view"].states == ()
     assert _arguments("poll_adsb_feed --topic-dir topic")["interval_seconds"] == 30
-    assert _arguments("consumer_lag_report --monitored a:b c:d")["monitored"] == (("a", "b"), ("c", "d"))
+    assert (
+        _arguments("consumer_lag_report --monitored a:b c:d")["monitored"] == (
+            ("a", "b"),
+            ("c", "d"),
+        )
+    )
 
 
 @pytest.mark.parametrize(

@@ -39,7 +39,9 @@ CENTRES = [*_scattered(40, 2), (-90.0, 180.0)]
 
 @pytest.fixture
 def points(spark):
-    return spark.createDataFrame([(n, *at) for n, at in enumerate(POINTS)], ["point", "latitude", "longitude"])
+    return spark.createDataFrame(
+        [(n, *at) for n, at in enumerate(POINTS)], ["point", "latitude", "longitude"]
+    )
 
 
 @pytest.fixture
@@ -55,28 +57,40 @@ def test_radius_join_finds_each_pair_once(points, centres, radius_km):
         for number, point in enumerate(POINTS)
         if brute_force.distance_km(centre, point) <= radius_km
     ]
-    assert tuples(radius_join(points, centres, radius_km), "lat", "lon", "point") == sorted(expected)
+    assert (
+        tuples(radius_join(points, centres, radius_km), "lat", "lon", "point") == sorted(expected)
+    )
 
 
 @pytest.mark.parametrize("available", [2, len(POINTS)])
 def test_nearest_join_looks_as_far_as_needed(points, centres, available):
     def nearest(centre):
-        return sorted(range(available), key=lambda n: brute_force.distance_km(centre, POINTS[n]))[:3]
+        return sorted(
+            range(available), key=lambda n: brute_force.distance_km(centre, POINTS[n])
+        )[:3]
 
     found = nearest_join(points.where(F.col("point") < available), centres, 3, ["point"])
-    expected = [(*centre, rank, n) for centre in CENTRES for rank, n in enumerate(nearest(centre), 1)]
+    expected = [
+        (*centre, rank, n) for centre in CENTRES for rank, n in enumerate(nearest(centre), 1)
+    ]
     assert tuples(found, "lat", "lon", "nearness_rank", "point") == sorted(expected)
 
 
 @pytest.mark.parametrize("rows_per_slice", [20, 5000])
 def test_neighbour_counts_in_a_crowd_across_the_date_line(spark, rows_per_slice):
     chance = random.Random(3)
-    crowd = [(chance.gauss(10, 0.006), (chance.gauss(180, 0.006) + 180) % 360 - 180) for _ in range(220)]
+    crowd = [
+        (chance.gauss(10, 0.006), (chance.gauss(180, 0.006) + 180) % 360 - 180) for _ in range(220)
+    ]
     crowd += crowd[:20]
     expected = Counter(
-        (a, b % 3) for a, b in np.ndindex(240, 240) if brute_force.distance_km(crowd[a], crowd[b]) <= 1.5
+        (a, b % 3)
+        for a, b in np.ndindex(240, 240)
+        if brute_force.distance_km(crowd[a], crowd[b]) <= 1.5
+    )
+    rows = spark.createDataFrame(
+        [(n, n % 3, *at) for n, at in enumerate(crowd)], ["point_id", "label", "lat", "lon"]
     )
-    rows = spark.createDataFrame([(n, n % 3, *at) for n, at in enumerate(crowd)], ["point_id", "label", "lat", "lon"])
     with session_settings(spark, {ROWS_PER_SLICE: str(rows_per_slice)}):
         counts = tuples(neighbour_counts(rows, 1.5), "point_id", "label", "neighbours")
     assert {(point, label): count for point, label, count in counts} == expected
@@ -85,7 +99,12 @@ def test_neighbour_counts_in_a_crowd_across_the_date_line(spark, rows_per_slice)
 def test_components_of_long_chains_and_a_hub(spark, as_if_huge):
     nodes = random.Random(4).sample(range(-5000, 5000), 330)
     chain, ring, star, pair = nodes[:200], nodes[200:250], nodes[250:328], nodes[328:]
-    edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), *[(star[0], n) for n in star], tuple(pair)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *zip(ring, ring[1:] + ring[:1]),
+        *[(star[0], n) for n in star],
+        tuple(pair),
+    ]
     groups = connected_components(spark.createDataFrame(edges * 2, ["a", "b"])).groupBy("component")
     found = tuples(groups.agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
     assert found == sorted((sorted(members),) for members in (chain, ring, star, pair))
@@ -96,20 +115,33 @@ def test_numbering_continues_across_partitions(spark, as_if_huge):
     found = records(numbered(rows, ["key"], [F.desc("id")], "place"), "key", "place")
     for key in range(3):
         ids = [n for n in reversed(range(900)) if min(n % 6, 2) == key]
-        assert [(row["place"], row["id"]) for row in found if row["key"] == key] == list(enumerate(ids, 1))
+        assert (
+            [
+                (row["place"], row["id"]) for row in found if row["key"] == key
+            ] == list(enumerate(ids, 1))
+        )
 
 
 def test_exact_percentiles_interpolate_across_bins(spark):
-    samples = {1: [4.0], 2: [-3.0, 50.0], 3: [1.0] * 9 + [9.5], 4: np.random.default_rng(5).normal(size=101).tolist()}
+    samples = {
+        1: [4.0],
+        2: [-3.0, 50.0],
+        3: [1.0] * 9 + [9.5],
+        4: np.random.default_rng(5).normal(size=101).tolist(),
+    }
     rows = [(key, int(value // 1), [value]) for key, values in samples.items() for value in values]
-    found = exact_percentiles(spark.createDataFrame(rows, ["key", "bin", "values"]), ["key"], {"a": 0.5, "b": 0.95})
+    found = exact_percentiles(
+        spark.createDataFrame(rows, ["key", "bin", "values"]), ["key"], {"a": 0.5, "b": 0.95}
+    )
     for key, median, high in tuples(found, "key", "a", "b"):
         assert [median, high] == pytest.approx(np.percentile(samples.pop(key), [50, 95]))
     assert not samples
 
 
 def test_only_a_lookup_that_measures_small_is_broadcast(spark):
-    rows, lookup = spark.range(10), spark.range(10).withColumn("texts", F.array(F.repeat(F.lit("x"), 1000)))
+    rows, lookup = (
+        spark.range(10), spark.range(10).withColumn("texts", F.array(F.repeat(F.lit("x"), 1000)))
+    )
     size = materialize_with_size(lookup)[1]
     assert 10_000 < size < 11_000
     for allowed, operator in ((size, "BroadcastHashJoin"), (size - 1, "SortMergeJoin")):
@@ -126,9 +158,13 @@ def test_a_hot_join_key_is_spread_over_all_tasks(spark, as_if_huge):
 
 
 def test_a_busy_sender_is_sliced_in_spite_of_a_stray_timestamp(spark):
-    times = [NOW - timedelta(seconds=40 * n + 1) for n in range(2000)] + [NOW - timedelta(days=20_000)]
+    times = (
+        [NOW - timedelta(seconds=40 * n + 1) for n in range(2000)] + [NOW - timedelta(days=20_000)]
+    )
     pings = spark.createDataFrame([(1, at) for at in times] + [(2, NOW)], ["mmsi", "received_at"])
     with session_settings(spark, {ROWS_PER_SLICE: "100"}):
-        slices = tuples(with_slices(pings, "mmsi").groupBy("mmsi", SLICE).count(), "mmsi", SLICE, "count")
+        slices = tuples(
+            with_slices(pings, "mmsi").groupBy("mmsi", SLICE).count(), "mmsi", SLICE, "count"
+        )
     assert max(count for _, _, count in slices) <= 110
     assert slices[-1] == (2, None, 1)

@@ -3,25 +3,27 @@
 import pytest
 
 from tests.rows import add_rows
-from tests.support import records
+from tests.support import records, side_by_side
 from tideglass.plans.index import all_plans
 from tideglass.sources.schemas import TABLES
 
 # These two need a location, and the first never ends by itself.
-PLANS = {name: plan for name, plan in all_plans().items() if name not in ("poll_adsb_feed", "upload_tiles")}
+PLANS = {
+    name: plan
+    for name, plan in all_plans().items()
+    if name not in ("poll_adsb_feed", "upload_tiles")
+}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, world_rows, tmp_path_factory) -> str:
+def empty_runs(request, spark, world_rows, tmp_path_factory):
     tables = dict.fromkeys(TABLES, []) | {"model_weights": world_rows["model_weights"]}
-    return add_rows(tmp_path_factory.mktemp("empty"), **tables)
+    data_dir = add_rows(tmp_path_factory.mktemp("empty"), **tables)
+    with side_by_side(request, lambda name: records(PLANS[name](spark, data_dir))) as runs:
+        yield runs
 
 
-@pytest.mark.parametrize("name", sorted(set(PLANS) - {"event_summary"}))
-def test_no_rows_give_no_rows(spark, empty_dir, name):
-    assert records(PLANS[name](spark, empty_dir)) == []
-
-
-def test_an_empty_warehouse_still_has_a_summary(spark, empty_dir):
-    (summary,) = records(PLANS["event_summary"](spark, empty_dir))
-    assert list(summary.values()) == [0, 0.0, 0.0, 0, "N/A", "N/A"]
+@pytest.mark.parametrize("name", PLANS)
+def test_only_the_summary_has_a_row(empty_runs, name):
+    expected = [[0, 0.0, 0.0, 0, "N/A", "N/A"]] if name == "event_summary" else []
+    assert [list(row.values()) for row in empty_runs[name].result()] == expected

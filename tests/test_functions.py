@@ -15,8 +15,15 @@ def check(spark, as_if_huge):
     """Assert what an expression over the columns a and b gives for each of their values."""
 
     def run(expression, schema: str, cases: dict) -> None:
-        rows = [(n, *(given if isinstance(given, tuple) else [given])) for n, given in enumerate(cases)]
-        found = spark.createDataFrame(rows, f"n int, {schema}").orderBy("n").select(expression).toArrow()
+        rows = [
+            (n, *(given if isinstance(given, tuple) else [given])) for n, given in enumerate(cases)
+        ]
+        found = (
+            spark.createDataFrame(rows, f"n int, {schema}")
+            .orderBy("n")
+            .select(expression)
+            .toArrow()
+        )
         assert dict(zip(cases, found[0].to_pylist())) == cases
 
     return run
@@ -30,41 +37,92 @@ def test_zoned_times(check):
         "2026-04-08T23:55:00,25+05:30": moment.replace(microsecond=250000),
         "2026-04-08T14:25-0400": moment,
         "2026-04-08T18:25:00Z": moment,
-        **dict.fromkeys(["2026-04-08T18:25:00", "2026-04-08", "2026-13-08T18:25:00Z", "now", "", None]),
+        **dict.fromkeys(
+            ["2026-04-08T18:25:00", "2026-04-08", "2026-13-08T18:25:00Z", "now", "", None]
+        ),
     }
     check(times.parse_zoned_time("a"), "a string", cases)
 
 
 def test_compact_dates_must_be_exact(check):
-    unreal = ["20260229", "2026031", "202603011", " 20260301", "20260301\n", "2026-03-01", "00000101", None]
-    check(times.parse_compact_date("a"), "a string", {"20240229": date(2024, 2, 29), **dict.fromkeys(unreal)})
+    unreal = [
+        "20260229",
+        "2026031",
+        "202603011",
+        " 20260301",
+        "20260301\n",
+        "2026-03-01",
+        "00000101",
+        None,
+    ]
+    check(
+        times.parse_compact_date("a"),
+        "a string",
+        {"20240229": date(2024, 2, 29), **dict.fromkeys(unreal)},
+    )
 
 
 def test_json_must_be_one_whole_value(check):
     # These texts are corrupted on purpose.
-    broken = ['{"x": 1', '{"x": 1}}', '{"x": 1} y', '{"x": 1},{}', "{'x': 1}", '[{"x": 1}]', "null", "", None]
+    broken = [
+        '{"x": 1',
+        '{"x": 1}}',
+        '{"x": 1} y',
+        '{"x": 1},{}',
+        "{'x': 1}",
+        '[{"x": 1}]',
+        "null",
+        "",
+        None,
+    ]
     cases = {' {"x": 1, "y": 2}\n': {"x": 1}, "{}": {"x": None}, **dict.fromkeys(broken)}
     check(text.json_document("a", "struct<x int>"), "a string", cases)
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(check):
-    check(text.strip("a"), "a string", {" \t a  B　\n": "a  B", "​a": "​a", " ": "", None: None})
+    check(
+        text.strip("a"),
+        "a string",
+        {"\xa0\t a  B\u3000\n": "a  B", "\u200ba": "\u200ba", " ": "", None: None},
+    )
 
 
 def test_distances(check):
     degree = pytest.approx(111.19492664)
-    cases = {(0.0, 179.5): 0.0, (1.0, 179.5): degree, (0.0, -179.5): degree, (0.0, -0.5): pytest.approx(20015.0868)}
+    cases = {
+        (0.0, 179.5): 0.0,
+        (1.0, 179.5): degree,
+        (0.0, -179.5): degree,
+        (0.0, -0.5): pytest.approx(20015.0868),
+    }
     check(geo.distance_km(0.0, 179.5, "a", "b"), "a double, b double", cases)
 
 
 @pytest.mark.parametrize("direction", [1, -1])
 def test_boundary_points_are_outside_a_polygon(check, direction):
-    ring = area(1, [(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (2.0, 2.0), (0.0, 4.0)][::direction])["geom"]
-    vertices = F.array(*[F.struct(*[F.lit(value).alias(axis) for axis, value in at.items()]) for at in ring])
+    ring = area(
+        1, [(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (2.0, 2.0), (0.0, 4.0)][::direction]
+    )["geom"]
+    vertices = F.array(
+        *[F.struct(*[F.lit(value).alias(axis) for axis, value in at.items()]) for at in ring]
+    )
     inside = [(1.0, 1.0), (2.0, 1.0), (2.0, 3.0), (3.0, 0.5)]
-    outside = [(0.0, 2.0), (2.0, 0.0), (2.0, 4.0), (2.0, 2.0), (3.0, 3.0), (3.0, 2.0), (4.0, 4.0), (2.0, -1.0)]
+    outside = [
+        (0.0, 2.0),
+        (2.0, 0.0),
+        (2.0, 4.0),
+        (2.0, 2.0),
+        (3.0, 3.0),
+        (3.0, 2.0),
+        (4.0, 4.0),
+        (2.0, -1.0),
+    ]
     cases = dict.fromkeys(inside, True) | dict.fromkeys(outside, False)
-    check(polygons.strictly_inside(polygons.ring_edges(vertices), "a", "b"), "a double, b double", cases)
+    check(
+        polygons.strictly_inside(polygons.ring_edges(vertices), "a", "b"),
+        "a double, b double",
+        cases,
+    )
 
 
 def test_priorities(check):

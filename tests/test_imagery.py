@@ -31,7 +31,9 @@ def deltas(rasters):
 
 
 def _area_under_roc(rows: list[dict], score: str) -> float:
-    negative, positive = (np.array([row[score] for row in rows if row["label"] == n]) for n in (0, 1))
+    negative, positive = (
+        np.array([row[score] for row in rows if row["label"] == n]) for n in (0, 1)
+    )
     return float(np.mean(np.sign(positive[:, None] - negative) + 1) / 2)
 
 
@@ -39,35 +41,60 @@ def _area_under_roc(rows: list[dict], score: str) -> float:
 def test_network_scores_at_any_patch_size(spark, world_dir, world_rows, deltas, as_if_huge, size):
     weights = world_rows["model_weights"]
     expected = [
-        key | {"mean_delta": patch.mean(), "cnn_score": brute_force.network_score(weights, patch, size)}
+        key
+        | {"mean_delta": patch.mean(), "cnn_score": brute_force.network_score(weights, patch, size)}
         for key, patch in brute_force.patches(deltas, size)
     ]
     found = queries.patch_network_scores(spark, world_dir, ChangeRule(patch_size=size))
     assert_same_records(records(found), expected, PATCH)
 
 
-def test_scoring_writes_ranked_files_and_replaces_them(spark, world_dir, world_rows, rasters, tmp_path):
+def test_scoring_writes_ranked_files_and_replaces_them(
+    spark, world_dir, world_rows, rasters, tmp_path
+):
     jobs.anomaly_scoring(spark, world_dir, str(tmp_path), rule=ChangeRule(threshold=0.3))
     events = records(jobs.anomaly_scoring(spark, world_dir, str(tmp_path)))
-    assert_same_records(events, brute_force.scored_events(rasters, world_rows["model_weights"]), PATCH)
+    assert_same_records(
+        events, brute_force.scored_events(rasters, world_rows["model_weights"]), PATCH
+    )
 
     by_file = {}
     for event in sorted(events, key=lambda e: (-e["confidence"], e["row_px"], e["col_px"])):
         name = "{aoi_id}/events/anomalies_{date_old}_vs_{date_new}.json".format(**event)
-        scores = {key: event[key] for key in ("mean_delta", "max_delta", "ndvi_score", "cnn_score", "confidence")}
+        scores = {
+            key: event[key]
+            for key in ("mean_delta", "max_delta", "ndvi_score", "cnn_score", "confidence")
+        }
         place = {"row": event["row_px"], "col": event["col_px"], "patch_size": 16}
         detected = {"detected_at": NOW.isoformat(timespec="microseconds")}
         by_file.setdefault(tmp_path / name, []).append(place | scores | detected)
-    assert {path: json.loads(path.read_text()) for path in tmp_path.rglob("*") if path.is_file()} == by_file
+    assert (
+        {
+            path: json.loads(path.read_text()) for path in tmp_path.rglob("*") if path.is_file()
+        } == by_file
+    )
 
 
-def test_change_detection_takes_a_date_pair_and_reports_skipped_areas(spark, world_dir, rasters, tmp_path):
+def test_change_detection_takes_a_date_pair_and_reports_skipped_areas(
+    spark, world_dir, rasters, tmp_path
+):
     days = ("20260301", "20260310")
     rule = ChangeRule(patch_size=40, threshold=0.05, date_pair=days)
-    chosen = brute_force.latest_deltas({key: image for key, image in rasters.items() if key[1] in days})
-    expected = [key | {"mean_delta": round(p.mean(), 4)} for key, p in brute_force.patches(chosen, 40)]
-    assert_same_records(records(jobs.ndvi_change_detection(spark, world_dir, rule, None, str(tmp_path))), expected, PATCH)
-    skipped = {row["aoi_id"]: row["reason"] for row in records(Versions(spark, str(tmp_path)).read_latest())}
+    chosen = brute_force.latest_deltas(
+        {key: image for key, image in rasters.items() if key[1] in days}
+    )
+    expected = [
+        key | {"mean_delta": round(p.mean(), 4)} for key, p in brute_force.patches(chosen, 40)
+    ]
+    assert_same_records(
+        records(jobs.ndvi_change_detection(spark, world_dir, rule, None, str(tmp_path))),
+        expected,
+        PATCH,
+    )
+    skipped = {
+        row["aoi_id"]: row["reason"]
+        for row in records(Versions(spark, str(tmp_path)).read_latest())
+    }
     assert skipped == {5: "incomplete"} | dict.fromkeys([2, 3, 4, 6, 7, 99], "too_few")
 
 
@@ -97,25 +124,40 @@ def test_a_diagonal_stays_one_region_through_block_corners(spark, tmp_path):
     assert (region["first_col"], region["pixel_count"], region["mean_delta"]) == (95, 96, 0.5)
 
 
-@pytest.mark.parametrize("place", [(1.3, 103.8, 32648), (-45.7, 23.1, 32734), (75.9, -159.2, 32604), (0.0, 3.0, 32631)])
+@pytest.mark.parametrize(
+    "place", [(1.3, 103.8, 32648), (-45.7, 23.1, 32734), (75.9, -159.2, 32604), (0.0, 3.0, 32631)]
+)
 def test_utm_agrees_with_an_independent_series(place):
-    assert reprojection.utm(*map(np.array, place)) == pytest.approx(brute_force.utm(*place), abs=0.002)
+    assert (
+        reprojection.utm(*map(np.array, place)) == pytest.approx(brute_force.utm(*place), abs=0.002)
+    )
 
 
 def test_processed_bands_match_pixel_by_pixel(spark, world_dir, world_rows, as_if_huge, tmp_path):
     members = brute_force.assemble(world_rows["download_blocks"], ["download_id", "member_no"])
     boxes = {box["aoi_id"]: box for box in world_rows["aoi"]}
     for _ in range(2):
-        written = records(jobs.scene_band_processing(spark, world_dir, str(tmp_path)), "aoi_id", "band")
+        written = records(
+            jobs.scene_band_processing(spark, world_dir, str(tmp_path)), "aoi_id", "band"
+        )
     stored = brute_force.assemble(records(TileArchive(spark, f"{tmp_path}/rasters").read()))
 
     used = [(row["download_id"], row["member_no"]) for row in written]
-    assert used == [(3, 3), (3, 5), (4, 0), (4, 1), (5, 0), (6, 0), (6, 1)] and len(stored) == len(used)
+    assert (
+        used == [(3, 3), (3, 5), (4, 0), (4, 1), (5, 0), (6, 0), (6, 1)]
+        and len(stored) == len(used)
+    )
     for row, member in zip(written, used):
         image = brute_force.reprojected(members[member], boxes[row["aoi_id"]])["image"]
-        np.testing.assert_array_equal(stored[row["aoi_id"], row["scene_date"], row["band"]]["image"], image)
+        np.testing.assert_array_equal(
+            stored[row["aoi_id"], row["scene_date"], row["band"]]["image"], image
+        )
         centre = [(axis * image).sum() / image.sum() for axis in np.indices(image.shape)]
-        assert [row["mean_value"], row["mean_row"], row["mean_col"]] == pytest.approx([image.mean(), *centre])
+        assert (
+            [row["mean_value"], row["mean_row"], row["mean_col"]] == pytest.approx(
+                [image.mean(), *centre]
+            )
+        )
     waiting = records(Versions(spark, f"{tmp_path}/without_download").read_latest(), "aoi_id")
     assert [row["aoi_id"] for row in waiting] == [2, 4, 5, 8]
 
@@ -129,7 +171,9 @@ def test_previews(spark, world_dir, rasters, as_if_huge, tmp_path, longest_side)
         size = dict(zip(("preview_height", "preview_width"), levels.shape))
         image = {"lo": lo, "hi": hi, "mean_level": levels.mean(), "levels": levels.ravel().tolist()}
         expected.append(dict(zip(brute_force.RASTER, key)) | size | image)
-    assert_same_records(records(Versions(spark, str(tmp_path)).read_latest()), expected, brute_force.RASTER)
+    assert_same_records(
+        records(Versions(spark, str(tmp_path)).read_latest()), expected, brute_force.RASTER
+    )
 
 
 def test_false_colour_blocks_hold_the_stretched_channels(spark, world_dir, rasters, tmp_path):
@@ -149,7 +193,9 @@ def _read_tiff(path: Path) -> tuple[dict[int, tuple], np.ndarray]:
     for entry in range(start + 2, start + 2 + 12 * struct.unpack_from("<H", data, start)[0], 12):
         tag, kind, count, offset = struct.unpack_from("<HHII", data, entry)
         layout = f"<{count}" + {2: "B", 3: "H", 4: "I", 12: "d"}[kind]
-        tags[tag] = struct.unpack_from(layout, data, offset if struct.calcsize(layout) > 4 else entry + 8)
+        tags[tag] = struct.unpack_from(
+            layout, data, offset if struct.calcsize(layout) > 4 else entry + 8
+        )
     (width,), (height,) = tags[256], tags[257]
     tiles = np.array([np.frombuffer(data, "<u2", 1024, offset) for offset in tags[324]])
     rows = tiles.reshape(-(-height // 32), -1, 32, 32)
@@ -176,8 +222,12 @@ def test_land_cover_finds_the_surfaces_however_close_they_lie(spark, tmp_path, s
     truth = noise.choice(4, (60, 70), p=[0.6, 0.25, 0.13, 0.02])
     pixels = np.clip(noise.normal(surfaces[truth], spread / 2), 1, None).astype(int)
     pixels[0] = [[0, 500], [500, 10_001]] * 35
-    tiles = raster(1, "20260301", "B04", pixels[..., 0]) + raster(1, "20260301", "B08", pixels[..., 1])
-    classes = records(queries.land_cover_clusters(spark, add_rows(tmp_path, band_tiles=tiles)), "cluster_no")
+    tiles = (
+        raster(1, "20260301", "B04", pixels[..., 0]) + raster(1, "20260301", "B08", pixels[..., 1])
+    )
+    classes = records(
+        queries.land_cover_clusters(spark, add_rows(tmp_path, band_tiles=tiles)), "cluster_no"
+    )
 
     centres = np.array([[row["centre_b04"], row["centre_b08"]] for row in classes])
     np.testing.assert_allclose(centres, surfaces, atol=spread / 3)
@@ -189,13 +239,20 @@ def test_land_cover_finds_the_surfaces_however_close_they_lie(spark, tmp_path, s
 def test_classifier_separates_the_labels_and_reports(spark, sample_dir, tmp_path, caplog):
     caplog.set_level("INFO", "tideglass")
     scored = records(training.patch_classifier_training(spark, sample_dir, str(tmp_path)))
-    assert _area_under_roc(scored, "score") >= 0.98 and all(0 <= row["score"] <= 1 for row in scored)
-    assert f"{sum(row['label'] for row in scored)} positive" in caplog.text and "Training loss" in caplog.text
+    assert (
+        _area_under_roc(scored, "score") >= 0.98 and all(0 <= row["score"] <= 1 for row in scored)
+    )
+    assert (
+        f"{sum(row['label'] for row in scored)} positive" in caplog.text
+        and "Training loss" in caplog.text
+    )
 
 
 @pytest.mark.parametrize("threshold, only_label", [(0.0, 1), (9.0, 0)])
 def test_classifier_copes_with_a_single_class(spark, world_dir, threshold, only_label):
-    scored = records(training.patch_classifier_training(spark, world_dir, rule=ChangeRule(threshold=threshold)))
+    scored = records(
+        training.patch_classifier_training(spark, world_dir, rule=ChangeRule(threshold=threshold))
+    )
     assert {(row["label"], round(row["score"])) for row in scored} == {(only_label, only_label)}
 
 
@@ -205,14 +262,28 @@ def test_gradients_match_finite_differences():
     gradients = layers.forward(network, images)[1](errors)
     for name, tensor in network.items():
         nudge = noise.normal(size=tensor.shape) * 1e-8
-        higher, lower = (layers.forward({**network, name: tensor + n}, images)[0] for n in (nudge, -nudge))
-        assert (gradients[name] * nudge).sum() == pytest.approx((higher - lower) @ errors / 2, rel=1e-3)
-
-
-def test_trained_network_generalizes_and_serves_scoring(spark, sample_dir, world_dir, deltas, tmp_path):
+        higher, lower = (
+            layers.forward({**network, name: tensor + n}, images)[0] for n in (nudge, -nudge)
+        )
+        assert (
+            (gradients[name] * nudge).sum() == pytest.approx(
+                (higher - lower) @ errors / 2, rel=1e-3
+            )
+        )
+
+
+def test_trained_network_generalizes_and_serves_scoring(
+    spark, sample_dir, world_dir, deltas, tmp_path
+):
     schedule = Schedule(epochs=4, batch_size=2)
     training.patch_network_training(spark, sample_dir, str(tmp_path), schedule=schedule)
     everything = ChangeRule(threshold=0.0)
-    held_out = records(jobs.anomaly_scoring(spark, world_dir, rule=everything, network_dir=str(tmp_path)))
+    held_out = records(
+        jobs.anomaly_scoring(spark, world_dir, rule=everything, network_dir=str(tmp_path))
+    )
     assert len(held_out) == len(list(brute_force.patches(deltas)))
-    assert _area_under_roc([{**row, "label": row["mean_delta"] >= 0.15} for row in held_out], "cnn_score") >= 0.9
+    assert (
+        _area_under_roc(
+            [{**row, "label": row["mean_delta"] >= 0.15} for row in held_out], "cnn_score"
+        ) >= 0.9
+    )

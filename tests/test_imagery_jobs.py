@@ -14,22 +14,33 @@ from tideglass.sources.tables import read_table
 
 
 def _tiles(spark, folder, *rasters):
-    return read_table(spark, add_rows(folder, band_tiles=[block for r in rasters for block in r]), "band_tiles")
+    return read_table(
+        spark, add_rows(folder, band_tiles=[block for r in rasters for block in r]), "band_tiles"
+    )
 
 
 def _images(tiles) -> dict:
-    return {key: whole["image"].tolist() for key, whole in brute_force.assemble(records(tiles)).items()}
+    return {
+        key: whole["image"].tolist() for key, whole in brute_force.assemble(records(tiles)).items()
+    }
 
 
 def test_archive_replaces_one_raster_and_skips_a_damaged_one(spark, tmp_path, monkeypatch):
     large, small = np.arange(40 * 70).reshape(40, 70), np.ones((2, 3), dtype=int)
-    archive = TileArchive(spark, str(tmp_path / "archive"))
-    keys = [(1, "20260301", "B04"), (2, "20260301", "B04"), (1, "20260301", "B08"), (1, "20260302", "B04")]
+    archive = TileArchive(spark, str(tmp_path / "band_tiles.parquet"))
+    keys = [
+        (1, "20260301", "B04"),
+        (2, "20260301", "B04"),
+        (1, "20260301", "B08"),
+        (1, "20260302", "B04"),
+    ]
     archive.upload(_tiles(spark, tmp_path / "first", *[raster(*key, large) for key in keys]))
     expected = dict.fromkeys(keys, large.tolist())
 
     damaged = raster(*keys[1], large + 1)[:-1]
-    second = _tiles(spark, tmp_path / "second", raster(*keys[0], small), damaged, raster(*keys[3], small))
+    second = _tiles(
+        spark, tmp_path / "second", raster(*keys[0], small), damaged, raster(*keys[3], small)
+    )
     fail_on_call(monkeypatch, Folder, "mark", {1})
     with pytest.raises(InterruptedError):
         archive.upload(second)
@@ -38,23 +49,31 @@ def test_archive_replaces_one_raster_and_skips_a_damaged_one(spark, tmp_path, mo
     receipts = archive.upload(second, scene_date="20260301")
     assert tuples(receipts, "aoi_id", "failure") == [(1, None), (2, "blocks_missing_or_repeated")]
     assert _images(archive.read()) == expected | {keys[0]: small.tolist()}
-    assert archive.read().count() == 3 * 6 + 1
+    assert read_table(spark, str(tmp_path), "band_tiles").count() == 3 * 6 + 1
     assert list(_images(archive.read("20260301", "B08"))) == [keys[2]]
     assert all("scene_date=20260302" in path for path in archive.read("20260302").inputFiles())
 
 
 def test_scene_search_writes_what_to_fetch_and_what_is_missing(spark, world_dir, tmp_path):
-    found = records(jobs.scene_search(spark, world_dir, str(tmp_path), least_cloudy=True), "aoi_id", "scene_rank")
+    found = records(
+        jobs.scene_search(spark, world_dir, str(tmp_path), least_cloudy=True),
+        "aoi_id",
+        "scene_rank",
+    )
     clouds = [row["cloud_cover"] or 101 for row in found if row["aoi_id"] == 1]
     assert clouds == sorted(clouds)
-    to_fetch, unmatched = (Versions(spark, f"{tmp_path}/{name}").read_latest() for name in ("to_fetch", "unmatched"))
+    to_fetch, unmatched = (
+        Versions(spark, f"{tmp_path}/{name}").read_latest() for name in ("to_fetch", "unmatched")
+    )
     assert records(to_fetch, "aoi_id") == [row for row in found if row["selected"]]
     assert tuples(unmatched, "aoi_id") == [(4,), (5,), (7,), (8,)]
 
 
 def test_backfill_goes_on_after_a_stop(spark, world_dir, tmp_path, monkeypatch):
     def run():
-        return backfill.change_detection_backfill(spark, world_dir, str(tmp_path), pixels_per_wave=5000)
+        return backfill.change_detection_backfill(
+            spark, world_dir, str(tmp_path), pixels_per_wave=5000
+        )
 
     # The second wave has written its patches but doesn't get to list its pairs.
     calls = fail_on_call(monkeypatch, backfill, "store", {2})
@@ -68,10 +87,20 @@ def test_backfill_goes_on_after_a_stop(spark, world_dir, tmp_path, monkeypatch):
 
 def test_weekly_run_retries_stops_and_resumes(spark, world_dir, world_rows, tmp_path, monkeypatch):
     def run():
-        return records(weekly_imagery_run(spark, world_dir, work_dir=str(tmp_path), retry_seconds=0))
-
-    failures = {"search": {1, 2}, "process": set(), "upload": set(), "detect": {1, 2, 3}, "score": set()}
-    calls = [fail_on_call(monkeypatch, WeeklyRun, stage, failing) for stage, failing in failures.items()]
+        return records(
+            weekly_imagery_run(spark, world_dir, work_dir=str(tmp_path), retry_seconds=0)
+        )
+
+    failures = {
+        "search": {1, 2},
+        "process": set(),
+        "upload": set(),
+        "detect": {1, 2, 3},
+        "score": set(),
+    }
+    calls = [
+        fail_on_call(monkeypatch, WeeklyRun, stage, failing) for stage, failing in failures.items()
+    ]
     with pytest.raises(InterruptedError):
         run()
     assert [len(made) for made in calls] == [3, 1, 1, 3, 0]
@@ -94,10 +123,25 @@ def test_weekly_run_retries_stops_and_resumes(spark, world_dir, world_rows, tmp_
     assert stored == {key: whole["image"].tolist() for key, whole in expected.items()}
     scored = brute_force.scored_events(expected, world_rows["model_weights"])
     assert_same_records(events, scored, ["aoi_id", "row_px", "col_px"])
-    assert len(list(tmp_path.glob("event_files/*/events/*.json"))) == len({row["aoi_id"] for row in events})
+    assert (
+        len(list(tmp_path.glob("event_files/*/events/*.json"))) == len(
+            {row["aoi_id"] for row in events}
+        )
+    )
 
     def reported(name: str) -> dict:
-        return dict(tuples(Versions(spark, f"{tmp_path}/runs/20260331T000000/{name}").read_latest(), "aoi_id", "reason"))
+        return dict(
+            tuples(
+                Versions(spark, f"{tmp_path}/runs/20260331T000000/{name}").read_latest(),
+                "aoi_id",
+                "reason",
+            )
+        )
 
     assert reported("not_updated") == {2: "no_download"} | dict.fromkeys([4, 5, 7, 8], "no_product")
-    assert reported("not_compared") == {5: "incomplete", 6: "incomplete", 7: "too_few", 8: "too_few"}
+    assert reported("not_compared") == {
+        5: "incomplete",
+        6: "incomplete",
+        7: "too_few",
+        8: "too_few",
+    }

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.rows import NOW, add_rows, aircraft_ping, frame, vessel_ping, with_ids
-from tests.support import assert_as_specified, fail_on_call, records, tuples
+from tests.support import assert_as_specified, records, side_by_side, tuples
 from tideglass.operators.feeds import adsb
 from tideglass.plans.feeds import jobs as feeds
 from tideglass.plans.index import all_plans
@@ -37,27 +37,63 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, world_rows, tmp_path_factory):
+    root, write, doomed = tmp_path_factory.mktemp("streams"), sinks.replace_partitions, set()
+
+    def write_then_crash(rows, path, *folders, **options):
+        write(rows, path, *folders, **options)
+        if path in doomed:
+            doomed.remove(path)
+            raise InterruptedError(path)
+
+    def check(name: str) -> int:
+        data_dir = add_rows(
+            root / name, aoi=world_rows["aoi"], anomaly_events=world_rows["anomaly_events"]
+        )
+        tables = {table: world_rows[table] for table in STREAMED_TABLES[name]}
+        shuffled = {
+            table: random.Random(8).sample(rows, len(rows)) for table, rows in tables.items()
+        }
+
+        def run(*thirds: int):
+            for third in thirds:
+                add_rows(data_dir, **{table: rows[third::3] for table, rows in shuffled.items()})
+            return all_plans()[name](spark, data_dir, f"{data_dir}/output", pace=Pace(max_files=1))
+
+        run(0)
+        # The second batch dies after it has written its output but before it is committed.
+        doomed.add(f"{data_dir}/output")
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            run(1, 2)
+        return assert_as_specified(run(), name, data_dir)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sinks, "replace_partitions", write_then_crash)
+        with side_by_side(request, check) as runs:
+            yield runs
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_arrival_with_a_restart_and_a_crash(spark, world_rows, tmp_path, monkeypatch, name):
-    data_dir = add_rows(tmp_path / "data", aoi=world_rows["aoi"], anomaly_events=world_rows["anomaly_events"])
-    shuffled = {t: random.Random(8).sample(world_rows[t], len(world_rows[t])) for t in STREAMED_TABLES[name]}
+def test_shuffled_arrival_with_a_restart_and_a_crash(interrupted_runs, name):
+    assert interrupted_runs[name].result() > 0
 
-    def run(*thirds: int):
-        for third in thirds:
-            add_rows(data_dir, **{table: rows[third::3] for table, rows in shuffled.items()})
-        return all_plans()[name](spark, data_dir, str(tmp_path / "table"), pace=Pace(max_files=1))
 
-    run(0)
-    # The second batch dies after it has written output but before it is committed.
-    fail_on_call(monkeypatch, sinks, "replace_partitions", {1}, afterwards=True)
-    with pytest.raises(StreamingQueryException):
-        run(1, 2)
-    assert assert_as_specified(run(), name, data_dir) > 0
+def test_a_state_is_remembered_across_days_of_silence(spark, tmp_path):
+    speeds_by_day = {-30: 0, -20: 0, -10: 9, -5: 0, -15: 9, -40: 9}
+    for ping in with_ids(
+        [vessel_ping(1, NOW + timedelta(days=day), 1.0, 2.0, v) for day, v in speeds_by_day.items()]
+    ):
+        data_dir = add_rows(tmp_path, vessel_tracks=[ping])
+    changes = live.stream_vessel_state_changes(spark, data_dir, pace=Pace(max_files=2))
+    assert assert_as_specified(changes, "stream_vessel_state_changes", data_dir) == 3
 
 
 def test_a_late_ping_withdraws_a_loitering_alert(spark, tmp_path):
     def alerts(pings):
-        rows = live.stream_loitering_windows(spark, add_rows(tmp_path, vessel_tracks=pings), f"{tmp_path}/alerts")
+        rows = live.stream_loitering_windows(
+            spark, add_rows(tmp_path, vessel_tracks=pings), f"{tmp_path}/alerts"
+        )
         return [(start - NOW) // timedelta(hours=1) for (start,) in tuples(rows, "window_start")]
 
     still = [vessel_ping(1, NOW + timedelta(minutes=7 * n), 1.0, 2.0, None) for n in range(8)]
@@ -68,12 +104,17 @@ def test_a_late_ping_withdraws_a_loitering_alert(spark, tmp_path):
 
 def test_a_late_ping_joins_two_flights_across_midnight(spark, tmp_path):
     def flights(pings):
-        rows = live.stream_aircraft_flights(spark, add_rows(tmp_path, aircraft_tracks=pings), f"{tmp_path}/flights")
+        rows = live.stream_aircraft_flights(
+            spark, add_rows(tmp_path, aircraft_tracks=pings), f"{tmp_path}/flights"
+        )
         return tuples(rows, "callsign", "pings")
 
     callsigns = {-10: "A", 10: "B", 0: "C"}
     *ends, bridge = with_ids(
-        [aircraft_ping("abc", NOW + timedelta(minutes=n), 1.0, 2.0, callsign=sign) for n, sign in callsigns.items()]
+        [
+            aircraft_ping("abc", NOW + timedelta(minutes=n), 1.0, 2.0, callsign=sign)
+            for n, sign in callsigns.items()
+        ]
     )
     assert flights(ends) == [("A", 1), ("B", 1)]
     assert flights([bridge]) == [("B", 3)]
@@ -82,7 +123,14 @@ def test_a_late_ping_joins_two_flights_across_midnight(spark, tmp_path):
 def test_upsert_table_carries_all_rows_into_a_new_epoch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "_BATCHES_PER_EPOCH", 2)
     table = sinks.UpsertTable(str(tmp_path), "key int, value int", ["key"])
-    for batch_id, rows in [(0, [(1, 0), (2, 0)]), (1, [(1, 1)]), (2, []), (2, []), (3, [(3, 3)]), (4, [(2, 4)])]:
+    for batch_id, rows in [
+        (0, [(1, 0), (2, 0)]),
+        (1, [(1, 1)]),
+        (2, []),
+        (2, []),
+        (3, [(3, 3)]),
+        (4, [(2, 4)]),
+    ]:
         table.upsert(spark.createDataFrame(rows, table.schema), batch_id)
     assert tuples(table.read(spark), "key", "value") == [(1, 1), (2, 4), (3, 3)]
     assert all("epoch=2" in path for path in table.read(spark).inputFiles())
@@ -92,7 +140,11 @@ def test_stored_and_rejected_records_add_up(spark, world_dir, world_rows, tmp_pa
     stored = feeds.vessel_topic_store(spark, world_dir, f"{tmp_path}/tracks")
     rejects = spark.read.parquet(f"{tmp_path}/tracks_rejects")
     place = ("partition_no", "record_offset")
-    topic = [tuple(row[name] for name in place) for row in world_rows["topic_records"] if "ais" in row["topic"]]
+    topic = [
+        tuple(row[name] for name in place)
+        for row in world_rows["topic_records"]
+        if "ais" in row["topic"]
+    ]
     assert sorted(tuples(stored, *place) + tuples(rejects, *place)) == sorted(topic)
     reasons = {reason for (reason,) in tuples(rejects, "reject_reason")}
     assert reasons == {"bad_json", "no_sender", "no_position", "out_of_range"}
@@ -101,15 +153,28 @@ def test_stored_and_rejected_records_add_up(spark, world_dir, world_rows, tmp_pa
 def test_a_frame_travels_through_topic_and_table_to_a_query(spark, tmp_path, caplog):
     caplog.set_level("INFO", "tideglass")
     # The vessel is made up.
-    report = {"PositionReport": {"Sog": 9.305, "TrueHeading": 180, "Cog": 1.0, "NavigationalStatus": 0}}
+    report = {
+        "PositionReport": {
+            "Sog": 9.305,
+            "TrueHeading": 180,
+            "Cog": 1.0,
+            "NavigationalStatus": 0,
+        }
+    }
     payload = frame(report, MMSI=7, ShipName=" TEST ", latitude=1.25, longitude=103.75)
-    messages = [{"message_id": n, "feed": "ais", "received_at": NOW, "payload": payload[n:]} for n in (0, 1)]
+    messages = [
+        {"message_id": n, "feed": "ais", "received_at": NOW, "payload": payload[n:]} for n in (0, 1)
+    ]
     data_dir, topic_dir = add_rows(tmp_path, feed_messages=messages), tmp_path / "topic"
 
     feeds.ais_feed_publish(spark, data_dir, str(topic_dir))
-    (line,) = [line for path in topic_dir.glob("*/*/*.json") for line in path.read_text().splitlines()]
+    (line,) = [
+        line for path in topic_dir.glob("*/*/*.json") for line in path.read_text().splitlines()
+    ]
     assert json.loads(line)["vessel_name"] == "TEST" and "published 1 records" in caplog.text
-    assert tuples(spark.read.parquet(f"{topic_dir}_rejects"), "message_id", "reject_reason") == [(1, "bad_json")]
+    assert tuples(
+        spark.read.parquet(f"{topic_dir}_rejects"), "message_id", "reject_reason"
+    ) == [(1, "bad_json")]
 
     source = TopicSource(topic_dir=str(topic_dir))
     feeds.vessel_topic_store(spark, data_dir, f"{data_dir}/vessel_tracks.parquet", source=source)
@@ -120,7 +185,13 @@ def test_a_frame_travels_through_topic_and_table_to_a_query(spark, tmp_path, cap
 def test_a_polling_stream_picks_up_new_files(spark, tmp_path):
     def poll(number: int) -> dict:
         payload = json.dumps({"states": [["abc", None, None, 0, 0, 1.0, 2.0]]})
-        return {"message_id": number, "feed": "adsb", "received_at": NOW, "http_status": 200, "payload": payload}
+        return {
+            "message_id": number,
+            "feed": "adsb",
+            "received_at": NOW,
+            "http_status": 200,
+            "payload": payload,
+        }
 
     pace = Pace(interval_seconds=0.2)
     data_dir = add_rows(tmp_path / "data", feed_messages=[poll(1)])
@@ -129,7 +200,9 @@ def test_a_polling_stream_picks_up_new_files(spark, tmp_path):
     job = ingest.publish(polled, f"{tmp_path}/topic", f"{tmp_path}/rejects", pace)
     try:
         job.query.processAllAvailable()
-        (tmp_path / "next/feed_messages.parquet/0.parquet").rename(f"{data_dir}/feed_messages.parquet/1.parquet")
+        (tmp_path / "next/feed_messages.parquet/0.parquet").rename(
+            f"{data_dir}/feed_messages.parquet/1.parquet"
+        )
         time.sleep(1)
         job.query.processAllAvailable()
     finally:
@@ -141,5 +214,11 @@ def test_kafka_rows_become_topic_records(spark):
     schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
     rows = from_kafka(spark.createDataFrame([("ais.vessels", 2, 9, NOW, b"{}")], schema))
     assert records(rows) == [
-        {"topic": "ais.vessels", "partition_no": 2, "record_offset": 9, "received_at": NOW, "payload": "{}"}
+        {
+            "topic": "ais.vessels",
+            "partition_no": 2,
+            "record_offset": 9,
+            "received_at": NOW,
+            "payload": "{}",
+        }
     ]

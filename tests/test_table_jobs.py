@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.rows import NOW, add_rows
 from tests.support import assert_as_specified, fail_on_call, records, tuples
 from tideglass.plans.events import jobs as events
+from tideglass.plans.events.queries import event_summary
 from tideglass.plans.feeds.queries import ais_message_outcomes, consumer_lag_report
 from tideglass.plans.fusion.jobs import dashboard_refresh
 from tideglass.plans.imagery.jobs import anomaly_scoring
@@ -29,21 +30,29 @@ def test_a_stopped_load_leaves_nothing_and_a_second_load_adds_nothing(
         events.anomaly_event_load(spark, world_dir, str(tmp_path))
     assert warehouse.read().count() == initial
 
-    loaded = assert_as_specified(events.anomaly_event_load(spark, world_dir, str(tmp_path)), "anomaly_event_load", world_dir)
+    loaded = assert_as_specified(
+        events.anomaly_event_load(spark, world_dir, str(tmp_path)), "anomaly_event_load", world_dir
+    )
     first = records(warehouse.read_latest("counts"), "file_path")
     assert sum(file["loaded"] for file in first) == loaded
     assert sum(file["rejected"] for file in first) == warehouse.read_latest("rejects").count() > 0
 
     assert events.anomaly_event_load(spark, world_dir, str(tmp_path)).isEmpty()
     second = records(warehouse.read_latest("counts"), "file_path")
-    assert [file["skipped"] for file in second] == [file["loaded"] + file["skipped"] for file in first]
-    totals = warehouse.read().agg(F.count("*"), F.count_distinct("id"), F.count("loaded_at")).first()
+    assert [file["skipped"] for file in second] == [
+        file["loaded"] + file["skipped"] for file in first
+    ]
+    totals = (
+        warehouse.read().agg(F.count("*"), F.count_distinct("id"), F.count("loaded_at")).first()
+    )
     assert tuple(totals) == (initial + loaded, initial + loaded, loaded)
 
 
 def test_daily_append_happens_once_a_day(spark, world_dir, world_rows, tmp_path, monkeypatch):
     def run(days_later: int = 0):
-        return events.anomaly_event_daily_append(spark, world_dir, str(tmp_path), as_of=NOW + timedelta(days_later))
+        return events.anomaly_event_daily_append(
+            spark, world_dir, str(tmp_path), as_of=NOW + timedelta(days_later)
+        )
 
     fail_on_call(monkeypatch, Folder, "mark", {2})
     with pytest.raises(InterruptedError):
@@ -55,18 +64,34 @@ def test_daily_append_happens_once_a_day(spark, world_dir, world_rows, tmp_path,
     assert len(ids) == len(set(ids)) == len(world_rows["anomaly_events"]) + 2 * appended
 
 
-def test_scored_events_load_from_their_files_into_a_new_table(spark, world_dir, world_rows, tmp_path):
+def test_scored_events_load_from_their_files_into_a_new_table(
+    spark, world_dir, world_rows, tmp_path
+):
     event_dir = tmp_path / "event files"
-    scored = records(anomaly_scoring(spark, world_dir, str(event_dir)).where("aoi_id != 99"), "aoi_id", "row_px", "col_px")
+    scored = records(
+        anomaly_scoring(spark, world_dir, str(event_dir)).where("aoi_id != 99"),
+        "aoi_id",
+        "row_px",
+        "col_px",
+    )
     by_name = event_dir / "deserted/events/anomalies_20260101_vs_20260102.json"
     by_name.parent.mkdir(parents=True)
     by_name.write_text(json.dumps([{"row": 1, "col": 2}]))
 
     data_dir = add_rows(tmp_path / "data", aoi=world_rows["aoi"])
-    loaded = events.anomaly_event_load(spark, data_dir, f"{tmp_path}/table", str(event_dir))
+    loaded = events.anomaly_event_load(
+        spark, data_dir, f"{data_dir}/anomaly_events.parquet", str(event_dir)
+    )
     *round_trip, handwritten = records(loaded, "aoi_id", "row_px", "col_px")
     assert round_trip == scored
-    assert (handwritten["aoi_id"], handwritten["date_new"], handwritten["col_px"]) == (7, "20260102", 2)
+    assert event_summary(spark, data_dir).first().total_events == len(scored) + 1
+    assert (
+        (
+            handwritten["aoi_id"],
+            handwritten["date_new"],
+            handwritten["col_px"],
+        ) == (7, "20260102", 2)
+    )
 
 
 @pytest.mark.parametrize("name", ["rescored_event_merge", "latest_position_upsert"])
@@ -101,7 +126,9 @@ def test_compaction_replaces_only_the_chosen_dates(spark, world_dir, tmp_path):
 def test_dashboard_tables_agree_and_a_refresh_replaces_the_last(spark, world_dir, tmp_path):
     dashboard_refresh(spark, world_dir, str(tmp_path))
     view = View(NOW - timedelta(hours=1), hours=30, radius_km=5, states=("Docked",))
-    headlines = records(dashboard_refresh(spark, world_dir, str(tmp_path), view, EventFilter(0.6, ("HIGH",))))
+    headlines = records(
+        dashboard_refresh(spark, world_dir, str(tmp_path), view, EventFilter(0.6, ("HIGH",)))
+    )
     names = ("areas", "vessels", "aircraft", "loitering_vessels", "correlated_events", "headlines")
     tables = {name: records(Versions(spark, str(tmp_path)).read_latest(name)) for name in names}
 
@@ -109,7 +136,9 @@ def test_dashboard_tables_agree_and_a_refresh_replaces_the_last(spark, world_dir
     assert all(vessel["speed_knots"] < 0.5 for vessel in tables["vessels"])
     assert {event["priority"] for event in tables["correlated_events"]} == {"HIGH"}
     for area in headlines:
-        shown = [event for event in tables["correlated_events"] if event["aoi_id"] == area["aoi_id"]]
+        shown = [
+            event for event in tables["correlated_events"] if event["aoi_id"] == area["aoi_id"]
+        ]
         assert area["anomalies"] == area["high_priority"] == len(shown)
 
 
@@ -121,11 +150,20 @@ def test_dropped_messages_reach_the_reject_table(spark, world_dir, tmp_path):
 
 
 def test_lag_report_warns_about_a_topic_without_partitions(spark, world_dir, caplog):
-    report = consumer_lag_report(spark, world_dir, (("unwatched", "ais.vessels"), ("idle", "no.such.topic")))
-    assert tuples(report, "group_id", "partition_no") == [("unwatched", number) for number in range(3)]
+    report = consumer_lag_report(
+        spark, world_dir, (("unwatched", "ais.vessels"), ("idle", "no.such.topic"))
+    )
+    assert tuples(report, "group_id", "partition_no") == [
+        ("unwatched", number) for number in range(3)
+    ]
     assert "no.such.topic" in caplog.text and "ais.vessels" not in caplog.text
 
 
 def test_exported_rows_are_conformed_to_a_schema(spark):
-    exported = spark.createDataFrame([("7", "0.5", "soon", "x")], ["ID", "Confidence", "DETECTED_AT", "EXTRA"])
-    assert records(conform(exported, ANOMALY_EVENTS)) == [dict.fromkeys(ANOMALY_EVENTS) | {"id": 7, "confidence": 0.5}]
+    exported = spark.createDataFrame(
+        [("7", "0.5", "soon", "x")], ["ID", "Confidence", "DETECTED_AT", "EXTRA"]
+    )
+    assert records(conform(exported, ANOMALY_EVENTS)) == [
+        dict.fromkeys(ANOMALY_EVENTS)
+        | {"id": 7, "confidence": 0.5}
+    ]

@@ -36,7 +36,9 @@ def _unbroken_tracks(pings: list[dict]) -> list[list[dict]]:
 
 def _assert_simplified(spark, data_dir: str, allowance: float) -> None:
     kept = dict(tuples(queries.track_simplification(spark, data_dir), "id", "kept"))
-    pings = run_sql(f"{specification('valid_vessel_pings')} ORDER BY mmsi, received_at, id", data_dir).to_pylist()
+    pings = run_sql(
+        f"{specification('valid_vessel_pings')} ORDER BY mmsi, received_at, id", data_dir
+    ).to_pylist()
     assert len(kept) == len(pings)
     needed = 0
     for track in _unbroken_tracks(pings):
@@ -45,7 +47,9 @@ def _assert_simplified(spark, data_dir: str, allowance: float) -> None:
         assert (anchors[0], anchors[-1]) == (0, len(track) - 1)
         for start, end in itertools.pairwise(anchors):
             for point in points[start + 1 : end]:
-                assert brute_force.segment_distance(point, points[start], points[end]) <= 0.002 + 1e-9
+                assert (
+                    brute_force.segment_distance(point, points[start], points[end]) <= 0.002 + 1e-9
+                )
         needed += brute_force.douglas_peucker_count(points, 0.002)
     assert sum(kept.values()) <= allowance * needed
 
@@ -55,43 +59,63 @@ def test_simplification_of_realistic_tracks(spark, sample_dir):
 
 
 def test_simplification_of_a_sliced_vessel(spark, world_dir):
-    with session_settings(spark, {ROWS_PER_SLICE: "50", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with session_settings(
+        spark, {ROWS_PER_SLICE: "50", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    ):
         _assert_simplified(spark, world_dir, 1.05)
 
 
 def test_distinct_vessel_estimates(spark, tmp_path, world_rows):
     chance = random.Random(9)
     crowd = [
-        vessel_ping(chance.randrange(30_000), _minutes(chance.choice([-600, 0])), chance.uniform(-1, 1), -0.5)
+        vessel_ping(
+            chance.randrange(30_000),
+            _minutes(chance.choice([-600, 0])),
+            chance.uniform(-1, 1),
+            -0.5,
+        )
         for _ in range(40_000)
     ]
     data_dir = add_rows(tmp_path, vessel_tracks=with_ids(crowd + world_rows["vessel_tracks"]))
     exact = f"""
         SELECT coalesce(cell, 'all'), coalesce(day, 'all'), count(*), count(DISTINCT mmsi)
         FROM (
-            SELECT mmsi, floor(latitude)::INT || ':' || floor(longitude)::INT AS cell, received_at::DATE::TEXT AS day
+            SELECT
+                mmsi,
+                floor(latitude)::INT || ':' || floor(longitude)::INT AS cell,
+                received_at::DATE::TEXT AS day
             FROM ({specification("valid_vessel_pings")})
         )
         GROUP BY CUBE (cell, day)
     """
     expected = sorted(tuple(row.values()) for row in run_sql(exact, data_dir).to_pylist())
-    found = tuples(queries.approx_distinct_vessels(spark, data_dir), "cell", "ping_date", "pings", "vessels")
+    found = tuples(
+        queries.approx_distinct_vessels(spark, data_dir), "cell", "ping_date", "pings", "vessels"
+    )
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=0.03)
 
 
 def test_status_is_predicted_on_held_out_pings(spark, sample_dir, caplog):
     caplog.set_level("INFO", "tideglass")
-    predicted = tuples(queries.nav_status_classifier(spark, sample_dir), "nav_status", "predicted_status")
+    predicted = tuples(
+        queries.nav_status_classifier(spark, sample_dir), "nav_status", "predicted_status"
+    )
     assert {status for _, status in predicted} <= {0, 1, 5, 7}
-    assert np.mean([truth == status for truth, status in predicted if truth in (0, 1, 5, 7)]) >= 0.85
+    assert (
+        np.mean([truth == status for truth, status in predicted if truth in (0, 1, 5, 7)]) >= 0.85
+    )
     assert "Accuracy" in caplog.text
 
 
-def test_statuses_being_predicted_are_never_learned_from(spark, tmp_path):
-    pings = with_ids([vessel_ping(1, _minutes(n), 91.0, 181.0, None, nav_status=5) for n in range(5)])
+@pytest.mark.parametrize("taught, expected", [([], 0), ([0], 0), ([7, 15], 7)])
+def test_statuses_being_predicted_are_never_learned_from(spark, tmp_path, taught, expected):
+    earlier = [vessel_ping(1, _minutes(-600), 1.0, 2.0, nav_status=status) for status in taught]
+    pings = with_ids(
+        earlier + [vessel_ping(1, _minutes(n), 91.0, 181.0, None, nav_status=5) for n in range(5)]
+    )
     predicted = queries.nav_status_classifier(spark, add_rows(tmp_path, vessel_tracks=pings))
-    assert tuples(predicted, "nav_status", "predicted_status") == [(5, 0)] * 5
+    assert tuples(predicted, "nav_status", "predicted_status") == [(5, expected)] * 5
 
 
 def test_the_speeder_and_the_stray_are_most_unusual(spark, tmp_path):
@@ -100,19 +124,23 @@ def test_the_speeder_and_the_stray_are_most_unusual(spark, tmp_path):
 
     lane = [ping for mmsi in range(20) for ping in voyage(mmsi, 1.0, 10 + mmsi % 3)]
     pings = lane + voyage(50, 1.0, None) + voyage(51, 3.0, 11) + voyage(52, 1.0, 35) * 40
-    ranked = queries.unusual_vessel_behaviour(spark, add_rows(tmp_path, vessel_tracks=with_ids(pings)))
+    ranked = queries.unusual_vessel_behaviour(
+        spark, add_rows(tmp_path, vessel_tracks=with_ids(pings))
+    )
     found = tuples(ranked, "unusual_rank", "mmsi")
     assert found[:2] == [(1, 52), (2, 51)] and [rank for rank, _ in found] == list(range(1, 24))
 
 
 @pytest.fixture(scope="module")
 def harbour_dir(spark, tmp_path_factory) -> str:
-    """Vessels 1 and 2 just meet the loitering rule; each of the others just misses one part of it."""
+    """Vessels 1 and 2 just meet the loitering rule; each other just misses one part of it."""
 
     def vessel(mmsi: int, speeds: list, minutes: float = 45, km: float = 1.499) -> list[dict]:
         offsets = [math.degrees(km / 6371) * side for side in (1, -1)] + [0] * 6
         times = np.linspace(0, minutes, len(speeds))
-        return [vessel_ping(mmsi, _minutes(t), lat, 5.0, v) for t, lat, v in zip(times, offsets, speeds)]
+        return [
+            vessel_ping(mmsi, _minutes(t), lat, 5.0, v) for t, lat, v in zip(times, offsets, speeds)
+        ]
 
     pings = [
         *vessel(1, [5] * 8),
@@ -127,7 +155,10 @@ def harbour_dir(spark, tmp_path_factory) -> str:
 
 
 def test_loitering_limits_are_inclusive(spark, harbour_dir):
-    assert tuples(queries.loitering_vessels(spark, harbour_dir), "mmsi", "radius_km") == [(1, 1.499), (2, 1.499)]
+    assert tuples(queries.loitering_vessels(spark, harbour_dir), "mmsi", "radius_km") == [
+        (1, 1.499),
+        (2, 1.499),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -159,7 +190,8 @@ def test_one_vessels_history_reads_only_what_it_needs(spark, harbour_dir, tmp_pa
 def test_assessments_state_the_facts_of_their_events(spark, world_dir):
     facts = f"""
         SELECT * FROM ({specification("correlated_events")})
-        JOIN (SELECT id, cnn_score, day_old, day_new FROM ({specification("dated_events")})) USING (id)
+        JOIN (SELECT id, cnn_score, day_old, day_new FROM ({specification("dated_events")}))
+            USING (id)
         ORDER BY id
     """
     assessed = records(analyst_assessments(spark, world_dir), "id")
@@ -174,13 +206,18 @@ def test_assessments_state_the_facts_of_their_events(spark, world_dir):
         assert [row["magnitude"], row["reliability"], row["activity"]] == classes
 
         phrases = [*classes, event["anomaly_id"], event["priority"], "20 km"]
-        phrases += [f"{number:.3f}" for number in (event["confidence"], delta, score) if number is not None]
+        phrases += [
+            f"{number:.3f}" for number in (event["confidence"], delta, score) if number is not None
+        ]
         phrases.append(f"{event['day_old'] or 'N/A'} to {event['day_new'] or 'N/A'}")
         if vessels:
             phrases.append("1 vessel " if vessels == 1 else f"{vessels} vessels")
         if aircraft:
             phrases.append(f"{aircraft} aircraft")
         if vessels or aircraft:
-            phrases += [f"{event['nearest_km']:.1f} km", f"{event['last_activity']:%Y-%m-%d %H:%M:%S}"]
+            phrases += [
+                f"{event['nearest_km']:.1f} km",
+                f"{event['last_activity']:%Y-%m-%d %H:%M:%S}",
+            ]
         assert [phrase for phrase in phrases if phrase not in row["assessment"]] == []
         assert "analyst review" in row["assessment"].splitlines()[-1]

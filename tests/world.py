@@ -13,7 +13,9 @@ import numpy as np
 from tests.rows import NOW, aircraft_ping, area, download, event, frame, raster, vessel_ping
 
 AREAS = [
-    area(1, [(103.5, 1.0), (104.0, 1.0), (104.0, 1.5), (103.75, 1.25), (103.5, 1.5)], "notched_bay"),
+    area(
+        1, [(103.5, 1.0), (104.0, 1.0), (104.0, 1.5), (103.75, 1.25), (103.5, 1.5)], "notched_bay"
+    ),
     area(2, [(103.875, 1.125), (103.875, 1.375), (104.25, 1.375), (104.25, 1.125)], "overlap"),
     area(3, [(179.75, 24.0), (180.0, 24.0), (180.0, 24.25), (179.75, 24.25)], "far_east_edge"),
     area(4, [(-180.0, 24.0), (-179.75, 24.125), (-180.0, 24.25)], "far_west"),
@@ -24,9 +26,27 @@ AREAS = [
 ]
 
 _HARBOURS = [(1.2, 103.9), (24.1, 179.999), (89.995, 0.5), (0.002, 0.001), (1.21, 103.91)]
-_ON_BOUNDARIES = [(1.0, 103.75), (1.25, 103.75), (1.25, 103.6), (1.375, 103.875), (0.125, 0.125), (90.0, 0.0)]
+_ON_BOUNDARIES = [
+    (1.0, 103.75),
+    (1.25, 103.75),
+    (1.25, 103.6),
+    (1.375, 103.875),
+    (0.125, 0.125),
+    (90.0, 0.0),
+]
 _SPEEDS = [0, 0.1, 0.25, 0.45, 0.49, 0.5, 4.95, 5, 5.01, 11.95, 30, 30.01, 102.3, None]
-_CORRUPT = [None, "", "null", "7", '"text"', "keep-alive", "[]", "[{}]", "{}", '{"MetaData": {"MMSI": 5}']
+_CORRUPT = [
+    None,
+    "",
+    "null",
+    "7",
+    '"text"',
+    "keep-alive",
+    "[]",
+    "[{}]",
+    "{}",
+    '{"MetaData": {"MMSI": 5}',
+]
 
 
 def build() -> dict[str, list[dict]]:
@@ -69,12 +89,20 @@ def _vessel_pings(chance: random.Random) -> list[dict]:
     for mmsi in range(1, 46):
         home, still = _near(chance, _HARBOURS[mmsi % 5], 0.004 if mmsi < 25 else 0.03), mmsi % 4
         home = (min(home[0], 89.998 - mmsi * 1e-4), home[1])
-        for moment in _times(chance, chance.choice([1, 9, 20, 25]), [0, 3.5, 5, 5, 10, 10, 10, 30, 31, 120]):
-            place = _near(chance, home, 0.001) if still else chance.choice([*_ON_BOUNDARIES, (91.0, 181.0)])
+        for moment in _times(
+            chance, chance.choice([1, 9, 20, 25]), [0, 3.5, 5, 5, 10, 10, 10, 30, 31, 120]
+        ):
+            place = (
+                _near(chance, home, 0.001)
+                if still
+                else chance.choice([*_ON_BOUNDARIES, (91.0, 181.0)])
+            )
             speed = chance.choice(_SPEEDS[:6] + [None] if still else _SPEEDS)
             name = chance.choice([f"SHIP {mmsi % 7}"] * 8 + ["ship ö", "", None])
             heading = chance.choice([0, 359.99, 511, None])
-            pings.append(vessel_ping(mmsi, moment, *place, speed, vessel_name=name, heading=heading))
+            pings.append(
+                vessel_ping(mmsi, moment, *place, speed, vessel_name=name, heading=heading)
+            )
     for moment in _times(chance, len(pings) // 2, [0, 0, 0.25, 1, 1, 2, 2, 5] * 4 + [30, 125]):
         place = _near(chance, chance.choice(_HARBOURS[:1] * 4 + _HARBOURS[1:2]), 0.01)
         name = chance.choice(["SHARED"] * 9 + ["OTHER"])
@@ -89,7 +117,7 @@ def _aircraft_pings(chance: random.Random) -> list[dict]:
             moment,
             *chance.choice([_near(chance, _HARBOURS[number % 5], 0.004)] * 9 + [(95.0, 0.0)]),
             altitude_m=chance.choice([None, -5, 0, 500.5, 1000, 1000.01, 1501.5, 15000, 15000.01]),
-            callsign=chance.choice(["ABC1  ", " x\t", "  ", "", None]),
+            callsign=chance.choice(["ABC1  ", "\xa0x\t", "  ", "", None]),
             velocity_ms=chance.choice([None, 100.25, 100.35]),
         )
         for number, icao24 in enumerate(["", "abc", "ABC", " abc", "1", *"defghijk"])
@@ -112,7 +140,9 @@ def _events(chance: random.Random) -> list[dict]:
             mean_delta=pick(0.15, 0.2, 0.35, 0.6345),
             cnn_score=pick(0.1, 0.8, 0.95),
             confidence=pick(-0.1, 0.3, 0.45, 0.55, 0.6, 0.65, 0.9),
-            detected_at=pick(*[NOW - timedelta(minutes=minutes) for minutes in (0, 1380, 1440, 9000)]),
+            detected_at=pick(
+                *[NOW - timedelta(minutes=minutes) for minutes in (0, 1380, 1440, 9000)]
+            ),
         )
         for _ in range(160)
     ]
@@ -120,7 +150,11 @@ def _events(chance: random.Random) -> list[dict]:
 
 def _messages(chance: random.Random) -> list[dict]:
     def vessel() -> str:
-        report = {"Sog": chance.choice([0.005, 9.305, 9999.995, None]), "Cog": 1.5, "TrueHeading": 511}
+        report = {
+            "Sog": chance.choice([0.005, 9.305, 9999.995, None]),
+            "Cog": 1.5,
+            "TrueHeading": 511,
+        }
         bodies = [
             {"PositionReport": {**report, "NavigationalStatus": 5}},
             {"PositionReport": {}, "StandardClassBPositionReport": report},
@@ -141,29 +175,55 @@ def _messages(chance: random.Random) -> list[dict]:
             "latitude": chance.choice([1.0, 1.25, 1.25, 0.1, 0, 45.0, None]),
             "longitude": chance.choice([103.9, 103.9, 104.0, 0.1, 0.0]),
             "time_utc": chance.choice(sent),
-            **chance.choice([{"ShipName": " A b\t　"}, {"ShipName": "C"}, {"ShipName": None}, {}]),
+            **chance.choice(
+                [{"ShipName": "\xa0A b\t\u3000"}, {"ShipName": "C"}, {"ShipName": None}, {}]
+            ),
         }
         return frame(chance.choice(bodies), **meta)
 
     def vector() -> list:
-        entries = [chance.choice([" aB ", "", "c", None]), chance.choice(["X1  ", None]), "Nowhere", 1774657477, None]
-        entries += [chance.choice([103.9, 103.9, 0.0, 7, None]), 1.25, chance.choice([10.005, 1e9, None])]
-        entries += [chance.choice([False, False, True, None]), 1, 2.5, -0.005, chance.choice([None, [], [1, 2]])]
+        entries = [
+            chance.choice([" aB ", "", "c", None]),
+            chance.choice(["X1  ", None]),
+            "Nowhere",
+            1774657477,
+            None,
+        ]
+        entries += [
+            chance.choice([103.9, 103.9, 0.0, 7, None]),
+            1.25,
+            chance.choice([10.005, 1e9, None]),
+        ]
+        entries += [
+            chance.choice([False, False, True, None]),
+            1,
+            2.5,
+            -0.005,
+            chance.choice([None, [], [1, 2]]),
+        ]
         return [*entries, 3.0, "0700", False, 0, "extra"][: chance.choice([0, 7, 17, 17, 18])]
 
     def poll() -> str:
         states = [vector() for _ in range(chance.randrange(6))]
         return json.dumps(chance.choice([{"time": 1, "states": states}] * 5 + [{"states": None}]))
 
-    payloads = [("ais", None, vessel()) for _ in range(300)] + [("adsb", 200, poll()) for _ in range(60)]
+    payloads = (
+        [("ais", None, vessel()) for _ in range(300)] + [("adsb", 200, poll()) for _ in range(60)]
+    )
     payloads += [(feed, 200, text) for feed in ("ais", "adsb") for text in _CORRUPT]
-    payloads += [(feed, 200, text + tail) for feed, _, text in payloads[290:310] for tail in ("}", " x", ",{}")]
+    payloads += [
+        (feed, 200, text + tail)
+        for feed, _, text in payloads[290:310]
+        for tail in ("}", " x", ",{}")
+    ]
     payloads += [("adsb", status, poll()) for status in (None, 429)]
     return [
         {
             "message_id": number,
             "feed": feed,
-            "received_at": NOW - timedelta(hours=25, seconds=-chance.choice([0, 60, 61, 1800.5, 3600, 7300])),
+            "received_at": NOW - timedelta(
+                hours=25, seconds=-chance.choice([0, 60, 61, 1800.5, 3600, 7300])
+            ),
             "http_status": status,
             "payload": payload,
         }
@@ -201,7 +261,9 @@ def _topic_records(chance: random.Random) -> list[dict]:
 def _commits(chance: random.Random) -> list[dict]:
     return [
         {
-            "group_id": chance.choice(["vessel-consumer-group", "aircraft-consumer-group", "unwatched"]),
+            "group_id": chance.choice(
+                ["vessel-consumer-group", "aircraft-consumer-group", "unwatched"]
+            ),
             "topic": chance.choice(["ais.vessels", "adsb.aircraft"]),
             "partition_no": chance.choice([0, 0, 1, 5]),
             "committed_offset": chance.choice([None, *range(0, 200, 17)]),
@@ -220,7 +282,9 @@ def _tiles() -> list[dict]:
         infrared = (2000 + 1300 * np.sin(rows / 7 + int(day)) * np.cos(cols / 11)).astype(int)
         red[rows > 4 * cols + 20] = infrared[rows > 4 * cols + 20] = 0
         red[3:12, 20:30], infrared[5:8, 1:3] = 7000 + int(day) % 100, 65535
-        return raster(aoi_id, day, "B04", red, **grid) + raster(aoi_id, day, "B08", infrared, **grid)
+        return (
+            raster(aoi_id, day, "B04", red, **grid) + raster(aoi_id, day, "B08", infrared, **grid)
+        )
 
     # Pixel centres of this grid fall exactly on the first area's corners and edges.
     on_edges = {"x0": 103.5 - 1 / 256, "y0": 1.5 + 1 / 256, "step": 1 / 128}
@@ -252,9 +316,13 @@ def product_name(day: str, tile: int) -> str:
 def _downloads() -> list[dict]:
     noise = np.random.default_rng(2)
 
-    def archive(number: int, aoi_id: int, day: str, hours_ago: int, members: list[str], *grid) -> list[dict]:
+    def archive(
+        number: int, aoi_id: int, day: str, hours_ago: int, members: list[str], *grid
+    ) -> list[dict]:
         name, fetched = product_name(day, aoi_id), NOW - timedelta(hours=hours_ago)
-        images = [noise.integers(1, 2000 * (1 + place % 3), (70, 75)) for place in range(len(members))]
+        images = [
+            noise.integers(1, 2000 * (1 + place % 3), (70, 75)) for place in range(len(members))
+        ]
         return download(number, aoi_id, f"{name}.zip", fetched, dict(zip(members, images)), *grid)
 
     both = ["x_B04_10m.jp2", "x_B08_10m.jp2"]
@@ -271,8 +339,15 @@ def _downloads() -> list[dict]:
 
 
 def _catalog(chance: random.Random) -> list[dict]:
-    def product(number: int, name: str, sensed, lat: float, lon: float, reach: float, **changed) -> dict:
-        diamond = [(lon - reach, lat), (lon, lat - reach), (min(lon + reach, 180.0), lat), (lon, lat + reach)]
+    def product(
+        number: int, name: str, sensed, lat: float, lon: float, reach: float, **changed
+    ) -> dict:
+        diamond = [
+            (lon - reach, lat),
+            (lon, lat - reach),
+            (min(lon + reach, 180.0), lat),
+            (lon, lat + reach),
+        ]
         return {
             "product_id": f"p{number:03d}",
             "product_name": name,
@@ -290,12 +365,19 @@ def _catalog(chance: random.Random) -> list[dict]:
         product(901, product_name("20260320", 3), newest, 24.0, 179.0, 0.75),
         product(902, product_name("20260329", 6), newest, 0.0, 0.0, 3.0),
     ]
-    odd = [{"product_type": None}, {"collection_name": "sentinel-2"}, {"footprint": None}, {"content_start": None}]
+    odd = [
+        {"product_type": None},
+        {"collection_name": "sentinel-2"},
+        {"footprint": None},
+        {"content_start": None},
+    ]
     for number in range(50):
         sensed = NOW - timedelta(days=chance.choice([0, 2, 2, 9, 30, 31]))
         place = (chance.choice([0.5, 1.25, 2.0]), chance.choice([103.0, 104.5, 104.75]))
         reach, changed = chance.choice([0.25, 0.875, 1.0, 2.0]), chance.choice([{}] * 12 + odd)
-        products.append(product(number, product_name("20260301", number), sensed, *place, reach, **changed))
+        products.append(
+            product(number, product_name("20260301", number), sensed, *place, reach, **changed)
+        )
     return products + products[::3]
 
 
@@ -305,24 +387,42 @@ def _files(chance: random.Random) -> list[dict]:
             "row": chance.choice([0, 16, 224, None]),
             "col": chance.choice([0, 16, 192]),
             "confidence": chance.choice([0.5, 1, None]),
-            "detected_at": chance.choice(["2026-03-30T02:00:00+02:00", "2026-03-31T09:00:00.5-04:00", "soon", None]),
+            "detected_at": chance.choice(
+                ["2026-03-30T02:00:00+02:00", "2026-03-31T09:00:00.5-04:00", "soon", None]
+            ),
         }
         return chance.choice([fields] * 10 + [{"col": 1}, None])
 
     texts = {
-        f"{folder}/events/anomalies_20260310_vs_{day}.json": json.dumps([element() for _ in range(20)], indent=2)
+        f"{folder}/events/anomalies_20260310_vs_{day}.json": json.dumps(
+            [element() for _ in range(20)], indent=2
+        )
         for folder in ("1", "1/deeper", "2", "99")
         for day in ("20260320", "20260231")
     }
     whole = texts["1/events/anomalies_20260310_vs_20260320.json"]
-    for number, text in enumerate([None, "", "[]", "{}", '{"row": 1, "col": 1}', whole[:-9], whole + "]"]):
+    for number, text in enumerate(
+        [None, "", "[]", "{}", '{"row": 1, "col": 1}', whole[:-9], whole + "]"]
+    ):
         texts[f"3/events/anomalies_20260101_vs_2026020{number}.json"] = text
     for name in ("anomalies_20260310_vs_20260320.JSON", "anomalies_20260310_vs_20260320.json.bak"):
         texts[f"4/events/{name}"] = whole
-    images = ["1/a_20260310.tif", "1/b_2026-03-10.TIFF", "1/c_1202603201.tiff", "1/20260301/d.TIF", "1/é.tif"]
+    images = [
+        "1/a_20260310.tif",
+        "1/b_2026-03-10.TIFF",
+        "1/c_1202603201.tiff",
+        "1/20260301/d.TIF",
+        "1/é.tif",
+    ]
     images += ["2/only.tif", "3/x_20260320.Tif", "3/x_20260320.tif.xml", "5/20260310_20260320.tif"]
     files = [
-        {"file_path": path, "aoi_id": int(path.split("/")[0]), "modified_at": NOW, "size_bytes": 1, "file_text": text}
+        {
+            "file_path": path,
+            "aoi_id": int(path.split("/")[0]),
+            "modified_at": NOW,
+            "size_bytes": 1,
+            "file_text": text,
+        }
         for path, text in {**texts, **dict.fromkeys(images)}.items()
     ]
     return files + files[::2]
@@ -336,7 +436,9 @@ def _weights() -> list[dict]:
         {
             "tensor_name": f"{layer}.{part}",
             "shape": list(dimensions),
-            "weights": noise.normal(0, np.sqrt(2 / np.prod(shape[1:])), dimensions).ravel().tolist(),
+            "weights": noise.normal(
+                0, np.sqrt(2 / np.prod(shape[1:])), dimensions
+            ).ravel().tolist(),
         }
         for layer, shape in shapes.items()
         for part, dimensions in (("weight", shape), ("bias", shape[:1]))

@@ -62,7 +62,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, plan in all_plans().items():
         text = inspect.getdoc(plan).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text, allow_abbrev=False)
+        command = commands.add_parser(
+            name, help=text.splitlines()[0], description=text, allow_abbrev=False
+        )
         command.set_defaults(plan=plan)
         for option in _options(plan):
             _add_option(command, *option)
@@ -73,7 +75,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def plan_arguments(plan: Callable[..., DataFrame], parsed: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments for a plan from its parsed options."""
-    given = {name: tuple(value) if isinstance(value, list) else value for name, value in vars(parsed).items()}
+    given = {
+        name: tuple(value) if isinstance(value, list) else value
+        for name, value in vars(parsed).items()
+    }
 
     def argument(parameter: inspect.Parameter) -> object:
         if not dataclasses.is_dataclass(parameter.default):

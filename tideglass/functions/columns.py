@@ -33,7 +33,7 @@ def floor_to(value: ColumnLike, step: int) -> Column:
 
 
 def steps(first: ColumnLike, last: ColumnLike, step: int = 1) -> Column:
-    """``first``, ``first + step``, ... up to ``last``; null where ``last`` comes before ``first``."""
+    """``first``, ``first + step``, ... up to ``last``; null if ``last`` is less than ``first``."""
     first, last = as_column(first), as_column(last)
     return F.when(first <= last, F.sequence(first, last, F.lit(step)))
 

@@ -38,6 +38,8 @@ def json_document(text: ColumnLike, schema: str) -> Column:
     value. Parsing the text as the first of two array elements rules out both. Being a generator
     also keeps the optimizer from parsing again in every filter on the result.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT_JSON)
+    pair = F.from_json(
+        F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT_JSON
+    )
     whole = F.transform(F.array(pair), lambda both: F.when(F.size(both) == 2, both[0]))
     return F.explode(whole)

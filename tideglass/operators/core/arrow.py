@@ -12,7 +12,9 @@ def values(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     return [np.asarray(batch.column(name)) for name in names]
 
 
-def with_columns(batch: pa.RecordBatch, **columns: pa.Array | np.ndarray | Sequence) -> pa.RecordBatch:
+def with_columns(
+    batch: pa.RecordBatch, **columns: pa.Array | np.ndarray | Sequence
+) -> pa.RecordBatch:
     """A batch with more columns at its end."""
     return pa.record_batch({**dict(zip(batch.schema.names, batch.columns)), **columns})
 
@@ -57,7 +59,9 @@ def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return starts
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Cut sorted batches anew so that no group straddles two. Groups must be of bounded size."""
     pending: list[pa.RecordBatch] = []
     for batch in batches:

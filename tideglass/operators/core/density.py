@@ -20,11 +20,11 @@ _LEAF_POINTS = 64
 
 
 def neighbour_counts(points: DataFrame, radius_km: float) -> DataFrame:
-    """Per ``point_id`` and ``label``, the points with that label within the radius, itself included.
+    """Per ``point_id`` and ``label``, how many points with that label lie within the radius.
 
-    ``points`` has the bigints ``point_id`` and ``label`` and the position ``lat``, ``lon``. Each map
-    tile gets its own points and those just across its border. A crowded tile is dealt into
-    shares of bounded size, and every two shares meet in a task of their own.
+    ``points`` has the bigints ``point_id`` and ``label`` and the position ``lat``, ``lon``. A point
+    is its own neighbour. Each map tile gets its own points and those just across its border. A
+    crowded tile is dealt into shares of bounded size, and every two shares meet in their own group.
     """
     size = _RADII_PER_TILE * radius_km / KM_PER_DEGREE
     points = points.withColumns(dict(zip("xyz", unit_vector("lat", "lon"))))
@@ -53,7 +53,8 @@ def neighbour_counts(points: DataFrame, radius_km: float) -> DataFrame:
         .transform(spread, CELL, "_asking", "_counted")
         .groupBy(CELL, "_asking", "_counted")
         .applyInArrow(
-            lambda tile: _count_tile(tile, limit), "point_id bigint, label bigint, neighbours bigint"
+            lambda tile: _count_tile(tile, limit),
+            "point_id bigint, label bigint, neighbours bigint",
         )
         .groupBy("point_id", "label")
         .agg(F.sum("neighbours").alias("neighbours"))
@@ -64,7 +65,8 @@ def _count_tile(tile: pa.Table, limit: float) -> pa.Table:
     point_ids, labels, asks = values(tile, "point_id", "label", "asks")
     vectors = np.column_stack(values(tile, *"xyz"))
     found = [np.empty((3, 0), dtype=np.int64)]
-    for leaf, certain, doubtful in _leaves(vectors, np.flatnonzero(asks), np.flatnonzero(~asks), limit):
+    leaves = _leaves(vectors, np.flatnonzero(asks), np.flatnonzero(~asks), limit)
+    for leaf, certain, doubtful in leaves:
         present, slots = np.unique(labels[np.concatenate([certain, doubtful])], return_inverse=True)
         apart = sum((axis[leaf, None] - axis[doubtful]) ** 2 for axis in vectors.T)
         who, whom = np.nonzero(apart <= limit)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LAST_ACTION = "last_action"
@@ -22,7 +22,7 @@ def merge_newer(stored: DataFrame, updates: DataFrame, keys: Sequence[str], time
     values = [name for name in updates.columns if name not in keys]
     old, new = F.col("_old"), F.col("_new")
 
-    def taken(action: str):
+    def taken(action: str) -> Column:
         return new.withField(LAST_ACTION, F.lit(action))
 
     newer = F.coalesce(new[time] > old[time], new[time].isNotNull())

@@ -20,7 +20,10 @@ def histogram_quantiles(
     16-bit pixels, which bounds the rows of a key.
     """
     whole = Window.partitionBy(*keys)
-    running = {"_so_far": F.sum("count").over(whole.orderBy(value)), "_total": F.sum("count").over(whole)}
+    running = {
+        "_so_far": F.sum("count").over(whole.orderBy(value)),
+        "_total": F.sum("count").over(whole),
+    }
 
     def quantile(fraction: float) -> Column:
         reached = F.col("_so_far") >= F.col("_total") * fraction
@@ -31,7 +34,9 @@ def histogram_quantiles(
     )
 
 
-def exact_percentiles(binned: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+def exact_percentiles(
+    binned: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
     """Each key's exact, linearly interpolated percentiles of values that may all be different.
 
     A row of ``binned`` has an array of ``values`` that all fall into its ``bin``; bins are ordered
@@ -42,7 +47,9 @@ def exact_percentiles(binned: DataFrame, keys: Sequence[str], fractions: Mapping
     before, rows = F.col("_before"), F.col("_rows")
 
     whole = Window.partitionBy(*keys)
-    holds_rank = [(before <= F.ceil(at)) & (F.floor(at) < before + rows) for at in positions.values()]
+    holds_rank = [
+        (before <= F.ceil(at)) & (F.floor(at) < before + rows) for at in positions.values()
+    ]
     wanted = (
         binned.groupBy(*keys, "bin")
         .agg(F.sum(F.size("values")).alias("_rows"))

@@ -15,7 +15,11 @@ def _extreme_per_key(
     rows: DataFrame, keys: Sequence[str], order: Order, pick: Callable[[Column, Column], Column]
 ) -> DataFrame:
     values = F.struct(*[name for name in rows.columns if name not in keys])
-    return rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    return (
+        rows.groupBy(*keys)
+        .agg(pick(values, F.struct(*order)).alias("_row"))
+        .select(*keys, "_row.*")
+    )
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -80,7 +80,9 @@ def runs(
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pieces = materialize(
         sliced.withColumn("_breaks", breaks(F.lag(mark).over(within), F.col(mark)))
-        .withColumns({"_piece": F.count_if("_breaks").over(so_far), "_place": F.row_number().over(within)})
+        .withColumns(
+            {"_piece": F.count_if("_breaks").over(so_far), "_place": F.row_number().over(within)}
+        )
         .groupBy(*keys, SLICE, "_piece")
         .agg(
             F.min_by(mark, "_place").alias("_head"),
@@ -114,7 +116,9 @@ def with_other_run(
     found: DataFrame, keys: Sequence[str], offset: int, column: str, name: str
 ) -> DataFrame:
     """Add a column of the run ``offset`` places later (earlier if negative) to :func:`runs`."""
-    others = found.select(*keys, (F.col("run_no") - offset).alias("run_no"), F.col(column).alias(name))
+    others = found.select(
+        *keys, (F.col("run_no") - offset).alias("run_no"), F.col(column).alias(name)
+    )
     return found.join(others, [*keys, "run_no"], "left")
 
 

@@ -186,7 +186,9 @@ def _with_centre_axes(centres: DataFrame) -> DataFrame:
 
 def _measured(candidates: DataFrame) -> DataFrame:
     measures = {
-        SQUARED_CHORD: _squared_length([F.col(p) - F.col(c) for p, c in zip(_POINT_AXES, _CENTRE_AXES)]),
+        SQUARED_CHORD: _squared_length(
+            [F.col(p) - F.col(c) for p, c in zip(_POINT_AXES, _CENTRE_AXES)]
+        ),
         "distance_km": distance_km("lat", "lon", "latitude", "longitude"),
     }
     return candidates.withColumns(measures).drop(CELL, *_POINT_AXES, *_CENTRE_AXES)
@@ -213,8 +215,12 @@ def nearest_join(
     sizes = [size for size in _LEVEL_DEGREES if size < widest] + [widest]
     level = F.explode(F.lit(sizes)).alias("_size")
     points = materialize(spread(_with_point_axes(points), *points.columns))
-    sites = materialize(_with_centre_axes(spread(centres.select("lat", "lon").distinct(), "lat", "lon")))
-    located = points.select("*", level).withColumn(CELL, sphere_cell("latitude", "longitude", "_size"))
+    sites = materialize(
+        _with_centre_axes(spread(centres.select("lat", "lon").distinct(), "lat", "lon"))
+    )
+    located = points.select("*", level).withColumn(
+        CELL, sphere_cell("latitude", "longitude", "_size")
+    )
 
     around = cover_circles(sites.select("*", level), F.col("_size") * (KM_PER_DEGREE / 2), "_size")
     fitting = [F.when(F.col("_reach_km") <= 2 * size * KM_PER_DEGREE, size) for size in sizes]
@@ -224,11 +230,15 @@ def nearest_join(
         .withColumn("_size", F.coalesce(*fitting))
     )
     candidates = (
-        _measured(lookup_join(cover_circles(searches, "_reach_km", "_size"), located, ["_size", CELL]))
+        _measured(
+            lookup_join(cover_circles(searches, "_reach_km", "_size"), located, ["_size", CELL])
+        )
         .where(F.col(SQUARED_CHORD) <= F.col("_reach") * F.col("_reach"))
         .drop("_size", "_reach", "_reach_km", SQUARED_CHORD)
     )
-    nearest = top_per_key(candidates, ["lat", "lon"], ["distance_km", *tie_break], k, "nearness_rank")
+    nearest = top_per_key(
+        candidates, ["lat", "lon"], ["distance_km", *tie_break], k, "nearness_rank"
+    )
     return nearest.where(F.col("distance_km") <= max_km)
 
 
@@ -249,5 +259,9 @@ def _proven_reach(around: DataFrame, located: DataFrame, k: int, max_km: float)
     ]
     reach = F.least(F.sqrt(F.min(_squared_length(spans))), F.lit(chord(max_km))) + 1e-9
     centre = ["lat", "lon", *_CENTRE_AXES]
-    proven = lookup_join(around, groups, ["_size", CELL], "left").groupBy(*centre).agg(reach.alias("_reach"))
+    proven = (
+        lookup_join(around, groups, ["_size", CELL], "left")
+        .groupBy(*centre)
+        .agg(reach.alias("_reach"))
+    )
     return spread(proven, "lat", "lon")

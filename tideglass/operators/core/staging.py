@@ -17,8 +17,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
-    """Rows that count while they flow, and a function that gives the counts after their first use."""
+def with_totals(
+    rows: DataFrame, **totals: Column
+) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """Rows that are counted as they flow, and a function giving the counts after their use."""
     observation = Observation()
     observed = rows.observe(observation, *[total.alias(name) for name, total in totals.items()])
     return observed, lambda: {name: observation.get.get(name) or 0 for name in totals}
@@ -39,7 +41,9 @@ def materialize_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
 def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize rows and measure how many bytes they take in memory."""
     sizes = [_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema]
-    stored, totals = materialize_with_totals(rows, size=F.expr(f"sum({_FIELD_BYTES}L + {' + '.join(sizes)})"))
+    stored, totals = materialize_with_totals(
+        rows, size=F.expr(f"sum({_FIELD_BYTES}L + {' + '.join(sizes)})")
+    )
     return stored, totals["size"]
 
 

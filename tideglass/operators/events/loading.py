@@ -1,6 +1,6 @@
 """From event files to warehouse rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.text import json_document
@@ -44,7 +44,7 @@ def parse_event_files(listing: DataFrame) -> DataFrame:
         .where(F.isnotnull("event_no") | F.isnotnull(REJECT_REASON))
     )
 
-    def field(name: str, data_type: str):
+    def field(name: str, data_type: str) -> Column:
         return F.try_variant_get("_element", f"$.{name}", data_type)
 
     events = elements.withColumns(
@@ -75,12 +75,16 @@ def load_counts(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per file, how many of its rows were loaded, skipped as known and rejected."""
     return (
         parsed.select("file_path", REJECT_REASON, F.lit(False).alias("_loaded"))
-        .unionByName(loaded.select("file_path", F.lit(True).alias("_loaded")), allowMissingColumns=True)
+        .unionByName(
+            loaded.select("file_path", F.lit(True).alias("_loaded")), allowMissingColumns=True
+        )
         .groupBy("file_path")
         .agg(
             F.count_if("_loaded").alias("loaded"),
             F.count_if(~F.col("_loaded") & F.isnull(REJECT_REASON)).alias("usable"),
             F.count(REJECT_REASON).alias("rejected"),
         )
-        .select("file_path", "loaded", (F.col("usable") - F.col("loaded")).alias("skipped"), "rejected")
+        .select(
+            "file_path", "loaded", (F.col("usable") - F.col("loaded")).alias("skipped"), "rejected"
+        )
     )

@@ -50,14 +50,19 @@ def _unpack_polls(messages: DataFrame) -> DataFrame:
     polls = messages.where(F.col("feed") == "adsb").withColumn(
         "_snapshot", json_document("payload", _SNAPSHOT)
     )
-    faults = {"failed_poll": ~F.col("http_status").eqNullSafe(200), "bad_json": F.isnull("_snapshot")}
+    faults = {
+        "failed_poll": ~F.col("http_status").eqNullSafe(200),
+        "bad_json": F.isnull("_snapshot"),
+    }
     usable = F.isnull(REJECT_REASON)
     return (
         reject(polls, faults)
         .withColumn("payload", F.when(~usable, F.col("payload")))
         .select(
             "message_id",
-            F.posexplode_outer(F.when(usable, F.col("_snapshot.states"))).alias("state_no", "_vector"),
+            F.posexplode_outer(
+                F.when(usable, F.col("_snapshot.states"))
+            ).alias("state_no", "_vector"),
             "received_at",
             "payload",
             REJECT_REASON,

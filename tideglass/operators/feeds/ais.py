@@ -15,9 +15,11 @@ SOURCE = "aisstream"
 # The message kinds that report a position, in order of preference.
 REPORT_KINDS = ("PositionReport", "StandardClassBPositionReport", "ExtendedClassBPositionReport")
 
-# ShipName is a variant to tell a null from an absent name; a report is a map to tell if it is empty.
+# A variant tells a null name from an absent one, and a map tells whether a report is empty.
 _FRAME = f"""struct<
-    MetaData struct<MMSI bigint, ShipName variant, latitude double, longitude double, time_utc string>,
+    MetaData struct<
+        MMSI bigint, ShipName variant, latitude double, longitude double, time_utc string
+    >,
     Message struct<{", ".join(f"{kind} map<string, variant>" for kind in REPORT_KINDS)}>
 >"""
 
@@ -81,8 +83,12 @@ def message_outcomes(messages: DataFrame) -> DataFrame:
 
 def hourly_outcomes(outcomes: DataFrame) -> DataFrame:
     """The number and share of each of the :func:`message_outcomes` per hour."""
-    counts = _with_hour(outcomes).groupBy("hour_start", "outcome").agg(F.count("*").alias("messages"))
-    return counts.withColumn("share", F.expr("messages / sum(messages) OVER (PARTITION BY hour_start)"))
+    counts = (
+        _with_hour(outcomes).groupBy("hour_start", "outcome").agg(F.count("*").alias("messages"))
+    )
+    return counts.withColumn(
+        "share", F.expr("messages / sum(messages) OVER (PARTITION BY hour_start)")
+    )
 
 
 def reporting_delay(messages: DataFrame, late_seconds: float = 60.0) -> DataFrame:
@@ -96,11 +102,13 @@ def reporting_delay(messages: DataFrame, late_seconds: float = 60.0) -> DataFram
         F.count_if(F.col("delay") > late_seconds).alias("late"),
         F.max("delay").alias("max_delay_s"),
     )
+    # Bins on a log scale are narrow among the usual delays, yet few for the wildest.
     binned = delays.dropna().select(
         "hour_start", F.floor(F.asinh("delay") * 256).alias("bin"), F.array("delay").alias("values")
     )
     fractions = {"median_delay_s": 0.5, "p95_delay_s": 0.95}
-    return counts.join(exact_percentiles(binned, ["hour_start"], fractions), "hour_start", "left").select(
+    percentiles = exact_percentiles(binned, ["hour_start"], fractions)
+    return counts.join(percentiles, "hour_start", "left").select(
         "hour_start", "messages", "untimed", "late", *fractions, "max_delay_s"
     )
 

@@ -60,7 +60,7 @@ def with_group_lag(lag: DataFrame) -> DataFrame:
     totals = lag.groupBy(*_PAIR).agg(
         F.sum("lag_records").alias("group_lag"), F.max("lag_records").alias("group_max_lag")
     )
-    return lag.join(totals, _PAIR)
+    return lag.join(F.broadcast(totals), _PAIR)  # One row per monitored pair.
 
 
 def lag_history(

@@ -15,7 +15,12 @@ from tideglass.functions.labels import anomaly_id, priority, priority_rank
 from tideglass.functions.times import micros, slot
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.ranking import first_per_key, numbered, top_per_key
-from tideglass.operators.core.spatial import SQUARED_CHORD, least_distance_km, nearest_join, radius_join
+from tideglass.operators.core.spatial import (
+    SQUARED_CHORD,
+    least_distance_km,
+    nearest_join,
+    radius_join,
+)
 from tideglass.operators.core.staging import materialize, spread
 from tideglass.operators.fusion.placement import SITE
 from tideglass.settings import PRIORITIES, EventFilter
@@ -64,7 +69,9 @@ def correlate(placed: DataFrame, assets: DataFrame, radius_km: float) -> DataFra
         .withColumns(
             {
                 "anomaly_id": anomaly_id(),
-                "priority": priority("confidence", F.col("nearby_vessels") + F.col("nearby_aircraft")),
+                "priority": priority(
+                    "confidence", F.col("nearby_vessels") + F.col("nearby_aircraft")
+                ),
                 "status": F.lit("NEW"),
                 "ndvi_delta": F.col("mean_delta"),
             }
@@ -104,7 +111,9 @@ def short_lists(
     longest = max(correlated_length, land_change_length)
     return (
         top_per_key(entries, keys, _most_urgent_first(), longest, "list_no")
-        .where(F.col("list_no") <= F.when(land_change, land_change_length).otherwise(correlated_length))
+        .where(
+            F.col("list_no") <= F.when(land_change, land_change_length).otherwise(correlated_length)
+        )
         .join(entries.groupBy(*keys).agg(F.count("*").alias("list_total")), keys)
         .select(*keys, "list_no", *shown, "list_total")
     )
@@ -115,10 +124,13 @@ def nearby_assets(placed: DataFrame, assets: DataFrame, radius_km: float) -> Dat
     listed = ["kind", "asset_id", "asset_name", "distance_km", "received_at"]
     matches = _around_sites(assets.select(*_ASSET_FIELDS, "asset_name"), placed, radius_km)
     ranked = numbered(
-        matches.select(*SITE, *listed), [*SITE, "kind"], ["distance_km", "asset_id"], "nearness_rank"
+        matches.select(*SITE, *listed),
+        [*SITE, "kind"],
+        ["distance_km", "asset_id"],
+        "nearness_rank",
     )
     return (
-        lookup_join(ranked, placed.select("id", *SITE), SITE)
+        lookup_join(spread(placed.select("id", *SITE), "id"), ranked, SITE)
         .select("id", *listed, F.col("nearness_rank").cast("int"))
         .withColumn("distance_km", F.bround("distance_km", 2))
     )
@@ -139,7 +151,9 @@ def nearest_vessels(placed: DataFrame, vessels: DataFrame, count: int) -> DataFr
     return per_event.select("id", *found)
 
 
-def priorities_by_radius(placed: DataFrame, assets: DataFrame, radii_km: Sequence[int]) -> DataFrame:
+def priorities_by_radius(
+    placed: DataFrame, assets: DataFrame, radii_km: Sequence[int]
+) -> DataFrame:
     """Each area's number of events of every priority, at several correlation radii.
 
     A priority only asks whether none, one or more assets are near, so the two nearest decide it
@@ -162,7 +176,11 @@ def priorities_by_radius(placed: DataFrame, assets: DataFrame, radii_km: Sequenc
 
 
 def activity_before_detection(
-    placed: DataFrame, vessel_pings: DataFrame, aircraft_pings: DataFrame, radius_km: float, hours: float
+    placed: DataFrame,
+    vessel_pings: DataFrame,
+    aircraft_pings: DataFrame,
+    radius_km: float,
+    hours: float,
 ) -> DataFrame:
     """All traffic within the radius of each event during the hours up to its detection.
 
@@ -173,11 +191,18 @@ def activity_before_detection(
     search = [*SITE, "detected_at"]
     events = placed.where(F.isnotnull("detected_at")).select("id", *search)
     pings = vessel_pings.unionByName(aircraft_pings, allowMissingColumns=True).select(
-        "mmsi", "icao24", "latitude", "longitude", "received_at", slot("received_at", span).alias("period")
+        "mmsi",
+        "icao24",
+        "latitude",
+        "longitude",
+        "received_at",
+        slot("received_at", span).alias("period"),
     )
     period = slot("detected_at", span)
     searches = lookup_join(
-        events.select(*search).distinct().withColumn("period", F.explode(F.array(period - 1, period))),
+        events.select(*search)
+        .distinct()
+        .withColumn("period", F.explode(F.array(period - 1, period))),
         pings.select("period").distinct(),
         ["period"],
         "left_semi",

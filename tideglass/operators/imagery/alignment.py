@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from tideglass.functions.columns import clamp, floor_to, lerp, steps
 from tideglass.functions.pixels import BLOCK, NEAR_INFRARED, RED, pixel_col, pixel_row
-from tideglass.operators.core.arrow import group_starts, in_steps, values, whole_groups, with_columns
+from tideglass.operators.core.arrow import (
+    group_starts,
+    in_steps,
+    values,
+    whole_groups,
+    with_columns,
+)
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.imagery.blocks import (
     BLOCKS_PER_STEP,
@@ -54,8 +60,9 @@ class _Axis:
             return (shift + position * new[self.step]) / old[self.step] - 0.5
 
         # Interpolation reaches half a pixel beyond the block; the rest is slack for rounding.
-        first = F.ceil(clamp(old_pixel(offset - 0.51), 0, old[self.size])).cast("int")
-        last = F.floor(clamp(old_pixel(offset + (BLOCK + 0.51)), -1, old[self.size] - 1)).cast("int")
+        start, end = old_pixel(offset - 0.51), old_pixel(offset + (BLOCK + 0.51))
+        first = F.ceil(clamp(start, 0, old[self.size])).cast("int")
+        last = F.floor(clamp(end, -1, old[self.size] - 1)).cast("int")
         return F.when(first <= last, steps(floor_to(first, BLOCK), last, BLOCK))
 
     def locate(self, blocks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +72,9 @@ class _Axis:
             return np.asarray(blocks.column(name).field(field))[:, None]
 
         pixels = values(blocks, self.offset)[0][:, None] + SIDE
-        centres = grid("old", self.origin) + (pixels + 0.5) * grid("old", self.step) * self.direction
+        centres = (
+            grid("old", self.origin) + (pixels + 0.5) * grid("old", self.step) * self.direction
+        )
         places = (centres - grid("new", self.origin)) * self.direction / grid("new", self.step)
         size = grid("new", self.size)
         return np.clip(places - 0.5, 0, size - 1), (places >= 0) & (places < size)
@@ -75,7 +84,9 @@ _ROWS = _Axis("row_off", "y0", "dy", "height", -1)
 _COLUMNS = _Axis("col_off", "x0", "dx", "width", 1)
 
 
-def compare_scenes(tiles: DataFrame, pairs: DataFrame, layers: Sequence[str] = ("deltas",)) -> DataFrame:
+def compare_scenes(
+    tiles: DataFrame, pairs: DataFrame, layers: Sequence[str] = ("deltas",)
+) -> DataFrame:
     """One row per pair and block of its older scene, with the chosen ``LAYERS`` row by row.
 
     ``ndvi`` is the newer scene's, interpolated bilinearly if the two differ in size and 0 where it
@@ -86,7 +97,9 @@ def compare_scenes(tiles: DataFrame, pairs: DataFrame, layers: Sequence[str] = (
     sides = pairs.withColumn("resized", resized).withColumn(
         "scene_date", F.explode(F.array("date_old", "date_new"))
     )
-    bands = tiles.where(F.col("band").isin(RED, NEAR_INFRARED)).select(*SCENE, "band", *_BLOCK, "pixels")
+    bands = tiles.where(F.col("band").isin(RED, NEAR_INFRARED)).select(
+        *SCENE, "band", *_BLOCK, "pixels"
+    )
     pieces = lookup_join(bands, sides, SCENE)
     moves = F.col("resized") & (F.col("scene_date") == F.col("date_new"))
     for axis in (_ROWS, _COLUMNS):
@@ -138,7 +151,9 @@ def _compare(pieces: pa.RecordBatch, wanted: Sequence[str]) -> pa.RecordBatch:
     layers = {"ndvi": ndvi[following], "covered": real[2 * old]}
     resized = values(blocks, "resized")[0][old]
     if resized.any():
-        layers["ndvi"][resized], layers["covered"][resized] = _resample(ndvi, blocks, is_old, old[resized])
+        layers["ndvi"][resized], layers["covered"][resized] = _resample(
+            ndvi, blocks, is_old, old[resized]
+        )
     layers["deltas"] = abs(layers["ndvi"] - ndvi[old])
     if "clear" in wanted:
         ground = (pixels >= CLEAR_VALUES[0]) & (pixels <= CLEAR_VALUES[1])
@@ -155,9 +170,10 @@ def _resample(
     """The newer NDVI at the pixel centres of the old blocks ``targets``, and where it reaches."""
 
     def key(group: np.ndarray, row: np.ndarray, col: np.ndarray | int) -> np.ndarray:
-        return group << 50 | row.astype(np.int64) // BLOCK << 25 | col // BLOCK
+        return (group << 50) | ((row.astype(np.int64) // BLOCK) << 25) | (col // BLOCK)
 
-    # A target's new blocks are whole rows of a table, so a pixel's block is found one axis at a time.
+    # A target's new blocks form a full grid, so a pixel's block is found one axis at a time.
+    # Pixels that aren't covered get arbitrary places, which are masked at the end.
     groups = 2 * is_old.cumsum() + ~is_old
     row_off, col_off = values(blocks, "row_off", "col_off")
     keys = key(groups, row_off, col_off)

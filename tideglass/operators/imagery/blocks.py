@@ -7,7 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tideglass.functions.pixels import BLOCK, TOP_LEVEL
-from tideglass.operators.core.arrow import group_starts, in_steps, pack_lists, unpack_lists, values, with_columns
+from tideglass.operators.core.arrow import (
+    group_starts,
+    in_steps,
+    pack_lists,
+    unpack_lists,
+    values,
+    with_columns,
+)
 
 # Few enough blocks for their arrays to stay in the processor's cache.
 BLOCKS_PER_STEP = 256

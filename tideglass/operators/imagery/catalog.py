@@ -40,7 +40,9 @@ def search_scenes(
         "east": F.array_max("footprint.lon"),
     }
     products = (
-        catalog.where((F.col("collection_name") == COLLECTION) & (F.col("product_type") == PRODUCT_TYPE))
+        catalog.where(
+            (F.col("collection_name") == COLLECTION) & (F.col("product_type") == PRODUCT_TYPE)
+        )
         .where((sensed > instant(as_of - timedelta(days=days_back))) & (sensed < instant(as_of)))
         .select(*_PRODUCT, "footprint")
         .dropDuplicates(["product_id"])
@@ -49,13 +51,19 @@ def search_scenes(
     # Two boxes can share many cells. Only the cell at the south-west of their overlap counts.
     once = F.col(CELL) == box_cell(F.greatest("south", "min_lat"), F.greatest("west", "min_lon"))
     matches = (
-        lookup_join(cover_boxes(products, list(envelope)), cover_boxes(areas.select("aoi_id", *BOX)), [CELL])
+        lookup_join(
+            cover_boxes(products, list(envelope)), cover_boxes(areas.select("aoi_id", *BOX)), [CELL]
+        )
         .where(once & touches_box(ring_edges("footprint")))
         .select("aoi_id", *_PRODUCT)
     )
     clearest = [F.asc_nulls_last("cloud_cover")] if least_cloudy else []
-    best = top_per_key(matches, ["aoi_id"], [*clearest, sensed.desc(), "product_id"], count, "scene_rank")
-    return best.select("aoi_id", "scene_rank", *_PRODUCT, (F.col("scene_rank") == 1).alias("selected"))
+    best = top_per_key(
+        matches, ["aoi_id"], [*clearest, sensed.desc(), "product_id"], count, "scene_rank"
+    )
+    return best.select(
+        "aoi_id", "scene_rank", *_PRODUCT, (F.col("scene_rank") == 1).alias("selected")
+    )
 
 
 def archive_members(download_blocks: DataFrame) -> DataFrame:
@@ -66,7 +74,9 @@ def archive_members(download_blocks: DataFrame) -> DataFrame:
 
 def members_of_products(members: DataFrame, products: DataFrame) -> DataFrame:
     """The members of the downloads of each area's product (``aoi_id``, ``product_name``)."""
-    wanted = products.select("aoi_id", F.concat("product_name", F.lit(".zip")).alias("archive_name"))
+    wanted = products.select(
+        "aoi_id", F.concat("product_name", F.lit(".zip")).alias("archive_name")
+    )
     return lookup_join(members, wanted, ["aoi_id", "archive_name"], "left_semi")
 
 

@@ -51,7 +51,7 @@ def changed_patches(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> DataF
 
 
 def screen_for_cloud(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFrame:
-    """Judge each changed patch again by the pixels that its blocks mark as ``clear``."""
+    """Measure each changed patch again by the pixels that its blocks mark as ``clear``."""
     clear = F.get("clear", "index")
     verdict = (
         F.when(F.col("clear_fraction") < 0.5, "obscured")
@@ -76,15 +76,21 @@ def patch_deltas(blocks: DataFrame, patch_size: int) -> DataFrame:
     row_end, col_end = row_off + (F.size("deltas") / width).cast("int"), col_off + width
     left = F.greatest("col_px", col_off)
     length = F.least(F.col("col_px") + patch_size, col_end) - left
-    rows = F.sequence(F.greatest("row_px", row_off), F.least(F.col("row_px") + patch_size, row_end) - 1)
+    rows = F.sequence(
+        F.greatest("row_px", row_off), F.least(F.col("row_px") + patch_size, row_end) - 1
+    )
 
     def line(row: Column) -> Column:
         cut = F.slice("deltas", (row - row_off) * width + left - col_off + 1, length)
         return F.struct(row.alias("row"), left.alias("col"), cut.alias("deltas"))
 
     patches = (
-        blocks.withColumn("row_px", F.explode(steps(floor_to(row_off, patch_size), row_end - 1, patch_size)))
-        .withColumn("col_px", F.explode(steps(floor_to(col_off, patch_size), col_end - 1, patch_size)))
+        blocks.withColumn(
+            "row_px", F.explode(steps(floor_to(row_off, patch_size), row_end - 1, patch_size))
+        )
+        .withColumn(
+            "col_px", F.explode(steps(floor_to(col_off, patch_size), col_end - 1, patch_size))
+        )
         .select(*PATCH, F.transform(rows, line).alias("lines"))
     )
     if BLOCK % patch_size:

@@ -12,7 +12,7 @@ FEATURES = ("mean_delta", "max_delta", "rms_delta", "changed_share")
 
 
 def labelled_examples(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFrame:
-    """Every patch with its ``label`` and a vector of ``features`` that doesn't grow with its size."""
+    """Every patch with its ``label`` and ``features``, as few for a large patch as for a small."""
     delta = F.col("delta")
     patches = patch_statistics(
         blocks,

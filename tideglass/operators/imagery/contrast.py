@@ -33,7 +33,9 @@ def shared_stretch_limits(tiles: DataFrame) -> DataFrame:
     """One stretch per area and band over all dates, so that before and after look alike."""
     keys, fractions = ["aoi_id", "band"], dict(zip(("lo", "hi"), STRETCH_PERCENTILES))
     histogram = pixel_counts(tiles, keys).groupBy(*keys, "value").agg(F.sum("count").alias("count"))
-    return histogram_quantiles(histogram, keys, "value", fractions).withColumnRenamed("count", "pixel_count")
+    return histogram_quantiles(histogram, keys, "value", fractions).withColumnRenamed(
+        "count", "pixel_count"
+    )
 
 
 def false_colour_blocks(tiles: DataFrame) -> DataFrame:
@@ -54,7 +56,9 @@ def false_colour_blocks(tiles: DataFrame) -> DataFrame:
 
 def _colour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_steps(batches, BLOCKS_PER_STEP):
-        (visible, offsets), (infrared, _) = (unpack_lists(batch.column(b)) for b in ("red", "infrared"))
+        (visible, offsets), (infrared, _) = (
+            unpack_lists(batch.column(b)) for b in ("red", "infrared")
+        )
         sizes = np.diff(offsets)
         lo, hi = (np.repeat(limit, sizes) for limit in values(batch, "lo", "hi"))
         red, green = stretch(infrared, lo, hi), stretch(visible, lo, hi)

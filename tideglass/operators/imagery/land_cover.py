@@ -19,9 +19,13 @@ _MAX_STEPS = 100
 
 
 def _points(tiles: DataFrame) -> DataFrame:
-    pixels = scene_blocks(tiles).select(*SCENE, "infrared", F.posexplode("red").alias("index", "b04"))
+    pixels = scene_blocks(tiles).select(
+        *SCENE, "infrared", F.posexplode("red").alias("index", "b04")
+    )
     points = pixels.select(*SCENE, "b04", F.col("infrared")[F.col("index")].alias("b08"))
-    return points.where(F.col("b04").between(1, MAX_REFLECTANCE) & F.col("b08").between(1, MAX_REFLECTANCE))
+    return points.where(
+        F.col("b04").between(1, MAX_REFLECTANCE) & F.col("b08").between(1, MAX_REFLECTANCE)
+    )
 
 
 def learn_centres(tiles: DataFrame, classes: int = 4) -> list[tuple[float, float]]:
@@ -56,7 +60,9 @@ def learn_centres(tiles: DataFrame, classes: int = 4) -> list[tuple[float, float
     return sorted(map(tuple, centres.tolist()), key=lambda centre: centre[::-1])
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, k: int, seed: int
+) -> tuple[float, np.ndarray]:
     """Weighted k-means from a k-means++ start: the sum of squared distances and the centres."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
@@ -68,7 +74,9 @@ def _k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tupl
         pull = weights * distances(centres).min(axis=0) + 1e-12
         centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
     for _ in range(_MAX_STEPS):
-        members = (distances(centres).argmin(axis=0) == np.arange(k)[:, None]) * weights.astype(float)
+        members = (
+            (distances(centres).argmin(axis=0) == np.arange(k)[:, None]) * weights.astype(float)
+        )
         totals = members.sum(axis=1, keepdims=True)
         moved = np.where(totals > 0, members @ points / np.maximum(totals, 1), centres)
         if np.array_equal(moved, centres):

@@ -42,7 +42,9 @@ def forward(
         maps = through(_convolve(network, name, maps))
         maps = through(pool(through(_scale(maps, maps > 0))))
     hidden = through(_dense(network, "dense1", maps))
-    logits = through(_dense(network, "dense2", through(_scale(hidden, (hidden > 0) * hidden_scale))))
+    logits = through(
+        _dense(network, "dense2", through(_scale(hidden, (hidden > 0) * hidden_scale)))
+    )
 
     def backward(error: np.ndarray) -> Network:
         error, gradients = error[:, None], {}
@@ -83,7 +85,9 @@ def _convolve(network: Network, name: str, maps: np.ndarray) -> Layer:
 
     def backward(error: np.ndarray, gradients: Network) -> np.ndarray:
         pixels = (0, 1, 2)
-        gradients[f"{name}.weight"] = np.moveaxis(np.tensordot(error, windows, (pixels, pixels)), 3, 1)
+        gradients[f"{name}.weight"] = np.moveaxis(
+            np.tensordot(error, windows, (pixels, pixels)), 3, 1
+        )
         gradients[f"{name}.bias"] = error.sum(axis=pixels)
         return np.tensordot(_windows(error), kernels[::-1, ::-1].swapaxes(2, 3), 3)
 
@@ -115,6 +119,8 @@ def _average_and_flatten(maps: np.ndarray) -> Layer:
     features = np.tensordot(maps, means, ((1, 2), (0, 1)))
 
     def backward(error: np.ndarray, _: Network) -> np.ndarray:
-        return np.moveaxis(np.tensordot(error.reshape(features.shape), means, ((2, 3), (2, 3))), 1, 3)
+        return np.moveaxis(
+            np.tensordot(error.reshape(features.shape), means, ((2, 3), (2, 3))), 1, 3
+        )
 
     return features.reshape(len(maps), -1), backward

@@ -51,6 +51,9 @@ def before_and_after(listing: DataFrame, events: DataFrame) -> DataFrame:
             *PAIR,
             F.when(dated, F.col("old_match")).otherwise(F.col("last_but_one")).alias("before_path"),
             F.when(dated, F.col("new_match")).otherwise(F.col("last")).alias("after_path"),
-            F.when(dated, "date").when(F.isnotnull("last"), "fallback").otherwise("none").alias("picked_by"),
+            F.when(dated, "date")
+            .when(F.isnotnull("last"), "fallback")
+            .otherwise("none")
+            .alias("picked_by"),
         )
     )

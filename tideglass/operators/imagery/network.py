@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tideglass.functions.times import instant
 from tideglass.operators.core.arrow import list_column, unpack_lists
 from tideglass.operators.imagery.change import PATCH, SCORE_DECIMALS
-from tideglass.operators.imagery.layers import FEATURE_SIDE, LAYER_SHAPES, Network, forward, logistic
+from tideglass.operators.imagery.layers import (
+    FEATURE_SIDE,
+    LAYER_SHAPES,
+    Network,
+    forward,
+    logistic,
+)
 from tideglass.sources.schemas import MODEL_WEIGHTS, ddl
 
 TENSORS = tuple(f"{layer}.{part}" for layer in LAYER_SHAPES for part in ("weight", "bias"))
@@ -62,7 +68,9 @@ def with_network_score(patches: DataFrame, network: Network, patch_size: int) ->
     return patches.withColumn("cnn_score", score("deltas"))
 
 
-def score_events(patches: DataFrame, network: Network, patch_size: int, detected_at: datetime) -> DataFrame:
+def score_events(
+    patches: DataFrame, network: Network, patch_size: int, detected_at: datetime
+) -> DataFrame:
     """Patches as events whose ``confidence`` weighs their mean change and network score alike."""
     ndvi_score = F.least(F.bround("mean_delta", SCORE_DECIMALS), F.lit(1.0))
     scores = {

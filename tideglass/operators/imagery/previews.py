@@ -9,16 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.pixels import CHANNELS, STRETCH_PERCENTILES
-from tideglass.operators.core.arrow import group_starts, list_column, unpack_lists, values, whole_groups, with_columns
+from tideglass.operators.core.arrow import (
+    group_starts,
+    list_column,
+    unpack_lists,
+    values,
+    whole_groups,
+    with_columns,
+)
 from tideglass.operators.imagery.blocks import stretch
 from tideglass.operators.imagery.scenes import RASTER
 
 # Top, left and values of a part of a preview.
 Part = tuple[int, int, np.ndarray]
 
+_PIXELS_PER_STEP = 1024
 _SIZES = ("height", "preview_height", "width", "preview_width")
 _KEY = "aoi_id bigint, scene_date string, band string"
-_PARTS = f"{_KEY}, {' int, '.join(_SIZES)} int, top bigint, left bigint, across bigint, sums array<double>"
+_PARTS = f"""
+    {_KEY}, height int, preview_height int, width int, preview_width int,
+    top bigint, left bigint, across bigint, sums array<double>
+"""
 _PREVIEWS = f"""
     {_KEY}, preview_height int, preview_width int,
     lo double, hi double, mean_level double, levels array<smallint>
@@ -34,7 +45,9 @@ def grey_previews(tiles: DataFrame, longest_side: int) -> DataFrame:
     longest = F.greatest("height", "width", F.lit(longest_side))
 
     def shrunk(side: str) -> Column:
-        return F.greatest((F.col(side).cast("bigint") * longest_side / longest).cast("int"), F.lit(1))
+        return F.greatest(
+            (F.col(side).cast("bigint") * longest_side / longest).cast("int"), F.lit(1)
+        )
 
     return (
         tiles.withColumns({"preview_height": shrunk("height"), "preview_width": shrunk("width")})
@@ -72,7 +85,9 @@ def _filter_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         pixels, offsets = unpack_lists(batch.column("pixels"))
         keys = zip(*(batch.column(name).to_pylist() for name in RASTER))
-        shapes = np.column_stack(values(batch, *_SIZES, "row_off", "col_off", "block_width")).tolist()
+        shapes = np.column_stack(
+            values(batch, *_SIZES, "row_off", "col_off", "block_width")
+        ).tolist()
         first_block, parts = {}, defaultdict(list)
         for index, (key, shape) in enumerate(zip(keys, shapes)):
             height, preview_height, width, preview_width, row_off, col_off, block_width = shape
@@ -104,7 +119,12 @@ def _finish_previews(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _total(size: int, shrunk: int) -> np.ndarray:
-    return _weights(size, shrunk, 0, size)[1].sum(axis=1)
+    """The sum of all weights that each preview pixel receives along one axis."""
+    total = np.zeros(shrunk)
+    for first in range(0, size, _PIXELS_PER_STEP):
+        start, weights = _weights(size, shrunk, first, min(_PIXELS_PER_STEP, size - first))
+        total[start : start + len(weights)] += weights.sum(axis=1)
+    return total
 
 
 def _stretch(image: np.ndarray) -> tuple[float, float, np.ndarray]:

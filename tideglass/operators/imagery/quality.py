@@ -91,7 +91,7 @@ def _histograms(pixels: DataFrame) -> DataFrame:
 
 
 def patch_crops(events: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Each event's patch before and after as a stretched grey image: one row of ``levels`` a row."""
+    """Each event's patch before and after as a stretched grey image, in rows of ``levels``."""
     windows = materialize(event_windows(events, tiles))
     pixels = _window_pixels(windows, tiles)
     line = F.sort_array(F.collect_list(F.struct("crop_col", display_level("value").alias("level"))))

@@ -84,7 +84,9 @@ def _fragments(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     return with_columns(batch.select(PAIR).take(block[starts]), **figures)
 
 
-def _label_within_blocks(blocks: int, block: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarray:
+def _label_within_blocks(
+    blocks: int, block: np.ndarray, row: np.ndarray, col: np.ndarray
+) -> np.ndarray:
     # Blocks are laid below one another with an empty margin, so no neighbour lies in another.
     pitch = BLOCK + 2
     place = (block * pitch + row) * pitch + col
@@ -95,7 +97,9 @@ def _label_within_blocks(blocks: int, block: np.ndarray, row: np.ndarray, col: n
     return least_connected(len(place), np.nonzero(linked)[0], neighbours[linked])
 
 
-def _border_corners(count: int, fragment: np.ndarray, row: np.ndarray, col: np.ndarray) -> pa.ListArray:
+def _border_corners(
+    count: int, fragment: np.ndarray, row: np.ndarray, col: np.ndarray
+) -> pa.ListArray:
     """Per fragment, the distinct corners of its pixels that lie on the border of its block."""
     rows, cols = row[:, None] + [0, 0, 1, 1], col[:, None] + [0, 1, 0, 1]
     on_border = (rows % BLOCK == 0) | (cols % BLOCK == 0)

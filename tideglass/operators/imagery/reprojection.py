@@ -46,7 +46,9 @@ def utm(lat: np.ndarray, lon: np.ndarray, epsg: np.ndarray) -> tuple[np.ndarray,
     )
     sine, east = np.sin(np.radians(lat)), np.radians(lon - (epsg % 100 * 6 - 183))
     conformal = np.sinh(np.arctanh(sine) - eccentricity * np.arctanh(eccentricity * sine))
-    sphere = np.arctan2(conformal, np.cos(east)) + 1j * np.arctanh(np.sin(east) / np.hypot(1, conformal))
+    sphere = (
+        np.arctan2(conformal, np.cos(east)) + 1j * np.arctanh(np.sin(east) / np.hypot(1, conformal))
+    )
     plane = radius * (sphere + sum(a * np.sin(2 * j * sphere) for j, a in enumerate(alphas, 1)))
     return plane.imag + _FALSE_EASTING_M, plane.real + (epsg // 100 == 327) * _FALSE_NORTHING_M
 
@@ -58,7 +60,10 @@ def plan_grids(bands: DataFrame, areas: DataFrame) -> DataFrame:
         return F.greatest(F.ceil((F.col(high) - F.col(low)) / F.col("step")), F.lit(1)).cast("int")
 
     source = {name: f"source_{name}" for name in ("x0", "y0", "height", "width")}
-    size = {"height": pixels_across("min_lat", "max_lat"), "width": pixels_across("min_lon", "max_lon")}
+    size = {
+        "height": pixels_across("min_lat", "max_lat"),
+        "width": pixels_across("min_lon", "max_lon"),
+    }
     return materialize(
         bands.withColumnsRenamed(source)
         .drop("archive_name", "member_name")

@@ -19,7 +19,10 @@ def rasters(tiles: DataFrame) -> DataFrame:
 
 
 def scenes(tiles: DataFrame) -> DataFrame:
-    """One row per scene. Its ``grid`` is the red band's, or null unless both bands match in size."""
+    """One row per scene. Its ``grid`` is the red band's, or null if the scene isn't complete.
+
+    A complete scene has a red and a near-infrared raster of equal size.
+    """
     red, infrared = (
         F.max(F.when(F.col("band") == band, F.struct(*GRID))) for band in (RED, NEAR_INFRARED)
     )
@@ -39,7 +42,9 @@ def latest_pairs(tiles: DataFrame, date_pair: tuple[str, str] | None = None) ->
     ``status`` is 'too_few', 'incomplete', 'needs_alignment' or 'ready'.
     """
     chosen = F.col("scene_date").isin(*date_pair) if date_pair else F.lit(True)
-    listed = F.sort_array(F.collect_list(F.when(chosen, F.struct("scene_date", "grid")))).alias("scenes")
+    listed = F.sort_array(
+        F.collect_list(F.when(chosen, F.struct("scene_date", "grid")))
+    ).alias("scenes")
     enough = F.size("scenes") >= 2
     old, new = (F.when(enough, F.try_element_at("scenes", F.lit(place))) for place in (-2, -1))
     status = (

@@ -41,17 +41,21 @@ def untrained_network(seed: int = 0) -> Network:
 def train_network(
     examples: DataFrame, count: int, patch_size: int, schedule: Schedule = Schedule()
 ) -> tuple[Network, list[float]]:
-    """Learn from ``count`` stored patches with ``deltas`` and a ``label``; also give each epoch's loss.
+    """A network learned from ``count`` patches (``deltas``, ``label``), and each epoch's loss.
 
     In an epoch every task trains a copy on its own share of the patches, and the copies are then
     averaged. That takes one job per epoch instead of one per step.
     """
     spark = examples.sparkSession
-    tasks = min(shuffle_partitions(spark), 1 + count // (schedule.batch_size * _LEAST_STEPS_PER_TASK))
+    tasks = min(
+        shuffle_partitions(spark), 1 + count // (schedule.batch_size * _LEAST_STEPS_PER_TASK)
+    )
     network, losses = untrained_network(schedule.seed), []
     for epoch in range(schedule.epochs if count else 0):
         place = F.xxhash64(*PATCH, F.lit(schedule.seed), F.lit(epoch))
-        shares = examples.repartition(tasks, place).sortWithinPartitions(place).select("deltas", "label")
+        shares = (
+            examples.repartition(tasks, place).sortWithinPartitions(place).select("deltas", "label")
+        )
         totals = _train_copies(shares, network, patch_size, schedule, epoch) / count
         network = _unflatten(totals[:-1], network)
         losses.append(float(totals[-1]))
@@ -65,7 +69,9 @@ def _train_copies(
     shared = shares.sparkSession.sparkContext.broadcast(network)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _adam(shared.value, in_steps(batches, schedule.batch_size), patch_size, schedule, epoch)
+        totals = _adam(
+            shared.value, in_steps(batches, schedule.batch_size), patch_size, schedule, epoch
+        )
         parts = list_column(np.array_split(totals, _SUMMED_IN_PARTS))
         yield pa.record_batch({"part": np.arange(_SUMMED_IN_PARTS), "totals": parts})
 
@@ -81,11 +87,17 @@ def _train_copies(
 
 
 def _adam(
-    start: Network, batches: Iterator[pa.RecordBatch], patch_size: int, schedule: Schedule, epoch: int
+    start: Network,
+    batches: Iterator[pa.RecordBatch],
+    patch_size: int,
+    schedule: Schedule,
+    epoch: int,
 ) -> np.ndarray:
+    """One pass of Adam (Kingma and Ba) with its usual decay rates, minimizing cross-entropy."""
     random = np.random.default_rng([schedule.seed, epoch])
     weights = np.concatenate(list(start.values()), axis=None, dtype=np.float32)
-    network, mean, square = _unflatten(weights, start), np.zeros_like(weights), np.zeros_like(weights)
+    network = _unflatten(weights, start)
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
     seen, loss = 0, 0.0
     for step, batch in enumerate(batches, 1):
         (labels,) = values(batch, "label")
@@ -99,7 +111,8 @@ def _adam(
         square += 0.001 * (gradient * gradient - square)
         rate = schedule.learning_rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         weights -= rate * mean / (np.sqrt(square) + 1e-8)
-        seen, loss = seen + len(labels), loss + float((np.logaddexp(0, logits) - labels * logits).sum())
+        seen += len(labels)
+        loss += float((np.logaddexp(0, logits) - labels * logits).sum())
     return np.append(weights.astype(np.float64) * seen, loss)
 
 

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideglass.functions.pixels import NEAR_INFRARED, RED, ndvi
-from tideglass.functions.polygons import ring_edges
+from tideglass.functions.pixels import BLOCK, NEAR_INFRARED, RED, ndvi
+from tideglass.functions.polygons import edges_between, ring_edges
 from tideglass.operators.core.arrow import group_starts, in_steps, pack_lists, values, with_columns
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.quantiles import exact_percentiles
@@ -17,6 +17,7 @@ from tideglass.operators.imagery.blocks import BLOCKS_PER_STEP, SIDE, stack_bloc
 from tideglass.operators.imagery.scenes import SCENE, scenes
 
 _BINS_PER_UNIT = 128
+_BINNED = "aoi_id bigint, scene_date string, bin bigint, total double, values array<double>"
 
 
 def scene_blocks(tiles: DataFrame) -> DataFrame:
@@ -26,7 +27,9 @@ def scene_blocks(tiles: DataFrame) -> DataFrame:
     """
     keys = [*SCENE, "height", "width", "row_off", "col_off"]
     red = tiles.where(F.col("band") == RED).withColumnRenamed("pixels", "red").drop("band")
-    infrared = tiles.where(F.col("band") == NEAR_INFRARED).select(*keys, F.col("pixels").alias("infrared"))
+    infrared = tiles.where(F.col("band") == NEAR_INFRARED).select(
+        *keys, F.col("pixels").alias("infrared")
+    )
     return red.join(infrared.hint("merge"), keys)
 
 
@@ -46,13 +49,16 @@ def ndvi_blocks(tiles: DataFrame) -> DataFrame:
 def ndvi_series(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     """Per complete scene, the NDVI of the pixels with data strictly inside the area's polygon."""
     outlines = areas.select("aoi_id", ring_edges("geom").alias("edges"))
+    north, south = (F.col("y0") - (F.col("row_off") + rows) * F.col("dy") for rows in (0, BLOCK))
     binned = materialize(
-        lookup_join(scene_blocks(tiles), outlines, ["aoi_id"]).mapInArrow(
-            _bin_inside, "aoi_id bigint, scene_date string, bin bigint, total double, values array<double>"
-        )
+        lookup_join(scene_blocks(tiles), outlines, ["aoi_id"])
+        .withColumn("edges", edges_between("edges", south, north))
+        .mapInArrow(_bin_inside, _BINNED)
     )
     count = F.sum(F.size("values"))
-    means = binned.groupBy(*SCENE).agg(count.alias("count"), (F.sum("total") / count).alias("mean_ndvi"))
+    means = binned.groupBy(*SCENE).agg(
+        count.alias("count"), (F.sum("total") / count).alias("mean_ndvi")
+    )
     before = F.lag("mean_ndvi").over(Window.partitionBy("aoi_id").orderBy("scene_date"))
     return (
         scenes(tiles)

@@ -94,7 +94,9 @@ def rank_unusual(pings: DataFrame, cell_km: float = 5.0) -> DataFrame:
     speed, share = F.col("speed"), F.col("pings")
     visits = materialize(
         pings.where(valid_position())
-        .groupBy("mmsi", sphere_cell("latitude", "longitude", cell_km / KM_PER_DEGREE).alias("cell"))
+        .groupBy(
+            "mmsi", sphere_cell("latitude", "longitude", cell_km / KM_PER_DEGREE).alias("cell")
+        )
         .agg(
             F.count("*").alias("pings"),
             F.avg(_reading("speed_knots", SPEED_NOT_AVAILABLE)).alias("speed"),

@@ -1,7 +1,6 @@
 """Craft that are close to each other: encounters, anchorages and overflights."""
 
 import math
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.spatial import least_distance_km, radius_join
 from tideglass.operators.core.staging import materialize
 from tideglass.operators.tracks.positions import latest_pings
-from tideglass.settings import EncounterRule
+from tideglass.settings import EncounterRule, OverflightRule
 
 _AS_CENTRE = {"latitude": "lat", "longitude": "lon"}
 _AS_POINT = {"lat": "latitude", "lon": "longitude"}
@@ -91,7 +90,9 @@ def anchorages(pings: DataFrame, radius_km: float = 1.5, min_neighbours: int = 4
 
     # A stop that isn't core has fewer than min_neighbours matches here.
     reachable = radius_join(
-        cores.withColumnsRenamed({"point_id": "core_id", **_AS_POINT}), stops.where(~is_core), radius_km
+        cores.withColumnsRenamed({"point_id": "core_id", **_AS_POINT}),
+        stops.where(~is_core),
+        radius_km,
     )
     borders = reachable.groupBy("point_id").agg(
         F.min_by("label", F.struct("distance_km", "core_id")).alias("label")
@@ -118,35 +119,36 @@ def anchorages(pings: DataFrame, radius_km: float = 1.5, min_neighbours: int = 4
 
 
 def _clique(radius_km: float) -> Column:
-    """Number of the cube around a position, in a lattice whose diagonal is just under the radius."""
+    """Number of a position's cube in a lattice whose diagonal is just under the radius."""
     side = 0.999 * chord(radius_km) / math.sqrt(3)
     across = math.floor(2 / side) + 1
     x, y, z = (F.floor((axis + 1) / side) for axis in unit_vector("lat", "lon"))
     return (x * across + y) * across + z
 
 
-def close_in_time(
-    points: DataFrame,
-    centres: DataFrame,
-    radius_km: float,
-    times: Sequence[str],
-    max_apart: timedelta,
+def overflights(
+    aircraft_pings: DataFrame, vessel_pings: DataFrame, rule: OverflightRule = OverflightRule()
 ) -> DataFrame:
-    """Points and centres that are close in space and in their two ``times`` (point's, centre's).
+    """Every low aircraft ping with the vessel pings that are close to it in space and time.
 
-    ``seconds_apart`` is the centre's time minus the point's.
+    ``seconds_apart`` is the aircraft's time minus the vessel's. Pings meet only within their own
+    cells and time slots.
     """
-    point_time, centre_time = map(F.col, times)
-    width, margin = 2 * max_apart, F.lit(max_apart)
-    slots = F.sequence(slot(centre_time - margin, width), slot(centre_time + margin, width))
-    return (
-        radius_join(
-            points.withColumn("_slot", slot(point_time, width)),
-            centres.withColumn("_slot", F.explode(slots)),
-            radius_km,
-            ["_slot"],
+    width, margin = 2 * rule.max_apart, F.lit(rule.max_apart)
+    overhead = F.col("overhead_at")
+    aircraft = (
+        aircraft_pings.where(valid_position() & (F.col("altitude_m") <= rule.max_altitude_m))
+        .withColumnsRenamed({"id": "aircraft_ping_id", "received_at": "overhead_at", **_AS_CENTRE})
+        .withColumn(
+            "slot",
+            F.explode(F.sequence(slot(overhead - margin, width), slot(overhead + margin, width))),
         )
-        .withColumn("seconds_apart", elapsed(point_time, centre_time, SECOND))
-        .where(F.abs("seconds_apart") <= max_apart.total_seconds())
-        .drop("_slot")
+    )
+    vessels = vessel_pings.withColumnRenamed("id", "vessel_ping_id").withColumn(
+        "slot", slot("received_at", width)
+    )
+    return (
+        radius_join(vessels, aircraft, rule.max_distance_km, ["slot"])
+        .withColumn("seconds_apart", elapsed("received_at", overhead, SECOND))
+        .where(F.abs("seconds_apart") <= rule.max_apart.total_seconds())
     )

@@ -53,7 +53,9 @@ def track_paths(pings: DataFrame, legs_per_piece: int = 200) -> DataFrame:
     )
 
 
-def playback_frames(pings: DataFrame, frame_minutes: int = 10, max_gap_minutes: int = 30) -> DataFrame:
+def playback_frames(
+    pings: DataFrame, frame_minutes: int = 10, max_gap_minutes: int = 30
+) -> DataFrame:
     """Each vessel's position on a common clock, interpolated across short gaps only.
 
     Only the first and last ping between two frames matter, so they are picked out before any

@@ -115,15 +115,21 @@ def name_history(pings: DataFrame) -> DataFrame:
     }
     periods = runs(named, ["mmsi"], "vessel_name", _differs, measures)
     return with_other_run(periods, ["mmsi"], 1, "valid_from", "valid_to").select(
-        "mmsi", F.col("run_no").alias("version_no"), "vessel_name", "valid_from", "valid_to", "pings"
+        "mmsi",
+        F.col("run_no").alias("version_no"),
+        "vessel_name",
+        "valid_from",
+        "valid_to",
+        "pings",
     )
 
 
 def area_visits(pings: DataFrame, areas: DataFrame) -> DataFrame:
-    """Every stay of a vessel in an area's polygon. Only a ping outside ends one; silence doesn't."""
+    """Every stay of a vessel in an area's polygon. A ping outside ends one; silence doesn't."""
     ordered = in_order(with_slices(pings.where(valid_position()), "mmsi"), "mmsi", ["received_at"])
     inside = polygon_join(
-        ordered.select("mmsi", SLICE, *PING_ORDER, "latitude", "longitude", "ping_no", "next"), areas
+        ordered.select("mmsi", SLICE, *PING_ORDER, "latitude", "longitude", "ping_no", "next"),
+        areas,
     )
     measures = {
         "entered_at": (F.min, "received_at"),
@@ -146,23 +152,29 @@ def area_visits(pings: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def motion_states(pings: DataFrame) -> DataFrame:
-    """The pings with a real speed, reduced to their ``state``: 'moving' or 'docked'."""
-    state = F.when(is_moving(), "moving").otherwise("docked")
+    """The pings with a real speed, reduced to whether the vessel is ``moving``."""
     known = F.col("speed_knots") != SPEED_NOT_AVAILABLE
-    return pings.where(known).select("id", "mmsi", "received_at", state.alias("state"))
+    return pings.where(known).select("mmsi", "id", "received_at", is_moving().alias("moving"))
 
 
-def state_periods(states: DataFrame) -> DataFrame:
+def motion_periods(states: DataFrame) -> DataFrame:
     """The first ping of each unbroken run of :func:`motion_states`.
 
     ``previous_since`` is when the run before it began, and null for a vessel's first run.
     """
-    measures = {"head": (F.min, F.struct(*PING_ORDER, "state"))}
-    periods = runs(with_slices(states, "mmsi"), ["mmsi"], "state", _differs, measures)
+    measures = {"head": (F.min, F.struct(*PING_ORDER, "moving"))}
+    periods = runs(with_slices(states, "mmsi"), ["mmsi"], "moving", _differs, measures)
     return with_other_run(periods, ["mmsi"], -1, "head.received_at", "previous_since").select(
-        "head.id",
+        "mmsi", "head.*", "previous_since"
+    )
+
+
+def state_changes_of(periods: DataFrame) -> DataFrame:
+    """The moments in :func:`motion_periods` at which a vessel got under way or came to a stop."""
+    return periods.where(F.isnotnull("previous_since")).select(
+        "id",
         "mmsi",
-        F.col("head.received_at").alias("changed_at"),
-        F.col("head.state").alias("new_state"),
+        F.col("received_at").alias("changed_at"),
+        F.when(F.col("moving"), "moving").otherwise("docked").alias("new_state"),
         "previous_since",
     )

@@ -10,8 +10,7 @@ from tideglass.operators.core.ranking import last_per_key
 from tideglass.operators.core.sequences import PING_ORDER
 from tideglass.operators.core.spatial import radius_join
 from tideglass.settings import View
-
-RECEIVED_DATE = "received_date"
+from tideglass.sources.schemas import RECEIVED_DATE
 
 VESSEL_FIELDS = (
     "mmsi",

@@ -60,7 +60,9 @@ def anomaly_event_load(
         loaded = warehouse.add(loading.unseen_events(accepted(parsed), warehouse.read()), version)
         store(rejected(parsed), f"{version}/rejects")
         sums = {name: F.sum(name) for name in ("loaded", "skipped", "rejected")}
-        _, totals = store_with_totals(loading.load_counts(parsed, loaded), f"{version}/counts", **sums)
+        _, totals = store_with_totals(
+            loading.load_counts(parsed, loaded), f"{version}/counts", **sums
+        )
     log.info("Loaded %d events, skipped %d and rejected %d; see %s", *totals.values(), version)
     return loaded.select(*EVENT_COLUMNS)
 
@@ -95,7 +97,9 @@ def rescored_event_merge(
     """Merge event files into a table with one row per patch, which holds its newest scores."""
 
     def newest(rows: DataFrame, *tie_break: str) -> DataFrame:
-        return last_per_key(accepted(rows), PATCH_KEY, ["detected_at", *tie_break]).select(*EVENT_COLUMNS)
+        return last_per_key(
+            accepted(rows), PATCH_KEY, ["detected_at", *tie_break]
+        ).select(*EVENT_COLUMNS)
 
     keyless = F.array_contains(F.array(*map(F.isnull, PATCH_KEY)), True)
     initial = reject(_initial_events(spark, data_dir), {"null_in_key": keyless})
@@ -103,6 +107,9 @@ def rescored_event_merge(
     table = Versions(spark, output_folder(spark, table_dir, "patch_scores"))
     stored = table.latest_or_start(as_kept(newest(initial, "id")))
     with table.publishing() as version:
-        store(rejected(parsed).unionByName(rejected(initial), allowMissingColumns=True), f"{version}/rejects")
+        store(
+            rejected(parsed).unionByName(rejected(initial), allowMissingColumns=True),
+            f"{version}/rejects",
+        )
         merged = merge_newer(stored, newest(parsed, *FILE_ORDER), PATCH_KEY, "detected_at")
         return store(merged, f"{version}/{ROWS}")

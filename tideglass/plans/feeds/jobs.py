@@ -13,7 +13,9 @@ from tideglass.sources.topics import TopicSource
 from tideglass.streaming import ingest
 
 
-def _targets(spark: SparkSession, name: str, target: str | None, rejects: str | None) -> tuple[str, str]:
+def _targets(
+    spark: SparkSession, name: str, target: str | None, rejects: str | None
+) -> tuple[str, str]:
     target = output_folder(spark, target, name).rstrip("/")
     return target, rejects or f"{target}_rejects"
 

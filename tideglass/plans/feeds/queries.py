@@ -19,7 +19,9 @@ def adsb_state_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return adsb.state_vectors(read_table(spark, data_dir, "feed_messages"))
 
 
-def ais_message_outcomes(spark: SparkSession, data_dir: str, reject_dir: str | None = None) -> DataFrame:
+def ais_message_outcomes(
+    spark: SparkSession, data_dir: str, reject_dir: str | None = None
+) -> DataFrame:
     """Account for every vessel message by hour, and write the dropped ones to a reject table."""
     outcomes = materialize(ais.message_outcomes(read_table(spark, data_dir, "feed_messages")))
     dropped = outcomes.where(F.col("outcome") != "ok")
@@ -27,7 +29,9 @@ def ais_message_outcomes(spark: SparkSession, data_dir: str, reject_dir: str | N
     return ais.hourly_outcomes(outcomes)
 
 
-def ais_reporting_delay(spark: SparkSession, data_dir: str, late_seconds: float = 60.0) -> DataFrame:
+def ais_reporting_delay(
+    spark: SparkSession, data_dir: str, late_seconds: float = 60.0
+) -> DataFrame:
     """Per hour, how late vessel messages arrive against their own timestamps."""
     return ais.reporting_delay(read_table(spark, data_dir, "feed_messages"), late_seconds)
 

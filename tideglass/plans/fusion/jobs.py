@@ -44,6 +44,11 @@ def dashboard_refresh(
             write("vessels", vessels.where(valid_position())),
             write("aircraft", aircraft.where(valid_position())),
         )
-        correlated = correlation.correlate(placement.place_events(events, areas), assets, view.radius_km)
-        shown = write("correlated_events", correlation.rank_in_area(correlation.filter_events(correlated, wanted)))
+        correlated = correlation.correlate(
+            placement.place_events(events, areas), assets, view.radius_km
+        )
+        shown = write(
+            "correlated_events",
+            correlation.rank_in_area(correlation.filter_events(correlated, wanted)),
+        )
         return write("headlines", area_headlines(areas, assets, shown, events))

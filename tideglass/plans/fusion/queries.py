@@ -23,7 +23,9 @@ def _assets(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
 
 
 def _correlated(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
-    return correlation.correlate(_placed(spark, data_dir), _assets(spark, data_dir, view), view.radius_km)
+    return correlation.correlate(
+        _placed(spark, data_dir), _assets(spark, data_dir, view), view.radius_km
+    )
 
 
 def correlated_events(spark: SparkSession, data_dir: str, view: View = View()) -> DataFrame:
@@ -69,7 +71,9 @@ def analyst_assessments(spark: SparkSession, data_dir: str, view: View = View())
 
 def anomaly_nearby_assets(spark: SparkSession, data_dir: str, view: View = View()) -> DataFrame:
     """For every event, all current vessels and aircraft within the radius, nearest first."""
-    return correlation.nearby_assets(_placed(spark, data_dir), _assets(spark, data_dir, view), view.radius_km)
+    return correlation.nearby_assets(
+        _placed(spark, data_dir), _assets(spark, data_dir, view), view.radius_km
+    )
 
 
 def anomaly_nearest_vessels(
@@ -89,10 +93,15 @@ def anomaly_activity_window(
 
 
 def priority_by_radius(
-    spark: SparkSession, data_dir: str, view: View = View(), radii_km: tuple[int, ...] = (5, 20, 50, 200)
+    spark: SparkSession,
+    data_dir: str,
+    view: View = View(),
+    radii_km: tuple[int, ...] = (5, 20, 50, 200),
 ) -> DataFrame:
     """How each area's event priorities shift as the correlation radius grows."""
-    return correlation.priorities_by_radius(_placed(spark, data_dir), _assets(spark, data_dir, view), radii_km)
+    return correlation.priorities_by_radius(
+        _placed(spark, data_dir), _assets(spark, data_dir, view), radii_km
+    )
 
 
 def correlated_vessels(
@@ -108,13 +117,17 @@ def vessel_map_layer(
     spark: SparkSession, data_dir: str, view: View = View(), min_confidence: float = 0.0
 ) -> DataFrame:
     """The current vessels with display values, a speed band and an alert flag."""
-    vessels = materialize(fleet.vessels_with_status(read_table(spark, data_dir, "vessel_tracks"), view))
+    vessels = materialize(
+        fleet.vessels_with_status(read_table(spark, data_dir, "vessel_tracks"), view)
+    )
     events = _placed(spark, data_dir).where(F.col("confidence") >= min_confidence)
-    return fleet.vessel_markers(vessels, correlation.vessels_near_events(events, vessels, view.radius_km))
+    return fleet.vessel_markers(
+        vessels, correlation.vessels_near_events(events, vessels, view.radius_km)
+    )
 
 
 def anomaly_map_layer(spark: SparkSession, data_dir: str, radius_km: float = 20.0) -> DataFrame:
-    """Every event with its stable id, display dates, correlation ring and, if known, true centre."""
+    """Every event with its stable id, display dates, search ring and, if known, true centre."""
     grids = rasters(read_table(spark, data_dir, "band_tiles"))
     return placement.event_markers(_placed(spark, data_dir), grids, radius_km)
 

@@ -10,8 +10,8 @@ from tideglass.operators.core.staging import materialize_with_totals
 from tideglass.operators.imagery import alignment, change, scenes
 from tideglass.session import output_folder
 from tideglass.settings import ChangeRule
-from tideglass.sources.archive import read_tiles
 from tideglass.sources.folders import ROWS, Folder, Versions, store
+from tideglass.sources.tables import read_tiles
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,9 @@ def change_detection_backfill(
     waves = Versions(spark, f"{folder}/_waves")
     tiles = read_tiles(spark, data_dir, archive_dir)
     pending, totals = materialize_with_totals(
-        scenes.successive_pairs(tiles).join(waves.read_all(ROWS, _PAIRS), list(scenes.PAIR), "left_anti"),
+        scenes.successive_pairs(tiles).join(
+            waves.read_all(ROWS, _PAIRS), list(scenes.PAIR), "left_anti"
+        ),
         pixels=F.sum(F.col("old.height").cast("bigint") * F.col("old.width")),
     )
 

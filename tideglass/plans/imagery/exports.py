@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideglass.operators.imagery import contrast, previews
 from tideglass.session import output_folder
-from tideglass.sources.archive import read_tiles
 from tideglass.sources.folders import Versions
 from tideglass.sources.geotiff import export_geotiffs
-from tideglass.sources.tables import read_table
+from tideglass.sources.tables import read_table, read_tiles
 
 
 def raster_previews(
@@ -19,11 +18,16 @@ def raster_previews(
 ) -> DataFrame:
     """Write a grey preview of every raster. Full-size scenes call for a ``longest_side`` of 900."""
     images = previews.grey_previews(read_tiles(spark, data_dir, archive_dir), longest_side)
-    return Versions(spark, output_folder(spark, output_dir, "previews")).replace(images).drop("levels")
+    return (
+        Versions(spark, output_folder(spark, output_dir, "previews")).replace(images).drop("levels")
+    )
 
 
 def false_colour_composites(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Write every complete scene as a false-colour image in blocks, and summarize each."""
     blocks = contrast.false_colour_blocks(read_tiles(spark, data_dir, archive_dir))

@@ -13,10 +13,10 @@ from tideglass.operators.core.staging import materialize
 from tideglass.operators.imagery import alignment, catalog, change, network, reprojection, scenes
 from tideglass.session import output_folder
 from tideglass.settings import DEFAULT_AS_OF, ChangeRule
-from tideglass.sources.archive import TileArchive, inventory, read_tiles
+from tideglass.sources.archive import TileArchive, inventory
 from tideglass.sources.event_files import write_event_files
 from tideglass.sources.folders import Versions, report
-from tideglass.sources.tables import read_table, read_tables
+from tideglass.sources.tables import read_table, read_tables, read_tiles
 
 
 def scoring_network(spark: SparkSession, network_dir: str | None, data_dir: str) -> network.Network:
@@ -34,10 +34,15 @@ def scene_search(
     days_back: float = 30.0,
     least_cloudy: bool = False,
 ) -> DataFrame:
-    """Find each area's five newest products; write the ones ``to_fetch`` and the ``unmatched`` areas."""
+    """Find each area's five newest products and select the first.
+
+    The selected ones are written to ``to_fetch``, and the areas without any to ``unmatched``.
+    """
     products, areas = read_tables(spark, data_dir, "scene_catalog", "aoi")
     folder = output_folder(spark, output_dir, "scene_search")
-    found = materialize(catalog.search_scenes(products, areas, as_of, days_back, least_cloudy=least_cloudy))
+    found = materialize(
+        catalog.search_scenes(products, areas, as_of, days_back, least_cloudy=least_cloudy)
+    )
     Versions(spark, f"{folder}/to_fetch").replace(found.where("selected"))
     unmatched = areas.select("aoi_id", "aoi_name").join(found, "aoi_id", "left_anti")
     report(unmatched, f"{folder}/unmatched", "Areas without a matching product")
@@ -45,7 +50,10 @@ def scene_search(
 
 
 def scene_band_processing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Reproject and clip the two bands of each area's newest download into a tile archive.
 
@@ -54,15 +62,28 @@ def scene_band_processing(
     blocks, areas = read_tables(spark, data_dir, "download_blocks", "aoi")
     folder = output_folder(spark, output_dir, "processed")
     members = catalog.archive_members(blocks)
-    waiting = areas.select("aoi_id", "aoi_name").join(members.select("aoi_id").distinct(), "aoi_id", "left_anti")
+    waiting = areas.select("aoi_id", "aoi_name").join(
+        members.select("aoi_id").distinct(), "aoi_id", "left_anti"
+    )
     report(waiting, f"{folder}/without_download", "Areas without a download")
 
     grids = reprojection.plan_grids(catalog.band_members(members), areas)
     archive = TileArchive(spark, f"{folder}/rasters")
     archive.upload(reprojection.reproject(blocks, grids, as_of))
     moments = reprojection.raster_moments(archive.read_last_upload())
-    described = ["aoi_id", "band", "scene_date", "download_id", "member_no", "height", "width", "step"]
-    return grids.join(moments, list(scenes.RASTER)).select(*described, "mean_value", "mean_row", "mean_col")
+    described = [
+        "aoi_id",
+        "band",
+        "scene_date",
+        "download_id",
+        "member_no",
+        "height",
+        "width",
+        "step",
+    ]
+    return grids.join(moments, list(scenes.RASTER)).select(
+        *described, "mean_value", "mean_row", "mean_col"
+    )
 
 
 def upload_tiles(
@@ -74,7 +95,9 @@ def upload_tiles(
     return TileArchive(spark, archive_dir).upload(known, scene_date)
 
 
-def tile_archive_upload(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+def tile_archive_upload(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """Fill an archive, refresh its newest date, and list what it then holds."""
     tiles, areas = read_tables(spark, data_dir, "band_tiles", "aoi")
     archive_dir = output_folder(spark, archive_dir, "tile_archive")
@@ -93,7 +116,9 @@ def ndvi_change_detection(
     """Flag the patches whose vegetation index changed, and report the areas that were skipped."""
     tiles = read_tiles(spark, data_dir, archive_dir)
     pairs = materialize(scenes.latest_pairs(tiles, rule.date_pair))
-    report(scenes.skipped(pairs), output_folder(spark, report_dir, "skipped_areas"), "Skipped areas")
+    report(
+        scenes.skipped(pairs), output_folder(spark, report_dir, "skipped_areas"), "Skipped areas"
+    )
     return change.changed_patches(alignment.compare_scenes(tiles, scenes.comparable(pairs)), rule)
 
 

@@ -39,7 +39,9 @@ def raster_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def before_after_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raster files to show before and after each compared pair of dates."""
-    return listing.before_and_after(*read_tables(spark, data_dir, "imagery_files", "anomaly_events"))
+    return listing.before_and_after(
+        *read_tables(spark, data_dir, "imagery_files", "anomaly_events")
+    )
 
 
 def scene_date_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +63,14 @@ def aoi_ndvi_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def ndvi_grid_alignment(
     spark: SparkSession, data_dir: str, date_pair: tuple[str, str] | None = None
 ) -> DataFrame:
-    """The newer vegetation index resampled onto the older scene's grid, where their sizes differ."""
+    """The newer vegetation index resampled onto the older grid, where the sizes differ."""
     tiles = _tiles(spark, data_dir)
     return alignment.aligned_ndvi(tiles, scenes.comparable(scenes.latest_pairs(tiles, date_pair)))
 
 
-def cloud_screened_change(spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()) -> DataFrame:
+def cloud_screened_change(
+    spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()
+) -> DataFrame:
     """Whether each changed patch is real change, or flagged only for cloud or missing data."""
     tiles = _tiles(spark, data_dir)
     equal = scenes.latest_pairs(tiles, rule.date_pair).where(F.col("status") == "ready")
@@ -74,18 +78,26 @@ def cloud_screened_change(spark: SparkSession, data_dir: str, rule: ChangeRule =
     return change.screen_for_cloud(blocks, rule)
 
 
-def change_regions(spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()) -> DataFrame:
+def change_regions(
+    spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()
+) -> DataFrame:
     """Connected regions of changed pixels, across patch and block borders."""
     blocks = alignment.latest_deltas(_tiles(spark, data_dir), rule.date_pair)
     return regions.changed_regions(blocks, rule.threshold)
 
 
-def patch_training_set(spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()) -> DataFrame:
+def patch_training_set(
+    spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()
+) -> DataFrame:
     """The labelled change patches that a classifier trains on, with their class sizes."""
-    return change.training_set(alignment.latest_deltas(_tiles(spark, data_dir), rule.date_pair), rule)
+    return change.training_set(
+        alignment.latest_deltas(_tiles(spark, data_dir), rule.date_pair), rule
+    )
 
 
-def patch_network_scores(spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()) -> DataFrame:
+def patch_network_scores(
+    spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()
+) -> DataFrame:
     """The stored network's score for every patch, flagged or not."""
     tiles, weights = read_tables(spark, data_dir, "band_tiles", "model_weights")
     patches = change.patch_deltas(alignment.latest_deltas(tiles, rule.date_pair), rule.patch_size)
@@ -94,7 +106,7 @@ def patch_network_scores(spark: SparkSession, data_dir: str, rule: ChangeRule =
 
 
 def patch_quality_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's patch, before and after, checked for missing data, cloud and the raster's edge."""
+    """Each event's patch, before and after, checked for no data, cloud and the raster's edge."""
     return quality.patch_quality(*read_tables(spark, data_dir, "anomaly_events", "band_tiles"))
 
 

@@ -11,8 +11,8 @@ from tideglass.operators.imagery import alignment, change, classifier, network
 from tideglass.operators.imagery.training import Schedule, train_network
 from tideglass.session import output_folder
 from tideglass.settings import ChangeRule
-from tideglass.sources.archive import read_tiles
 from tideglass.sources.folders import Versions
+from tideglass.sources.tables import read_tiles
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,9 @@ def patch_network_training(
     """
     blocks = alignment.latest_deltas(read_tiles(spark, data_dir, archive_dir), rule.date_pair)
     patches = change.patch_deltas(blocks, rule.patch_size)
-    examples, count = _stored_with_count(patches.select(*change.PATCH, change.label(rule), "deltas"))
+    examples, count = _stored_with_count(
+        patches.select(*change.PATCH, change.label(rule), "deltas")
+    )
 
     trained, losses = train_network(examples, count, rule.patch_size, schedule)
     _log_losses(losses)

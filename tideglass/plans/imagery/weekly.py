@@ -81,7 +81,9 @@ class WeeklyRun:
     def upload(self, processed: DataFrame) -> DataFrame:
         """The receipts for the new rasters. A new archive starts as a copy of ``band_tiles``."""
         if self.archive.is_empty():
-            self.archive.upload(read_table(self.spark, self.data_dir, "band_tiles", missing_ok=True))
+            self.archive.upload(
+                read_table(self.spark, self.data_dir, "band_tiles", missing_ok=True)
+            )
         return self.archive.upload(processed)
 
     def detect(self) -> DataFrame:
@@ -96,7 +98,9 @@ class WeeklyRun:
     def score(self, flagged: DataFrame) -> DataFrame:
         """The scored events, which are also written as event files."""
         weights = scoring_network(self.spark, self.network_dir, self.data_dir)
-        events = materialize(network.score_events(flagged, weights, self.rule.patch_size, self.as_of))
+        events = materialize(
+            network.score_events(flagged, weights, self.rule.patch_size, self.as_of)
+        )
         write_event_files(events, f"{self.work_dir}/event_files")
         return events
 

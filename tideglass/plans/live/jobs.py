@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tideglass.operators.fusion.placement import place_events
 from tideglass.session import output_folder
+from tideglass.settings import LoiterRule, OverflightRule
 from tideglass.sources.tables import Pace, read_tables, stream_table
 from tideglass.streaming import aggregates, incremental
 
@@ -35,7 +36,9 @@ def stream_anomaly_proximity_alerts(
     confident = events.where((F.col("confidence") >= min_confidence) & F.isnotnull("detected_at"))
     pings = stream_table(spark, data_dir, "vessel_tracks", pace)
     table_dir = output_folder(spark, table_dir, "proximity_alerts")
-    return aggregates.proximity_alerts(pings, place_events(confident, areas), radius_km, table_dir, pace).result()
+    return aggregates.proximity_alerts(
+        pings, place_events(confident, areas), radius_km, table_dir, pace
+    ).result()
 
 
 def stream_ais_dedup(
@@ -56,12 +59,17 @@ def stream_aircraft_flights(
 
 
 def stream_loitering_windows(
-    spark: SparkSession, data_dir: str, table_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    pace: Pace = Pace(),
+    rule: LoiterRule = incremental.WINDOW_RULE,
+    window_hours: int = 3,
 ) -> DataFrame:
-    """Raise loitering alerts over sliding three-hour windows."""
+    """Raise loitering alerts over sliding windows that start every hour."""
     pings = stream_table(spark, data_dir, "vessel_tracks", pace)
     table_dir = output_folder(spark, table_dir, "loitering_alerts")
-    return incremental.loitering_windows(pings, table_dir, pace).result()
+    return incremental.loitering_windows(pings, table_dir, pace, rule, window_hours).result()
 
 
 def stream_vessel_state_changes(
@@ -74,10 +82,14 @@ def stream_vessel_state_changes(
 
 
 def stream_low_overflights(
-    spark: SparkSession, data_dir: str, table_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    pace: Pace = Pace(),
+    rule: OverflightRule = OverflightRule(),
 ) -> DataFrame:
     """Match the two ping streams to find aircraft passing low over vessels."""
     aircraft = stream_table(spark, data_dir, "aircraft_tracks", pace)
     vessels = stream_table(spark, data_dir, "vessel_tracks", pace)
     table_dir = output_folder(spark, table_dir, "low_overflights")
-    return incremental.low_overflights(aircraft, vessels, table_dir, pace).result()
+    return incremental.low_overflights(aircraft, vessels, table_dir, pace, rule).result()

@@ -9,10 +9,10 @@ from tideglass.functions.times import utc_date
 from tideglass.operators.core.merging import as_kept, merge_newer
 from tideglass.operators.feeds.records import VESSELS, parse_topic
 from tideglass.operators.tracks import upkeep
-from tideglass.operators.tracks.positions import RECEIVED_DATE, latest_pings
+from tideglass.operators.tracks.positions import latest_pings
 from tideglass.session import output_folder
 from tideglass.sources.folders import Versions, replace_partitions
-from tideglass.sources.schemas import VESSEL_TRACKS
+from tideglass.sources.schemas import RECEIVED_DATE, VESSEL_TRACKS
 from tideglass.sources.tables import read_table, read_tables
 
 
@@ -43,7 +43,9 @@ def track_table_compaction(
     return pings.groupBy(day).agg(F.count("*").alias("rows_before")).join(after, RECEIVED_DATE)
 
 
-def latest_position_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def latest_position_upsert(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None
+) -> DataFrame:
     """Merge the vessel topic into a stored table of each vessel's latest position.
 
     A table that doesn't exist yet is started from the track table.

@@ -112,7 +112,14 @@ def vessel_state_filter(
 ) -> DataFrame:
     """The current vessels in the selected states and speed range, each with its status."""
     return fleet.vessels_with_status(_vessels(spark, data_dir), view).select(
-        "mmsi", "vessel_name", "status", "latitude", "longitude", "speed_knots", "heading", "received_at"
+        "mmsi",
+        "vessel_name",
+        "status",
+        "latitude",
+        "longitude",
+        "speed_knots",
+        "heading",
+        "received_at",
     )
 
 
@@ -133,7 +140,9 @@ def asset_directory(spark: SparkSession, data_dir: str, view: View = View()) ->
 
 def fleet_counts(spark: SparkSession, data_dir: str, view: View = View()) -> DataFrame:
     """The moving, docked and loitering vessels and the aircraft now in each area."""
-    return fleet.fleet_per_area(*_current(spark, data_dir, view), read_table(spark, data_dir, "aoi"))
+    return fleet.fleet_per_area(
+        *_current(spark, data_dir, view), read_table(spark, data_dir, "aoi")
+    )
 
 
 def vessel_details(
@@ -150,7 +159,9 @@ def vessel_details(
 
 def aoi_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings and distinct craft strictly inside each area's polygon, by day."""
-    vessels, aircraft, areas = read_tables(spark, data_dir, "vessel_tracks", "aircraft_tracks", "aoi")
+    vessels, aircraft, areas = read_tables(
+        spark, data_dir, "vessel_tracks", "aircraft_tracks", "aoi"
+    )
     return traffic.daily_area_traffic(as_assets(vessels, aircraft), areas)
 
 
@@ -187,7 +198,9 @@ def vessel_silence_gaps(spark: SparkSession, data_dir: str, min_hours: float = 2
     return movement.silence_gaps(_vessels(spark, data_dir), min_hours)
 
 
-def impossible_position_jumps(spark: SparkSession, data_dir: str, max_knots: float = 60.0) -> DataFrame:
+def impossible_position_jumps(
+    spark: SparkSession, data_dir: str, max_knots: float = 60.0
+) -> DataFrame:
     """The vessel ids whose positions jump faster than a ship can move."""
     return movement.position_jumps(_vessels(spark, data_dir), max_knots)
 
@@ -197,12 +210,16 @@ def aoi_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.area_visits(*read_tables(spark, data_dir, "vessel_tracks", "aoi"))
 
 
-def vessel_encounters(spark: SparkSession, data_dir: str, rule: EncounterRule = EncounterRule()) -> DataFrame:
+def vessel_encounters(
+    spark: SparkSession, data_dir: str, rule: EncounterRule = EncounterRule()
+) -> DataFrame:
     """Pairs of slow vessels that stayed close to each other."""
     return encounters.encounters(_vessels(spark, data_dir), rule)
 
 
-def encounter_groups(spark: SparkSession, data_dir: str, rule: EncounterRule = EncounterRule()) -> DataFrame:
+def encounter_groups(
+    spark: SparkSession, data_dir: str, rule: EncounterRule = EncounterRule()
+) -> DataFrame:
     """Groups of vessels that are linked by chains of encounters."""
     return encounters.partner_groups(vessel_encounters(spark, data_dir, rule))
 
@@ -218,8 +235,12 @@ def nav_status_classifier(spark: SparkSession, data_dir: str, view: View = View(
     """Predict each recent ping's navigational status from movement, and log the accuracy."""
     predicted = materialize(behaviour.predict_nav_status(_vessels(spark, data_dir), view.since))
     known = predicted.where(F.col("nav_status").isin(*behaviour.LEARNED_STATUSES))
-    total, right = known.agg(F.count("*"), F.count_if(F.col("nav_status") == F.col("predicted_status"))).first()
-    log.info("Accuracy: %d of %d known statuses (%.1f%%)", right, total, 100 * right / max(total, 1))
+    total, right = known.agg(
+        F.count("*"), F.count_if(F.col("nav_status") == F.col("predicted_status"))
+    ).first()
+    log.info(
+        "Accuracy: %d of %d known statuses (%.1f%%)", right, total, 100 * right / max(total, 1)
+    )
     return predicted
 
 

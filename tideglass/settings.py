@@ -73,6 +73,20 @@ class EncounterRule:
     min_slots: int = 3
 
 
+@dataclass(frozen=True)
+class OverflightRule:
+    """When an aircraft counts as passing low over a vessel."""
+
+    max_altitude_m: float = 1000.0
+    max_distance_km: float = 2.0
+    max_minutes_apart: float = 5.0
+
+    @property
+    def max_apart(self) -> timedelta:
+        """The longest time between the two pings."""
+        return timedelta(minutes=self.max_minutes_apart)
+
+
 @dataclass(frozen=True)
 class ChangeRule:
     """How two scenes are compared.

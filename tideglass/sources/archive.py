@@ -2,15 +2,14 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.times import parse_compact_date
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.imagery.scenes import RASTER
 from tideglass.sources.folders import Folder, Versions, store_with_totals
-from tideglass.sources.schemas import BAND_TILES, ddl
-from tideglass.sources.tables import no_rows, read_table
+from tideglass.sources.schemas import BAND_TILES, ddl, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,7 @@ class TileArchive(Folder):
 
     def is_empty(self) -> bool:
         """Whether no upload has ever finished."""
-        return not self._uploads.published()
+        return self._uploads.is_empty()
 
     def upload(self, tiles: DataFrame, scene_date: str | None = None) -> DataFrame:
         """Store all rasters, or those of one date, and return their receipts.
@@ -43,18 +42,33 @@ class TileArchive(Folder):
         with self._uploads.publishing() as version:
             upload = Versions.name_of(version)
             (
-                tiles.select(*BAND_TILES, F.size("pixels").alias("pixel_count"), F.lit(upload).alias("upload"))
+                tiles.select(
+                    *BAND_TILES,
+                    F.size("pixels").alias("pixel_count"),
+                    F.lit(upload).alias("upload"),
+                )
                 .hint("rebalance", "scene_date", "band")
-                .sortWithinPartitions("scene_date", "band", "upload", "aoi_id", "row_off", "col_off")
+                .sortWithinPartitions(
+                    "scene_date", "band", "upload", "aoi_id", "row_off", "col_off"
+                )
                 .write.partitionBy("scene_date", "band", "upload")
                 .parquet(self.path, mode="append")
             )
             arrived = self._blocks(scene_date).where(F.col("upload") == upload)
             receipts, totals = store_with_totals(
-                _check(arrived), f"{version}/receipts", rasters=F.count("*"), failed=F.count("failure")
+                _check(arrived),
+                f"{version}/receipts",
+                rasters=F.count("*"),
+                failed=F.count("failure"),
             )
         level = logging.WARNING if totals["failed"] else logging.INFO
-        log.log(level, "%d of %d rasters failed; receipts are in %s", totals["failed"], totals["rasters"], version)
+        log.log(
+            level,
+            "%d of %d rasters failed; receipts are in %s",
+            totals["failed"],
+            totals["rasters"],
+            version,
+        )
         return receipts
 
     def read(self, scene_date: str | None = None, band: str | None = None) -> DataFrame:
@@ -62,8 +76,14 @@ class TileArchive(Folder):
         blocks, receipts = self._blocks(scene_date), self._uploads.read_all("receipts", _RECEIPTS)
         for name, wanted in (("scene_date", scene_date), ("band", band)):
             if wanted:
-                blocks, receipts = (rows.where(F.col(name) == wanted) for rows in (blocks, receipts))
-        current = receipts.where(F.isnull("failure")).groupBy(*RASTER).agg(F.max("upload").alias("upload"))
+                blocks, receipts = (
+                    rows.where(F.col(name) == wanted) for rows in (blocks, receipts)
+                )
+        current = (
+            receipts.where(F.isnull("failure"))
+            .groupBy(*RASTER)
+            .agg(F.max("upload").alias("upload"))
+        )
         return lookup_join(blocks, current, current.columns, "left_semi").select(*BAND_TILES)
 
     def read_last_upload(self) -> DataFrame:
@@ -75,25 +95,25 @@ class TileArchive(Folder):
         folder = f"scene_date={scene_date}" if scene_date else "."
         if not self.holds(folder):
             return no_rows(self.spark, _BLOCKS)
-        return self.spark.read.schema(_BLOCKS).option("basePath", self.path).parquet(f"{self.path}/{folder}")
+        return (
+            self.spark.read.schema(_BLOCKS)
+            .option("basePath", self.path)
+            .parquet(f"{self.path}/{folder}")
+        )
 
 
 def _check(blocks: DataFrame) -> DataFrame:
     expected = F.max(F.col("height").cast("bigint") * F.col("width"))
-    whole = (F.sum("pixel_count") == expected) & (F.count_distinct("row_off", "col_off") == F.count("*"))
+    whole = (
+        (F.sum("pixel_count") == expected)
+        & (F.count_distinct("row_off", "col_off") == F.count("*"))
+    )
     failure = F.when(parse_compact_date("scene_date").isNull(), "bad_date").when(
         ~whole.eqNullSafe(True), "blocks_missing_or_repeated"
     )
     return blocks.groupBy(*RASTER, "upload").agg(failure.alias("failure"))
 
 
-def read_tiles(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """The current raster blocks of a tile archive or, without one, of ``band_tiles``."""
-    if archive_dir:
-        return TileArchive(spark, archive_dir).read()
-    return read_table(spark, data_dir, "band_tiles")
-
-
 def object_key(suffix: Column) -> Column:
     """The name under which a raster is served, with a suffix before its extension."""
     return F.format_string("%1$s/%2$s_%1$s_%3$s%4$s.tif", "scene_date", "aoi_name", "band", suffix)

@@ -28,7 +28,9 @@ def write_event_files(events: DataFrame, folder: str) -> int:
     position = F.col("row_px").alias("row"), F.col("col_px").alias("col")
     element = F.to_json(F.struct(*position, "patch_size", *SCORES, "detected_at"), _JSON_OPTIONS)
     name = F.format_string("%d/events/anomalies_%s_vs_%s.json", "aoi_id", "date_old", "date_new")
-    chunks = events.withColumns({"file_path": name, "content": F.regexp_replace(element, "(?m)^", "  ")})
+    chunks = events.withColumns(
+        {"file_path": name, "content": F.regexp_replace(element, "(?m)^", "  ")}
+    )
     order = [F.desc("confidence"), "row_px", "col_px"]
     files = write_named_files(chunks, folder, order, b"[\n", b",\n", b"\n]\n")
     log.info("Wrote %d event files under %s", files, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideglass.operators.core.staging import with_totals
-from tideglass.sources.tables import no_rows
+from tideglass.sources.schemas import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,13 @@ class Versions(Folder):
 
     def published(self, label: str = "*") -> list[str]:
         """The complete versions, oldest first; optionally only those with a label."""
-        return [f"{self.path}/{marker.split('/')[0]}" for marker in self.find(f"v*/{_MARKER}{label}")]
+        return [
+            f"{self.path}/{marker.split('/')[0]}" for marker in self.find(f"v*/{_MARKER}{label}")
+        ]
+
+    def is_empty(self) -> bool:
+        """Whether no version has ever been completed."""
+        return not self.published()
 
     @staticmethod
     def name_of(version: str) -> str:
@@ -102,12 +108,14 @@ class Versions(Folder):
 
     def latest_or_start(self, initial: DataFrame) -> DataFrame:
         """The latest version's rows; if there is none, ``initial`` is published as the first."""
-        return self.read_latest() if self.published() else self.replace(initial)
+        return self.replace(initial) if self.is_empty() else self.read_latest()
 
     def read_all(self, part: str, schema: StructType | str) -> DataFrame:
         """The rows in one subfolder of every version."""
         paths = [f"{version}/{part}" for version in self.published()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        return (
+            self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        )
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -116,14 +124,16 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_with_totals(rows: DataFrame, path: str, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
+def store_with_totals(
+    rows: DataFrame, path: str, **totals: Column
+) -> tuple[DataFrame, dict[str, int]]:
     """:func:`store`, also computing named counts over the rows while they are written."""
     observed, counted = with_totals(rows, **totals)
     return store(observed, path), counted()
 
 
 def report(rows: DataFrame, path: str, what: str) -> DataFrame:
-    """Publish a list of things that need attention, which may be long, and log how many there are."""
+    """Publish a list, which may be long, of things that need attention, and log their number."""
     with Versions(rows.sparkSession, path).publishing() as version:
         stored, totals = store_with_totals(rows, f"{version}/{ROWS}", found=F.count("*"))
     level = logging.WARNING if totals["found"] else logging.INFO

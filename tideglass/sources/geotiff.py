@@ -30,7 +30,9 @@ _GEO_KEYS = (1, 1, 0, 3, 1024, 0, 1, 2, 1025, 0, 1, 1, 2048, 0, 1, 4326)
 _TILE_BYTES = 2 * BLOCK * BLOCK
 
 
-def export_geotiffs(tiles: DataFrame, areas: DataFrame, folder: str, sheet_side: int = 4096) -> DataFrame:
+def export_geotiffs(
+    tiles: DataFrame, areas: DataFrame, folder: str, sheet_side: int = 4096
+) -> DataFrame:
     """Write the known areas' rasters under their object keys; return one row per file.
 
     A raster with more than ``sheet_side`` pixels a side is cut into sheets that are written in
@@ -54,7 +56,9 @@ def export_geotiffs(tiles: DataFrame, areas: DataFrame, folder: str, sheet_side:
     )
     first = (F.col("row_off") == 0) & (F.col("col_off") == 0)
     grid = F.when(first, F.struct(*GRID)).alias("grid")
-    chunks = sheets.select("file_path", "row_off", "col_off", "block_width", "pixels", grid).mapInArrow(
+    chunks = sheets.select(
+        "file_path", "row_off", "col_off", "block_width", "pixels", grid
+    ).mapInArrow(
         _encode, "file_path string, row_off int, col_off int, content binary"
     )
     write_named_files(chunks, folder, ["row_off", "col_off"])

@@ -2,11 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Columns = Mapping[str, str]
 
+# The partition column of the track tables that this library writes.
+RECEIVED_DATE = "received_date"
+
 _RING = "array<struct<lon: double, lat: double>>"
 _BLOCK = {
     "height": "int",
@@ -170,6 +174,13 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(1).select(*nulls).where(F.lit(False))
+
+
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Bring rows exported by another system into one of the schemas above.
 

@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tideglass.sources.schemas import TABLES, ddl
+from tideglass.sources.archive import TileArchive
+from tideglass.sources.folders import Folder
+from tideglass.sources.schemas import TABLES, ddl, no_rows
+from tideglass.sources.warehouse import EventWarehouse
+
+_STORES = {"anomaly_events": EventWarehouse, "band_tiles": TileArchive}
 
 
 @dataclass(frozen=True)
@@ -34,15 +36,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
-    """Read a table with its declared schema. With ``missing_ok``, one that isn't there is empty."""
-    schema = ddl(TABLES[name])
-    try:
-        return spark.read.schema(schema).parquet(table_path(data_dir, name))
-    except AnalysisException as error:
-        if missing_ok and error.getCondition() == "PATH_NOT_FOUND":
-            return no_rows(spark, schema)
-        raise
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False
+) -> DataFrame:
+    """Read a table with its declared schema. With ``missing_ok``, one that isn't there is empty.
+
+    The events and the tiles may also be the warehouse and the archive that the jobs keep.
+    """
+    path, schema = table_path(data_dir, name), ddl(TABLES[name])
+    if name in _STORES and not (store := _STORES[name](spark, path)).is_empty():
+        return store.read()
+    if missing_ok and not Folder(spark, path).holds("."):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_tiles(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """The current raster blocks of a tile archive elsewhere or, without one, ``band_tiles``."""
+    if archive_dir:
+        return TileArchive(spark, archive_dir).read()
+    return read_table(spark, data_dir, "band_tiles")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -56,10 +69,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pac
     pattern = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(ddl(TABLES[name])).options(**pace.source_options())
     return reader.parquet(pattern, recursiveFileLookup=True)
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(*nulls).where(F.lit(False))

@@ -56,7 +56,9 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_topic_folder(spark: SparkSession, folder: str, topic: str, pace: Pace = Pace()) -> DataFrame:
+def stream_topic_folder(
+    spark: SparkSession, folder: str, topic: str, pace: Pace = Pace()
+) -> DataFrame:
     """Read a folder that a feed is published to. A record's message id serves as its offset."""
     lines = spark.readStream.options(**pace.source_options()).text(folder, recursiveFileLookup=True)
     origin = F.from_json("value", "message_id bigint, state_no bigint, received_at timestamp")

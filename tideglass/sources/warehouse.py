@@ -8,7 +8,7 @@ from tideglass.sources.schemas import ANOMALY_EVENTS, ddl
 
 
 class EventWarehouse(Versions):
-    """An append-only table in which every load is one version, so it counts in full or not at all."""
+    """An append-only table. Every load is one version, so it counts in full or not at all."""
 
     def read(self) -> DataFrame:
         """All events, in the form of ``anomaly_events``."""
@@ -16,7 +16,7 @@ class EventWarehouse(Versions):
 
     def create_if_missing(self, events: DataFrame) -> None:
         """Start the table as a copy of ``events``, unless it has been started."""
-        if not self.published():
+        if self.is_empty():
             self.replace(events.select(*ANOMALY_EVENTS))
 
     def add(self, events: DataFrame, version: str) -> DataFrame:

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.operators.core.sequences import PING_ORDER
-from tideglass.operators.core.spatial import radius_join
+from tideglass.operators.core.spatial import least_distance_km, radius_join
 from tideglass.operators.fusion.placement import SITE
 from tideglass.operators.tracks.positions import as_assets
 from tideglass.sources.tables import Pace
-from tideglass.streaming.sinks import Job, UpsertTable, start
+from tideglass.streaming.running import Job, start
+from tideglass.streaming.sinks import UpsertTable, schema_of
 
 
 def _maintain(aggregated: DataFrame, keys: list[str], table_dir: str, pace: Pace) -> Job:
-    table = UpsertTable(table_dir, aggregated.schema.toNullable().toDDL(), keys)
-    query = start(aggregated, table.upsert, table_dir, pace, "update")
-    return Job(query, lambda: table.read(aggregated.sparkSession))
+    table = UpsertTable(table_dir, schema_of(aggregated), keys)
+    return start(aggregated, table.upsert, table, pace, "update")
 
 
 def latest_positions(
@@ -33,9 +33,13 @@ def latest_positions(
 
 
 def proximity_alerts(
-    vessel_pings: DataFrame, watched: DataFrame, radius_km: float, table_dir: str, pace: Pace = Pace()
+    vessel_pings: DataFrame,
+    watched: DataFrame,
+    radius_km: float,
+    table_dir: str,
+    pace: Pace = Pace(),
 ) -> Job:
-    """Keep one alert per placed event and vessel that came within the radius after its detection."""
+    """Keep one alert per placed event and vessel that came close after its detection."""
     events = watched.select(F.col("id").alias("event_id"), "detected_at", *SITE)
     pings = vessel_pings.select("mmsi", "received_at", "latitude", "longitude")
     keys = ["event_id", "mmsi"]
@@ -47,7 +51,7 @@ def proximity_alerts(
             F.count("*").alias("hits"),
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
-            F.min("distance_km").alias("nearest_km"),
+            least_distance_km().alias("nearest_km"),
         )
     )
     return _maintain(alerts, keys, table_dir, pace)

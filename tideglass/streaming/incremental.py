@@ -1,6 +1,5 @@
 """Live tables that need earlier rows. Each batch works out again only what its own rows affect."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,16 +7,28 @@ from pyspark.sql import functions as F
 
 from tideglass.functions.geo import valid_position
 from tideglass.functions.times import HOUR, slot, slot_start
-from tideglass.operators.core.joins import lookup_join, sized_join
+from tideglass.operators.core.joins import sized_join
+from tideglass.operators.core.ranking import first_per_key, last_per_key
 from tideglass.operators.core.staging import materialize, materialize_with_size
 from tideglass.operators.feeds.ais import parse_frames
-from tideglass.operators.tracks.encounters import close_in_time
+from tideglass.operators.tracks.encounters import overflights
 from tideglass.operators.tracks.flights import FLIGHT_GAP, flight_pieces, join_pieces
 from tideglass.operators.tracks.loitering import find_loitering
-from tideglass.operators.tracks.movement import motion_states, state_periods
-from tideglass.settings import LoiterRule
+from tideglass.operators.tracks.movement import motion_periods, motion_states, state_changes_of
+from tideglass.settings import LoiterRule, OverflightRule
 from tideglass.sources.tables import Pace
-from tideglass.streaming.sinks import BATCH, AppendTable, Job, RevisableTable, days_touched, start
+from tideglass.streaming.running import Job, start
+from tideglass.streaming.sinks import (
+    BATCH,
+    AppendTable,
+    Reach,
+    RevisableTable,
+    UpsertTable,
+    schema_of,
+)
+
+# Within a window there is no preselection by the number of slow pings.
+WINDOW_RULE = LoiterRule(min_slow_pings=0)
 
 _FLIGHTS = """
     icao24 string, start_at timestamp, end_at timestamp, pings bigint, min_altitude_m decimal(10,2),
@@ -27,12 +38,16 @@ _LOITERING = """
     mmsi bigint, window_start timestamp, pings bigint, duration_minutes double,
     avg_speed_knots double, center_lat double, center_lon double, radius_km double
 """
-_PERIODS = "id bigint, mmsi bigint, changed_at timestamp, new_state string, previous_since timestamp"
+_PERIODS = "mmsi bigint, id bigint, received_at timestamp, moving boolean, previous_since timestamp"
+_OVERFLIGHTS = """
+    aircraft_ping_id bigint, vessel_ping_id bigint, icao24 string, mmsi bigint,
+    altitude_m decimal(10,2), distance_km double, seconds_apart double, received_at timestamp
+"""
 
 
 def _history(pings: DataFrame, table_dir: str) -> AppendTable:
     """The job's own record of the pings that it has seen, hidden from readers of its table."""
-    return AppendTable(f"{table_dir}/_history/pings", pings.schema)
+    return AppendTable(f"{table_dir}/_state/pings", schema_of(pings))
 
 
 def distinct_observations(messages: DataFrame, table_dir: str, pace: Pace = Pace()) -> Job:
@@ -43,104 +58,117 @@ def distinct_observations(messages: DataFrame, table_dir: str, pace: Pace = Pace
         .dropna()
         .where(F.col("mmsi") != 0)
     )
-    table = AppendTable(table_dir, observations.schema, "event_time", "event_date")
+    table = AppendTable(table_dir, schema_of(observations), "event_time", "event_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(batch.distinct())
-        seen = table.read_days(batch.sparkSession, days_touched(fresh, "event_time"), before=batch_id)
+        seen = table.read(batch.sparkSession, Reach.around(fresh, "event_time"), before=batch_id)
         table.append(fresh.join(seen, fresh.columns, "left_anti"), batch_id)
 
-    return Job(start(observations, handle, table_dir, pace), lambda: table.read(messages.sparkSession))
+    return start(observations, handle, table, pace)
 
 
-def flights(pings: DataFrame, table_dir: str, pace: Pace = Pace(), max_gap: timedelta = FLIGHT_GAP) -> Job:
+def flights(
+    pings: DataFrame, table_dir: str, pace: Pace = Pace(), max_gap: timedelta = FLIGHT_GAP
+) -> Job:
     """Keep a table of flights. New pings extend stored flights, and a late one can join two."""
     table = RevisableTable(table_dir, _FLIGHTS, ["icao24", "end_at"], "end_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark, pieces = batch.sparkSession, materialize(flight_pieces(batch, max_gap))
-        touched = days_touched(pieces, "start_at", max_gap)
-        days = [day for day in table.log.days(spark) if touched and day >= min(touched)]
+        pieces = materialize(flight_pieces(batch, max_gap))
+        reach = Reach.around(pieces, "start_at", max_gap).onwards()
         heard = pieces.groupBy("icao24").agg((F.min("start_at") - F.lit(max_gap)).alias("since"))
         affected = (
-            table.read_days(spark, days, before=batch_id)
+            table.read(batch.sparkSession, reach, before=batch_id)
             .join(heard, "icao24")
             .where(F.col("end_at") >= F.col("since"))
             .drop("since")
         )
         table.revise(affected, join_pieces(affected.unionByName(pieces), max_gap), batch_id)
 
-    query = start(pings, handle, table_dir, pace)
-    return Job(query, lambda: table.read(pings.sparkSession).drop("last_ping_id"))
+    return start(pings, handle, table, pace).showing(lambda rows: rows.drop("last_ping_id"))
 
 
 def loitering_windows(
     pings: DataFrame,
     table_dir: str,
     pace: Pace = Pace(),
-    rule: LoiterRule = LoiterRule(),
+    rule: LoiterRule = WINDOW_RULE,
     window_hours: int = 3,
 ) -> Job:
     """Keep loitering alerts for windows that start every hour, and withdraw those disproved.
 
     The radius is measured from a window's mean position, which every new ping moves, so the
-    windows that a batch touches are judged again from all their pings.
+    windows that a batch touches are worked out again from all their pings.
     """
-    rule = replace(rule, min_slow_pings=0)
     keys = ["mmsi", "window_start"]
-    valid = pings.where(valid_position()).select("mmsi", "received_at", "latitude", "longitude", "speed_knots")
-    history, table = _history(valid, table_dir), RevisableTable(table_dir, _LOITERING, keys, "window_start")
+    valid = pings.where(valid_position()).select(
+        "mmsi", "received_at", "latitude", "longitude", "speed_knots"
+    )
+    history = _history(valid, table_dir)
+    table = RevisableTable(table_dir, _LOITERING, keys, "window_start")
 
     def in_windows(rows: DataFrame) -> DataFrame:
-        starts = [slot_start(slot("received_at", HOUR) - back, HOUR) for back in range(window_hours)]
+        starts = [
+            slot_start(slot("received_at", HOUR) - back, HOUR) for back in range(window_hours)
+        ]
         return rows.withColumn("window_start", F.explode(F.array(*starts)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         history.append(batch, batch_id)
         touched, size = materialize_with_size(in_windows(batch).select(*keys).distinct())
-        days = days_touched(touched, "window_start", HOUR * window_hours)
-        evidence, judged = (
-            sized_join(rows, touched, size, keys, "left_semi")
-            for rows in (in_windows(history.read_days(spark, days)), table.read_days(spark, days, batch_id))
+        reach = Reach.around(touched, "window_start", HOUR * window_hours)
+        evidence = sized_join(
+            in_windows(history.read(spark, reach)), touched, size, keys, "left_semi"
         )
-        table.revise(judged, find_loitering(evidence, rule, keys), batch_id)
+        alerts = sized_join(
+            table.read(spark, reach, before=batch_id), touched, size, keys, "left_semi"
+        )
+        table.revise(alerts, find_loitering(evidence, rule, keys), batch_id)
 
-    return Job(start(valid, handle, table_dir, pace), lambda: table.read(pings.sparkSession))
+    return start(valid, handle, table, pace)
 
 
 def state_changes(pings: DataFrame, table_dir: str, pace: Pace = Pace()) -> Job:
     """Keep a table of the moments at which vessels got under way or came to a stop.
 
-    A vessel's periods are worked out again from its earliest ping in the batch. The stored period
-    that was running then stands in for everything before.
+    A vessel's periods are worked out again from its earliest ping in the batch. The period that
+    was running then stands in for all before: it is the one that the first reopened period ended
+    or, if none is reopened, the vessel's latest.
     """
     states = motion_states(pings)
     history = _history(states, table_dir)
-    table = RevisableTable(table_dir, _PERIODS, ["id", "changed_at"], "changed_at")
+    latest = UpsertTable(f"{table_dir}/_state/latest", _PERIODS, ["mmsi"])
+    table = RevisableTable(table_dir, _PERIODS, ["id", "received_at"], "received_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark, since = batch.sparkSession, F.col("since")
+        spark = batch.sparkSession
         history.append(batch, batch_id)
-        heard, size = materialize_with_size(batch.groupBy("mmsi").agg(F.min("received_at").alias("since")))
-        touched = days_touched(heard, "since")
-        days = [day for day in history.days(spark) if touched and day >= min(touched)]
-        stored = sized_join(table.read_days(spark, table.log.days(spark), batch_id), heard, size, ["mmsi"])
-        running = (
-            stored.where(F.col("changed_at") < since)
-            .groupBy("mmsi")
-            .agg(F.max(F.struct("changed_at", "id", "new_state")).alias("head"))
-            .select("mmsi", "head.*")
-            .withColumnsRenamed({"changed_at": "received_at", "new_state": "state"})
+        heard, size = materialize_with_size(
+            batch.groupBy("mmsi").agg(F.min("received_at").alias("since"))
         )
-        later = sized_join(history.read_days(spark, days), heard, size, ["mmsi"])
-        later = later.where(F.col("received_at") >= since).select(*running.columns)
-        periods = sized_join(state_periods(running.unionByName(later)), heard, size, ["mmsi"])
-        old, new = (rows.where(F.col("changed_at") >= since).drop("since") for rows in (stored, periods))
-        table.revise(old, new, batch_id)
+        reach = Reach.around(heard, "since").onwards()
 
-    query = start(states, handle, table_dir, pace)
-    return Job(query, lambda: table.read(pings.sparkSession).where(F.isnotnull("previous_since")))
+        def affected(rows: DataFrame) -> DataFrame:
+            later = F.col("received_at") >= F.col("since")
+            return sized_join(rows, heard, size, ["mmsi"], "left_semi", later)
+
+        reopened = affected(table.read(spark, reach, before=batch_id))
+        ended = reopened.withColumns(
+            {"received_at": F.col("previous_since"), "moving": ~F.col("moving")}
+        )
+        current = latest.read(spark, before=batch_id).join(heard, "mmsi", "left_semi")
+        running = first_per_key(
+            ended.unionByName(current).select(*batch.columns), ["mmsi"], ["received_at"]
+        )
+        replayed = affected(history.read(spark, reach).drop(BATCH))
+
+        periods = materialize(motion_periods(running.dropna().unionByName(replayed)))
+        table.revise(reopened, affected(periods), batch_id)
+        latest.upsert(last_per_key(periods, ["mmsi"], ["received_at", "id"]), batch_id)
+
+    return start(states, handle, table, pace).showing(state_changes_of)
 
 
 def low_overflights(
@@ -148,44 +176,32 @@ def low_overflights(
     vessel_pings: DataFrame,
     table_dir: str,
     pace: Pace = Pace(),
-    max_altitude_m: float = 1000.0,
-    radius_km: float = 2.0,
-    max_apart: timedelta = timedelta(minutes=5),
+    rule: OverflightRule = OverflightRule(),
 ) -> Job:
     """Append every low aircraft ping and vessel ping that are close in space and time.
 
     A match is written by the batch that brings the later of its two pings.
     """
     place = ["id", "received_at", "latitude", "longitude"]
-    low = aircraft_pings.where(F.col("altitude_m") <= max_altitude_m).select(*place, "icao24", "altitude_m")
-    pings = low.unionByName(vessel_pings.select(*place, "mmsi"), allowMissingColumns=True).where(valid_position())
-    history = _history(pings, table_dir)
-    table = AppendTable(
-        table_dir,
-        """
-        aircraft_ping_id bigint, vessel_ping_id bigint, icao24 string, mmsi bigint,
-        altitude_m decimal(10,2), distance_km double, seconds_apart double, received_at timestamp
-        """,
+    pings = (
+        aircraft_pings.where(F.col("altitude_m") <= rule.max_altitude_m)
+        .select(*place, "icao24", "altitude_m")
+        .unionByName(vessel_pings.select(*place, "mmsi"), allowMissingColumns=True)
     )
+    history, table = _history(pings, table_dir), AppendTable(table_dir, _OVERFLIGHTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         history.append(batch, batch_id)
-        period = slot("received_at", max_apart)
-        periods = batch.select(F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
-        around = history.read_days(batch.sparkSession, days_touched(batch, "received_at", max_apart))
-        around = lookup_join(around.withColumn("period", period), periods, ["period"], "left_semi")
-        aircraft = around.where(F.isnotnull("icao24")).select(
-            F.col("id").alias("aircraft_ping_id"),
-            "icao24",
-            "altitude_m",
-            F.col("latitude").alias("lat"),
-            F.col("longitude").alias("lon"),
-            F.col("received_at").alias("overhead_at"),
-            F.col(BATCH).alias("aircraft_batch"),
+        around = history.read(
+            batch.sparkSession, Reach.around(batch, "received_at", rule.max_apart)
+        )
+        aircraft = (
+            around.where(F.isnotnull("icao24"))
+            .drop("mmsi")
+            .withColumnRenamed(BATCH, "aircraft_batch")
         )
-        vessels = around.where(F.isnotnull("mmsi")).select(F.col("id").alias("vessel_ping_id"), *place[1:], "mmsi", BATCH)
-        matches = close_in_time(vessels, aircraft, radius_km, ["received_at", "overhead_at"], max_apart)
+        vessels = around.where(F.isnotnull("mmsi")).drop("icao24", "altitude_m")
+        matches = overflights(aircraft, vessels, rule)
         table.append(matches.where(F.greatest(BATCH, "aircraft_batch") == batch_id), batch_id)
 
-    query = start(pings, handle, table_dir, pace)
-    return Job(query, lambda: table.read(pings.sparkSession).drop("received_at"))
+    return start(pings, handle, table, pace).showing(lambda rows: rows.drop("received_at"))

@@ -1,8 +1,7 @@
 """From the feeds to the topics and on to the track tables. Bad messages never stop a job."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +13,13 @@ from tideglass.operators.feeds.records import TrackKind, fit_to_table
 from tideglass.sources.folders import Folder
 from tideglass.sources.tables import Pace
 from tideglass.sources.topics import TOPIC_FORMAT
-from tideglass.streaming.sinks import AppendTable, Job, start
+from tideglass.streaming.running import Job, start
+from tideglass.streaming.sinks import AppendTable, schema_of
 
 log = logging.getLogger(__name__)
 
+AreaReader = Callable[[SparkSession], DataFrame]
+
 # The columns that say where a record came from: a feed message or a place in a topic.
 _ORIGINS = ("message_id", "state_no", "partition_no", "record_offset")
 _MINOR_ID_BITS = 20
@@ -35,38 +37,43 @@ def _ping_id(origin: list[str]) -> Column:
     return F.shiftleft(major, _MINOR_ID_BITS).bitwiseXOR(F.col(minor))
 
 
-def reject_table(records: DataFrame, path: str) -> AppendTable:
-    """Where records are set aside, with their origin, payload and reason."""
-    return AppendTable(path, records.select(*_origin(records), "received_at", "payload", REJECT_REASON).schema)
+def _ingest(
+    records: DataFrame,
+    table: AppendTable,
+    reject_dir: str,
+    pace: Pace,
+    areas: AreaReader | None = None,
+) -> Job:
+    """Append the accepted records to a table, and the others with their payload to the rejects."""
+    set_aside = [*_origin(records), "received_at", "payload", REJECT_REASON]
+    rejects = AppendTable(reject_dir, schema_of(records.select(*set_aside)))
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Streams further on know files by name, so a finished batch must not be written anew.
+        finished = Folder(batch.sparkSession, f"{table.path}/_finished")
+        if finished.holds(str(batch_id)):
+            return
+        parsed = batch.persist()
+        try:
+            good, bad = accepted(parsed), rejected(parsed)
+            if areas:
+                good, outside = split_by_boxes(good, areas(batch.sparkSession))
+                bad = bad.unionByName(outside.withColumn(REJECT_REASON, F.lit("outside_areas")))
+            good, counted = with_totals(good, records=F.count("*"))
+            rejects.append(bad, batch_id)
+            table.append(good, batch_id)
+            finished.mark(str(batch_id))
+        finally:
+            parsed.unpersist()
+        log.info("Batch %d: published %d records to %s", batch_id, counted()["records"], table.path)
 
-@contextmanager
-def _cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Parse a batch once for both of its destinations."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+    return start(records, handle, table, pace)
 
 
 def publish(records: DataFrame, topic_dir: str, reject_dir: str, pace: Pace = Pace()) -> Job:
     """Append each accepted record of a parsed feed to a topic folder as one line of JSON."""
-    topic = AppendTable(topic_dir, accepted(records).drop("payload").schema, options=TOPIC_FORMAT)
-    rejects = reject_table(records, reject_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Consumers know the topic's files by name, so a finished batch must not be written anew.
-        finished = Folder(batch.sparkSession, f"{topic_dir}/_published")
-        if finished.holds(str(batch_id)):
-            return
-        with _cached(batch) as parsed:
-            rejects.append(rejected(parsed), batch_id)
-            published, counted = with_totals(accepted(parsed), records=F.count("*"))
-            topic.append(published, batch_id)
-        finished.mark(str(batch_id))
-        log.info("Batch %d: published %d records to %s", batch_id, counted()["records"], topic_dir)
-
-    return Job(start(records, handle, topic_dir, pace), lambda: topic.read(records.sparkSession))
+    schema = schema_of(records.drop("payload", REJECT_REASON))
+    return _ingest(records, AppendTable(topic_dir, schema, options=TOPIC_FORMAT), reject_dir, pace)
 
 
 def store_tracks(
@@ -75,7 +82,7 @@ def store_tracks(
     table_dir: str,
     reject_dir: str,
     pace: Pace = Pace(),
-    areas: Callable[[SparkSession], DataFrame] | None = None,
+    areas: AreaReader | None = None,
 ) -> Job:
     """Append each storable record of a parsed feed or topic to a track table.
 
@@ -86,16 +93,5 @@ def store_tracks(
     checked = fit_to_table(records, kind).withColumns(
         {"id": _ping_id(origin), "created_at": F.current_timestamp()}
     )
-    table = AppendTable(table_dir, checked.select(*origin, *kind.table).schema)
-    rejects = reject_table(checked, reject_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with _cached(batch) as parsed:
-            good, bad = accepted(parsed), rejected(parsed)
-            if areas:
-                good, outside = split_by_boxes(good, areas(batch.sparkSession))
-                bad = bad.unionByName(outside.withColumn(REJECT_REASON, F.lit("outside_areas")))
-            table.append(good, batch_id)
-            rejects.append(bad, batch_id)
-
-    return Job(start(checked, handle, table_dir, pace), lambda: table.read(records.sparkSession))
+    table = AppendTable(table_dir, schema_of(checked.select(*origin, *kind.table)))
+    return _ingest(checked, table, reject_dir, pace, areas)

@@ -1,19 +1,22 @@
-"""Tables that micro-batches write to, such that replaying a batch changes nothing."""
+"""Tables that micro-batches write to, such that replaying a batch changes nothing.
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+Within a batch they are read as they were ``before`` it, so a replay doesn't see what its own
+first attempt left behind.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tideglass.functions.times import utc_date
+from tideglass.functions.times import micros, utc_date
 from tideglass.operators.core.ranking import last_per_key
-from tideglass.operators.tracks.positions import RECEIVED_DATE
 from tideglass.sources.folders import Folder, replace_partitions
-from tideglass.sources.tables import Pace, no_rows
+from tideglass.sources.schemas import RECEIVED_DATE
+from tideglass.sources.tables import no_rows
 
 BATCH = "batch_id"
 
@@ -21,31 +24,55 @@ _DELETED = "_deleted"
 _BATCHES_PER_EPOCH = 64
 
 
-def start(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    table_dir: str,
-    pace: Pace,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Run ``handle`` on every micro-batch.
+def schema_of(rows: DataFrame) -> str:
+    """The schema of a table that will hold such rows."""
+    return rows.schema.toNullable().toDDL()
 
-    The checkpoint lives inside the table that it describes, so the two can't get out of step:
-    starting the job again on the same table resumes it.
-    """
-    if pace.interval_seconds is None:
-        trigger = {"availableNow": True}
-    else:
-        trigger = {"processingTime": f"{int(pace.interval_seconds * 1000)} milliseconds"}
-    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{table_dir}/_checkpoint").start()
 
+@dataclass(frozen=True)
+class Reach:
+    """The part of a table's timeline to read, in epoch microseconds. None means no restriction."""
+
+    days: frozenset[date] | None = None
+    start: int | None = None
+    end: int | None = None
+
+    @classmethod
+    def around(cls, rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> "Reach":
+        """All that lies within ``margin`` of the rows' times. This fetches one row per date."""
+        first, last = F.min(time), F.max(time)
+        days = F.sequence(utc_date(first - F.lit(margin)), utc_date(last + F.lit(margin)))
+        spans = rows.groupBy(utc_date(time)).agg(days, F.unix_micros(first), F.unix_micros(last))
+        found = spans.collect()
+        if not found:
+            return cls(frozenset())
+        _, dates, starts, ends = zip(*found)
+        return cls(
+            frozenset().union(*dates), min(starts) - micros(margin), max(ends) + micros(margin)
+        )
 
-def days_touched(batch: DataFrame, time: str, margin: timedelta = timedelta(0)) -> set[date]:
-    """The UTC dates within ``margin``, at most a day, of any row's time."""
-    moments = (F.col(time) - F.lit(margin), F.col(time), F.col(time) + F.lit(margin))
-    days = batch.select(*map(utc_date, moments)).distinct().collect()
-    return {day for row in days for day in row}
+    def onwards(self) -> "Reach":
+        """From the same start without an end."""
+        return Reach(start=self.start) if self.days else self
+
+    def includes(self, day: date) -> bool:
+        """Whether any of a UTC date is within reach."""
+        if self.days is not None:
+            return day in self.days
+        return self.start is None or self.start < micros(day - date(1970, 1, 1) + timedelta(days=1))
+
+    def condition(self, time: str) -> Column:
+        """A filter that lets Parquet statistics skip the files of other hours."""
+        after = (
+            F.lit(True)
+            if self.start is None
+            else F.col(time) >= F.timestamp_micros(F.lit(self.start))
+        )
+        return (
+            after
+            if self.end is None
+            else after & (F.col(time) <= F.timestamp_micros(F.lit(self.end)))
+        )
 
 
 @dataclass(frozen=True)
@@ -56,36 +83,28 @@ class AppendTable:
     """
 
     path: str
-    schema: StructType | str
+    schema: str
     time: str = "received_at"
     day: str = RECEIVED_DATE
     options: Mapping[str, str] = field(default_factory=lambda: {"format": "parquet"})
 
-    @property
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch's rows."""
-        folders = utc_date(self.time).alias(self.day), F.lit(batch_id).alias(BATCH)
-        replace_partitions(rows.select(*self._fields.names, *folders), self.path, self.day, BATCH, **self.options)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows."""
-        return self.read_days(spark, self.days(spark)).drop(BATCH)
-
-    def days(self, spark: SparkSession) -> set[date]:
-        """The dates that have rows."""
+        folders = {self.day: utc_date(self.time), BATCH: F.lit(batch_id)}
+        rows = rows.select(*StructType.fromDDL(self.schema).names).withColumns(folders)
+        replace_partitions(rows, self.path, *folders, **self.options)
+
+    def read(
+        self, spark: SparkSession, reach: Reach = Reach(), before: int | None = None
+    ) -> DataFrame:
+        """The rows within reach, with their ``BATCH``. Other days aren't even listed."""
         names = Folder(spark, self.path).find(f"{self.day}=*")
-        return {date.fromisoformat(name.split("=")[1]) for name in names}
-
-    def read_days(self, spark: SparkSession, days: Collection[date], before: int | None = None) -> DataFrame:
-        """The rows of some dates with their ``BATCH``; optionally only those before a batch."""
-        schema = f"{self._fields.toNullable().toDDL()}, {self.day} date, {BATCH} bigint"
-        paths = [f"{self.path}/{self.day}={day}" for day in sorted(self.days(spark) & set(days))]
+        days = [date.fromisoformat(name.removeprefix(f"{self.day}=")) for name in names]
+        paths = [f"{self.path}/{self.day}={day}" for day in days if reach.includes(day)]
+        schema = f"{self.schema}, {self.day} date, {BATCH} bigint"
         reader = spark.read.schema(schema).option("basePath", self.path)
-        rows = (reader.load(paths, **self.options) if paths else no_rows(spark, schema)).drop(self.day)
-        return rows if before is None else rows.where(F.col(BATCH) < before)
+        rows = reader.load(paths, **self.options) if paths else no_rows(spark, schema)
+        return _written_before(rows.where(reach.condition(self.time)).drop(self.day), before)
 
 
 @dataclass(frozen=True)
@@ -102,40 +121,36 @@ class RevisableTable:
     time: str
 
     @property
-    def log(self) -> AppendTable:
-        """The stored changes."""
+    def _log(self) -> AppendTable:
         return AppendTable(self.path, f"{self.schema}, {_DELETED} boolean", self.time, "day")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        return self.read_days(spark, self.log.days(spark))
-
-    def read_days(self, spark: SparkSession, days: Collection[date], before: int | None = None) -> DataFrame:
-        """The rows of some dates, as they are now or as they were before a batch."""
-        latest = last_per_key(self.log.read_days(spark, days, before), self.keys, [BATCH])
+    def read(
+        self, spark: SparkSession, reach: Reach = Reach(), before: int | None = None
+    ) -> DataFrame:
+        """The current rows within reach."""
+        latest = last_per_key(self._log.read(spark, reach, before), self.keys, [BATCH])
         return latest.where(~F.col(_DELETED)).select(*StructType.fromDDL(self.schema).names)
 
     def revise(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Put ``new`` in the place of the stored rows ``old``, logging only what differs."""
-        entries = old.withColumn(_DELETED, F.lit(True)).unionByName(new.withColumn(_DELETED, F.lit(False)))
-        content = F.struct(*old.columns)
+        before, after = (
+            rows.select(*self.keys, F.struct(*old.columns).alias(name))
+            for name, rows in (("_old", old), ("_new", new))
+        )
         changes = (
-            entries.groupBy(*self.keys)
-            .agg(
-                F.min_by(F.struct("*"), _DELETED).alias("_entry"),
-                ((F.count("*") == 2) & (F.min(content) == F.max(content))).alias("_same"),
-            )
-            .where(~F.col("_same"))
+            before.join(after, list(self.keys), "full")
+            .where(~F.equal_null("_old", "_new"))
+            .select(F.coalesce("_new", "_old").alias("_row"), F.isnull("_new").alias(_DELETED))
         )
-        self.log.append(changes.select("_entry.*"), batch_id)
+        self._log.append(changes.select("_row.*", _DELETED), batch_id)
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """The output of a streaming aggregation: a key's row from the latest batch counts.
+    """A table in which a key's row from the latest batch counts.
 
     Batches write only the rows that they changed. The first batch of each epoch writes the whole
-    table, so a reader never needs more than the latest epoch.
+    table, so a reader never needs more than one epoch.
     """
 
     path: str
@@ -151,10 +166,16 @@ class UpsertTable:
         folders = {"epoch": F.lit(epoch), BATCH: F.lit(batch_id)}
         replace_partitions(rows.withColumns(folders), self.path, *folders)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The current rows."""
-        epochs = [int(name.split("=")[1].split("/")[0]) for name in Folder(spark, self.path).find("epoch=*/*")]
-        return self._latest(self._entries(spark, max(epochs, default=0)))
+        if before is None:
+            written = Folder(spark, self.path).find(f"epoch=*/{BATCH}=*")
+            epoch = max(
+                (int(name.split("/")[0].removeprefix("epoch=")) for name in written), default=0
+            )
+        else:
+            epoch = (before - 1) // _BATCHES_PER_EPOCH
+        return self._latest(_written_before(self._entries(spark, epoch), before))
 
     def _entries(self, spark: SparkSession, epoch: int) -> DataFrame:
         schema = f"{self.schema}, {BATCH} bigint"
@@ -166,14 +187,5 @@ class UpsertTable:
         return last_per_key(entries, self.keys, [BATCH]).drop(BATCH)
 
 
-@dataclass(frozen=True)
-class Job:
-    """A running stream and the means to read what it has stored."""
-
-    query: StreamingQuery
-    read: Callable[[], DataFrame]
-
-    def result(self) -> DataFrame:
-        """Wait until the stream ends, then read its table."""
-        self.query.awaitTermination()
-        return self.read()
+def _written_before(rows: DataFrame, batch_id: int | None) -> DataFrame:
+    return rows if batch_id is None else rows.where(F.col(BATCH) < batch_id)

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from tideglass.functions.columns import ColumnLike, as_column, clamp
 EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 
+BOX = ("min_lat", "max_lat", "min_lon", "max_lon")
+
 # Circles are drawn with the rule of thumb of 111 km to the degree and 64 segments.
 _DRAWN_KM_PER_DEGREE = 111.0
 _RING_SEGMENTS = 64
@@ -46,10 +49,9 @@ def chord_to_km(length: Column) -> Column:
 
 
 def in_box(lat: ColumnLike = "latitude", lon: ColumnLike = "longitude") -> Column:
-    """Whether a position lies in the row's min/max_lat and min/max_lon box, edges included."""
-    return as_column(lat).between(F.col("min_lat"), F.col("max_lat")) & as_column(lon).between(
-        F.col("min_lon"), F.col("max_lon")
-    )
+    """Whether a position lies in the row's ``BOX``, edges included."""
+    south, north, west, east = map(F.col, BOX)
+    return as_column(lat).between(south, north) & as_column(lon).between(west, east)
 
 
 def box_centre() -> tuple[Column, Column]:
@@ -71,12 +73,14 @@ def box_outline() -> Column:
 def circle_outline(lat: ColumnLike, lon: ColumnLike, radius_km: float) -> Column:
     """A closed ring of [longitude, latitude] points for drawing a circle, not wrapped at ±180."""
     lat, lon = as_column(lat), as_column(lon)
+    bearings = np.linspace(0, 2 * math.pi, _RING_SEGMENTS + 1)
+    degrees = radius_km / _DRAWN_KM_PER_DEGREE
     narrowing = F.cos(F.radians(lat))
-
-    def point(index: Column) -> Column:
-        bearing = F.radians(index * (360 / _RING_SEGMENTS))
-        east = F.sin(bearing) * radius_km / (narrowing * _DRAWN_KM_PER_DEGREE)
-        north = F.cos(bearing) * radius_km / _DRAWN_KM_PER_DEGREE
-        return F.array(F.when(F.abs(narrowing) < 1e-6, lon).otherwise(lon + east), lat + north)
-
-    return F.transform(F.sequence(F.lit(0), F.lit(_RING_SEGMENTS)), point)
+    widening = F.when(F.abs(narrowing) < 1e-6, 0.0).otherwise(1 / narrowing)
+    widenings = F.array_repeat(widening, len(bearings))
+    lons = F.zip_with(
+        F.lit(degrees * np.sin(bearings)), widenings, lambda east, by: lon + east * by
+    )
+    return F.zip_with(
+        lons, F.lit(degrees * np.cos(bearings)), lambda x, north: F.array(x, lat + north)
+    )

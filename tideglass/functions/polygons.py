@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tideglass.functions.columns import ColumnLike, as_column
+from tideglass.functions.geo import BOX
 
 
 def ring_edges(ring: ColumnLike) -> Column:
@@ -55,8 +56,8 @@ def strictly_inside(edges: ColumnLike, lat: ColumnLike, lon: ColumnLike) -> Colu
 
 
 def touches_box(edges: ColumnLike) -> Column:
-    """Whether a polygon shares a point with the row's min/max_lat and min/max_lon box."""
-    south, north, west, east = map(F.col, ("min_lat", "max_lat", "min_lon", "max_lon"))
+    """Whether a polygon shares a point with the row's ``BOX``."""
+    south, north, west, east = map(F.col, BOX)
 
     def meets(edge: Column) -> Column:
         sides = [_side(edge, lat, lon) for lat in (south, north) for lon in (west, east)]

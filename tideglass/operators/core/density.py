@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tideglass.functions.geo import KM_PER_DEGREE, chord, unit_vector
 from tideglass.operators.core.arrow import values
+from tideglass.operators.core.grids import CELL, cover_circles, sphere_cell
 from tideglass.operators.core.joins import heavy_keys
-from tideglass.operators.core.spatial import CELL, cover_circles, sphere_cell
 from tideglass.operators.core.staging import spread
 from tideglass.session import ROWS_PER_SLICE, tuning
 

@@ -1,8 +1,7 @@
-"""Spatial joins as equi-joins on grid cells, with the exact test as the remaining condition.
+"""Spatial joins: equi-joins on grid cells, with the exact test as the remaining condition.
 
-A point lies in one cell and a shape is listed under every cell that it reaches, so each match is
-found exactly once. Points carry ``latitude`` and ``longitude``; centres carry ``lat`` and ``lon``.
-Points that aren't on the globe match nothing.
+Points carry ``latitude`` and ``longitude``; centres carry ``lat`` and ``lon``. Points that aren't
+on the globe match nothing.
 """
 
 import math
@@ -11,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.functions.columns import ColumnLike, as_column, clamp
 from tideglass.functions.geo import (
+    BOX,
     EARTH_RADIUS_KM,
     KM_PER_DEGREE,
     chord,
@@ -22,68 +21,44 @@ from tideglass.functions.geo import (
     unit_vector,
     valid_position,
 )
-from tideglass.functions.polygons import edges_between, ring_edges, strictly_inside
+from tideglass.functions.polygons import strictly_inside
+from tideglass.operators.core import grids
+from tideglass.operators.core.grids import CELL
 from tideglass.operators.core.joins import lookup_join, sized_join
 from tideglass.operators.core.ranking import top_per_key
 from tideglass.operators.core.staging import materialize, materialize_with_size, spread
 
-BOX = ("min_lat", "max_lat", "min_lon", "max_lon")
-CELL = "_cell"
+AS_CENTRE = {"latitude": "lat", "longitude": "lon"}
+AS_POINT = {"lat": "latitude", "lon": "longitude"}
 SQUARED_CHORD = "squared_chord"
 HALF_THE_GLOBE_KM = math.pi * EARTH_RADIUS_KM
 
-_BOX_CELL_DEGREES = 1 / 2
-_POLYGON_BAND_DEGREES = 1 / 64
-_MOST_CELLS_PER_CIRCLE = 12
+_POINT = ("latitude", "longitude")
+_CENTRE = ("lat", "lon")
 _POINT_AXES = ("_x", "_y", "_z")
 _CENTRE_AXES = ("_centre_x", "_centre_y", "_centre_z")
 
+# A circle as wide as a cell usually reaches four, and more only where cells narrow near a pole.
+_MOST_CELLS_PER_CIRCLE = 16
+
 # Cell sizes for nearest-neighbour search, from about 2 km up to one cell for the globe.
 _LEVEL_DEGREES = [0.02 * 4**level for level in range(8)]
 
-
-def _cell_id(row: Column, column: Column) -> Column:
-    return F.shiftleft(row, 32).bitwiseXOR(column)
-
-
-def _grid_row(lat: ColumnLike, height: ColumnLike) -> Column:
-    return F.floor((as_column(lat) + 90) / as_column(height))
-
-
-def _box_column(lon: ColumnLike) -> Column:
-    return F.floor((as_column(lon) + 180) / _BOX_CELL_DEGREES)
-
-
-def box_cell(lat: ColumnLike, lon: ColumnLike, height: float = _BOX_CELL_DEGREES) -> Column:
-    """The cell of a point in the plane grid that :func:`cover_boxes` uses."""
-    return _cell_id(_grid_row(lat, height), _box_column(lon))
-
-
-def cover_boxes(
-    shapes: DataFrame, box: Sequence[str] = BOX, height: float = _BOX_CELL_DEGREES
-) -> DataFrame:
-    """Repeat each row for every ``CELL`` that its box (south, north, west, east) reaches."""
-    south, north, west, east = box
-    rows = F.sequence(_grid_row(south, height), _grid_row(north, height))
-    columns = F.sequence(_box_column(west), _box_column(east))
-    return (
-        shapes.withColumn("_row", F.explode(rows))
-        .withColumn("_column", F.explode(columns))
-        .select(*shapes.columns, _cell_id(F.col("_row"), F.col("_column")).alias(CELL))
-    )
+# About 6 mm as a chord, so that rounding never leaves out the point that proved a reach.
+_SLACK = 1e-9
 
 
 def box_join(points: DataFrame, areas: DataFrame) -> DataFrame:
     """Points with the ``aoi_id`` of every area whose box holds them, edges included."""
-    located = points.withColumn(CELL, box_cell("latitude", "longitude"))
-    matches = lookup_join(located, cover_boxes(areas.select("aoi_id", *BOX)), [CELL])
+    located = points.withColumn(CELL, grids.box_cell(*_POINT))
+    matches = lookup_join(located, grids.cover_boxes(areas.select("aoi_id", *BOX)), [CELL])
     return matches.where(in_box()).select("aoi_id", *points.columns)
 
 
 def split_by_boxes(points: DataFrame, areas: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The points that lie in some area's box, and the rest. Overlapping boxes double nothing."""
-    boxes, size = materialize_with_size(cover_boxes(areas.select(*BOX)))
-    located = points.withColumn(CELL, box_cell("latitude", "longitude"))
+    boxes, size = materialize_with_size(grids.cover_boxes(areas.select(*BOX)))
+    located = points.withColumn(CELL, grids.box_cell(*_POINT))
     inside, outside = (
         sized_join(located, boxes, size, [CELL], how, in_box()).select(*points.columns)
         for how in ("left_semi", "left_anti")
@@ -92,64 +67,15 @@ def split_by_boxes(points: DataFrame, areas: DataFrame) -> tuple[DataFrame, Data
 
 
 def polygon_join(points: DataFrame, areas: DataFrame) -> DataFrame:
-    """Points with the ``aoi_id`` of every area whose polygon holds them strictly inside.
-
-    Cells are thin bands of latitude, so a point meets a few edges even of a long coastline.
-    """
-    height = _POLYGON_BAND_DEGREES
-    south = F.shiftright(CELL, 32) * height - 90
-    outlines = areas.select("aoi_id", *BOX, ring_edges("geom").alias("_edges"))
-    bands = cover_boxes(outlines, height=height).withColumn(
-        "_edges", edges_between("_edges", south - 1e-9, south + (height + 1e-9))
-    )
-    located = points.withColumn(CELL, box_cell("latitude", "longitude", height))
+    """Points with the ``aoi_id`` of every area whose polygon holds them strictly inside."""
+    located = points.withColumn(CELL, grids.band_cell(*_POINT))
     return (
-        lookup_join(located, bands, [CELL])
-        .where(in_box() & strictly_inside("_edges", "latitude", "longitude"))
+        lookup_join(located, grids.cover_polygons(areas.select("aoi_id", *BOX, "geom")), [CELL])
+        .where(in_box() & strictly_inside("edges", *_POINT))
         .select("aoi_id", *points.columns)
     )
 
 
-def _columns_in_row(row: Column, size: ColumnLike) -> Column:
-    """Rows have fewer columns towards the poles, which keeps cells about square on the ground.
-
-    A parabola stands in for the cosine because it gives the same bits on every machine.
-    """
-    size = as_column(size)
-    poleward = (row + 0.5) * size / 90 - 1
-    return F.greatest(F.floor((1 - poleward * poleward) * 360 / size), F.lit(1))
-
-
-def _sphere_column(lon: Column, columns: Column) -> Column:
-    return F.floor((lon + 180) / 360 * columns)
-
-
-def sphere_cell(lat: ColumnLike, lon: ColumnLike, size: ColumnLike) -> Column:
-    """The cell of a point in the grid that :func:`cover_circles` uses; ``size`` is in degrees."""
-    row = _grid_row(lat, size)
-    columns = _columns_in_row(row, size)
-    return _cell_id(row, F.pmod(_sphere_column(as_column(lon), columns), columns))
-
-
-def cover_circles(centres: DataFrame, radius_km: ColumnLike, size: ColumnLike) -> DataFrame:
-    """Repeat each centre for every ``CELL`` that its circle reaches, across ±180 and the poles."""
-    lat, lon, row, columns = F.col("lat"), F.col("lon"), F.col("_row"), F.col("_columns")
-    reach = as_column(radius_km) / KM_PER_DEGREE + 1e-7
-    half_width = F.when(F.abs(lat) + reach >= 90 - 1e-5, 180.0).otherwise(
-        F.degrees(F.asin(F.least(F.sin(F.radians(reach)) / F.cos(F.radians(lat)), F.lit(1.0))))
-    )
-    south, north = clamp(lat - reach, -90.0, 90.0), clamp(lat + reach, -90.0, 90.0)
-    west = _sphere_column(lon - F.col("_half_width"), columns)
-    east = F.least(_sphere_column(lon + F.col("_half_width"), columns), west + columns - 1)
-    return (
-        centres.withColumn("_half_width", half_width)
-        .withColumn("_row", F.explode(F.sequence(_grid_row(south, size), _grid_row(north, size))))
-        .withColumn("_columns", _columns_in_row(row, size))
-        .withColumn("_column", F.explode(F.sequence(west, east)))
-        .select(*centres.columns, _cell_id(row, F.pmod("_column", columns)).alias(CELL))
-    )
-
-
 def radius_join(
     points: DataFrame, centres: DataFrame, radius_km: float, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -159,8 +85,8 @@ def radius_join(
     """
     size = 2 * radius_km / KM_PER_DEGREE
     centres, centre_bytes = materialize_with_size(_with_centre_axes(centres))
-    located = _with_point_axes(points).withColumn(CELL, sphere_cell("latitude", "longitude", size))
-    circles = cover_circles(centres, radius_km, size)
+    located = _with_point_axes(points).withColumn(CELL, grids.sphere_cell(*_POINT, size))
+    circles = grids.cover_circles(centres, radius_km, size)
     candidates = sized_join(located, circles, centre_bytes * _MOST_CELLS_PER_CIRCLE, [CELL, *keys])
 
     # The chord settles nearly every candidate; trigonometry decides only those on the very edge.
@@ -175,30 +101,6 @@ def least_distance_km() -> Column:
     return chord_to_km(F.sqrt(F.min(SQUARED_CHORD)))
 
 
-def _with_point_axes(points: DataFrame) -> DataFrame:
-    axes = dict(zip(_POINT_AXES, unit_vector("latitude", "longitude")))
-    return points.where(valid_position()).withColumns(axes)
-
-
-def _with_centre_axes(centres: DataFrame) -> DataFrame:
-    return centres.withColumns(dict(zip(_CENTRE_AXES, unit_vector("lat", "lon"))))
-
-
-def _measured(candidates: DataFrame) -> DataFrame:
-    measures = {
-        SQUARED_CHORD: _squared_length(
-            [F.col(p) - F.col(c) for p, c in zip(_POINT_AXES, _CENTRE_AXES)]
-        ),
-        "distance_km": distance_km("lat", "lon", "latitude", "longitude"),
-    }
-    return candidates.withColumns(measures).drop(CELL, *_POINT_AXES, *_CENTRE_AXES)
-
-
-def _squared_length(components: Sequence[Column]) -> Column:
-    x, y, z = components
-    return x * x + y * y + z * z
-
-
 def nearest_join(
     points: DataFrame,
     centres: DataFrame,
@@ -208,41 +110,46 @@ def nearest_join(
 ) -> DataFrame:
     """The exact ``k`` nearest points of each distinct (lat, lon), with ``nearness_rank``.
 
-    Points are counted in grids of every size. A nearby cell with ``k`` of them proves how far a
-    centre needs to look at most; one join on the grid that suits that reach finds them.
+    Points are counted in grids of every size, where a nearby cell with ``k`` of them proves how
+    far a centre needs to look at most. That can still take in a whole port. So the points within
+    reach are dealt into lots, and the ``k`` nearest of the lots' nearest narrow the reach down
+    before anything is sorted.
     """
     widest = 2 * max_km / KM_PER_DEGREE
     sizes = [size for size in _LEVEL_DEGREES if size < widest] + [widest]
-    level = F.explode(F.lit(sizes)).alias("_size")
-    points = materialize(spread(_with_point_axes(points), *points.columns))
-    sites = materialize(
-        _with_centre_axes(spread(centres.select("lat", "lon").distinct(), "lat", "lon"))
-    )
-    located = points.select("*", level).withColumn(
-        CELL, sphere_cell("latitude", "longitude", "_size")
+    level, lots = F.explode(F.lit(sizes)).alias("_size"), 3 * k
+    lot = F.pmod(F.xxhash64(*points.columns), F.lit(lots)).alias("_lot")
+    located, located_bytes = materialize_with_size(
+        _with_point_axes(spread(points, *points.columns))
+        .select("*", lot, level)
+        .withColumn(CELL, grids.sphere_cell(*_POINT, "_size"))
     )
 
-    around = cover_circles(sites.select("*", level), F.col("_size") * (KM_PER_DEGREE / 2), "_size")
-    fitting = [F.when(F.col("_reach_km") <= 2 * size * KM_PER_DEGREE, size) for size in sizes]
-    searches = (
-        _proven_reach(around, located, k, max_km)
-        .withColumn("_reach_km", chord_to_km(F.col("_reach")))
-        .withColumn("_size", F.coalesce(*fitting))
-    )
-    candidates = (
-        _measured(
-            lookup_join(cover_circles(searches, "_reach_km", "_size"), located, ["_size", CELL])
+    def within_reach(searches: DataFrame) -> DataFrame:
+        fitting = [F.when(F.col("_km") <= 2 * size * KM_PER_DEGREE, size) for size in sizes]
+        circles = (
+            materialize(_with_centre_axes(spread(searches, *_CENTRE)))
+            .withColumn("_km", chord_to_km(F.col("_reach")))
+            .withColumn("_size", F.coalesce(*fitting))
+            .transform(grids.cover_circles, "_km", "_size")
         )
-        .where(F.col(SQUARED_CHORD) <= F.col("_reach") * F.col("_reach"))
-        .drop("_size", "_reach", "_reach_km", SQUARED_CHORD)
-    )
-    nearest = top_per_key(
-        candidates, ["lat", "lon"], ["distance_km", *tie_break], k, "nearness_rank"
+        candidates = _measured(sized_join(circles, located, located_bytes, ["_size", CELL]))
+        return candidates.where(F.col(SQUARED_CHORD) <= F.col("_reach") * F.col("_reach"))
+
+    sites = _with_centre_axes(spread(centres.select(*_CENTRE).distinct(), *_CENTRE))
+    winners = [F.min(F.when(F.col("_lot") == n, F.col(SQUARED_CHORD))) for n in range(lots)]
+    kth_winner = F.sqrt(F.array_sort(F.array(*winners))[k - 1]) + _SLACK
+    narrowed = (
+        within_reach(_proven_reach(sites.select("*", level), located, k, max_km))
+        .groupBy(*_CENTRE)
+        .agg(F.least(F.max("_reach"), kth_winner).alias("_reach"))
     )
+    finalists = within_reach(narrowed).select(*_CENTRE, *points.columns, "distance_km")
+    nearest = top_per_key(finalists, _CENTRE, ["distance_km", *tie_break], k, "nearness_rank")
     return nearest.where(F.col("distance_km") <= max_km)
 
 
-def _proven_reach(around: DataFrame, located: DataFrame, k: int, max_km: float) -> DataFrame:
+def _proven_reach(sites: DataFrame, located: DataFrame, k: int, max_km: float) -> DataFrame:
     """Per centre, the shortest chord to the far corner of any nearby group of ``k`` points."""
     groups = (
         located.groupBy("_size", CELL)
@@ -257,11 +164,30 @@ def _proven_reach(around: DataFrame, located: DataFrame, k: int, max_km: float)
         F.greatest(F.col(centre) - F.col(f"_low{axis}"), F.col(f"_high{axis}") - F.col(centre))
         for axis, centre in zip(_POINT_AXES, _CENTRE_AXES)
     ]
-    reach = F.least(F.sqrt(F.min(_squared_length(spans))), F.lit(chord(max_km))) + 1e-9
-    centre = ["lat", "lon", *_CENTRE_AXES]
-    proven = (
+    reach = F.least(F.sqrt(F.min(_squared_length(spans))), F.lit(chord(max_km))) + _SLACK
+    around = grids.cover_circles(sites, F.col("_size") * (KM_PER_DEGREE / 2), "_size")
+    return (
         lookup_join(around, groups, ["_size", CELL], "left")
-        .groupBy(*centre)
+        .groupBy(*_CENTRE)
         .agg(reach.alias("_reach"))
     )
-    return spread(proven, "lat", "lon")
+
+
+def _with_point_axes(points: DataFrame) -> DataFrame:
+    return points.where(valid_position()).withColumns(dict(zip(_POINT_AXES, unit_vector(*_POINT))))
+
+
+def _with_centre_axes(centres: DataFrame) -> DataFrame:
+    return centres.withColumns(dict(zip(_CENTRE_AXES, unit_vector(*_CENTRE))))
+
+
+def _measured(candidates: DataFrame) -> DataFrame:
+    offsets = [F.col(point) - F.col(centre) for point, centre in zip(_POINT_AXES, _CENTRE_AXES)]
+    return candidates.withColumns(
+        {SQUARED_CHORD: _squared_length(offsets), "distance_km": distance_km(*_CENTRE, *_POINT)}
+    ).drop(CELL, *_POINT_AXES, *_CENTRE_AXES)
+
+
+def _squared_length(components: Sequence[Column]) -> Column:
+    x, y, z = components
+    return x * x + y * y + z * z

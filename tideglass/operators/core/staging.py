@@ -51,8 +51,10 @@ def _size_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
         content = f"coalesce(octet_length({value}), 0)"
     elif isinstance(data_type, ArrayType):
-        item = _size_sql("item", data_type.elementType)
-        content = f"coalesce(aggregate({value}, 0L, (bytes, item) -> bytes + {item}), 0)"
+        each = _size_sql("item", data_type.elementType)
+        summed = f"aggregate({value}, 0L, (bytes, item) -> bytes + {each})"
+        multiplied = f"bigint(array_size({value})) * ({each})"
+        content = f"coalesce({summed if 'item' in each else multiplied}, 0)"
     elif isinstance(data_type, StructType):
         content = " + ".join(_size_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)
     else:

@@ -6,21 +6,14 @@ the work linear when one area holds both a third of the events and a third of th
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.labels import anomaly_id, priority, priority_rank
-from tideglass.functions.times import micros, slot
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.ranking import first_per_key, numbered, top_per_key
-from tideglass.operators.core.spatial import (
-    SQUARED_CHORD,
-    least_distance_km,
-    nearest_join,
-    radius_join,
-)
+from tideglass.operators.core.spatial import least_distance_km, nearest_join, radius_join
 from tideglass.operators.core.staging import materialize, spread
 from tideglass.operators.fusion.placement import SITE
 from tideglass.settings import PRIORITIES, EventFilter
@@ -173,61 +166,3 @@ def priorities_by_radius(
         .groupBy("aoi_id", "radius_km")
         .agg(*[F.count_if(F.col("priority") == p).alias(f"{p.lower()}_events") for p in PRIORITIES])
     )
-
-
-def activity_before_detection(
-    placed: DataFrame,
-    vessel_pings: DataFrame,
-    aircraft_pings: DataFrame,
-    radius_km: float,
-    hours: float,
-) -> DataFrame:
-    """All traffic within the radius of each event during the hours up to its detection.
-
-    Events with the same site and time share a search, which meets only the pings of its own cells
-    and of the two periods that its hours overlap.
-    """
-    span = timedelta(hours=hours)
-    search = [*SITE, "detected_at"]
-    events = placed.where(F.isnotnull("detected_at")).select("id", *search)
-    pings = vessel_pings.unionByName(aircraft_pings, allowMissingColumns=True).select(
-        "mmsi",
-        "icao24",
-        "latitude",
-        "longitude",
-        "received_at",
-        slot("received_at", span).alias("period"),
-    )
-    period = slot("detected_at", span)
-    searches = lookup_join(
-        events.select(*search)
-        .distinct()
-        .withColumn("period", F.explode(F.array(period - 1, period))),
-        pings.select("period").distinct(),
-        ["period"],
-        "left_semi",
-    )
-    age = F.unix_micros("detected_at") - F.unix_micros("received_at")
-    hits = radius_join(pings, searches, radius_km, ["period"]).where(age.between(0, micros(span)))
-
-    counts = {
-        "vessel_pings": F.sum(F.when(F.isnotnull("mmsi"), F.col("pings"))),
-        "aircraft_pings": F.sum(F.when(F.isnotnull("icao24"), F.col("pings"))),
-        "vessels": F.count("mmsi"),
-        "aircraft": F.count("icao24"),
-    }
-    activity = (
-        hits.groupBy(*search, "mmsi", "icao24")
-        .agg(
-            F.count("*").alias("pings"),
-            F.min(SQUARED_CHORD).alias(SQUARED_CHORD),
-            F.max("received_at").alias("received_at"),
-        )
-        .groupBy(*search)
-        .agg(
-            *[count.alias(name) for name, count in counts.items()],
-            least_distance_km().alias("nearest_km"),
-            F.max("received_at").alias("last_activity"),
-        )
-    )
-    return lookup_join(events, activity, search, "left").drop(*search).fillna(0, list(counts))

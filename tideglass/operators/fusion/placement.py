@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.columns import clamp
-from tideglass.functions.geo import box_centre, box_outline, circle_outline
+from tideglass.functions.geo import BOX, box_centre, box_outline, circle_outline
 from tideglass.functions.labels import anomaly_id
 from tideglass.functions.pixels import RED
 from tideglass.functions.times import display_date
 from tideglass.operators.core.joins import lookup_join
-from tideglass.operators.core.spatial import BOX
 
 # An event's place is estimated as if its area's box were this many patches across.
 PATCHES_PER_SIDE = 24

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.functions.columns import clamp, floor_to, lerp, steps
+from tideglass.functions.columns import clamp, floor_to, lerp
 from tideglass.functions.pixels import BLOCK, NEAR_INFRARED, RED, pixel_col, pixel_row
 from tideglass.operators.core.arrow import (
     group_starts,
@@ -51,19 +51,32 @@ class _Axis:
     size: str
     direction: int
 
-    def blocks_served(self) -> Column:
-        """Offsets of the old blocks that interpolate from this row's block of the new scene."""
-        old, new, offset = F.col("old"), F.col("new"), F.col(self.offset)
-        shift = (new[self.origin] - old[self.origin]) * self.direction
+    def mapping(self) -> dict[str, Column]:
+        """A place in the old raster lies at ``shift + scale * place`` in the new one."""
+        old, new = F.col("old"), F.col("new")
+        shift = (old[self.origin] - new[self.origin]) * self.direction
+        return {
+            f"{self.offset}_shift": shift / new[self.step],
+            f"{self.offset}_scale": old[self.step] / new[self.step],
+        }
 
-        def old_pixel(position: Column) -> Column:
-            return (shift + position * new[self.step]) / old[self.step] - 0.5
+    def send(self, pieces: DataFrame) -> DataFrame:
+        """Repeat each piece for every offset of an old block that needs it."""
+        offset, size = F.col(self.offset), F.col(f"old.{self.size}")
+
+        def old_pixel(place: Column) -> Column:
+            return (place - F.col(f"{self.offset}_shift")) / F.col(f"{self.offset}_scale") - 0.5
 
         # Interpolation reaches half a pixel beyond the block; the rest is slack for rounding.
-        start, end = old_pixel(offset - 0.51), old_pixel(offset + (BLOCK + 0.51))
-        first = F.ceil(clamp(start, 0, old[self.size])).cast("int")
-        last = F.floor(clamp(end, -1, old[self.size] - 1)).cast("int")
-        return F.when(first <= last, steps(floor_to(first, BLOCK), last, BLOCK))
+        reached = {
+            "_first": F.ceil(clamp(old_pixel(offset - 0.51), 0, size)).cast("int"),
+            "_last": F.floor(clamp(old_pixel(offset + (BLOCK + 0.51)), -1, size - 1)).cast("int"),
+        }
+        targets = F.when(~F.col("moves"), F.array(offset)).when(
+            F.col("_first") <= F.col("_last"),
+            F.sequence(floor_to("_first", BLOCK), "_last", F.lit(BLOCK)),
+        )
+        return pieces.withColumns(reached).withColumn(f"target_{self.offset}", F.explode(targets))
 
     def locate(self, blocks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Where the old blocks' pixel centres fall among the new ones, and if inside the raster."""
@@ -93,18 +106,17 @@ def compare_scenes(
     hasn't ``covered`` the older; ``deltas`` is its absolute change. In scenes of equal size, a
     pixel is ``clear`` if all four of its values are those of ground.
     """
-    resized = ~same_size(F.col("old"), F.col("new"))
-    sides = pairs.withColumn("resized", resized).withColumn(
-        "scene_date", F.explode(F.array("date_old", "date_new"))
+    sides = (
+        pairs.withColumns({**_ROWS.mapping(), **_COLUMNS.mapping()})
+        .withColumn("resized", ~same_size(F.col("old"), F.col("new")))
+        .withColumn("scene_date", F.explode(F.array("date_old", "date_new")))
+        .withColumn("moves", F.col("resized") & (F.col("scene_date") == F.col("date_new")))
     )
-    bands = tiles.where(F.col("band").isin(RED, NEAR_INFRARED)).select(
-        *SCENE, "band", *_BLOCK, "pixels"
+    bands = tiles.where(F.col("band").isin(RED, NEAR_INFRARED))
+    pieces = lookup_join(bands.select(*SCENE, "band", *_BLOCK, "pixels"), sides, SCENE)
+    pieces = _COLUMNS.send(_only_needed_rows(_ROWS.send(pieces))).select(
+        *_TARGET, "date_old", "old", "new", "resized", "scene_date", "band", *_BLOCK, "pixels"
     )
-    pieces = lookup_join(bands, sides, SCENE)
-    moves = F.col("resized") & (F.col("scene_date") == F.col("date_new"))
-    for axis in (_ROWS, _COLUMNS):
-        targets = F.when(moves, axis.blocks_served()).otherwise(F.array(axis.offset))
-        pieces = pieces.withColumn(f"target_{axis.offset}", F.explode(targets))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(in_steps(batches, 2 * BLOCKS_PER_STEP), _TARGET):
@@ -118,6 +130,25 @@ def compare_scenes(
     )
 
 
+def _only_needed_rows(pieces: DataFrame) -> DataFrame:
+    """Cut a block that goes to several targets down to the pixel rows under each."""
+    row_off, width, moves = F.col("row_off"), F.col("block_width"), F.col("moves")
+    last = F.least(row_off + BLOCK, "new.height") - 1
+
+    def new_row(rows_on: int, margin: int) -> Column:
+        scaled = (F.col("target_row_off") + rows_on) * F.col("row_off_scale")
+        return clamp(F.col("row_off_shift") + scaled + margin, row_off, last).cast("int")
+
+    top, bottom = F.col("_top"), F.col("_bottom")
+    needed = F.slice("pixels", (top - row_off) * width + 1, (bottom - top + 1) * width)
+    return pieces.withColumns({"_top": new_row(0, -1), "_bottom": new_row(BLOCK, 1)}).withColumns(
+        {
+            "row_off": F.when(moves, top).otherwise(row_off),
+            "pixels": F.when(moves, needed).otherwise(F.col("pixels")),
+        }
+    )
+
+
 def latest_deltas(tiles: DataFrame, date_pair: tuple[str, str] | None = None) -> DataFrame:
     """The blocks of ``deltas`` between each area's two latest scenes, or the given two."""
     return compare_scenes(tiles, comparable(latest_pairs(tiles, date_pair)))
@@ -181,7 +212,8 @@ def _resample(
 
     def sample(rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
         rows, cols = rows.astype(np.int64), cols.astype(np.int64)
-        down = np.searchsorted(keys, key(groups[first], rows, 0)) * BLOCK + rows % BLOCK
+        strip = np.searchsorted(keys, key(groups[first], rows, 0))
+        down = strip * BLOCK + rows - row_off.take(strip, mode="clip")
         across = np.searchsorted(keys, key(groups[first], row_off[first], cols)) - first
         places = down[:, :, None] * BLOCK + (across * BLOCK**2 + cols % BLOCK)[:, None, :]
         return ndvi.take(places, mode="clip")

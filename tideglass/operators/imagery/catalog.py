@@ -5,12 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideglass.functions.geo import BOX
 from tideglass.functions.pixels import NEAR_INFRARED, RED
 from tideglass.functions.polygons import ring_edges, touches_box
 from tideglass.functions.times import instant
+from tideglass.operators.core.grids import CELL, box_cell, cover_boxes
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.ranking import first_per_key, last_per_key, top_per_key
-from tideglass.operators.core.spatial import BOX, CELL, box_cell, cover_boxes
 
 # Atmospherically corrected Sentinel-2 products, and the resolutions of their usable images.
 COLLECTION = "SENTINEL-2"

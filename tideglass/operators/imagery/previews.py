@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,7 @@ def _add(parts: Sequence[Part]) -> Part:
 
 
 def _filter_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    weights = lru_cache(maxsize=4096)(_weights)
     for batch in batches:
         pixels, offsets = unpack_lists(batch.column("pixels"))
         keys = zip(*(batch.column(name).to_pylist() for name in RASTER))
@@ -92,8 +94,8 @@ def _filter_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for index, (key, shape) in enumerate(zip(keys, shapes)):
             height, preview_height, width, preview_width, row_off, col_off, block_width = shape
             block = pixels[offsets[index] : offsets[index + 1]].reshape(-1, block_width)
-            top, down = _weights(height, preview_height, row_off, len(block))
-            left, across = _weights(width, preview_width, col_off, block_width)
+            top, down = weights(height, preview_height, row_off, len(block))
+            left, across = weights(width, preview_width, col_off, block_width)
             parts[first_block.setdefault(key, index)].append((top, left, down @ block @ across.T))
         tops, lefts, sums = zip(*map(_add, parts.values()))
         rasters = batch.select([*RASTER, *_SIZES]).take(list(parts))

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.columns import steps
+from tideglass.functions.geo import BOX
 from tideglass.functions.pixels import BLOCK, pixel_col, pixel_row
 from tideglass.functions.times import instant
 from tideglass.operators.core.arrow import in_steps, pack_lists, values, with_columns
 from tideglass.operators.core.joins import lookup_join
-from tideglass.operators.core.spatial import BOX
 from tideglass.operators.core.staging import materialize, spread
 from tideglass.operators.imagery.scenes import RASTER
 from tideglass.sources.schemas import BAND_TILES

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tideglass.functions.geo import KM_PER_DEGREE, valid_position
 from tideglass.functions.labels import COURSE_NOT_AVAILABLE, SPEED_NOT_AVAILABLE
 from tideglass.functions.times import instant, slot
+from tideglass.operators.core.grids import sphere_cell
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.ranking import numbered
-from tideglass.operators.core.spatial import sphere_cell
 from tideglass.operators.core.staging import materialize, materialize_with_count
 
 # The navigational statuses that movement gives away: under way, at anchor, moored and fishing.

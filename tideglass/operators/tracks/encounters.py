@@ -12,14 +12,11 @@ from tideglass.functions.times import SECOND, elapsed, slot, slot_start
 from tideglass.operators.core.components import connected_components
 from tideglass.operators.core.density import neighbour_counts
 from tideglass.operators.core.joins import lookup_join
-from tideglass.operators.core.spatial import least_distance_km, radius_join
+from tideglass.operators.core.spatial import AS_CENTRE, AS_POINT, least_distance_km, radius_join
 from tideglass.operators.core.staging import materialize
 from tideglass.operators.tracks.positions import latest_pings
 from tideglass.settings import EncounterRule, OverflightRule
 
-_AS_CENTRE = {"latitude": "lat", "longitude": "lon"}
-_AS_POINT = {"lat": "latitude", "lon": "longitude"}
-
 
 def encounters(pings: DataFrame, rule: EncounterRule = EncounterRule()) -> DataFrame:
     """Pairs of slow vessels that were close in several time slots, as in a transfer at sea.
@@ -29,13 +26,13 @@ def encounters(pings: DataFrame, rule: EncounterRule = EncounterRule()) -> DataF
     width = timedelta(minutes=rule.slot_minutes)
     slotted = pings.where(valid_position()).withColumn("slot", slot("received_at", width))
     positions = materialize(
-        latest_pings(slotted, ["mmsi", "slot"], ["mmsi", "slot", *_AS_CENTRE, "speed_knots"])
+        latest_pings(slotted, ["mmsi", "slot"], ["mmsi", "slot", *AS_CENTRE, "speed_knots"])
         .where(F.col("speed_knots") <= rule.max_speed_knots)
         .drop("speed_knots")
     )
     meetings = radius_join(
         positions.withColumnRenamed("mmsi", "mmsi_b"),
-        positions.withColumnsRenamed({"mmsi": "mmsi_a", **_AS_CENTRE}),
+        positions.withColumnsRenamed({"mmsi": "mmsi_a", **AS_CENTRE}),
         rule.max_distance_km,
         ["slot"],
     )
@@ -74,7 +71,7 @@ def anchorages(pings: DataFrame, radius_km: float = 1.5, min_neighbours: int = 4
     """
     still = pings.where(valid_position() & ~is_moving())
     stops = materialize(
-        latest_pings(still, ["mmsi"], ["mmsi", *_AS_CENTRE]).toDF("point_id", "lat", "lon")
+        latest_pings(still, ["mmsi"], ["mmsi", *AS_CENTRE]).toDF("point_id", "lat", "lon")
     )
     counts = neighbour_counts(stops.withColumn("label", F.lit(0).cast("bigint")), radius_km)
     stops = materialize(stops.join(counts.drop("label"), "point_id"))
@@ -90,7 +87,7 @@ def anchorages(pings: DataFrame, radius_km: float = 1.5, min_neighbours: int = 4
 
     # A stop that isn't core has fewer than min_neighbours matches here.
     reachable = radius_join(
-        cores.withColumnsRenamed({"point_id": "core_id", **_AS_POINT}),
+        cores.withColumnsRenamed({"point_id": "core_id", **AS_POINT}),
         stops.where(~is_core),
         radius_km,
     )
@@ -138,7 +135,7 @@ def overflights(
     overhead = F.col("overhead_at")
     aircraft = (
         aircraft_pings.where(valid_position() & (F.col("altitude_m") <= rule.max_altitude_m))
-        .withColumnsRenamed({"id": "aircraft_ping_id", "received_at": "overhead_at", **_AS_CENTRE})
+        .withColumnsRenamed({"id": "aircraft_ping_id", "received_at": "overhead_at", **AS_CENTRE})
         .withColumn(
             "slot",
             F.explode(F.sequence(slot(overhead - margin, width), slot(overhead + margin, width))),

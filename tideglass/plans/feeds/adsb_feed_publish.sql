@@ -8,4 +8,5 @@ SELECT
     on_ground, squawk, received_at AS event_time, 'opensky' AS source
 FROM {{adsb_state_vectors}} AS vectors
 JOIN feed_messages USING (message_id)
-WHERE icao24 IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND on_ground IS NOT TRUE
+WHERE icao24 IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND on_ground IS NOT TRUE

@@ -1,5 +1,7 @@
 WITH polls AS (
-    SELECT message_id, CASE WHEN json_valid(payload) THEN json_extract(payload, '$.states[*]') END AS states
+    SELECT
+        message_id,
+        CASE WHEN json_valid(payload) THEN json_extract(payload, '$.states[*]') END AS states
     FROM feed_messages
     WHERE feed = 'adsb' AND http_status = 200
 )
@@ -23,4 +25,7 @@ SELECT
     v ->> 14 AS squawk,
     (v ->> 15)::BOOLEAN AS spi,
     (v ->> 16)::INT AS position_source
-FROM (SELECT message_id, generate_subscripts(states, 1) - 1 AS state_no, unnest(states) AS v FROM polls)
+FROM (
+    SELECT message_id, generate_subscripts(states, 1) - 1 AS state_no, unnest(states) AS v
+    FROM polls
+)

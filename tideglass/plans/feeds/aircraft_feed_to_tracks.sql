@@ -11,5 +11,6 @@ WHERE latitude <> 0 AND longitude <> 0
     AND greatest(0, abs(r.velocity_ms), abs(r.vertical_rate)) < 999999.995
     AND greatest(0, abs(r.heading)) < 9999.995
     AND EXISTS (
-        FROM aoi WHERE latitude BETWEEN min_lat AND max_lat AND longitude BETWEEN min_lon AND max_lon
+        FROM aoi WHERE latitude BETWEEN min_lat AND max_lat AND longitude BETWEEN min_lon
+            AND max_lon
     )

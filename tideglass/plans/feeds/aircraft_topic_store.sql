@@ -9,5 +9,7 @@ SELECT
 FROM {{located_topic_records}}
 WHERE topic = 'adsb.aircraft' AND icao24 IS NOT NULL
     AND greatest(0, abs((doc ->> 'altitude_m')::DOUBLE)) < 99999999.995
-    AND greatest(0, abs((doc ->> 'velocity_ms')::DOUBLE), abs((doc ->> 'vertical_rate')::DOUBLE)) < 999999.995
+    AND greatest(
+        0, abs((doc ->> 'velocity_ms')::DOUBLE), abs((doc ->> 'vertical_rate')::DOUBLE)
+    ) < 999999.995
     AND greatest(0, abs((doc ->> 'heading')::DOUBLE)) < 9999.995

@@ -6,10 +6,13 @@ WITH records AS {{monitored_records}}, checks AS (
     GROUP BY topic
 ), ends AS (
     SELECT DISTINCT group_id, topic, partition_no, received_at AS checked_at,
-        max(record_offset) OVER (PARTITION BY topic, partition_no ORDER BY received_at) + 1 AS end_offset
+        max(record_offset) OVER (
+            PARTITION BY topic, partition_no ORDER BY received_at
+        ) + 1 AS end_offset
     FROM records
 ), positions AS (
-    SELECT group_id, topic, partition_no, committed_at AS checked_at, max(committed_offset) AS reached
+    SELECT
+        group_id, topic, partition_no, committed_at AS checked_at, max(committed_offset) AS reached
     FROM offset_commits
     WHERE committed_offset IS NOT NULL
     GROUP BY ALL

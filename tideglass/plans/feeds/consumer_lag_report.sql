@@ -3,7 +3,9 @@ WITH ends AS (
     FROM {{monitored_records}}
     GROUP BY ALL
 ), positions AS (
-    SELECT group_id, topic, partition_no, last(committed_offset ORDER BY committed_at, committed_offset) AS reached
+    SELECT
+        group_id, topic, partition_no,
+        last(committed_offset ORDER BY committed_at, committed_offset) AS reached
     FROM offset_commits
     WHERE committed_offset IS NOT NULL
     GROUP BY ALL

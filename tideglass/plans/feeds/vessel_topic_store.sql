@@ -1,5 +1,6 @@
 SELECT
-    partition_no, record_offset, (doc ->> 'mmsi')::BIGINT AS mmsi, doc ->> 'vessel_name' AS vessel_name,
+    partition_no, record_offset, (doc ->> 'mmsi')::BIGINT AS mmsi,
+    doc ->> 'vessel_name' AS vessel_name,
     latitude, longitude,
     try_cast(doc ->> 'speed_knots' AS DECIMAL(6, 2)) AS speed_knots,
     try_cast(doc ->> 'heading' AS DECIMAL(6, 2)) AS heading,

@@ -1,4 +1,6 @@
-SELECT id, row_number() OVER (PARTITION BY id ORDER BY km, mmsi) AS nearness_rank, mmsi, km AS distance_km
+SELECT
+    id, row_number() OVER (PARTITION BY id ORDER BY km, mmsi) AS nearness_rank, mmsi,
+    km AS distance_km
 FROM (
     SELECT id, mmsi, distance_km(lat, lon, latitude, longitude) AS km
     FROM {{placed_events}} AS events

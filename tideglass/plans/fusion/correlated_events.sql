@@ -15,7 +15,8 @@ WITH surroundings AS (
     GROUP BY id, aoi_id, anomaly_id, confidence, mean_delta, lat, lon
 )
 SELECT
-    id, aoi_id, anomaly_id, ['URGENT', 'HIGH', 'MEDIUM', 'LOW'][urgency] AS priority, 'NEW' AS status,
+    id, aoi_id, anomaly_id, ['URGENT', 'HIGH', 'MEDIUM', 'LOW'][urgency] AS priority,
+    'NEW' AS status,
     confidence, ndvi_delta, lat, lon, nearby_vessels, nearby_aircraft, nearest_km, last_activity,
     row_number() OVER (PARTITION BY aoi_id ORDER BY urgency, confidence DESC, id) AS event_rank
 FROM surroundings

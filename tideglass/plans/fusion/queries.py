@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tideglass.functions.times import display_date
 from tideglass.operators.core.staging import materialize
-from tideglass.operators.fusion import assessments, correlation, placement
+from tideglass.operators.fusion import activity, assessments, correlation, placement
 from tideglass.operators.imagery.scenes import rasters
 from tideglass.operators.tracks import fleet
 from tideglass.operators.tracks.positions import as_assets, latest_vessels
@@ -88,8 +88,8 @@ def anomaly_activity_window(
     spark: SparkSession, data_dir: str, radius_km: float = 20.0, hours: float = 24.0
 ) -> DataFrame:
     """All traffic near each event during the hours before its detection."""
-    pings = read_tables(spark, data_dir, "vessel_tracks", "aircraft_tracks")
-    return correlation.activity_before_detection(_placed(spark, data_dir), *pings, radius_km, hours)
+    pings = as_assets(*read_tables(spark, data_dir, "vessel_tracks", "aircraft_tracks"))
+    return activity.activity_before_detection(_placed(spark, data_dir), pings, radius_km, hours)
 
 
 def priority_by_radius(

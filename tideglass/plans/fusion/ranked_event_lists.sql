@@ -5,8 +5,10 @@ WITH best AS (
     QUALIFY row_number() OVER (PARTITION BY aoi_id, anomaly_id ORDER BY event_rank) = 1
 )
 SELECT
-    aoi_id, list_name, row_number() OVER (PARTITION BY aoi_id, list_name ORDER BY event_rank) AS list_no,
-    id, anomaly_id, priority, confidence, ndvi_delta, count(*) OVER (PARTITION BY aoi_id, list_name) AS list_total
+    aoi_id, list_name,
+    row_number() OVER (PARTITION BY aoi_id, list_name ORDER BY event_rank) AS list_no,
+    id, anomaly_id, priority, confidence, ndvi_delta,
+    count(*) OVER (PARTITION BY aoi_id, list_name) AS list_total
 FROM (
     SELECT *, 'correlated' AS list_name, 10 AS places FROM best
     UNION ALL

@@ -1,5 +1,6 @@
 SELECT
-    mmsi, dots.vessel_name, dots.latitude, dots.longitude, dots.speed_knots, dots.heading, last_seen, speed_band,
+    mmsi, dots.vessel_name, dots.latitude, dots.longitude, dots.speed_knots, dots.heading,
+    last_seen, speed_band,
     CASE
         WHEN nearest_event_km IS NOT NULL AND loitering THEN 'Correlated | Loitering'
         WHEN nearest_event_km IS NOT NULL THEN 'Correlated'

@@ -14,7 +14,8 @@ WITH centres AS (
         AND NOT bool_or(side = 0 AND lon BETWEEN least(x1, x2) AND greatest(x1, x2))
 )
 SELECT
-    aoi_id, scene_date, count(ndvi) AS pixel_count, avg(ndvi) AS mean_ndvi, median(ndvi) AS median_ndvi,
+    aoi_id, scene_date, count(ndvi) AS pixel_count, avg(ndvi) AS mean_ndvi,
+    median(ndvi) AS median_ndvi,
     avg(ndvi) - lag(avg(ndvi)) OVER (PARTITION BY aoi_id ORDER BY scene_date) AS mean_change
 FROM {{complete_scenes}} AS scenes
 SEMI JOIN aoi USING (aoi_id)

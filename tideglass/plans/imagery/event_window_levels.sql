@@ -2,9 +2,14 @@
 WITH windows AS (
     SELECT
         id, side, aoi_id, scene_date, band,
-        least(greatest(row_px, 0), height - 1) AS first_r, least(patch_size, height - first_r) AS window_h,
-        least(greatest(col_px, 0), width - 1) AS first_c, least(patch_size, width - first_c) AS window_w,
-        least(row_px, col_px, height::BIGINT - row_px - patch_size, width::BIGINT - col_px - patch_size)
+        least(greatest(row_px, 0), height - 1) AS first_r,
+        least(patch_size, height - first_r) AS window_h,
+        least(greatest(col_px, 0), width - 1) AS first_c,
+        least(patch_size, width - first_c) AS window_w,
+        least(
+            row_px, col_px, height::BIGINT - row_px - patch_size,
+            width::BIGINT - col_px - patch_size
+        )
             < patch_size / 4 AS near_edge
     FROM (
         SELECT *, unnest(['before', 'after']) AS side, unnest([date_old, date_new]) AS scene_date
@@ -20,7 +25,10 @@ WITH windows AS (
 ), limits AS (
     SELECT
         id, side, quantile_cont(value, 0.02) AS lo,
-        CASE WHEN quantile_cont(value, 0.98) > lo THEN quantile_cont(value, 0.98) ELSE lo + 1 END AS hi
+        CASE
+            WHEN quantile_cont(value, 0.98) > lo THEN quantile_cont(value, 0.98)
+            ELSE lo + 1
+        END AS hi
     FROM (SELECT id, side, unnest([value, value, value]) AS value FROM cut)
     GROUP BY id, side
 )

@@ -1,7 +1,10 @@
 WITH pixels AS {{scene_pixels}}, limits AS (
     SELECT
         aoi_id, scene_date, quantile_cont(value, 0.02) AS lo,
-        CASE WHEN quantile_cont(value, 0.98) > lo THEN quantile_cont(value, 0.98) ELSE lo + 1 END AS hi
+        CASE
+            WHEN quantile_cont(value, 0.98) > lo THEN quantile_cont(value, 0.98)
+            ELSE lo + 1
+        END AS hi
     FROM (SELECT aoi_id, scene_date, unnest([b08, b04, b04]) AS value FROM pixels)
     GROUP BY aoi_id, scene_date
 ), levels AS (

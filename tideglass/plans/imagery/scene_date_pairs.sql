@@ -3,7 +3,9 @@ WITH listed AS (
     FROM aoi LEFT JOIN band_tiles USING (aoi_id)
     GROUP BY aoi_id
 ), paired AS (
-    SELECT *, scene_dates[-2] AS date_old, CASE WHEN len(scene_dates) >= 2 THEN scene_dates[-1] END AS date_new
+    SELECT
+        *, scene_dates[-2] AS date_old,
+        CASE WHEN len(scene_dates) >= 2 THEN scene_dates[-1] END AS date_new
     FROM listed
 )
 SELECT

@@ -1,6 +1,8 @@
 -- Every pixel of a complete scene, with the NDVI that its area's next complete scene has there.
 WITH scenes AS {{complete_scenes}}, pixels AS MATERIALIZED {{scene_pixels}}, pairs AS (
-    SELECT aoi_id, scene_date, lead(scene_date) OVER (PARTITION BY aoi_id ORDER BY scene_date) AS date_new
+    SELECT
+        aoi_id, scene_date,
+        lead(scene_date) OVER (PARTITION BY aoi_id ORDER BY scene_date) AS date_new
     FROM scenes
 ), placed AS (
     SELECT
@@ -15,12 +17,18 @@ WITH scenes AS {{complete_scenes}}, pixels AS MATERIALIZED {{scene_pixels}}, pai
     JOIN pairs USING (aoi_id, scene_date)
     JOIN scenes AS n ON n.aoi_id = o.aoi_id AND n.scene_date = date_new
 ), corners AS (
-    SELECT *, floor(y)::BIGINT + unnest([0, 0, 1, 1]) AS new_r, floor(x)::BIGINT + unnest([0, 1, 0, 1]) AS new_c
+    SELECT
+        *, floor(y)::BIGINT + unnest([0, 0, 1, 1]) AS new_r,
+        floor(x)::BIGINT + unnest([0, 1, 0, 1]) AS new_c
     FROM placed
 )
 SELECT
-    k.aoi_id, date_old, date_new, k.r, k.c, k.r // 16 * 16 AS row_px, k.c // 16 * 16 AS col_px, resized, covered,
-    CASE WHEN covered THEN sum(n.ndvi * (1 - abs(y - new_r)) * (1 - abs(x - new_c))) ELSE 0 END AS new_ndvi,
+    k.aoi_id, date_old, date_new, k.r, k.c, k.r // 16 * 16 AS row_px, k.c // 16 * 16 AS col_px,
+    resized, covered,
+    CASE
+        WHEN covered THEN sum(n.ndvi * (1 - abs(y - new_r)) * (1 - abs(x - new_c)))
+        ELSE 0
+    END AS new_ndvi,
     abs(new_ndvi - old_ndvi) AS delta
 FROM corners AS k
 JOIN pixels AS n ON n.aoi_id = k.aoi_id AND n.scene_date = date_new AND n.r = new_r AND n.c = new_c

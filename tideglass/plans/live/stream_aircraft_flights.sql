@@ -1,8 +1,16 @@
 WITH gaps AS (
-    SELECT *, epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY icao24 ORDER BY received_at, id) AS gap
+    SELECT
+        *,
+        epoch_us(received_at) - lag(epoch_us(received_at)) OVER (
+            PARTITION BY icao24 ORDER BY received_at, id
+        ) AS gap
     FROM aircraft_tracks
 ), flights AS (
-    SELECT *, count(*) FILTER (gap > 600000000) OVER (PARTITION BY icao24 ORDER BY received_at, id) AS flight
+    SELECT
+        *,
+        count(*) FILTER (gap > 600000000) OVER (
+            PARTITION BY icao24 ORDER BY received_at, id
+        ) AS flight
     FROM gaps
 )
 SELECT

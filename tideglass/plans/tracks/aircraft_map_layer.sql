@@ -1,6 +1,8 @@
 SELECT
     icao24,
-    coalesce(nullif(regexp_replace(callsign, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), ''), 'Unknown')
+    coalesce(
+        nullif(regexp_replace(callsign, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), ''), 'Unknown'
+    )
         AS callsign,
     coalesce(origin_country, 'Unknown') AS origin_country, latitude, longitude,
     round_even(altitude_m::DOUBLE, 0)::INT AS altitude_m,

@@ -5,10 +5,13 @@ WITH RECURSIVE stops AS (
     QUALIFY row_number() OVER (PARTITION BY mmsi ORDER BY received_at DESC, id DESC) = 1
 ), near AS MATERIALIZED (
     SELECT
-        a.mmsi, b.mmsi AS other, distance_km(a.latitude, a.longitude, b.latitude, b.longitude) AS km,
+        a.mmsi, b.mmsi AS other,
+        distance_km(a.latitude, a.longitude, b.latitude, b.longitude) AS km,
         count(*) OVER (PARTITION BY a.mmsi) AS neighbours,
         count(*) OVER (PARTITION BY b.mmsi) >= 4 AS other_is_core
-    FROM stops AS a JOIN stops AS b ON distance_km(a.latitude, a.longitude, b.latitude, b.longitude) <= 1.5
+    FROM stops AS a JOIN stops AS b ON distance_km(
+        a.latitude, a.longitude, b.latitude, b.longitude
+    ) <= 1.5
 ), reach AS (
     SELECT mmsi, mmsi AS other FROM near WHERE neighbours >= 4
     UNION
@@ -20,7 +23,11 @@ WITH RECURSIVE stops AS (
 )
 SELECT
     mmsi, neighbours,
-    CASE WHEN neighbours >= 4 THEN 'core' WHEN core IS NOT NULL THEN 'border' ELSE 'noise' END AS point_role,
+    CASE
+        WHEN neighbours >= 4 THEN 'core'
+        WHEN core IS NOT NULL THEN 'border'
+        ELSE 'noise'
+    END AS point_role,
     cluster_id, nullif(count(core) OVER (PARTITION BY cluster_id), 0) AS cluster_size
 FROM anchors
 LEFT JOIN (SELECT mmsi AS core, min(other) AS cluster_id FROM reach GROUP BY ALL) USING (core)

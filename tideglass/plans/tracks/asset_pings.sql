@@ -1,4 +1,6 @@
-SELECT 'vessel' AS kind, mmsi::TEXT AS asset_id, vessel_name AS asset_name, id, latitude, longitude, received_at
+SELECT
+    'vessel' AS kind, mmsi::TEXT AS asset_id, vessel_name AS asset_name, id, latitude, longitude,
+    received_at
 FROM vessel_tracks
 UNION ALL
 SELECT 'aircraft', icao24, callsign, id, latitude, longitude, received_at

@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS MATERIALIZED (
-    SELECT unnest([mmsi_a, mmsi_b]) AS mmsi, unnest([mmsi_b, mmsi_a]) AS other FROM {{vessel_encounters}}
+    SELECT unnest([mmsi_a, mmsi_b]) AS mmsi, unnest([mmsi_b, mmsi_a]) AS other
+    FROM {{vessel_encounters}}
 ), reach AS (
     SELECT mmsi, mmsi AS other FROM links
     UNION
@@ -7,4 +8,5 @@ WITH RECURSIVE links AS MATERIALIZED (
 )
 SELECT *
 FROM (SELECT mmsi, count(*) AS partners FROM links GROUP BY mmsi)
-JOIN (SELECT mmsi, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY mmsi) USING (mmsi)
+JOIN (SELECT mmsi, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY mmsi)
+    USING (mmsi)

@@ -1,5 +1,7 @@
 WITH candidates AS (
-    SELECT mmsi, vessel_name, latitude, longitude, received_at, true AS is_stored, 0 AS major, id AS minor
+    SELECT
+        mmsi, vessel_name, latitude, longitude, received_at, true AS is_stored, 0 AS major,
+        id AS minor
     FROM vessel_tracks
     UNION ALL
     SELECT
@@ -17,4 +19,6 @@ SELECT
     END AS last_action
 FROM candidates
 WHERE mmsi IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY mmsi ORDER BY received_at DESC, is_stored DESC, major DESC, minor DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY mmsi ORDER BY received_at DESC, is_stored DESC, major DESC, minor DESC
+) = 1

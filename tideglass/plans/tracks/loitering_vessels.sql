@@ -5,7 +5,9 @@ SELECT
     min(lat) AS center_lat, min(lon) AS center_lon,
     round(max(distance_km(lat, lon, latitude, longitude)), 6) AS radius_km
 FROM (
-    SELECT *, avg(latitude) OVER (PARTITION BY mmsi) AS lat, avg(longitude) OVER (PARTITION BY mmsi) AS lon
+    SELECT
+        *, avg(latitude) OVER (PARTITION BY mmsi) AS lat,
+        avg(longitude) OVER (PARTITION BY mmsi) AS lon
     FROM {{recent_vessel_pings}}
 )
 GROUP BY mmsi

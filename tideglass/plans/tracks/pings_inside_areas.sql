@@ -1,10 +1,11 @@
--- The pings strictly inside each polygon: an odd number of edges lies east of them, and none on them.
+-- The pings strictly inside each polygon: on no edge, and with an odd number of edges to the east.
 SELECT aoi_id, kind, asset_id, id, received_at
 FROM (
     SELECT *, (x2 - x1) * (latitude - y1) - (y2 - y1) * (longitude - x1) AS side
     FROM {{asset_pings}} AS pings
     JOIN {{area_edges}} AS edges
-        ON latitude BETWEEN least(y1, y2) AND greatest(y1, y2) AND longitude BETWEEN min_lon AND max_lon
+        ON latitude BETWEEN least(y1, y2) AND greatest(y1, y2) AND longitude BETWEEN min_lon
+            AND max_lon
 )
 GROUP BY ALL
 HAVING count(*) FILTER ((y1 > latitude) <> (y2 > latitude) AND (side > 0) = (y2 > y1)) % 2 = 1

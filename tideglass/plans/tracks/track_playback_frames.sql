@@ -5,7 +5,8 @@ WITH fixes AS (
 ), legs AS (
     SELECT
         *, lead(t) OVER track AS next_t,
-        lead(latitude) OVER track - latitude AS north, lead(longitude) OVER track - longitude AS east
+        lead(latitude) OVER track - latitude AS north,
+        lead(longitude) OVER track - longitude AS east
     FROM fixes
     WINDOW track AS (PARTITION BY mmsi ORDER BY t)
 ), frames AS (

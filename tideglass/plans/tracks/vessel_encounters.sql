@@ -5,7 +5,8 @@ WITH positions AS (
         AND speed_knots <= 5
 )
 SELECT
-    a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, count(*) AS slots, min(slot) AS first_slot, max(slot) AS last_slot,
+    a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, count(*) AS slots, min(slot) AS first_slot,
+    max(slot) AS last_slot,
     min(distance_km(a.latitude, a.longitude, b.latitude, b.longitude)) AS closest_km
 FROM positions AS a JOIN positions AS b USING (slot)
 WHERE a.mmsi < b.mmsi AND distance_km(a.latitude, a.longitude, b.latitude, b.longitude) <= 0.5

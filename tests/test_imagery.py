@@ -212,7 +212,7 @@ def test_geotiff_sheets_round_trip(spark, world_dir, rasters, tmp_path):
         np.testing.assert_array_equal(image, whole["image"][top : top + 96, left : left + 96])
     known = [whole["image"].size for key, whole in rasters.items() if key[0] != 99]
     assert sum(file["height"] * file["width"] for file in files) == sum(known)
-    assert (tmp_path / "20260310/notched_bay_20260310_B04.tif").exists()
+    assert (tmp_path / "1/20260310/notched_bay_20260310_B04.tif").exists()
 
 
 @pytest.mark.parametrize("spread", [4, 300])

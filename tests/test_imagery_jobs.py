@@ -1,11 +1,21 @@
 """Storing, resuming and retrying in the imagery jobs."""
 
+import re
+
 import numpy as np
 import pytest
 
 from tests import brute_force
 from tests.rows import add_rows, raster
-from tests.support import assert_as_specified, assert_same_records, fail_on_call, records, tuples
+from tests.support import (
+    assert_as_specified,
+    assert_same_records,
+    fail_on_call,
+    records,
+    session_settings,
+    tuples,
+)
+from tideglass.operators.imagery.alignment import latest_deltas
 from tideglass.plans.imagery import backfill, jobs
 from tideglass.plans.imagery.weekly import WeeklyRun, weekly_imagery_run
 from tideglass.sources.archive import TileArchive
@@ -72,7 +82,7 @@ def test_scene_search_writes_what_to_fetch_and_what_is_missing(spark, world_dir,
 def test_backfill_goes_on_after_a_stop(spark, world_dir, tmp_path, monkeypatch):
     def run():
         return backfill.change_detection_backfill(
-            spark, world_dir, str(tmp_path), pixels_per_wave=5000
+            spark, world_dir, str(tmp_path), pixels_per_wave=1
         )
 
     # The second wave has written its patches but doesn't get to list its pairs.
@@ -85,6 +95,33 @@ def test_backfill_goes_on_after_a_stop(spark, world_dir, tmp_path, monkeypatch):
     assert len(calls) == waves
 
 
+def test_backfill_takes_in_a_scene_that_comes_between_two(spark, tmp_path):
+    def run(*days: int) -> list:
+        flat = np.full((4, 4), 1000)
+        bands = {"B04": lambda _: flat, "B08": lambda day: flat * day}
+        tiles = [
+            raster(1, f"2026030{day}", b, image(day))[0]
+            for day in days
+            for b, image in bands.items()
+        ]
+        found = backfill.change_detection_backfill(
+            spark, add_rows(tmp_path, band_tiles=tiles), f"{tmp_path}/patches"
+        )
+        return tuples(found, "date_old", "date_new")
+
+    assert run(1, 9) == [("20260301", "20260309")]
+    assert run(3) == [("20260301", "20260303"), ("20260303", "20260309")]
+
+
+def test_a_comparison_reads_only_the_dates_that_it_needs(spark, world_dir, tmp_path):
+    jobs.upload_tiles(spark, world_dir, str(tmp_path))
+    deltas = latest_deltas(TileArchive(spark, str(tmp_path)).read())
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = deltas._jdf.queryExecution().sparkPlan().toString()
+    (filters,) = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
+    assert set(re.findall(r"2026\d{4}", filters)) == {"20260310", "20260320"}
+
+
 def test_weekly_run_retries_stops_and_resumes(spark, world_dir, world_rows, tmp_path, monkeypatch):
     def run():
         return records(

@@ -49,9 +49,9 @@ _CORRUPT = [
 ]
 
 
-def build() -> dict[str, list[dict]]:
+def build(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every table."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     return {
         "aoi": AREAS,
         "vessel_tracks": _numbered(chance, _vessel_pings(chance)),

@@ -2,14 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideglass.operators.core.staging import materialize_with_size
+from tideglass.operators.core.staging import (
+    materialize_with_size,
+    materialize_with_totals,
+    size_in_bytes,
+)
 from tideglass.session import BROADCAST_BYTES, ROWS_PER_SLICE, shuffle_partitions, tuning
 
 MAX_HEAVY_KEYS = 50_000
-STREAM_SALTS = 16
+
+_SALTS_PER_PARTITION = 8
+_STREAM_SALTS = 16
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[Column | str], threshold: int) -> DataFrame:
@@ -35,6 +41,19 @@ def lookup_join(
     return sized_join(rows, lookup, size, keys, how)
 
 
+def pruning_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
+    """An inner :func:`lookup_join` that also tells the scan of ``rows`` which dates it needs.
+
+    ``date`` is one of the keys. Of a table stored by date, no other date's files are then read.
+    """
+    lookup, found = materialize_with_totals(
+        lookup, size=size_in_bytes(lookup), dates=F.collect_set(date)
+    )
+    return sized_join(
+        rows.where(F.col(date).isin(found["dates"] or [])), lookup, found["size"], keys
+    )
+
+
 def sized_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -72,12 +91,14 @@ def _salt(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFram
     """
     content = F.xxhash64(*rows.columns)
     if rows.isStreaming:
-        ways = F.lit(STREAM_SALTS)
+        ways = F.lit(_STREAM_SALTS)
     else:
         spark = rows.sparkSession
         per_salt = tuning(spark, ROWS_PER_SLICE)
-        useful = 4 * shuffle_partitions(spark)
-        needed = F.least(F.ceil(F.col("count") / per_salt), F.lit(useful))
+        # The heavy keys share a few salts per partition, which bounds the copies of lookup rows.
+        share = F.col("count") / F.sum("count").over(Window.partitionBy())
+        useful = share * (_SALTS_PER_PARTITION * shuffle_partitions(spark))
+        needed = F.ceil(F.least(F.col("count") / per_salt, useful))
         heavy = F.broadcast(heavy_keys(rows, keys, per_salt).select(*keys, needed.alias("_ways")))
         rows, lookup = rows.join(heavy, keys, "left"), lookup.join(heavy, keys, "left")
         ways = F.coalesce("_ways", F.lit(1))

@@ -1,6 +1,7 @@
 """Where and how often intermediate rows are computed."""
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,15 +20,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def with_totals(
     rows: DataFrame, **totals: Column
-) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
     """Rows that are counted as they flow, and a function giving the counts after their use."""
     observation = Observation()
     observed = rows.observe(observation, *[total.alias(name) for name, total in totals.items()])
     return observed, lambda: {name: observation.get.get(name) or 0 for name in totals}
 
 
-def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Materialize rows and compute named counts or sums over them in the same pass."""
+def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows and compute named aggregates in the same pass; 0 stands for null."""
     observed, counted = with_totals(rows, **totals)
     return materialize(observed), counted()
 
@@ -39,14 +40,17 @@ def materialize_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize rows and measure how many bytes they take in memory."""
-    sizes = [_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema]
-    stored, totals = materialize_with_totals(
-        rows, size=F.expr(f"sum({_FIELD_BYTES}L + {' + '.join(sizes)})")
-    )
+    """Materialize rows and measure their :func:`size_in_bytes`."""
+    stored, totals = materialize_with_totals(rows, size=size_in_bytes(rows))
     return stored, totals["size"]
 
 
+def size_in_bytes(rows: DataFrame) -> Column:
+    """Aggregate: how many bytes the rows take in memory, texts and arrays included."""
+    sizes = [_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema]
+    return F.expr(f"sum({_FIELD_BYTES}L + {' + '.join(sizes)})")
+
+
 def _size_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
         content = f"coalesce(octet_length({value}), 0)"

@@ -21,7 +21,7 @@ from tideglass.operators.core.arrow import (
     whole_groups,
     with_columns,
 )
-from tideglass.operators.core.joins import lookup_join
+from tideglass.operators.core.joins import pruning_join
 from tideglass.operators.imagery.blocks import (
     BLOCKS_PER_STEP,
     SIDE,
@@ -113,7 +113,9 @@ def compare_scenes(
         .withColumn("moves", F.col("resized") & (F.col("scene_date") == F.col("date_new")))
     )
     bands = tiles.where(F.col("band").isin(RED, NEAR_INFRARED))
-    pieces = lookup_join(bands.select(*SCENE, "band", *_BLOCK, "pixels"), sides, SCENE)
+    pieces = pruning_join(
+        bands.select(*SCENE, "band", *_BLOCK, "pixels"), sides, SCENE, "scene_date"
+    )
     pieces = _COLUMNS.send(_only_needed_rows(_ROWS.send(pieces))).select(
         *_TARGET, "date_old", "old", "new", "resized", "scene_date", "band", *_BLOCK, "pixels"
     )

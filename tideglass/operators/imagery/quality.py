@@ -15,7 +15,7 @@ from tideglass.functions.pixels import (
     display_level,
     stretch_limits,
 )
-from tideglass.operators.core.joins import lookup_join
+from tideglass.operators.core.joins import lookup_join, pruning_join
 from tideglass.operators.core.ranking import last_per_key
 from tideglass.operators.core.staging import materialize
 from tideglass.operators.imagery.scenes import RASTER, SCENE, rasters
@@ -69,7 +69,7 @@ def _window_pixels(windows: DataFrame, tiles: DataFrame) -> DataFrame:
 
     block, row, col = [*RASTER, "row_off", "col_off"], F.col("row"), F.col("col")
     return (
-        lookup_join(tiles.select(*block, "block_width", "pixels"), wanted, block)
+        pruning_join(tiles.select(*block, "block_width", "pixels"), wanted, block, "scene_date")
         .withColumn("row", overlap(top, bottom, row_off))
         .withColumn("col", overlap(left, right, col_off))
         .select(

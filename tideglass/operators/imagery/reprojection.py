@@ -125,7 +125,7 @@ def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, place, row, col = _source_pixels(blocks)
         row_off, col_off = row // BLOCK * BLOCK, col // BLOCK * BLOCK
         width = np.minimum(values(blocks, "source_width")[0][target] - col_off, BLOCK)
-        entries = (place << 16 | (row - row_off) * width + col - col_off).astype(np.int32)
+        entries = ((place << 16) | ((row - row_off) * width + col - col_off)).astype(np.int32)
 
         order = np.lexsort((col_off, row_off, target))
         keys = np.stack([target, row_off, col_off])[:, order]

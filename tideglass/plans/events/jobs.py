@@ -80,7 +80,9 @@ def anomaly_event_daily_append(
     """
     warehouse = _warehouse(spark, data_dir, table_dir)
     label = f"-daily-{as_utc(as_of):%Y%m%d}"
-    if not warehouse.published(label):
+    if warehouse.published(label):
+        log.warning("The events of %s have been appended already", as_utc(as_of).date())
+    else:
         parsed = _parsed_files(spark, data_dir, event_dir)
         with warehouse.publishing(label) as version:
             added = warehouse.add(accepted(parsed), version)
@@ -97,9 +99,8 @@ def rescored_event_merge(
     """Merge event files into a table with one row per patch, which holds its newest scores."""
 
     def newest(rows: DataFrame, *tie_break: str) -> DataFrame:
-        return last_per_key(
-            accepted(rows), PATCH_KEY, ["detected_at", *tie_break]
-        ).select(*EVENT_COLUMNS)
+        order = ["detected_at", *tie_break]
+        return last_per_key(accepted(rows), PATCH_KEY, order).select(*EVENT_COLUMNS)
 
     keyless = F.array_contains(F.array(*map(F.isnull, PATCH_KEY)), True)
     initial = reject(_initial_events(spark, data_dir), {"null_in_key": keyless})

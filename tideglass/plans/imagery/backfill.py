@@ -1,16 +1,17 @@
 """Change detection over the whole archive."""
 
 import logging
-import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideglass.operators.core.staging import materialize_with_totals
+from tideglass.operators.core.joins import sized_join
+from tideglass.operators.core.staging import materialize_with_size
 from tideglass.operators.imagery import alignment, change, scenes
 from tideglass.session import output_folder
 from tideglass.settings import ChangeRule
-from tideglass.sources.folders import ROWS, Folder, Versions, store
+from tideglass.sources.folders import ROWS, Versions, store
 from tideglass.sources.tables import read_tiles
 
 log = logging.getLogger(__name__)
@@ -26,40 +27,50 @@ def change_detection_backfill(
     patch_size: int = ChangeRule.patch_size,
     threshold: float = ChangeRule.threshold,
     archive_dir: str | None = None,
-    pixels_per_wave: int = 10**12,
+    pixels_per_wave: int = 10**11,
 ) -> DataFrame:
     """Flag the changed patches of every pair of successive scenes, stored by date pair.
 
-    Pairs are worked through in waves, each of which is published with the list of its pairs. A
+    Dates are worked through in waves, each of which is published with the list of its pairs. A
     run that was stopped, or one after new scenes have arrived, takes up only the pairs not listed.
     """
     rule = ChangeRule(patch_size, threshold)
     folder = output_folder(spark, output_dir, "backfill")
-    Folder(spark, folder).create()
     waves = Versions(spark, f"{folder}/_waves")
+    waves.create()
     tiles = read_tiles(spark, data_dir, archive_dir)
-    pending, totals = materialize_with_totals(
-        scenes.successive_pairs(tiles).join(
-            waves.read_all(ROWS, _PAIRS), list(scenes.PAIR), "left_anti"
-        ),
-        pixels=F.sum(F.col("old.height").cast("bigint") * F.col("old.width")),
-    )
+    pairs, size = materialize_with_size(scenes.successive_pairs(tiles))
+    pending = pairs.join(waves.read_all(ROWS, _PAIRS), list(scenes.PAIR), "left_anti")
 
-    count = math.ceil(totals["pixels"] / pixels_per_wave)
-    for number in range(count):
-        pairs = pending.where(F.pmod(F.xxhash64(*scenes.PAIR), F.lit(count)) == number)
+    for dates in _waves_of_dates(pending, pixels_per_wave):
+        due = pending.where(F.col("date_new").isin(dates))
         with waves.publishing() as version:
             (
-                change.changed_patches(alignment.compare_scenes(tiles, pairs), rule)
+                change.changed_patches(alignment.compare_scenes(tiles, due), rule)
                 .withColumn("wave", F.lit(waves.name_of(version)))
                 .hint("rebalance", "date_old", "date_new")
                 .write.partitionBy("date_old", "date_new")
                 .parquet(folder, mode="append")
             )
-            store(pairs.select(*scenes.PAIR), f"{version}/{ROWS}")
-        log.info("Finished wave %d of %d", number + 1, count)
+            store(due.select(*scenes.PAIR), f"{version}/{ROWS}")
+        log.info("Compared the scenes of %s to %s with those before them", dates[0], dates[-1])
 
-    # Rows that a stopped wave left behind belong to no published version.
+    # Left out are the rows of a stopped wave, and pairs that a scene has since come between.
     finished = F.col("wave").isin([waves.name_of(version) for version in waves.published()])
     patches = spark.read.schema(_PATCHES).parquet(folder).where(finished)
-    return patches.select(*change.PATCH, "mean_delta", "max_delta")
+    current = sized_join(patches, pairs, size, scenes.PAIR, "left_semi")
+    return current.select(*change.PATCH, "mean_delta", "max_delta")
+
+
+def _waves_of_dates(pairs: DataFrame, pixels_per_wave: int) -> Iterator[list[str]]:
+    """The pairs' newer dates in order, cut whenever they amount to enough pixels for a wave."""
+    pixels = F.sum(F.col("old.height").cast("bigint") * F.col("old.width"))
+    dates, total = [], 0
+    for date, count in sorted(pairs.groupBy("date_new").agg(pixels).collect()):
+        dates.append(date)
+        total += count
+        if total >= pixels_per_wave:
+            yield dates
+            dates, total = [], 0
+    if dates:
+        yield dates

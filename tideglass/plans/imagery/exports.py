@@ -42,6 +42,6 @@ def geotiff_export(
     sheet_side: int = 4096,
     archive_dir: str | None = None,
 ) -> DataFrame:
-    """Write every known area's rasters as GeoTIFF files arranged by date, and list the files."""
+    """Write every known area's rasters as GeoTIFF files by area and date, and list the files."""
     tiles, areas = read_tiles(spark, data_dir, archive_dir), read_table(spark, data_dir, "aoi")
     return export_geotiffs(tiles, areas, output_folder(spark, output_dir, "geotiffs"), sheet_side)

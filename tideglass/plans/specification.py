@@ -19,7 +19,9 @@ def specification(name: str) -> str:
     """
     text = _FILES[name].read_text(encoding="utf-8")
     text = re.sub(
-        r"distance_km\(([\w., ]+)\)", lambda call: GREAT_CIRCLE_KM.format(*call[1].split(",")), text
+        r"distance_km\(([\w.,\s]+)\)",
+        lambda call: GREAT_CIRCLE_KM.format(*call[1].split(",")),
+        text,
     )
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{specification(used[1])})", text)
 

@@ -26,8 +26,10 @@ def track_table_compaction(
     """
     day = F.col(RECEIVED_DATE)
     chosen = day.isin(*dates) if dates else F.lit(True)
-    pings = read_table(spark, data_dir, "vessel_tracks").select(*VESSEL_TRACKS)
-    pings = pings.withColumn(RECEIVED_DATE, utc_date("received_at")).where(chosen)
+    pings = read_table(spark, data_dir, "vessel_tracks")
+    if RECEIVED_DATE not in pings.columns:
+        pings = pings.withColumn(RECEIVED_DATE, utc_date("received_at"))
+    pings = pings.select(*VESSEL_TRACKS, day).where(chosen)
 
     table_dir = output_folder(spark, table_dir, "vessel_tracks")
     kept = upkeep.without_copies(pings).sortWithinPartitions(day, "mmsi", "received_at")

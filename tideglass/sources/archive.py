@@ -13,6 +13,7 @@ from tideglass.sources.schemas import BAND_TILES, ddl, no_rows
 
 log = logging.getLogger(__name__)
 
+_FOLDERS = ("scene_date", "band", "upload")
 _BLOCKS = ddl({**BAND_TILES, "pixel_count": "int", "upload": "string"})
 _RECEIPTS = "aoi_id bigint, scene_date string, band string, upload string, failure string"
 
@@ -41,34 +42,12 @@ class TileArchive(Folder):
             tiles = tiles.where(F.col("scene_date") == scene_date)
         with self._uploads.publishing() as version:
             upload = Versions.name_of(version)
-            (
-                tiles.select(
-                    *BAND_TILES,
-                    F.size("pixels").alias("pixel_count"),
-                    F.lit(upload).alias("upload"),
-                )
-                .hint("rebalance", "scene_date", "band")
-                .sortWithinPartitions(
-                    "scene_date", "band", "upload", "aoi_id", "row_off", "col_off"
-                )
-                .write.partitionBy("scene_date", "band", "upload")
-                .parquet(self.path, mode="append")
-            )
-            arrived = self._blocks(scene_date).where(F.col("upload") == upload)
-            receipts, totals = store_with_totals(
-                _check(arrived),
-                f"{version}/receipts",
-                rasters=F.count("*"),
-                failed=F.count("failure"),
-            )
+            self._write_blocks(tiles, upload)
+            receipts = _check(self._blocks(scene_date).where(F.col("upload") == upload))
+            counts = {"failed": F.count("failure"), "rasters": F.count("*")}
+            receipts, totals = store_with_totals(receipts, f"{version}/receipts", **counts)
         level = logging.WARNING if totals["failed"] else logging.INFO
-        log.log(
-            level,
-            "%d of %d rasters failed; receipts are in %s",
-            totals["failed"],
-            totals["rasters"],
-            version,
-        )
+        log.log(level, "%d of %d rasters failed; receipts are in %s", *totals.values(), version)
         return receipts
 
     def read(self, scene_date: str | None = None, band: str | None = None) -> DataFrame:
@@ -91,6 +70,16 @@ class TileArchive(Folder):
         upload = Versions.name_of(self._uploads.latest())
         return self._blocks(None).where(F.col("upload") == upload).select(*BAND_TILES)
 
+    def _write_blocks(self, tiles: DataFrame, upload: str) -> None:
+        (
+            tiles.select(*BAND_TILES)
+            .withColumns({"pixel_count": F.size("pixels"), "upload": F.lit(upload)})
+            .hint("rebalance", *_FOLDERS)
+            .sortWithinPartitions(*_FOLDERS, "aoi_id", "row_off", "col_off")
+            .write.partitionBy(*_FOLDERS)
+            .parquet(self.path, mode="append")
+        )
+
     def _blocks(self, scene_date: str | None) -> DataFrame:
         folder = f"scene_date={scene_date}" if scene_date else "."
         if not self.holds(folder):

@@ -33,7 +33,7 @@ _TILE_BYTES = 2 * BLOCK * BLOCK
 def export_geotiffs(
     tiles: DataFrame, areas: DataFrame, folder: str, sheet_side: int = 4096
 ) -> DataFrame:
-    """Write the known areas' rasters under their object keys; return one row per file.
+    """Write the known areas' rasters as ``<aoi_id>/<object key>``; return one row per file.
 
     A raster with more than ``sheet_side`` pixels a side is cut into sheets that are written in
     parallel. Their names end in the row and column of their first pixel.
@@ -45,7 +45,7 @@ def export_geotiffs(
     suffix = F.when(several, F.format_string("_%d_%d", top, left)).otherwise("")
     sheets = lookup_join(tiles, areas.select("aoi_id", "aoi_name"), ["aoi_id"]).withColumns(
         {
-            "file_path": object_key(suffix),
+            "file_path": F.concat_ws("/", "aoi_id", object_key(suffix)),
             "height": F.least(F.col("height") - top, F.lit(sheet_side)),
             "width": F.least(F.col("width") - left, F.lit(sheet_side)),
             "x0": F.col("x0") + left * F.col("dx"),

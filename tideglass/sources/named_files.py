@@ -35,6 +35,8 @@ def write_named_files(
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         files = 0
         for file_path, parts in groupby(rows, itemgetter(0)):
+            if ".." in file_path.split("/"):
+                raise ValueError(f"{file_path} would lie outside {root}")
             target = f"{base}/{file_path}"
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.tmp"
             file_system.create_dir(posixpath.dirname(target))

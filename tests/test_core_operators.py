@@ -157,14 +157,15 @@ def test_a_hot_join_key_is_spread_over_all_tasks(spark, as_if_huge):
     assert sum(counts) == 3000 and len(counts) == 3
 
 
-def test_a_busy_sender_is_sliced_in_spite_of_a_stray_timestamp(spark):
-    times = (
-        [NOW - timedelta(seconds=40 * n + 1) for n in range(2000)] + [NOW - timedelta(days=20_000)]
+@pytest.mark.parametrize("seconds_apart", [40, 0])
+def test_a_busy_sender_is_sliced_in_spite_of_copies_and_a_stray_timestamp(spark, seconds_apart):
+    times = [NOW - timedelta(seconds=seconds_apart * n + 1) for n in range(2000)]
+    sent = [(1, at) for at in times] + [(1, NOW - timedelta(days=20_000)), (2, NOW)]
+    pings = spark.createDataFrame(
+        [(n, *ping) for n, ping in enumerate(sent)], ["id", "mmsi", "received_at"]
     )
-    pings = spark.createDataFrame([(1, at) for at in times] + [(2, NOW)], ["mmsi", "received_at"])
     with session_settings(spark, {ROWS_PER_SLICE: "100"}):
-        slices = tuples(
-            with_slices(pings, "mmsi").groupBy("mmsi", SLICE).count(), "mmsi", SLICE, "count"
-        )
+        sizes = with_slices(pings, "mmsi").groupBy("mmsi", SLICE).count()
+    slices = tuples(sizes, "mmsi", SLICE, "count")
     assert max(count for _, _, count in slices) <= 110
     assert slices[-1] == (2, None, 1)

@@ -11,7 +11,7 @@ import pytest
 from tests import brute_force
 from tests.rows import NOW, add_rows, vessel_ping, with_ids
 from tests.support import records, run_sql, session_settings, tuples
-from tideglass.plans.fusion.queries import analyst_assessments
+from tideglass.plans.fusion.queries import analyst_assessments, anomaly_nearby_assets
 from tideglass.plans.specification import specification
 from tideglass.plans.tracks import queries
 from tideglass.plans.tracks.jobs import track_table_compaction
@@ -176,6 +176,17 @@ def test_state_filter(spark, harbour_dir, view, expected):
     assert found == [(mmsi, statuses[mmsi]) for mmsi in expected]
 
 
+def test_radius_search_gives_the_last_ping_inside_the_circle(spark, harbour_dir):
+    found = queries.vessels_in_radius(spark, harbour_dir, View(radius_km=0.5), centre=(0.0135, 5))
+    assert tuples(found, "mmsi", "received_at") == [(mmsi, _minutes(0)) for mmsi in range(1, 8)]
+
+
+def test_nearby_assets_can_show_their_motion(spark, world_dir):
+    nearby = records(anomaly_nearby_assets(spark, world_dir, with_motion=True))
+    known = {(row["kind"], row["speed_knots"] is None, row["altitude_m"] is None) for row in nearby}
+    assert known == {("vessel", False, True), ("aircraft", True, False)}
+
+
 def test_one_vessels_history_reads_only_what_it_needs(spark, harbour_dir, tmp_path):
     track_table_compaction(spark, harbour_dir, f"{tmp_path}/vessel_tracks.parquet")
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -68,7 +68,7 @@ def from_epoch_seconds(seconds: Column) -> Column:
 def parse_zoned_time(text: ColumnLike) -> Column:
     """Read a time that states its offset, cut to microseconds; null if it is unreadable."""
     text = as_column(text)
-    iso = F.replace(F.translate(text, ",", "."), F.lit(" +0000 UTC"), F.lit("Z"))
+    iso = F.replace(F.replace(text, F.lit(","), F.lit(".")), F.lit(" +0000 UTC"), F.lit("Z"))
     with_seconds = F.when(F.substring(text, 17, 1) == ":", iso).otherwise(
         F.overlay(iso, F.lit(":00"), 17, 0)
     )

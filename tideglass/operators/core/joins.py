@@ -18,14 +18,17 @@ _SALTS_PER_PARTITION = 8
 _STREAM_SALTS = 16
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[Column | str], threshold: int) -> DataFrame:
-    """The keys worth splitting, with their ``count``: those with more rows than ``threshold``.
+def heavy_keys(
+    rows: DataFrame, keys: Sequence[str], threshold: int, *figures: Column
+) -> DataFrame:
+    """The keys with more rows than ``threshold``, with their ``count`` and any further aggregates.
 
     At most the ``MAX_HEAVY_KEYS`` heaviest are listed, which bounds the list for a broadcast.
     Any other key holds under 1/``MAX_HEAVY_KEYS`` of the rows and is processed in one piece.
     """
-    counts = rows.groupBy(*keys).count().where(F.col("count") > threshold)
-    return counts.orderBy(F.desc("count"), *counts.columns[:-1]).limit(MAX_HEAVY_KEYS)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("count"), *figures)
+    heavy = counts.where(F.col("count") > threshold)
+    return heavy.orderBy(F.desc("count"), *keys).limit(MAX_HEAVY_KEYS)
 
 
 def lookup_join(

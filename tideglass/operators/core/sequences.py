@@ -18,22 +18,43 @@ from tideglass.session import ROWS_PER_SLICE, tuning
 PING_ORDER = ("received_at", "id")
 SLICE = "_slice"
 
+_MAX_SLICES_PER_DAY = 86_400
+
 Measure = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def with_slices(pings: DataFrame, sender: str) -> DataFrame:
-    """Add ``SLICE``, which rises with time for busy senders and is null for all others.
+    """Add ``SLICE``, which rises along a busy sender's track and is null for all other senders.
 
-    A sender's busiest day sets the width of its slices, down to one second.
+    A sender's busiest day sets the width of its slices, down to one second. Time can't split a
+    flood of copies of one ping, so one instant of that day is also split by id. It is the instant
+    of a ping picked by hash, and so most likely the flood's if there is one.
     """
     per_slice = tuning(pings.sparkSession, ROWS_PER_SLICE)
-    busy_days = heavy_keys(pings, [sender, slot("received_at", DAY).alias("_day")], per_slice)
-    seconds = F.ceil(DAY.total_seconds() * per_slice / F.max("count"))
-    widths = busy_days.groupBy(sender).agg(seconds.alias("_seconds"))
+    busy_days = heavy_keys(
+        pings.withColumn("day", slot("received_at", DAY)),
+        [sender, "day"],
+        per_slice,
+        F.max_by("received_at", F.xxhash64(*PING_ORDER)).alias("instant"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+    )
+    busiest = busy_days.groupBy(sender).agg(
+        F.max(F.struct("count", "instant", "first_id", "last_id")).alias("_busiest")
+    )
+
+    day, time = F.col("_busiest"), F.col("received_at")
+    slices = F.least(F.ceil(day["count"] / per_slice), F.lit(_MAX_SLICES_PER_DAY))
+    by_time = F.floor(F.unix_seconds(time) * slices / DAY.total_seconds())
+    by_id = (
+        F.when(time < day.instant, 0)
+        .when(time > day.instant, slices + 1)
+        .otherwise(F.zeroifnull(F.width_bucket("id", day.first_id, day.last_id, slices)))
+    )
     return (
-        pings.join(F.broadcast(widths), sender, "left")
-        .withColumn(SLICE, F.floor(F.unix_seconds("received_at") / F.col("_seconds")))
-        .drop("_seconds")
+        pings.join(F.broadcast(busiest), sender, "left")
+        .withColumn(SLICE, F.when(day.isNotNull(), by_time * (slices + 2) + by_id))
+        .drop("_busiest")
     )
 
 

@@ -112,10 +112,13 @@ def short_lists(
     )
 
 
-def nearby_assets(placed: DataFrame, assets: DataFrame, radius_km: float) -> DataFrame:
+def nearby_assets(
+    placed: DataFrame, assets: DataFrame, radius_km: float, details: Sequence[str] = ()
+) -> DataFrame:
     """Every current asset within the radius of every event, each kind numbered nearest first."""
-    listed = ["kind", "asset_id", "asset_name", "distance_km", "received_at"]
-    matches = _around_sites(assets.select(*_ASSET_FIELDS, "asset_name"), placed, radius_km)
+    listed = ["kind", "asset_id", "asset_name", "distance_km", "received_at", *details]
+    assets = assets.select(*_ASSET_FIELDS, "asset_name", *details)
+    matches = _around_sites(assets, placed, radius_km)
     ranked = numbered(
         matches.select(*SITE, *listed),
         [*SITE, "kind"],

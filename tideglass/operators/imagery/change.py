@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tideglass.functions.columns import floor_to, steps
 from tideglass.functions.pixels import BLOCK, pixel_col, pixel_row
-from tideglass.operators.core.staging import with_evaluated
+from tideglass.operators.core.staging import materialize_with_totals, with_evaluated
 from tideglass.operators.imagery.scenes import PAIR
 from tideglass.settings import ChangeRule
 
@@ -110,16 +110,20 @@ def training_set(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFram
     full = rule.patch_size**2
     repeats = F.ceil(full / F.size("deltas")).cast("int")
     filled = F.slice(F.flatten(F.array_repeat("deltas", repeats)), 1, full)
-    two_classes = F.broadcast(label_balance(blocks, rule))
-    return (
-        patch_deltas(blocks, rule.patch_size)
-        .select("*", label(rule))
-        .join(two_classes, "label", "left")
-        .select(*PATCH, "mean_delta", "label", filled.alias("deltas"), "label_count")
+    patches, counts = store_labelled(patch_deltas(blocks, rule.patch_size).select("*", label(rule)))
+    label_count = F.when(F.col("label") == 1, counts["positive"]).otherwise(counts["negative"])
+    return patches.select(
+        *PATCH,
+        "mean_delta",
+        "label",
+        filled.alias("deltas"),
+        label_count.cast("bigint").alias("label_count"),
     )
 
 
-def label_balance(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFrame:
-    """How many patches have changed (``label`` 1) and how many haven't (0)."""
-    patches = patch_statistics(blocks, rule.patch_size)
-    return patches.groupBy(label(rule)).agg(F.count("*").alias("label_count"))
+def store_labelled(patches: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize labelled patches and count the ``positive`` and ``negative`` ones on the way."""
+    changed = F.col("label") == 1
+    return materialize_with_totals(
+        patches, positive=F.count_if(changed), negative=F.count_if(~changed)
+    )

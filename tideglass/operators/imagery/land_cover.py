@@ -89,7 +89,7 @@ def measure_classes(tiles: DataFrame, centres: list[tuple[float, float]]) -> Dat
     """Per scene and class, how many pixels lie nearest to the class's centre."""
     offsets = [(F.col("b04") - red, F.col("b08") - infrared) for red, infrared in centres]
     distances = [x * x + y * y for x, y in offsets]
-    least = F.least(*distances, F.lit(None))
+    least = F.least(*distances) if len(distances) > 1 else distances[0]
     nearest = F.coalesce(*[F.when(distance == least, no) for no, distance in enumerate(distances)])
     classes = [
         F.struct(

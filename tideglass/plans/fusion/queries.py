@@ -69,11 +69,16 @@ def analyst_assessments(spark: SparkSession, data_dir: str, view: View = View())
     return assessments.assess(_correlated(spark, data_dir, view), view.radius_km)
 
 
-def anomaly_nearby_assets(spark: SparkSession, data_dir: str, view: View = View()) -> DataFrame:
-    """For every event, all current vessels and aircraft within the radius, nearest first."""
-    return correlation.nearby_assets(
-        _placed(spark, data_dir), _assets(spark, data_dir, view), view.radius_km
-    )
+def anomaly_nearby_assets(
+    spark: SparkSession, data_dir: str, view: View = View(), with_motion: bool = False
+) -> DataFrame:
+    """For every event, all current vessels and aircraft within the radius, nearest first.
+
+    ``with_motion`` adds each asset's speed, heading and altitude.
+    """
+    details = ("speed_knots", "velocity_ms", "heading", "altitude_m") if with_motion else ()
+    placed, assets = _placed(spark, data_dir), _assets(spark, data_dir, view)
+    return correlation.nearby_assets(placed, assets, view.radius_km, details)
 
 
 def anomaly_nearest_vessels(

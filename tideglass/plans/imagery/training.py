@@ -6,7 +6,6 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideglass.operators.core.staging import materialize_with_totals
 from tideglass.operators.imagery import alignment, change, classifier, network
 from tideglass.operators.imagery.training import Schedule, train_network
 from tideglass.session import output_folder
@@ -18,10 +17,9 @@ log = logging.getLogger(__name__)
 
 
 def _stored_with_count(examples: DataFrame) -> tuple[DataFrame, int]:
-    examples, totals = materialize_with_totals(examples, all=F.count("*"), positive=F.sum("label"))
-    negative = totals["all"] - totals["positive"]
-    log.info("Training on %d positive and %d negative patches", totals["positive"], negative)
-    return examples, totals["all"]
+    examples, counts = change.store_labelled(examples)
+    log.info("Training on %(positive)d positive and %(negative)d negative patches", counts)
+    return examples, sum(counts.values())
 
 
 def _log_losses(losses: list[float]) -> None:

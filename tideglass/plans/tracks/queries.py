@@ -33,7 +33,11 @@ def _aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "aircraft_tracks")
 
 
-def _area_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+def _centres(spark: SparkSession, data_dir: str, centre: tuple[float, float] | None) -> DataFrame:
+    if centre:
+        return spark.range(1).select(
+            *[F.lit(float(at)).alias(name) for name, at in zip(SITE, centre)]
+        )
     return area_markers(read_table(spark, data_dir, "aoi")).select("aoi_id", *SITE)
 
 
@@ -47,15 +51,31 @@ def latest_aircraft_positions(spark: SparkSession, data_dir: str, view: View = V
     return positions.latest_aircraft(_aircraft(spark, data_dir), view)
 
 
-def vessels_in_radius(spark: SparkSession, data_dir: str, view: View = View()) -> DataFrame:
-    """The vessels that came near each area's centre, with their last position there."""
-    pings, centres = _vessels(spark, data_dir), _area_centres(spark, data_dir)
+def vessels_in_radius(
+    spark: SparkSession,
+    data_dir: str,
+    view: View = View(),
+    centre: tuple[float, float] | None = None,
+) -> DataFrame:
+    """The vessels that came near each area's centre, with their last position there.
+
+    With a ``centre`` (latitude, longitude), that one point is searched instead.
+    """
+    pings, centres = _vessels(spark, data_dir), _centres(spark, data_dir, centre)
     return positions.last_seen_within(pings, positions.VESSEL_FIELDS, centres, view)
 
 
-def aircraft_in_radius(spark: SparkSession, data_dir: str, view: View = View()) -> DataFrame:
-    """The aircraft that came near each area's centre, with their last position there."""
-    pings, centres = _aircraft(spark, data_dir), _area_centres(spark, data_dir)
+def aircraft_in_radius(
+    spark: SparkSession,
+    data_dir: str,
+    view: View = View(),
+    centre: tuple[float, float] | None = None,
+) -> DataFrame:
+    """The aircraft that came near each area's centre, with their last position there.
+
+    With a ``centre`` (latitude, longitude), that one point is searched instead.
+    """
+    pings, centres = _aircraft(spark, data_dir), _centres(spark, data_dir, centre)
     return positions.last_seen_within(pings, positions.AIRCRAFT_FIELDS, centres, view)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tideglass.operators.feeds import adsb, ais
 from tideglass.operators.feeds.records import AIRCRAFT, VESSELS, TrackKind, parse_topic
 from tideglass.session import output_folder
-from tideglass.sources.tables import Pace, read_table, stream_table
+from tideglass.sources.tables import Pace, read_table, stream_feed
 from tideglass.sources.topics import TopicSource
 from tideglass.streaming import ingest
 
@@ -28,7 +28,7 @@ def ais_feed_publish(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Normalize the raw vessel feed and publish its position reports to a topic folder."""
-    records = ais.vessel_records(stream_table(spark, data_dir, "feed_messages", pace))
+    records = ais.vessel_records(stream_feed(spark, data_dir, pace))
     job = ingest.publish(records, *_targets(spark, VESSELS.topic, topic_dir, reject_dir), pace)
     return job.result().drop("received_at")
 
@@ -41,7 +41,7 @@ def adsb_feed_publish(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Unpack the polled aircraft snapshots and publish the airborne aircraft to a topic folder."""
-    records = adsb.aircraft_records(stream_table(spark, data_dir, "feed_messages", pace))
+    records = adsb.aircraft_records(stream_feed(spark, data_dir, pace))
     job = ingest.publish(records, *_targets(spark, AIRCRAFT.topic, topic_dir, reject_dir), pace)
     return job.result().drop("received_at")
 
@@ -114,7 +114,7 @@ def vessel_feed_to_tracks(
 
     ``areas_dir`` is the data folder with the ``aoi`` table, if it isn't that of the feed.
     """
-    records = ais.parse_frames(stream_table(spark, data_dir, "feed_messages", pace))
+    records = ais.parse_frames(stream_feed(spark, data_dir, pace))
     return _store_feed(VESSELS, records, areas_dir or data_dir, table_dir, reject_dir, pace)
 
 
@@ -130,5 +130,5 @@ def aircraft_feed_to_tracks(
 
     ``areas_dir`` is the data folder with the ``aoi`` table, if it isn't that of the feed.
     """
-    records = adsb.parse_polls(stream_table(spark, data_dir, "feed_messages", pace))
+    records = adsb.parse_polls(stream_feed(spark, data_dir, pace))
     return _store_feed(AIRCRAFT, records, areas_dir or data_dir, table_dir, reject_dir, pace)

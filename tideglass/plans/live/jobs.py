@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tideglass.operators.fusion.placement import place_events
 from tideglass.session import output_folder
 from tideglass.settings import LoiterRule, OverflightRule
-from tideglass.sources.tables import Pace, read_tables, stream_table
+from tideglass.sources.tables import Pace, read_tables, stream_feed, stream_table
 from tideglass.streaming import aggregates, incremental
 
 
@@ -45,7 +45,7 @@ def stream_ais_dedup(
     spark: SparkSession, data_dir: str, table_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Pass on each vessel observation once, though the feed repeats it."""
-    messages = stream_table(spark, data_dir, "feed_messages", pace)
+    messages = stream_feed(spark, data_dir, pace)
     table_dir = output_folder(spark, table_dir, "observations")
     return incremental.distinct_observations(messages, table_dir, pace).result()
 

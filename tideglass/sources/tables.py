@@ -69,3 +69,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pac
     pattern = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(ddl(TABLES[name])).options(**pace.source_options())
     return reader.parquet(pattern, recursiveFileLookup=True)
+
+
+def stream_feed(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
+    """The raw messages as a stream, dealt out evenly.
+
+    A batch is often a few files of very unequal size, and parsing costs far more than moving them.
+    """
+    return stream_table(spark, data_dir, "feed_messages", pace).repartition("message_id")

@@ -25,12 +25,14 @@ class TopicSource:
     topic_dir: str | None = None
 
     def stream(self, spark: SparkSession, data_dir: str, topic: str, pace: Pace) -> DataFrame:
-        """The records from the earliest offset on."""
+        """The records from the earliest offset on, dealt out evenly for parsing."""
         if self.kafka_servers:
             return stream_kafka_topic(spark, self.kafka_servers, topic)
         if self.topic_dir:
-            return stream_topic_folder(spark, self.topic_dir, topic, pace)
-        return stream_table(spark, data_dir, "topic_records", pace)
+            records = stream_topic_folder(spark, self.topic_dir, topic, pace)
+        else:
+            records = stream_table(spark, data_dir, "topic_records", pace)
+        return records.repartition("partition_no", "record_offset")
 
 
 def stream_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:

@@ -43,6 +43,7 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node with the one of its neighbours, or itself, that has the least hash."""
     a, b, leader = (F.xxhash64(name, F.lit(seed)) for name in ("a", "b", "leader"))
     return (
         edges.withColumn("leader", F.when(a <= b, F.col("a")).otherwise(F.col("b")))
@@ -53,6 +54,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, label_bytes: int) -> DataFrame:
+    """Replace the nodes in a column by their components; a node without one stays."""
     mapping = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     joined = sized_join(rows, mapping, label_bytes, [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -62,6 +62,7 @@ def neighbour_counts(points: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _count_tile(tile: pa.Table, limit: float) -> pa.Table:
+    """Count, for the points that ask, the others within a squared chord of ``limit``."""
     point_ids, labels, asks = values(tile, "point_id", "label", "asks")
     vectors = np.column_stack(values(tile, *"xyz"))
     found = [np.empty((3, 0), dtype=np.int64)]

@@ -112,6 +112,7 @@ def runs(
         )
     )
 
+    # A slice's first piece either opens a run or goes on with the last run of the slice before.
     across = Window.partitionBy(*keys).orderBy(SLICE)
     opens = F.coalesce(breaks(F.lag("_tail").over(across), F.col("_head")), F.lit(True))
     first_run = F.sum(F.col("_opens") + F.col("_breaks")).over(across) - F.col("_breaks")

@@ -71,7 +71,8 @@ def _deal(pings: DataFrame, events: DataFrame) -> DataFrame:
     """Split each tile's pings and events into shares of bounded size, every two of which meet.
 
     A craft normally stays within one share, so that distinct counts add up. One too busy for
-    that is named in ``busy_craft`` and gets shares of its own.
+    that gets shares of its own and is named in ``busy_craft``, behind a '#' because an id can be
+    empty. Events are the rows without an ``asset_id``.
     """
     per_share = _SLICES_PER_SHARE * tuning(pings.sparkSession, ROWS_PER_SLICE)
     craft, busy = [CELL, "kind", "asset_id"], F.isnotnull("count")
@@ -151,6 +152,7 @@ def _windows(
 
 
 def _combine(answers: DataFrame, event_ids: DataFrame) -> DataFrame:
+    """Add up the shares' answers, counting a busy craft once however many shares saw it."""
     craft = F.when(F.col("busy_craft") == "", F.sum("craft")).otherwise(1)
 
     def total(figure: str, kind: str) -> Column:

@@ -73,6 +73,7 @@ def _weights(size: int, shrunk: int, first: int, count: int) -> tuple[int, np.nd
 
 
 def _add(parts: Sequence[Part]) -> Part:
+    """The sum of overlapping parts, over the smallest rectangle that holds them all."""
     top, left = min(part[0] for part in parts), min(part[1] for part in parts)
     bottom = max(row + sums.shape[0] for row, _, sums in parts)
     right = max(col + sums.shape[1] for _, col, sums in parts)
@@ -83,6 +84,7 @@ def _add(parts: Sequence[Part]) -> Part:
 
 
 def _filter_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and raster, the weighted sums that its blocks add to the preview."""
     weights = lru_cache(maxsize=4096)(_weights)
     for batch in batches:
         pixels, offsets = unpack_lists(batch.column("pixels"))
@@ -104,6 +106,7 @@ def _filter_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _finish_previews(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each raster's parts, divide by the weights and stretch the contrast."""
     for batch in whole_groups(batches, RASTER):
         sums, offsets = unpack_lists(batch.column("sums"))
         placed = zip(*values(batch, "top", "left", "across"), np.split(sums, offsets[1:-1]))

@@ -2,5 +2,5 @@
 
 No job sets a watermark, because a ping that is hours late still counts. Where the answer needs
 earlier pings, they are kept in a table by day instead of in the state store, and a batch reads
-only the days that it touches.
+only the hours that it touches.
 """

@@ -26,33 +26,34 @@ class Folder:
     spark: SparkSession
     path: str
 
-    def _locate(self, name: str):
+    def locate(self, name: str):
+        """Hadoop's file system and path for a file or subfolder."""
         location = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def uri(self) -> str:
         """The folder's full address, which means the same on every machine."""
-        file_system, location = self._locate(".")
+        file_system, location = self.locate(".")
         return file_system.makeQualified(location).toString()
 
     def create(self) -> None:
         """Make the folder if it is missing."""
-        file_system, location = self._locate(".")
+        file_system, location = self.locate(".")
         file_system.mkdirs(location)
 
     def holds(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
-        file_system, location = self._locate(name)
+        file_system, location = self.locate(name)
         return file_system.exists(location)
 
     def mark(self, name: str) -> None:
         """Create an empty file."""
-        file_system, location = self._locate(name)
+        file_system, location = self.locate(name)
         file_system.createNewFile(location)
 
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern."""
-        file_system, location = self._locate(pattern)
+        file_system, location = self.locate(pattern)
         depth = pattern.count("/") + 1
         found = [status.getPath().toString() for status in file_system.globStatus(location) or []]
         return sorted("/".join(path.split("/")[-depth:]) for path in found)

@@ -31,7 +31,7 @@ def write_named_files(
     root = Folder(chunks.sparkSession, folder).uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open(root)
+        file_system, base = open_file_system(root)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         files = 0
         for file_path, parts in groupby(rows, itemgetter(0)):
@@ -57,7 +57,8 @@ def write_named_files(
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for the address that :meth:`Folder.uri` gives."""
     scheme, location = uri.split(":", 1)
     if scheme == "file":
         return fs.LocalFileSystem(), location

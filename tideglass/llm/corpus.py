@@ -45,6 +45,11 @@ def document_key(*more: str) -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"), *more)
 
 
+def earliest(key: str, *more: str) -> Column:
+    """Aggregate: a struct with the least :func:`document_key`, null ids last, and ``more`` columns."""
+    return F.min(F.struct(F.col(f"{key}.doc_id").isNull().alias("unnamed"), key, *more))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the decimal id leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

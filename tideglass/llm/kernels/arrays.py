@@ -78,3 +78,25 @@ def spans_of_weight(weights: np.ndarray, limit: int) -> list[tuple[int, int]]:
     """Cut a sequence into (start, stop) spans that outweigh ``limit`` by their last item at most."""
     cuts = run_offsets(offsets_of(weights)[:-1] // limit).tolist()
     return list(zip(cuts, cuts[1:]))
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one row for each distinct key, ascending, and the rank of each row's key."""
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(starts) - 1
+    return order[starts], ranks
+
+
+def row_keys(columns: list[np.ndarray], bits: int = 63) -> np.ndarray:
+    """Integers below 2^``bits`` that compare exactly as the rows of non-negative columns do."""
+    keys, bound = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        base = int(column.max(initial=0)) + 1
+        if bound * base > 1 << 63:
+            keys, bound = grouped(keys)[1], len(keys)
+        keys *= base
+        keys += column
+        bound *= base
+    return keys if bound <= 1 << bits else grouped(keys)[1]

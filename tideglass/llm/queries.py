@@ -4,14 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideglass.llm.byte_bpe import round_trip
-from tideglass.llm.corpus import read_documents, tokenizer_file
+from tideglass.llm.corpus import in_fold, read_documents, read_labels, tokenizer_file
 from tideglass.llm.exact_dedup import exact_duplicates
+from tideglass.llm.katz.model import fit_and_score
 from tideglass.llm.licenses import scan_licenses
+from tideglass.llm.line_dedup import dedup_lines
 from tideglass.llm.mixing import Mixture, plan_mix
+from tideglass.llm.near_dedup import DocumentSimilarity, near_duplicates
 from tideglass.llm.token_files import TokenStream
+from tideglass.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from tideglass.session import output_folder
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), volume=1.5, max_copies=2)
+CLOSE_COPIES = DocumentSimilarity(shingle_words=3, threshold=0.85)
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -41,6 +46,31 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of a data folder's labelled documents, a third of which is held out."""
+    labels = read_labels(spark, data_dir).where(~in_fold(1, 3))
+    return fit_toxicity(read_documents(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    score = toxicity_model(spark, data_dir).score().alias("score")
+    scored = read_documents(spark, data_dir).select("doc_id", in_fold(1, 3).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that stand, exactly or nearly, earlier in the corpus."""
+    return dedup_lines(read_documents(spark, data_dir))
+
+
+def near_dedup(
+    spark: SparkSession, data_dir: str, similarity: DocumentSimilarity = CLOSE_COPIES
+) -> DataFrame:
+    """Each document's component of near copies, and whether it is the one that stays."""
+    return near_duplicates(read_documents(spark, data_dir), similarity)
+
+
 def source_mix(spark: SparkSession, data_dir: str, mixture: Mixture = TRAINING_MIXTURE) -> DataFrame:
     """How often the training mix takes each document, and how many words that makes."""
     taken = (F.col("copies") * F.col("size")).alias("taken")
@@ -49,6 +79,22 @@ def source_mix(spark: SparkSession, data_dir: str, mixture: Mixture = TRAINING_M
     )
 
 
+def katz_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
+    held_out = in_fold(2, 7)
+    folder = output_folder(spark, model_dir, "katz-model")
+    model, scores = fit_and_score(read_documents(spark, data_dir), folder, training=~held_out)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def packed_token_files(
     spark: SparkSession,
     data_dir: str,

@@ -41,23 +41,63 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """:func:`write_table` in buckets, so that grouping the result by ``key`` takes no shuffle."""
+    spark = rows.sparkSession
+    with _passing_table_name(spark) as name, releasing_shuffles(spark):
+        writer = rows.write.options(**_PARQUET_OPTIONS).bucketBy(buckets, key)
+        writer.saveAsTable(name, format="parquet", path=Folder(spark, path).uri())
+        return spark.table(name)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
+    """Read what :func:`write_bucketed` wrote."""
+    location = Folder(spark, path).uri().replace("\\", "\\\\").replace("'", "\\'")
+    with _passing_table_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet"
+            f" CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only through its catalog. Files and DataFrames outlive an entry there."""
+    name = f"tideglass_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class Scratch:
     """A fresh folder of intermediate tables, which is removed when its ``with`` block ends."""
 
     def __init__(self, spark: SparkSession, name: str):
         self._folder = Folder(spark, output_folder(spark, None, name))
+        self._names: dict[str, str] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        file_system, location = self._folder.locate(".")
-        file_system.delete(location, True)
+        self._remove(".")
 
     def new_path(self) -> str:
         """A place for one more table."""
-        return f"{self._folder.path}/{uuid.uuid4().hex[:12]}"
+        name = uuid.uuid4().hex[:12]
+        self._names[path := f"{self._folder.path}/{name}"] = name
+        return path
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Store rows here. Whatever is derived from them must be computed within the block."""
         return write_table(rows, self.new_path())
+
+    def discard(self, path: str) -> None:
+        """Remove a table early. Only places that :meth:`new_path` has given out are known."""
+        self._remove(self._names.pop(path))
+
+    def _remove(self, name: str) -> None:
+        file_system, location = self._folder.locate(name)
+        file_system.delete(location, True)

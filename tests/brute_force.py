@@ -183,6 +183,17 @@ def preview(image: np.ndarray, longest_side: int) -> tuple[float, float, np.ndar
     return lo, hi, np.floor(np.clip((small - lo) / (hi - lo), 0, 1) * 255).astype(int)
 
 
+def nearest_pixels(source: Mapping, target: Mapping) -> np.ndarray:
+    """For each pixel of the target's grid, the source's pixel that holds its centre, or 0."""
+    result = np.zeros(target["image"].shape, int)
+    for row, col in np.ndindex(result.shape):
+        down = (source["y0"] - (target["y0"] - (row + 0.5) * target["dy"])) / source["dy"]
+        across = (target["x0"] + (col + 0.5) * target["dx"] - source["x0"]) / source["dx"]
+        if 0 <= down < source["height"] and 0 <= across < source["width"]:
+            result[row, col] = source["image"][int(down), int(across)]
+    return result
+
+
 def segment_distance(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> float:
     """Plane distance from a point to a segment."""
     line = end - start

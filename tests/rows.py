@@ -65,6 +65,12 @@ def aircraft_ping(icao24: str, at: datetime, lat: float, lon: float, **more) ->
     return {"icao24": icao24, "received_at": at, "latitude": lat, "longitude": lon, **more}
 
 
+def topic_record(offset: int, at: datetime, partition_no: int = 0, **payload) -> dict:
+    """A row of ``topic_records`` in the vessel topic."""
+    place = {"topic": "ais.vessels", "partition_no": partition_no, "record_offset": offset}
+    return {**place, "received_at": at, "payload": json.dumps(payload)}
+
+
 def event(**changed) -> dict:
     """A row of ``anomaly_events`` without its id."""
     patch = {"aoi_id": 1, "date_old": "20260310", "date_new": "20260320", "row_px": 0, "col_px": 0}

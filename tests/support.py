@@ -101,6 +101,19 @@ def fail_on_call(
     return calls
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text, with all pushed filters spelled out."""
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows Parquet delivers for a plan without shuffles."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).longMetric("numOutputRows").value() for n in range(leaves.size()))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -69,6 +69,8 @@ def test_json_must_be_one_whole_value(check):
         '{"x": 1}}',
         '{"x": 1} y',
         '{"x": 1},{}',
+        '{"x": 1},{"x": 2}]',
+        '{"x": 1},null] junk',
         "{'x': 1}",
         '[{"x": 1}]',
         "null",
@@ -77,6 +79,8 @@ def test_json_must_be_one_whole_value(check):
     ]
     cases = {' {"x": 1, "y": 2}\n': {"x": 1}, "{}": {"x": None}, **dict.fromkeys(broken)}
     check(text.json_document("a", "struct<x int>"), "a string", cases)
+    lists = {"[1]": [1], "[]": [], **dict.fromkeys(["[1],[2]]", "[1],null]", "[1", "{}", "1"])}
+    check(text.json_document("a", "array<bigint>"), "a string", lists)
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(check):

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tideglass.functions.columns import ColumnLike, as_column
 
@@ -12,6 +13,7 @@ WHITE_SPACE = (
 )
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_tideglass_seal"
 
 
 def strip(text: ColumnLike) -> Column:
@@ -32,14 +34,24 @@ def counted(count: ColumnLike, singular: str, plural: str) -> Column:
 
 
 def json_document(text: ColumnLike, schema: str) -> Column:
-    """Generator of exactly one value: the text parsed as ``schema``, or null.
+    """Generator of exactly one value: the text parsed as a struct or array ``schema``, or null.
 
-    ``from_json`` alone accepts cut-off text in part and ignores whatever follows the first
-    value. Parsing the text as the first of two array elements rules out both. Being a generator
-    also keeps the optimizer from parsing again in every filter on the result.
+    ``from_json`` alone accepts cut-off text in part and ignores whatever follows the first value.
+    So the text is parsed as the first of two array elements, and the second must turn out to be a
+    seal that no text can forge: its own hash. Being a generator also keeps the optimizer from
+    parsing again in every filter on the result.
     """
+    parsed, seal = DataType.fromDDL(schema), F.xxhash64(text)
+    is_struct = isinstance(parsed, StructType)
+    opening, closing = (f',{{"{_SEAL}":', "}]") if is_struct else (",[", "]]")
+    sealed = F.concat(F.lit("["), text, F.lit(opening), seal.cast("string"), F.lit(closing))
     pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT_JSON
+        sealed, ArrayType(parsed.add(_SEAL, "long") if is_struct else parsed), _STRICT_JSON
     )
-    whole = F.transform(F.array(pair), lambda both: F.when(F.size(both) == 2, both[0]))
-    return F.explode(whole)
+
+    def unsealed(both: Column) -> Column:
+        first, second = F.get(both, 0), F.get(both, 1)
+        found = second[_SEAL] if is_struct else F.get(second, 0).try_cast("long")
+        return F.when(found == seal, first.dropFields(_SEAL) if is_struct else first)
+
+    return F.explode(F.transform(F.array(pair), unsealed))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tideglass.operators.core.staging import with_totals
+from tideglass.operators.core.staging import materialize_with_totals, with_totals
 from tideglass.sources.schemas import no_rows
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,11 @@ class Folder:
         file_system, location = self.locate(name)
         return file_system.exists(location)
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path; 0 if there is nothing."""
+        file_system, location = self.locate(".")
+        return file_system.getContentSummary(location).getLength() if self.holds(".") else 0
+
     def mark(self, name: str) -> None:
         """Create an empty file."""
         file_system, location = self.locate(name)
@@ -55,7 +60,12 @@ class Folder:
         """The sorted relative paths that match a glob pattern."""
         file_system, location = self.locate(pattern)
         depth = pattern.count("/") + 1
-        found = [status.getPath().toString() for status in file_system.globStatus(location) or []]
+        statuses = file_system.globStatus(location)
+        if not statuses:
+            return []
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        # One call fetches all names; a call for each would take seconds for a day's batches.
+        found = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
@@ -98,11 +108,16 @@ class Versions(Folder):
         yield f"{self.path}/{name}"
         self.mark(f"{name}/{_MARKER}{label}")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Publish rows as the latest version and return them as stored."""
-        with self.publishing() as version:
+        with self.publishing(label) as version:
             return store(rows, f"{version}/{ROWS}")
 
+    def replace_if_any(self, rows: DataFrame, condition: Column) -> DataFrame:
+        """:meth:`replace`, if any row meets the condition. Returns the latest rows either way."""
+        rows, found = materialize_with_totals(rows, matching=F.count_if(condition))
+        return self.replace(rows) if found["matching"] else self.read_latest()
+
     def read_latest(self, part: str = ROWS) -> DataFrame:
         """The rows in one subfolder of the latest version."""
         return self.spark.read.parquet(f"{self.latest()}/{part}")

@@ -10,6 +10,8 @@ from tideglass.sources.schemas import TABLES, ddl, no_rows
 from tideglass.sources.warehouse import EventWarehouse
 
 _STORES = {"anomaly_events": EventWarehouse, "band_tiles": TileArchive}
+_ANY_AGE = "365000d"
+_BYTES_PER_CORE = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -24,11 +26,11 @@ class Pace:
     max_files: int | None = None
     max_bytes: int = 64 << 30
 
-    def source_options(self) -> dict[str, int]:
-        """The options that limit a file source's batches."""
+    def source_options(self) -> dict[str, int | str]:
+        """The options of a file source. By default Spark would pass over files a week old."""
         if self.max_files:
-            return {"maxFilesPerTrigger": self.max_files}
-        return {"maxBytesPerTrigger": self.max_bytes}
+            return {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": self.max_files}
+        return {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": self.max_bytes}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -72,8 +74,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pac
 
 
 def stream_feed(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
-    """The raw messages as a stream, dealt out evenly.
+    """The raw messages as a stream, ready for parsing."""
+    messages = stream_table(spark, data_dir, "feed_messages", pace)
+    return dealt_out_if_small(messages, table_path(data_dir, "feed_messages"), "message_id")
 
-    A batch is often a few files of very unequal size, and parsing costs far more than moving them.
-    """
-    return stream_table(spark, data_dir, "feed_messages", pace).repartition("message_id")
+
+def dealt_out_if_small(payloads: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Shuffle a stream of the files at ``path`` only if they are too few for all cores."""
+    spark = payloads.sparkSession
+    plenty = Folder(spark, path).size() >= _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return payloads if plenty else payloads.repartition(*keys)

@@ -169,3 +169,11 @@ def test_a_busy_sender_is_sliced_in_spite_of_copies_and_a_stray_timestamp(spark,
     slices = tuples(sizes, "mmsi", SLICE, "count")
     assert max(count for _, _, count in slices) <= 110
     assert slices[-1] == (2, None, 1)
+
+
+def test_floods_at_several_instants_are_all_sliced(spark):
+    instant = F.timestamp_micros(F.col("id") % 2 * 3_600_000_000 + F.col("id") % 3)
+    pings = spark.range(20_000).withColumns({"mmsi": F.lit(1), "received_at": instant})
+    with session_settings(spark, {ROWS_PER_SLICE: "500"}):
+        sizes = tuples(with_slices(pings, "mmsi").groupBy(SLICE).count(), "count")
+    assert max(sizes) == (500,) and sum(count for (count,) in sizes) == 20_000

@@ -7,15 +7,17 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.rows import NOW, add_rows, vessel_ping, with_ids
 from tests.support import records, run_sql, session_settings, tuples
+from tideglass.operators.tracks import encounters
 from tideglass.plans.fusion.queries import analyst_assessments, anomaly_nearby_assets
 from tideglass.plans.specification import specification
 from tideglass.plans.tracks import queries
 from tideglass.plans.tracks.jobs import track_table_compaction
-from tideglass.session import ROWS_PER_SLICE
+from tideglass.session import BROADCAST_BYTES, ROWS_PER_SLICE
 from tideglass.settings import View
 
 
@@ -62,7 +64,112 @@ def test_simplification_of_a_sliced_vessel(spark, world_dir):
     with session_settings(
         spark, {ROWS_PER_SLICE: "50", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     ):
-        _assert_simplified(spark, world_dir, 1.05)
+        _assert_simplified(spark, world_dir, 1.001)
+
+
+def _dense_track(mmsi: int, latitudes) -> list[dict]:
+    return [
+        vessel_ping(mmsi, _minutes(place / 60), float(latitude), place * 1e-4)
+        for place, latitude in enumerate(latitudes)
+    ]
+
+
+@pytest.mark.parametrize("rows_per_slice", ["700", "5000"])
+def test_a_straight_track_of_any_length_keeps_its_ends(spark, tmp_path, rows_per_slice):
+    pings = with_ids(_dense_track(1, np.zeros(5001)) + _dense_track(2, np.linspace(0, 1, 40_000)))
+    with session_settings(spark, {ROWS_PER_SLICE: rows_per_slice}):
+        marked = queries.track_simplification(spark, add_rows(tmp_path, vessel_tracks=pings))
+        found = tuples(marked, "id", "kept")
+    assert len(found) == 45_001 and [id for id, kept in found if kept] == [1, 5001, 5002, 45_001]
+
+
+def test_simplification_is_the_same_in_one_task_and_in_many(spark, tmp_path):
+    wandering = np.random.default_rng(1).normal(0, 3e-4, 4000).cumsum()
+    narrowing_zigzag = np.linspace(0.4, 0.01, 1300) * (-1) ** np.arange(1300)
+    wandering[3500:] += 2
+    pings = with_ids(_dense_track(1, wandering) + _dense_track(2, narrowing_zigzag))
+    data_dir = add_rows(tmp_path, vessel_tracks=pings)
+    whole = tuples(queries.track_simplification(spark, data_dir), "id", "kept")
+    with session_settings(spark, {ROWS_PER_SLICE: "100"}):
+        assert tuples(queries.track_simplification(spark, data_dir), "id", "kept") == whole
+    assert 1300 < sum(kept for _, kept in whole) < 1500
+
+
+@pytest.mark.parametrize("rows_per_slice", ["5000", "20"])
+def test_shared_ids_are_separated_as_by_all_pairs(spark, tmp_path, rows_per_slice):
+    chance = random.Random(4)
+
+    def near(mmsi: int, lat: float, lon: float, degrees: float) -> dict:
+        east = (lon + chance.uniform(-degrees, degrees) + 180) % 360 - 180
+        return vessel_ping(
+            mmsi, _minutes(chance.randrange(0, 400, 5)), lat - chance.random() * degrees, east
+        )
+
+    places = [
+        (1, 0.3, 180, 0.9),
+        (1, 90, 0, 0.2),
+        (1, 40, 10, 0.01),
+        (1, 40.4, 10, 1.5),
+        (2, 0.3, 180, 2),
+    ]
+    pings = [near(*place) for place in places for _ in range(50)]
+    pings += [vessel_ping(3, _minutes(at), 5.0, 5.0) for at in (0, 30, 60.01)] + pings[:3] * 30
+    valid = with_ids(pings)
+    tracks = [[ping] for ping in valid]
+    for a, b in itertools.combinations(valid, 2):
+        hours = abs(a["received_at"] - b["received_at"]) / timedelta(hours=1)
+        one, other = tracks[a["id"] - 1], tracks[b["id"] - 1]
+        if a["mmsi"] == b["mmsi"] and hours <= 0.5 and one is not other:
+            km = brute_force.distance_km(
+                *((ping["latitude"], ping["longitude"]) for ping in (a, b))
+            )
+            for ping in other if km <= max(1.5, 111.12 * hours) else []:
+                one.append(ping)
+                tracks[ping["id"] - 1] = one
+
+    data_dir = add_rows(
+        tmp_path, vessel_tracks=with_ids([*pings, vessel_ping(1, NOW, 91.0, 181.0)])
+    )
+    with session_settings(spark, {ROWS_PER_SLICE: rows_per_slice}):
+        found = records(queries.shared_mmsi_separation(spark, data_dir), "id")
+    for row, ping, track in zip(found, valid, tracks, strict=True):
+        ids, times = ([member[name] for member in track] for name in ("id", "received_at"))
+        assert list(row.values()) == [
+            ping["id"],
+            ping["mmsi"],
+            min(ids),
+            len(ids),
+            min(times),
+            max(times),
+        ]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000000"])
+def test_a_crowded_anchorage_is_shared_by_all_tasks(spark, tmp_path, monkeypatch, broadcast_bytes):
+    def voyage(mmsi: int, slots: int) -> list[dict]:
+        away = [vessel_ping(mmsi, _minutes(10 * slot), mmsi / 100, 9.0) for slot in range(1, slots)]
+        return [vessel_ping(mmsi, _minutes(0), 1.0, 2.0), *away]
+
+    pings = [ping for mmsi in range(6000) for ping in voyage(mmsi, 3 if mmsi < 4000 else 1)]
+    join, made = encounters.radius_join, []
+    monkeypatch.setattr(
+        encounters, "radius_join", lambda *given: made.append(join(*given)) or made[0]
+    )
+    with session_settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        queries.vessel_encounters(spark, add_rows(tmp_path, vessel_tracks=with_ids(pings)))
+        shares = [
+            count for (count,) in tuples(made[0].groupBy(F.spark_partition_id()).count(), "count")
+        ]
+    assert sum(
+        shares
+    ) == 4000**2 + 2 * 4000 and len(shares) == 3 and max(shares) < 0.6 * sum(shares)
+
+
+def test_a_past_moment_can_be_seen_without_what_came_later(spark, tmp_path):
+    pings = with_ids([vessel_ping(1, _minutes(at), 1.0, 2.0) for at in (-5, 0, 5)])
+    view = View(_minutes(0), until=_minutes(0))
+    latest = queries.latest_vessel_positions(spark, add_rows(tmp_path, vessel_tracks=pings), view)
+    assert tuples(latest, "received_at") == [(_minutes(0),)]
 
 
 def test_distinct_vessel_estimates(spark, tmp_path, world_rows):

@@ -5,13 +5,14 @@ the cell finds each match exactly once. Boxes and polygons use a plane grid; cir
 cells stay about square on the ground.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.columns import ColumnLike, as_column, clamp
-from tideglass.functions.geo import BOX, KM_PER_DEGREE
+from tideglass.functions.geo import BOX, KM_PER_DEGREE, chord, unit_vector
 from tideglass.functions.polygons import edges_between, ring_edges
 
 CELL = "_cell"
@@ -74,6 +75,14 @@ def cover_circles(centres: DataFrame, radius_km: ColumnLike, size: ColumnLike) -
     )
 
 
+def clique(lat: ColumnLike, lon: ColumnLike, km: float) -> Column:
+    """Number of a position's cube in a lattice whose diagonal is just under ``km``."""
+    side = 0.999 * chord(km) / math.sqrt(3)
+    across = math.floor(2 / side) + 1
+    x, y, z = (F.floor((axis + 1) / side) for axis in unit_vector(lat, lon))
+    return (x * across + y) * across + z
+
+
 def _cell_id(row: Column, column: Column) -> Column:
     return F.shiftleft(row, 32).bitwiseXOR(column)
 

@@ -9,6 +9,7 @@ from tideglass.operators.core.staging import (
     materialize_with_size,
     materialize_with_totals,
     size_in_bytes,
+    spread,
 )
 from tideglass.session import BROADCAST_BYTES, ROWS_PER_SLICE, shuffle_partitions, tuning
 
@@ -16,17 +17,19 @@ MAX_HEAVY_KEYS = 50_000
 
 _SALTS_PER_PARTITION = 8
 _STREAM_SALTS = 16
+_UNPACKING_MARGIN = 100
 
 
-def heavy_keys(
-    rows: DataFrame, keys: Sequence[str], threshold: int, *figures: Column
-) -> DataFrame:
-    """The keys with more rows than ``threshold``, with their ``count`` and any further aggregates.
+def heavy_keys(rows: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
+    """The keys with more rows than ``threshold``, with their ``count``.
 
     At most the ``MAX_HEAVY_KEYS`` heaviest are listed, which bounds the list for a broadcast.
     Any other key holds under 1/``MAX_HEAVY_KEYS`` of the rows and is processed in one piece.
     """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("count"), *figures)
+    return _heaviest(rows.groupBy(*keys).count(), keys, threshold)
+
+
+def _heaviest(counts: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
     heavy = counts.where(F.col("count") > threshold)
     return heavy.orderBy(F.desc("count"), *keys).limit(MAX_HEAVY_KEYS)
 
@@ -40,10 +43,21 @@ def lookup_join(
     the large side has been shuffled already. Measuring first saves that shuffle. ``how`` is any
     join type that adds no rows for unmatched lookup keys: inner, left, semi or anti.
     """
+    if _is_tiny_scan(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     lookup, size = materialize_with_size(lookup)
     return sized_join(rows, lookup, size, keys, how)
 
 
+def _is_tiny_scan(rows: DataFrame) -> bool:
+    """Whether rows come straight from files so small that they need no measuring."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    limit = tuning(rows.sparkSession, BROADCAST_BYTES) // _UNPACKING_MARGIN
+    return plan.nodeName() == "LogicalRelation" and plan.relation().sizeInBytes() < limit
+
+
 def pruning_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
     """An inner :func:`lookup_join` that also tells the scan of ``rows`` which dates it needs.
 
@@ -64,14 +78,18 @@ def sized_join(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    many: bool = False,
 ) -> DataFrame:
     """:func:`lookup_join` for a lookup that is known to take at most ``lookup_bytes``.
 
-    Rows match if their keys are equal and ``condition``, if given, holds too.
+    Rows match if their keys are equal and ``condition``, if given, holds too. If the lookup has
+    ``many`` rows per key, a key is as heavy as its pairs and not just its rows.
     """
     if lookup_bytes <= tuning(rows.sparkSession, BROADCAST_BYTES):
         return _join(rows, F.broadcast(lookup), keys, how, condition)
-    salted, copies = _salt(rows, lookup, list(keys))
+    salted, copies = _salt(rows, lookup, list(keys), many)
+    if many:
+        salted = spread(salted, *keys, "_salt")
     return _join(salted, copies.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
 
 
@@ -86,7 +104,19 @@ def _join(
     return joined.drop(*other.values())
 
 
-def _salt(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+def _heavy_pairs(rows: DataFrame, lookup: DataFrame, keys: list[str], threshold: int) -> DataFrame:
+    """:func:`heavy_keys` of the join, worked out without making it."""
+    left, right = (
+        side.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+        for side, name in ((rows, "_left"), (lookup, "_right"))
+    )
+    pairs = left.join(right, keys).select(*keys, (F.col("_left") * F.col("_right")).alias("count"))
+    return _heaviest(pairs, keys, threshold)
+
+
+def _salt(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], many: bool
+) -> tuple[DataFrame, DataFrame]:
     """Spread each heavy key of ``rows`` over many salts and repeat its lookup rows for each.
 
     A stream can't be counted, so there every key is spread alike. The salt hashes the row's
@@ -102,7 +132,10 @@ def _salt(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFram
         share = F.col("count") / F.sum("count").over(Window.partitionBy())
         useful = share * (_SALTS_PER_PARTITION * shuffle_partitions(spark))
         needed = F.ceil(F.least(F.col("count") / per_salt, useful))
-        heavy = F.broadcast(heavy_keys(rows, keys, per_salt).select(*keys, needed.alias("_ways")))
+        heavy = _heavy_pairs(rows, lookup, keys, per_salt) if many else heavy_keys(
+            rows, keys, per_salt
+        )
+        heavy = F.broadcast(heavy.select(*keys, needed.alias("_ways")))
         rows, lookup = rows.join(heavy, keys, "left"), lookup.join(heavy, keys, "left")
         ways = F.coalesce("_ways", F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(content, ways))

@@ -35,14 +35,19 @@ def histogram_quantiles(
 
 
 def exact_percentiles(
-    binned: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+    binned: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[str, float],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Each key's exact, linearly interpolated percentiles of values that may all be different.
 
     A row of ``binned`` has an array of ``values`` that all fall into its ``bin``; bins are ordered
-    like the values and bounded in number. A first pass counts the bins, and a second looks only
-    into those that hold a wanted rank.
+    like the values and bounded in number. A first pass counts the bins, unless ``counts`` has each
+    one's ``count`` already, and a second looks only into those that hold a wanted rank.
     """
+    if counts is None:
+        counts = binned.groupBy(*keys, "bin").agg(F.sum(F.size("values")).alias("count"))
     positions = {name: (F.col("_total") - 1) * fraction for name, fraction in fractions.items()}
     before, rows = F.col("_before"), F.col("_rows")
 
@@ -51,8 +56,7 @@ def exact_percentiles(
         (before <= F.ceil(at)) & (F.floor(at) < before + rows) for at in positions.values()
     ]
     wanted = (
-        binned.groupBy(*keys, "bin")
-        .agg(F.sum(F.size("values")).alias("_rows"))
+        counts.select(*keys, "bin", F.col("count").alias("_rows"))
         .withColumn("_before", F.sum(rows).over(whole.orderBy("bin")) - rows)
         .withColumn("_total", F.sum(rows).over(whole))
         .where(reduce(operator.or_, holds_rank))

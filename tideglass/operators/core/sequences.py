@@ -1,7 +1,7 @@
 """Work along each sender's pings in time order, without giving any task a whole sender.
 
 One id can be shared by transponders all over the world and hold a third of the table. Such
-senders are cut into time slices. Windows run within slices, and one summary row per slice carries
+senders are cut into slices. Windows run within slices, and one summary row per slice carries
 what the next slice needs to know. Ordinary senders stay in one piece and need no summary.
 """
 
@@ -18,44 +18,37 @@ from tideglass.session import ROWS_PER_SLICE, tuning
 PING_ORDER = ("received_at", "id")
 SLICE = "_slice"
 
-_MAX_SLICES_PER_DAY = 86_400
-
 Measure = tuple[Callable[[Column | str], Column], Column | str]
 
 
-def with_slices(pings: DataFrame, sender: str) -> DataFrame:
-    """Add ``SLICE``, which rises along a busy sender's track and is null for all other senders.
+def split_by_load(pings: DataFrame, sender: str) -> tuple[DataFrame, DataFrame | None]:
+    """The pings of ordinary senders, and those of the busy ones if there are any.
 
-    A sender's busiest day sets the width of its slices, down to one second. Time can't split a
-    flood of copies of one ping, so one instant of that day is also split by id. It is the instant
-    of a ping picked by hash, and so most likely the flood's if there is one.
+    A sender is busy if one of its days fills a slice. The short list of them reaches the scan.
     """
     per_slice = tuning(pings.sparkSession, ROWS_PER_SLICE)
-    busy_days = heavy_keys(
-        pings.withColumn("day", slot("received_at", DAY)),
-        [sender, "day"],
-        per_slice,
-        F.max_by("received_at", F.xxhash64(*PING_ORDER)).alias("instant"),
-        F.min("id").alias("first_id"),
-        F.max("id").alias("last_id"),
-    )
-    busiest = busy_days.groupBy(sender).agg(
-        F.max(F.struct("count", "instant", "first_id", "last_id")).alias("_busiest")
-    )
+    days = pings.select(sender, slot("received_at", DAY).alias("day"))
+    busy = sorted({row[sender] for row in heavy_keys(days, [sender, "day"], per_slice).collect()})
+    if not busy:
+        return pings, None
+    return pings.where(~F.col(sender).isin(busy)), pings.where(F.col(sender).isin(busy))
 
-    day, time = F.col("_busiest"), F.col("received_at")
-    slices = F.least(F.ceil(day["count"] / per_slice), F.lit(_MAX_SLICES_PER_DAY))
-    by_time = F.floor(F.unix_seconds(time) * slices / DAY.total_seconds())
-    by_id = (
-        F.when(time < day.instant, 0)
-        .when(time > day.instant, slices + 1)
-        .otherwise(F.zeroifnull(F.width_bucket("id", day.first_id, day.last_id, slices)))
-    )
-    return (
-        pings.join(F.broadcast(busiest), sender, "left")
-        .withColumn(SLICE, F.when(day.isNotNull(), by_time * (slices + 2) + by_id))
-        .drop("_busiest")
-    )
+
+def cut_into_slices(pings: DataFrame, sender: str) -> DataFrame:
+    """Add ``SLICE``, which rises along each track.
+
+    Slices are counted off after a range sort, so neither bursts nor floods of copies overfill one.
+    """
+    per_slice = tuning(pings.sparkSession, ROWS_PER_SLICE)
+    number = F.expr(f"monotonically_increasing_id() div {per_slice}")
+    return materialize(pings.orderBy(sender, *PING_ORDER).withColumn(SLICE, number))
+
+
+def with_slices(pings: DataFrame, sender: str) -> DataFrame:
+    """Add ``SLICE``, which rises along a busy sender's track and is null for all other senders."""
+    ordinary, busy = split_by_load(pings, sender)
+    whole = ordinary.withColumn(SLICE, F.lit(None).cast("long"))
+    return whole if busy is None else whole.unionByName(cut_into_slices(busy, sender))
 
 
 def in_order(sliced: DataFrame, sender: str, fields: Sequence[str] = ()) -> DataFrame:

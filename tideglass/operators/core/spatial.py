@@ -87,7 +87,8 @@ def radius_join(
     centres, centre_bytes = materialize_with_size(_with_centre_axes(centres))
     located = _with_point_axes(points).withColumn(CELL, grids.sphere_cell(*_POINT, size))
     circles = grids.cover_circles(centres, radius_km, size)
-    candidates = sized_join(located, circles, centre_bytes * _MOST_CELLS_PER_CIRCLE, [CELL, *keys])
+    circle_bytes = centre_bytes * _MOST_CELLS_PER_CIRCLE
+    candidates = sized_join(located, circles, circle_bytes, [CELL, *keys], many=True)
 
     # The chord settles nearly every candidate; trigonometry decides only those on the very edge.
     apart = F.col(SQUARED_CHORD)

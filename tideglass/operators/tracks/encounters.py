@@ -1,19 +1,19 @@
 """Craft that are close to each other: encounters, anchorages and overflights."""
 
-import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideglass.functions.geo import chord, unit_vector, valid_position
+from tideglass.functions.geo import valid_position
 from tideglass.functions.labels import is_moving
 from tideglass.functions.times import SECOND, elapsed, slot, slot_start
 from tideglass.operators.core.components import connected_components
 from tideglass.operators.core.density import neighbour_counts
+from tideglass.operators.core.grids import clique
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.spatial import AS_CENTRE, AS_POINT, least_distance_km, radius_join
-from tideglass.operators.core.staging import materialize
+from tideglass.operators.core.staging import materialize, spread
 from tideglass.operators.tracks.positions import latest_pings
 from tideglass.settings import EncounterRule, OverflightRule
 
@@ -21,17 +21,21 @@ from tideglass.settings import EncounterRule, OverflightRule
 def encounters(pings: DataFrame, rule: EncounterRule = EncounterRule()) -> DataFrame:
     """Pairs of slow vessels that were close in several time slots, as in a transfer at sea.
 
-    Each vessel is reduced to one position per slot and compared only with its own surroundings.
+    Each vessel is reduced to one position per slot and compared only with its own surroundings,
+    unless it is slow in too few slots to have an encounter at all. Vessels are dealt out to all
+    tasks, so these share a crowded port, and each sums up its own vessels' meetings.
     """
     width = timedelta(minutes=rule.slot_minutes)
     slotted = pings.where(valid_position()).withColumn("slot", slot("received_at", width))
     positions = materialize(
         latest_pings(slotted, ["mmsi", "slot"], ["mmsi", "slot", *AS_CENTRE, "speed_knots"])
         .where(F.col("speed_knots") <= rule.max_speed_knots)
-        .drop("speed_knots")
+        .withColumn("slow_slots", F.count("*").over(Window.partitionBy("mmsi")))
+        .where(F.col("slow_slots") >= rule.min_slots)
+        .drop("speed_knots", "slow_slots")
     )
     meetings = radius_join(
-        positions.withColumnRenamed("mmsi", "mmsi_b"),
+        spread(positions.withColumnRenamed("mmsi", "mmsi_b"), "mmsi_b"),
         positions.withColumnsRenamed({"mmsi": "mmsi_a", **AS_CENTRE}),
         rule.max_distance_km,
         ["slot"],
@@ -77,7 +81,9 @@ def anchorages(pings: DataFrame, radius_km: float = 1.5, min_neighbours: int = 4
     stops = materialize(stops.join(counts.drop("label"), "point_id"))
 
     is_core = F.col("neighbours") >= min_neighbours
-    cores = stops.where(is_core).select("point_id", "lat", "lon", _clique(radius_km).alias("label"))
+    cores = stops.where(is_core).select(
+        "point_id", "lat", "lon", clique(*AS_POINT, radius_km).alias("label")
+    )
     links = (
         neighbour_counts(cores, radius_km)
         .select("point_id", F.col("label").alias("a"))
@@ -115,14 +121,6 @@ def anchorages(pings: DataFrame, radius_km: float = 1.5, min_neighbours: int = 4
     )
 
 
-def _clique(radius_km: float) -> Column:
-    """Number of a position's cube in a lattice whose diagonal is just under the radius."""
-    side = 0.999 * chord(radius_km) / math.sqrt(3)
-    across = math.floor(2 / side) + 1
-    x, y, z = (F.floor((axis + 1) / side) for axis in unit_vector("lat", "lon"))
-    return (x * across + y) * across + z
-
-
 def overflights(
     aircraft_pings: DataFrame, vessel_pings: DataFrame, rule: OverflightRule = OverflightRule()
 ) -> DataFrame:
@@ -145,7 +143,7 @@ def overflights(
         "slot", slot("received_at", width)
     )
     return (
-        radius_join(vessels, aircraft, rule.max_distance_km, ["slot"])
+        radius_join(spread(vessels, "vessel_ping_id"), aircraft, rule.max_distance_km, ["slot"])
         .withColumn("seconds_apart", elapsed("received_at", overhead, SECOND))
         .where(F.abs("seconds_apart") <= rule.max_apart.total_seconds())
     )

@@ -12,6 +12,7 @@ from tideglass.functions.labels import (
     vessel_status,
 )
 from tideglass.functions.times import utc_text
+from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.ranking import numbered
 from tideglass.operators.core.spatial import box_join
 from tideglass.operators.tracks.loitering import find_loitering
@@ -96,6 +97,25 @@ def directory(vessels: DataFrame, aircraft: DataFrame) -> DataFrame:
     return numbered(entries, ["kind"], ["asset_name", "asset_id"], "list_no")
 
 
+def aircraft_lists(aircraft: DataFrame, areas: DataFrame, short_length: int) -> DataFrame:
+    """The :func:`current_aircraft` in each area's box, numbered by address."""
+    inside = box_join(aircraft, areas).select(
+        "aoi_id", "icao24", "callsign", "altitude_m", "velocity_ms"
+    )
+    listed = numbered(inside, ["aoi_id"], ["icao24"], "list_no")
+    totals = listed.groupBy("aoi_id").agg(F.count("*").alias("list_total"))
+    return lookup_join(listed, totals, ["aoi_id"]).select(
+        "aoi_id",
+        "icao24",
+        "list_no",
+        "list_total",
+        (F.col("list_no") <= short_length).alias("on_short_list"),
+        or_unknown(F.nullif("callsign", F.lit(""))).alias("callsign"),
+        F.bround("altitude_m").cast("int").alias("altitude_m"),
+        F.bround("velocity_ms", 1).cast("double").alias("velocity_ms"),
+    )
+
+
 def vessel_display_values(pings: DataFrame) -> DataFrame:
     """Vessel pings with the defaults and precision of a map tooltip, and a speed band."""
     speed = F.bround(F.zeroifnull("speed_knots"), 1).cast("double")

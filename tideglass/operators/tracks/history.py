@@ -14,7 +14,7 @@ from tideglass.operators.tracks.positions import VESSEL_FIELDS
 
 def track_history(pings: DataFrame) -> DataFrame:
     """Every ping with its ``ping_no`` in its vessel's track."""
-    ordered = in_order(with_slices(pings, "mmsi"), "mmsi")
+    ordered = in_order(with_slices(pings.select("id", *VESSEL_FIELDS), "mmsi"), "mmsi")
     return ordered.select("mmsi", "ping_no", "id", *VESSEL_FIELDS[1:])
 
 

@@ -22,9 +22,14 @@ KM_PER_NAUTICAL_MILE = 1.852
 SAME_PLACE_KM = 1.5
 
 
+def fixes(pings: DataFrame, *more: str) -> DataFrame:
+    """Who was where and when: the valid pings, with no other columns than ``more``."""
+    return pings.where(valid_position()).select("mmsi", *PING_ORDER, "latitude", "longitude", *more)
+
+
 def _legs(pings: DataFrame) -> DataFrame:
     """Valid pings with the ``previous`` one and the length and duration of the leg from it."""
-    sliced = with_slices(pings.where(valid_position()), "mmsi")
+    sliced = with_slices(fixes(pings, "speed_knots"), "mmsi")
     return in_order(sliced, "mmsi", ["received_at", "latitude", "longitude"]).withColumns(
         {
             "leg_km": F.when(
@@ -107,7 +112,8 @@ def voyages(pings: DataFrame, max_gap_minutes: float = 30.0) -> DataFrame:
 
 def name_history(pings: DataFrame) -> DataFrame:
     """The names that each vessel has reported, one row per unbroken period of validity."""
-    named = with_slices(pings.where(F.col("vessel_name") != ""), "mmsi")
+    names = pings.select("mmsi", *PING_ORDER, "vessel_name")
+    named = with_slices(names.where(F.col("vessel_name") != ""), "mmsi")
     measures = {
         "vessel_name": (F.min, "vessel_name"),
         "valid_from": (F.min, "received_at"),
@@ -126,7 +132,7 @@ def name_history(pings: DataFrame) -> DataFrame:
 
 def area_visits(pings: DataFrame, areas: DataFrame) -> DataFrame:
     """Every stay of a vessel in an area's polygon. A ping outside ends one; silence doesn't."""
-    ordered = in_order(with_slices(pings.where(valid_position()), "mmsi"), "mmsi", ["received_at"])
+    ordered = in_order(with_slices(fixes(pings), "mmsi"), "mmsi", ["received_at"])
     inside = polygon_join(
         ordered.select("mmsi", SLICE, *PING_ORDER, "latitude", "longitude", "ping_no", "next"),
         areas,

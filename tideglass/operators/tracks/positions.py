@@ -1,5 +1,6 @@
 """Where each vessel and aircraft was last seen."""
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -35,10 +36,13 @@ AIRCRAFT_FIELDS = (
 
 
 def recent(pings: DataFrame, view: View = View()) -> DataFrame:
-    """The pings in the look-back window. Of a table stored by day, older days aren't read."""
-    if RECEIVED_DATE in pings.columns:
-        pings = pings.where(F.col(RECEIVED_DATE) >= as_utc(view.since).date().isoformat())
-    return pings.where(F.col("received_at") >= instant(view.since))
+    """The pings in the look-back window. Of a table stored by day, other days aren't read."""
+    bounds = [(operator.ge, view.since), *([(operator.le, view.until)] if view.until else [])]
+    for within, bound in bounds:
+        pings = pings.where(within(F.col("received_at"), instant(bound)))
+        if RECEIVED_DATE in pings.columns:
+            pings = pings.where(within(F.col(RECEIVED_DATE), as_utc(bound).date().isoformat()))
+    return pings
 
 
 def latest_pings(pings: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -1,67 +1,186 @@
-"""Thinning tracks for drawing and storage."""
+"""Thinning tracks for drawing and storage, by Douglas–Peucker.
+
+A *stretch* runs between two kept pings and is split at its farthest ping until it is smooth enough.
+Stretches that don't fit a task are split by Spark, one level at a time, with the same arithmetic.
+The result therefore doesn't depend on how the work is spread.
+"""
 
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideglass.functions.geo import valid_position
+from tideglass.functions.columns import Numbers, clamp
 from tideglass.operators.core.arrow import group_starts, values, whole_groups
-from tideglass.operators.core.sequences import PING_ORDER, SLICE, with_slices
+from tideglass.operators.core.joins import lookup_join, sized_join
+from tideglass.operators.core.sequences import (
+    PING_ORDER,
+    SLICE,
+    cut_into_slices,
+    in_order,
+    split_by_load,
+)
+from tideglass.operators.core.staging import materialize, materialize_with_size
+from tideglass.operators.tracks.movement import fixes
+from tideglass.session import ROWS_PER_SLICE, tuning
 
 # No line is drawn across a longer silence or a wider leap.
 MAX_GAP = timedelta(minutes=30)
 MAX_LEAP_DEGREES = 1.0
 
+# A regular zigzag would lose one ping per split. So a long stretch is halved once so many splits in
+# a row have each taken less than an eighth off it, which keeps one more ping for all of those.
+_LONG_STRETCH = 1024
+_PATIENCE = 8
 
-def simplify_tracks(pings: DataFrame, tolerance: float = 0.002) -> DataFrame:
-    """Mark as ``kept`` the pings that Douglas–Peucker needs to stay within ``tolerance`` degrees.
+_STRETCH = ["mmsi", "stretch"]
+_AXES = ("longitude", "latitude")
+_RESULT = ["id", "mmsi", "received_at"]
 
-    A very busy vessel is simplified one time slice after another. That keeps the two ends of each
-    slice as well, a few pings in thousands, and leaves the tolerance intact.
-    """
-    keys = ["mmsi", SLICE]
+
+def simplify_tracks(pings: DataFrame, tolerance: float = 0.002) -> DataFrame:
+    """Mark as ``kept`` the pings that are needed to stay within ``tolerance`` degrees."""
+    ordinary, busy = split_by_load(fixes(pings), "mmsi")
+    unsplit = {"stretch": F.lit(0).cast("long"), "streak": F.lit(0), "borrowed": F.lit(False)}
+    fitting, smooth = [ordinary.withColumns(unsplit)], []
+    points = None if busy is None else _in_tracks(busy.withColumns(unsplit))
+    while points is not None:
+        points = _split_long_stretches(materialize(points), tolerance, fitting, smooth)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, keys):
-            time, x, y = values(batch, "received_at", "longitude", "latitude")
-            starts = group_starts(batch, keys)
+        for batch in whole_groups(batches, _STRETCH):
+            time, x, y, streak, borrowed = values(
+                batch, "received_at", *_AXES, "streak", "borrowed"
+            )
+            starts = group_starts(batch, _STRETCH)
             starts[1:] |= np.diff(time) > np.timedelta64(MAX_GAP)
             starts[1:] |= np.maximum(abs(np.diff(x)), abs(np.diff(y))) > MAX_LEAP_DEGREES
-            kept = _douglas_peucker(x + 1j * y, starts | np.roll(starts, -1), tolerance)
-            yield batch.select(["id", "mmsi", "received_at"]).append_column("kept", pa.array(kept))
+            kept = _douglas_peucker(x, y, starts | np.roll(starts, -1), streak.copy(), tolerance)
+            yield batch.select(_RESULT).append_column("kept", pa.array(kept)).filter(~borrowed)
 
-    return (
-        with_slices(pings.where(valid_position()), "mmsi")
-        .select("mmsi", F.zeroifnull(SLICE).alias(SLICE), *PING_ORDER, "longitude", "latitude")
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, *PING_ORDER)
+    marked = (
+        _stacked([part.select(*fitting[0].columns) for part in fitting])
+        .repartition(*_STRETCH)
+        .sortWithinPartitions(*_STRETCH, *PING_ORDER)
         .mapInArrow(mark, "id bigint, mmsi bigint, received_at timestamp, kept boolean")
     )
+    return _stacked([marked, *smooth])
+
+
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda above, below: above.union(below), parts)
+
+
+def _in_tracks(pings: DataFrame) -> DataFrame:
+    """Pings with their ``ping_no``, and as ``stretch`` that of the first ping of their track."""
+    ordered = in_order(cut_into_slices(pings, "mmsi"), "mmsi", ["received_at", *_AXES])
+    leap = F.greatest(*(F.abs(F.col(axis) - F.col(f"previous.{axis}")) for axis in _AXES))
+    soon = F.col("received_at") <= F.col("previous.received_at") + F.lit(MAX_GAP)
+    opening = F.when(~(soon & (leap <= MAX_LEAP_DEGREES)).eqNullSafe(True), F.col("ping_no"))
+    earlier = Window.partitionBy("mmsi").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ordered.groupBy("mmsi", SLICE)
+        .agg(F.max(opening).alias("opened"))
+        .withColumn("opened", F.max("opened").over(earlier))
+    )
+    within = F.max(opening).over(Window.partitionBy("mmsi", SLICE).orderBy("ping_no"))
+    return (
+        ordered.join(carried, ["mmsi", SLICE])
+        .withColumn("stretch", F.coalesce(within, "opened"))
+        .select(*pings.columns, "ping_no")
+    )
+
+
+def _split_long_stretches(
+    points: DataFrame, tolerance: float, fitting: list[DataFrame], smooth: list[DataFrame]
+) -> DataFrame | None:
+    """Set aside the stretches that fit a task or are smooth, and return the halves of the others.
+
+    The ping at a cut is in both halves, and ``borrowed`` in the second.
+    """
+    number, first, last = F.col("ping_no"), F.col("head.ping_no"), F.col("tail.ping_no")
+    point = F.struct(number, *_AXES)
+    ends = points.groupBy(*_STRETCH).agg(F.min(point).alias("head"), F.max(point).alias("tail"))
+    limit = max(_LONG_STRETCH, tuning(points.sparkSession, ROWS_PER_SLICE))
+    long, size = materialize_with_size(ends.where(last - first > limit))
+    fitting.append(sized_join(points, long, size, _STRETCH, "anti"))
+    if not size:
+        return None
+
+    def from_head(prefix: str) -> list:
+        return [F.col(prefix + axis) - F.col(f"head.{axis}") for axis in _AXES]
+
+    def share(along, length):
+        return clamp(F.zeroifnull(F.try_divide(along, length)), 0.0, 1.0)
+
+    measured = sized_join(points, long, size, _STRETCH)
+    distance = _squared_distance(*from_head(""), *from_head("tail."), share).alias("distance")
+    worst = measured.groupBy(*_STRETCH).agg(
+        F.max(F.struct(distance, (-number).alias("back"))).alias("worst")
+    )
+    judged, rough = lookup_join(measured, worst, _STRETCH), F.col("worst.distance") > tolerance**2
+    is_end = number.isin(first, last).alias("kept")
+    smooth.append(judged.where(~rough & ~F.col("borrowed")).select(*_RESULT, is_end))
+
+    cut = F.when(F.col("streak") >= _PATIENCE, F.shiftright(first + last, 1)).otherwise(
+        -F.col("worst.back")
+    )
+    halves = F.array(F.when(number <= cut, first), F.when(number >= cut, cut))
+    second = F.col("stretch") == cut
+    lopsided = _is_lopsided(F.when(second, last - cut).otherwise(cut - first), last - first)
+    return (
+        judged.where(rough)
+        .withColumn("stretch", F.explode(F.array_compact(halves)))
+        .withColumn("borrowed", F.col("borrowed") | (second & (number == cut)))
+        .withColumn("streak", F.when(lopsided, F.col("streak") + 1).otherwise(0))
+        .select(*points.columns)
+    )
+
+
+def _is_lopsided(part: Numbers, whole: Numbers) -> Numbers:
+    return 8 * part > 7 * whole
+
 
+def _squared_distance(x: Numbers, y: Numbers, end_x: Numbers, end_y: Numbers, share) -> Numbers:
+    """From a point to the segment between the origin and an end. ``share`` divides and clamps."""
+    along = share(x * end_x + y * end_y, end_x * end_x + end_y * end_y)
+    across, up = x - along * end_x, y - along * end_y
+    return across * across + up * up
 
-def _douglas_peucker(points: np.ndarray, kept: np.ndarray, tolerance: float) -> np.ndarray:
-    """Complete ``kept``, which marks the ends of many polylines laid end to end.
 
-    Points are complex numbers. Every step splits all stretches that are still too rough at once.
+def _douglas_peucker(
+    x: np.ndarray, y: np.ndarray, kept: np.ndarray, streak: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Complete ``kept``, which marks the ends of many stretches laid end to end.
+
+    Every step splits all that are still too rough. A stretch's ``streak`` is held at its first
+    ping.
     """
+
+    def share(along: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return np.clip(along / np.where(length > 0, length, 1), 0, 1)
+
     pending = np.flatnonzero(~kept)
     while len(pending):
         anchors = np.flatnonzero(kept)
         after = np.searchsorted(anchors, pending)
-        start = points[anchors[after - 1]]
-        line, offset = points[anchors[after]] - start, points[pending] - start
-        squared = abs(line) ** 2
-        along = np.clip((offset * line.conj()).real / np.where(squared > 0, squared, 1), 0, 1)
-        distance = abs(offset - along * line)
-
-        _, first, stretch = np.unique(after, return_index=True, return_inverse=True)
-        worst = np.maximum.reduceat(distance, first)[stretch]
-        farthest = np.flatnonzero((distance == worst) & (worst > tolerance))
-        _, one_each = np.unique(stretch[farthest], return_index=True)
-        kept[pending[farthest[one_each]]] = True
-        pending = pending[(worst > tolerance) & ~kept[pending]]
+        head, tail = anchors[after - 1], anchors[after]
+        offsets = (axis[point] - axis[head] for point in (pending, tail) for axis in (x, y))
+        distance = _squared_distance(*offsets, share)
+
+        _, starts, stretch = np.unique(after, return_index=True, return_inverse=True)
+        worst = np.maximum.reduceat(distance, starts)[stretch]
+        farthest = np.flatnonzero((distance == worst) & (worst > tolerance**2))
+        farthest = farthest[np.unique(stretch[farthest], return_index=True)[1]]
+        first, last = head[farthest], tail[farthest]
+        stuck = (streak[first] >= _PATIENCE) & (last - first > _LONG_STRETCH)
+        cut = np.where(stuck, (first + last) // 2, pending[farthest])
+        streak[cut] = (streak[first] + 1) * _is_lopsided(last - cut, last - first)
+        streak[first] = (streak[first] + 1) * _is_lopsided(cut - first, last - first)
+        kept[cut] = True
+        pending = pending[(worst > tolerance**2) & ~kept[pending]]
     return kept

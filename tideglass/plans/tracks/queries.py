@@ -15,11 +15,12 @@ from tideglass.operators.tracks import (
     loitering,
     movement,
     positions,
+    separation,
     simplification,
     traffic,
 )
 from tideglass.operators.tracks.positions import as_assets, recent
-from tideglass.settings import EncounterRule, LoiterRule, View
+from tideglass.settings import EncounterRule, LinkRule, LoiterRule, View
 from tideglass.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -148,6 +149,14 @@ def aircraft_map_layer(spark: SparkSession, data_dir: str, view: View = View())
     return fleet.aircraft_markers(fleet.current_aircraft(_aircraft(spark, data_dir), view))
 
 
+def aircraft_panel_lists(
+    spark: SparkSession, data_dir: str, view: View = View(), short_length: int = 6
+) -> DataFrame:
+    """Each area's current aircraft with altitude and speed, marked if on the short list."""
+    aircraft = fleet.current_aircraft(_aircraft(spark, data_dir), view)
+    return fleet.aircraft_lists(aircraft, read_table(spark, data_dir, "aoi"), short_length)
+
+
 def _current(spark: SparkSession, data_dir: str, view: View) -> tuple[DataFrame, DataFrame]:
     vessels = fleet.vessels_with_status(_vessels(spark, data_dir), view)
     return vessels, fleet.current_aircraft(_aircraft(spark, data_dir), view)
@@ -225,6 +234,13 @@ def impossible_position_jumps(
     return movement.position_jumps(_vessels(spark, data_dir), max_knots)
 
 
+def shared_mmsi_separation(
+    spark: SparkSession, data_dir: str, rule: LinkRule = LinkRule()
+) -> DataFrame:
+    """The pings of ships that share a vessel id, untangled into physically possible tracks."""
+    return separation.separate_tracks(_vessels(spark, data_dir), rule)
+
+
 def aoi_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay of a vessel in an area's polygon, with entry, exit and dwell time."""
     return movement.area_visits(*read_tables(spark, data_dir, "vessel_tracks", "aoi"))

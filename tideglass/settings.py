@@ -20,7 +20,8 @@ def _require_known(chosen: tuple[str, ...], known: tuple[str, ...]) -> None:
 class View:
     """Which traffic counts as current, and how far around an event to look for it.
 
-    Ranges include both ends. Selecting no state selects them all.
+    Ranges include both ends. Selecting no state selects them all. The look-back window has no end,
+    so that the freshest pings always count; to see a past moment as it was, also set ``until``.
     """
 
     as_of: datetime = DEFAULT_AS_OF
@@ -29,6 +30,7 @@ class View:
     speed_range: tuple[float, float] = (0.0, 30.0)
     altitude_range: tuple[float, float] = (0.0, 15000.0)
     states: tuple[str, ...] = ()
+    until: datetime | None = None
 
     def __post_init__(self) -> None:
         _require_known(self.states, VESSEL_STATES)
@@ -37,7 +39,7 @@ class View:
 
     @property
     def since(self) -> datetime:
-        """Start of the look-back window. It has no end, so the freshest pings always count."""
+        """Start of the look-back window."""
         return self.as_of - timedelta(hours=self.hours)
 
 
@@ -73,6 +75,25 @@ class EncounterRule:
     min_slots: int = 3
 
 
+@dataclass(frozen=True)
+class LinkRule:
+    """When two pings can come from one ship: soon after another, and nearby or within its speed."""
+
+    max_minutes_apart: float = 30.0
+    same_place_km: float = 1.5
+    max_km_per_hour: float = 111.12
+
+    @property
+    def max_apart(self) -> timedelta:
+        """The longest time between the two pings."""
+        return timedelta(minutes=self.max_minutes_apart)
+
+    @property
+    def max_km(self) -> float:
+        """The longest distance between them."""
+        return max(self.same_place_km, self.max_km_per_hour * self.max_minutes_apart / 60)
+
+
 @dataclass(frozen=True)
 class OverflightRule:
     """When an aircraft counts as passing low over a vessel."""
@@ -104,3 +125,10 @@ class ChangeRule:
             raise ValueError("patch_size must be positive")
         if self.date_pair and self.date_pair[0] >= self.date_pair[1]:
             raise ValueError("date_pair must name the older date first")
+
+    @property
+    def label(self) -> str:
+        """The rule in a form that can mark what was stored under it."""
+        return "".join(
+            f"-{part}" for part in (self.patch_size, self.threshold, *(self.date_pair or ()))
+        )

@@ -1,24 +1,36 @@
 """Streams give the same tables whatever the arrival order, batch sizes and crashes."""
 
 import json
+import os
 import random
 import time
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from tests.rows import NOW, add_rows, aircraft_ping, frame, vessel_ping, with_ids
-from tests.support import assert_as_specified, records, side_by_side, tuples
+from pyspark.sql import functions as F
+
+from tests.rows import NOW, add_rows, aircraft_ping, frame, topic_record, vessel_ping, with_ids
+from tests.support import (
+    assert_as_specified,
+    fail_on_call,
+    records,
+    rows_scanned,
+    side_by_side,
+    tuples,
+)
 from tideglass.operators.feeds import adsb
 from tideglass.plans.feeds import jobs as feeds
+from tideglass.plans.feeds.monitor import watch_topic_stores
 from tideglass.plans.index import all_plans
 from tideglass.plans.live import jobs as live
 from tideglass.plans.tracks.queries import latest_vessel_positions
 from tideglass.sources.tables import Pace, stream_table
 from tideglass.sources.topics import TopicSource, from_kafka
-from tideglass.streaming import ingest, sinks
+from tideglass.streaming import incremental, ingest, sinks
+from tideglass.streaming.reach import Reach
 
 STREAMED_TABLES = {
     "ais_feed_publish": ["feed_messages"],
@@ -40,6 +52,7 @@ STREAMED_TABLES = {
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, world_rows, tmp_path_factory):
     root, write, doomed = tmp_path_factory.mktemp("streams"), sinks.replace_partitions, set()
+    month_ago = time.time() - timedelta(days=30).total_seconds()
 
     def write_then_crash(rows, path, *folders, **options):
         write(rows, path, *folders, **options)
@@ -59,6 +72,9 @@ def interrupted_runs(request, spark, world_rows, tmp_path_factory):
         def run(*thirds: int):
             for third in thirds:
                 add_rows(data_dir, **{table: rows[third::3] for table, rows in shuffled.items()})
+            # The last delivery is a backlog that was moved in with its old file times.
+            for path in Path(data_dir).glob("*.parquet/2.parquet"):
+                os.utime(path, (month_ago, month_ago))
             return all_plans()[name](spark, data_dir, f"{data_dir}/output", pace=Pace(max_files=1))
 
         run(0)
@@ -70,12 +86,13 @@ def interrupted_runs(request, spark, world_rows, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(sinks, "replace_partitions", write_then_crash)
+        patch.setattr(sinks, "_BATCHES_PER_EPOCH", 2)
         with side_by_side(request, check) as runs:
             yield runs
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_arrival_with_a_restart_and_a_crash(interrupted_runs, name):
+def test_shuffled_arrival_with_a_restart_a_crash_and_an_old_file(interrupted_runs, name):
     assert interrupted_runs[name].result() > 0
 
 
@@ -120,6 +137,81 @@ def test_a_late_ping_joins_two_flights_across_midnight(spark, tmp_path):
     assert flights([bridge]) == [("B", 3)]
 
 
+@pytest.mark.parametrize("name", ["stream_vessel_state_changes", "stream_loitering_windows"])
+def test_one_late_ping_does_not_reread_the_fleet(spark, tmp_path, monkeypatch, name):
+    times = [NOW - timedelta(minutes=20 * back) for back in range(1, 240)]
+    fleet = [vessel_ping(mmsi, at, 1.0, 2.0) for at in times for mmsi in range(200)]
+    on_time = [vessel_ping(mmsi, NOW + timedelta(hours=3), 1.0, 2.0) for mmsi in range(200)]
+    pings = with_ids(
+        [*fleet, *on_time, vessel_ping(77, NOW - timedelta(days=3, seconds=1), 1.1, 2.0, 9)]
+    )
+    all_plans()[name](
+        spark, add_rows(tmp_path, vessel_tracks=pings[: len(fleet)]), f"{tmp_path}/out"
+    )
+
+    read, lookups = sinks.FoldedTable.read, []
+    with monkeypatch.context() as patch:
+        patch.setattr(
+            sinks.FoldedTable, "read", lambda *a, **k: lookups.append(read(*a, **k)) or lookups[-1]
+        )
+        data_dir = add_rows(tmp_path, vessel_tracks=pings[len(fleet) :])
+        table = all_plans()[name](spark, data_dir, f"{tmp_path}/out")
+    assert sum(map(rows_scanned, lookups[:-1])) < len(fleet) / 10
+    assert assert_as_specified(table, name, data_dir) >= 2
+
+
+def test_overflights_never_pair_two_old_pings(spark, tmp_path, monkeypatch):
+    for number in (1, 2):
+        vessel = vessel_ping(7, NOW, 1.0, 2.0, id=number)
+        aircraft = aircraft_ping("abc", NOW, 1.0, 2.0, id=number, altitude_m=5)
+        data_dir = add_rows(tmp_path, vessel_tracks=[vessel], aircraft_tracks=[aircraft])
+    joins = fail_on_call(monkeypatch, incremental, "overflights", set())
+    assert live.stream_low_overflights(spark, data_dir, pace=Pace(max_files=1)).count() == 4
+    assert sum(aircraft.count() * vessels.count() for aircraft, vessels, _ in joins) == 4
+
+
+def test_batches_are_folded_and_a_closed_day_ends_in_one_piece(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "_BATCHES_PER_EPOCH", 2)
+    monkeypatch.setattr(sinks, "_FOLDS_PER_CLOSED_DAY", 1)
+    table = sinks.FoldedTable(str(tmp_path), "id bigint, received_at timestamp")
+    for batch_id, day in [(0, 0), (1, 0), (1, 0), (2, 0), (3, 0), (4, 1), (5, 1), (6, 0)]:
+        at = F.lit(NOW + timedelta(days=day))
+        table.append(spark.range(batch_id, batch_id + 1).withColumn("received_at", at), batch_id)
+    for before in (1, 4, 5, 7):
+        assert tuples(table.read(spark, before=before), "id", "batch_id") == [
+            (n, n) for n in range(before)
+        ]
+    folders = sorted(Path(path).parent.name[:10] for path in table.read(spark).inputFiles())
+    assert [name[:3] for name in folders[:2]] == ["0-5", "4-5"] and folders[2:] == ["batch_id=6"]
+
+
+def test_a_reach_of_many_scattered_times_leaves_none_out(spark):
+    hours = F.timestamp_seconds(F.col("id") * F.col("id") * 3600)
+    rows = spark.range(100).withColumns({"at": hours, "sender": F.col("id") % 3})
+    reach = Reach.around(rows.where("sender > 0"), "at", timedelta(minutes=1), "sender")
+    assert len(reach.few) == 32 and not reach.everyone
+    assert tuples(rows.where(reach.condition("at", "sender")), "id") == [
+        (n,) for n in range(100) if n % 3
+    ]
+
+
+def test_lag_falls_to_zero_as_a_store_catches_up(spark, tmp_path, caplog):
+    def lag_after(*offsets: int) -> list[tuple]:
+        topic = [topic_record(n, NOW, mmsi=1, latitude=n % 2, longitude=1) for n in offsets]
+        data_dir = add_rows(tmp_path, topic_records=topic)
+        if not offsets:
+            feeds.vessel_topic_store(spark, data_dir, f"{data_dir}/vessel_tracks.parquet")
+        check = watch_topic_stores(spark, data_dir, interval_seconds=0, checks=2)
+        return tuples(
+            check, "committed_offset", "lag_records", "stored_records", "rejected_records"
+        )
+
+    assert lag_after(5, 6, 9) == [(0, 10, 0, 0)]
+    assert lag_after() == lag_after(3) == [(10, 0, 2, 1)]
+    assert lag_after() == [(10, 0, 3, 1)]
+    assert "adsb.aircraft" in caplog.text and "ais.vessels" not in caplog.text
+
+
 def test_upsert_table_carries_all_rows_into_a_new_epoch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "_BATCHES_PER_EPOCH", 2)
     table = sinks.UpsertTable(str(tmp_path), "key int, value int", ["key"])
@@ -180,6 +272,8 @@ def test_a_frame_travels_through_topic_and_table_to_a_query(spark, tmp_path, cap
     feeds.vessel_topic_store(spark, data_dir, f"{data_dir}/vessel_tracks.parquet", source=source)
     (ping,) = records(latest_vessel_positions(spark, data_dir))
     assert (ping["mmsi"], ping["speed_knots"], ping["received_at"]) == (7, Decimal("9.31"), NOW)
+    lag = watch_topic_stores(spark, data_dir, topic_dirs=(str(topic_dir),) * 2, checks=1)
+    assert tuples(lag, "topic", "lag_records") == [("adsb.aircraft", 1), ("ais.vessels", 0)]
 
 
 def test_a_polling_stream_picks_up_new_files(spark, tmp_path):

@@ -1,5 +1,6 @@
 """How far consumer groups are behind the ends of their topics."""
 
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tideglass.functions.columns import steps
 from tideglass.functions.times import micros, slot, slot_start
+from tideglass.operators.core.staging import materialize
 from tideglass.operators.feeds.records import AIRCRAFT, VESSELS
 
+log = logging.getLogger(__name__)
+
 Pairs = Sequence[tuple[str, str]]
 
 MONITORED = tuple((kind.consumer_group, kind.topic) for kind in (VESSELS, AIRCRAFT))
@@ -22,8 +26,11 @@ _PARTITION = [*_PAIR, "partition_no"]
 def _watched(records: DataFrame, commits: DataFrame, pairs: Pairs) -> tuple[DataFrame, DataFrame]:
     """Records once per group that is monitored on their topic, and those groups' real commits."""
     listed = F.lit([list(pair) for pair in dict.fromkeys(pairs)]).cast("array<array<string>>")
+    of_topics = F.col("topic").isin([topic for _, topic in pairs])
+    commits = commits.where(of_topics & F.col("group_id").isin([group for group, _ in pairs]))
     records = (
-        records.withColumn("_pair", F.explode(listed))
+        records.where(of_topics)
+        .withColumn("_pair", F.explode(listed))
         .where(F.col("_pair")[1] == F.col("topic"))
         .withColumn("group_id", F.col("_pair")[0])
     )
@@ -55,8 +62,16 @@ def partition_lag(records: DataFrame, commits: DataFrame, pairs: Pairs = MONITOR
     )
 
 
-def with_group_lag(lag: DataFrame) -> DataFrame:
-    """Add each pair's total and greatest lag to the rows of :func:`partition_lag`."""
+def lag_report(records: DataFrame, commits: DataFrame, pairs: Pairs = MONITORED) -> DataFrame:
+    """:func:`partition_lag` as of now, with each pair's total and greatest lag.
+
+    A monitored topic without partitions would go unseen, so it is warned about.
+    """
+    lag = materialize(partition_lag(records, commits, pairs))
+    live_topics = {row.topic for row in lag.select("topic").distinct().collect()}
+    for group, topic in pairs:
+        if topic not in live_topics:
+            log.warning("Topic %s, monitored for %s, has no partitions", topic, group)
     totals = lag.groupBy(*_PAIR).agg(
         F.sum("lag_records").alias("group_lag"), F.max("lag_records").alias("group_max_lag")
     )

@@ -1,6 +1,7 @@
 """Ingestion jobs. Each returns its target as stored, and resumes when started on it again.
 
-Rejected messages go to ``reject_dir``, by default the target's path with ``_rejects`` appended.
+Rejected messages go to ``reject_dir``, by default the target's path with ``_rejects`` appended. The
+topic stores likewise record their progress under ``_commits``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tideglass.session import output_folder
 from tideglass.sources.tables import Pace, read_table, stream_feed
 from tideglass.sources.topics import TopicSource
 from tideglass.streaming import ingest
+from tideglass.streaming.progress import Progress
 
 
 def _targets(
@@ -57,7 +59,9 @@ def _store_topic(
     kind: TrackKind, records: DataFrame, table_dir: str | None, reject_dir: str | None, pace: Pace
 ) -> DataFrame:
     targets = _targets(records.sparkSession, "tracks", table_dir, reject_dir)
-    job = ingest.store_tracks(parse_topic(records, kind), kind, *targets, pace)
+    job = ingest.store_tracks(
+        parse_topic(records, kind), kind, *targets, pace, progress=Progress(kind, targets[0])
+    )
     return job.result().drop("id", "created_at")
 
 

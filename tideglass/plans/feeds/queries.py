@@ -1,7 +1,5 @@
 """Looking into the feeds, and watching the consumers."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from tideglass.session import output_folder
 from tideglass.sources.folders import report
 from tideglass.sources.tables import read_table, read_tables
 
-log = logging.getLogger(__name__)
-
 
 def adsb_state_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 17 typed fields of every polled state vector, ground traffic included."""
@@ -41,12 +37,7 @@ def consumer_lag_report(
 ) -> DataFrame:
     """How far each monitored (group, topic) pair is behind, per partition and in total."""
     records, commits = read_tables(spark, data_dir, "topic_records", "offset_commits")
-    partitions = materialize(lag.partition_lag(records, commits, monitored))
-    live_topics = {row.topic for row in partitions.select("topic").distinct().collect()}
-    for group, topic in monitored:
-        if topic not in live_topics:
-            log.warning("Topic %s, monitored for %s, has no partitions", topic, group)
-    return lag.with_group_lag(partitions)
+    return lag.lag_report(records, commits, monitored)
 
 
 def consumer_lag_history(

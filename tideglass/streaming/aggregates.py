@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideglass.operators.core.joins import sized_join
 from tideglass.operators.core.sequences import PING_ORDER
 from tideglass.operators.core.spatial import least_distance_km, radius_join
+from tideglass.operators.core.staging import materialize, materialize_with_size
 from tideglass.operators.fusion.placement import SITE
 from tideglass.operators.tracks.positions import as_assets
 from tideglass.sources.tables import Pace
@@ -12,11 +14,6 @@ from tideglass.streaming.running import Job, start
 from tideglass.streaming.sinks import UpsertTable, schema_of
 
 
-def _maintain(aggregated: DataFrame, keys: list[str], table_dir: str, pace: Pace) -> Job:
-    table = UpsertTable(table_dir, schema_of(aggregated), keys)
-    return start(aggregated, table.upsert, table, pace, "update")
-
-
 def latest_positions(
     vessel_pings: DataFrame, aircraft_pings: DataFrame, table_dir: str, pace: Pace = Pace()
 ) -> Job:
@@ -29,7 +26,8 @@ def latest_positions(
         .agg(F.max_by(position, F.struct(*PING_ORDER)).alias("latest"), F.count("*").alias("pings"))
         .select(*keys, "latest.*", "pings")
     )
-    return _maintain(latest, keys, table_dir, pace)
+    table = UpsertTable(table_dir, schema_of(latest), keys)
+    return start(latest, table.upsert, table, pace, "update")
 
 
 def proximity_alerts(
@@ -39,14 +37,20 @@ def proximity_alerts(
     table_dir: str,
     pace: Pace = Pace(),
 ) -> Job:
-    """Keep one alert per placed event and vessel that came close after its detection."""
-    events = watched.select(F.col("id").alias("event_id"), "detected_at", *SITE)
+    """Keep one alert per placed event and vessel that came close after its detection.
+
+    Events with the same site and time share one *watch*. Pings and state deal only in those, and
+    each changed result is then handed out to the watch's events.
+    """
+    watch = [*SITE, "detected_at"]
+    events, event_bytes = materialize_with_size(
+        watched.select(F.col("id").alias("event_id"), *watch)
+    )
     pings = vessel_pings.select("mmsi", "received_at", "latitude", "longitude")
-    keys = ["event_id", "mmsi"]
-    alerts = (
-        radius_join(pings, events, radius_km)
+    per_watch = (
+        radius_join(pings, events.select(*watch).distinct(), radius_km)
         .where(F.col("received_at") >= F.col("detected_at"))
-        .groupBy(*keys)
+        .groupBy(*watch, "mmsi")
         .agg(
             F.count("*").alias("hits"),
             F.min("received_at").alias("first_at"),
@@ -54,4 +58,12 @@ def proximity_alerts(
             least_distance_km().alias("nearest_km"),
         )
     )
-    return _maintain(alerts, keys, table_dir, pace)
+    table = UpsertTable(
+        table_dir, f"event_id bigint, {schema_of(per_watch.drop(*watch))}", ["event_id", "mmsi"]
+    )
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        alerts = sized_join(materialize(changed), events, event_bytes, watch)
+        table.upsert(alerts.drop(*watch), batch_id)
+
+    return start(per_watch, handle, table, pace, "update")

@@ -9,7 +9,11 @@ from tideglass.functions.geo import valid_position
 from tideglass.functions.times import HOUR, slot, slot_start
 from tideglass.operators.core.joins import sized_join
 from tideglass.operators.core.ranking import first_per_key, last_per_key
-from tideglass.operators.core.staging import materialize, materialize_with_size
+from tideglass.operators.core.staging import (
+    materialize,
+    materialize_with_count,
+    materialize_with_size,
+)
 from tideglass.operators.feeds.ais import parse_frames
 from tideglass.operators.tracks.encounters import overflights
 from tideglass.operators.tracks.flights import FLIGHT_GAP, flight_pieces, join_pieces
@@ -17,11 +21,12 @@ from tideglass.operators.tracks.loitering import find_loitering
 from tideglass.operators.tracks.movement import motion_periods, motion_states, state_changes_of
 from tideglass.settings import LoiterRule, OverflightRule
 from tideglass.sources.tables import Pace
+from tideglass.streaming.reach import Reach
 from tideglass.streaming.running import Job, start
 from tideglass.streaming.sinks import (
     BATCH,
     AppendTable,
-    Reach,
+    FoldedTable,
     RevisableTable,
     UpsertTable,
     schema_of,
@@ -45,9 +50,9 @@ _OVERFLIGHTS = """
 """
 
 
-def _history(pings: DataFrame, table_dir: str) -> AppendTable:
+def _history(pings: DataFrame, table_dir: str, sender: str | None = None) -> FoldedTable:
     """The job's own record of the pings that it has seen, hidden from readers of its table."""
-    return AppendTable(f"{table_dir}/_state/pings", schema_of(pings))
+    return FoldedTable(f"{table_dir}/_state/pings", schema_of(pings), sender=sender)
 
 
 def distinct_observations(messages: DataFrame, table_dir: str, pace: Pace = Pace()) -> Job:
@@ -58,7 +63,7 @@ def distinct_observations(messages: DataFrame, table_dir: str, pace: Pace = Pace
         .dropna()
         .where(F.col("mmsi") != 0)
     )
-    table = AppendTable(table_dir, schema_of(observations), "event_time", "event_date")
+    table = FoldedTable(table_dir, schema_of(observations), "event_time", "event_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(batch.distinct())
@@ -72,13 +77,13 @@ def flights(
     pings: DataFrame, table_dir: str, pace: Pace = Pace(), max_gap: timedelta = FLIGHT_GAP
 ) -> Job:
     """Keep a table of flights. New pings extend stored flights, and a late one can join two."""
-    table = RevisableTable(table_dir, _FLIGHTS, ["icao24", "end_at"], "end_at")
+    table = RevisableTable(table_dir, _FLIGHTS, ["icao24", "end_at"], "end_at", "icao24")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pieces = materialize(flight_pieces(batch, max_gap))
-        reach = Reach.around(pieces, "start_at", max_gap).onwards()
+        reach = Reach.around(pieces, "start_at", max_gap, "icao24").onwards()
         heard = pieces.groupBy("icao24").agg((F.min("start_at") - F.lit(max_gap)).alias("since"))
-        affected = (
+        affected = materialize(
             table.read(batch.sparkSession, reach, before=batch_id)
             .join(heard, "icao24")
             .where(F.col("end_at") >= F.col("since"))
@@ -105,8 +110,8 @@ def loitering_windows(
     valid = pings.where(valid_position()).select(
         "mmsi", "received_at", "latitude", "longitude", "speed_knots"
     )
-    history = _history(valid, table_dir)
-    table = RevisableTable(table_dir, _LOITERING, keys, "window_start")
+    history = _history(valid, table_dir, "mmsi")
+    table = RevisableTable(table_dir, _LOITERING, keys, "window_start", "mmsi")
 
     def in_windows(rows: DataFrame) -> DataFrame:
         starts = [
@@ -118,7 +123,9 @@ def loitering_windows(
         spark = batch.sparkSession
         history.append(batch, batch_id)
         touched, size = materialize_with_size(in_windows(batch).select(*keys).distinct())
-        reach = Reach.around(touched, "window_start", HOUR * window_hours)
+        half = HOUR * window_hours / 2
+        middles = touched.withColumn("middle", F.col("window_start") + F.lit(half))
+        reach = Reach.around(middles, "middle", half, "mmsi")
         evidence = sized_join(
             in_windows(history.read(spark, reach)), touched, size, keys, "left_semi"
         )
@@ -133,14 +140,15 @@ def loitering_windows(
 def state_changes(pings: DataFrame, table_dir: str, pace: Pace = Pace()) -> Job:
     """Keep a table of the moments at which vessels got under way or came to a stop.
 
-    A vessel's periods are worked out again from its earliest ping in the batch. The period that
-    was running then stands in for all before: it is the one that the first reopened period ended
-    or, if none is reopened, the vessel's latest.
+    A vessel's periods are worked out again from its earliest ping in the batch. The period that was
+    running then stands in for all before: it is the one that the first reopened period ended or, if
+    none is reopened, the vessel's latest. Stored periods stand in for their pings too, as long as
+    the new pings agree with them. Old pings are read only from a vessel's first disagreement on.
     """
     states = motion_states(pings)
-    history = _history(states, table_dir)
+    history = _history(states, table_dir, "mmsi")
     latest = UpsertTable(f"{table_dir}/_state/latest", _PERIODS, ["mmsi"])
-    table = RevisableTable(table_dir, _PERIODS, ["id", "received_at"], "received_at")
+    table = RevisableTable(table_dir, _PERIODS, ["id", "received_at"], "received_at", "mmsi")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -148,13 +156,11 @@ def state_changes(pings: DataFrame, table_dir: str, pace: Pace = Pace()) -> Job:
         heard, size = materialize_with_size(
             batch.groupBy("mmsi").agg(F.min("received_at").alias("since"))
         )
-        reach = Reach.around(heard, "since").onwards()
-
-        def affected(rows: DataFrame) -> DataFrame:
-            later = F.col("received_at") >= F.col("since")
-            return sized_join(rows, heard, size, ["mmsi"], "left_semi", later)
+        reach = Reach.around(heard, "since", sender="mmsi").onwards()
 
-        reopened = affected(table.read(spark, reach, before=batch_id))
+        reopened = materialize(
+            _from_then_on(table.read(spark, reach, before=batch_id), heard, size)
+        )
         ended = reopened.withColumns(
             {"received_at": F.col("previous_since"), "moving": ~F.col("moving")}
         )
@@ -162,15 +168,31 @@ def state_changes(pings: DataFrame, table_dir: str, pace: Pace = Pace()) -> Job:
         running = first_per_key(
             ended.unionByName(current).select(*batch.columns), ["mmsi"], ["received_at"]
         )
-        replayed = affected(history.read(spark, reach).drop(BATCH))
-
-        periods = materialize(motion_periods(running.dropna().unionByName(replayed)))
-        table.revise(reopened, affected(periods), batch_id)
+        outline = running.dropna().unionByName(reopened.select(*batch.columns)).unionByName(batch)
+        outline = materialize(outline)
+        periods = materialize(motion_periods(outline))
+        if batch_id:
+            turns = periods.join(batch, "id", "left_semi").groupBy("mmsi")
+            turns, turn_bytes = materialize_with_size(
+                turns.agg(F.min("received_at").alias("since"))
+            )
+            after_turns = Reach.around(turns, "since", sender="mmsi").onwards()
+            old = history.read(spark, after_turns, before=batch_id).drop(BATCH)
+            replayed, count = materialize_with_count(_from_then_on(old, turns, turn_bytes))
+            if count:
+                periods = materialize(motion_periods(outline.unionByName(replayed).distinct()))
+        table.revise(reopened, _from_then_on(periods, heard, size), batch_id)
         latest.upsert(last_per_key(periods, ["mmsi"], ["received_at", "id"]), batch_id)
 
     return start(states, handle, table, pace).showing(state_changes_of)
 
 
+def _from_then_on(rows: DataFrame, vessels: DataFrame, vessel_bytes: int) -> DataFrame:
+    """The rows of the listed vessels from each one's ``since`` on."""
+    later = F.col("received_at") >= F.col("since")
+    return sized_join(rows, vessels, vessel_bytes, ["mmsi"], "left_semi", later)
+
+
 def low_overflights(
     aircraft_pings: DataFrame,
     vessel_pings: DataFrame,
@@ -180,7 +202,8 @@ def low_overflights(
 ) -> Job:
     """Append every low aircraft ping and vessel ping that are close in space and time.
 
-    A match is written by the batch that brings the later of its two pings.
+    A match is written by the batch that brings the later of its two pings. Two old pings never
+    meet.
     """
     place = ["id", "received_at", "latitude", "longitude"]
     pings = (
@@ -190,18 +213,25 @@ def low_overflights(
     )
     history, table = _history(pings, table_dir), AppendTable(table_dir, _OVERFLIGHTS)
 
+    def aircraft(rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("icao24")).drop("mmsi")
+
+    def vessels(rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("mmsi")).drop("icao24", "altitude_m")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         history.append(batch, batch_id)
-        around = history.read(
-            batch.sparkSession, Reach.around(batch, "received_at", rule.max_apart)
-        )
-        aircraft = (
-            around.where(F.isnotnull("icao24"))
-            .drop("mmsi")
-            .withColumnRenamed(BATCH, "aircraft_batch")
-        )
-        vessels = around.where(F.isnotnull("mmsi")).drop("icao24", "altitude_m")
-        matches = overflights(aircraft, vessels, rule)
-        table.append(matches.where(F.greatest(BATCH, "aircraft_batch") == batch_id), batch_id)
+        new = materialize(batch)
+
+        def old_around(arrivals: DataFrame) -> DataFrame:
+            reach = Reach.around(arrivals, "received_at", rule.max_apart)
+            return history.read(batch.sparkSession, reach, before=batch_id).drop(BATCH)
+
+        matches = overflights(aircraft(new), vessels(new.union(old_around(aircraft(new)))), rule)
+        if batch_id:
+            matches = matches.union(
+                overflights(aircraft(old_around(vessels(new))), vessels(new), rule)
+            )
+        table.append(matches, batch_id)
 
     return start(pings, handle, table, pace).showing(lambda rows: rows.drop("received_at"))

@@ -13,6 +13,7 @@ from tideglass.operators.feeds.records import TrackKind, fit_to_table
 from tideglass.sources.folders import Folder
 from tideglass.sources.tables import Pace
 from tideglass.sources.topics import TOPIC_FORMAT
+from tideglass.streaming.progress import Progress
 from tideglass.streaming.running import Job, start
 from tideglass.streaming.sinks import AppendTable, schema_of
 
@@ -43,6 +44,7 @@ def _ingest(
     reject_dir: str,
     pace: Pace,
     areas: AreaReader | None = None,
+    progress: Progress | None = None,
 ) -> Job:
     """Append the accepted records to a table, and the others with their payload to the rejects."""
     set_aside = [*_origin(records), "received_at", "payload", REJECT_REASON]
@@ -62,6 +64,8 @@ def _ingest(
             good, counted = with_totals(good, records=F.count("*"))
             rejects.append(bad, batch_id)
             table.append(good, batch_id)
+            if progress:
+                progress.commit(parsed, batch_id)
             finished.mark(str(batch_id))
         finally:
             parsed.unpersist()
@@ -83,15 +87,17 @@ def store_tracks(
     reject_dir: str,
     pace: Pace = Pace(),
     areas: AreaReader | None = None,
+    progress: Progress | None = None,
 ) -> Job:
     """Append each storable record of a parsed feed or topic to a track table.
 
     With ``areas``, which is called for every batch so that new areas take effect, only records in
     some area's box are stored. Stored and rejected rows together are exactly the records read.
+    ``progress`` is told of each batch once both are written.
     """
     origin = _origin(records)
     checked = fit_to_table(records, kind).withColumns(
         {"id": _ping_id(origin), "created_at": F.current_timestamp()}
     )
     table = AppendTable(table_dir, schema_of(checked.select(*origin, *kind.table)))
-    return _ingest(checked, table, reject_dir, pace, areas)
+    return _ingest(checked, table, reject_dir, pace, areas, progress)

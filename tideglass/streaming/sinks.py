@@ -4,24 +4,29 @@ Within a batch they are read as they were ``before`` it, so a replay doesn't see
 first attempt left behind.
 """
 
+import math
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tideglass.functions.times import micros, utc_date
+from tideglass.functions.times import utc_date
 from tideglass.operators.core.ranking import last_per_key
 from tideglass.sources.folders import Folder, replace_partitions
-from tideglass.sources.schemas import RECEIVED_DATE
-from tideglass.sources.tables import no_rows
+from tideglass.sources.schemas import RECEIVED_DATE, no_rows
+from tideglass.streaming.reach import Reach
 
 BATCH = "batch_id"
 
 _DELETED = "_deleted"
 _BATCHES_PER_EPOCH = 64
+_FOLDS = "_folds"
+_FOLDS_PER_CLOSED_DAY = 4
+_SMALL_PAGES = {"format": "parquet", "parquet.page.row.count.limit": "500"}
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -29,52 +34,6 @@ def schema_of(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()
 
 
-@dataclass(frozen=True)
-class Reach:
-    """The part of a table's timeline to read, in epoch microseconds. None means no restriction."""
-
-    days: frozenset[date] | None = None
-    start: int | None = None
-    end: int | None = None
-
-    @classmethod
-    def around(cls, rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> "Reach":
-        """All that lies within ``margin`` of the rows' times. This fetches one row per date."""
-        first, last = F.min(time), F.max(time)
-        days = F.sequence(utc_date(first - F.lit(margin)), utc_date(last + F.lit(margin)))
-        spans = rows.groupBy(utc_date(time)).agg(days, F.unix_micros(first), F.unix_micros(last))
-        found = spans.collect()
-        if not found:
-            return cls(frozenset())
-        _, dates, starts, ends = zip(*found)
-        return cls(
-            frozenset().union(*dates), min(starts) - micros(margin), max(ends) + micros(margin)
-        )
-
-    def onwards(self) -> "Reach":
-        """From the same start without an end."""
-        return Reach(start=self.start) if self.days else self
-
-    def includes(self, day: date) -> bool:
-        """Whether any of a UTC date is within reach."""
-        if self.days is not None:
-            return day in self.days
-        return self.start is None or self.start < micros(day - date(1970, 1, 1) + timedelta(days=1))
-
-    def condition(self, time: str) -> Column:
-        """A filter that lets Parquet statistics skip the files of other hours."""
-        after = (
-            F.lit(True)
-            if self.start is None
-            else F.col(time) >= F.timestamp_micros(F.lit(self.start))
-        )
-        return (
-            after
-            if self.end is None
-            else after & (F.col(time) <= F.timestamp_micros(F.lit(self.end)))
-        )
-
-
 @dataclass(frozen=True)
 class AppendTable:
     """A plain file table, partitioned by the UTC date of ``time`` and then by batch.
@@ -92,19 +51,99 @@ class AppendTable:
         """Write one batch's rows."""
         folders = {self.day: utc_date(self.time), BATCH: F.lit(batch_id)}
         rows = rows.select(*StructType.fromDDL(self.schema).names).withColumns(folders)
-        replace_partitions(rows, self.path, *folders, **self.options)
+        replace_partitions(self._arranged(rows, *folders), self.path, *folders, **self.options)
 
     def read(
         self, spark: SparkSession, reach: Reach = Reach(), before: int | None = None
     ) -> DataFrame:
         """The rows within reach, with their ``BATCH``. Other days aren't even listed."""
+        rows = self._load(spark, self._days(spark, reach))
+        return _written_before(rows.where(reach.condition(self.time, None)), before)
+
+    def _arranged(self, rows: DataFrame, *folders: str) -> DataFrame:
+        return rows
+
+    def _days(self, spark: SparkSession, reach: Reach) -> list[str]:
         names = Folder(spark, self.path).find(f"{self.day}=*")
-        days = [date.fromisoformat(name.removeprefix(f"{self.day}=")) for name in names]
-        paths = [f"{self.path}/{self.day}={day}" for day in days if reach.includes(day)]
+        return [name for name in names if reach.includes(date.fromisoformat(name.split("=")[1]))]
+
+    def _load(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, {self.day} date, {BATCH} bigint"
         reader = spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.load(paths, **self.options) if paths else no_rows(spark, schema)
-        return _written_before(rows.where(reach.condition(self.time)).drop(self.day), before)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return (
+            (reader.load(paths, **self.options) if paths else no_rows(spark, schema)).drop(self.day)
+        )
+
+
+@dataclass(frozen=True)
+class FoldedTable(AppendTable):
+    """An :class:`AppendTable` that its own stream keeps looking things up in.
+
+    Rows are sorted by ``sender``, if there is one, and by time, in small pages that a filter can
+    skip. After every epoch of batches their folders are copied into one *fold* per day, and once a
+    day has gone quiet its folds are copied into one. Readers take the widest folds and only the
+    later batches.
+    """
+
+    options: Mapping[str, str] = field(default_factory=_SMALL_PAGES.copy)
+    sender: str | None = None
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        super().append(rows, batch_id)
+        if (batch_id + 1) % _BATCHES_PER_EPOCH == 0:
+            self._fold(rows.sparkSession, batch_id)
+
+    def read(
+        self, spark: SparkSession, reach: Reach = Reach(), before: int | None = None
+    ) -> DataFrame:
+        pieces = [self._pieces(spark, day, before) for day in self._days(spark, reach)]
+        folds, batches = ([name for own in pieces for name in own[kind]] for kind in (0, 1))
+        return self._combined(spark, folds, batches).where(reach.condition(self.time, self.sender))
+
+    def _arranged(self, rows: DataFrame, *folders: str) -> DataFrame:
+        return rows.sortWithinPartitions(*folders, *filter(None, [self.sender, self.time]))
+
+    def _pieces(self, spark: SparkSession, day: str, before: int | None) -> tuple[
+        list[str], list[str]
+    ]:
+        """The folds and the batch folders that together hold a day as it was before a batch."""
+        folder, before = Folder(spark, self.path), math.inf if before is None else before
+        finished = (name.split("/")[2] for name in folder.find(f"{_FOLDS}/{day}/*/_FINISHED"))
+        ranges = [(*map(int, name.split("-")[:2]), name) for name in finished]
+        folds, covered = [], -1
+        for first, last, name in sorted(ranges, key=lambda ends: (ends[0], -ends[1])):
+            if covered < first and last < before:
+                folds.append(f"{_FOLDS}/{day}/{name}")
+                covered = last
+        batches = folder.find(f"{day}/{BATCH}=*")
+        return folds, [name for name in batches if covered < _number(name) < before]
+
+    def _combined(self, spark: SparkSession, folds: list[str], batches: list[str]) -> DataFrame:
+        rows = self._load(spark, batches)
+        if not folds:
+            return rows
+        paths = [f"{self.path}/{fold}" for fold in folds]
+        return rows.union(spark.read.schema(rows.schema).parquet(*paths))
+
+    def _fold(self, spark: SparkSession, last: int) -> None:
+        """Fold the days of the last two epochs. Only finished folds count."""
+        folder = Folder(spark, self.path)
+        lately = ",".join(map(str, range(max(0, last + 1 - 2 * _BATCHES_PER_EPOCH), last + 1)))
+        for day in {
+            name.split("/")[0] for name in folder.find(f"{self.day}=*/{BATCH}={{{lately}}}")
+        }:
+            folds, batches = self._pieces(spark, day, last + 1)
+            if batches:
+                rows, first = self._combined(spark, [], batches), min(map(_number, batches))
+            elif len(folds) > _FOLDS_PER_CLOSED_DAY:
+                rows, first = self._combined(spark, folds, []), 0
+            else:
+                continue
+            fold = f"{_FOLDS}/{day}/{first}-{last}-{uuid.uuid4().hex[:8]}"
+            ordered = rows.orderBy(*filter(None, [self.sender, self.time]))
+            ordered.write.save(f"{self.path}/{fold}", **self.options)
+            folder.mark(f"{fold}/_FINISHED")
 
 
 @dataclass(frozen=True)
@@ -119,10 +158,12 @@ class RevisableTable:
     schema: str
     keys: Sequence[str]
     time: str
+    sender: str
 
     @property
-    def _log(self) -> AppendTable:
-        return AppendTable(self.path, f"{self.schema}, {_DELETED} boolean", self.time, "day")
+    def _log(self) -> FoldedTable:
+        schema = f"{self.schema}, {_DELETED} boolean"
+        return FoldedTable(self.path, schema, self.time, "day", sender=self.sender)
 
     def read(
         self, spark: SparkSession, reach: Reach = Reach(), before: int | None = None
@@ -187,5 +228,9 @@ class UpsertTable:
         return last_per_key(entries, self.keys, [BATCH]).drop(BATCH)
 
 
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _written_before(rows: DataFrame, batch_id: int | None) -> DataFrame:
     return rows if batch_id is None else rows.where(F.col(BATCH) < batch_id)

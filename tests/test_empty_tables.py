@@ -4,15 +4,10 @@ import pytest
 
 from tests.rows import add_rows
 from tests.support import records, side_by_side
-from tideglass.plans.index import all_plans
+from tideglass.plans.index import unattended_plans
 from tideglass.sources.schemas import TABLES
 
-# These two need a location, and the first never ends by itself.
-PLANS = {
-    name: plan
-    for name, plan in all_plans().items()
-    if name not in ("poll_adsb_feed", "upload_tiles")
-}
+PLANS = unattended_plans()
 
 
 @pytest.fixture(scope="module")

@@ -8,10 +8,9 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.rows import NOW, add_rows, raster
-from tests.support import assert_same_records, records
-from tideglass.operators.imagery import layers, reprojection
-from tideglass.operators.imagery.training import Schedule, untrained_network
+from tests.rows import NOW, add_rows, download, event, raster, with_ids
+from tests.support import assert_same_records, fail_on_call, records
+from tideglass.operators.imagery import change, reprojection
 from tideglass.plans.imagery import exports, jobs, queries, training
 from tideglass.settings import ChangeRule
 from tideglass.sources.archive import TileArchive
@@ -186,6 +185,107 @@ def test_false_colour_blocks_hold_the_stretched_channels(spark, world_dir, raste
             assert block[channel] == levels.astype(np.uint8).tobytes()
 
 
+def test_of_large_patches_only_the_flagged_are_gathered(spark, world_rows, tmp_path, monkeypatch):
+    flat = np.full((600, 530), 1000)
+    greener = flat.copy()
+    greener[512:, :512] = np.random.default_rng(2).integers(1000, 5000, (88, 512))
+    images = {("20260301", "B08"): flat, ("20260302", "B08"): greener}
+    images |= {(day, "B04"): flat for day, _ in images}
+    tiles = [block for key, image in images.items() for block in raster(1, *key, image)]
+    data_dir = add_rows(tmp_path, band_tiles=tiles, model_weights=world_rows["model_weights"])
+    gatherings = fail_on_call(monkeypatch, change, "patch_deltas", set())
+
+    (found,) = records(jobs.anomaly_scoring(spark, data_dir, rule=ChangeRule(patch_size=512)))
+    deltas = ((greener - flat) / (greener + flat))[512:, :512]
+    assert (found["row_px"], found["col_px"], found["mean_delta"]) == (
+        512,
+        0,
+        round(deltas.mean(), 4),
+    )
+    assert [blocks.count() for blocks, _ in gatherings] == [3 * 16]
+
+
+def test_a_large_crop_is_shrunk(spark, tmp_path):
+    image = np.random.default_rng(3).integers(0, 9000, (400, 560))
+    events = with_ids([event(row_px=16, col_px=40, patch_size=512)])
+    data_dir = add_rows(
+        tmp_path, band_tiles=raster(1, "20260320", "B08", image), anomaly_events=events
+    )
+    levels = [
+        row["levels"] for row in records(queries.event_patch_crops(spark, data_dir), "crop_row")
+    ]
+    assert np.shape(levels) == (240, 320)
+    np.testing.assert_array_equal(levels, brute_force.preview(image[16:, 40:552], 320)[2])
+
+
+def test_mosaics_are_the_medians_of_the_clear_observations(
+    spark, world_dir, rasters, as_if_huge, tmp_path
+):
+    blocks = records(exports.cloud_free_mosaics(spark, world_dir, str(tmp_path)))
+    stored = brute_force.assemble(records(Versions(spark, str(tmp_path)).read_latest()))
+    scenes = {}
+    for (aoi_id, day, band), red in sorted(rasters.items()):
+        infrared = rasters.get((aoi_id, day, "B08"))
+        if band == "B04" and infrared and infrared["image"].shape == red["image"].shape:
+            scenes.setdefault(aoi_id, []).append((red, {**red, "image": infrared["image"]}))
+    assert {block["aoi_id"] for block in blocks} == set(scenes) and len(stored) == 2 * len(scenes)
+
+    for aoi_id, own in scenes.items():
+        latest = own[-1][0]
+        seen = np.array(
+            [[brute_force.nearest_pixels(band, latest) for band in scene] for scene in own]
+        )
+        clear = ((seen >= 1) & (seen <= 5000)).all(axis=1)
+        for number, band in enumerate(("B04", "B08")):
+            median = np.ma.median(np.ma.array(seen[:, number], mask=~clear), axis=0).filled(0) // 1
+            np.testing.assert_array_equal(
+                stored[aoi_id, latest["scene_date"], band]["image"], median
+            )
+        for block in (block for block in blocks if block["aoi_id"] == aoi_id):
+            counts = clear.sum(axis=0)[block["row_off"] :, block["col_off"] :][:32, :32]
+            assert block["clear_counts"] == counts.ravel().tolist()
+
+
+def test_composites_of_one_two_and_more_bands(spark, as_if_huge, tmp_path):
+    noise, blocks = np.random.default_rng(5), []
+    members = {
+        1: [("B8A_20m", 5), ("B04_60m", 60), ("B04_20m", 20), ("B02_10m", 10), ("B08_10m", 30)],
+        2: [("B08_10m", 20), ("B04_10m", 20), ("B04_20m", 20), ("b02_10m", 10)],
+        3: [("B12_60m", 60)],
+        4: [("TCI_10m", 10)],
+    }
+    for download_id, own in members.items():
+        for number, (name, step) in enumerate(own):
+            image = {f"x_{name}.jp2": noise.integers(0, 9000, (700 // step, 500 // step))}
+            made = download(
+                download_id, 1, "a.zip", NOW, image, 32631, 5.0 * number, 35.0 * number, step
+            )
+            blocks += [{**block, "member_no": number, "dx": step, "dy": step} for block in made]
+    whole = brute_force.assemble(blocks, ["download_id", "member_no"])
+    data_dir = add_rows(tmp_path, download_blocks=blocks)
+    found = records(
+        exports.three_band_composites(spark, data_dir, f"{tmp_path}/out"), "download_id"
+    )
+    stored = records(Versions(spark, f"{tmp_path}/out").read_latest())
+
+    for row, (shown, finest) in zip(
+        found, [((3, 2, 4), 3), ((0, 1, 1), 0), ((0, 0, 0), 0)], strict=True
+    ):
+        download_id = row["download_id"]
+        target = whole[download_id, finest]
+        channels = np.array(
+            [brute_force.nearest_pixels(whole[download_id, n], target) for n in shown]
+        )
+        lo, hi = np.percentile(channels, [2, 98])
+        levels = (255 * np.clip((channels - lo) / (hi - lo), 0, 1) + 1e-6).astype(np.uint8)
+        _, *figures = row.values()
+        assert figures[:3] == [members[download_id][n][0][:3] for n in shown]
+        assert figures[3:] == pytest.approx([*levels.shape[1:], lo, hi, *levels.mean(axis=(1, 2))])
+        for block in (block for block in stored if block["download_id"] == download_id):
+            own = levels[:, block["row_off"] :, block["col_off"] :][:, :32, :32]
+            assert block["red"] + block["green"] + block["blue"] == own.tobytes()
+
+
 def _read_tiff(path: Path) -> tuple[dict[int, tuple], np.ndarray]:
     data, tags = path.read_bytes(), {}
     order, magic, start = struct.unpack_from("<2sHI", data)
@@ -236,16 +336,39 @@ def test_land_cover_finds_the_surfaces_however_close_they_lie(spark, tmp_path, s
     assert {row["scene_points"] for row in classes} == {59 * 70}
 
 
+def test_land_cover_is_as_tight_as_the_best_of_many_runs(spark, sample_dir):
+    whole = brute_force.assemble(records(spark.read.parquet(f"{sample_dir}/band_tiles.parquet")))
+    found = records(queries.land_cover_clusters(spark, sample_dir))
+    scenes = {(row["aoi_id"], row["scene_date"]) for row in found}
+    points = np.hstack(
+        [[whole[*s, band]["image"].ravel() for band in ("B04", "B08")] for s in scenes]
+    ).T
+    points = points[((points >= 1) & (points <= 10_000)).all(axis=1)][::17].astype(float)
+
+    def distances(centres) -> np.ndarray:
+        return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    def cost_of_run(seed: int) -> float:
+        centres = np.random.default_rng(seed).choice(points, 4)
+        for _ in range(30):
+            nearest = distances(centres).argmin(axis=1)
+            centres = [points[nearest == number].mean(axis=0) for number in np.unique(nearest)]
+        return distances(centres).min(axis=1).sum()
+
+    learned = list({(row["centre_b04"], row["centre_b08"]) for row in found})
+    assert distances(learned).min(axis=1).sum() <= 1.05 * min(map(cost_of_run, range(10)))
+
+
 def test_classifier_separates_the_labels_and_reports(spark, sample_dir, tmp_path, caplog):
     caplog.set_level("INFO", "tideglass")
     scored = records(training.patch_classifier_training(spark, sample_dir, str(tmp_path)))
     assert (
         _area_under_roc(scored, "score") >= 0.98 and all(0 <= row["score"] <= 1 for row in scored)
     )
-    assert (
-        f"{sum(row['label'] for row in scored)} positive" in caplog.text
-        and "Training loss" in caplog.text
-    )
+    assert f"{sum(row['label'] for row in scored)} positive" in caplog.text
+    (logged,) = [line for line in caplog.messages if line.startswith("Training loss: ")]
+    losses = [float(loss) for loss in logged.removeprefix("Training loss: ").split(", ")]
+    assert losses == sorted(losses, reverse=True) and losses[-1] < losses[0] / 2
 
 
 @pytest.mark.parametrize("threshold, only_label", [(0.0, 1), (9.0, 0)])
@@ -254,36 +377,3 @@ def test_classifier_copes_with_a_single_class(spark, world_dir, threshold, only_
         training.patch_classifier_training(spark, world_dir, rule=ChangeRule(threshold=threshold))
     )
     assert {(row["label"], round(row["score"])) for row in scored} == {(only_label, only_label)}
-
-
-def test_gradients_match_finite_differences():
-    noise, network = np.random.default_rng(7), untrained_network()
-    images, errors = noise.random((3, 22, 22)), noise.normal(size=3)
-    gradients = layers.forward(network, images)[1](errors)
-    for name, tensor in network.items():
-        nudge = noise.normal(size=tensor.shape) * 1e-8
-        higher, lower = (
-            layers.forward({**network, name: tensor + n}, images)[0] for n in (nudge, -nudge)
-        )
-        assert (
-            (gradients[name] * nudge).sum() == pytest.approx(
-                (higher - lower) @ errors / 2, rel=1e-3
-            )
-        )
-
-
-def test_trained_network_generalizes_and_serves_scoring(
-    spark, sample_dir, world_dir, deltas, tmp_path
-):
-    schedule = Schedule(epochs=4, batch_size=2)
-    training.patch_network_training(spark, sample_dir, str(tmp_path), schedule=schedule)
-    everything = ChangeRule(threshold=0.0)
-    held_out = records(
-        jobs.anomaly_scoring(spark, world_dir, rule=everything, network_dir=str(tmp_path))
-    )
-    assert len(held_out) == len(list(brute_force.patches(deltas)))
-    assert (
-        _area_under_roc(
-            [{**row, "label": row["mean_delta"] >= 0.15} for row in held_out], "cnn_score"
-        ) >= 0.9
-    )

@@ -1,26 +1,33 @@
 """Storing, resuming and retrying in the imagery jobs."""
 
 import re
+from datetime import timedelta
 
 import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.rows import add_rows, raster
+from tests.rows import NOW, add_rows, raster
 from tests.support import (
     assert_as_specified,
     assert_same_records,
     fail_on_call,
     records,
+    run_sql,
     session_settings,
     tuples,
 )
 from tideglass.operators.imagery.alignment import latest_deltas
+from tideglass.plans.fusion.system import fused_activity_run
 from tideglass.plans.imagery import backfill, jobs
+from tideglass.plans.imagery.review import weekly_event_review
 from tideglass.plans.imagery.weekly import WeeklyRun, weekly_imagery_run
+from tideglass.plans.specification import specification
+from tideglass.settings import ChangeRule
 from tideglass.sources.archive import TileArchive
 from tideglass.sources.folders import Folder, Versions
 from tideglass.sources.tables import read_table
+from tideglass.sources.warehouse import EventWarehouse
 
 
 def _tiles(spark, folder, *rasters):
@@ -113,6 +120,28 @@ def test_backfill_takes_in_a_scene_that_comes_between_two(spark, tmp_path):
     assert run(3) == [("20260301", "20260303"), ("20260303", "20260309")]
 
 
+def test_backfill_starts_over_for_another_rule_or_a_replaced_raster(spark, tmp_path):
+    archive, flat = TileArchive(spark, f"{tmp_path}/band_tiles.parquet"), np.full((4, 4), 1000)
+
+    def run(threshold: float) -> list:
+        found = backfill.change_detection_backfill(
+            spark, str(tmp_path), f"{tmp_path}/out", 16, threshold
+        )
+        return tuples(found, "mean_delta")
+
+    unchanged = [(1, "20260301", "B04"), (1, "20260301", "B08"), (1, "20260302", "B04")]
+    greener = raster(1, "20260302", "B08", flat * 3 // 2)
+    archive.upload(
+        _tiles(spark, tmp_path / "first", greener, *[raster(*key, flat) for key in unchanged])
+    )
+    assert [run(0.5), run(0.15), run(0.5), run(0.15)] == [[], [(0.2,)]] * 2
+    (block,) = raster(1, "20260302", "B08", flat * 3)
+    archive.upload(
+        _tiles(spark, tmp_path / "second", [{**block, "processed_at": NOW + timedelta(1)}])
+    )
+    assert run(0.15) == [(0.5,)]
+
+
 def test_a_comparison_reads_only_the_dates_that_it_needs(spark, world_dir, tmp_path):
     jobs.upload_tiles(spark, world_dir, str(tmp_path))
     deltas = latest_deltas(TileArchive(spark, str(tmp_path)).read())
@@ -182,3 +211,88 @@ def test_weekly_run_retries_stops_and_resumes(spark, world_dir, world_rows, tmp_
         7: "too_few",
         8: "too_few",
     }
+
+
+def test_the_review_shows_what_the_weekly_run_stored_under_its_rule(
+    spark, world_dir, world_rows, tmp_path
+):
+    assert weekly_event_review(
+        spark, world_dir, str(tmp_path), rule=ChangeRule(threshold=9)
+    ).isEmpty()
+    views = records(weekly_event_review(spark, world_dir, str(tmp_path)))
+    archived = brute_force.assemble(records(TileArchive(spark, f"{tmp_path}/archive").read()))
+    expected = []
+    for found in brute_force.scored_events(archived, world_rows["model_weights"]):
+        aoi_id, row, col = found["aoi_id"], found["row_px"], found["col_px"]
+        for side, day in (("before", found["date_old"]), ("after", found["date_new"])):
+            image = archived[aoi_id, day, "B08"]["image"]
+            (height, width), small = image.shape, brute_force.preview(image, 32)[2].shape
+            crop = brute_force.preview(
+                image[min(row, height - 1) :, min(col, width - 1) :][:16, :16], 320
+            )[2]
+            expected.append(
+                {name: found[name] for name in ("aoi_id", "row_px", "col_px", "confidence")}
+                | {
+                    "side": side,
+                    "scene_date": day,
+                    "preview_height": small[0],
+                    "preview_width": small[1],
+                }
+                | {"newly_stored": (aoi_id, day) in ((1, "20260329"), (3, "20260320"))}
+                | {"box_x": col * small[1] // width, "box_w": max(2, 16 * small[1] // width)}
+                | {"box_y": row * small[0] // height, "box_h": max(2, 16 * small[0] // height)}
+                | {"crop_h": len(crop), "crop_w": len(crop[0]), "mean_level": crop.mean()}
+                | {"nodata_fraction": np.mean(crop <= 3), "bright_fraction": np.mean(crop >= 230)}
+                | {"near_edge": min(row, col, height - row - 16, width - col - 16) < 4}
+            )
+    assert_same_records(views, expected, ["aoi_id", "row_px", "col_px", "side"])
+    review = Versions(spark, f"{tmp_path}/review")
+    assert review.read_latest("crops").count() == len(views) > 0
+    shown = sorted({(view["aoi_id"], view["scene_date"]) for view in views})
+    assert tuples(review.read_latest("previews"), "aoi_id", "scene_date") == shown
+
+
+def test_the_whole_system_resumes_and_stores_nothing_twice(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    fail_on_call(monkeypatch, EventWarehouse, "add", {1})
+    work_dir = str(tmp_path / "work")
+    with pytest.raises(InterruptedError):
+        fused_activity_run(spark, sample_dir, work_dir)
+    fused = records(fused_activity_run(spark, sample_dir, work_dir), "event_key")
+    assert records(fused_activity_run(spark, sample_dir, work_dir), "event_key") == fused
+
+    def rows_of(sql: str) -> list[dict]:
+        return run_sql(sql, sample_dir).to_pylist()
+
+    def pings(name: str, order: str) -> list[dict]:
+        return rows_of(
+            f"SELECT *, row_number() OVER (ORDER BY {order}) AS id FROM ({specification(name)})"
+        )
+
+    old, patch = rows_of("FROM anomaly_events"), (
+        "aoi_id",
+        "date_old",
+        "date_new",
+        "row_px",
+        "col_px",
+    )
+    known = {tuple(row[name] for name in patch) for row in old}
+    scored = records(weekly_imagery_run(spark, sample_dir, work_dir=f"{work_dir}/imagery"), *patch)
+    new = [row for row in scored if tuple(row[name] for name in patch) not in known]
+    expected_dir = add_rows(
+        tmp_path / "expected",
+        aoi=rows_of("FROM aoi"),
+        anomaly_events=old + [{**row, "id": number} for number, row in enumerate(new, 10**9)],
+        vessel_tracks=pings("vessel_feed_to_tracks", "message_id"),
+        aircraft_tracks=pings("aircraft_feed_to_tracks", "message_id, state_no"),
+    )
+    expected = run_sql(specification("correlated_events"), expected_dir).to_pylist()
+    for row in expected:
+        row["is_new"] = (number := row.pop("id")) >= 10**9
+        key = "new-{aoi_id}-{row_px}-{col_px}".format(
+            **new[number - 10**9]
+        ) if row["is_new"] else number
+        row["event_key"] = str(key)
+    assert_same_records(fused, expected, ["event_key"])
+    assert any(row["is_new"] for row in fused) and any(row["nearby_vessels"] for row in fused)

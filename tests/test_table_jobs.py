@@ -6,18 +6,27 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import NOW, add_rows
-from tests.support import assert_as_specified, fail_on_call, records, tuples
+from tests.rows import NOW, add_rows, topic_record
+from tests.support import assert_as_specified, fail_on_call, physical_plan, records, tuples
+from tideglass.operators.core.staging import materialize
+from tideglass.operators.events.loading import unseen_events
 from tideglass.plans.events import jobs as events
 from tideglass.plans.events.queries import event_summary
-from tideglass.plans.feeds.queries import ais_message_outcomes, consumer_lag_report
+from tideglass.plans.feeds.jobs import vessel_topic_store
+from tideglass.plans.feeds.queries import (
+    ais_message_outcomes,
+    consumer_lag_history,
+    consumer_lag_report,
+)
 from tideglass.plans.fusion.jobs import dashboard_refresh
 from tideglass.plans.imagery.jobs import anomaly_scoring
 from tideglass.plans.index import all_plans
-from tideglass.plans.tracks.jobs import track_table_compaction
-from tideglass.settings import EventFilter, View
+from tideglass.plans.tracks.jobs import latest_position_upsert, track_table_compaction
+from tideglass.plans.tracks.queries import latest_vessel_positions
+from tideglass.settings import ChangeRule, EventFilter, View
 from tideglass.sources.folders import Folder, Versions
 from tideglass.sources.schemas import ANOMALY_EVENTS, conform
+from tideglass.sources.tables import read_table
 from tideglass.sources.warehouse import EventWarehouse
 
 
@@ -69,29 +78,79 @@ def test_scored_events_load_from_their_files_into_a_new_table(
 ):
     event_dir = tmp_path / "event files"
     scored = records(
-        anomaly_scoring(spark, world_dir, str(event_dir)).where("aoi_id != 99"),
-        "aoi_id",
-        "row_px",
-        "col_px",
+        anomaly_scoring(spark, world_dir, str(event_dir)), "aoi_id", "row_px", "col_px"
     )
-    by_name = event_dir / "deserted/events/anomalies_20260101_vs_20260102.json"
-    by_name.parent.mkdir(parents=True)
-    by_name.write_text(json.dumps([{"row": 1, "col": 2}]))
+    texts = (
+        dict.fromkeys(["deserted", "stray", "."], json.dumps([{"row": 1, "col": 2}])) | {"5": ""}
+    )
+    for folder, text in texts.items():
+        (event_dir / folder / "events").mkdir(parents=True)
+        (event_dir / folder / "events/anomalies_20260101_vs_20260102.json").write_text(text)
 
     data_dir = add_rows(tmp_path / "data", aoi=world_rows["aoi"])
     loaded = events.anomaly_event_load(
         spark, data_dir, f"{data_dir}/anomaly_events.parquet", str(event_dir)
     )
-    *round_trip, handwritten = records(loaded, "aoi_id", "row_px", "col_px")
-    assert round_trip == scored
+    handwritten = F.col("date_new") == "20260102"
+    assert records(loaded.where(~handwritten), "aoi_id", "row_px", "col_px") == scored
+    assert scored[-1]["aoi_id"] == 99
+    assert tuples(loaded.where(handwritten), "aoi_id", "col_px") == [(7, 2)]
     assert event_summary(spark, data_dir).first().total_events == len(scored) + 1
-    assert (
-        (
-            handwritten["aoi_id"],
-            handwritten["date_new"],
-            handwritten["col_px"],
-        ) == (7, "20260102", 2)
+
+    warehouse = EventWarehouse(spark, f"{data_dir}/anomaly_events.parquet")
+    reasons = tuples(warehouse.read_latest("rejects"), "reject_reason")
+    assert reasons == [("bad_file",), ("unknown_area",), ("unknown_area",)]
+    counted = {event_dir / path for (path,) in tuples(warehouse.read_latest("counts"), "file_path")}
+    assert counted == set(event_dir.rglob("*.json"))
+
+
+def test_a_rerun_that_flags_nothing_leaves_nothing_to_load(spark, world_dir, world_rows, tmp_path):
+    event_dir, strict = tmp_path / "events", ChangeRule(threshold=9)
+    anomaly_scoring(spark, world_dir, str(event_dir), rule=strict)
+    assert not list(event_dir.iterdir())
+    anomaly_scoring(spark, world_dir, str(event_dir))
+    anomaly_scoring(spark, world_dir, str(event_dir), rule=strict)
+    assert {
+        json.dumps(json.loads(path.read_text())) for path in event_dir.rglob("*.json")
+    } == {"[]"}
+    data_dir = add_rows(tmp_path / "data", aoi=world_rows["aoi"])
+    assert events.anomaly_event_load(spark, data_dir, event_dir=str(event_dir)).isEmpty()
+
+
+def test_a_load_reads_only_its_own_dates(spark, world_dir):
+    warehouse = read_table(spark, world_dir, "anomaly_events")
+    incoming = warehouse.where("date_new = '20260320'").withColumns(
+        {"file_path": F.lit("a"), "event_no": F.lit(0)}
     )
+    plan = physical_plan(unseen_events(materialize(incoming), warehouse))
+    assert "EqualTo(date_new,20260320)" in plan, plan
+
+
+def test_daily_append_to_a_lasting_table_needs_its_date(spark, world_dir, tmp_path):
+    with pytest.raises(ValueError, match="as_of"):
+        events.anomaly_event_daily_append(spark, world_dir, str(tmp_path))
+
+
+def test_a_second_merge_of_other_records_marks_the_rest_as_kept(spark, tmp_path):
+    def merge(*vessels: int) -> list[tuple]:
+        topic = [topic_record(mmsi, NOW, mmsi=mmsi, latitude=1, longitude=1) for mmsi in vessels]
+        data_dir = add_rows(tmp_path, vessel_tracks=[], topic_records=topic)
+        return tuples(
+            latest_position_upsert(spark, data_dir, f"{tmp_path}/table"), "mmsi", "last_action"
+        )
+
+    assert merge(1) == [(1, "inserted")]
+    assert merge(2) == merge() == [(1, "kept"), (2, "inserted")]
+    assert len(Versions(spark, f"{tmp_path}/table").published()) == 3
+
+
+def test_compaction_leaves_an_ingested_table_intact(spark, world_dir, tmp_path):
+    table_dir = f"{tmp_path}/vessel_tracks.parquet"
+    vessel_topic_store(spark, world_dir, table_dir)
+    before = records(latest_vessel_positions(spark, str(tmp_path)), "mmsi")
+    with pytest.raises(ValueError, match="another layout"):
+        track_table_compaction(spark, str(tmp_path), table_dir, (date(2026, 3, 30),))
+    assert records(latest_vessel_positions(spark, str(tmp_path)), "mmsi") == before != []
 
 
 @pytest.mark.parametrize("name", ["rescored_event_merge", "latest_position_upsert"])
@@ -159,6 +218,12 @@ def test_lag_report_warns_about_a_topic_without_partitions(spark, world_dir, cap
     assert "no.such.topic" in caplog.text and "ais.vessels" not in caplog.text
 
 
+def test_the_lag_monitor_scans_only_its_topics_and_groups(spark, world_dir):
+    plan = physical_plan(consumer_lag_history(spark, world_dir, (("watched", "ais.vessels"),)))
+    assert plan.count("EqualTo(topic,ais.vessels)") == plan.count("FileScan") == 3
+    assert "EqualTo(group_id,watched)" in plan
+
+
 def test_exported_rows_are_conformed_to_a_schema(spark):
     exported = spark.createDataFrame(
         [("7", "0.5", "soon", "x")], ["ID", "Confidence", "DETECTED_AT", "EXTRA"]

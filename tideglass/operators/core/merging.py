@@ -13,11 +13,15 @@ def as_kept(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LAST_ACTION, F.lit("kept"))
 
 
+def is_touched() -> Column:
+    """Whether a row of :func:`merge_newer` was inserted or updated."""
+    return F.col(LAST_ACTION) != "kept"
+
+
 def merge_newer(stored: DataFrame, updates: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Insert updates with a new key, and let strictly newer ones replace the stored row.
 
-    A null time is older than any other. An untouched row keeps its ``LAST_ACTION`` too, so merging
-    the same updates again changes nothing at all.
+    A null time is older than any other. Every row is marked 'inserted', 'updated' or 'kept'.
     """
     values = [name for name in updates.columns if name not in keys]
     old, new = F.col("_old"), F.col("_new")
@@ -28,7 +32,7 @@ def merge_newer(stored: DataFrame, updates: DataFrame, keys: Sequence[str], time
     newer = F.coalesce(new[time] > old[time], new[time].isNotNull())
     merged = F.when(old.isNull(), taken("inserted")).when(newer, taken("updated")).otherwise(old)
     return (
-        stored.select(*keys, F.struct(*values, LAST_ACTION).alias("_old"))
+        as_kept(stored).select(*keys, F.struct(*values, LAST_ACTION).alias("_old"))
         .join(updates.select(*keys, F.struct(*values).alias("_new")), list(keys), "full")
         .withColumn("_merged", merged)
         .select(*keys, "_merged.*")

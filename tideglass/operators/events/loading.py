@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tideglass.functions.text import json_document
 from tideglass.functions.times import parse_zoned_time
+from tideglass.operators.core.joins import pruning_join
 from tideglass.operators.core.ranking import first_per_key
 from tideglass.operators.core.rejects import REJECT_REASON, reject
+from tideglass.operators.imagery.scenes import PAIR
 
-PATCH_KEY = ("aoi_id", "date_old", "date_new", "row_px", "col_px")
+PATCH_KEY = (*PAIR, "row_px", "col_px")
 SCORES = ("mean_delta", "max_delta", "ndvi_score", "cnn_score", "confidence")
 EVENT_COLUMNS = (*PATCH_KEY, "patch_size", *SCORES, "detected_at")
 FILE_ORDER = ("file_path", "event_no")
@@ -19,8 +21,8 @@ EVENT_FILE = r"/events/anomalies_([0-9]{8})_vs_([0-9]{8})\.json\z"
 def parse_event_files(listing: DataFrame) -> DataFrame:
     """One row per element of every event file, however often the file is listed.
 
-    A file that isn't a JSON array gives one rejected row; an element without a position is
-    rejected alone. Rejected rows keep their ``text``.
+    A file that isn't a JSON array gives one rejected row; an element without a position or an
+    area is rejected alone. Rejected rows keep their ``text``.
     """
     files = (
         listing.where(F.col("file_path").rlike(EVENT_FILE))
@@ -57,7 +59,7 @@ def parse_event_files(listing: DataFrame) -> DataFrame:
         }
     )
     unplaced = F.isnull("row_px") | F.isnull("col_px")
-    return reject(events, {"no_position": unplaced}).select(
+    return reject(events, {"no_position": unplaced, "unknown_area": F.isnull("aoi_id")}).select(
         *FILE_ORDER,
         *EVENT_COLUMNS,
         F.when(unplaced, F.coalesce("text", F.to_json("_element"))).alias("text"),
@@ -66,8 +68,13 @@ def parse_event_files(listing: DataFrame) -> DataFrame:
 
 
 def unseen_events(events: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """The first element for each patch that the warehouse doesn't hold yet."""
-    known = warehouse.select(*PATCH_KEY).distinct()
+    """The first element for each patch that the warehouse doesn't hold yet.
+
+    Only the warehouse's rows of the incoming dates are read, and only those of the incoming files'
+    areas and pairs of dates are shuffled.
+    """
+    files = events.select(*PAIR).distinct()
+    known = pruning_join(warehouse.select(*PATCH_KEY), files, PAIR, "date_new").distinct()
     return first_per_key(events, PATCH_KEY, FILE_ORDER).join(known, list(PATCH_KEY), "left_anti")
 
 

@@ -40,8 +40,8 @@ def _around_sites(assets: DataFrame, placed: DataFrame, radius_km: float) -> Dat
     return radius_join(spread(assets, *assets.columns), placed.select(*SITE).distinct(), radius_km)
 
 
-def _most_urgent_first() -> list[Column]:
-    return [priority_rank(), -F.col("confidence"), F.col("id")]
+def _most_urgent_first(*tie_break: Column) -> list[Column]:
+    return [priority_rank(), -F.col("confidence"), *tie_break, F.col("id")]
 
 
 def correlate(placed: DataFrame, assets: DataFrame, radius_km: float) -> DataFrame:
@@ -72,9 +72,12 @@ def correlate(placed: DataFrame, assets: DataFrame, radius_km: float) -> DataFra
     )
 
 
-def rank_in_area(correlated: DataFrame) -> DataFrame:
-    """Add ``event_rank``, which orders each area's events by priority and confidence."""
-    return numbered(correlated, ["aoi_id"], _most_urgent_first(), "event_rank")
+def rank_in_area(correlated: DataFrame, *tie_break: Column) -> DataFrame:
+    """Add ``event_rank``, which orders each area's events by priority and confidence.
+
+    Ties go by ``tie_break`` and then by id.
+    """
+    return numbered(correlated, ["aoi_id"], _most_urgent_first(*tie_break), "event_rank")
 
 
 def filter_events(correlated: DataFrame, wanted: EventFilter) -> DataFrame:

@@ -4,7 +4,7 @@ One shuffle brings to each block of the older scene the blocks of the newer scen
 the same block if the scenes are equal in size, otherwise those that lie under it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ from tideglass.operators.core.arrow import (
     whole_groups,
     with_columns,
 )
-from tideglass.operators.core.joins import pruning_join
+from tideglass.operators.core.joins import lookup_join, pruning_join
 from tideglass.operators.imagery.blocks import (
     BLOCKS_PER_STEP,
     SIDE,
@@ -98,14 +98,68 @@ _COLUMNS = _Axis("col_off", "x0", "dx", "width", 1)
 
 
 def compare_scenes(
-    tiles: DataFrame, pairs: DataFrame, layers: Sequence[str] = ("deltas",)
+    tiles: DataFrame,
+    pairs: DataFrame,
+    layers: Sequence[str] = ("deltas",),
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """One row per pair and block of its older scene, with the chosen ``LAYERS`` row by row.
 
     ``ndvi`` is the newer scene's, interpolated bilinearly if the two differ in size and 0 where it
     hasn't ``covered`` the older; ``deltas`` is its absolute change. In scenes of equal size, a
     pixel is ``clear`` if all four of its values are those of ground.
+
+    ``only`` may list the wanted blocks by pair, ``row_off`` and ``col_off``; no others are
+    shuffled.
     """
+
+    def as_arrays(pieces: pa.RecordBatch) -> pa.RecordBatch:
+        blocks, stacks, real = _compare(pieces, "clear" in layers)
+        return with_columns(blocks, **{name: unstack_blocks(stacks[name], real) for name in layers})
+
+    pieces = _pieces(tiles, pairs)
+    if only is not None:
+        targets = only.select("aoi_id", "date_new", "row_off", "col_off").toDF(*_TARGET)
+        pieces = lookup_join(pieces, targets, _TARGET, "left_semi")
+    arrays = ", ".join(f"{name} array<{LAYERS[name]}>" for name in layers)
+    return _by_target(
+        pieces, as_arrays, f"{pieces.select(*PAIR, *_BLOCK).schema.toDDL()}, {arrays}"
+    )
+
+
+def patch_sums(tiles: DataFrame, pairs: DataFrame, patch_size: int) -> DataFrame:
+    """What a block adds to a patch: its ``pixels``, their ``total`` and ``greatest`` delta."""
+
+    def summed(pieces: pa.RecordBatch) -> pa.RecordBatch:
+        blocks, stacks, real = _compare(pieces, with_clear=False)
+        rows, cols = (
+            (first[:, None] + SIDE) // patch_size for first in values(blocks, *_BLOCK[:2])
+        )
+        shape = (len(real), *[2 + (BLOCK - 2) // patch_size] * 2)
+        strips = np.arange(len(real))[:, None] * shape[1] + rows - rows[:, :1]
+        part = (strips[:, :, None] * shape[2] + (cols - cols[:, :1])[:, None, :])[real]
+        deltas, pixels = stacks["deltas"][real], np.bincount(part)
+        greatest = np.zeros(len(pixels))
+        np.maximum.at(greatest, part, deltas)
+        filled = np.flatnonzero(pixels)
+        block, down, across = np.unravel_index(filled, shape)
+        return with_columns(
+            blocks.select(PAIR).take(block),
+            row_px=((rows[block, 0] + down) * patch_size).astype(np.int32),
+            col_px=((cols[block, 0] + across) * patch_size).astype(np.int32),
+            pixels=pixels[filled],
+            total=np.bincount(part, deltas)[filled],
+            greatest=greatest[filled],
+        )
+
+    figures = "row_px int, col_px int, pixels bigint, total double, greatest double"
+    return _by_target(
+        _pieces(tiles, pairs), summed, f"{pairs.select(*PAIR).schema.toDDL()}, {figures}"
+    )
+
+
+def _pieces(tiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The blocks of both scenes, each addressed to the blocks of the older scene that need it."""
     sides = (
         pairs.withColumns({**_ROWS.mapping(), **_COLUMNS.mapping()})
         .withColumn("resized", ~same_size(F.col("old"), F.col("new")))
@@ -116,19 +170,24 @@ def compare_scenes(
     pieces = pruning_join(
         bands.select(*SCENE, "band", *_BLOCK, "pixels"), sides, SCENE, "scene_date"
     )
-    pieces = _COLUMNS.send(_only_needed_rows(_ROWS.send(pieces))).select(
+    return _COLUMNS.send(_only_needed_rows(_ROWS.send(pieces))).select(
         *_TARGET, "date_old", "old", "new", "resized", "scene_date", "band", *_BLOCK, "pixels"
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(in_steps(batches, 2 * BLOCKS_PER_STEP), _TARGET):
-            yield _compare(batch, layers)
 
-    arrays = [f"{name} array<{LAYERS[name]}>" for name in layers]
+def _by_target(
+    pieces: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Bring each target's pieces together and apply ``work`` to a few hundred targets at a time."""
     return (
         pieces.repartition(*_TARGET)
         .sortWithinPartitions(*_TARGET, "scene_date", "row_off", "col_off", "band")
-        .mapInArrow(compare, ", ".join([pieces.select(*PAIR, *_BLOCK).schema.toDDL(), *arrays]))
+        .mapInArrow(
+            lambda batches: map(
+                work, whole_groups(in_steps(batches, 2 * BLOCKS_PER_STEP), _TARGET)
+            ),
+            schema,
+        )
     )
 
 
@@ -172,8 +231,13 @@ def aligned_ndvi(tiles: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _compare(pieces: pa.RecordBatch, wanted: Sequence[str]) -> pa.RecordBatch:
-    """Pieces come by target: the old block, then the new ones, each as red and then infrared."""
+def _compare(
+    pieces: pa.RecordBatch, with_clear: bool
+) -> tuple[pa.RecordBatch, dict[str, np.ndarray], np.ndarray]:
+    """The old blocks, a stack for each of the ``LAYERS``, and the mask of the real pixels.
+
+    Pieces come by target: the old block, then the new ones, each as red and then infrared.
+    """
     pixels, real = stack_blocks(pieces, "pixels")
     ndvi = stack_ndvi(pixels[::2], pixels[1::2])
     blocks = pieces.drop_columns("pixels").take(np.arange(0, pieces.num_rows, 2))
@@ -188,13 +252,11 @@ def _compare(pieces: pa.RecordBatch, wanted: Sequence[str]) -> pa.RecordBatch:
             ndvi, blocks, is_old, old[resized]
         )
     layers["deltas"] = abs(layers["ndvi"] - ndvi[old])
-    if "clear" in wanted:
+    if with_clear:
         ground = (pixels >= CLEAR_VALUES[0]) & (pixels <= CLEAR_VALUES[1])
         both_bands = ground[::2] & ground[1::2]
         layers["clear"] = both_bands[old] & both_bands[following]
-
-    arrays = {name: unstack_blocks(layers[name], real[2 * old]) for name in wanted}
-    return with_columns(blocks.select([*PAIR, *_BLOCK]).take(old), **arrays)
+    return blocks.select([*PAIR, *_BLOCK]).take(old), layers, real[2 * old]
 
 
 def _resample(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tideglass.functions.columns import floor_to, steps
 from tideglass.functions.pixels import BLOCK, pixel_col, pixel_row
-from tideglass.operators.core.staging import materialize_with_totals, with_evaluated
+from tideglass.operators.core.staging import materialize, materialize_with_totals, with_evaluated
+from tideglass.operators.imagery.alignment import compare_scenes, patch_sums
 from tideglass.operators.imagery.scenes import PAIR
 from tideglass.settings import ChangeRule
 
@@ -37,19 +38,42 @@ def patch_statistics(blocks: DataFrame, patch_size: int, **more: Column) -> Data
     return patches.agg(*[figure.alias(name) for name, figure in figures.items()])
 
 
-def changed_patches(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFrame:
-    """The patches whose mean change reaches the threshold."""
-    return (
-        patch_statistics(blocks, rule.patch_size)
-        .where(is_changed(rule))
-        .select(
-            *PATCH,
-            F.lit(rule.patch_size).alias("patch_size"),
-            *[F.bround(name, SCORE_DECIMALS).alias(name) for name in ("mean_delta", "max_delta")],
-        )
+def _flagged(tiles: DataFrame, pairs: DataFrame, rule: ChangeRule) -> DataFrame:
+    patches = patch_sums(tiles, pairs, rule.patch_size).groupBy(*PATCH)
+    mean = (F.sum("total") / F.sum("pixels")).alias("mean_delta")
+    return patches.agg(mean, F.max("greatest").alias("max_delta")).where(is_changed(rule))
+
+
+def changed_patches(
+    tiles: DataFrame, pairs: DataFrame, rule: ChangeRule = ChangeRule()
+) -> DataFrame:
+    """The patches whose mean change between a pair of scenes reaches the threshold."""
+    return _flagged(tiles, pairs, rule).select(
+        *PATCH,
+        F.lit(rule.patch_size).alias("patch_size"),
+        *[F.bround(name, SCORE_DECIMALS).alias(name) for name in ("mean_delta", "max_delta")],
     )
 
 
+def changed_patch_deltas(tiles: DataFrame, pairs: DataFrame, rule: ChangeRule) -> DataFrame:
+    """The :func:`patch_deltas` of the :func:`changed_patches`.
+
+    Patches that span blocks are first found from sums, and only their blocks are then compared
+    again and gathered.
+    """
+    size = rule.patch_size
+    if not BLOCK % size:
+        return patch_deltas(compare_scenes(tiles, pairs), size).where(is_changed(rule))
+    flagged = materialize(_flagged(tiles, pairs, rule).select(*PATCH))
+    wanted = flagged
+    for offset, first in (("row_off", F.col("row_px")), ("col_off", F.col("col_px"))):
+        wanted = wanted.withColumn(
+            offset, F.explode(steps(floor_to(first, BLOCK), first + size - 1, BLOCK))
+        )
+    gathered = patch_deltas(compare_scenes(tiles, pairs, only=wanted), size)
+    return gathered.join(flagged, list(PATCH), "left_semi")
+
+
 def screen_for_cloud(blocks: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFrame:
     """Measure each changed patch again by the pixels that its blocks mark as ``clear``."""
     clear = F.get("clear", "index")

@@ -1,11 +1,13 @@
 """Surface classes learned by k-means from the red and near-infrared values of all pixels."""
 
-import numpy as np
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.operators.core.arrow import values
-from tideglass.operators.core.staging import materialize_with_count
+from tideglass.operators.core.staging import materialize, materialize_with_totals
 from tideglass.operators.imagery.scenes import SCENE
 from tideglass.operators.imagery.vegetation import scene_blocks
 
@@ -13,9 +15,10 @@ MAX_REFLECTANCE = 10_000
 
 # The first width gives at most 157 × 157 bins, whatever the number of pixels.
 _BIN_WIDTHS = (64, 8, 1)
-_MAX_BINS = 200_000
+_ROWS_PER_BIN = 8
+_ROWS_PER_TASK = 250_000
 _RESTARTS = 12
-_MAX_STEPS = 100
+_MAX_STEPS = 30
 
 
 def _points(tiles: DataFrame) -> DataFrame:
@@ -31,58 +34,56 @@ def _points(tiles: DataFrame) -> DataFrame:
 def learn_centres(tiles: DataFrame, classes: int = 4) -> list[tuple[float, float]]:
     """The (red, near infrared) centres of the classes, by ascending near infrared.
 
-    Spark sums all pixels into a two-dimensional histogram of bounded size, and k-means runs on the
-    bins' centres of mass. Bins are made finer if the spread within them isn't small beside the
-    spread within the classes.
+    All pixels are summed into a two-dimensional histogram, and weighted k-means runs on the bins'
+    centres of mass. Bins are made finer, down to single values, until the spread within them is
+    small beside the spread within the classes. With fewer distinct pixels than classes, centres
+    repeat.
     """
     red, infrared = F.col("b04").cast("double"), F.col("b08").cast("double")
-    centres = np.zeros((classes, 2))
+    centres = [(0.0, 0.0)]
     for width in _BIN_WIDTHS:
-        bins, count = materialize_with_count(
+        place = (F.shiftleft(F.floor(red / width), 16) + F.floor(infrared / width)).alias("bin")
+        bins, totals = materialize_with_totals(
             _points(tiles)
-            .groupBy(F.floor(red / width), F.floor(infrared / width))
+            .groupBy(place)
             .agg(
                 F.count("*").alias("weight"),
-                F.avg(red).alias("b04"),
-                F.avg(infrared).alias("b08"),
-                F.avg(red * red + infrared * infrared).alias("square"),
-            )
+                array_to_vector(F.array(F.avg(red), F.avg(infrared))).alias("features"),
+                (F.var_pop(red) + F.var_pop(infrared)).alias("variance"),
+            ),
+            count=F.count("*"),
+            points=F.sum("weight"),
+            within_bins=F.sum(F.col("weight") * F.col("variance")),
         )
-        if not 0 < count <= _MAX_BINS:
+        if not totals["count"]:
             break
-        histogram = bins.toArrow().sort_by([("b04", "ascending"), ("b08", "ascending")])
-        weights, squares = values(histogram, "weight", "square")
-        means = np.column_stack(values(histogram, "b04", "b08"))
-        runs = [_k_means(means, weights, classes, seed) for seed in range(_RESTARTS)]
-        between_bins, centres = min(runs, key=lambda run: run[0])
-        if weights @ (squares - (means**2).sum(axis=1)) <= 0.1 * between_bins:
+        between_bins, centres = _best_k_means(bins, totals["count"], totals["points"], classes)
+        if totals["within_bins"] <= 0.1 * between_bins:
             break
-    return sorted(map(tuple, centres.tolist()), key=lambda centre: centre[::-1])
+    return sorted((centres * classes)[:classes], key=lambda centre: centre[::-1])
 
 
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: int
-) -> tuple[float, np.ndarray]:
-    """Weighted k-means from a k-means++ start: the sum of squared distances and the centres."""
+def _best_k_means(
+    bins: DataFrame, count: int, points: int, k: int
+) -> tuple[float, list[tuple[float, float]]]:
+    """The least sum of squared distances of several runs, and its centres.
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((axis - at[:, None]) ** 2 for axis, at in zip(points.T, centres.T))
+    MLlib draws its starts by partition and without regard to weights. So heavy bins are split into
+    several rows, and all are laid out in a way that no setting affects.
+    """
+    rows = F.ceil(F.col("weight") * (_ROWS_PER_BIN * count / points))
+    split = bins.withColumn("row", F.explode(F.sequence(F.lit(1), rows)))
+    even = split.select("bin", "row", "features", (F.col("weight") / rows).alias("weight"))
+    tasks = 1 + _ROWS_PER_BIN * count // _ROWS_PER_TASK
+    even = materialize(even.repartition(tasks, "bin", "row").sortWithinPartitions("bin", "row"))
 
-    random = np.random.default_rng(seed)
-    centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-    while len(centres) < k:
-        pull = weights * distances(centres).min(axis=0) + 1e-12
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-    for _ in range(_MAX_STEPS):
-        members = (
-            (distances(centres).argmin(axis=0) == np.arange(k)[:, None]) * weights.astype(float)
-        )
-        totals = members.sum(axis=1, keepdims=True)
-        moved = np.where(totals > 0, members @ points / np.maximum(totals, 1), centres)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return float(weights @ distances(centres).min(axis=0)), centres
+    def run(seed: int) -> tuple[float, list[tuple[float, float]]]:
+        start = {"initMode": ("k-means||", "random")[seed % 2], "seed": seed}
+        model = KMeans(k=k, weightCol="weight", maxIter=_MAX_STEPS, tol=0.5, **start).fit(even)
+        return model.summary.trainingCost, [tuple(at.tolist()) for at in model.clusterCenters()]
+
+    with ThreadPoolExecutor(_RESTARTS) as pool:
+        return min(pool.map(run, range(_RESTARTS)))
 
 
 def measure_classes(tiles: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:

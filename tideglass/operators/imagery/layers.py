@@ -1,126 +1,49 @@
-"""The patch network's arithmetic on one small batch of patches inside a task.
+"""The patch network applied to one small batch of patches inside a task.
 
-Three convolutions with pooling between them feed two dense layers. Each layer returns its output
-and a function that turns the error of that output into the error of its input.
+Three convolutions with pooling between them feed two dense layers. Weights are indexed by output,
+input and then kernel row and column.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 Network = dict[str, np.ndarray]
-Layer = tuple[np.ndarray, Callable[[np.ndarray, Network], np.ndarray]]
 
+LAYERS = ("conv1", "conv2", "conv3", "dense1", "dense2")
 FEATURE_SIDE = 4
 
-# The shape of each layer's weights, indexed by output, input and then kernel row and column.
-LAYER_SHAPES = {
-    "conv1": (16, 1, 3, 3),
-    "conv2": (32, 16, 3, 3),
-    "conv3": (64, 32, 3, 3),
-    "dense1": (128, 64 * FEATURE_SIDE**2),
-    "dense2": (1, 128),
-}
-
-
-def forward(
-    network: Network, images: np.ndarray, hidden_scale: np.ndarray | float = 1.0
-) -> tuple[np.ndarray, Callable[[np.ndarray], Network]]:
-    """The logits of square images, and a function from the logits' errors to all gradients.
-
-    ``hidden_scale`` multiplies the hidden dense layer, which is how training applies dropout.
-    """
-    tape = []
-
-    def through(layer: Layer) -> np.ndarray:
-        tape.append(layer[1])
-        return layer[0]
 
+def probabilities(network: Network, images: np.ndarray) -> np.ndarray:
+    """The network's output for each of a stack of square images."""
     maps = images[..., None]
     for name, pool in (("conv1", _max_pool), ("conv2", _max_pool), ("conv3", _average_and_flatten)):
-        maps = through(_convolve(network, name, maps))
-        maps = through(pool(through(_scale(maps, maps > 0))))
-    hidden = through(_dense(network, "dense1", maps))
-    logits = through(
-        _dense(network, "dense2", through(_scale(hidden, (hidden > 0) * hidden_scale)))
-    )
-
-    def backward(error: np.ndarray) -> Network:
-        error, gradients = error[:, None], {}
-        for step in reversed(tape):
-            error = step(error, gradients)
-        return gradients
-
-    return logits[:, 0], backward
-
-
-def logistic(logits: np.ndarray) -> np.ndarray:
-    """Logits as probabilities, without overflow."""
+        maps = pool(np.maximum(_convolve(network, name, maps), 0))
+    logits = _dense(network, "dense2", np.maximum(_dense(network, "dense1", maps), 0))[:, 0]
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _scale(inputs: np.ndarray, factors: np.ndarray) -> Layer:
-    return inputs * factors, lambda error, _: error * factors
-
-
-def _dense(network: Network, name: str, inputs: np.ndarray) -> Layer:
-    weight = network[f"{name}.weight"]
+def _dense(network: Network, name: str, inputs: np.ndarray) -> np.ndarray:
+    return inputs @ network[f"{name}.weight"].T + network[f"{name}.bias"]
 
-    def backward(error: np.ndarray, gradients: Network) -> np.ndarray:
-        gradients |= {f"{name}.weight": error.T @ inputs, f"{name}.bias": error.sum(axis=0)}
-        return error @ weight
 
-    return inputs @ weight.T + network[f"{name}.bias"], backward
-
-
-def _windows(maps: np.ndarray) -> np.ndarray:
-    """The zero-padded 3 × 3 surroundings of each pixel of (image, row, column, channel) maps."""
+def _convolve(network: Network, name: str, maps: np.ndarray) -> np.ndarray:
+    """A zero-padded 3 × 3 convolution of (image, row, column, channel) maps."""
     padded = np.pad(maps, ((0, 0), (1, 1), (1, 1), (0, 0)))
-    return np.moveaxis(sliding_window_view(padded, (3, 3), axis=(1, 2)), 3, 5).copy()
-
-
-def _convolve(network: Network, name: str, maps: np.ndarray) -> Layer:
-    kernels, windows = network[f"{name}.weight"].transpose(2, 3, 1, 0), _windows(maps)
-
-    def backward(error: np.ndarray, gradients: Network) -> np.ndarray:
-        pixels = (0, 1, 2)
-        gradients[f"{name}.weight"] = np.moveaxis(
-            np.tensordot(error, windows, (pixels, pixels)), 3, 1
-        )
-        gradients[f"{name}.bias"] = error.sum(axis=pixels)
-        return np.tensordot(_windows(error), kernels[::-1, ::-1].swapaxes(2, 3), 3)
+    windows = np.moveaxis(sliding_window_view(padded, (3, 3), axis=(1, 2)), 3, 5).copy()
+    kernels = network[f"{name}.weight"].transpose(2, 3, 1, 0)
+    return np.tensordot(windows, kernels, 3) + network[f"{name}.bias"]
 
-    return np.tensordot(windows, kernels, 3) + network[f"{name}.bias"], backward
 
-
-def _max_pool(maps: np.ndarray) -> Layer:
+def _max_pool(maps: np.ndarray) -> np.ndarray:
     even = maps.shape[1] // 2 * 2
-    quarters = [np.s_[:, row:even:2, col:even:2] for row in (0, 1) for col in (0, 1)]
-    pooled = np.maximum.reduce([maps[quarter] for quarter in quarters])
-
-    def backward(error: np.ndarray, _: Network) -> np.ndarray:
-        routed = np.zeros_like(maps)
-        for quarter in quarters:
-            routed[quarter] = error * (maps[quarter] == pooled)
-            error = error - routed[quarter]
-        return routed
-
-    return pooled, backward
+    return np.maximum.reduce([maps[:, row:even:2, col:even:2] for row in (0, 1) for col in (0, 1)])
 
 
-def _average_and_flatten(maps: np.ndarray) -> Layer:
+def _average_and_flatten(maps: np.ndarray) -> np.ndarray:
     """Average maps down to the side that the dense layers expect, so that any patch size fits."""
     side = maps.shape[1]
     edges, pixel = np.arange(FEATURE_SIDE + 1)[:, None] * side / FEATURE_SIDE, np.arange(side)
     members = (pixel >= np.floor(edges[:-1])) & (pixel < np.ceil(edges[1:]))
     along = members / members.sum(axis=1, keepdims=True)
     means = np.einsum("ar,bc->rcab", along, along).astype(maps.dtype)
-    features = np.tensordot(maps, means, ((1, 2), (0, 1)))
-
-    def backward(error: np.ndarray, _: Network) -> np.ndarray:
-        return np.moveaxis(
-            np.tensordot(error.reshape(features.shape), means, ((2, 3), (2, 3))), 1, 3
-        )
-
-    return features.reshape(len(maps), -1), backward
+    return np.tensordot(maps, means, ((1, 2), (0, 1))).reshape(len(maps), -1)

@@ -4,22 +4,15 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.times import instant
-from tideglass.operators.core.arrow import list_column, unpack_lists
+from tideglass.operators.core.arrow import unpack_lists
 from tideglass.operators.imagery.change import PATCH, SCORE_DECIMALS
-from tideglass.operators.imagery.layers import (
-    FEATURE_SIDE,
-    LAYER_SHAPES,
-    Network,
-    forward,
-    logistic,
-)
-from tideglass.sources.schemas import MODEL_WEIGHTS, ddl
+from tideglass.operators.imagery.layers import FEATURE_SIDE, LAYERS, Network, probabilities
 
-TENSORS = tuple(f"{layer}.{part}" for layer in LAYER_SHAPES for part in ("weight", "bias"))
+TENSORS = tuple(f"{layer}.{part}" for layer in LAYERS for part in ("weight", "bias"))
 
 _PIXELS_PER_STEP = 1 << 13
 
@@ -36,13 +29,6 @@ def load_network(model_weights: DataFrame) -> Network:
     }
 
 
-def network_table(spark: SparkSession, network: Network) -> DataFrame:
-    """A network in the form of ``model_weights``."""
-    tensors = list(network.values())
-    columns = [list(network), [tensor.shape for tensor in tensors], list_column(tensors)]
-    return spark.createDataFrame(pa.table(columns, list(MODEL_WEIGHTS)), ddl(MODEL_WEIGHTS))
-
-
 def square_patches(deltas: pa.ListArray, patch_size: int) -> np.ndarray:
     """Patches as square images. A border patch's deltas are repeated until they fill the square."""
     items, offsets = unpack_lists(deltas)
@@ -59,11 +45,11 @@ def with_network_score(patches: DataFrame, network: Network, patch_size: int) ->
 
     @F.arrow_udf("double")
     def score(deltas: pa.Array) -> pa.Array:
-        logits = np.empty(len(deltas))
+        scores = np.empty(len(deltas))
         for first in range(0, len(deltas), per_step):
             step = slice(first, first + per_step)
-            logits[step], _ = forward(shared.value, square_patches(deltas[step], patch_size))
-        return pa.array(logistic(logits))
+            scores[step] = probabilities(shared.value, square_patches(deltas[step], patch_size))
+        return pa.array(scores)
 
     return patches.withColumn("cnn_score", score("deltas"))
 

@@ -26,23 +26,24 @@ Part = tuple[int, int, np.ndarray]
 
 _PIXELS_PER_STEP = 1024
 _SIZES = ("height", "preview_height", "width", "preview_width")
-_KEY = "aoi_id bigint, scene_date string, band string"
-_PARTS = f"""
-    {_KEY}, height int, preview_height int, width int, preview_width int,
-    top bigint, left bigint, across bigint, sums array<double>
+_PARTS = """
+    height int, preview_height int, width int, preview_width int,
+    part_top bigint, part_left bigint, across bigint, sums array<double>
 """
-_PREVIEWS = f"""
-    {_KEY}, preview_height int, preview_width int,
+_PREVIEWS = """
+    preview_height int, preview_width int,
     lo double, hi double, mean_level double, levels array<smallint>
 """
 
 
-def grey_previews(tiles: DataFrame, longest_side: int) -> DataFrame:
+def grey_previews(tiles: DataFrame, longest_side: int, keys: Sequence[str] = RASTER) -> DataFrame:
     """Every raster shrunk by a triangle filter and contrast-stretched, as ``levels`` row by row.
 
     The filter is linear, so tasks add up what their own blocks contribute and shuffle only those
-    sums, which are never larger than the preview.
+    sums, which are never larger than the preview. ``keys`` tell the images apart, whose blocks may
+    be of any size.
     """
+    key = tiles.select(*keys).schema.toNullable().toDDL()
     longest = F.greatest("height", "width", F.lit(longest_side))
 
     def shrunk(side: str) -> Column:
@@ -52,11 +53,11 @@ def grey_previews(tiles: DataFrame, longest_side: int) -> DataFrame:
 
     return (
         tiles.withColumns({"preview_height": shrunk("height"), "preview_width": shrunk("width")})
-        .select(*RASTER, *_SIZES, "row_off", "col_off", "block_width", "pixels")
-        .mapInArrow(_filter_blocks, _PARTS)
-        .repartition(*RASTER)
-        .sortWithinPartitions(*RASTER)
-        .mapInArrow(_finish_previews, _PREVIEWS)
+        .select(*keys, *_SIZES, "row_off", "col_off", "block_width", "pixels")
+        .mapInArrow(lambda batches: _filter_blocks(batches, keys), f"{key}, {_PARTS}")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .mapInArrow(lambda batches: _finish_previews(batches, keys), f"{key}, {_PREVIEWS}")
     )
 
 
@@ -83,42 +84,50 @@ def _add(parts: Sequence[Part]) -> Part:
     return top, left, total
 
 
-def _filter_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _filter_blocks(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Per batch and raster, the weighted sums that its blocks add to the preview."""
     weights = lru_cache(maxsize=4096)(_weights)
     for batch in batches:
         pixels, offsets = unpack_lists(batch.column("pixels"))
-        keys = zip(*(batch.column(name).to_pylist() for name in RASTER))
+        images = zip(*(batch.column(name).to_pylist() for name in keys))
         shapes = np.column_stack(
             values(batch, *_SIZES, "row_off", "col_off", "block_width")
         ).tolist()
         first_block, parts = {}, defaultdict(list)
-        for index, (key, shape) in enumerate(zip(keys, shapes)):
+        for index, (key, shape) in enumerate(zip(images, shapes)):
             height, preview_height, width, preview_width, row_off, col_off, block_width = shape
             block = pixels[offsets[index] : offsets[index + 1]].reshape(-1, block_width)
             top, down = weights(height, preview_height, row_off, len(block))
             left, across = weights(width, preview_width, col_off, block_width)
             parts[first_block.setdefault(key, index)].append((top, left, down @ block @ across.T))
         tops, lefts, sums = zip(*map(_add, parts.values()))
-        rasters = batch.select([*RASTER, *_SIZES]).take(list(parts))
+        rasters = batch.select([*keys, *_SIZES]).take(list(parts))
         widths = [part.shape[1] for part in sums]
-        yield with_columns(rasters, top=tops, left=lefts, across=widths, sums=list_column(sums))
+        yield with_columns(
+            rasters, part_top=tops, part_left=lefts, across=widths, sums=list_column(sums)
+        )
 
 
-def _finish_previews(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finish_previews(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Add each raster's parts, divide by the weights and stretch the contrast."""
-    for batch in whole_groups(batches, RASTER):
+    for batch in whole_groups(batches, keys):
         sums, offsets = unpack_lists(batch.column("sums"))
-        placed = zip(*values(batch, "top", "left", "across"), np.split(sums, offsets[1:-1]))
+        placed = zip(
+            *values(batch, "part_top", "part_left", "across"), np.split(sums, offsets[1:-1])
+        )
         parts = [(top, left, part.reshape(-1, across)) for top, left, across, part in placed]
-        firsts = np.flatnonzero(group_starts(batch, RASTER))
+        firsts = np.flatnonzero(group_starts(batch, keys))
         sizes = np.column_stack(values(batch, *_SIZES))[firsts].tolist()
         previews = [
             _stretch(_add(parts[first:end])[2] / np.outer(_total(*size[:2]), _total(*size[2:])))
             for first, end, size in zip(firsts, [*firsts[1:], len(parts)], sizes)
         ]
         lows, highs, levels = zip(*previews)
-        rasters = batch.select([*RASTER, "preview_height", "preview_width"]).take(firsts)
+        rasters = batch.select([*keys, "preview_height", "preview_width"]).take(firsts)
         means = [image.mean() for image in levels]
         yield with_columns(rasters, lo=lows, hi=highs, mean_level=means, levels=list_column(levels))
 

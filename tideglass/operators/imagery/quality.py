@@ -18,9 +18,11 @@ from tideglass.functions.pixels import (
 from tideglass.operators.core.joins import lookup_join, pruning_join
 from tideglass.operators.core.ranking import last_per_key
 from tideglass.operators.core.staging import materialize
+from tideglass.operators.imagery.previews import grey_previews
 from tideglass.operators.imagery.scenes import RASTER, SCENE, rasters
 
 HIGH_NODATA = 0.25
+CROP_SIDE = 320
 
 # The least share of bright pixels, a sign of cloud or haze, of each class.
 _BRIGHTNESS_FLOORS = {"high": 0.35, "moderate": 0.15}
@@ -50,8 +52,8 @@ def event_windows(events: DataFrame, tiles: DataFrame) -> DataFrame:
     )
 
 
-def _window_pixels(windows: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The ``crop_row``, ``crop_col`` and ``value`` of each pixel of each distinct window.
+def _window_blocks(windows: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each distinct window as an image of its own, made of the parts of the blocks under it.
 
     Events that were loaded twice, or moved to the same corner, share the work.
     """
@@ -64,43 +66,57 @@ def _window_pixels(windows: DataFrame, tiles: DataFrame) -> DataFrame:
         .withColumn("col_off", F.explode(steps(floor_to(left, BLOCK), right, BLOCK)))
     )
 
-    def overlap(first: Column, last: Column, offset: Column) -> Column:
-        return F.explode(F.sequence(F.greatest(first, offset), F.least(last, offset + (BLOCK - 1))))
+    first_row, first_col = F.greatest(top, row_off), F.greatest(left, col_off)
+    rows = F.sequence(first_row, F.least(bottom, row_off + (BLOCK - 1)))
+    length = F.least(right, col_off + (BLOCK - 1)) - first_col + 1
 
-    block, row, col = [*RASTER, "row_off", "col_off"], F.col("row"), F.col("col")
-    return (
-        pruning_join(tiles.select(*block, "block_width", "pixels"), wanted, block, "scene_date")
-        .withColumn("row", overlap(top, bottom, row_off))
-        .withColumn("col", overlap(left, right, col_off))
-        .select(
-            *_WINDOW,
-            (row - top).alias("crop_row"),
-            (col - left).alias("crop_col"),
-            F.get("pixels", (row - row_off) * F.col("block_width") + col - col_off).alias("value"),
+    def line(row: Column) -> Column:
+        return F.slice(
+            "pixels", (row - row_off) * F.col("block_width") + first_col - col_off + 1, length
         )
+
+    block = [*RASTER, "row_off", "col_off"]
+    blocks = pruning_join(
+        tiles.select(*block, "block_width", "pixels"), wanted, block, "scene_date"
+    )
+    return blocks.withColumn("pixels", F.flatten(F.transform(rows, line))).select(
+        *_WINDOW,
+        F.col("window_h").alias("height"),
+        F.col("window_w").alias("width"),
+        (first_row - top).alias("row_off"),
+        (first_col - left).alias("col_off"),
+        length.alias("block_width"),
+        "pixels",
     )
 
 
-def _histograms(pixels: DataFrame) -> DataFrame:
+def _histograms(blocks: DataFrame) -> DataFrame:
     """Each window's ``histogram``, of at most 65,536 entries, and the limits of its stretch."""
-    counts = pixels.groupBy(*_WINDOW, "value").count()
+    counts = blocks.withColumn("value", F.explode("pixels")).groupBy(*_WINDOW, "value").count()
     return counts.groupBy(*_WINDOW).agg(
         *stretch_limits("value", F.col("count") * CHANNELS),
         F.collect_list(F.struct("value", "count")).alias("histogram"),
     )
 
 
-def patch_crops(events: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Each event's patch before and after as a stretched grey image, in rows of ``levels``."""
+def crop_images(events: DataFrame, tiles: DataFrame, longest_side: int = CROP_SIDE) -> DataFrame:
+    """Per event and side, its patch as a stretched grey image, shrunk if it is too large."""
     windows = materialize(event_windows(events, tiles))
-    pixels = _window_pixels(windows, tiles)
-    line = F.sort_array(F.collect_list(F.struct("crop_col", display_level("value").alias("level"))))
-    lines = (
-        lookup_join(pixels, _histograms(pixels).drop("histogram"), _WINDOW)
-        .groupBy(*_WINDOW, "crop_row")
-        .agg(line.level.alias("levels"))
+    images = grey_previews(_window_blocks(windows, tiles), longest_side, _WINDOW)
+    sizes = F.col("preview_height").alias("crop_h"), F.col("preview_width").alias("crop_w")
+    return lookup_join(windows, images, _WINDOW).select(
+        "id", "side", *sizes, "mean_level", "levels"
+    )
+
+
+def patch_crops(events: DataFrame, tiles: DataFrame, longest_side: int = CROP_SIDE) -> DataFrame:
+    """The :func:`crop_images` with one row of ``levels`` for each ``crop_row``."""
+    line = F.slice("levels", F.col("crop_row") * F.col("crop_w") + 1, "crop_w")
+    return (
+        crop_images(events, tiles, longest_side)
+        .withColumn("crop_row", F.explode(steps(0, F.col("crop_h") - 1)))
+        .select("id", "side", "crop_row", line.cast("array<int>").alias("levels"))
     )
-    return lookup_join(windows, lines, _WINDOW).select("id", "side", "crop_row", "levels")
 
 
 def patch_quality(events: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -115,7 +131,7 @@ def patch_quality(events: DataFrame, tiles: DataFrame) -> DataFrame:
         return pixels(matching) / pixels(F.col("histogram"))
 
     # A pixel without data is always at level 0, so the dark share includes the empty one.
-    shares = _histograms(_window_pixels(windows, tiles)).select(
+    shares = _histograms(_window_blocks(windows, tiles)).select(
         *_WINDOW,
         share(lambda level: level <= DARK_LEVEL).alias("nodata_fraction"),
         share(lambda level: level >= BRIGHT_LEVEL).alias("bright_fraction"),

@@ -13,9 +13,10 @@ PAIR = ("aoi_id", "date_old", "date_new")
 COMPARABLE = ("ready", "needs_alignment")
 
 
-def rasters(tiles: DataFrame) -> DataFrame:
-    """One row per raster with its grid, taken from its first block."""
-    return tiles.where((F.col("row_off") == 0) & (F.col("col_off") == 0)).select(*RASTER, *GRID)
+def rasters(tiles: DataFrame, *more: str) -> DataFrame:
+    """One row per raster with its grid and ``more`` columns, taken from its first block."""
+    first_blocks = tiles.where((F.col("row_off") == 0) & (F.col("col_off") == 0))
+    return first_blocks.select(*RASTER, *GRID, *more)
 
 
 def scenes(tiles: DataFrame) -> DataFrame:

@@ -47,17 +47,24 @@ def ndvi_blocks(tiles: DataFrame) -> DataFrame:
 
 
 def ndvi_series(tiles: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per complete scene, the NDVI of the pixels with data strictly inside the area's polygon."""
+    """Per complete scene, the NDVI of the pixels with data strictly inside the area's polygon.
+
+    Only a count and a sum per bin are stored. A second pass fetches the values of the median's bin.
+    """
     outlines = areas.select("aoi_id", ring_edges("geom").alias("edges"))
     north, south = (F.col("y0") - (F.col("row_off") + rows) * F.col("dy") for rows in (0, BLOCK))
-    binned = materialize(
+    binned = (
         lookup_join(scene_blocks(tiles), outlines, ["aoi_id"])
         .withColumn("edges", edges_between("edges", south, north))
         .mapInArrow(_bin_inside, _BINNED)
     )
-    count = F.sum(F.size("values"))
-    means = binned.groupBy(*SCENE).agg(
-        count.alias("count"), (F.sum("total") / count).alias("mean_ndvi")
+    bins = materialize(
+        binned.groupBy(*SCENE, "bin").agg(
+            F.sum(F.size("values")).alias("count"), F.sum("total").alias("total")
+        )
+    )
+    means = bins.groupBy(*SCENE).agg(
+        F.sum("count").alias("count"), (F.sum("total") / F.sum("count")).alias("mean_ndvi")
     )
     before = F.lag("mean_ndvi").over(Window.partitionBy("aoi_id").orderBy("scene_date"))
     return (
@@ -65,7 +72,7 @@ def ndvi_series(tiles: DataFrame, areas: DataFrame) -> DataFrame:
         .where(F.isnotnull("grid"))
         .join(areas, "aoi_id", "left_semi")
         .join(means, list(SCENE), "left")
-        .join(exact_percentiles(binned, SCENE, {"median_ndvi": 0.5}), list(SCENE), "left")
+        .join(exact_percentiles(binned, SCENE, {"median_ndvi": 0.5}, bins), list(SCENE), "left")
         .select(
             *SCENE,
             F.zeroifnull("count").alias("pixel_count"),

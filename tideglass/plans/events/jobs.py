@@ -1,7 +1,7 @@
 """Jobs that bring event files into a warehouse table.
 
 They read the files under ``event_dir`` or, without one, those listed in ``imagery_files``. A table
-that doesn't exist yet is started from ``anomaly_events``. What a run set aside is kept as
+that doesn't exist yet is started from ``anomaly_events``. What a load set aside is kept as
 ``rejects`` in the table version that it published.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tideglass.functions.times import as_utc
 from tideglass.operators.core.joins import lookup_join
-from tideglass.operators.core.merging import as_kept, merge_newer
+from tideglass.operators.core.merging import as_kept, is_touched, merge_newer
 from tideglass.operators.core.ranking import last_per_key
 from tideglass.operators.core.rejects import accepted, reject, rejected
 from tideglass.operators.core.staging import materialize
@@ -22,7 +22,7 @@ from tideglass.operators.events.loading import EVENT_COLUMNS, FILE_ORDER, PATCH_
 from tideglass.session import output_folder
 from tideglass.settings import DEFAULT_AS_OF
 from tideglass.sources.event_files import list_imagery_folder
-from tideglass.sources.folders import ROWS, Versions, store, store_with_totals
+from tideglass.sources.folders import ROWS, Versions, report, store, store_with_totals
 from tideglass.sources.tables import read_table
 from tideglass.sources.warehouse import EventWarehouse
 
@@ -72,12 +72,16 @@ def anomaly_event_daily_append(
     data_dir: str,
     table_dir: str | None = None,
     event_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Append every event of every file, known or not, once per day of ``as_of``.
 
-    Returns that day's rows with the number of ``copies`` of their patch now in the table.
+    Returns that day's rows with the number of ``copies`` of their patch now in the table. A lasting
+    table needs ``as_of``, which alone tells the next day's run from a retry.
     """
+    if table_dir and not as_of:
+        raise ValueError("Give as_of, the time of this run, to append to a lasting table")
+    as_of = as_of or DEFAULT_AS_OF
     warehouse = _warehouse(spark, data_dir, table_dir)
     label = f"-daily-{as_utc(as_of):%Y%m%d}"
     if warehouse.published(label):
@@ -96,7 +100,11 @@ def anomaly_event_daily_append(
 def rescored_event_merge(
     spark: SparkSession, data_dir: str, table_dir: str | None = None, event_dir: str | None = None
 ) -> DataFrame:
-    """Merge event files into a table with one row per patch, which holds its newest scores."""
+    """Merge event files into a table with one row per patch, which holds its newest scores.
+
+    A merge that brings nothing new leaves the table as it is. Rejects are listed in its
+    ``_rejects``.
+    """
 
     def newest(rows: DataFrame, *tie_break: str) -> DataFrame:
         order = ["detected_at", *tie_break]
@@ -107,10 +115,7 @@ def rescored_event_merge(
     parsed = _parsed_files(spark, data_dir, event_dir)
     table = Versions(spark, output_folder(spark, table_dir, "patch_scores"))
     stored = table.latest_or_start(as_kept(newest(initial, "id")))
-    with table.publishing() as version:
-        store(
-            rejected(parsed).unionByName(rejected(initial), allowMissingColumns=True),
-            f"{version}/rejects",
-        )
-        merged = merge_newer(stored, newest(parsed, *FILE_ORDER), PATCH_KEY, "detected_at")
-        return store(merged, f"{version}/{ROWS}")
+    set_aside = rejected(parsed).unionByName(rejected(initial), allowMissingColumns=True)
+    report(set_aside, f"{table.path}/_rejects", "Rejected files and rows")
+    merged = merge_newer(stored, newest(parsed, *FILE_ORDER), PATCH_KEY, "detected_at")
+    return table.replace_if_any(merged, is_touched())

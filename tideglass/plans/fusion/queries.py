@@ -10,7 +10,7 @@ from tideglass.operators.imagery.scenes import rasters
 from tideglass.operators.tracks import fleet
 from tideglass.operators.tracks.positions import as_assets, latest_vessels
 from tideglass.settings import EventFilter, View
-from tideglass.sources.tables import read_table, read_tables
+from tideglass.sources.tables import read_table, read_tables, read_tiles
 
 
 def _placed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +131,11 @@ def vessel_map_layer(
     )
 
 
-def anomaly_map_layer(spark: SparkSession, data_dir: str, radius_km: float = 20.0) -> DataFrame:
+def anomaly_map_layer(
+    spark: SparkSession, data_dir: str, radius_km: float = 20.0, archive_dir: str | None = None
+) -> DataFrame:
     """Every event with its stable id, display dates, search ring and, if known, true centre."""
-    grids = rasters(read_table(spark, data_dir, "band_tiles"))
+    grids = rasters(read_tiles(spark, data_dir, archive_dir))
     return placement.event_markers(_placed(spark, data_dir), grids, radius_km)
 
 

@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideglass.operators.core.joins import sized_join
-from tideglass.operators.core.staging import materialize_with_size
-from tideglass.operators.imagery import alignment, change, scenes
+from tideglass.operators.core.joins import lookup_join
+from tideglass.operators.core.ranking import last_per_key
+from tideglass.operators.core.staging import materialize
+from tideglass.operators.imagery import change, scenes
 from tideglass.session import output_folder
 from tideglass.settings import ChangeRule
 from tideglass.sources.folders import ROWS, Versions, store
@@ -17,6 +18,7 @@ from tideglass.sources.tables import read_tiles
 log = logging.getLogger(__name__)
 
 _PAIRS = "aoi_id bigint, date_old string, date_new string"
+_LISTED = f"{_PAIRS}, basis bigint, wave string"
 _PATCHES = f"{_PAIRS}, row_px int, col_px int, mean_delta double, max_delta double, wave string"
 
 
@@ -32,36 +34,54 @@ def change_detection_backfill(
     """Flag the changed patches of every pair of successive scenes, stored by date pair.
 
     Dates are worked through in waves, each of which is published with the list of its pairs. A
-    run that was stopped, or one after new scenes have arrived, takes up only the pairs not listed.
+    later run takes up only the pairs that aren't listed, or were last compared under another rule
+    or before one of their rasters was processed anew.
     """
     rule = ChangeRule(patch_size, threshold)
     folder = output_folder(spark, output_dir, "backfill")
     waves = Versions(spark, f"{folder}/_waves")
     waves.create()
     tiles = read_tiles(spark, data_dir, archive_dir)
-    pairs, size = materialize_with_size(scenes.successive_pairs(tiles))
-    pending = pairs.join(waves.read_all(ROWS, _PAIRS), list(scenes.PAIR), "left_anti")
+    pairs = materialize(_with_basis(scenes.successive_pairs(tiles), tiles, rule))
+    same_work = [*scenes.PAIR, "basis"]
 
+    def last_compared() -> DataFrame:
+        return last_per_key(waves.read_all(ROWS, _LISTED), scenes.PAIR, ["wave"])
+
+    pending = pairs.join(last_compared(), same_work, "left_anti")
     for dates in _waves_of_dates(pending, pixels_per_wave):
         due = pending.where(F.col("date_new").isin(dates))
         with waves.publishing() as version:
+            wave = F.lit(waves.name_of(version)).alias("wave")
             (
-                change.changed_patches(alignment.compare_scenes(tiles, due), rule)
-                .withColumn("wave", F.lit(waves.name_of(version)))
+                change.changed_patches(tiles, due, rule)
+                .select("*", wave)
                 .hint("rebalance", "date_old", "date_new")
                 .write.partitionBy("date_old", "date_new")
                 .parquet(folder, mode="append")
             )
-            store(due.select(*scenes.PAIR), f"{version}/{ROWS}")
+            store(due.select(*same_work, wave), f"{version}/{ROWS}")
         log.info("Compared the scenes of %s to %s with those before them", dates[0], dates[-1])
 
-    # Left out are the rows of a stopped wave, and pairs that a scene has since come between.
-    finished = F.col("wave").isin([waves.name_of(version) for version in waves.published()])
-    patches = spark.read.schema(_PATCHES).parquet(folder).where(finished)
-    current = sized_join(patches, pairs, size, scenes.PAIR, "left_semi")
+    # Left out are stopped and superseded waves, and pairs that a scene has come between.
+    valid = last_compared().join(pairs, same_work, "left_semi").select(*scenes.PAIR, "wave")
+    current = lookup_join(
+        spark.read.schema(_PATCHES).parquet(folder), valid, valid.columns, "left_semi"
+    )
     return current.select(*change.PATCH, "mean_delta", "max_delta")
 
 
+def _with_basis(pairs: DataFrame, tiles: DataFrame, rule: ChangeRule) -> DataFrame:
+    """Add a hash of what a comparison rests on: the rule, the grids and the processing times."""
+    versions = scenes.rasters(tiles, "processed_at").groupBy(*scenes.SCENE)
+    versions = versions.agg(F.bit_xor(F.xxhash64("band", "processed_at")))
+    for side in ("old", "new"):
+        keys = ["aoi_id", f"date_{side}"]
+        pairs = pairs.join(versions.toDF(*keys, f"version_{side}"), keys)
+    basis = F.xxhash64(F.lit(rule.label), "old", "new", "version_old", "version_new")
+    return pairs.select(*scenes.PAIR, "old", "new", basis.alias("basis"))
+
+
 def _waves_of_dates(pairs: DataFrame, pixels_per_wave: int) -> Iterator[list[str]]:
     """The pairs' newer dates in order, cut whenever they amount to enough pixels for a wave."""
     pixels = F.sum(F.col("old.height").cast("bigint") * F.col("old.width"))

@@ -1,9 +1,13 @@
 """Jobs that turn the archive into images for people and for map tools."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tideglass.operators.imagery import contrast, previews
+from tideglass.operators.core.staging import materialize
+from tideglass.operators.imagery import composites, contrast, mosaics, previews
 from tideglass.session import output_folder
+from tideglass.settings import DEFAULT_AS_OF
 from tideglass.sources.folders import Versions
 from tideglass.sources.geotiff import export_geotiffs
 from tideglass.sources.tables import read_table, read_tiles
@@ -35,6 +39,32 @@ def false_colour_composites(
     return contrast.summarize_false_colour(stored)
 
 
+def three_band_composites(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each download's bands as a colour image in blocks, and summarize each."""
+    blocks = composites.composite_blocks(read_table(spark, data_dir, "download_blocks"))
+    stored = Versions(spark, output_folder(spark, output_dir, "composites")).replace(blocks)
+    return composites.summarize_composites(stored)
+
+
+def cloud_free_mosaics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Write each area's scenes as one image without clouds and gaps, and return its blocks."""
+    blocks = materialize(mosaics.mosaic_blocks(read_tiles(spark, data_dir, archive_dir)))
+    Versions(spark, output_folder(spark, output_dir, "mosaics")).replace(
+        mosaics.as_tiles(blocks, as_of)
+    )
+    return blocks.select(
+        "aoi_id", "row_off", "col_off", "block_width", "grid_date", "red", "nir", "clear_counts"
+    )
+
+
 def geotiff_export(
     spark: SparkSession,
     data_dir: str,

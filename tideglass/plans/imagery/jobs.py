@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.staging import materialize
-from tideglass.operators.imagery import alignment, catalog, change, network, reprojection, scenes
+from tideglass.operators.imagery import catalog, change, network, reprojection, scenes
 from tideglass.session import output_folder
 from tideglass.settings import DEFAULT_AS_OF, ChangeRule
 from tideglass.sources.archive import TileArchive, inventory
@@ -19,13 +19,6 @@ from tideglass.sources.folders import Versions, report
 from tideglass.sources.tables import read_table, read_tables, read_tiles
 
 
-def scoring_network(spark: SparkSession, network_dir: str | None, data_dir: str) -> network.Network:
-    """The network last saved in ``network_dir`` or, without one, that in ``model_weights``."""
-    if network_dir:
-        return network.load_network(Versions(spark, network_dir).read_latest())
-    return network.load_network(read_table(spark, data_dir, "model_weights"))
-
-
 def scene_search(
     spark: SparkSession,
     data_dir: str,
@@ -119,7 +112,7 @@ def ndvi_change_detection(
     report(
         scenes.skipped(pairs), output_folder(spark, report_dir, "skipped_areas"), "Skipped areas"
     )
-    return change.changed_patches(alignment.compare_scenes(tiles, scenes.comparable(pairs)), rule)
+    return change.changed_patches(tiles, scenes.comparable(pairs), rule)
 
 
 def anomaly_scoring(
@@ -129,12 +122,12 @@ def anomaly_scoring(
     as_of: datetime = DEFAULT_AS_OF,
     rule: ChangeRule = ChangeRule(),
     archive_dir: str | None = None,
-    network_dir: str | None = None,
 ) -> DataFrame:
     """Score each changed patch with the stored network and write each area's ranked event file."""
-    weights = scoring_network(spark, network_dir, data_dir)
-    blocks = alignment.latest_deltas(read_tiles(spark, data_dir, archive_dir), rule.date_pair)
-    flagged = change.patch_deltas(blocks, rule.patch_size).where(change.is_changed(rule))
+    weights = network.load_network(read_table(spark, data_dir, "model_weights"))
+    tiles = read_tiles(spark, data_dir, archive_dir)
+    pairs = materialize(scenes.comparable(scenes.latest_pairs(tiles, rule.date_pair)))
+    flagged = change.changed_patch_deltas(tiles, pairs, rule)
     events = materialize(network.score_events(flagged, weights, rule.patch_size, as_of))
-    write_event_files(events, output_folder(spark, event_dir, "event_files"))
+    write_event_files(events, pairs, output_folder(spark, event_dir, "event_files"))
     return events

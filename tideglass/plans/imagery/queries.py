@@ -1,4 +1,7 @@
-"""Queries on the downloads and the tile archive."""
+"""Queries on the downloads and the rasters.
+
+Rasters come from the tile archive at ``archive_dir`` or, without one, from ``band_tiles``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +20,7 @@ from tideglass.operators.imagery import (
     vegetation,
 )
 from tideglass.settings import ChangeRule
-from tideglass.sources.tables import read_table, read_tables
-
-
-def _tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "band_tiles")
+from tideglass.sources.tables import read_table, read_tables, read_tiles
 
 
 def download_band_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,83 +43,119 @@ def before_after_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scene_date_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scene_date_pairs(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """Each area's archived dates, and whether its two latest scenes can be compared."""
-    tiles, areas = read_tables(spark, data_dir, "band_tiles", "aoi")
+    tiles, areas = read_tiles(spark, data_dir, archive_dir), read_table(spark, data_dir, "aoi")
     return scenes.pairs_for_areas(scenes.latest_pairs(tiles), areas)
 
 
-def ndvi_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndvi_rasters(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """The vegetation index raster of every complete scene."""
-    return vegetation.ndvi_blocks(_tiles(spark, data_dir))
+    return vegetation.ndvi_blocks(read_tiles(spark, data_dir, archive_dir))
 
 
-def aoi_ndvi_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def aoi_ndvi_series(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """The vegetation index inside each area's polygon, from scene to scene."""
-    return vegetation.ndvi_series(*read_tables(spark, data_dir, "band_tiles", "aoi"))
+    tiles = read_tiles(spark, data_dir, archive_dir)
+    return vegetation.ndvi_series(tiles, read_table(spark, data_dir, "aoi"))
 
 
 def ndvi_grid_alignment(
-    spark: SparkSession, data_dir: str, date_pair: tuple[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    date_pair: tuple[str, str] | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """The newer vegetation index resampled onto the older grid, where the sizes differ."""
-    tiles = _tiles(spark, data_dir)
+    tiles = read_tiles(spark, data_dir, archive_dir)
     return alignment.aligned_ndvi(tiles, scenes.comparable(scenes.latest_pairs(tiles, date_pair)))
 
 
 def cloud_screened_change(
-    spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()
+    spark: SparkSession,
+    data_dir: str,
+    rule: ChangeRule = ChangeRule(),
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Whether each changed patch is real change, or flagged only for cloud or missing data."""
-    tiles = _tiles(spark, data_dir)
+    tiles = read_tiles(spark, data_dir, archive_dir)
     equal = scenes.latest_pairs(tiles, rule.date_pair).where(F.col("status") == "ready")
     blocks = alignment.compare_scenes(tiles, scenes.comparable(equal), ["deltas", "clear"])
     return change.screen_for_cloud(blocks, rule)
 
 
 def change_regions(
-    spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()
+    spark: SparkSession,
+    data_dir: str,
+    rule: ChangeRule = ChangeRule(),
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Connected regions of changed pixels, across patch and block borders."""
-    blocks = alignment.latest_deltas(_tiles(spark, data_dir), rule.date_pair)
+    blocks = alignment.latest_deltas(read_tiles(spark, data_dir, archive_dir), rule.date_pair)
     return regions.changed_regions(blocks, rule.threshold)
 
 
 def patch_training_set(
-    spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()
+    spark: SparkSession,
+    data_dir: str,
+    rule: ChangeRule = ChangeRule(),
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """The labelled change patches that a classifier trains on, with their class sizes."""
     return change.training_set(
-        alignment.latest_deltas(_tiles(spark, data_dir), rule.date_pair), rule
+        alignment.latest_deltas(read_tiles(spark, data_dir, archive_dir), rule.date_pair), rule
     )
 
 
 def patch_network_scores(
-    spark: SparkSession, data_dir: str, rule: ChangeRule = ChangeRule()
+    spark: SparkSession,
+    data_dir: str,
+    rule: ChangeRule = ChangeRule(),
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """The stored network's score for every patch, flagged or not."""
-    tiles, weights = read_tables(spark, data_dir, "band_tiles", "model_weights")
+    tiles = read_tiles(spark, data_dir, archive_dir)
+    weights = read_table(spark, data_dir, "model_weights")
     patches = change.patch_deltas(alignment.latest_deltas(tiles, rule.date_pair), rule.patch_size)
     scored = network.with_network_score(patches, network.load_network(weights), rule.patch_size)
     return scored.select(*change.PATCH, "mean_delta", "cnn_score")
 
 
-def patch_quality_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def patch_quality_diagnostics(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """Each event's patch, before and after, checked for no data, cloud and the raster's edge."""
-    return quality.patch_quality(*read_tables(spark, data_dir, "anomaly_events", "band_tiles"))
+    events = read_table(spark, data_dir, "anomaly_events")
+    return quality.patch_quality(events, read_tiles(spark, data_dir, archive_dir))
 
 
-def event_patch_crops(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_patch_crops(
+    spark: SparkSession,
+    data_dir: str,
+    longest_side: int = quality.CROP_SIDE,
+    archive_dir: str | None = None,
+) -> DataFrame:
     """Each event's patch, before and after, as contrast-stretched rows of grey levels."""
-    return quality.patch_crops(*read_tables(spark, data_dir, "anomaly_events", "band_tiles"))
+    events = read_table(spark, data_dir, "anomaly_events")
+    return quality.patch_crops(events, read_tiles(spark, data_dir, archive_dir), longest_side)
 
 
-def approx_stretch_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_stretch_limits(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """One contrast stretch per area and band over all dates."""
-    return contrast.shared_stretch_limits(_tiles(spark, data_dir))
+    return contrast.shared_stretch_limits(read_tiles(spark, data_dir, archive_dir))
 
 
-def land_cover_clusters(spark: SparkSession, data_dir: str, classes: int = 4) -> DataFrame:
+def land_cover_clusters(
+    spark: SparkSession, data_dir: str, classes: int = 4, archive_dir: str | None = None
+) -> DataFrame:
     """Surface classes learned from all pixels, and their extent in every scene."""
-    tiles = _tiles(spark, data_dir)
+    tiles = read_tiles(spark, data_dir, archive_dir)
     return land_cover.measure_classes(tiles, land_cover.learn_centres(tiles, classes))

@@ -1,4 +1,4 @@
-"""Jobs that train the patch models. A saved model takes the place of the one saved before."""
+"""Training the patch classifier. A saved model takes the place of the one saved before."""
 
 import logging
 
@@ -6,8 +6,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideglass.operators.imagery import alignment, change, classifier, network
-from tideglass.operators.imagery.training import Schedule, train_network
+from tideglass.operators.imagery import alignment, change, classifier
 from tideglass.session import output_folder
 from tideglass.settings import ChangeRule
 from tideglass.sources.folders import Versions
@@ -16,16 +15,6 @@ from tideglass.sources.tables import read_tiles
 log = logging.getLogger(__name__)
 
 
-def _stored_with_count(examples: DataFrame) -> tuple[DataFrame, int]:
-    examples, counts = change.store_labelled(examples)
-    log.info("Training on %(positive)d positive and %(negative)d negative patches", counts)
-    return examples, sum(counts.values())
-
-
-def _log_losses(losses: list[float]) -> None:
-    log.info("Training loss: %s", ", ".join(f"{loss:.4f}" for loss in losses))
-
-
 def patch_classifier_training(
     spark: SparkSession,
     data_dir: str,
@@ -35,39 +24,15 @@ def patch_classifier_training(
 ) -> DataFrame:
     """Train and save a quick classifier on patch statistics, then score every patch with it."""
     blocks = alignment.latest_deltas(read_tiles(spark, data_dir, archive_dir), rule.date_pair)
-    examples, count = _stored_with_count(classifier.labelled_examples(blocks, rule))
-    if not count:
+    examples, counts = change.store_labelled(classifier.labelled_examples(blocks, rule))
+    log.info("Training on %(positive)d positive and %(negative)d negative patches", counts)
+    if not any(counts.values()):
         return examples.select(*change.PATCH, "label", F.lit(0.0).alias("score"))
 
     model = classifier.train(examples)
-    _log_losses(model.summary.objectiveHistory)
+    losses = model.summary.objectiveHistory
+    log.info("Training loss: %s", ", ".join(f"{loss:.4f}" for loss in losses))
     models = Versions(spark, output_folder(spark, model_dir, "patch_classifier"))
     with models.publishing() as version:
         model.save(f"{version}/model")
     return classifier.classify(examples, LogisticRegressionModel.load(f"{models.latest()}/model"))
-
-
-def patch_network_training(
-    spark: SparkSession,
-    data_dir: str,
-    network_dir: str | None = None,
-    rule: ChangeRule = ChangeRule(),
-    archive_dir: str | None = None,
-    schedule: Schedule = Schedule(),
-) -> DataFrame:
-    """Train the scoring network anew and save it, then score every patch with it.
-
-    The scoring jobs use it in place of ``model_weights`` when they are given its ``network_dir``.
-    """
-    blocks = alignment.latest_deltas(read_tiles(spark, data_dir, archive_dir), rule.date_pair)
-    patches = change.patch_deltas(blocks, rule.patch_size)
-    examples, count = _stored_with_count(
-        patches.select(*change.PATCH, change.label(rule), "deltas")
-    )
-
-    trained, losses = train_network(examples, count, rule.patch_size, schedule)
-    _log_losses(losses)
-    if count:
-        networks = Versions(spark, output_folder(spark, network_dir, "patch_network"))
-        trained = network.load_network(networks.replace(network.network_table(spark, trained)))
-    return network.with_network_score(examples, trained, rule.patch_size).drop("deltas")

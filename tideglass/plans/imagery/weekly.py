@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tideglass.functions.times import as_utc
 from tideglass.operators.core.staging import materialize
-from tideglass.operators.imagery import alignment, catalog, change, network, reprojection, scenes
-from tideglass.plans.imagery.jobs import scoring_network
+from tideglass.operators.imagery import catalog, change, network, reprojection, scenes
 from tideglass.session import output_folder
 from tideglass.settings import DEFAULT_AS_OF, ChangeRule
 from tideglass.sources.archive import TileArchive
@@ -23,6 +22,8 @@ from tideglass.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 RETRIES = 2
+ARCHIVE = "archive"
+EVENT_FILES = "event_files"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,6 @@ class WeeklyRun:
     work_dir: str
     as_of: datetime
     rule: ChangeRule
-    network_dir: str | None
     retry_seconds: float
 
     @property
@@ -49,15 +49,15 @@ class WeeklyRun:
     @property
     def archive(self) -> TileArchive:
         """The tile archive that the runs keep up to date."""
-        return TileArchive(self.spark, f"{self.work_dir}/archive")
+        return TileArchive(self.spark, f"{self.work_dir}/{ARCHIVE}")
 
     def run(self) -> DataFrame:
         """Run the stages that haven't finished yet and return the scored events."""
         products = self._stage(self.search)
         processed = self._stage(self.process, products)
         self._stage(self.upload, processed)
-        flagged = self._stage(self.detect)
-        return self._stage(self.score, flagged)
+        flagged = self._stage(self.detect, label=self.rule.label)
+        return self._stage(self.score, flagged, label=self.rule.label)
 
     def search(self) -> DataFrame:
         """Each area's newest product."""
@@ -92,31 +92,35 @@ class WeeklyRun:
         pairs = materialize(scenes.latest_pairs(tiles, self.rule.date_pair))
         left_out = scenes.skipped(scenes.pairs_for_areas(pairs, self._table("aoi")))
         report(left_out, f"{self.run_dir}/not_compared", "Areas without a usable date pair")
-        blocks = alignment.compare_scenes(tiles, scenes.comparable(pairs))
-        return change.patch_deltas(blocks, self.rule.patch_size).where(change.is_changed(self.rule))
+        return change.changed_patch_deltas(tiles, scenes.comparable(pairs), self.rule)
 
     def score(self, flagged: DataFrame) -> DataFrame:
         """The scored events, which are also written as event files."""
-        weights = scoring_network(self.spark, self.network_dir, self.data_dir)
+        weights = network.load_network(self._table("model_weights"))
         events = materialize(
             network.score_events(flagged, weights, self.rule.patch_size, self.as_of)
         )
-        write_event_files(events, f"{self.work_dir}/event_files")
+        pairs = scenes.comparable(scenes.latest_pairs(self.archive.read(), self.rule.date_pair))
+        write_event_files(events, pairs, f"{self.work_dir}/{EVENT_FILES}")
         return events
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def _stage(self, work: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
-        """A stage's stored output. Unless an earlier start left one, the stage runs now."""
+    def _stage(
+        self, work: Callable[..., DataFrame], *inputs: DataFrame, label: str = ""
+    ) -> DataFrame:
+        """A stage's stored output. Unless the last one was made under this label, it runs now."""
         output = Versions(self.spark, f"{self.run_dir}/{work.__name__}")
+        if not output.is_empty() and output.latest() in output.published(label):
+            return output.read_latest()
         for attempt in range(1, RETRIES + 1):
             try:
-                return output.read_latest() if output.published() else output.replace(work(*inputs))
+                return output.replace(work(*inputs), label)
             except Exception:
                 log.exception("Attempt %d of stage %s failed; retrying", attempt, work.__name__)
                 time.sleep(self.retry_seconds)
-        return output.replace(work(*inputs))
+        return output.replace(work(*inputs), label)
 
 
 def weekly_imagery_run(
@@ -125,13 +129,13 @@ def weekly_imagery_run(
     as_of: datetime = DEFAULT_AS_OF,
     work_dir: str | None = None,
     rule: ChangeRule = ChangeRule(),
-    network_dir: str | None = None,
     retry_seconds: float = 10.0,
 ) -> DataFrame:
     """Bring the archive up to date for all areas and score what changed.
 
     A failed stage is tried twice more before the run gives up. Started again with the same
-    ``as_of`` and ``work_dir``, a run goes on at its first unfinished stage.
+    ``as_of`` and ``work_dir``, a run goes on at its first unfinished stage. Under another ``rule``,
+    detection and scoring count as unfinished.
     """
     work_dir = output_folder(spark, work_dir, "weekly_imagery")
-    return WeeklyRun(spark, data_dir, work_dir, as_of, rule, network_dir, retry_seconds).run()
+    return WeeklyRun(spark, data_dir, work_dir, as_of, rule, retry_seconds).run()

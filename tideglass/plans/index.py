@@ -21,3 +21,9 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
             )[:2] == ["spark", "data_dir"]:
                 found[name] = value
     return found
+
+
+def unattended_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Those of :func:`all_plans` that need no further location and end by themselves."""
+    attended = ("poll_adsb_feed", "stored_event_review", "upload_tiles", "watch_topic_stores")
+    return {name: plan for name, plan in all_plans().items() if name not in attended}

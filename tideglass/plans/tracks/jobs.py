@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideglass.functions.times import utc_date
-from tideglass.operators.core.merging import as_kept, merge_newer
+from tideglass.operators.core.merging import as_kept, is_touched, merge_newer
 from tideglass.operators.feeds.records import VESSELS, parse_topic
 from tideglass.operators.tracks import upkeep
 from tideglass.operators.tracks.positions import latest_pings
 from tideglass.session import output_folder
-from tideglass.sources.folders import Versions, replace_partitions
+from tideglass.sources.folders import Folder, Versions, replace_partitions
 from tideglass.sources.schemas import RECEIVED_DATE, VESSEL_TRACKS
 from tideglass.sources.tables import read_table, read_tables
 
@@ -23,7 +23,17 @@ def track_table_compaction(
 
     With ``dates``, only those days are rewritten. Returns each day's figures before and after.
     Files are sorted by vessel and time, so one vessel's history can be read without the rest.
+
+    A table that a stream writes to is refused as the target: its folders are by batch, and streams
+    further on know its files by name. Compact it into another folder.
     """
+    table_dir = output_folder(spark, table_dir, "vessel_tracks")
+    target = Folder(spark, table_dir)
+    if target.holds("_checkpoint") or target.find(
+        f"{RECEIVED_DATE}=*/*=*"
+    ) or target.find("*.parquet"):
+        raise ValueError(f"{table_dir} holds a table of another layout; compact into a new folder")
+
     day = F.col(RECEIVED_DATE)
     chosen = day.isin(*dates) if dates else F.lit(True)
     pings = read_table(spark, data_dir, "vessel_tracks")
@@ -31,7 +41,6 @@ def track_table_compaction(
         pings = pings.withColumn(RECEIVED_DATE, utc_date("received_at"))
     pings = pings.select(*VESSEL_TRACKS, day).where(chosen)
 
-    table_dir = output_folder(spark, table_dir, "vessel_tracks")
     kept = upkeep.without_copies(pings).sortWithinPartitions(day, "mmsi", "received_at")
     replace_partitions(kept, table_dir, RECEIVED_DATE)
 
@@ -50,10 +59,11 @@ def latest_position_upsert(
 ) -> DataFrame:
     """Merge the vessel topic into a stored table of each vessel's latest position.
 
-    A table that doesn't exist yet is started from the track table.
+    A table that doesn't exist yet is started from the track table. A merge that brings nothing new
+    leaves the table as it is.
     """
     pings, records = read_tables(spark, data_dir, "vessel_tracks", "topic_records")
     table = Versions(spark, output_folder(spark, table_dir, "latest_positions"))
     stored = table.latest_or_start(as_kept(latest_pings(pings, ["mmsi"], upkeep.POSITION)))
     updates = upkeep.position_updates(parse_topic(records, VESSELS))
-    return table.replace(merge_newer(stored, updates, ["mmsi"], "received_at"))
+    return table.replace_if_any(merge_newer(stored, updates, ["mmsi"], "received_at"), is_touched())

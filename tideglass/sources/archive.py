@@ -65,6 +65,16 @@ class TileArchive(Folder):
         )
         return lookup_join(blocks, current, current.columns, "left_semi").select(*BAND_TILES)
 
+    def added_since_start(self) -> DataFrame:
+        """The rasters that any upload but the first, which started the archive, has stored."""
+        first = Versions.name_of(self._uploads.published()[0])
+        receipts = self._uploads.read_all("receipts", _RECEIPTS)
+        return (
+            receipts.where(F.isnull("failure") & (F.col("upload") > first))
+            .select(*RASTER)
+            .distinct()
+        )
+
     def read_last_upload(self) -> DataFrame:
         """The blocks that the latest upload stored."""
         upload = Versions.name_of(self._uploads.latest())

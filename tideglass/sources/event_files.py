@@ -1,12 +1,16 @@
 """Event files: one JSON array per area and compared pair of dates."""
 
 import logging
+import re
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.events.loading import SCORES
+from tideglass.operators.imagery.scenes import PAIR
 from tideglass.sources.folders import Folder
 from tideglass.sources.named_files import write_named_files
 from tideglass.sources.schemas import IMAGERY_FILES
@@ -20,18 +24,23 @@ _JSON_OPTIONS = {
 }
 
 
-def write_event_files(events: DataFrame, folder: str) -> int:
+def write_event_files(events: DataFrame, compared: DataFrame, folder: str) -> int:
     """Write ``<aoi_id>/events/anomalies_<old>_vs_<new>.json``, the most confident event first.
 
-    Returns the number of files. A pair without events gets none.
+    Returns the number of files. A ``compared`` pair without events gets none, and if an earlier run
+    left one, that becomes an empty array so that nothing stale is loaded.
     """
     position = F.col("row_px").alias("row"), F.col("col_px").alias("col")
     element = F.to_json(F.struct(*position, "patch_size", *SCORES, "detected_at"), _JSON_OPTIONS)
     name = F.format_string("%d/events/anomalies_%s_vs_%s.json", "aoi_id", "date_old", "date_new")
-    chunks = events.withColumns(
-        {"file_path": name, "content": F.regexp_replace(element, "(?m)^", "  ")}
+    quiet = compared.select(*PAIR).join(events.select(*PAIR).distinct(), list(PAIR), "left_anti")
+    chunks = (
+        events.withColumn("content", F.regexp_replace(element, "(?m)^", "  "))
+        .unionByName(quiet, allowMissingColumns=True)
+        .withColumn("file_path", name)
     )
     order = [F.desc("confidence"), "row_px", "col_px"]
+    Folder(events.sparkSession, folder).create()
     files = write_named_files(chunks, folder, order, b"[\n", b",\n", b"\n]\n")
     log.info("Wrote %d event files under %s", files, folder)
     return files
@@ -40,23 +49,32 @@ def write_event_files(events: DataFrame, folder: str) -> int:
 def list_imagery_folder(spark: SparkSession, folder: str, areas: DataFrame) -> DataFrame:
     """The files under a folder in the form of ``imagery_files``. Only JSON files are opened.
 
-    Each subfolder is named after its area's ``aoi_id`` or ``aoi_name``; others are left out.
+    Each subfolder is named after its area's ``aoi_id`` or ``aoi_name``. A file in any other gets a
+    null ``aoi_id``.
     """
     root = Folder(spark, folder).uri()
 
     def scan(**options: str) -> DataFrame:
-        files = spark.read.load(root, "binaryFile", recursiveFileLookup="true", **options)
-        return files.withColumn("file_path", F.substr("path", F.lit(len(root) + 2)))
+        return spark.read.load(root, "binaryFile", recursiveFileLookup="true", **options)
 
     texts = scan(pathGlobFilter="*.json").withColumn("file_text", F.try_validate_utf8("content"))
+    # A scan yields no row for a file of no bytes, though it has listed it.
+    listed = pa.array(
+        [re.sub("^file://", "file:", unquote(uri)) for uri in texts.inputFiles()], "string"
+    )
+    empty = spark.createDataFrame(pa.table({"path": listed})).join(texts, "path", "left_anti")
     others = scan().where(~F.col("path").endswith(".json"))
+    others = others.unionByName(empty.withColumn("length", F.lit(0)), allowMissingColumns=True)
+    relative = F.regexp_replace(F.substr("path", F.lit(len(root) + 2)), "^(?=events/[^/]*$)", "./")
     files = texts.unionByName(others, allowMissingColumns=True).select(
-        "file_path",
-        F.substring_index("file_path", "/", 1).alias("subfolder"),
+        relative.alias("file_path"),
+        F.substring_index(relative, "/", 1).alias("subfolder"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         "file_text",
     )
     names = F.explode(F.array("aoi_name", F.col("aoi_id").cast("string"))).alias("subfolder")
     owners = areas.select("aoi_id", names).groupBy("subfolder").agg(F.min("aoi_id").alias("aoi_id"))
-    return lookup_join(files, owners, ["subfolder"]).select(*IMAGERY_FILES)
+    owner = F.coalesce("aoi_id", F.col("subfolder").try_cast("bigint"))
+    listed = lookup_join(files, owners, ["subfolder"], "left")
+    return listed.withColumn("aoi_id", owner).select(*IMAGERY_FILES)

@@ -7,11 +7,14 @@ from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideglass.operators.core.arrow import group_starts, pack_lists
 from tideglass.sources.folders import Folder
 
 
@@ -26,23 +29,28 @@ def write_named_files(
     """Write one file per relative ``file_path`` from its ``content`` chunks; return how many.
 
     Executors stream each file under a hidden name and then move it into place. A retried task or
-    a rerun therefore replaces whole files, and no file has to fit into memory.
+    a rerun therefore replaces whole files, and no file has to fit into memory. A file whose only
+    chunk is null isn't created, but if it exists it is emptied.
     """
     root = Folder(chunks.sparkSession, folder).uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_file_system(root)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        runs = (run for batch in batches for run in _joined_runs(batch, separator))
         files = 0
-        for file_path, parts in groupby(rows, itemgetter(0)):
+        for file_path, parts in groupby(runs, itemgetter(0)):
             if ".." in file_path.split("/"):
                 raise ValueError(f"{file_path} would lie outside {root}")
             target = f"{base}/{file_path}"
+            _, first = next(parts)
+            if first is None and not file_system.get_file_info(target).is_file:
+                continue
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.tmp"
             file_system.create_dir(posixpath.dirname(target))
             with file_system.open_output_stream(draft, buffer_size=1 << 20) as stream:
-                for place, (_, content) in enumerate(parts):
-                    stream.write((separator if place else opening) + content)
+                stream.write(opening + (first or b""))
+                for _, content in parts:
+                    stream.write(separator + content)
                 stream.write(closing)
             file_system.move(draft, target)
             files += 1
@@ -57,6 +65,14 @@ def write_named_files(
     return written.agg(F.sum("files")).first()[0] or 0
 
 
+def _joined_runs(batch: pa.RecordBatch, separator: bytes) -> Iterator[tuple[str, bytes | None]]:
+    """Each file's path with all its chunks in the batch as one."""
+    firsts = np.flatnonzero(group_starts(batch, ["file_path"]))
+    chunks = pack_lists(batch.column("content"), np.append(firsts, batch.num_rows))
+    joined = pc.binary_join(chunks, pa.scalar(separator, chunks.type.value_type))
+    return zip(batch.column("file_path").take(firsts).to_pylist(), joined.to_pylist())
+
+
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for the address that :meth:`Folder.uri` gives."""
     scheme, location = uri.split(":", 1)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.sources.folders import ROWS, Versions, store
+from tideglass.sources.folders import ROWS, Folder, Versions, store_with_totals
 from tideglass.sources.schemas import ANOMALY_EVENTS, ddl
 
+_HIGHEST_ID = "_HIGHEST_ID="
+
 
 class EventWarehouse(Versions):
     """An append-only table. Every load is one version, so it counts in full or not at all."""
@@ -17,13 +19,28 @@ class EventWarehouse(Versions):
     def create_if_missing(self, events: DataFrame) -> None:
         """Start the table as a copy of ``events``, unless it has been started."""
         if self.is_empty():
-            self.replace(events.select(*ANOMALY_EVENTS))
+            with self.publishing() as version:
+                self._store(events.select(*ANOMALY_EVENTS), version, 0)
 
     def add(self, events: DataFrame, version: str) -> DataFrame:
         """Write events into a version that is being published, with new ids and the load time."""
-        highest = self.read().agg(F.max("id")).first()[0] or 0
+        highest = self._highest_id()
         stamps = {
             "id": F.monotonically_increasing_id() + (highest + 1),
             "loaded_at": F.current_timestamp(),
         }
-        return store(events.withColumns(stamps), f"{version}/{ROWS}")
+        return self._store(events.withColumns(stamps), version, highest)
+
+    def _store(self, events: DataFrame, version: str, highest: int) -> DataFrame:
+        """Write rows by date, so that statistics skip other dates, and note the highest id."""
+        ordered = events.sortWithinPartitions("date_new", "aoi_id")
+        stored, totals = store_with_totals(ordered, f"{version}/{ROWS}", highest=F.max("id"))
+        Folder(self.spark, f"{version}/{_HIGHEST_ID}{max(highest, totals['highest'])}").create()
+        return stored
+
+    def _highest_id(self) -> int:
+        """As noted with the latest version. Only a table that lacks the note is scanned."""
+        noted = self.find(f"{self.name_of(self.latest())}/{_HIGHEST_ID}*")
+        if noted:
+            return int(noted[0].rpartition("=")[2])
+        return self.read().agg(F.max("id")).first()[0] or 0

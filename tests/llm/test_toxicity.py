@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, Writer, bag, frame, with_clashing_columns
-from tideglass.llm.kernels.kneser_ney import estimate, log_probabilities, word_grams
+from tideglass.llm.kernels.kneser_ney import Level, estimate, log_probabilities, word_grams
 from tideglass.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity
 
 LABELS = "doc_id long, toxic int"
@@ -61,7 +61,7 @@ def test_odd_rows_stay_and_a_long_text_is_read_to_its_end(spark, model):
 
 def test_the_sample_bounds_the_model(training, as_if_huge):
     small = fit_toxicity(*training, order=8, sample_bytes=20_000)
-    assert 0 < len(small.levels[-1].grams) <= 20_000
+    assert 0 < len(Level(*small.levels.value[-1]).grams) <= 20_000
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])

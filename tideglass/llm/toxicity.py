@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideglass.llm.corpus import document_key, whole_text
 from tideglass.llm.kernels.arrays import list_sums, owners, sorted_distinct
-from tideglass.llm.kernels.kneser_ney import Level, estimate, word_grams, word_log_likelihoods
+from tideglass.llm.kernels.kneser_ney import estimate, word_grams, word_log_likelihoods
 from tideglass.llm.kernels.text import NOT_ALPHANUMERIC, by_text_size, numbered_strings, split_words
 from tideglass.operators.core.arrow import values
 from tideglass.operators.core.joins import lookup_join
@@ -35,14 +36,14 @@ _TOXIC_WORD_PRICE = 2.0
 _ADDED_WORDS = 30
 _SAMPLE_SHARES = 7 / 8, 1 / 8
 _LEAST_SAMPLE_BYTES = 256
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two language models and the calibration of their comparison. See :func:`fit_toxicity`."""
 
-    levels: list[Level]
+    levels: Broadcast
     slope: float
     intercept: float
 
@@ -70,17 +71,20 @@ def fit_toxicity(
     """
     if not 1 <= order <= 8:
         raise ValueError("The order must be from 1 to 8")
-    sample = materialize(_sample(docs, labels, sample_bytes))
+    sample = materialize(_sample(docs, labels, sample_bytes)).coalesce(1 + sample_bytes // _BATCH_BYTES)
     grams, counts = _count_grams(sample, order)
 
-    def levels_from(own: np.ndarray) -> list[Level]:
+    def levels_from(own: np.ndarray) -> Broadcast:
         seen = own.any(axis=1)
-        return estimate(grams[seen], own[seen], order, _SHARING)
+        levels = estimate(grams[seen], own[seen], order, _SHARING)
+        return docs.sparkSession.sparkContext.broadcast([tuple(level) for level in levels])
 
     everything, held_out = counts.sum(axis=1), []
     for fold in range(_FOLDS):
-        feature = F.sqrt(_log_ratio(levels_from(everything - counts[:, fold]))).alias("feature")
+        others = levels_from(everything - counts[:, fold])
+        feature = F.sqrt(_log_ratio(others)).alias("feature")
         held_out.append(sample.where(F.col("fold") == fold).select(feature, "toxic").toArrow())
+        others.destroy(blocking=True)
     features, toxic = values(pa.concat_tables(held_out), "feature", "toxic")
     return ToxicityModel(levels_from(everything), *_calibration(features, toxic, toxic_prior))
 
@@ -147,7 +151,7 @@ def _count_grams(sample: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]
     return grams[ascending], np.stack(values(table, *_COUNTS), 1)[ascending].reshape(-1, _FOLDS, 2)
 
 
-def _log_ratio(levels: list[Level]) -> Column:
+def _log_ratio(levels: Broadcast) -> Column:
     """The toxic less the ordinary log-likelihood per word, damped a little for short texts."""
 
     @F.arrow_udf("double")
@@ -156,7 +160,7 @@ def _log_ratio(levels: list[Level]) -> Column:
         for batch in by_text_size([pa.record_batch({"text": texts})], _BATCH_BYTES):
             words, offsets = split_words(batch.column("text"), NOT_ALPHANUMERIC)
             numbers, vocabulary = numbered_strings(words)
-            ordinary, toxic = word_log_likelihoods(levels, vocabulary)
+            ordinary, toxic = word_log_likelihoods(levels.value, vocabulary)
             gains = np.maximum(ordinary, toxic - _TOXIC_WORD_PRICE) - ordinary
             ratios.append(list_sums(gains[numbers], offsets) / (np.diff(offsets) + _ADDED_WORDS))
         return pa.array(np.concatenate(ratios))

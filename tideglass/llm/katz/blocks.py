@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 
 from tideglass.llm.katz.orders import Order, left_over
@@ -12,6 +13,7 @@ from tideglass.llm.kernels.arrays import (
     list_sums,
     offsets_of,
     row_keys,
+    row_order,
     run_offsets,
 )
 from tideglass.llm.kernels.text import by_text_size, hash_strings, split_words
@@ -74,11 +76,40 @@ def _cell(items: np.ndarray | pa.Array) -> pa.ListArray:
     return pack_lists(items, np.array([0, len(items)]))
 
 
+class _Routes:
+    """The n-grams of some tokens as they are sent: by shard, in ascending order and each once.
+
+    ``places`` lists the tokens in that sequence, with ``offsets`` between different n-grams.
+    """
+
+    def __init__(
+        self, order: Order, places: np.ndarray, grams: list[np.ndarray], ids: np.ndarray, totals: np.ndarray
+    ):
+        """The tokens' ``grams`` are in the block's own small numbers for the ascending ``ids``."""
+        self._ids = [ids.take(column) for column in grams]
+        self._shard = order.shard_of(self._ids, totals)
+        sequence = row_order([self._shard, *grams])
+        self.places, self.offsets = places.take(sequence), run_offsets(row_keys(grams).take(sequence))
+        self._examples = sequence.take(self.offsets[:-1])
+
+    def examples(self) -> np.ndarray:
+        """The place of one token of each n-gram."""
+        return self.places.take(self.offsets[:-1])
+
+    def shards(self) -> np.ndarray:
+        ends = np.searchsorted(self.offsets, np.bincount(self._shard).cumsum())
+        return np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+
+    def ids(self) -> list[np.ndarray]:
+        return [column.take(self._examples) for column in self._ids]
+
+
 class Block:
     """One row of a table of blocks. The end token also stands for the start, in any context."""
 
     def __init__(self, row: pa.Table):
         self._row = row
+        self._unpacked: dict[str, np.ndarray] = {}
         self.tokens = self._integers("tokens")
         self.lengths = self._listed("n_tokens")
         self.offsets = offsets_of(self.lengths)
@@ -114,20 +145,22 @@ class Block:
 
     def count_packets(self, order: Order, tokens: int) -> pa.Table:
         """The distinct training n-grams, with counts and what the order below knows of each."""
-        n = order.n
-        totals = self._totals(n)
-        examples, group, cuts, packets = self._gram_packets(order, self._training(), totals)
-        split = totals[examples] > order.part_tokens
-        lower_totals = self._totals(n - 1)[examples] if n > 2 else np.full(len(examples), tokens)
-        packets["counts"] = pack_integers(np.bincount(group) << 1 | split, cuts)
-        packets["lower_codes"] = pack_integers(self._codes(n - 1)[examples], cuts)
+        totals = self._totals(order.n)
+        routes = self._gram_routes(order, self._training(), totals)
+        cuts, packets = self._gram_packets(order, routes)
+        examples = routes.examples()
+        split = (totals > order.part_tokens).take(examples)
+        lower_codes, lower_totals = self._below(order.n, examples, tokens)
+        packets["counts"] = pack_integers(np.diff(routes.offsets) << 1 | split, cuts)
+        packets["lower_codes"] = pack_integers(lower_codes, cuts)
         packets["lower_totals"] = pack_runs(lower_totals, cuts)
         return pa.table(packets)
 
     def question_packets(self, order: Order) -> pa.Table:
-        """The distinct n-grams whose context the model has seen. The others back off at no cost."""
+        """The other documents' distinct n-grams. One with an unseen context needs no answer."""
         totals = self._totals(order.n)
-        return pa.table(self._gram_packets(order, totals > 0, totals)[-1])
+        routes = self._gram_routes(order, ~self._training() & (totals > 0), totals)
+        return pa.table(self._gram_packets(order, routes)[1])
 
     def with_answers(self, answers: pa.Table, order: Order, lower: Order, tokens: int) -> pa.Table:
         """The block scored by one more order, which is one step of the recursion for each token.
@@ -135,26 +168,26 @@ class Block:
         A seen n-gram's probability replaces that of the order below. For an unseen one, that is
         multiplied by the context's backoff weight.
         """
-        n = order.n
-        totals = self._totals(n)
-        examples, group, _, _ = self._gram_routes(order, totals > 0, totals)
-        codes = unpack_integers(answers["codes"])[0]
-        seen = examples[codes > 0]
-        below = lower.probability(self._codes(n - 1)[seen], self._totals(n - 1)[seen] if n > 2 else tokens)
-        change = np.empty(len(codes))
-        change[codes > 0] = np.log10(order.probability(codes[codes > 0], totals[seen]) / below)
-        change[codes == 0] = unpack_words(answers["log_backoff"], float)[0]
-
-        asked = np.flatnonzero(totals > 0)
-        changes = list_sums(change[group], np.searchsorted(asked, self.offsets))
-        per_token = np.zeros(len(self.tokens), np.int64)
-        per_token[asked] = codes[group]
-        return self._with(
-            score=_cell(self._listed("score") + changes), **{f"codes{n}": pack_integers(per_token)}
-        )
+        totals = self._totals(order.n)
+        codes, changes = np.zeros(len(totals), np.int64), np.zeros(len(totals))
+        for counted in (True, False):
+            routes = self._gram_routes(order, (self._training() == counted) & (totals > 0), totals)
+            own = answers.filter(pc.equal(answers["counted"], counted))
+            answered, repeats = unpack_integers(own["codes"])[0], np.diff(routes.offsets)
+            weights = np.repeat(unpack_words(own["log_backoff"], float)[0], repeats[answered == 0])
+            codes[routes.places] = as_sent = np.repeat(answered, repeats)
+            changes[routes.places[as_sent == 0]] = weights
+
+        seen = np.flatnonzero(codes > 0)
+        below = lower.probability(*self._below(order.n, seen, tokens))
+        changes[seen] = np.log10(order.probability(codes[seen], totals[seen]) / below)
+        score = self._listed("score") + list_sums(changes, self.offsets)
+        return self._with(score=_cell(score), **{f"codes{order.n}": pack_integers(codes)})
 
     def _integers(self, name: str) -> np.ndarray:
-        return unpack_integers(self._row[name])[0]
+        if name not in self._unpacked:
+            self._unpacked[name] = unpack_integers(self._row[name])[0]
+        return self._unpacked[name]
 
     def _listed(self, name: str) -> np.ndarray:
         return np.asarray(self._row[name][0].values)
@@ -173,52 +206,41 @@ class Block:
     def _codes(self, n: int) -> np.ndarray:
         """For each token, the code of the n-gram that ends with it."""
         codes = self._integers(f"codes{n}")
-        return codes[self.tokens] if n == 1 else codes
+        return codes.take(self.tokens) if n == 1 else codes
 
     def _totals(self, n: int) -> np.ndarray:
         """For each token, how often its context of n − 1 tokens occurs in training."""
         training_documents = self._integers("codes1")[self.tokens[-1]] >> 1
         return self._previous(self._codes(n - 1) >> 1, training_documents)
 
-    def _addressed(self, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict]:
-        """The stable sequence of items by shard, the offsets of the packets, and their addresses."""
-        sequence = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
-        cuts = run_offsets(shard[sequence])
+    def _below(self, n: int, places: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+        """For some tokens, the code and the context's total in the order below ``n``."""
+        totals = self._totals(n - 1).take(places) if n > 2 else np.full(len(places), tokens)
+        return self._codes(n - 1).take(places), totals
+
+    def _addressed(self, shard: np.ndarray) -> tuple[np.ndarray, dict]:
+        """For items in the order of their shards, the offsets of the packets and their addresses."""
+        cuts = run_offsets(shard)
         block = np.full(len(cuts) - 1, self._row["block"][0].as_py())
-        return sequence, cuts, {"shard": shard[sequence[cuts[:-1]]], "block": block}
+        return cuts, {"shard": shard[cuts[:-1]].astype(np.int64), "block": block}
 
     def _word_routes(self, unigrams: Order) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict]:
         hashes = unpack_words(self._row["hashes"], np.int64)[0]
-        return hashes, *self._addressed(hashes % unigrams.shards)
+        shard = hashes % unigrams.shards
+        sequence = row_order([shard])
+        return hashes, sequence, *self._addressed(shard[sequence])
 
-    def _grams(self, n: int, places: np.ndarray) -> list[np.ndarray]:
-        shifted, context = self.tokens, []
-        for _ in range(n - 1):
+    def _gram_routes(self, order: Order, chosen: np.ndarray, totals: np.ndarray) -> _Routes:
+        places, shifted, context = np.flatnonzero(chosen), self.tokens, []
+        for _ in range(order.n - 1):
             shifted = self._previous(shifted, self.tokens[-1])
-            context.append(shifted[places])
-        return [*context, self.tokens[places]]
-
-    def _gram_ids(self, n: int, places: np.ndarray) -> list[np.ndarray]:
+            context.append(shifted.take(places))
         (ids,), _ = unpack_sorted([self._row["ids"]])
-        return [ids[column] for column in self._grams(n, places)]
-
-    def _gram_routes(
-        self, order: Order, chosen: np.ndarray, totals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict]:
-        """One token for each distinct n-gram as sent, and each chosen token's place among those."""
-        places = np.flatnonzero(chosen)
-        examples, group = grouped(row_keys(self._grams(order.n, places)))
-        examples = places[examples]
-        shard = order.shard_of(self._gram_ids(order.n, examples), totals[examples])
-        sequence, cuts, address = self._addressed(shard)
-        return examples[sequence], _in_place(np.arange(len(sequence)), sequence)[group], cuts, address
-
-    def _gram_packets(
-        self, order: Order, chosen: np.ndarray, totals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict]:
-        examples, group, cuts, address = self._gram_routes(order, chosen, totals)
-        ids = pack_sorted(self._gram_ids(order.n, examples), cuts)
-        return examples, group, cuts, {**address, **dict(zip(order.id_columns, ids))}
+        return _Routes(order, places, [*context, self.tokens.take(places)], ids, totals.take(places))
+
+    def _gram_packets(self, order: Order, routes: _Routes) -> tuple[np.ndarray, dict]:
+        cuts, address = self._addressed(routes.shards())
+        return cuts, {**address, **dict(zip(order.id_columns, pack_sorted(routes.ids(), cuts)))}
 
 
 def _in_place(values: np.ndarray, sequence: np.ndarray) -> np.ndarray:

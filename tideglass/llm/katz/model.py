@@ -7,7 +7,7 @@ from functools import partial
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,9 +54,9 @@ class KatzModel:
         add-one unigrams, for comparison. Ids play no part, so they may be null or repeated.
         """
         with Scratch(self.spark, "katz") as scratch:
-            corpus = _Corpus(docs, F.lit(False), shard_size, scratch)
+            corpus = _Corpus(docs, F.lit(False), len(self.orders), shard_size, scratch)
             for order in self.orders:
-                corpus.advance(self, order, last=order.n == len(self.orders))
+                corpus.advance(self, order)
             return corpus.scores()
 
     def _path(self, order: Order) -> str:
@@ -64,10 +64,11 @@ class KatzModel:
 
     def _add_words(self, corpus: "_Corpus", order: Order) -> None:
         packets = corpus.packets(partial(Block.word_packets, unigrams=order), shards.WORD_PACKETS)
-        words = packets.groupBy("shard").applyInArrow(shards.counted_words, shards.WORDS)
+        words = _by_shard(packets, order).applyInArrow(shards.counted_words, shards.WORDS)
         table = write_bucketed(words, self._path(order), "shard", order.shards)
         self.words, *frequencies = _totals(table, F.col("n_words"), *_frequencies())
         self.orders.append(order.discounted(frequencies))
+        corpus.advance(self, self.orders[-1])
 
     def _add_grams(self, corpus: "_Corpus", order: Order) -> None:
         """Count; then, as the discounts need all counts, weigh the contexts in a second pass."""
@@ -76,7 +77,7 @@ class KatzModel:
             partial(Block.count_packets, order=order, tokens=self.tokens),
             shards.count_packets_schema(order),
         )
-        counted = packets.groupBy("shard").applyInArrow(
+        counted = _by_shard(packets, order).applyInArrow(
             lambda own: shards.counted_grams(own, order, lower), shards.counted_schema(order)
         )
         with Scratch(self.spark, "katz-counts") as scratch:
@@ -87,7 +88,8 @@ class KatzModel:
                 lambda own, wholes: shards.weighted_grams(own, wholes, final), shards.table_schema(final)
             )
             write_bucketed(weighted, self._path(final), "shard", final.shards)
-        self.orders.append(final)
+            self.orders.append(final)
+            corpus.advance(self, final, senders=counted.select("shard", F.inline("senders")))
 
     def _write_summary(self) -> None:
         summary = {"tokens": self.tokens, "words": self.words, "orders": list(map(asdict, self.orders))}
@@ -114,7 +116,7 @@ def fit_and_score(
     spark, part_tokens = docs.sparkSession, max(1, shard_size // _PARTS_PER_SHARD)
     with Scratch(spark, "katz") as scratch:
         learns = F.lit(True) if training is None else training.eqNullSafe(True)
-        corpus = _Corpus(docs, learns, shard_size, scratch)
+        corpus = _Corpus(docs, learns, order, shard_size, scratch)
         trained = F.zip_with("n_tokens", "train", lambda count, train: count * train.cast("int"))
         in_block = F.aggregate(trained, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
         tokens, block_words = _totals(corpus.blocks, in_block, F.col("n_distinct"))
@@ -124,7 +126,6 @@ def fit_and_score(
                 model._add_words(corpus, Order(n, 1 + block_words // shard_size, part_tokens))
             else:
                 model._add_grams(corpus, Order(n, 1 + tokens // shard_size, part_tokens))
-            corpus.advance(model, model.orders[-1], last=n == order)
         model._write_summary()
         return model, corpus.scores()
 
@@ -132,8 +133,8 @@ def fit_and_score(
 class _Corpus:
     """The documents as a bucketed table of blocks, which is replaced as each order scores them."""
 
-    def __init__(self, docs: DataFrame, training: Column, shard_size: int, scratch: Scratch):
-        self._scratch, self._path = scratch, None
+    def __init__(self, docs: DataFrame, training: Column, orders: int, shard_size: int, scratch: Scratch):
+        self._orders, self._scratch, self._path = orders, scratch, None
         self._buckets = shuffle_partitions(docs.sparkSession)
         texts = docs.select("doc_id", training.alias("train"), whole_text().alias("text"))
         gather = partial(blocks.hashed_blocks, block_tokens=3 * shard_size // 2)
@@ -149,8 +150,9 @@ class _Corpus:
 
         return self.blocks.mapInArrow(each_block, schema)
 
-    def advance(self, model: KatzModel, order: Order, last: bool) -> None:
-        """Look up the blocks' n-grams in the table of the next order."""
+    def advance(self, model: KatzModel, order: Order, senders: DataFrame | None = None) -> None:
+        """Look up the blocks' n-grams in the next order's table, which knows those of its ``senders``."""
+        table, last = model.table(order), order.n == self._orders
         if order.n == 1:
             questions = self.packets(partial(Block.word_packets, unigrams=order), shards.WORD_PACKETS)
             answer, answers_schema = partial(shards.word_answers, unigrams=order), shards.WORD_ANSWERS
@@ -164,9 +166,12 @@ class _Corpus:
 
         answers = (
             questions.groupBy("shard")
-            .cogroup(model.table(order).groupBy("shard"))
+            .cogroup(table.groupBy("shard"))
             .applyInArrow(lambda own, table: answer(own, table) if own else pa.table({}), answers_schema)
         )
+        if senders is not None:
+            sent = senders.groupBy("shard").cogroup(table.select("shard", "codes").groupBy("shard"))
+            answers = answers.union(sent.applyInArrow(shards.counted_answers, answers_schema))
         schema = StructType.fromDDL(blocks.SCORED if last else blocks.numbered_schema(order.n))
 
         def updated(block: pa.Table, own: pa.Table) -> pa.Table:
@@ -187,6 +192,11 @@ class _Corpus:
             self._scratch.discard(before)
 
 
+def _by_shard(packets: DataFrame, order: Order) -> GroupedData:
+    """Packets in as many partitions as the table has buckets, so that each task fills one."""
+    return packets.repartition(order.shards, "shard").groupBy("shard")
+
+
 def _frequencies() -> list[Column]:
     return [F.get("frequencies", count - 1) for count in SMALL_COUNTS]
 

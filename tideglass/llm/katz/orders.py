@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 
-from tideglass.llm.kernels.arrays import GOLDEN, mixed
+from tideglass.llm.kernels.arrays import GOLDEN
 
 # Counts above this one are taken as reliable and aren't discounted, as in Katz's paper.
 RELIABLE_ABOVE = 5
@@ -63,19 +63,25 @@ class Order:
         return np.clip(-(-totals // self.part_tokens), 1, self.shards)
 
     def first_shard(self, contexts: list[np.ndarray]) -> np.ndarray:
-        hashes = np.zeros(len(contexts[0]), np.uint64)
-        for column in contexts:
-            hashes = hashes * GOLDEN + column.view(np.uint64)
-        return (mixed(hashes) >> np.uint64(32)).view(np.int64) * self.shards >> 32
+        return _dealt(contexts, self.shards)
 
     def shard_of(self, grams: list[np.ndarray], totals: np.ndarray) -> np.ndarray:
         shard = self.first_shard(grams[:-1])
         split = np.flatnonzero(totals > self.part_tokens)
-        part = mixed(grams[-1][split]).view(np.int64) % self.parts(totals[split])
+        part = _dealt([grams[-1][split]], self.parts(totals[split]))
         shard[split] = (shard[split] + part) % self.shards
         return shard
 
 
+def _dealt(columns: list[np.ndarray], ways: np.ndarray | int) -> np.ndarray:
+    """For each row a number below ``ways``, by multiplicative hashing."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes += column.view(np.uint64)
+        hashes *= GOLDEN
+    return (hashes >> np.uint64(32)).view(np.int64) * ways >> 32
+
+
 def left_over(freed: np.ndarray | float, totals: np.ndarray | int) -> np.ndarray | float:
     """The probability that contexts keep for the words never seen after them."""
     return (freed + (freed == 0)) / (totals + (freed == 0))

@@ -9,7 +9,8 @@ from tideglass.llm.kernels.arrays import (
     grouped,
     list_sums,
     offsets_of,
-    row_keys,
+    owners,
+    row_order,
     run_offsets,
     run_starts,
 )
@@ -23,14 +24,14 @@ from tideglass.llm.kernels.varints import (
     unpack_sorted,
     unpack_words,
 )
-from tideglass.operators.core.arrow import values
+from tideglass.operators.core.arrow import pack_lists, values
 
 _ADDRESS = "shard bigint, block bigint"
 _FREQUENCIES = "frequencies array<bigint>"
 WORD_PACKETS = f"{_ADDRESS}, hashes binary, counts {INTEGERS}"
 WORDS = f"shard bigint, n_words bigint, {_FREQUENCIES}, hashes binary, counts {INTEGERS}"
 WORD_ANSWERS = f"{_ADDRESS}, ids {INTEGERS}, codes {INTEGERS}"
-ANSWERS = f"{_ADDRESS}, codes {INTEGERS}, log_backoff binary"
+ANSWERS = f"{_ADDRESS}, counted boolean, codes {INTEGERS}, log_backoff binary"
 
 _PART = pa.struct(
     {
@@ -58,6 +59,7 @@ def count_packets_schema(order: Order) -> str:
 
 def counted_schema(order: Order) -> str:
     return f"""shard bigint, {_integer_columns(order, "counts", "successors")}, lower_mass binary,
+        senders array<struct<block bigint, ranks {INTEGERS}>>,
         {_FREQUENCIES}, parts array<struct<context array<bigint>, first_shard bigint, place bigint,
         total bigint, lower_mass double, {_FREQUENCIES}>>"""
 
@@ -73,7 +75,7 @@ def counted_words(packets: pa.Table) -> pa.Table:
     """A shard's training words, by descending count."""
     hashes = unpack_words(packets["hashes"], np.int64)[0]
     examples, group = grouped(hashes)
-    counts = _sums(group, unpack_integers(packets["counts"])[0])
+    counts = np.bincount(group, unpack_integers(packets["counts"])[0]).astype(np.int64)
     ranked = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
     return pa.table(
         {
@@ -101,13 +103,20 @@ def counted_grams(packets: pa.Table, order: Order, lower: Order) -> pa.Table:
     """A shard's n-grams with their counts, and for each context the sums that its weight needs.
 
     These are its number of ``successors`` and their ``lower_mass`` under the order below. Of split
-    contexts the shard has only ``parts``, which are also listed on their own.
+    contexts the shard has only ``parts``, which are also listed on their own. Of each of the ``senders``
+    it notes where its n-grams went, so that it needn't ask about them again.
     """
-    grams, _ = unpack_sorted([packets[name] for name in order.id_columns])
-    examples, group = grouped(row_keys(grams))
-    grams = [column[examples] for column in grams]
+    grams, cuts = unpack_sorted([packets[name] for name in order.id_columns])
+    sequence = row_order(grams)
+    grams = [column.take(sequence) for column in grams]
+    runs = run_offsets(*grams)
+    examples, grams = sequence[runs[:-1]], [column[runs[:-1]] for column in grams]
+    ranks = np.empty(len(sequence), np.int32)
+    ranks[sequence] = owners(runs)
+    sent = [packets["block"].combine_chunks(), *pack_sorted([ranks], cuts)]
+    senders = pa.StructArray.from_arrays(sent, ["block", "ranks"])
     marked_counts = unpack_integers(packets["counts"])[0]
-    counts = _sums(group, marked_counts >> 1)
+    counts = list_sums(marked_counts[sequence] >> 1, runs)
     below = lower.probability(
         unpack_integers(packets["lower_codes"])[0][examples],
         unpack_runs(packets["lower_totals"])[examples],
@@ -128,6 +137,7 @@ def counted_grams(packets: pa.Table, order: Order, lower: Order) -> pa.Table:
             "counts": pack_integers(counts),
             "successors": pack_integers(np.diff(offsets)),
             "lower_mass": pack_words(lower_mass),
+            "senders": pack_lists(senders, np.array([0, len(senders)])),
             "frequencies": [frequencies_of(counts)],
             "parts": pa.array([parts], pa.list_(_PART)),
         }
@@ -157,7 +167,7 @@ def weighted_grams(counted: pa.Table, wholes: pa.Table, order: Order) -> pa.Tabl
         rows.append(_weighted(counted.select(["shard", *order.id_columns]), codes, **sums))
     if len(wholes):
         contexts = list(np.array(wholes["context"].to_pylist()).T)
-        ascending = np.argsort(row_keys(contexts))
+        ascending = row_order(contexts)
         nothing = np.zeros(len(wholes), np.int64)
         ids = pack_sorted([*(column[ascending] for column in contexts), nothing])
         grams = pa.table({"shard": wholes["shard"][:1], **dict(zip(order.id_columns, ids))})
@@ -173,19 +183,31 @@ def _weighted(
     return grams.append_column("codes", pack_integers(codes)).append_column("log_backoff", log_backoff)
 
 
+def counted_answers(senders: pa.Table, table: pa.Table) -> pa.Table:
+    """The final code of each n-gram that was sent to be counted."""
+    codes = unpack_integers(table["codes"])[0]
+    (ranks,), offsets = unpack_sorted([senders["ranks"]])
+    own = pack_integers(codes.compress(codes > 0).take(ranks), offsets)
+    no_weights = pack_words(np.zeros(0), 0 * offsets)
+    return _reply(senders, counted=np.ones(len(senders), bool), codes=own, log_backoff=no_weights)
+
+
 def gram_answers(packets: pa.Table, table: pa.Table, order: Order) -> pa.Table:
     """Each n-gram's code and, for those where that is 0, the backoff weight of its context."""
     wanted, offsets = unpack_sorted([packets[name] for name in order.id_columns])
     codes, log_backoff = np.zeros(len(wanted[0]), np.int64), np.zeros(len(wanted[0]))
+    unseen = np.arange(len(codes))
     for number in range(len(table)):
         row = table.slice(number, 1)
         known, _ = unpack_sorted([row[name] for name in order.id_columns])
-        *_, (in_context, context), (seen, gram) = _matching_prefixes(known, wanted)
-        log_backoff[in_context] = unpack_words(row["log_backoff"], float)[0][context]
-        codes[seen] |= unpack_integers(row["codes"])[0][gram]
-    unseen = np.flatnonzero(codes == 0)
+        open_grams = [column.take(unseen) for column in wanted] if number else wanted
+        *_, (in_context, context), (seen, gram) = _matching_prefixes(known, open_grams)
+        log_backoff[unseen.take(in_context)] = unpack_words(row["log_backoff"], float)[0].take(context)
+        codes[unseen.take(seen)] = unpack_integers(row["codes"])[0].take(gram)
+        unseen = np.flatnonzero(codes == 0)
     weights = pack_words(log_backoff[unseen], np.searchsorted(unseen, offsets))
-    return _reply(packets, codes=pack_integers(codes, offsets), log_backoff=weights)
+    counted = np.zeros(len(packets), bool)
+    return _reply(packets, counted=counted, codes=pack_integers(codes, offsets), log_backoff=weights)
 
 
 def _matching_prefixes(
@@ -198,15 +220,13 @@ def _matching_prefixes(
         base = int(max(known_ids.max(), wanted_ids.max())) + 1
         prefixes = known_rank * base + known_ids
         starts = run_starts(prefixes)
-        places = find(prefixes[starts], wanted_rank * base + wanted_ids[found])
-        known_rank, found, wanted_rank = np.cumsum(starts) - 1, found[places >= 0], places[places >= 0]
+        known_rank, asked = np.cumsum(starts) - 1, wanted_rank * base + wanted_ids.take(found)
+        runs = run_offsets(asked)
+        places = np.repeat(find(prefixes.compress(starts), asked.take(runs[:-1])), np.diff(runs))
+        found, wanted_rank = found.compress(places >= 0), places.compress(places >= 0)
         matches.append((found, wanted_rank))
     return matches
 
 
-def _sums(group: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.bincount(group, counts).astype(np.int64)
-
-
 def _reply(packets: pa.Table, **content: pa.Array) -> pa.Table:
     return pa.table({"shard": packets["shard"], "block": packets["block"], **content})

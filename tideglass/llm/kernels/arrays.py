@@ -80,6 +80,34 @@ def spans_of_weight(weights: np.ndarray, limit: int) -> list[tuple[int, int]]:
     return list(zip(cuts, cuts[1:]))
 
 
+def row_order(columns: list[np.ndarray]) -> np.ndarray:
+    """The stable lexicographic order of the rows of non-negative columns.
+
+    Sorting plain integers is several times faster than ``argsort``. So from the last column on, as
+    many as fit are packed above each row's place so far, and the places are read off the sorted result.
+    """
+    count = len(columns[0])
+    place_bits, order, waiting = count.bit_length(), None, list(columns)
+    while waiting:
+        digits, used = np.zeros(count, np.int64), 0
+        while waiting:
+            bits = int(waiting[-1].max(initial=0)).bit_length()
+            if used and used + bits + place_bits > 63:
+                break
+            digits |= np.left_shift(waiting.pop(), used, dtype=np.int64)
+            used += bits
+        digits = digits if order is None else digits.take(order)
+        if used + place_bits > 63:
+            step = np.argsort(digits, kind="stable")
+        else:
+            digits <<= place_bits
+            digits |= np.arange(count)
+            digits.sort()
+            step = np.bitwise_and(digits, (1 << place_bits) - 1, out=digits)
+        order = step if order is None else order.take(step)
+    return order
+
+
 def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of one row for each distinct key, ascending, and the rank of each row's key."""
     order = np.argsort(keys)

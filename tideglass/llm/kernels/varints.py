@@ -21,7 +21,7 @@ def pack_integers(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.L
         longer = values > 127
         layers.append(pack_bytes(values.astype(np.uint8) | longer.view(np.uint8) << 7, offsets))
         places = np.flatnonzero(longer)
-        values, offsets = values[places] >> 7, np.searchsorted(places, offsets)
+        values, offsets = values.take(places) >> 7, np.searchsorted(places, offsets)
     lists = len(offsets) - 1
     by_list = np.arange(len(layers) * lists).reshape(len(layers), lists).T.ravel()
     return pack_lists(pa.concat_arrays(layers).take(by_list), len(layers) * np.arange(lists + 1))
@@ -32,12 +32,12 @@ def unpack_integers(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     lists = column.combine_chunks()
     depths = np.diff(np.asarray(lists.offsets)) if len(lists) else np.zeros(0, np.int64)
     layers, depth = lists.flatten(), ranges(np.zeros_like(depths), depths)
-    layer, offsets = string_bytes(layers.filter(depth == 0))
-    values, places = (layer & 127).astype(np.int64), np.flatnonzero(layer > 127)
-    for number in range(1, depths.max(initial=0)):
-        layer = string_bytes(layers.filter(depth == number))[0]
-        values[places] |= (layer & 127).astype(np.int64) << 7 * number
-        places = np.compress(layer > 127, places)
+    values = np.zeros(0, np.int64)
+    for number in reversed(range(depths.max(initial=1))):
+        layer, offsets = string_bytes(layers.filter(depth == number))
+        higher, values = values, np.zeros(len(layer), np.int64)
+        values[np.flatnonzero(layer > 127)] = higher << 7
+        values |= layer & 127
     return values, offsets
 
 

@@ -13,6 +13,8 @@ from tideglass.sources.folders import Folder
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_OPTIONS = {
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
     "parquet.block.size": str(32 << 20),
     "parquet.page.size.row.check.min": "1",
 }

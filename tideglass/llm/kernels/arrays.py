@@ -117,8 +117,8 @@ def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[starts], ranks
 
 
-def row_keys(columns: list[np.ndarray], bits: int = 63) -> np.ndarray:
-    """Integers below 2^``bits`` that compare exactly as the rows of non-negative columns do."""
+def row_keys(columns: list[np.ndarray]) -> np.ndarray:
+    """Non-negative integers that compare exactly as the rows of non-negative columns do."""
     keys, bound = np.zeros(len(columns[0]), np.int64), 1
     for column in columns:
         base = int(column.max(initial=0)) + 1
@@ -127,4 +127,4 @@ def row_keys(columns: list[np.ndarray], bits: int = 63) -> np.ndarray:
         keys *= base
         keys += column
         bound *= base
-    return keys if bound <= 1 << bits else grouped(keys)[1]
+    return keys

@@ -8,8 +8,6 @@ import pyarrow as pa
 from tideglass.llm.kernels.arrays import GOLDEN, mixed, offsets_of, row_keys, seeds
 from tideglass.operators.core.arrow import pack_bytes
 
-SHINGLE_ID_BITS = 43
-
 
 def _shingles(
     symbols: np.ndarray, offsets: np.ndarray, width: int
@@ -32,13 +30,14 @@ def _shingles(
 def shingle_hashes(
     symbols: np.ndarray, offsets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every shingle of each list of unsigned symbols, and their offsets."""
+    """A hash of every shingle of each list, as wide as its unsigned symbols, and their offsets."""
     columns, inside, offsets = _shingles(symbols, offsets, width)
-    hashes = np.zeros(len(inside), np.uint64)
+    hashes, multiplier = np.zeros(len(inside), symbols.dtype), GOLDEN.astype(symbols.dtype)
     for column in columns:
-        hashes *= GOLDEN
         hashes += column
-    return mixed(hashes[inside]), offsets
+        hashes *= multiplier
+        hashes ^= hashes >> 4 * symbols.itemsize - 1
+    return hashes[inside], offsets
 
 
 def shingle_ids(
@@ -46,7 +45,7 @@ def shingle_ids(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Like :func:`shingle_hashes`, but numbers that are equal only for equal shingles."""
     columns, inside, offsets = _shingles(symbols + 1, offsets, width)
-    return row_keys(columns, SHINGLE_ID_BITS)[inside], offsets
+    return row_keys(columns)[inside], offsets
 
 
 def minhash_samples(hashes: np.ndarray, offsets: np.ndarray, samples: int) -> np.ndarray:

@@ -8,43 +8,42 @@ import numpy as np
 from tideglass.llm.kernels.arrays import (
     grouped,
     list_sums,
+    offsets_of,
     owners,
     ranges,
     row_keys,
+    row_order,
     run_starts,
-    sorted_distinct,
 )
-from tideglass.llm.kernels.minhash import SHINGLE_ID_BITS
 from tideglass.operators.core.components import least_connected
 
 Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-_ROW_BITS = 63 - SHINGLE_ID_BITS
-
 
 class TileSets:
     """The sets of the rows of consecutive tiles, with each tile's elements numbered apart."""
 
     def __init__(self, elements: np.ndarray, offsets: np.ndarray, tile_offsets: np.ndarray):
         self.tile_offsets, self.tile = tile_offsets, owners(tile_offsets)
-        entries = sorted_distinct(elements << _ROW_BITS | owners(offsets))
-        rows = entries & ((1 << _ROW_BITS) - 1)
-        numbers = np.cumsum(run_starts(entries >> _ROW_BITS, self.tile[rows]))
-        entries = np.sort(rows << SHINGLE_ID_BITS | numbers)
-        self.elements = entries & ((1 << SHINGLE_ID_BITS) - 1)
-        self.offsets = np.searchsorted(entries, np.arange(len(offsets)) << SHINGLE_ID_BITS)
+        order = row_order([elements])
+        elements, rows = elements.take(order), owners(offsets).astype(np.int32).take(order)
+        numbers = np.cumsum(run_starts(elements, self.tile.take(rows)), dtype=np.int32)
+        in_place = np.empty_like(numbers)
+        in_place[order] = numbers * run_starts(elements, rows)
+        firsts = np.flatnonzero(in_place != 0)
+        self.elements, self.offsets = in_place.take(firsts), np.searchsorted(firsts, offsets)
         self.sizes = np.diff(self.offsets)
-        self._marked = np.zeros(len(entries) + 1, bool)
+        self._marked = np.zeros(len(order) + 1, bool)
 
     def _of(self, rows: np.ndarray) -> np.ndarray:
-        return self.elements[ranges(self.offsets[rows], self.sizes[rows])]
+        return self.elements.take(ranges(self.offsets[rows], self.sizes[rows]))
 
     def alike(self, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Mask of the pairs that reach the threshold. A tile's pairs share their left row."""
         marks = self._of(left[run_starts(left)])
         self._marked[marks] = True
-        offsets = np.concatenate([[0], np.cumsum(self.sizes[right])])
-        shared = list_sums(self._marked[self._of(right)], offsets)
+        offsets = offsets_of(self.sizes[right])
+        shared = list_sums(self._marked.take(self._of(right)), offsets)
         self._marked[marks] = False
         either = self.sizes[left] + self.sizes[right] - shared
         return shared * threshold.denominator >= either * threshold.numerator

@@ -33,6 +33,7 @@ from tideglass.operators.core.staging import with_evaluated
 # The hashes of so much text stay in the processor's cache while all samples are drawn.
 _BATCH_BYTES = 1 << 17
 _BITMAP_BITS = 512
+_PAIRS_WORTH_A_BITMAP = 32
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,12 @@ class LineSimilarity:
         return shingle_ids(*_characters(texts), self.shingle_chars)
 
     def screen(self, rows: pa.RecordBatch, sets: TileSets) -> Screen:
-        """Parity bitmaps of two whole sets differ in no more bits than the sets do in elements."""
+        """Parity bitmaps of two whole sets differ in no more bits than the sets do in elements.
+
+        They pay only where there are many more pairs than lines.
+        """
+        if np.square(np.diff(sets.tile_offsets)).sum() <= _PAIRS_WORTH_A_BITMAP * len(rows):
+            return lambda left, right: np.ones(len(left), bool)
         bitmaps = parity_bitmaps(owners(sets.offsets), mixed(sets.elements), len(rows), _BITMAP_BITS)
         slack = sets.sizes * (1 - self.threshold) / (1 + self.threshold) + 1e-6
         return lambda left, right: differing_bits(bitmaps, left, right) <= slack[left] + slack[right]

@@ -19,12 +19,13 @@ from tideglass.llm.kernels.tiles import Screen, TileSets
 from tideglass.llm.scratch import Scratch, releasing_shuffles
 from tideglass.operators.core.arrow import values, whole_groups
 from tideglass.operators.core.components import connected_components
+from tideglass.operators.core.crowds import TILE, each_slice, own_slice, tiles_across_components
 from tideglass.operators.core.joins import lookup_join, sized_join
 from tideglass.operators.core.staging import materialize, materialize_with_size, spread
 from tideglass.session import ROWS_PER_SLICE, tuning
 
 _SLICE_BYTES = 1 << 20
-_TILE = ["pivot", "low", "high"]
+_TILE = ["pivot", *TILE]
 
 
 class Similarity(Protocol):
@@ -63,16 +64,16 @@ def linked_components(
     members = materialize(groups.join(texts.select("node", "centrality", "weight"), "node"))
 
     sized = members.groupBy("pivot").agg(
-        _slices(F.sum(_slice_share())).alias("slices"),
+        F.ceil(F.sum(_slice_share()) / _SLICE_BYTES).alias("slices"),
         F.max_by("node", "centrality").alias("centre"),
     )
     large, large_bytes = materialize_with_size(sized.where(F.col("slices") > 1))
     own_seats = sized_join(members, large, large_bytes, ["pivot"], "left").select(
-        "pivot", "node", F.coalesce(_dealt(F.col("slices")), F.lit(0)).alias("low")
+        "pivot", "node", F.zeroifnull(own_slice(["pivot"], F.col("slices"))).alias("low")
     )
-    centre_seats = large.select("pivot", "centre", _each_of(F.col("slices")))
+    centre_seats = large.select("pivot", "centre", each_slice(F.col("slices")))
     seats = own_seats.union(centre_seats).withColumns({"high": F.col("low"), "component": F.col("node")})
-    links = _forests(seats, texts, similarity)
+    links = _forests(lookup_join(texts, seats, ["node"]), similarity)
     components = materialize(connected_components(links))
     if not large_bytes:
         return components
@@ -82,48 +83,19 @@ def linked_components(
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    seats, seat_bytes = materialize_with_size(_seats_across_components(materialize(labelled)))
+    tiles = tiles_across_components(materialize(labelled), ["pivot"], _slice_share(), _SLICE_BYTES)
+    seats, seat_bytes = materialize_with_size(tiles.select(*_TILE, "node", "component"))
     if not seat_bytes:
         return components
-    return materialize(connected_components(links.union(_forests(seats, texts, similarity))))
+    more = _forests(sized_join(texts, seats, seat_bytes, ["node"]), similarity)
+    return materialize(connected_components(links.union(more)))
 
 
 def _slice_share() -> Column:
     return F.least("weight", F.lit(_SLICE_BYTES // 2))
 
 
-def _slices(weight: Column) -> Column:
-    return F.ceil(weight / _SLICE_BYTES)
-
-
-def _dealt(slices: Column) -> Column:
-    return F.pmod(F.xxhash64("pivot", "node"), slices)
-
-
-def _each_of(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
-
-
-def _seats_across_components(members: DataFrame) -> DataFrame:
-    """Tiles in which every two members of a group meet, unless both are of its main component."""
-    parts = members.groupBy("pivot", "component").agg(F.sum(_slice_share()).alias("weight"))
-    shapes = parts.groupBy("pivot").agg(
-        F.max_by("component", "weight").alias("main"),
-        _slices(F.max("weight")).alias("main_slices"),
-        _slices(F.sum("weight") - F.max("weight")).alias("other_slices"),
-    )
-    in_main = F.col("component") == F.col("main")
-    main, others = F.col("main_slices"), F.col("other_slices")
-    own = F.when(in_main, others + _dealt(main)).otherwise(_dealt(others))
-    return (
-        lookup_join(members, shapes.where(others > 0), ["pivot"])
-        .withColumn("partner", _each_of(F.when(in_main, others).otherwise(others + main)))
-        .withColumns({"low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
-        .select(*_TILE, "node", "component")
-    )
-
-
-def _forests(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _forests(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges (``a``, ``b``) that unite the components which hold similar texts within a tile."""
     threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
 
@@ -139,6 +111,6 @@ def _forests(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
                 united = known[sets.roots(known, similarity.screen(rows, sets), threshold)]
                 yield pa.record_batch({"a": known[known != united], "b": united[known != united]})
 
-    tiles = spread(seats.join(texts, "node"), *_TILE).sortWithinPartitions(*_TILE, F.desc("centrality"))
-    with releasing_shuffles(seats.sparkSession):
+    tiles = spread(seated, *_TILE).sortWithinPartitions(*_TILE, F.desc("centrality"))
+    with releasing_shuffles(seated.sparkSession):
         return materialize(tiles.mapInArrow(link, "a bigint, b bigint"))

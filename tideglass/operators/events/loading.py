@@ -22,12 +22,12 @@ def parse_event_files(listing: DataFrame) -> DataFrame:
     """One row per element of every event file, however often the file is listed.
 
     A file that isn't a JSON array gives one rejected row; an element without a position or an
-    area is rejected alone. Rejected rows keep their ``text``.
+    area is rejected alone. Rejected rows keep their ``text``. Files are parsed where they are read,
+    and only their elements are shuffled, so a large file is spread over all tasks.
     """
     files = (
         listing.where(F.col("file_path").rlike(EVENT_FILE))
         .select("file_path", "aoi_id", "file_text")
-        .dropDuplicates(["file_path"])
         .withColumn("_elements", json_document("file_text", "array<variant>"))
     )
     unreadable = F.isnull("_elements")
@@ -64,7 +64,7 @@ def parse_event_files(listing: DataFrame) -> DataFrame:
         *EVENT_COLUMNS,
         F.when(unplaced, F.coalesce("text", F.to_json("_element"))).alias("text"),
         REJECT_REASON,
-    )
+    ).dropDuplicates(list(FILE_ORDER))
 
 
 def unseen_events(events: DataFrame, warehouse: DataFrame) -> DataFrame:

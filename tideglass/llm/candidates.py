@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.llm.kernels.arrays import mixed, owners, run_offsets
+from tideglass.llm.kernels.arrays import mixed, row_order, run_offsets
 from tideglass.llm.kernels.text import string_bytes
 from tideglass.llm.scratch import Scratch
 from tideglass.operators.core.arrow import pack_bytes, values
@@ -18,6 +18,7 @@ from tideglass.session import shuffle_partitions
 _KEYS_PER_SHARD = 2_000_000
 _BYTES_PER_SEND = 8 << 20
 _CROWD = 8
+_SIEVE_BITS = 21
 
 # An entry is 40 bits of a key above the low bits of a node. Its packet says the rest of both.
 _NODE_BITS = 24
@@ -81,9 +82,9 @@ def _packets(nodes: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[pa.Re
     Of a key that is crowded here, only one entry goes there, to be seen by any stragglers. The crowd
     takes a route of this sender's own, so that no task gets all of a giant bucket.
     """
-    order = np.argsort(keys, axis=None)
-    ordered = keys.ravel()[order]
-    entries = ordered << _NODE_BITS | (nodes & _NODE_MASK)[order // keys.shape[1]]
+    order = row_order([(keys.ravel() >> 32) + (1 << 31)])
+    ordered = keys.take(order)
+    entries = ordered << _NODE_BITS | (nodes & _NODE_MASK).take(order // keys.shape[1])
     shard = ((ordered >> 32) + (1 << 31)) * shards >> 32
     runs = run_offsets(ordered)
     crowded = np.repeat(np.diff(runs) >= _CROWD, np.diff(runs))
@@ -110,11 +111,13 @@ def _shared_keys(packets: pa.Table) -> pa.Table:
     for is_crowd in (False, True):
         own = packets.filter(np.asarray(packets["crowded"]) == is_crowd)
         data, offsets = string_bytes(own["entries"].combine_chunks())
-        entries, packet = data.view(np.int64), owners(offsets // 8)
-        order = np.argsort(entries)
+        entries = data.view(np.int64)
+        suspects = _maybe_repeated(entries >> _NODE_BITS)
+        order = suspects[np.argsort(entries[suspects])]
         lengths = np.diff(run_offsets(entries[order] >> _NODE_BITS))
         shared, lengths = order[np.repeat(lengths > 1, lengths)], lengths[lengths > 1]
-        shard, base = (column[packet[shared]] for column in values(own, "shard", "base"))
+        packet = np.searchsorted(offsets // 8, shared, "right") - 1
+        shard, base = (column[packet] for column in values(own, "shard", "base"))
         nodes = base | entries[shared] & _NODE_MASK
         least = np.minimum.reduceat(nodes, np.cumsum(lengths) - lengths)
         columns = {
@@ -125,3 +128,11 @@ def _shared_keys(packets: pa.Table) -> pa.Table:
         }
         parts.append(pa.table(columns))
     return pa.concat_tables(parts)
+
+
+def _maybe_repeated(keys: np.ndarray) -> np.ndarray:
+    """The places of all repeated keys and a few more, found by a quick sort of their low halves."""
+    halves = np.sort(keys.astype(np.uint32))
+    sieve, mask = np.zeros(1 << _SIEVE_BITS, bool), (1 << _SIEVE_BITS) - 1
+    sieve[halves[1:][halves[1:] == halves[:-1]] & mask] = True
+    return np.flatnonzero(sieve.take(keys & mask))

@@ -5,9 +5,12 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from tideglass.llm.kernels.arrays import GOLDEN, mixed, offsets_of, row_keys, seeds
+from tideglass.llm.kernels.arrays import GOLDEN, mixed, offsets_of, ranges, row_keys, seeds
 from tideglass.operators.core.arrow import pack_bytes
 
+_NO_HASH = np.uint32(2**32 - 1)
+_BORROWINGS = 8
+
 
 def _shingles(
     symbols: np.ndarray, offsets: np.ndarray, width: int
@@ -60,6 +63,31 @@ def minhash_samples(hashes: np.ndarray, offsets: np.ndarray, samples: int) -> np
     return result
 
 
+def one_permutation_samples(hashes: np.ndarray, offsets: np.ndarray, samples: int) -> np.ndarray:
+    """:func:`minhash_samples` of 32-bit hashes at the cost of about one permutation.
+
+    A sample is the least hash in its share of the range. An empty share borrows from a fixed random
+    sequence of others (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing").
+    Where that fails too, as it does for short lists only, the sample gets a permutation of its own.
+    """
+    lengths = np.diff(offsets)
+    least = np.full((samples, len(lengths)), _NO_HASH)
+    cells = ((hashes >> 16) * samples >> 16) * len(lengths)
+    cells += np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
+    np.minimum.at(least.ravel(), cells, hashes)
+    result = least
+    for lenders in seeds(_BORROWINGS * samples, 3).reshape(-1, samples) % np.uint64(samples):
+        offered = least.take(lenders, axis=0)
+        offered |= (result != _NO_HASH) * _NO_HASH
+        result = np.minimum(result, offered, out=offered)
+
+    short = np.flatnonzero((result == _NO_HASH).any(axis=0))
+    theirs = hashes.take(ranges(offsets[short], lengths[short]))
+    own = minhash_samples(theirs, offsets_of(lengths[short]), samples)
+    result[:, short] = np.where(result[:, short] == _NO_HASH, own, result[:, short])
+    return result
+
+
 def parity_bitmaps(owner: np.ndarray, hashes: np.ndarray, lists: int, bits: int) -> np.ndarray:
     """For each list a row of 64-bit words, in which each of its hashes has flipped one bit."""
     places = owner * bits + (hashes % np.uint64(bits)).astype(np.int64)

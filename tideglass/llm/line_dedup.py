@@ -17,7 +17,7 @@ from tideglass.llm.kernels.minhash import (
     Banding,
     binary_rows,
     differing_bits,
-    minhash_samples,
+    one_permutation_samples,
     parity_bitmaps,
     shingle_hashes,
     shingle_ids,
@@ -57,7 +57,8 @@ class LineSimilarity:
     def bands(self, lines: pa.Array) -> pa.Array:
         """Each line's band keys."""
         hashes, offsets = shingle_hashes(*_characters(lines), self.shingle_chars)
-        return binary_rows(self.banding.keys(minhash_samples(hashes, offsets, self.samples)))
+        samples = one_permutation_samples(hashes, offsets, self.samples)
+        return binary_rows(self.banding.keys(samples))
 
     def elements(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return shingle_ids(*_characters(texts), self.shingle_chars)
@@ -110,10 +111,11 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         alone = places.where(F.col("component").isNull()).select("key", "line_no")
         linked = places.where(F.col("component").isNotNull()).groupBy("component")
         firsts = linked.agg(earliest("key", "line_no").alias("first"))
-        staying = alone.union(firsts.select("first.key", "first.line_no")).groupBy("key")
+        staying = alone.union(firsts.select("first.key", "first.line_no"))
+        by_document = staying.groupBy("key.text_hash", "key.doc_id").agg(F.collect_list("line_no").alias("staying"))
         marked = lookup_join(
             docs.select(document_key().alias("key"), lines.alias("lines")),
-            staying.agg(F.collect_list("line_no").alias("staying")),
+            by_document.select(F.struct("doc_id", "text_hash").alias("key"), "staying"),
             ["key"],
             "left",
         )

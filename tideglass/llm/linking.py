@@ -57,8 +57,8 @@ def linked_components(
     """
     groups = materialize(groups)
     nodes = groups.groupBy("node").agg(F.sum("shared").alias("centrality"))
-    # Every row weighs something, which limits a slice to a tenth of ``rowsPerSlice`` rows.
-    row_bytes = _SLICE_BYTES // max(2, tuning(groups.sparkSession, ROWS_PER_SLICE) // 10)
+    # Every row weighs something, which limits a slice to a twentieth of ``rowsPerSlice`` rows.
+    row_bytes = _SLICE_BYTES // max(2, tuning(groups.sparkSession, ROWS_PER_SLICE) // 20)
     weight = F.octet_length("text").cast("long") + row_bytes
     texts = scratch.table(with_texts(nodes).withColumn("weight", weight))
     members = materialize(groups.join(texts.select("node", "centrality", "weight"), "node"))

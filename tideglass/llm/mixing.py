@@ -145,7 +145,8 @@ def _balanced(cells: DataFrame, targets: DataFrame, mixture: Mixture) -> DataFra
     rate, tilt, gradient = mixture.rate(), F.col("tilt"), F.col("gradient")
     words = rate * F.col("members") * F.col("size")
     met = F.abs(gradient) <= _TOLERANCE * F.col("target")
-    newton = tilt - F.try_divide(gradient, "hessian")
+    # Dropping the last digits hides the order in which sums were taken, so that reruns agree exactly.
+    newton = F.format_string("%.9e", tilt - F.try_divide(gradient, "hessian")).try_cast("double")
     inside = (newton > F.col("low")) & (newton < F.col("high"))
     stepped = F.when(met, tilt).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)
     narrowed = {

@@ -81,3 +81,8 @@ def test_both_models_sum_to_one_after_seen_and_unseen_contexts(order):
     for gram in [*grams[::40], *word_grams(pa.array(["baxqdo"]), order)[0]]:
         continuations = gram >> np.uint64(8) << np.uint64(8) | np.arange(256, dtype=np.uint64)
         assert np.exp(log_probabilities(levels, continuations)).sum(axis=0) == pytest.approx([1, 1])
+
+
+def test_a_word_has_the_same_grams_in_a_small_and_a_large_batch():
+    few, many = (word_grams(pa.array(["grux"] * count), 7)[0] for count in (1, 100_000))
+    assert many[: len(few)].tobytes() == few.tobytes()

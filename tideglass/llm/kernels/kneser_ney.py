@@ -44,15 +44,17 @@ def word_grams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     spaced = np.full(len(data) + 8 * len(words) + 8, ord(" "), np.uint8)
     spaced[ranges(starts, lengths)] = data
     eights = np.ndarray(len(spaced) - 7, ">u8", spaced, strides=1)
-    return eights[ranges(starts - 7, lengths + 1)] & LOW_BYTES[order], offsets_of(lengths + 1)
+    grams = eights[ranges(starts - 7, lengths + 1)].astype(np.uint64)
+    return grams & LOW_BYTES[order], offsets_of(lengths + 1)
 
 
 def estimate(grams: np.ndarray, counts: np.ndarray, order: int, strength: float) -> list[Level]:
     """The levels from order 1 up, given sorted n-grams and a column of ``counts`` per class.
 
     Each class discounts its own counts and interpolates with one shared Kneser-Ney model, made of
-    the pooled counts and, below them, the pooled continuation counts. ``strength`` is added to every
-    class's backoff mass, so that classes differ only in contexts that they have seen often enough.
+    the pooled counts and, below them, the pooled continuation counts. ``strength`` is added to
+    every class's backoff mass, so that classes differ only in contexts that they have seen often
+    enough.
     """
     tables = [(grams, counts.sum(axis=1))]
     for lower in range(order - 1, 0, -1):
@@ -68,10 +70,15 @@ def estimate(grams: np.ndarray, counts: np.ndarray, order: int, strength: float)
     classes = [_interpolated(grams, own, below, strength) for own in counts.T]
     own_probability = np.hstack([level.log_probability for level in classes])
     own_backoff = np.hstack([level.log_backoff for level in classes])
-    return [*levels, Level(grams, own_probability, shared.contexts, own_backoff + shared.log_backoff)]
+    return [
+        *levels,
+        Level(grams, own_probability, shared.contexts, own_backoff + shared.log_backoff),
+    ]
 
 
-def _interpolated(grams: np.ndarray, counts: np.ndarray, below: np.ndarray, strength: float) -> Level:
+def _interpolated(
+    grams: np.ndarray, counts: np.ndarray, below: np.ndarray, strength: float
+) -> Level:
     once, twice = np.sum(counts == 1) + 1, np.sum(counts == 2) + 1
     taken = np.minimum(counts, once / (once + 2 * twice))
     offsets = run_offsets(grams >> _BYTE)
@@ -102,4 +109,6 @@ def word_log_likelihoods(levels: list[Level], words: pa.Array) -> np.ndarray:
     """For each class, a row with the log probability of each word."""
     grams, offsets = word_grams(words, len(levels))
     distinct, place = np.unique(grams, return_inverse=True)
-    return np.stack([list_sums(own[place], offsets) for own in log_probabilities(levels, distinct).T])
+    return np.stack(
+        [list_sums(own[place], offsets) for own in log_probabilities(levels, distinct).T]
+    )

@@ -64,14 +64,16 @@ def fit_toxicity(
     Training takes a fixed pseudo-random sample of whole, distinct texts of at most ``sample_bytes``
     in all, an eighth of which is set aside for toxic ones. The model has at most one n-gram of each
     order, up to ``order`` bytes, per sampled byte, which bounds what is collected and broadcast.
-    Scores are calibrated by four-fold cross-validation, as if ``toxic_prior`` of all texts were toxic.
+    Scores are calibrated by four-fold cross-validation, as if ``toxic_prior`` of all texts were
+    toxic.
 
     Null labels and ids are ignored, and a text that is labelled both ways is toxic. Without
     examples of both classes, every text scores ``toxic_prior``.
     """
     if not 1 <= order <= 8:
         raise ValueError("The order must be from 1 to 8")
-    sample = materialize(_sample(docs, labels, sample_bytes)).coalesce(1 + sample_bytes // _BATCH_BYTES)
+    tasks = 1 + sample_bytes // _BATCH_BYTES
+    sample = materialize(_sample(docs, labels, sample_bytes)).coalesce(tasks)
     grams, counts = _count_grams(sample, order)
 
     def levels_from(own: np.ndarray) -> Broadcast:
@@ -105,7 +107,9 @@ def _sample(docs: DataFrame, labels: DataFrame, sample_bytes: int) -> DataFrame:
     )
     texts = materialize(
         labelled.groupBy("key.text_hash").agg(
-            F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.max("toxic").alias("toxic")
+            F.min("doc_id").alias("doc_id"),
+            F.max("size").alias("size"),
+            F.max("toxic").alias("toxic"),
         )
     )
 
@@ -115,7 +119,9 @@ def _sample(docs: DataFrame, labels: DataFrame, sample_bytes: int) -> DataFrame:
         spent = F.sum("size").over(Window.partitionBy("toxic").orderBy("text_hash"))
         return first.withColumn("spent", spent).where(F.col("spent") <= allowance)
 
-    ordinary, toxic = (drawn(label, int(share * sample_bytes)) for label, share in enumerate(_SAMPLE_SHARES))
+    ordinary, toxic = (
+        drawn(label, int(share * sample_bytes)) for label, share in enumerate(_SAMPLE_SHARES)
+    )
     fold = F.row_number().over(Window.partitionBy("toxic").orderBy("text_hash")) % _FOLDS
     chosen = ordinary.union(toxic).select(
         F.struct("doc_id", "text_hash").alias("key"), "toxic", fold.alias("fold")

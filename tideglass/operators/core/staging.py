@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from tideglass.session import shared_folder, shuffle_partitions
 
 _FIELD_BYTES = 8
+_BYTES_PER_TASK = 16 << 20
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,9 +41,20 @@ def materialize_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize rows and measure their :func:`size_in_bytes`."""
+    """Materialize rows and measure their :func:`size_in_bytes`.
+
+    However many tasks wrote them, they are read by no more than their size calls for.
+    """
     stored, totals = materialize_with_totals(rows, size=size_in_bytes(rows))
-    return stored, totals["size"]
+    tasks = max(
+        rows.sparkSession.sparkContext.defaultParallelism, totals["size"] // _BYTES_PER_TASK
+    )
+    return stored.coalesce(tasks), totals["size"]
+
+
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """:func:`materialize_with_size` for callers that only want the fewer tasks."""
+    return materialize_with_size(rows)[0]
 
 
 def size_in_bytes(rows: DataFrame) -> Column:

@@ -21,7 +21,7 @@ from tideglass.operators.core.arrow import values, whole_groups
 from tideglass.operators.core.components import connected_components
 from tideglass.operators.core.crowds import TILE, each_slice, own_slice, tiles_across_components
 from tideglass.operators.core.joins import lookup_join, sized_join
-from tideglass.operators.core.staging import materialize, materialize_with_size, spread
+from tideglass.operators.core.staging import materialize, materialize_compactly, materialize_with_size, spread
 from tideglass.session import ROWS_PER_SLICE, tuning
 
 _SLICE_BYTES = 1 << 20
@@ -55,13 +55,13 @@ def linked_components(
     member. That settles a crowd of copies. Only where a group still has several components are its
     slices then paired, and never two that both belong to its largest component.
     """
-    groups = materialize(groups)
+    groups = materialize_compactly(groups)
     nodes = groups.groupBy("node").agg(F.sum("shared").alias("centrality"))
     # Every row weighs something, which limits a slice to a twentieth of ``rowsPerSlice`` rows.
     row_bytes = _SLICE_BYTES // max(2, tuning(groups.sparkSession, ROWS_PER_SLICE) // 20)
     weight = F.octet_length("text").cast("long") + row_bytes
     texts = scratch.table(with_texts(nodes).withColumn("weight", weight))
-    members = materialize(groups.join(texts.select("node", "centrality", "weight"), "node"))
+    members = materialize_compactly(groups.join(texts.select("node", "centrality", "weight"), "node"))
 
     sized = members.groupBy("pivot").agg(
         F.ceil(F.sum(_slice_share()) / _SLICE_BYTES).alias("slices"),
@@ -78,12 +78,9 @@ def linked_components(
     if not large_bytes:
         return components
 
-    labelled = (
-        sized_join(members, large, large_bytes, ["pivot"], "semi")
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    tiles = tiles_across_components(materialize(labelled), ["pivot"], _slice_share(), _SLICE_BYTES)
+    in_large = sized_join(members, large, large_bytes, ["pivot"], "semi")
+    labelled = lookup_join(in_large, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+    tiles = tiles_across_components(materialize_compactly(labelled), ["pivot"], _slice_share(), _SLICE_BYTES)
     seats, seat_bytes = materialize_with_size(tiles.select(*_TILE, "node", "component"))
     if not seat_bytes:
         return components
@@ -113,4 +110,4 @@ def _forests(seated: DataFrame, similarity: Similarity) -> DataFrame:
 
     tiles = spread(seated, *_TILE).sortWithinPartitions(*_TILE, F.desc("centrality"))
     with releasing_shuffles(seated.sparkSession):
-        return materialize(tiles.mapInArrow(link, "a bigint, b bigint"))
+        return materialize_compactly(tiles.mapInArrow(link, "a bigint, b bigint"))

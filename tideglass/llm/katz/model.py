@@ -22,6 +22,7 @@ from tideglass.session import shuffle_partitions
 SHARD_SIZE = 1_000_000
 
 _PARTS_PER_SHARD = 8
+_ROWS_PER_BUCKET = 8
 
 
 @dataclass
@@ -43,7 +44,7 @@ class KatzModel:
     def table(self, order: Order) -> DataFrame:
         """The shards of one order."""
         schema = shards.table_schema(order)
-        return read_bucketed(self.spark, self._path(order), schema, "shard", order.shards)
+        return read_bucketed(self.spark, self._path(order), schema, "shard", order.buckets)
 
     def score(self, docs: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
         """For every row: doc_id, n_tokens, n_known, base_score and score.
@@ -65,7 +66,7 @@ class KatzModel:
     def _add_words(self, corpus: "_Corpus", order: Order) -> None:
         packets = corpus.packets(partial(Block.word_packets, unigrams=order), shards.WORD_PACKETS)
         words = _by_shard(packets, order).applyInArrow(shards.counted_words, shards.WORDS)
-        table = write_bucketed(words, self._path(order), "shard", order.shards)
+        table = write_bucketed(words, self._path(order), "shard", order.buckets)
         self.words, *frequencies = _totals(table, F.col("n_words"), *_frequencies())
         self.orders.append(order.discounted(frequencies))
         corpus.advance(self, self.orders[-1])
@@ -81,13 +82,13 @@ class KatzModel:
             lambda own: shards.counted_grams(own, order, lower), shards.counted_schema(order)
         )
         with Scratch(self.spark, "katz-counts") as scratch:
-            counted = write_bucketed(counted, scratch.new_path(), "shard", order.shards)
+            counted = write_bucketed(counted, scratch.new_path(), "shard", order.buckets)
             final = order.discounted(_totals(counted, *_frequencies()))
             both = counted.groupBy("shard").cogroup(_split_contexts(counted, final).groupBy("shard"))
             weighted = both.applyInArrow(
                 lambda own, wholes: shards.weighted_grams(own, wholes, final), shards.table_schema(final)
             )
-            write_bucketed(weighted, self._path(final), "shard", final.shards)
+            write_bucketed(weighted, self._path(final), "shard", final.buckets)
             self.orders.append(final)
             corpus.advance(self, final, senders=counted.select("shard", F.inline("senders")))
 
@@ -122,10 +123,9 @@ def fit_and_score(
         tokens, block_words = _totals(corpus.blocks, in_block, F.col("n_distinct"))
         model = KatzModel(spark, folder, tokens)
         for n in range(1, order + 1):
-            if n == 1:
-                model._add_words(corpus, Order(n, 1 + block_words // shard_size, part_tokens))
-            else:
-                model._add_grams(corpus, Order(n, 1 + tokens // shard_size, part_tokens))
+            count = 1 + (block_words if n == 1 else tokens) // shard_size
+            add = model._add_words if n == 1 else model._add_grams
+            add(corpus, Order(n, count, _buckets_for(spark, count), part_tokens))
         model._write_summary()
         return model, corpus.scores()
 
@@ -139,6 +139,7 @@ class _Corpus:
         texts = docs.select("doc_id", training.alias("train"), whole_text().alias("text"))
         gather = partial(blocks.hashed_blocks, block_tokens=3 * shard_size // 2)
         self._store(texts.mapInArrow(gather, blocks.HASHED))
+        self._buckets = _buckets_for(docs.sparkSession, self.blocks.count())
 
     def packets(self, send: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """What ``send`` makes of every block."""
@@ -192,9 +193,15 @@ class _Corpus:
             self._scratch.discard(before)
 
 
+def _buckets_for(spark: SparkSession, rows: int) -> int:
+    """Enough buckets for all cores, yet with enough blocks or shards in each to be worth a task."""
+    wanted = max(min(rows, 2 * spark.sparkContext.defaultParallelism), 1 + rows // _ROWS_PER_BUCKET)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def _by_shard(packets: DataFrame, order: Order) -> GroupedData:
     """Packets in as many partitions as the table has buckets, so that each task fills one."""
-    return packets.repartition(order.shards, "shard").groupBy("shard")
+    return packets.repartition(order.buckets, "shard").groupBy("shard")
 
 
 def _frequencies() -> list[Column]:

@@ -21,11 +21,13 @@ class Order:
     Such a context counts one more occurrence instead, so that no word is impossible after it.
 
     ``freed[r]`` is what Good-Turing takes from a count of r, and ``freed_in_all`` the sum of that
-    over the table. A context is split into one part per ``part_tokens`` of its occurrences.
+    over the table. A context is split into one part per ``part_tokens`` of its occurrences. The shards
+    are stored in ``buckets``, each of which is one task's work.
     """
 
     n: int
     shards: int
+    buckets: int
     part_tokens: int
     freed: Sequence[float] = ()
     freed_in_all: float = 0.0

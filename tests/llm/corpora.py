@@ -30,7 +30,8 @@ ODD_ROWS: list[Row] = [
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key row count size hash chunk place recipe kept keep_id n_rows node component a b score rate"
-    " copies target stratum term line lines ids words label toxic block shard _salt _ways dotted.name"
+    " copies target stratum term line lines ids words label toxic block shard"
+    " _salt _ways dotted.name"
 ).split()
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)

@@ -83,7 +83,11 @@ def assert_scores(found, rows, plain: PlainKatz) -> None:
 def rows():
     writer = Writer(5)
     texts = [writer.line(writer.randint(0, 80)) for _ in range(100)]
-    texts += ["Always the SAME words"] * 400 + ["always different", "the same thing", "la " * 50_000]
+    texts += ["Always the SAME words"] * 400 + [
+        "always different",
+        "the same thing",
+        "la " * 50_000,
+    ]
     return [*ODD_ROWS, *enumerate(texts, 4)]
 
 
@@ -93,7 +97,12 @@ def training_texts(rows) -> list[str | None]:
 
 def test_the_plain_model_is_normalised(rows):
     plain = PlainKatz(training_texts(rows), 3)
-    for context in [*list(plain.after)[::150], ("always", "the"), ("never", "seen"), (START, START)]:
+    for context in [
+        *list(plain.after)[::150],
+        ("always", "the"),
+        ("never", "seen"),
+        (START, START),
+    ]:
         total = sum(plain.probability(context, word) for word in [*plain.after[()], UNKNOWN])
         assert total == pytest.approx(1, abs=1e-12)
 
@@ -122,7 +131,9 @@ def test_without_training_rows_every_score_is_zero(spark, rows, tmp_path):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 2**40)), max_size=9), max_size=5))
+@given(
+    st.lists(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 2**40)), max_size=9), max_size=5)
+)
 def test_sorted_lists_survive_packing(lists):
     rows = np.array([row for own in lists for row in sorted(own)], np.int64).reshape(-1, 2)
     offsets = np.cumsum([0, *map(len, lists)])

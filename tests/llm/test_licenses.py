@@ -20,7 +20,9 @@ def brute_force(text: str | None, threshold: str) -> tuple:
         if words[start : start + len(phrase.split())] == phrase.split()
     ]
     matches = []
-    for label, template in ((name, words_of(t, WORD)) for name in TEMPLATES for t in TEMPLATES[name]):
+    for label, template in (
+        (name, words_of(t, WORD)) for name in TEMPLATES for t in TEMPLATES[name]
+    ):
         stride = next(2**power for power in range(3, 20) if 2**power >= len(template))
         for start in range(0, max(1, len(words) - stride), stride):
             shared = set(template) & set(words[start : start + 2 * stride])
@@ -47,9 +49,13 @@ def test_the_filters_lose_no_block(spark, threshold):
     notices = [text for texts in TEMPLATES.values() for text in texts] + list(PHRASES)
     rows = list(ODD_ROWS)
     for doc_id in range(150):
-        damaged = [word for word in writer.choice(notices).split() if writer.random() > doc_id / 400]
+        damaged = [
+            word for word in writer.choice(notices).split() if writer.random() > doc_id / 400
+        ]
         wrapped = "".join(word + writer.choice([" ", " ", "\n * "]) for word in damaged)
-        rows.append((doc_id, writer.prose(doc_id % 70) + wrapped * (1 + doc_id % 2) + writer.prose(9)))
+        rows.append(
+            (doc_id, writer.prose(doc_id % 70) + wrapped * (1 + doc_id % 2) + writer.prose(9))
+        )
     found = scanned(with_clashing_columns(frame(spark, rows)), threshold=float(threshold))
     assert bag(found) == bag((doc_id, *brute_force(text, threshold)) for doc_id, text in rows)
     assert sum(bool(row[3]) for row in found) > 30

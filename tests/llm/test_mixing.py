@@ -14,7 +14,9 @@ MIXTURE = Mixture(weights=(3, 1, 2), volume=1.5, max_copies=2)
 @pytest.fixture(scope="module")
 def rows():
     writer = Writer(3)
-    sources = writer.choices(["web", "Books", "code", "äther", "news", None], [9, 1, 3, 2, 4, 2], k=400)
+    sources = writer.choices(
+        ["web", "Books", "code", "äther", "news", None], [9, 1, 3, 2, 4, 2], k=400
+    )
     rows = [
         (doc_id, writer.line(1 + int(writer.lognormvariate(3, 1))), source)
         for doc_id, source in enumerate(sources)
@@ -38,7 +40,11 @@ def shared_out(rows, weights: dict | None = None, volume=1.5, limit=2) -> dict:
     while True:
         rest = {source: weights.get(source, 1) for source in order if source not in targets}
         shares = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
-        over = {source: limit * sizes[source] for source in rest if shares[source] > limit * sizes[source]}
+        over = {
+            source: limit * sizes[source]
+            for source in rest
+            if shares[source] > limit * sizes[source]
+        }
         if not over:
             return targets | shares
         targets, left = targets | over, left - sum(over.values())
@@ -84,7 +90,9 @@ def test_named_weights_with_a_small_or_an_unreachable_volume(spark, rows, volume
     found = plan_mix(frame(spark, rows, "source"), Mixture(weights, volume, limit)).collect()
     targets = shared_out(rows, weights, volume, limit)
     assert {row.source: row.target for row in found} == pytest.approx(targets)
-    assert sum(row.rate * row.size for row in found) == pytest.approx(sum(targets.values()), rel=2e-6)
+    assert sum(row.rate * row.size for row in found) == pytest.approx(
+        sum(targets.values()), rel=2e-6
+    )
     assert max(row.copies for row in found) == limit
 
 

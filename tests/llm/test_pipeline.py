@@ -14,7 +14,7 @@ TOXIC = set(range(0, 200, 8))
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory) -> str:
-    """Documents 200 to 209 copy those from 1 to 10, and 210 to 219 nearly copy those from 11 to 20."""
+    """Documents 200 to 209 copy 1 to 10, and 210 to 219 nearly copy 11 to 20."""
     writer, folder = Writer(20), tmp_path_factory.mktemp("corpus")
     # "zhlob" is an insult that is made up for the test.
     texts = [writer.line(150) + " zhlob" * 6 * (doc_id in TOXIC) for doc_id in range(200)]
@@ -23,7 +23,9 @@ def data_dir(spark, tmp_path_factory) -> str:
     docs = with_clashing_columns(frame(spark, rows + [(*row, None) for row in ODD_ROWS], "source"))
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int(doc_id in TOXIC)) for doc_id in range(150)]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
     return str(folder)
 
 
@@ -39,12 +41,15 @@ def test_each_stage_takes_effect_and_the_run_joins_them(spark, data_dir, tmp_pat
     assert ids[0] - ids[1] == Counter(TOXIC | {207, 215})
     assert ids[1] - ids[2] == Counter([1, 2, 3, 4, 5, 6, 7, 9, 10, -7, None, 9003])
     assert ids[2] - ids[3] == Counter(set(range(210, 220)) - {215})
-    assert set(ids[4]) <= set(ids[3]) and ids[4].total() == pytest.approx(1.5 * ids[3].total(), rel=0.05)
+    assert set(ids[4]) <= set(ids[3]) and ids[4].total() == pytest.approx(
+        1.5 * ids[3].total(), rel=0.05
+    )
 
     tokenized = corpus_pipeline.run(spark, data_dir).collect()
     assert all(len(row.ids) == row.n_tokens for row in tokenized)
     assert bag((row.doc_id, row.decoded_sha256) for row in tokenized) == bag(
-        (row.doc_id, hashlib.sha256((row.text or "").encode()).hexdigest()) for row in docs.collect()
+        (row.doc_id, hashlib.sha256((row.text or "").encode()).hexdigest())
+        for row in docs.collect()
     )
 
 

@@ -49,7 +49,14 @@ def documents():
         texts.append(base := writer.edited(base, 1))
     counted = [f"w{number}" for number in range(24)]
     texts += [" ".join(counted[:length]) for length in (15, 19, 22)]
-    texts += ["Two  WORDS", "two\nwords", "two words two", "É a", "é a", texts[0].replace(" ", "\t")]
+    texts += [
+        "Two  WORDS",
+        "two\nwords",
+        "two words two",
+        "É a",
+        "é a",
+        texts[0].replace(" ", "\t"),
+    ]
     long_text = writer.line(60_000)
     texts += [long_text, writer.edited(long_text, 300)]
     writer.shuffle(texts)

@@ -47,7 +47,9 @@ def test_sections_change_no_id(spark, rows, section_chars):
     path = tokenizer_file(RANK_FILE)
     entries = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    whole = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     found = encode(with_clashing_columns(frame(spark, rows)), path, section_chars).collect()
     assert bag((row.doc_id, *row.ids) for row in found) == bag(
         (doc_id, *whole.encode_ordinary(text or "")) for doc_id, text in rows

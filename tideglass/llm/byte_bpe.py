@@ -56,7 +56,9 @@ class _Codec:
             return self._splitting.encode_ordinary(section)
         # Without a safe boundary, one match may be long enough to overflow tiktoken's regex stack.
         matches = regex.finditer(SPLIT_PATTERN, section)
-        return [token for match in matches for token in self._single_match.encode_ordinary(match[0])]
+        return [
+            token for match in matches for token in self._single_match.encode_ordinary(match[0])
+        ]
 
     def _ids(self, text: str) -> np.ndarray:
         sections = self._sections(text)

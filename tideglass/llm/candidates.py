@@ -29,12 +29,12 @@ _PACKETS = "route bigint, shard bigint, base bigint, crowded boolean, entries bi
 def candidate_groups(signed: DataFrame, n_keys: int, scratch: Scratch) -> DataFrame:
     """Given each ``node``'s ``bands``, ``n_keys`` keys in all, who needs comparing with whom.
 
-    The nodes that share a key are a *bucket*, and the least of them is its ``pivot``. Buckets with the
-    same pivot make one group, so close copies meet once rather than once per band. The result lists
-    each group's ``node``s, with the number of buckets ``shared``.
+    The nodes that share a key are a *bucket*, and the least of them is its ``pivot``. Buckets with
+    the same pivot make one group, so close copies meet once rather than once per band. The result
+    lists each group's ``node``s, with the number of buckets ``shared``.
 
-    Nearly all keys occur once. They are weeded out at eight bytes each, in packets rather than rows,
-    which are fullest if nodes are numbered consecutively.
+    Nearly all keys occur once. They are weeded out at eight bytes each, in packets rather than
+    rows, which are fullest if nodes are numbered consecutively.
     """
     shards = max(shuffle_partitions(signed.sparkSession), n_keys // _KEYS_PER_SHARD)
     packets = signed.select("node", "bands").mapInArrow(partial(_send, shards=shards), _PACKETS)
@@ -79,8 +79,8 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _packets(nodes: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
     """Address each entry to its key's shard.
 
-    Of a key that is crowded here, only one entry goes there, to be seen by any stragglers. The crowd
-    takes a route of this sender's own, so that no task gets all of a giant bucket.
+    Of a key that is crowded here, only one entry goes there, to be seen by any stragglers. The
+    crowd takes a route of this sender's own, so that no task gets all of a giant bucket.
     """
     order = row_order([(keys.ravel() >> 32) + (1 << 31)])
     ordered = keys.take(order)

@@ -46,7 +46,7 @@ def document_key(*more: str) -> Column:
 
 
 def earliest(key: str, *more: str) -> Column:
-    """Aggregate: a struct with the least :func:`document_key`, null ids last, and ``more`` columns."""
+    """Aggregate: a struct with the least :func:`document_key`, null ids last, and ``more``."""
     return F.min(F.struct(F.col(f"{key}.doc_id").isNull().alias("unnamed"), key, *more))
 
 

@@ -42,9 +42,9 @@ def build_lexicon(
 ) -> Lexicon:
     """The terms whose ln(rows / rows with the term) lies in the band, counted over all rows.
 
-    Terms are lower-cased runs of letters and digits. The default band is from about a tenth down to a
-    thousandth of the rows, so the lexicon stops growing with the corpus. Subset k, from 0, holds each
-    term with the chance ``thinning`` to the power of k.
+    Terms are lower-cased runs of letters and digits. The default band is from about a tenth down to
+    a thousandth of the rows, so the lexicon stops growing with the corpus. Subset k, from 0, holds
+    each term with the chance ``thinning`` to the power of k.
     """
     if not 1 <= subsets <= _MAX_SUBSETS:
         raise ValueError(f"There must be 1 to {_MAX_SUBSETS} subsets")
@@ -67,8 +67,9 @@ def fingerprints(
     """For every row, the named columns and a ``fingerprint`` that depends on its text alone.
 
     That is, for each subset, a hash of the text's sorted distinct terms in it, or nothing if there
-    are none, joined by dashes. Too few terms would make unrelated texts collide. So a text with fewer
-    than ``min_terms`` in the lexicon, such as a null or empty one, gets just a hash of itself.
+    are none, joined by dashes. Too few terms would make unrelated texts collide. So a text with
+    fewer than ``min_terms`` in the lexicon, such as a null or empty one, gets just a hash of
+    itself.
     """
     keyed = with_evaluated(docs.select("doc_id", "text"), key=document_key())
     terms = keyed.select("key", _each_term()).select("key", F.xxhash64("word").alias("term"))

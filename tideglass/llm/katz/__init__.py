@@ -1,9 +1,9 @@
 """Katz backoff language models of a whole corpus, with no cut-off and no vocabulary limit.
 
-Neither the model nor its vocabulary has to fit on one machine. The corpus is stored once, as *blocks*
-of token numbers, and the n-grams of each order are stored as *shards*. Both are bucketed tables that
-are never shuffled again. Only packets travel between them: a block sends each of its distinct
-n-grams once, to be counted or looked up, and the shard answers in the same sequence.
+Neither the model nor its vocabulary has to fit on one machine. The corpus is stored once, as
+*blocks* of token numbers, and the n-grams of each order are stored as *shards*. Both are bucketed
+tables that are never shuffled again. Only packets travel between them: a block sends each of its
+distinct n-grams once, to be counted or looked up, and the shard answers in the same sequence.
 
 A context's n-grams share a shard, unless the context is frequent; then they are split over as many
 as it takes. :mod:`.model` holds the Spark jobs, :mod:`.blocks` and :mod:`.shards` the work of their

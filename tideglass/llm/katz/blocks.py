@@ -29,7 +29,7 @@ from tideglass.llm.kernels.varints import (
 )
 from tideglass.operators.core.arrow import pack_lists
 
-# ``tokens`` number the block's distinct words, of which first the hashes and later the ids are known.
+# ``tokens`` number the block's distinct words, known first by their hashes and later by their ids.
 _DOCUMENTS = "block bigint, doc_id array<bigint>, train array<boolean>, n_tokens array<bigint>"
 HASHED = f"{_DOCUMENTS}, tokens {INTEGERS}, n_distinct bigint, hashes binary"
 SCORED = f"{_DOCUMENTS}, n_known array<bigint>, base_score array<double>, score array<double>"
@@ -83,13 +83,20 @@ class _Routes:
     """
 
     def __init__(
-        self, order: Order, places: np.ndarray, grams: list[np.ndarray], ids: np.ndarray, totals: np.ndarray
+        self,
+        order: Order,
+        places: np.ndarray,
+        grams: list[np.ndarray],
+        ids: np.ndarray,
+        totals: np.ndarray,
     ):
         """The tokens' ``grams`` are in the block's own small numbers for the ascending ``ids``."""
         self._ids = [ids.take(column) for column in grams]
         self._shard = order.shard_of(self._ids, totals)
         sequence = row_order([self._shard, *grams])
-        self.places, self.offsets = places.take(sequence), run_offsets(row_keys(grams).take(sequence))
+        self.places, self.offsets = places.take(sequence), run_offsets(
+            row_keys(grams).take(sequence)
+        )
         self._examples = sequence.take(self.offsets[:-1])
 
     def examples(self) -> np.ndarray:
@@ -137,7 +144,10 @@ class Block:
             "score": np.log10(probability),
         }
         return self._with(
-            **{name: _cell(list_sums(each[renumbered], self.offsets)) for name, each in per_word.items()},
+            **{
+                name: _cell(list_sums(each[renumbered], self.offsets))
+                for name, each in per_word.items()
+            },
             tokens=pack_integers(renumbered),
             ids=pack_sorted([ids])[0],
             codes1=pack_integers(codes),
@@ -219,7 +229,7 @@ class Block:
         return self._codes(n - 1).take(places), totals
 
     def _addressed(self, shard: np.ndarray) -> tuple[np.ndarray, dict]:
-        """For items in the order of their shards, the offsets of the packets and their addresses."""
+        """For items sorted by shard, the offsets of the packets and their addresses."""
         cuts = run_offsets(shard)
         block = np.full(len(cuts) - 1, self._row["block"][0].as_py())
         return cuts, {"shard": shard[cuts[:-1]].astype(np.int64), "block": block}
@@ -236,7 +246,9 @@ class Block:
             shifted = self._previous(shifted, self.tokens[-1])
             context.append(shifted.take(places))
         (ids,), _ = unpack_sorted([self._row["ids"]])
-        return _Routes(order, places, [*context, self.tokens.take(places)], ids, totals.take(places))
+        return _Routes(
+            order, places, [*context, self.tokens.take(places)], ids, totals.take(places)
+        )
 
     def _gram_packets(self, order: Order, routes: _Routes) -> tuple[np.ndarray, dict]:
         cuts, address = self._addressed(routes.shards())

@@ -50,9 +50,9 @@ class KatzModel:
         """For every row: doc_id, n_tokens, n_known, base_score and score.
 
         Tokens are the words between ASCII white space, with A-Z in lower case, and one end token,
-        which is all that a null or empty text has. ``n_known`` of them occur in training. ``score`` is
-        the text's log10 probability, with all unknown words as one. ``base_score`` is the same under
-        add-one unigrams, for comparison. Ids play no part, so they may be null or repeated.
+        which is all that a null or empty text has. ``n_known`` of them occur in training. ``score``
+        is the text's log10 probability, with all unknown words as one. ``base_score`` is the same
+        under add-one unigrams, for comparison. Ids play no part, so they may be null or repeated.
         """
         with Scratch(self.spark, "katz") as scratch:
             corpus = _Corpus(docs, F.lit(False), len(self.orders), shard_size, scratch)
@@ -84,16 +84,23 @@ class KatzModel:
         with Scratch(self.spark, "katz-counts") as scratch:
             counted = write_bucketed(counted, scratch.new_path(), "shard", order.buckets)
             final = order.discounted(_totals(counted, *_frequencies()))
-            both = counted.groupBy("shard").cogroup(_split_contexts(counted, final).groupBy("shard"))
+            both = counted.groupBy("shard").cogroup(
+                _split_contexts(counted, final).groupBy("shard")
+            )
             weighted = both.applyInArrow(
-                lambda own, wholes: shards.weighted_grams(own, wholes, final), shards.table_schema(final)
+                lambda own, wholes: shards.weighted_grams(own, wholes, final),
+                shards.table_schema(final),
             )
             write_bucketed(weighted, self._path(final), "shard", final.buckets)
             self.orders.append(final)
             corpus.advance(self, final, senders=counted.select("shard", F.inline("senders")))
 
     def _write_summary(self) -> None:
-        summary = {"tokens": self.tokens, "words": self.words, "orders": list(map(asdict, self.orders))}
+        summary = {
+            "tokens": self.tokens,
+            "words": self.words,
+            "orders": list(map(asdict, self.orders)),
+        }
         row = self.spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(summary)))
         row.write.text(f"{self.folder}/summary")
 
@@ -105,12 +112,13 @@ def fit_and_score(
     order: int = 3,
     shard_size: int = SHARD_SIZE,
 ) -> tuple[KatzModel, DataFrame]:
-    """Estimate a model into a new folder, and return it with its :meth:`KatzModel.score` of all rows.
+    """Estimate a model into a new folder, and return it with :meth:`KatzModel.score`'s rows.
 
-    It learns from every row, repeats included, or from those for which ``training`` is true. Without
-    any, all tokens are unknown and every score is 0. Each order is estimated from the corpus as the
-    orders below have scored it, so the scores come almost for free. Words are told apart by 64-bit
-    hashes. ``shard_size`` bounds the n-grams that a task holds at once and has no effect on results.
+    It learns from every row, repeats included, or from those for which ``training`` is true.
+    Without any, all tokens are unknown and every score is 0. Each order is estimated from the
+    corpus as the orders below have scored it, so the scores come almost for free. Words are told
+    apart by 64-bit hashes. ``shard_size`` bounds the n-grams that a task holds at once and has no
+    effect on results.
     """
     if order < 1:
         raise ValueError("The order must be 1 or more")
@@ -133,7 +141,9 @@ def fit_and_score(
 class _Corpus:
     """The documents as a bucketed table of blocks, which is replaced as each order scores them."""
 
-    def __init__(self, docs: DataFrame, training: Column, orders: int, shard_size: int, scratch: Scratch):
+    def __init__(
+        self, docs: DataFrame, training: Column, orders: int, shard_size: int, scratch: Scratch
+    ):
         self._orders, self._scratch, self._path = orders, scratch, None
         self._buckets = shuffle_partitions(docs.sparkSession)
         texts = docs.select("doc_id", training.alias("train"), whole_text().alias("text"))
@@ -152,12 +162,18 @@ class _Corpus:
         return self.blocks.mapInArrow(each_block, schema)
 
     def advance(self, model: KatzModel, order: Order, senders: DataFrame | None = None) -> None:
-        """Look up the blocks' n-grams in the next order's table, which knows those of its ``senders``."""
+        """Score by the next order's table, which already knows the n-grams of its ``senders``."""
         table, last = model.table(order), order.n == self._orders
         if order.n == 1:
-            questions = self.packets(partial(Block.word_packets, unigrams=order), shards.WORD_PACKETS)
-            answer, answers_schema = partial(shards.word_answers, unigrams=order), shards.WORD_ANSWERS
-            update = partial(Block.with_words, unigrams=order, tokens=model.tokens, words=model.words)
+            questions = self.packets(
+                partial(Block.word_packets, unigrams=order), shards.WORD_PACKETS
+            )
+            answer, answers_schema = (
+                partial(shards.word_answers, unigrams=order), shards.WORD_ANSWERS
+            )
+            update = partial(
+                Block.with_words, unigrams=order, tokens=model.tokens, words=model.words
+            )
         else:
             ask = partial(Block.question_packets, order=order)
             questions = self.packets(ask, shards.questions_schema(order))
@@ -168,7 +184,9 @@ class _Corpus:
         answers = (
             questions.groupBy("shard")
             .cogroup(table.groupBy("shard"))
-            .applyInArrow(lambda own, table: answer(own, table) if own else pa.table({}), answers_schema)
+            .applyInArrow(
+                lambda own, table: answer(own, table) if own else pa.table({}), answers_schema
+            )
         )
         if senders is not None:
             sent = senders.groupBy("shard").cogroup(table.select("shard", "codes").groupBy("shard"))
@@ -214,7 +232,9 @@ def _totals(rows: DataFrame, *columns: Column) -> list[int]:
 
 def _split_contexts(counted: DataFrame, order: Order) -> DataFrame:
     """The sums over the parts of each split context, addressed to every shard that it may use."""
-    freed = sum(F.sum(having) * order.freed[count] for count, having in zip(SMALL_COUNTS, _frequencies()))
+    freed = sum(
+        F.sum(having) * order.freed[count] for count, having in zip(SMALL_COUNTS, _frequencies())
+    )
     wholes = (
         counted.select(F.inline("parts"))
         .groupBy("context", "first_shard")
@@ -222,4 +242,6 @@ def _split_contexts(counted: DataFrame, order: Order) -> DataFrame:
     )
     last_part = F.least(F.expr(f"(total - 1) div {order.part_tokens}"), F.lit(order.shards - 1))
     shard = (F.col("first_shard") + F.col("part")) % order.shards
-    return wholes.withColumn("part", F.explode(F.sequence(F.lit(0), last_part))).withColumn("shard", shard)
+    return wholes.withColumn(
+        "part", F.explode(F.sequence(F.lit(0), last_part))
+    ).withColumn("shard", shard)

@@ -15,14 +15,14 @@ SMALL_COUNTS = range(1, RELIABLE_ABOVE + 2)
 
 @dataclass(frozen=True)
 class Order:
-    """The table of ``n``-grams. An n-gram is a row of word ids: its context backwards, then its word.
+    """The table of ``n``-grams. Each is a row of word ids: its context backwards, then its word.
 
     A count is stored as a *code*: twice the count, plus 1 if nothing was discounted in its context.
     Such a context counts one more occurrence instead, so that no word is impossible after it.
 
     ``freed[r]`` is what Good-Turing takes from a count of r, and ``freed_in_all`` the sum of that
-    over the table. A context is split into one part per ``part_tokens`` of its occurrences. The shards
-    are stored in ``buckets``, each of which is one task's work.
+    over the table. A context is split into one part per ``part_tokens`` of its occurrences. The
+    shards are stored in ``buckets``, each of which is one task's work.
     """
 
     n: int

@@ -96,15 +96,17 @@ def word_answers(packets: pa.Table, words: pa.Table, unigrams: Order) -> pa.Tabl
     rank = np.append(ascending, -1)[find(hashes[ascending], wanted)]
     ids = (rank * unigrams.shards + packets["shard"][0].as_py() + 1) * (rank >= 0)
     codes = np.append(unpack_integers(words["counts"])[0] << 1 | (unigrams.freed_in_all == 0), 0)
-    return _reply(packets, ids=pack_integers(ids, offsets), codes=pack_integers(codes[rank], offsets))
+    return _reply(
+        packets, ids=pack_integers(ids, offsets), codes=pack_integers(codes[rank], offsets)
+    )
 
 
 def counted_grams(packets: pa.Table, order: Order, lower: Order) -> pa.Table:
     """A shard's n-grams with their counts, and for each context the sums that its weight needs.
 
     These are its number of ``successors`` and their ``lower_mass`` under the order below. Of split
-    contexts the shard has only ``parts``, which are also listed on their own. Of each of the ``senders``
-    it notes where its n-grams went, so that it needn't ask about them again.
+    contexts the shard has only ``parts``, which are also listed on their own. Of each of the
+    ``senders`` it notes where its n-grams went, so that it needn't ask about them again.
     """
     grams, cuts = unpack_sorted([packets[name] for name in order.id_columns])
     sequence = row_order(grams)
@@ -129,7 +131,9 @@ def counted_grams(packets: pa.Table, order: Order, lower: Order) -> pa.Table:
     parts = []
     for place, first_shard, *context in zip(split, order.first_shard(contexts), *contexts):
         own = counts[offsets[place] : offsets[place + 1]]
-        parts.append((context, first_shard, place, own.sum(), lower_mass[place], frequencies_of(own)))
+        parts.append(
+            (context, first_shard, place, own.sum(), lower_mass[place], frequencies_of(own))
+        )
     return pa.table(
         {
             "shard": packets["shard"][:1],
@@ -152,7 +156,9 @@ def weighted_grams(counted: pa.Table, wholes: pa.Table, order: Order) -> pa.Tabl
     """
     rows = []
     if len(counted):
-        counts, successors = (unpack_integers(counted[name])[0] for name in ("counts", "successors"))
+        counts, successors = (
+            unpack_integers(counted[name])[0] for name in ("counts", "successors")
+        )
         offsets = offsets_of(successors)
         sums = {
             "freed": list_sums(order.freed_from(counts), offsets),
@@ -171,7 +177,11 @@ def weighted_grams(counted: pa.Table, wholes: pa.Table, order: Order) -> pa.Tabl
         nothing = np.zeros(len(wholes), np.int64)
         ids = pack_sorted([*(column[ascending] for column in contexts), nothing])
         grams = pa.table({"shard": wholes["shard"][:1], **dict(zip(order.id_columns, ids))})
-        rows.append(_weighted(grams, nothing, *values(wholes.take(ascending), "freed", "total", "lower_mass")))
+        rows.append(
+            _weighted(
+                grams, nothing, *values(wholes.take(ascending), "freed", "total", "lower_mass")
+            )
+        )
     return pa.concat_tables(rows, promote_options="permissive")
 
 
@@ -180,7 +190,9 @@ def _weighted(
 ) -> pa.Table:
     """The weight spreads exactly the left-over probability over the words not seen in a context."""
     log_backoff = pack_words(np.log10(left_over(freed, total) / (1 - lower_mass)))
-    return grams.append_column("codes", pack_integers(codes)).append_column("log_backoff", log_backoff)
+    return grams.append_column("codes", pack_integers(codes)).append_column(
+        "log_backoff", log_backoff
+    )
 
 
 def counted_answers(senders: pa.Table, table: pa.Table) -> pa.Table:
@@ -202,18 +214,22 @@ def gram_answers(packets: pa.Table, table: pa.Table, order: Order) -> pa.Table:
         known, _ = unpack_sorted([row[name] for name in order.id_columns])
         open_grams = [column.take(unseen) for column in wanted] if number else wanted
         *_, (in_context, context), (seen, gram) = _matching_prefixes(known, open_grams)
-        log_backoff[unseen.take(in_context)] = unpack_words(row["log_backoff"], float)[0].take(context)
+        log_backoff[unseen.take(in_context)] = (
+            unpack_words(row["log_backoff"], float)[0].take(context)
+        )
         codes[unseen.take(seen)] = unpack_integers(row["codes"])[0].take(gram)
         unseen = np.flatnonzero(codes == 0)
     weights = pack_words(log_backoff[unseen], np.searchsorted(unseen, offsets))
     counted = np.zeros(len(packets), bool)
-    return _reply(packets, counted=counted, codes=pack_integers(codes, offsets), log_backoff=weights)
+    return _reply(
+        packets, counted=counted, codes=pack_integers(codes, offsets), log_backoff=weights
+    )
 
 
 def _matching_prefixes(
     known: list[np.ndarray], wanted: list[np.ndarray]
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the wanted rows that begin like sorted known ones, and that prefix's rank."""
+    """For each length, the wanted rows that begin like sorted known ones, and the prefix's rank."""
     found, matches = np.arange(len(wanted[0])), []
     known_rank = wanted_rank = 0
     for known_ids, wanted_ids in zip(known, wanted):

@@ -75,7 +75,7 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def spans_of_weight(weights: np.ndarray, limit: int) -> list[tuple[int, int]]:
-    """Cut a sequence into (start, stop) spans that outweigh ``limit`` by their last item at most."""
+    """Cut a sequence into (start, stop) spans that exceed ``limit`` by their last item at most."""
     cuts = run_offsets(offsets_of(weights)[:-1] // limit).tolist()
     return list(zip(cuts, cuts[1:]))
 
@@ -84,7 +84,8 @@ def row_order(columns: list[np.ndarray]) -> np.ndarray:
     """The stable lexicographic order of the rows of non-negative columns.
 
     Sorting plain integers is several times faster than ``argsort``. So from the last column on, as
-    many as fit are packed above each row's place so far, and the places are read off the sorted result.
+    many as fit are packed above each row's place so far, and the places are read off the sorted
+    result.
     """
     count = len(columns[0])
     place_bits, order, waiting = count.bit_length(), None, list(columns)

@@ -52,8 +52,9 @@ class TileSets:
         """For each row, the row that stands for all those of its tile that it is connected with.
 
         Rows with equal ``known`` labels are connected already. All tiles advance together: in step
-        k, each one's k-th row meets those later rows that it isn't yet connected with. Only the pairs
-        that pass ``screen`` are compared in full, and a tile drops out once it is in one piece.
+        k, each one's k-th row meets those later rows that it isn't yet connected with. Only the
+        pairs that pass ``screen`` are compared in full, and a tile drops out once it is in one
+        piece.
         """
         examples, groups = grouped(row_keys([self.tile, grouped(known)[1]]))
         root = examples[groups]

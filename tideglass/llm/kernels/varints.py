@@ -1,7 +1,7 @@
 """Lists of non-negative integers as compact Arrow columns, coded for all lists at once.
 
-A list is an ``array<binary>`` of *layers*. The first holds the lowest seven bits of every number, and
-an eighth that says whether the number goes on in the next layer.
+A list is an ``array<binary>`` of *layers*. The first holds the lowest seven bits of every number,
+and an eighth that says whether the number goes on in the next layer.
 """
 
 import numpy as np

@@ -45,8 +45,8 @@ def scan_licenses(
     least ``threshold`` of a template's distinct words, in any order.
 
     A template's blocks start every *stride* words and are two strides long, where the stride is its
-    length rounded up to a power of two, 8 at least. So a notice lies wholly in some block wherever it
-    stands and however it is wrapped. A null or empty text has no words and empty lists.
+    length rounded up to a power of two, 8 at least. So a notice lies wholly in some block wherever
+    it stands and however it is wrapped. A null or empty text has no words and empty lists.
 
     One pass counts the templates' words over all documents and a second one joins. The templates
     travel with the tasks, and no text is shuffled.
@@ -187,7 +187,7 @@ class _TemplateIndex:
         return sorted_distinct(blocks << 32 | np.tile(hits.token, 2))
 
     def _candidates(self, entries: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a block and a template that pass the prefix, length and positional filters."""
+        """The (block, template) pairs that pass the prefix, length and positional filters."""
         token = entries & 0xFFFFFFFF
         probes = np.flatnonzero(np.isin(token, self.prefix_token))
         first = np.searchsorted(self.prefix_token, token[probes])

@@ -70,17 +70,21 @@ class LineSimilarity:
         """
         if np.square(np.diff(sets.tile_offsets)).sum() <= _PAIRS_WORTH_A_BITMAP * len(rows):
             return lambda left, right: np.ones(len(left), bool)
-        bitmaps = parity_bitmaps(owners(sets.offsets), mixed(sets.elements), len(rows), _BITMAP_BITS)
+        bitmaps = parity_bitmaps(
+            owners(sets.offsets), mixed(sets.elements), len(rows), _BITMAP_BITS
+        )
         slack = sets.sizes * (1 - self.threshold) / (1 + self.threshold) + 1e-6
-        return lambda left, right: differing_bits(bitmaps, left, right) <= slack[left] + slack[right]
+        return (
+            lambda left, right: differing_bits(bitmaps, left, right) <= slack[left] + slack[right]
+        )
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """For every row: doc_id, its ``text`` without the repeated lines, n_lines and n_removed.
 
     Lines end at line feeds. Of all lines that links connect, the first in the document with the
-    smallest id stays; null ids come last. Blank lines always stay. A null or empty text is one blank
-    line and comes back empty. Repeats of a row count as one document and get the same answer.
+    smallest id stays; null ids come last. Blank lines always stay. A null or empty text is one
+    blank line and comes back empty. Repeats of a row count as one document and get the same answer.
 
     Identical lines are merged first, within each task and then across them, so a line that is in
     every document is signed and compared once.
@@ -98,7 +102,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
             .where(_has_content(F.col("text")))
             .groupBy("text")
             .agg(earliest("key", "line_no").alias("first"))
-            .select(F.monotonically_increasing_id().alias("node"), "first.key", "first.line_no", "text")
+            .select(
+                F.monotonically_increasing_id().alias("node"), "first.key", "first.line_no", "text"
+            )
         )
         texts = distinct.select("node", "text")
         signed = texts.mapInArrow(sign, "node bigint, bands binary")
@@ -112,7 +118,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         linked = places.where(F.col("component").isNotNull()).groupBy("component")
         firsts = linked.agg(earliest("key", "line_no").alias("first"))
         staying = alone.union(firsts.select("first.key", "first.line_no"))
-        by_document = staying.groupBy("key.text_hash", "key.doc_id").agg(F.collect_list("line_no").alias("staying"))
+        by_document = staying.groupBy("key.text_hash", "key.doc_id").agg(
+            F.collect_list("line_no").alias("staying")
+        )
         marked = lookup_join(
             docs.select(document_key().alias("key"), lines.alias("lines")),
             by_document.select(F.struct("doc_id", "text_hash").alias("key"), "staying"),

@@ -21,7 +21,12 @@ from tideglass.operators.core.arrow import values, whole_groups
 from tideglass.operators.core.components import connected_components
 from tideglass.operators.core.crowds import TILE, each_slice, own_slice, tiles_across_components
 from tideglass.operators.core.joins import lookup_join, sized_join
-from tideglass.operators.core.staging import materialize, materialize_compactly, materialize_with_size, spread
+from tideglass.operators.core.staging import (
+    materialize,
+    materialize_compactly,
+    materialize_with_size,
+    spread,
+)
 from tideglass.session import ROWS_PER_SLICE, tuning
 
 _SLICE_BYTES = 1 << 20
@@ -48,8 +53,8 @@ def linked_components(
 ) -> DataFrame:
     """The ``component`` of every ``node`` that is similar to another one of a group that it is in.
 
-    ``groups`` are those of :func:`~tideglass.llm.candidates.candidate_groups`. ``with_texts`` adds to
-    a table of nodes their ``text``, and anything that the screen needs.
+    ``groups`` are those of :func:`~tideglass.llm.candidates.candidate_groups`. ``with_texts`` adds
+    to a table of nodes their ``text``, and anything that the screen needs.
 
     First each slice of a large group is linked on its own, together with the group's most central
     member. That settles a crowd of copies. Only where a group still has several components are its
@@ -61,7 +66,9 @@ def linked_components(
     row_bytes = _SLICE_BYTES // max(2, tuning(groups.sparkSession, ROWS_PER_SLICE) // 20)
     weight = F.octet_length("text").cast("long") + row_bytes
     texts = scratch.table(with_texts(nodes).withColumn("weight", weight))
-    members = materialize_compactly(groups.join(texts.select("node", "centrality", "weight"), "node"))
+    members = materialize_compactly(
+        groups.join(texts.select("node", "centrality", "weight"), "node")
+    )
 
     sized = members.groupBy("pivot").agg(
         F.ceil(F.sum(_slice_share()) / _SLICE_BYTES).alias("slices"),
@@ -72,15 +79,21 @@ def linked_components(
         "pivot", "node", F.zeroifnull(own_slice(["pivot"], F.col("slices"))).alias("low")
     )
     centre_seats = large.select("pivot", "centre", each_slice(F.col("slices")))
-    seats = own_seats.union(centre_seats).withColumns({"high": F.col("low"), "component": F.col("node")})
+    seats = own_seats.union(centre_seats).withColumns(
+        {"high": F.col("low"), "component": F.col("node")}
+    )
     links = _forests(lookup_join(texts, seats, ["node"]), similarity)
     components = materialize(connected_components(links))
     if not large_bytes:
         return components
 
     in_large = sized_join(members, large, large_bytes, ["pivot"], "semi")
-    labelled = lookup_join(in_large, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
-    tiles = tiles_across_components(materialize_compactly(labelled), ["pivot"], _slice_share(), _SLICE_BYTES)
+    labelled = lookup_join(in_large, components, ["node"], "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    tiles = tiles_across_components(
+        materialize_compactly(labelled), ["pivot"], _slice_share(), _SLICE_BYTES
+    )
     seats, seat_bytes = materialize_with_size(tiles.select(*_TILE, "node", "component"))
     if not seat_bytes:
         return components

@@ -1,9 +1,9 @@
 """Mixing sources to target weights by entropy balancing.
 
-Of all document rates that give each source its target number of words, entropy balancing takes those
-that depart least from reading every document once (Hainmueller, "Entropy Balancing for Causal
-Effects"). They are ``min(max_copies, exp(tilt × size))``, where each source's tilt is its multiplier
-in the convex dual. The rates are then rounded into whole copies.
+Of all document rates that give each source its target number of words, entropy balancing takes
+those that depart least from reading every document once (Hainmueller, "Entropy Balancing for Causal
+Effects"). They are ``min(max_copies, exp(tilt × size))``, where each source's tilt is its
+multiplier in the convex dual. The rates are then rounded into whole copies.
 """
 
 import math
@@ -32,10 +32,11 @@ _CELLS_PER_TASK = 500_000
 class Mixture:
     """What to take from the sources.
 
-    ``weights`` are given by source name, with 1 for any other source, or as a cycle that is dealt to
-    the sources in code point order, null last. The sources share ``volume`` times the corpus's
+    ``weights`` are given by source name, with 1 for any other source, or as a cycle that is dealt
+    to the sources in code point order, null last. The sources share ``volume`` times the corpus's
     words by weight. No document is taken more than ``max_copies`` times, and what a source can't
-    supply for that reason is shared among the others. ``seed`` chooses among equally long documents.
+    supply for that reason is shared among the others. ``seed`` chooses among equally long
+    documents.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (1,)
@@ -109,7 +110,8 @@ def _targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Each source's ``source_size`` and ``target``, and the ``usual_size`` of a word's document.
 
     Sources run out in the order of their supply per weight. Supposing that exactly those before a
-    source have run out gives a number of words per weight, and the greatest of these is the true one.
+    source have run out gives a number of words per weight, and the greatest of these is the true
+    one.
     """
     words = F.col("members") * F.col("size")
     sources = cells.groupBy("stratum").agg(
@@ -133,8 +135,8 @@ def _balanced(cells: DataFrame, targets: DataFrame, mixture: Mixture) -> DataFra
     """The cells with their ``rate``, from Newton's method on the dual.
 
     Its gradient is a source's expected words less its target, and its Hessian is diagonal. The
-    limit on rates puts kinks into the gradient, so a step that leaves the interval known to hold the
-    tilt is replaced by that interval's middle.
+    limit on rates puts kinks into the gradient, so a step that leaves the interval known to hold
+    the tilt is replaced by that interval's middle.
     """
     reach = F.coalesce(F.ln(F.try_divide("target", "source_size")), F.lit(0.0))
     exhausted = F.col("target") >= F.col("source_size") * mixture.max_copies
@@ -145,7 +147,7 @@ def _balanced(cells: DataFrame, targets: DataFrame, mixture: Mixture) -> DataFra
     rate, tilt, gradient = mixture.rate(), F.col("tilt"), F.col("gradient")
     words = rate * F.col("members") * F.col("size")
     met = F.abs(gradient) <= _TOLERANCE * F.col("target")
-    # Dropping the last digits hides the order in which sums were taken, so that reruns agree exactly.
+    # Dropping the last digits hides the order in which sums were taken, so reruns agree.
     newton = F.format_string("%.9e", tilt - F.try_divide(gradient, "hessian")).try_cast("double")
     inside = (newton > F.col("low")) & (newton < F.col("high"))
     stepped = F.when(met, tilt).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)

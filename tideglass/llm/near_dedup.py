@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash banding, odd sketches and an exact confirmation.
 
 An odd sketch (Mitzenmacher, Pagh and Pham, "Efficient Estimation for High Similarities using Odd
-Sketches") lets each MinHash sample flip one bit of a small bitmap. Equal samples cancel in the XOR of
-two sketches, so its few set bits measure just the difference between two very similar documents.
+Sketches") lets each MinHash sample flip one bit of a small bitmap. Equal samples cancel in the XOR
+of two sketches, so its few set bits measure just the difference between two very similar documents.
 """
 
 import math
@@ -70,7 +70,7 @@ class DocumentSimilarity:
 
     @cached_property
     def least_estimate(self) -> float:
-        """A linked pair's estimate is no lower, because each unequal sample flips two bits at most."""
+        """A linked pair's estimate is no lower, as each unequal sample flips two bits at most."""
         likelier, agree = 0.0, self.threshold
         for unequal in range(self.samples, -1, -1):
             ways = math.comb(self.samples, unequal)
@@ -86,7 +86,7 @@ class DocumentSimilarity:
         return np.maximum(0, 1 + bits / (4 * self.samples) * np.log(evenness))
 
     def signatures(self, texts: pa.Array) -> dict[str, pa.Array]:
-        """For each text the size and a 128-bit digest of its set, its odd sketch and its band keys."""
+        """Each text's set as its size, a 128-bit digest, its odd sketch and its band keys."""
         words, offsets = split_words(texts)
         hashes, offsets = shingle_hashes(hash_strings(words), offsets, self.shingle_words)
         sets = [sorted_distinct(own) for own in np.split(hashes, offsets[1:-1])]
@@ -116,8 +116,9 @@ def near_duplicates(
     """For every row: doc_id, n_shingles, component_id and kept.
 
     ``component_id`` is the smallest id that links lead to, and that document is ``kept``. A null or
-    wordless text has no shingles and no links. A null id is kept only if its component has no other.
-    Different texts under one id are separate documents, and repeats of a row get the same answer.
+    wordless text has no shingles and no links. A null id is kept only if its component has no
+    other. Different texts under one id are separate documents, and repeats of a row get the same
+    answer.
 
     Documents with the same set are handled as one from the start, and only candidates' texts move.
     """
@@ -170,7 +171,9 @@ def _judged(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
         )
         winners = grouped.groupBy("component").agg(earliest("key")["key"].alias("winner"))
         by_set = lookup_join(grouped, winners, ["component"]).select("digest", "winner")
-        judged = lookup_join(signed.select("key", "n_shingles", "digest"), by_set, ["digest"], "left")
+        judged = lookup_join(
+            signed.select("key", "n_shingles", "digest"), by_set, ["digest"], "left"
+        )
         return materialize(
             judged.select("key", "n_shingles", F.coalesce("winner", "key").alias("winner"))
         )

@@ -24,8 +24,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes.
 
-    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places where a licence
-    is named outright. ``labels`` adds those of matched templates. ``score`` is the best
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places where a
+    licence is named outright. ``labels`` adds those of matched templates. ``score`` is the best
     containment, which is 1 for a name and 0 without any finding.
     """
 
@@ -55,7 +55,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out of training."""
     score = toxicity_model(spark, data_dir).score().alias("score")
-    scored = read_documents(spark, data_dir).select("doc_id", in_fold(1, 3).alias("held_out"), score)
+    scored = read_documents(spark, data_dir).select(
+        "doc_id", in_fold(1, 3).alias("held_out"), score
+    )
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
@@ -71,7 +73,9 @@ def near_dedup(
     return near_duplicates(read_documents(spark, data_dir), similarity)
 
 
-def source_mix(spark: SparkSession, data_dir: str, mixture: Mixture = TRAINING_MIXTURE) -> DataFrame:
+def source_mix(
+    spark: SparkSession, data_dir: str, mixture: Mixture = TRAINING_MIXTURE
+) -> DataFrame:
     """How often the training mix takes each document, and how many words that makes."""
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan_mix(read_documents(spark, data_dir), mixture).select(

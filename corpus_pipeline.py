@@ -29,17 +29,17 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by five-word shingles at a similarity of 0.8, keep that with the smallest id."""
+    """Of texts linked by five-word shingles at a similarity of 0.8, keep the smallest id."""
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that the sources get their target weights."""
+    """Take each document up to twice, so that the sources get their target weights."""
     return mix_sources(docs, TRAINING_MIXTURE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's doc_id and token ids, with their number and digests of them and of their decoding."""
+    """Each row's doc_id and token ids, their number, and digests of them and their decoding."""
     return round_trip(docs, tokenizer_file(RANK_FILE)).select("doc_id", "ids", *token_digests())
 
 
@@ -55,8 +55,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return the result from a new Parquet folder.
 
-    Each stage is written to shared storage and read again by the next, so a lost executor never sets
-    the job back by more than a stage. Those tables are removed at the end.
+    Each stage is written to shared storage and read again by the next, so a lost executor never
+    sets the job back by more than a stage. Those tables are removed at the end.
     """
     docs = read_documents(spark, sf_dir)
     *filters, (_, last) = STAGES

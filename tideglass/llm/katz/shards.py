@@ -233,7 +233,7 @@ def _matching_prefixes(
     found, matches = np.arange(len(wanted[0])), []
     known_rank = wanted_rank = 0
     for known_ids, wanted_ids in zip(known, wanted):
-        base = int(max(known_ids.max(), wanted_ids.max())) + 1
+        base = int(max(known_ids.max(), wanted_ids.max(initial=0))) + 1
         prefixes = known_rank * base + known_ids
         starts = run_starts(prefixes)
         known_rank, asked = np.cumsum(starts) - 1, wanted_rank * base + wanted_ids.take(found)

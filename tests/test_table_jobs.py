@@ -24,6 +24,7 @@ from tideglass.plans.index import all_plans
 from tideglass.plans.tracks.jobs import latest_position_upsert, track_table_compaction
 from tideglass.plans.tracks.queries import latest_vessel_positions
 from tideglass.settings import ChangeRule, EventFilter, View
+from tideglass.sources.event_files import list_imagery_folder
 from tideglass.sources.folders import Folder, Versions
 from tideglass.sources.schemas import ANOMALY_EVENTS, conform
 from tideglass.sources.tables import read_table
@@ -104,6 +105,18 @@ def test_scored_events_load_from_their_files_into_a_new_table(
     assert counted == set(event_dir.rglob("*.json"))
 
 
+@pytest.mark.parametrize("address", ["{}", "{}/", "file:{}", "file://{}"])
+def test_event_files_keep_their_area_however_their_folder_is_addressed(
+    spark, world_dir, tmp_path, address
+):
+    path = "10/events/anomalies_20260101_vs_20260102.json"
+    (tmp_path / path).parent.mkdir(parents=True)
+    (tmp_path / path).write_text("[]")
+    areas = read_table(spark, world_dir, "aoi")
+    listed = list_imagery_folder(spark, address.format(tmp_path), areas)
+    assert tuples(listed, "file_path", "aoi_id") == [(path, 10)]
+
+
 def test_a_rerun_that_flags_nothing_leaves_nothing_to_load(spark, world_dir, world_rows, tmp_path):
     event_dir, strict = tmp_path / "events", ChangeRule(threshold=9)
     anomaly_scoring(spark, world_dir, str(event_dir), rule=strict)

@@ -34,7 +34,7 @@ class Folder:
     def uri(self) -> str:
         """The folder's full address, which means the same on every machine."""
         file_system, location = self.locate(".")
-        return file_system.makeQualified(location).toString()
+        return file_system.makeQualified(location).toString().rstrip("/")
 
     def create(self) -> None:
         """Make the folder if it is missing."""

@@ -27,6 +27,8 @@ def by_text_size(
         sizes = np.asarray(pc.binary_length(batch.column("text"))) + _ROW_BYTES
         for start, stop in spans_of_weight(sizes, text_bytes):
             yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and would otherwise sit on the memory of their largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

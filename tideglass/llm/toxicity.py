@@ -36,7 +36,7 @@ _TOXIC_WORD_PRICE = 2.0
 _ADDED_WORDS = 30
 _SAMPLE_SHARES = 7 / 8, 1 / 8
 _LEAST_SAMPLE_BYTES = 256
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)

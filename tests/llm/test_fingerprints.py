@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,13 @@ def terms(text: str | None) -> frozenset[str]:
     return frozenset(re.findall(r"[^\W_]+", (text or "").lower()))
 
 
+def likeness_to_first(spark, lexicon, texts: list[str]) -> list[float]:
+    prints = fingerprints(frame(spark, list(enumerate(texts))), lexicon)
+    first = F.lit(prints.where("doc_id = 0").first().fingerprint)
+    found = prints.select("doc_id", likeness(first, F.col("fingerprint"))).collect()
+    return [alike for _, alike in sorted(found)[1:]]
+
+
 @pytest.fixture(scope="module")
 def rows():
     writer = Writer(6, vocabulary=20_000)
@@ -56,6 +64,36 @@ def test_likeness_falls_with_the_extent_of_an_edit(spark, rows):
     assert same == 1 and 1 > light > 0.4 > heavy > 0.05 > unrelated
 
 
+@pytest.mark.parametrize("edits", [0, 1, 20])
+def test_copies_in_a_third_of_the_rows_stay_alike(spark, rows, edits):
+    writer = Writer(6, vocabulary=20_000)
+    others = [text for _, text in rows[len(ODD_ROWS) :]]
+    shared = max(others[4:200], key=len)
+    copies = [writer.edited(shared, edits) for _ in range(len(rows) // 2)]
+    lexicon = build_lexicon(frame(spark, [*rows, *((None, text) for text in copies)]))
+    stop_word = F.xxhash64(F.lit(writer.vocabulary[0]))
+    assert lexicon.terms.where(F.col("term") == stop_word).isEmpty()
+
+    unrelated, quarter = [text for text in others[4:44] if text != shared], len(shared) // 4
+    spliced = [shared[:-quarter] + text[:quarter] for text in unrelated]
+    alike = likeness_to_first(spark, lexicon, [shared, *copies, *spliced, *unrelated])
+    assert min(alike[: len(copies)]) > 0.15
+    assert mean(alike[len(copies) : -len(unrelated)]) > 0.1
+    assert mean(alike[-len(unrelated) :]) < 0.05
+
+
+def test_a_text_outside_the_lexicon_is_compared_by_its_own_terms(spark, rows, as_if_huge):
+    lexicon = build_lexicon(frame(spark, rows))
+    # Made-up words that no row of the corpus has.
+    words = [f"rare{number}" for number in range(400)]
+    variants = [words[:200], words[199::-1], words[1:201], words[50:250], words[200:]]
+    same, light, heavy, unrelated = likeness_to_first(spark, lexicon, [*map(" ".join, variants)])
+    assert 1 == same > light > 0.5 > heavy > unrelated == 0
+
+    prose = rows[len(ODD_ROWS)][1]
+    assert likeness_to_first(spark, lexicon, [prose, " ".join([*words, prose])]) == [1]
+
+
 def test_an_empty_table(spark):
     docs = frame(spark, [])
     assert fingerprints(docs, build_lexicon(docs)).count() == 0

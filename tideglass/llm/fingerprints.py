@@ -8,6 +8,7 @@ subsets thin out geometrically: the dense ones tell close copies apart, and the
 heavy editing, in short and long documents alike.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from tideglass.operators.core.staging import materialize_with_size, with_evaluat
 
 _SEPARATORS = r"[^\p{L}\p{N}]+"
 _MAX_SUBSETS = 32
+_OPENING_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,8 @@ class Lexicon:
     terms: DataFrame
     size_in_bytes: int
     subsets: int
+    thinning: float
+    seed: int
 
 
 def build_lexicon(
@@ -39,26 +43,36 @@ def build_lexicon(
     subsets: int = _MAX_SUBSETS,
     thinning: float = 0.8,
     seed: int = 0,
+    crowd_share: float = 0.75,
 ) -> Lexicon:
-    """The terms whose ln(rows / rows with the term) lies in the band, counted over all rows.
+    """The terms whose ln(rows / rows with the term) lies in the band, and those of crowds.
 
     Terms are lower-cased runs of letters and digits. The default band is from about a tenth down to
     a thousandth of the rows, so the lexicon stops growing with the corpus. Subset k, from 0, holds
     each term with the chance ``thinning`` to the power of k.
+
+    A crowd of exact or near copies makes every term of its text too common for the band. So a row
+    is taken for part of a crowd if at least ``crowd_share`` of its terms are too common, and a term
+    that is too common only through such rows stays in the lexicon.
     """
     if not 1 <= subsets <= _MAX_SUBSETS:
         raise ValueError(f"There must be 1 to {_MAX_SUBSETS} subsets")
-    idf = F.ln(F.lit(docs.count()) / F.col("count"))
-    counts = docs.select(_each_term()).groupBy(F.xxhash64("word").alias("term")).count()
-
-    def membership(subset: int) -> Column:
-        draw = F.shiftrightunsigned(F.xxhash64("term", F.lit(subset), F.lit(seed)), 32)
-        return F.shiftleft((draw < thinning**subset * 2**32).cast("long"), subset)
-
-    entry = sum(map(membership, range(subsets)), F.shiftleft("term", _MAX_SUBSETS))
+    n_rows = docs.count()
+    idf = F.ln(F.lit(n_rows) / F.col("count"))
+    words = docs.select(F.explode(_words()).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").alias("term")).count()
+    entry = _entry(F.col("term"), subsets, thinning, seed)
     with releasing_shuffles(docs.sparkSession):
-        terms = counts.where(idf.between(min_idf, max_idf)).select("term", entry.alias("entry"))
-        return Lexicon(*materialize_with_size(terms), subsets)
+        counts, size = materialize_with_size(counts.where(idf <= max_idf))
+        common = counts.where(idf < min_idf).select("term")
+        crowds, n_crowded = _count_in_crowds(docs, common, size, crowd_share)
+        elsewhere = F.col("count") - F.col("copies")
+        crowded_out = (F.col("copies") > 1) & (
+            elsewhere <= (n_rows - n_crowded) * math.exp(-min_idf)
+        )
+        kept = counts.join(crowds, "term", "left").where((idf >= min_idf) | crowded_out)
+        terms = kept.select("term", entry.alias("entry"))
+        return Lexicon(*materialize_with_size(terms), subsets, thinning, seed)
 
 
 def fingerprints(
@@ -68,24 +82,25 @@ def fingerprints(
 
     That is, for each subset, a hash of the text's sorted distinct terms in it, or nothing if there
     are none, joined by dashes. Too few terms would make unrelated texts collide. So a text with
-    fewer than ``min_terms`` in the lexicon, such as a null or empty one, gets just a hash of
+    fewer than ``min_terms`` in the lexicon has all its own terms drawn into the subsets instead. If
+    even those are no more than ``min_terms``, as in a null or empty text, it gets just a hash of
     itself.
     """
     keyed = with_evaluated(docs.select("doc_id", "text"), key=document_key())
-    terms = keyed.select("key", _each_term()).select("key", F.xxhash64("word").alias("term"))
+    terms = _keyed_terms(keyed).select("key", "term")
     known = sized_join(terms, lexicon.terms, lexicon.size_in_bytes, ["term"])
     entries = known.groupBy("key").agg(F.sort_array(F.collect_set("entry")).alias("entries"))
-
-    bits = F.array(*(F.lit(1 << subset).cast("long") for subset in range(lexicon.subsets)))
-    subsets = F.transform(bits, lambda bit: F.filter("entries", lambda e: e.bitwiseAND(bit) != 0))
-    hashes = F.transform(subsets, lambda own: F.when(F.size(own) > 0, F.xxhash64(own)))
+    hashes = _subset_hashes(lexicon.subsets)
     hashed = entries.where(F.size("entries") >= min_terms).select("key", hashes.alias("hashes"))
 
+    own = _own_entries(_maybe_short_of_terms(keyed, lexicon, min_terms), lexicon)
+    own = own.where(F.size("entries") > min_terms).select("key", hashes.alias("own_hashes"))
+
     rows = docs.select(document_key().alias("key"), F.struct(*columns).alias("row"))
-    parts = F.transform(F.coalesce("hashes", F.array("key.text_hash")), lambda part: F.hex(part))
-    return rows.join(hashed, "key", "left").select(
-        "row.*", F.array_join(parts, "-", "").alias("fingerprint")
-    )
+    rows = rows.join(hashed, "key", "left").join(own.distinct(), "key", "left")
+    chosen = F.coalesce("hashes", "own_hashes", F.array("key.text_hash"))
+    parts = F.transform(chosen, lambda part: F.hex(part))
+    return rows.select("row.*", F.array_join(parts, "-", "").alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -98,6 +113,66 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(F.filter(pairs, lambda equal: equal)) / F.size(F.array_compact(pairs))
 
 
-def _each_term() -> Column:
-    words = F.array_distinct(F.split(F.lower(whole_text()), _SEPARATORS))
-    return F.explode(F.array_remove(words, "")).alias("word")
+def _count_in_crowds(
+    docs: DataFrame, common: DataFrame, common_bytes: int, share: float
+) -> tuple[DataFrame, int]:
+    """Of the rows with that ``share`` of common terms: each term's ``copies``, and their number."""
+    terms = _keyed_terms(with_evaluated(docs.select("text"), key=F.xxhash64(whole_text())))
+    texts = (
+        sized_join(terms, common, common_bytes, ["term"])
+        .groupBy("key", "n_terms")
+        .agg(F.collect_set("term").alias("terms"), F.count("*").alias("hits"))
+        .where(F.size("terms") >= share * F.col("n_terms"))
+    )
+    # Every row also gets a null term, whose count is then that of the rows.
+    each_term = F.explode(F.array_append("terms", F.lit(None).cast("long")))
+    copies = (F.col("hits") / F.size("terms")).cast("long")
+    held = texts.withColumn("copies", copies).select(each_term.alias("term"), "copies")
+    counts, _ = materialize_with_size(held.groupBy("term").agg(F.sum("copies").alias("copies")))
+    return counts, counts.where(F.col("term").isNull()).agg(F.sum("copies")).first()[0] or 0
+
+
+def _maybe_short_of_terms(keyed: DataFrame, lexicon: Lexicon, min_terms: int) -> DataFrame:
+    """All texts but those whose opening words already prove that they have enough lexicon terms."""
+    opening = _keyed_terms(keyed, _OPENING_WORDS)
+    found = sized_join(opening, lexicon.terms, lexicon.size_in_bytes, ["term"], "left")
+    counts = found.groupBy("key", "n_terms").agg(
+        (F.count("entry") * F.col("n_terms") / F.count("*")).alias("known_per_row")
+    )
+    with releasing_shuffles(keyed.sparkSession):
+        keys = counts.where(F.col("known_per_row") < min_terms).select("key")
+        return sized_join(keyed, *materialize_with_size(keys), ["key"], "semi")
+
+
+def _own_entries(keyed: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add the sorted ``entries`` that each text would have if all its terms were in the lexicon."""
+    drawing = lexicon.subsets, lexicon.thinning, lexicon.seed
+    entries = F.transform(_words(), lambda word: _entry(F.xxhash64(word), *drawing))
+    return with_evaluated(keyed, entries=F.sort_array(entries))
+
+
+def _entry(term: Column, subsets: int, thinning: float, seed: int) -> Column:
+    def membership(subset: int) -> Column:
+        draw = F.shiftrightunsigned(F.xxhash64(term, F.lit(subset), F.lit(seed)), 32)
+        return F.shiftleft((draw < thinning**subset * 2**32).cast("long"), subset)
+
+    return sum(map(membership, range(subsets)), F.shiftleft(term, _MAX_SUBSETS))
+
+
+def _subset_hashes(count: int) -> Column:
+    bits = F.array(*(F.lit(1 << subset).cast("long") for subset in range(count)))
+    subsets = F.transform(bits, lambda bit: F.filter("entries", lambda e: e.bitwiseAND(bit) != 0))
+    return F.transform(subsets, lambda own: F.when(F.size(own) > 0, F.xxhash64(own)))
+
+
+def _keyed_terms(keyed: DataFrame, pieces: int = -1) -> DataFrame:
+    """Each row's ``key`` and ``n_terms`` beside each ``term`` of it."""
+    split = with_evaluated(keyed, words=_words(pieces)).withColumn("n_terms", F.size("words"))
+    words = split.select("key", "n_terms", F.explode("words").alias("word"))
+    return words.select("key", "n_terms", F.xxhash64("word").alias("term"))
+
+
+def _words(pieces: int = -1) -> Column:
+    """The distinct terms. Given a number of ``pieces``, the last is the unsplit rest of a text."""
+    words = F.array_distinct(F.split(F.lower(whole_text()), _SEPARATORS, pieces))
+    return F.array_remove(words, "")

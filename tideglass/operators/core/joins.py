@@ -1,9 +1,10 @@
 """Equi-joins of a large, possibly skewed table with a smaller one of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideglass.operators.core.staging import (
     materialize_with_size,
@@ -18,6 +19,8 @@ MAX_HEAVY_KEYS = 50_000
 _SALTS_PER_PARTITION = 8
 _STREAM_SALTS = 16
 _UNPACKING_MARGIN = 100
+_SALTED_CHARS = 64
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
@@ -79,14 +82,19 @@ def sized_join(
     how: str = "inner",
     condition: Column | None = None,
     many: bool = False,
+    identifying: bool = False,
 ) -> DataFrame:
     """:func:`lookup_join` for a lookup that is known to take at most ``lookup_bytes``.
 
     Rows match if their keys are equal and ``condition``, if given, holds too. If the lookup has
-    ``many`` rows per key, a key is as heavy as its pairs and not just its rows.
+    ``many`` rows per key, a key is as heavy as its pairs and not just its rows. Keys that are
+    ``identifying`` are shared only by repeats of a row, which no salt could tell apart. They aren't
+    counted, and adaptive execution splits a partition that such repeats overfill.
     """
     if lookup_bytes <= tuning(rows.sparkSession, BROADCAST_BYTES):
         return _join(rows, F.broadcast(lookup), keys, how, condition)
+    if identifying:
+        return _join(rows, lookup.hint("merge"), keys, how, condition)
     salted, copies = _salt(rows, lookup, list(keys), many)
     if many:
         salted = spread(salted, *keys, "_salt")
@@ -114,15 +122,27 @@ def _heavy_pairs(rows: DataFrame, lookup: DataFrame, keys: list[str], threshold:
     return _heaviest(pairs, keys, threshold)
 
 
+def _traits(value: Column, kind: T.DataType) -> Iterator[Column]:
+    """The parts of a value that are cheap to hash. Arrays, maps and variants have none."""
+    if isinstance(kind, T.StructType):
+        for field in kind:
+            yield from _traits(value[field.name], field.dataType)
+    elif isinstance(kind, (T.StringType, T.BinaryType)):
+        yield from (F.octet_length(value), F.substring(value, 1, _SALTED_CHARS))
+    elif isinstance(kind, _FIXED_WIDTH):
+        yield value
+
+
 def _salt(
     rows: DataFrame, lookup: DataFrame, keys: list[str], many: bool
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each heavy key of ``rows`` over many salts and repeat its lookup rows for each.
 
-    A stream can't be counted, so there every key is spread alike. The salt hashes the row's
+    A stream can't be counted, so there every key is spread alike. The salt follows from the row's
     content, so a retried task repeats its choice.
     """
-    content = F.xxhash64(*rows.columns)
+    columns = (_traits(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema)
+    content = F.xxhash64(*keys, *(trait for column in columns for trait in column))
     if rows.isStreaming:
         ways = F.lit(_STREAM_SALTS)
     else:
@@ -132,9 +152,10 @@ def _salt(
         share = F.col("count") / F.sum("count").over(Window.partitionBy())
         useful = share * (_SALTS_PER_PARTITION * shuffle_partitions(spark))
         needed = F.ceil(F.least(F.col("count") / per_salt, useful))
-        heavy = _heavy_pairs(rows, lookup, keys, per_salt) if many else heavy_keys(
-            rows, keys, per_salt
-        )
+        if many:
+            heavy = _heavy_pairs(rows, lookup, keys, per_salt)
+        else:
+            heavy = heavy_keys(rows, keys, per_salt)
         heavy = F.broadcast(heavy.select(*keys, needed.alias("_ways")))
         rows, lookup = rows.join(heavy, keys, "left"), lookup.join(heavy, keys, "left")
         ways = F.coalesce("_ways", F.lit(1))

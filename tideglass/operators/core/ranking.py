@@ -59,3 +59,23 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> D
     shifts = stretches.select(*keys, "_part", (so_far - F.col("_last")).alias("_shift"))
     number = F.col("_place") + F.col("_shift")
     return lookup_join(ordered, shifts, [*keys, "_part"]).select(*rows.columns, number.alias(name))
+
+
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], order: Order, amount: str, name: str
+) -> DataFrame:
+    """Add the sum of ``amount`` over the key's earlier rows, however large a key is.
+
+    As in :func:`numbered`, sums run within the stretches of a range sort and are then shifted.
+    """
+    ordered = materialize(rows.orderBy(*keys, *order).withColumn("_part", F.spark_partition_id()))
+
+    def before(column: str, partition: Sequence[str], by: Order) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(*by)
+        return F.zeroifnull(F.sum(column).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+
+    stretch = [*keys, "_part"]
+    totals = ordered.groupBy(*stretch).agg(F.sum(amount).alias("_total"))
+    shifts = totals.select(*stretch, before("_total", keys, ["_part"]).alias("_shift"))
+    total = before(amount, stretch, order) + F.col("_shift")
+    return lookup_join(ordered, shifts, stretch).select(*rows.columns, total.alias(name))

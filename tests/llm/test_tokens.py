@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, Writer, bag, frame, with_clashing_columns
-from tideglass.llm.byte_bpe import SPLIT_PATTERN, decode, encode, round_trip
+from tideglass.llm.byte_bpe import decode, encode, round_trip
 from tideglass.llm.corpus import tokenizer_file
 from tideglass.llm.kernels.bit_packing import pack_bits, unpack_bits
+from tideglass.llm.kernels.rank_codec import SPLIT_PATTERN, RankCodec
 from tideglass.llm.kernels.token_format import TokenFile
 from tideglass.llm.kernels.tokenizing import BatchTokenizer
 from tideglass.llm.queries import RANK_FILE, TOKENIZER_FILE
@@ -42,14 +43,29 @@ def rows():
     return [*ODD_ROWS, *enumerate([Writer(7).prose(30_000), *delicate_texts(400)])]
 
 
+@pytest.fixture(scope="module")
+def whole() -> tiktoken.Encoding:
+    entries = map(bytes.split, Path(tokenizer_file(RANK_FILE)).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    return tiktoken.Encoding("all", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+@pytest.mark.parametrize("length", [1000, 140_000])
+def test_a_letter_of_a_newer_unicode_splits_alike_at_every_length(whole, length):
+    text = "中文，" * (length // 3) + "中\u0558's"
+    assert RankCodec(tokenizer_file(RANK_FILE)).encode(text).tolist() == whole.encode_ordinary(text)
+
+
+def test_every_character_of_the_basic_plane_is_a_gap_or_not_as_in_tiktoken(whole):
+    characters = (chr(code) for code in range(1 << 16) if not 0xD800 <= code < 0xE000)
+    text = "".join(f"a{one} {one}{one} \n{one}'s" for one in characters)
+    codec = RankCodec(tokenizer_file(RANK_FILE), section_chars=1)
+    assert codec.encode(text).tolist() == whole.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("section_chars", [1, 5, 1 << 15])
-def test_sections_change_no_id(spark, rows, section_chars):
+def test_sections_change_no_id(spark, rows, whole, section_chars):
     path = tokenizer_file(RANK_FILE)
-    entries = map(bytes.split, Path(path).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    whole = tiktoken.Encoding(
-        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
     found = encode(with_clashing_columns(frame(spark, rows)), path, section_chars).collect()
     assert bag((row.doc_id, *row.ids) for row in found) == bag(
         (doc_id, *whole.encode_ordinary(text or "")) for doc_id, text in rows

@@ -1,80 +1,21 @@
-"""Byte-level BPE encoding and decoding with tiktoken and a local rank file."""
+"""Byte-level BPE encoding and decoding with tiktoken and a local rank file.
+
+Every input row gives one output row, repeated rows and null ids included, so an empty table stays
+empty. Only the named columns are read, and any others may have any name.
+"""
 
-import base64
 from collections.abc import Iterable, Iterator
-from functools import cached_property
-from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import regex
-import tiktoken
 from pyspark.sql import DataFrame
 
 from tideglass.llm.corpus import valid_text
+from tideglass.llm.kernels.rank_codec import SECTION_CHARS, RankCodec
 from tideglass.llm.kernels.text import by_text_size
 from tideglass.operators.core.arrow import list_column, unpack_lists, with_columns
 
-# The split pattern of the GPT-2 family of vocabularies. Merges never cross one of its matches.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Places where one match of that pattern always ends and the next begins, whatever lies further off.
-_SAFE_BOUNDARY = regex.compile(r"(?<=\S)[ \t\r\n]|(?<=[A-Za-z0-9])[!-/:-@\[-`{-~]")
-
-SECTION_CHARS = 1 << 15
-
-
-class _Codec:
-    """A rank file's content, which travels with the tasks, and the encoders built from it there."""
-
-    def __init__(self, rank_file: str, section_chars: int = SECTION_CHARS):
-        self._rank_lines = Path(rank_file).read_bytes()
-        self._section_chars = section_chars
-
-    def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        entries = (line.split() for line in self._rank_lines.splitlines() if line)
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-
-    @cached_property
-    def _splitting(self) -> tiktoken.Encoding:
-        return self._encoding(SPLIT_PATTERN)
-
-    @cached_property
-    def _single_match(self) -> tiktoken.Encoding:
-        return self._encoding(r"(?s).+")
-
-    def _sections(self, text: str) -> Iterator[str]:
-        start = 0
-        while boundary := _SAFE_BOUNDARY.search(text, start + self._section_chars):
-            yield text[start : boundary.start()]
-            start = boundary.start()
-        yield text[start:]
-
-    def _section_ids(self, section: str) -> list[int]:
-        if len(section) <= 4 * self._section_chars:
-            return self._splitting.encode_ordinary(section)
-        # Without a safe boundary, one match may be long enough to overflow tiktoken's regex stack.
-        matches = regex.finditer(SPLIT_PATTERN, section)
-        return [
-            token for match in matches for token in self._single_match.encode_ordinary(match[0])
-        ]
-
-    def _ids(self, text: str) -> np.ndarray:
-        sections = self._sections(text)
-        return np.concatenate([np.array(self._section_ids(part), np.int32) for part in sections])
-
-    def encoded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
-            ids = [self._ids(text) for text in batch.column("text").to_pylist()]
-            yield with_columns(batch.select(["doc_id"]), ids=list_column(ids))
-
-    def decoded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, offsets = unpack_lists(batch.column("ids"))
-            lists = (ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:]))
-            decoded = pa.array(map(self._splitting.decode_bytes, lists), pa.binary())
-            yield with_columns(batch, decoded=decoded)
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
 
 
 def encode(docs: DataFrame, rank_file: str, section_chars: int = SECTION_CHARS) -> DataFrame:
@@ -84,28 +25,41 @@ def encode(docs: DataFrame, rank_file: str, section_chars: int = SECTION_CHARS)
     sections of about ``section_chars``, cut where that can't change an id. Only the machine that
     submits the job needs the rank file. Nothing is shuffled.
     """
-    codec = _Codec(rank_file, section_chars)
-    return _texts(docs).mapInArrow(codec.encoded, "doc_id bigint, ids array<int>")
+    codec = RankCodec(rank_file, section_chars)
+    return _texts(docs).mapInArrow(lambda batches: _encoded(codec, batches), _ENCODED)
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """For every row: doc_id, ids and the raw bytes ``decoded`` from them, none for null ids.
+    """For every row: doc_id, ids and the raw bytes ``decoded`` from all of them, none for null ids.
 
     The result isn't a string, because a cut-off list of ids can end inside a character.
     """
+    codec = RankCodec(rank_file)
     return encoded.select("doc_id", "ids").mapInArrow(
-        _Codec(rank_file).decoded, "doc_id bigint, ids array<int>, decoded binary"
+        lambda batches: _decoded(codec, batches), _DECODED
     )
 
 
 def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
     """:func:`decode` after :func:`encode`, in one pass through Python."""
-    codec = _Codec(rank_file)
+    codec = RankCodec(rank_file)
     return _texts(docs).mapInArrow(
-        lambda batches: codec.decoded(codec.encoded(batches)),
-        "doc_id bigint, ids array<int>, decoded binary",
+        lambda batches: _decoded(codec, _encoded(codec, batches)), _DECODED
     )
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", valid_text().alias("text"))
+
+
+def _encoded(codec: RankCodec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_text_size(batches):
+        ids = [codec.encode(text) for text in batch.column("text").to_pylist()]
+        yield with_columns(batch.select(["doc_id"]), ids=list_column(ids))
+
+
+def _decoded(codec: RankCodec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, offsets = unpack_lists(batch.column("ids"))
+        texts = (codec.decode(ids[start:stop]) for start, stop in zip(offsets, offsets[1:]))
+        yield with_columns(batch, decoded=pa.array(texts, pa.binary()))

@@ -25,6 +25,16 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels"))
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``conversations`` table, with a row per turn: conv_id, turn, role and text."""
+    return spark.read.parquet(table_path(data_dir, "conversations"))
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``embeddings`` table: vec_id, embedding and label."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in a folder, by default the one named by ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -69,10 +79,14 @@ def one_row_per_kept_key(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     exceptions, found = materialize_with_totals(
         exceptions, size=size_in_bytes(exceptions), repeated=F.count_if("kept")
     )
-    single = sized_join(rows, exceptions.select("key"), found["size"], ["key"], "anti")
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        return sized_join(rows, keys.select("key"), found["size"], ["key"], how, identifying=True)
+
+    single = joined(exceptions, "anti")
     if not found["repeated"]:
         return single
-    tied = sized_join(rows, exceptions.where("kept").select("key"), found["size"], ["key"], "semi")
+    tied = joined(exceptions.where("kept"), "semi")
     return single.unionByName(first_per_key(tied, ["key"], [F.xxhash64(F.to_json("row"))]))
 
 

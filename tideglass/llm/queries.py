@@ -1,10 +1,18 @@
-"""Each operator applied to the whole corpus of a data folder, with one report row per document."""
+"""Each operator applied to a whole table of a data folder, with a report of what it found."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideglass.llm.byte_bpe import round_trip
-from tideglass.llm.corpus import in_fold, read_documents, read_labels, tokenizer_file
+from tideglass.llm.chat import chat_digests, format_chats, read_chats
+from tideglass.llm.collocations import mine_collocations
+from tideglass.llm.corpus import (
+    in_fold,
+    read_documents,
+    read_embeddings,
+    read_labels,
+    tokenizer_file,
+)
 from tideglass.llm.exact_dedup import exact_duplicates
 from tideglass.llm.katz.model import fit_and_score
 from tideglass.llm.licenses import scan_licenses
@@ -13,6 +21,8 @@ from tideglass.llm.mixing import Mixture, plan_mix
 from tideglass.llm.near_dedup import DocumentSimilarity, near_duplicates
 from tideglass.llm.token_files import TokenStream
 from tideglass.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
+from tideglass.llm.vector_codes import compress_vectors
+from tideglass.operators.core.joins import lookup_join
 from tideglass.session import output_folder
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), volume=1.5, max_copies=2)
@@ -131,3 +141,28 @@ def token_digests() -> list[Column]:
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
+
+
+def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format conversations for training, and digest what can be read back from the ids."""
+    rank_file = tokenizer_file(RANK_FILE, tokenizer_dir)
+    return chat_digests(read_chats(format_chats(turns, rank_file), rank_file)).drop("n_tokens")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words."""
+    return mine_collocations(read_documents(spark, data_dir))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16-byte code in hex, its error and that of all vectors with its label."""
+    codebooks, coded = compress_vectors(read_embeddings(spark, data_dir), carried=["label"])
+    labelled = coded.withColumn("group", F.struct("carried.label"))
+    errors = labelled.groupBy("group").agg(F.try_sum("error").alias("label_error"))
+    return lookup_join(labelled, errors, ["group"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )

@@ -6,12 +6,15 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideglass.operators.core.staging import materialize
 from tideglass.operators.feeds import lag
 from tideglass.operators.feeds.records import AIRCRAFT, VESSELS
-from tideglass.sources.tables import table_path
+from tideglass.session import output_folder
+from tideglass.sources.tables import Pace, table_path
 from tideglass.sources.topics import TopicSource
+from tideglass.streaming.offsets import last_offsets
 from tideglass.streaming.progress import OUTCOMES, Progress
 
 log = logging.getLogger(__name__)
@@ -28,19 +31,27 @@ def watch_topic_stores(
     topic_dirs: tuple[str, str] | None = None,
     interval_seconds: float = lag.CHECK_SECONDS,
     checks: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Log the lag of both topic stores at an interval, until stopped or for a number of ``checks``.
 
     The stores are known by their tables, by default the data folder's own. ``topic_dirs`` are the
     vessel and the aircraft topic's folders. Returns the last check, with a row per partition.
+    A check reads only the records that came since the one before. With a ``state_dir``, that holds
+    across runs too.
     """
     stores = [
         Progress(VESSELS, vessel_table_dir or table_path(data_dir, "vessel_tracks")),
         Progress(AIRCRAFT, aircraft_table_dir or table_path(data_dir, "aircraft_tracks")),
     ]
     sources = [TopicSource(kafka_servers, folder) for folder in topic_dirs or (None, None)]
+    vessels, aircraft = (
+        source.stream(spark, data_dir, topic, Pace()).where(F.col("topic") == topic)
+        for source, topic in zip(sources, (VESSELS.topic, AIRCRAFT.topic))
+    )
+    state_dir = output_folder(spark, state_dir, "topic_ends")
     for number in itertools.count(1):
-        partitions = _check(spark, data_dir, stores, sources)
+        partitions = _check(vessels.union(aircraft), stores, state_dir)
         for group in partitions.select("group_id", "group_lag").distinct().collect():
             log.info("%s is %d records behind", *group)
         if checks is not None and number >= checks:
@@ -48,17 +59,13 @@ def watch_topic_stores(
         time.sleep(interval_seconds)
 
 
-def _check(
-    spark: SparkSession, data_dir: str, stores: Sequence[Progress], sources: Sequence[TopicSource]
-) -> DataFrame:
+def _check(records: DataFrame, stores: Sequence[Progress], state_dir: str) -> DataFrame:
     """The commits are read before the topics, so a running store never seems to be ahead."""
+    spark = records.sparkSession
     commits = materialize(stores[0].read(spark).union(stores[1].read(spark)))
-    vessels, aircraft = (
-        source.read(spark, data_dir, store.kind.topic) for store, source in zip(stores, sources)
-    )
     pairs = [(store.kind.consumer_group, store.kind.topic) for store in stores]
     return (
-        lag.lag_report(vessels.union(aircraft), commits, pairs)
+        lag.lag_report(last_offsets(records, state_dir).result(), commits, pairs)
         .join(commits.select(*_PARTITION, *OUTCOMES), _PARTITION, "left")
         .fillna(0, list(OUTCOMES))
         .select(

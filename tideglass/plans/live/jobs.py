@@ -3,14 +3,20 @@
 Their results don't depend on arrival order, batch sizes or restarts.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideglass.operators.feeds.lag import CHECK_SECONDS, MONITORED
 from tideglass.operators.fusion.placement import place_events
 from tideglass.session import output_folder
-from tideglass.settings import LoiterRule, OverflightRule
+from tideglass.settings import EpisodeRule, LoiterRule, OverflightRule
 from tideglass.sources.tables import Pace, read_tables, stream_feed, stream_table
 from tideglass.streaming import aggregates, incremental
+from tideglass.streaming.offsets import ConsumerHealth
+from tideglass.streaming.retries import RetryFilter
+from tideglass.streaming.vessels import loitering_episodes, silence_alerts
 
 
 def stream_latest_positions(
@@ -93,3 +99,86 @@ def stream_low_overflights(
     vessels = stream_table(spark, data_dir, "vessel_tracks", pace)
     table_dir = output_folder(spark, table_dir, "low_overflights")
     return incremental.low_overflights(aircraft, vessels, table_dir, pace, rule).result()
+
+
+def stream_silence_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    pace: Pace = Pace(),
+    silence_hours: float = 2.0,
+    keep_days: int | None = None,
+) -> DataFrame:
+    """Alert as soon as a vessel has been silent for too long, and withdraw what late pings disprove.
+
+    With ``keep_days``, the state forgets older days, and their pings go to ``<table_dir>_rejects``.
+    """
+    pings = stream_table(spark, data_dir, "vessel_tracks", pace)
+    table_dir = output_folder(spark, table_dir, "silence_alerts")
+    silence = timedelta(hours=silence_hours)
+    return silence_alerts(pings, table_dir, pace, silence, keep_days).result()
+
+
+def stream_loitering_episodes(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    pace: Pace = Pace(),
+    rule: EpisodeRule = EpisodeRule(),
+    keep_days: int | None = None,
+) -> DataFrame:
+    """Follow each vessel's slow spells, however long they last, and tell which are loitering.
+
+    With ``keep_days``, the state forgets older days, and their pings go to ``<table_dir>_rejects``.
+    """
+    pings = stream_table(spark, data_dir, "vessel_tracks", pace)
+    table_dir = output_folder(spark, table_dir, "loitering_episodes")
+    return loitering_episodes(pings, table_dir, pace, rule, keep_days).result()
+
+
+def stream_topic_retry_filter(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    pace: Pace = Pace(),
+    max_delay_minutes: float = 60.0,
+    reject_dir: str | None = None,
+) -> DataFrame:
+    """Pass on both topics without the producers' retries, and count every record's outcome by hour.
+
+    Records that have no time, or were received too long before or after it, go to ``reject_dir``.
+    """
+    records = stream_table(spark, data_dir, "topic_records", pace)
+    records = records.where(F.col("topic").isin([topic for _, topic in MONITORED]))
+    table_dir = output_folder(spark, table_dir, "first_records")
+    max_delay = timedelta(minutes=max_delay_minutes)
+    retries = RetryFilter(table_dir, reject_dir or f"{table_dir}_rejects", max_delay)
+    return retries.start(records, pace).result()
+
+
+def stream_consumer_health(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    pace: Pace = Pace(),
+    pairs: tuple[tuple[str, str], ...] = MONITORED,
+) -> DataFrame:
+    """Tell which partitions of any consumer group are behind, stalled, rewound or never read.
+
+    Every (group, topic) that has committed is watched, and so are the given ``pairs``.
+    """
+    records = stream_table(spark, data_dir, "topic_records", pace)
+    commits = stream_table(spark, data_dir, "offset_commits", pace)
+    table_dir = output_folder(spark, table_dir, "consumer_health")
+    return ConsumerHealth(records, commits, table_dir, pairs).run(pace)
+
+
+def watch_consumer_health(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str,
+    interval_seconds: float = CHECK_SECONDS,
+    pairs: tuple[tuple[str, str], ...] = MONITORED,
+) -> DataFrame:
+    """Keep checking the consumers' health at an interval until the stream is stopped."""
+    return stream_consumer_health(spark, data_dir, table_dir, Pace(interval_seconds), pairs)

@@ -10,6 +10,7 @@ from tideglass.operators.fusion.placement import SITE, area_markers
 from tideglass.operators.tracks import (
     behaviour,
     encounters,
+    episodes,
     fleet,
     history,
     loitering,
@@ -20,7 +21,7 @@ from tideglass.operators.tracks import (
     traffic,
 )
 from tideglass.operators.tracks.positions import as_assets, recent
-from tideglass.settings import EncounterRule, LinkRule, LoiterRule, View
+from tideglass.settings import EncounterRule, EpisodeRule, LinkRule, LoiterRule, View
 from tideglass.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -128,6 +129,13 @@ def loitering_vessels(
     return loitering.find_loitering(recent(_vessels(spark, data_dir), view), rule)
 
 
+def loitering_episodes(
+    spark: SparkSession, data_dir: str, rule: EpisodeRule = EpisodeRule()
+) -> DataFrame:
+    """Every long slow spell in the stored tracks, and whether the vessel stayed in one place."""
+    return episodes.find_episodes(_vessels(spark, data_dir), rule)
+
+
 def vessel_state_filter(
     spark: SparkSession, data_dir: str, view: View = View(states=("Moving", "Loitering"))
 ) -> DataFrame:

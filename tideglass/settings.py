@@ -65,6 +65,22 @@ class LoiterRule:
     max_radius_km: float = 1.5
 
 
+@dataclass(frozen=True)
+class EpisodeRule:
+    """Which slow spells are episodes, and which of those are loitering. Every limit is inclusive."""
+
+    max_speed_knots: float = 5.0
+    max_gap_minutes: float = 30.0
+    min_pings: int = 8
+    min_minutes: float = 45.0
+    max_radius_km: float = 1.5
+
+    @property
+    def max_gap(self) -> timedelta:
+        """The longest time between two successive pings of an episode."""
+        return timedelta(minutes=self.max_gap_minutes)
+
+
 @dataclass(frozen=True)
 class EncounterRule:
     """When two vessels count as having met."""

@@ -2,15 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tideglass.session import shuffle_partitions
 from tideglass.sources.tables import Pace, dealt_out_if_small, read_table, stream_table, table_path
 
-Reader = DataFrameReader | DataStreamReader
-
 # How records are written to a topic folder: one JSON object per line, nulls spelled out.
 TOPIC_FORMAT = {
     "format": "json",
@@ -30,7 +28,7 @@ class TopicSource:
     def stream(self, spark: SparkSession, data_dir: str, topic: str, pace: Pace) -> DataFrame:
         """The records from the earliest offset on, ready for parsing."""
         if self.kafka_servers:
-            return _kafka_records(spark.readStream, spark, self.kafka_servers, topic)
+            return _kafka_records(spark, self.kafka_servers, topic)
         if self.topic_dir:
             reader = spark.readStream.options(**pace.source_options())
             records = _folder_records(reader, self.topic_dir, topic)
@@ -39,16 +37,8 @@ class TopicSource:
         path = self.topic_dir or table_path(data_dir, "topic_records")
         return dealt_out_if_small(records, path, "partition_no", "record_offset")
 
-    def read(self, spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-        """The records that the topic holds now."""
-        if self.kafka_servers:
-            return _kafka_records(spark.read, spark, self.kafka_servers, topic)
-        if self.topic_dir:
-            return _folder_records(spark.read, self.topic_dir, topic)
-        return read_table(spark, data_dir, "topic_records").where(F.col("topic") == topic)
-
 
-def _kafka_records(reader: Reader, spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def _kafka_records(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Read a Kafka topic. Needs Spark's Kafka connector on the class path."""
     options = {
         "kafka.bootstrap.servers": servers,
@@ -57,7 +47,7 @@ def _kafka_records(reader: Reader, spark: SparkSession, servers: str, topic: str
         # Lets several tasks share a topic partition that is much fuller than the others.
         "minPartitions": shuffle_partitions(spark),
     }
-    return from_kafka(reader.format("kafka").options(**options).load())
+    return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
@@ -71,7 +61,7 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
-def _folder_records(reader: Reader, folder: str, topic: str) -> DataFrame:
+def _folder_records(reader: DataStreamReader, folder: str, topic: str) -> DataFrame:
     """Read a folder that a feed is published to. A record's message id serves as its offset."""
     lines = reader.text(folder, recursiveFileLookup=True)
     origin = F.from_json("value", "message_id bigint, state_no bigint, received_at timestamp")

@@ -1,6 +1,7 @@
 """Structured Streaming jobs.
 
-No job sets a watermark, because a ping that is hours late still counts. Where the answer needs
-earlier pings, they are kept in a table by day instead of in the state store, and a batch reads
-only the hours that it touches.
+No job lets a watermark drop a row, because a ping that is hours late still counts. What can be
+summed up per key is kept in Spark's state store, and a watermark only fires timers and clears state
+there. Where the answer needs the earlier pings themselves, they are kept in a table by day, and a
+batch reads only the hours that it touches.
 """

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.times import DAY, micros, slot
+from tideglass.operators.core.joins import MAX_HEAVY_KEYS
+from tideglass.operators.core.ranges import joined_ranges
 from tideglass.operators.core.ranking import top_per_key
 
 _SLOT = timedelta(minutes=10)
@@ -61,6 +63,15 @@ class Reach:
             senders.update(own if sparse else ())
         return cls(_merged(everyone), _merged(few), tuple(senders))
 
+    @classmethod
+    def during(cls, rows: DataFrame, start: str, end: str, sender: str) -> Self:
+        """From the rows' first start to their last end; only for their senders, if those are few."""
+        ends = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
+        senders = [name for (name,) in rows.select(sender).distinct().take(MAX_HEAVY_KEYS + 1)]
+        if len(senders) > MAX_HEAVY_KEYS:
+            return cls((Span(*ends),))
+        return cls((), (Span(*ends),), tuple(senders))
+
     def onwards(self) -> Self:
         """From the same starts without an end."""
         everyone, few = (
@@ -79,12 +90,9 @@ class Reach:
         """A filter by which Parquet's statistics skip the files and pages that are out of reach."""
 
         def during(start: int, end: int) -> Column:
-            since = F.lit(True) if start == -_FOREVER else F.col(time) >= F.timestamp_micros(
-                F.lit(start)
-            )
-            return since if end == _FOREVER else since & (
-                F.col(time) <= F.timestamp_micros(F.lit(end))
-            )
+            first, last = (F.timestamp_micros(F.lit(edge)) for edge in (start, end))
+            since = F.lit(True) if start == -_FOREVER else F.col(time) >= first
+            return since if end == _FOREVER else since & (F.col(time) <= last)
 
         def within(spans: tuple[Span, ...]) -> Column:
             return reduce(operator.or_, (during(*span) for span in spans), F.lit(False))
@@ -94,11 +102,4 @@ class Reach:
 
 
 def _merged(spans: list[Span]) -> tuple[Span, ...]:
-    """The spans in order, joined across all but the widest gaps so that filters stay short."""
-    if not spans:
-        return ()
-    starts, ends = (sorted(side) for side in zip(*spans))
-    gaps = [(end, start) for end, start in zip(ends, starts[1:]) if end < start]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1])
-    edges = [starts[0], *(edge for gap in widest for edge in gap), ends[-1]]
-    return tuple(map(Span, edges[::2], edges[1::2]))
+    return tuple(Span(*ends) for ends in joined_ranges(spans, _MAX_SPANS))

@@ -1,48 +1,97 @@
 """Starting a stream and waiting for it."""
 
+import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tideglass.sources.tables import Pace
+from tideglass.streaming.reporting import Reporter
 from tideglass.streaming.sinks import BATCH, AppendTable, RevisableTable, UpsertTable
 
+Table = AppendTable | RevisableTable | UpsertTable
+Handler = Callable[[DataFrame, int], None]
+
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+}
+_STARTING = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Job:
-    """A running stream, and a function that reads what it has stored so far."""
+    """A running stream, a function that reads what it has stored so far, and any reporter."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    reporter: Reporter | None = None
 
     def result(self) -> DataFrame:
         """Wait until the stream ends, then read its table."""
         self.query.awaitTermination()
+        if self.reporter:
+            self.reporter.wait()
         return self.read()
 
     def showing(self, view: Callable[[DataFrame], DataFrame]) -> "Job":
         """The same job, read through a view that hides its bookkeeping."""
-        return Job(self.query, lambda: view(self.read()))
+        return replace(self, read=lambda: view(self.read()))
 
 
 def start(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    table: AppendTable | RevisableTable | UpsertTable,
+    handle: Handler,
+    table: Table,
     pace: Pace,
     output_mode: str = "append",
+    reported: bool = False,
 ) -> Job:
     """Maintain a table by running ``handle`` on every micro-batch.
 
     The checkpoint lives inside the table that it describes, so the two can't get out of step:
-    starting the job again on the same table resumes it.
+    starting the job again on the same table resumes it. A stream that polls is always ``reported``.
     """
+    spark = stream.sparkSession
     if pace.interval_seconds is None:
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": f"{int(pace.interval_seconds * 1000)} milliseconds"}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()
-    return Job(query, lambda: table.read(stream.sparkSession).drop(BATCH))
+    writer = writer.queryName(table.path).option("checkpointLocation", f"{table.path}/_checkpoint")
+    reporter = Reporter(spark, table.path) if reported or "processingTime" in trigger else None
+    try:
+        with _STARTING:
+            query = writer.start()
+    except Exception:
+        if reporter:
+            reporter.close()
+        raise
+    return Job(query, lambda: table.read(spark).drop(BATCH), reporter)
+
+
+def start_with_state(
+    stream: DataFrame, handle: Handler, table: Table, pace: Pace, output_mode: str = "update"
+) -> Job:
+    """:func:`start` a reported stream whose state lies in RocksDB, off the executors' heaps.
+
+    A stream copies the session's settings as it starts, so they are changed only for that moment.
+    """
+    conf = stream.sparkSession.conf
+    with _STARTING:
+        before = {name: conf.get(name, None) for name in _ROCKSDB}
+        try:
+            for name, value in _ROCKSDB.items():
+                conf.set(name, value)
+            return start(stream, handle, table, pace, output_mode, reported=True)
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -185,6 +185,10 @@ class RevisableTable:
         )
         self._log.append(changes.select("_row.*", _DELETED), batch_id)
 
+    def record(self, changes: DataFrame, withdrawn: Column, batch_id: int) -> None:
+        """Log changes that are known already, at most one per key, without reading the table."""
+        self._log.append(changes.withColumn(_DELETED, withdrawn), batch_id)
+
 
 @dataclass(frozen=True)
 class UpsertTable:

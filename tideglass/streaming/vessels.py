@@ -1,0 +1,160 @@
+"""Live tables that follow each vessel through keyed state: silences and loitering episodes."""
+
+import logging
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tideglass.functions.geo import distance_km
+from tideglass.functions.times import MINUTE, micros, utc_date
+from tideglass.operators.core.joins import lookup_join
+from tideglass.operators.core.spatial import HALF_THE_GLOBE_KM
+from tideglass.operators.core.staging import materialize_with_totals
+from tideglass.operators.tracks.episodes import EPISODE, judged, slow_pings
+from tideglass.operators.tracks.spells import DEGREE, Heard, Stay
+from tideglass.settings import EpisodeRule
+from tideglass.sources.tables import Pace
+from tideglass.streaming.far_pings import FarPings
+from tideglass.streaming.running import Job, start_with_state
+from tideglass.streaming.sinks import AppendTable, RevisableTable
+from tideglass.streaming.tracker import CURRENT, TOO_LATE, WITHDRAWN, Watch, track_spells
+
+log = logging.getLogger(__name__)
+
+SILENCE = timedelta(hours=2)
+
+_ALERTS = """
+    id bigint, mmsi bigint, latitude double, longitude double, alert_at timestamp, status string,
+    resumed_at timestamp
+"""
+_EPISODES = """
+    mmsi bigint, start_at timestamp, end_at timestamp, pings bigint, avg_speed_knots double,
+    center_lat double, center_lon double, radius_km double, loitering boolean
+"""
+
+# Up to a quarter of the way round the globe, a circle that holds an outline holds all its pings.
+_OUTLINE_REACH_KM = 0.499 * HALF_THE_GLOBE_KM
+
+
+def late_pings(table_dir: str) -> AppendTable:
+    """Where a job lists the runs of pings that came after it had forgotten their day."""
+    schema = "mmsi bigint, first_at timestamp, last_at timestamp, pings bigint"
+    return AppendTable(f"{table_dir}_rejects", schema, "first_at")
+
+
+def silence_alerts(
+    pings: DataFrame,
+    table_dir: str,
+    pace: Pace = Pace(),
+    silence: timedelta = SILENCE,
+    keep_days: int | None = None,
+) -> Job:
+    """Keep an alert for each ping after which its vessel stayed silent.
+
+    A timer opens the alert as soon as any vessel's ping shows that the time is up. The vessel's
+    return closes it, and a late ping from within the silence withdraws it or closes it earlier.
+    """
+    if silence <= timedelta(0):
+        raise ValueError("The silence must have a length")
+    watch = Watch(Heard, micros(silence) - 1, "id", lambda _, over: over, True, keep_days)
+    table = RevisableTable(table_dir, _ALERTS, ["id", "alert_at"], "alert_at", "mmsi")
+    heard = pings.select("mmsi", "id", "received_at", "latitude", "longitude")
+    alerts = track_spells(heard, watch).withColumns(
+        {
+            "alert_at": F.timestamp_micros(F.col("last_at") + micros(silence)),
+            "status": F.when(F.isnull("resumed_at"), "open").otherwise("closed"),
+            "resumed_at": F.timestamp_micros("resumed_at"),
+        }
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes, found = materialize_with_totals(batch, late=_late_total())
+        _set_aside(changes, found["late"], table_dir, batch_id)
+        table.record(changes.where(~_is(TOO_LATE)), _is(WITHDRAWN), batch_id)
+
+    return start_with_state(alerts, handle, table, pace)
+
+
+def loitering_episodes(
+    pings: DataFrame,
+    table_dir: str,
+    pace: Pace = Pace(),
+    rule: EpisodeRule = EpisodeRule(),
+    keep_days: int | None = None,
+) -> Job:
+    """Keep a table of the slow spells that are long enough, finished or not.
+
+    These are session windows that merge in the state store. Spark's own can't be shown before they
+    end, and drop late pings. An episode's radius comes from the outline in its state, so its pings
+    aren't read again however long it lasts. Only an episode that spans the globe, as those of a
+    shared id do, needs :class:`FarPings`.
+    """
+    min_pings, min_span = rule.min_pings, micros(MINUTE * rule.min_minutes)
+
+    def long_enough(stay: Stay, _: bool) -> bool:
+        return stay.pings >= min_pings and stay.last_at - stay.first_at >= min_span
+
+    slow = slow_pings(pings, rule)
+    watch = Watch(Stay, micros(rule.max_gap), "first_at", long_enough, keep_days=keep_days)
+    table = RevisableTable(table_dir, _EPISODES, ["mmsi", "start_at"], "start_at", "mmsi")
+    far_pings = FarPings(pings.sparkSession, f"{table_dir}/_state", rule)
+    far = _is(CURRENT) & (F.col("radius_km") > _OUTLINE_REACH_KM)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows, found = materialize_with_totals(batch, late=_late_total(), far=F.count_if(far))
+        changes, arrivals = rows.where(~_is(TOO_LATE)), rows.where(F.isnull("change"))
+        _set_aside(rows, found["late"], table_dir, batch_id)
+        if found["late"]:
+            arrivals = _without_late_days(arrivals, rows.where(_is(TOO_LATE)))
+        if found["far"]:
+            measured = far_pings.measure(changes.where(far), arrivals, batch_id)
+            changes = changes.where(~far).unionByName(measured, allowMissingColumns=True)
+        else:
+            far_pings.record(arrivals, batch_id)
+        table.record(judged(changes, rule), F.col("change").eqNullSafe(WITHDRAWN), batch_id)
+
+    positions = slow.drop("id", "centiknots")
+    both = _as_episodes(track_spells(slow, watch)).unionByName(positions, allowMissingColumns=True)
+    return start_with_state(both, handle, table, pace)
+
+
+def _as_episodes(stays: DataFrame) -> DataFrame:
+    pings = F.col("pings")
+    figures = {
+        "start_at": F.timestamp_micros("first_at"),
+        "end_at": F.timestamp_micros("last_at"),
+        "avg_speed_knots": F.col("centiknots") / (pings * 100),
+        "center_lat": F.col("lat_sum").cast("double") / DEGREE / pings,
+        "center_lon": F.col("lon_sum").cast("double") / DEGREE / pings,
+    }
+
+    def from_centre(place: Column) -> Column:
+        corner = F.get("outline", place), F.get("outline", place + 1)
+        return distance_km("center_lat", "center_lon", *corner)
+
+    corners = F.sequence(F.lit(0), F.size("outline") - 1, F.lit(2))
+    radius = F.array_max(F.transform(corners, from_centre)).alias("radius_km")
+    return stays.withColumns(figures).select("change", "first_at", "last_at", *EPISODE, radius)
+
+
+def _is(change: str) -> Column:
+    return F.col("change") == change
+
+
+def _late_total() -> Column:
+    return F.sum(F.when(_is(TOO_LATE), F.col("pings")))
+
+
+def _set_aside(changes: DataFrame, late: int, table_dir: str, batch_id: int) -> None:
+    if late:
+        times = {name: F.timestamp_micros(name) for name in ("first_at", "last_at")}
+        rejects = late_pings(table_dir)
+        rejects.append(changes.where(_is(TOO_LATE)).withColumns(times), batch_id)
+        log.warning("Batch %d: %d pings came too late; see %s", batch_id, late, rejects.path)
+
+
+def _without_late_days(arrivals: DataFrame, late: DataFrame) -> DataFrame:
+    days = late.select("mmsi", utc_date("start_at").alias("day"))
+    dated = arrivals.withColumn("day", utc_date("received_at"))
+    return lookup_join(dated, days, ["mmsi", "day"], "left_anti")

@@ -59,6 +59,15 @@ def box_centre() -> tuple[Column, Column]:
     return (F.col("min_lat") + F.col("max_lat")) / 2, (F.col("min_lon") + F.col("max_lon")) / 2
 
 
+def circle_box(lat: ColumnLike, lon: ColumnLike, radius_km: float) -> list[Column]:
+    """The ``BOX`` around a circle. It may run past ±180, and around a pole it goes all the way."""
+    lat, lon, reach = as_column(lat), as_column(lon), radius_km / KM_PER_DEGREE + 1e-7
+    sine = F.least(math.sin(math.radians(reach)) / F.cos(F.radians(lat)), F.lit(1.0))
+    half_width = F.when(F.abs(lat) + reach >= 90 - 1e-5, 180.0).otherwise(F.degrees(F.asin(sine)))
+    sides = lat - reach, lat + reach, lon - half_width, lon + half_width
+    return [side.alias(name) for name, side in zip(BOX, sides)]
+
+
 def box_outline() -> Column:
     """The row's box as a closed, anticlockwise ring of [longitude, latitude] points."""
     corners = [

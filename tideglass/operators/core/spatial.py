@@ -21,12 +21,18 @@ from tideglass.functions.geo import (
     unit_vector,
     valid_position,
 )
+from tideglass.functions.geodesic import LONGEST_RATIO, SHORTEST_RATIO, geodesic_km
 from tideglass.functions.polygons import strictly_inside
 from tideglass.operators.core import grids
 from tideglass.operators.core.grids import CELL
 from tideglass.operators.core.joins import lookup_join, sized_join
 from tideglass.operators.core.ranking import top_per_key
-from tideglass.operators.core.staging import materialize, materialize_with_size, spread
+from tideglass.operators.core.staging import (
+    materialize,
+    materialize_with_size,
+    spread,
+    with_evaluated,
+)
 
 AS_CENTRE = {"latitude": "lat", "longitude": "lon"}
 AS_POINT = {"lat": "latitude", "lon": "longitude"}
@@ -97,6 +103,19 @@ def radius_join(
     return _measured(candidates).where(possible & (certain | (F.col("distance_km") <= radius_km)))
 
 
+def geodesic_join(points: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
+    """Every point and centre at most ``radius_km`` apart on the WGS84 ellipsoid.
+
+    The sphere settles all but a rim of one percent of the radius. Only there is the geodesic worked
+    out, in a step of its own so that the join stays compiled.
+    """
+    possible = radius_join(points, centres, radius_km / SHORTEST_RATIO)
+    certain = F.col(SQUARED_CHORD) < (chord(radius_km / LONGEST_RATIO) - 1e-12) ** 2
+    inside = certain | (geodesic_km(*_CENTRE, *_POINT) <= radius_km)
+    found = with_evaluated(possible, _inside=inside).where("_inside")
+    return found.select(*points.columns, *centres.columns)
+
+
 def least_distance_km() -> Column:
     """Aggregate over the rows of :func:`radius_join`, with trigonometry once instead of per row."""
     return chord_to_km(F.sqrt(F.min(SQUARED_CHORD)))

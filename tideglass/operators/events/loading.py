@@ -14,6 +14,7 @@ PATCH_KEY = (*PAIR, "row_px", "col_px")
 SCORES = ("mean_delta", "max_delta", "ndvi_score", "cnn_score", "confidence")
 EVENT_COLUMNS = (*PATCH_KEY, "patch_size", *SCORES, "detected_at")
 FILE_ORDER = ("file_path", "event_no")
+OUTCOMES = ("loaded", "skipped", "rejected")
 
 EVENT_FILE = r"/events/anomalies_([0-9]{8})_vs_([0-9]{8})\.json\z"
 
@@ -78,6 +79,25 @@ def unseen_events(events: DataFrame, warehouse: DataFrame) -> DataFrame:
     return first_per_key(events, PATCH_KEY, FILE_ORDER).join(known, list(PATCH_KEY), "left_anti")
 
 
+def stored_copies(patches: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Each distinct patch with whether the warehouse holds it, how often, and its least id there."""
+    files = patches.select(*PAIR).distinct()
+    known = pruning_join(warehouse.select(*PATCH_KEY, "id"), files, PAIR, "date_new")
+    copies = known.groupBy(*PATCH_KEY).agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
+    return patches.select(*PATCH_KEY).distinct().join(copies, list(PATCH_KEY), "left").select(
+        *PATCH_KEY, F.isnotnull("n").alias("is_stored"), F.zeroifnull("n").alias("copies"), "first_id"
+    )
+
+
+def element_counts(files: DataFrame, parsed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Each file with whether it was ``readable``, and the :func:`load_counts` of its elements."""
+    whole_file = F.isnull("event_no")
+    bad = parsed.where(whole_file).select("file_path", F.lit(False).alias("readable"))
+    counts = load_counts(parsed.where(~whole_file), loaded)
+    known = files.join(counts.unionByName(bad, allowMissingColumns=True), "file_path", "left")
+    return known.fillna({"readable": True, **dict.fromkeys(OUTCOMES, 0)})
+
+
 def load_counts(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per file, how many of its rows were loaded, skipped as known and rejected."""
     return (

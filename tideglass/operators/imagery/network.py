@@ -4,7 +4,7 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.times import instant
@@ -57,18 +57,30 @@ def with_network_score(patches: DataFrame, network: Network, patch_size: int) ->
 def score_events(
     patches: DataFrame, network: Network, patch_size: int, detected_at: datetime
 ) -> DataFrame:
-    """Patches as events whose ``confidence`` weighs their mean change and network score alike."""
+    """Patches :func:`as_events`, scored by the network."""
+    return as_events(with_network_score(patches, network, patch_size), patch_size, detected_at)
+
+
+def event_scores(model_score: str = "cnn_score") -> dict[str, Column]:
+    """An event's rounded scores. ``confidence`` weighs the mean change and the model's alike."""
     ndvi_score = F.least(F.bround("mean_delta", SCORE_DECIMALS), F.lit(1.0))
     scores = {
         "mean_delta": F.col("mean_delta"),
         "max_delta": F.col("max_delta"),
         "ndvi_score": ndvi_score,
-        "cnn_score": F.col("cnn_score"),
-        "confidence": (ndvi_score + F.col("cnn_score")) / 2,
+        "cnn_score": F.col(model_score),
+        "confidence": (ndvi_score + F.col(model_score)) / 2,
     }
-    return with_network_score(patches, network, patch_size).select(
+    return {name: F.bround(score, SCORE_DECIMALS) for name, score in scores.items()}
+
+
+def as_events(
+    patches: DataFrame, patch_size: int, detected_at: datetime, model_score: str = "cnn_score"
+) -> DataFrame:
+    """Scored patches in the form of events."""
+    return patches.select(
         *PATCH,
         F.lit(patch_size).alias("patch_size"),
-        *[F.bround(score, SCORE_DECIMALS).alias(name) for name, score in scores.items()],
+        *[score.alias(name) for name, score in event_scores(model_score).items()],
         instant(detected_at).alias("detected_at"),
     )

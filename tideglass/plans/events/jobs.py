@@ -16,13 +16,15 @@ from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.merging import as_kept, is_touched, merge_newer
 from tideglass.operators.core.ranking import last_per_key
 from tideglass.operators.core.rejects import accepted, reject, rejected
-from tideglass.operators.core.staging import materialize
+from tideglass.operators.core.staging import materialize, materialize_with_count, spread
 from tideglass.operators.events import loading
-from tideglass.operators.events.loading import EVENT_COLUMNS, FILE_ORDER, PATCH_KEY
+from tideglass.operators.events.loading import EVENT_COLUMNS, FILE_ORDER, OUTCOMES, PATCH_KEY
 from tideglass.session import output_folder
 from tideglass.settings import DEFAULT_AS_OF
-from tideglass.sources.event_files import list_imagery_folder
-from tideglass.sources.folders import ROWS, Versions, report, store, store_with_totals
+from tideglass.sources import ledger
+from tideglass.sources.event_files import list_event_files, read_event_files, with_areas
+from tideglass.sources.folders import ROWS, Folder, Versions, report, store, store_with_totals
+from tideglass.sources.listing import with_texts
 from tideglass.sources.tables import read_table
 from tideglass.sources.warehouse import EventWarehouse
 
@@ -31,7 +33,7 @@ log = logging.getLogger(__name__)
 
 def _parsed_files(spark: SparkSession, data_dir: str, event_dir: str | None) -> DataFrame:
     if event_dir:
-        listing = list_imagery_folder(spark, event_dir, read_table(spark, data_dir, "aoi"))
+        listing = read_event_files(spark, event_dir, read_table(spark, data_dir, "aoi"))
     else:
         listing = read_table(spark, data_dir, "imagery_files")
     return materialize(loading.parse_event_files(listing))
@@ -47,6 +49,18 @@ def _initial_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "anomaly_events", missing_ok=True)
 
 
+def _load(warehouse: EventWarehouse, parsed: DataFrame, version: str) -> DataFrame:
+    events = accepted(parsed)
+    store(rejected(parsed), f"{version}/rejects")
+    return warehouse.add(loading.unseen_events(events, warehouse.probe(events)), version)
+
+
+def _store_counts(counts: DataFrame, path: str) -> DataFrame:
+    stored, totals = store_with_totals(counts, path, **{name: F.sum(name) for name in OUTCOMES})
+    log.info("Loaded %d events, skipped %d and rejected %d; see %s", *totals.values(), path)
+    return stored
+
+
 def anomaly_event_load(
     spark: SparkSession, data_dir: str, table_dir: str | None = None, event_dir: str | None = None
 ) -> DataFrame:
@@ -57,16 +71,45 @@ def anomaly_event_load(
     warehouse = _warehouse(spark, data_dir, table_dir)
     parsed = _parsed_files(spark, data_dir, event_dir)
     with warehouse.publishing() as version:
-        loaded = warehouse.add(loading.unseen_events(accepted(parsed), warehouse.read()), version)
-        store(rejected(parsed), f"{version}/rejects")
-        sums = {name: F.sum(name) for name in ("loaded", "skipped", "rejected")}
-        _, totals = store_with_totals(
-            loading.load_counts(parsed, loaded), f"{version}/counts", **sums
-        )
-    log.info("Loaded %d events, skipped %d and rejected %d; see %s", *totals.values(), version)
+        loaded = _load(warehouse, parsed, version)
+        _store_counts(loading.load_counts(parsed, loaded), f"{version}/counts")
     return loaded.select(*EVENT_COLUMNS)
 
 
+def load_changed_event_files(
+    spark: SparkSession, data_dir: str, event_dir: str, table_dir: str
+) -> DataFrame:
+    """Load only the event files created or rewritten since the last load; return its ledger entries.
+
+    Otherwise this is ``anomaly_event_load``. Files are known by path, modification time and size,
+    and the table itself remembers them, so an unchanged one is never opened again.
+    """
+    warehouse, folder = _warehouse(spark, data_dir, table_dir), Folder(spark, event_dir).uri()
+    loads, areas = ledger.Ledger(warehouse), read_table(spark, data_dir, "aoi", missing_ok=True)
+    load_no = loads.next_load_no()
+    changed = with_areas(loads.unopened(list_event_files(spark, event_dir), folder), areas)
+    changed, count = materialize_with_count(spread(changed, "file_path"))
+    log.info("Load %d opens %d files under %s", load_no, count, event_dir)
+    if count:
+        parsed = materialize(loading.parse_event_files(with_texts(changed, event_dir)))
+        with warehouse.publishing(loads.label(load_no)) as version:
+            entries = loading.element_counts(changed, parsed, _load(warehouse, parsed, version))
+            entries = entries.withColumns({"load_no": F.lit(load_no), "folder": F.lit(folder)})
+            _store_counts(entries.select(*ledger.COLUMNS), f"{version}/{ledger.PART}")
+    else:
+        loads.note_idle(load_no)
+    return loads.read().where(F.col("load_no") == load_no).select(*ledger.ENTRY)
+
+
+def stored_patch_probe(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, event_dir: str | None = None
+) -> DataFrame:
+    """Tell for every patch in the event files whether the table holds it, without loading any."""
+    warehouse = _warehouse(spark, data_dir, table_dir)
+    patches = accepted(_parsed_files(spark, data_dir, event_dir))
+    return loading.stored_copies(patches, warehouse.probe(patches))
+
+
 def anomaly_event_daily_append(
     spark: SparkSession,
     data_dir: str,

@@ -16,7 +16,7 @@ from tideglass.plans.imagery.weekly import ARCHIVE, EVENT_FILES, weekly_imagery_
 from tideglass.session import output_folder
 from tideglass.settings import DEFAULT_AS_OF, ChangeRule
 from tideglass.sources.archive import TileArchive
-from tideglass.sources.event_files import list_imagery_folder
+from tideglass.sources.event_files import read_event_files
 from tideglass.sources.folders import ROWS, Versions, store
 from tideglass.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def stored_event_review(
     archive = TileArchive(spark, archive_dir)
     tiles = archive.read()
     filed = parse_event_files(
-        list_imagery_folder(spark, event_dir, read_table(spark, data_dir, "aoi"))
+        read_event_files(spark, event_dir, read_table(spark, data_dir, "aoi"))
     )
     compared = scenes.comparable(scenes.latest_pairs(tiles, date_pair)).select(*PAIR)
     latest = first_per_key(lookup_join(accepted(filed), compared, PAIR), PATCH_KEY, FILE_ORDER)

@@ -1,15 +1,20 @@
-"""Training the patch classifier. A saved model takes the place of the one saved before."""
+"""Training the patch models. A saved model takes the place of the one saved before."""
 
 import logging
+from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideglass.operators.imagery import alignment, change, classifier
+from tideglass.operators.core.joins import lookup_join
+from tideglass.operators.core.staging import materialize
+from tideglass.operators.imagery import alignment, change, classifier, network, perceptron, scenes
 from tideglass.session import output_folder
-from tideglass.settings import ChangeRule
-from tideglass.sources.folders import Versions
+from tideglass.settings import DEFAULT_AS_OF, ChangeRule
+from tideglass.sources.event_files import write_event_files
+from tideglass.sources.folders import Versions, store_with_totals
 from tideglass.sources.tables import read_tiles
 
 log = logging.getLogger(__name__)
@@ -36,3 +41,51 @@ def patch_classifier_training(
     with models.publishing() as version:
         model.save(f"{version}/model")
     return classifier.classify(examples, LogisticRegressionModel.load(f"{models.latest()}/model"))
+
+
+def model_refresh_run(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    event_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    rule: ChangeRule = ChangeRule(),
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Train a model of where patches change, test it on unseen areas and score event files with it.
+
+    The saved version holds the ``model`` and its held-out ``accuracy`` by area. Returns every patch
+    with its held-out score, and with the ``score`` that the model gives once it is loaded again.
+    """
+    tiles = read_tiles(spark, data_dir, archive_dir)
+    pairs = materialize(scenes.comparable(scenes.latest_pairs(tiles, rule.date_pair)))
+    patches = change.patch_deltas(alignment.compare_scenes(tiles, pairs), rule.patch_size)
+    described = patches.withColumn("pooled", perceptron.pooled(rule.patch_size)).drop("deltas")
+    labelled, counts = change.store_labelled(described.select("*", change.label(rule)))
+    log.info("Training on %(positive)d positive and %(negative)d negative patches", counts)
+
+    examples = materialize(perceptron.with_folds(labelled))
+    model, fold_models = perceptron.train_with_held_out_folds(examples)
+    losses = perceptron.training_losses(model) or [0.0]
+    log.info("Training loss: %s", ", ".join(f"{loss:.4f}" for loss in losses))
+    tested = materialize(perceptron.with_held_out_score(examples, fold_models))
+
+    models = Versions(spark, output_folder(spark, model_dir, "patch_perceptron"))
+    with models.publishing() as version:
+        model.save(f"{version}/model")
+        sums = {name: F.sum(name) for name in ("right", "patches")}
+        accuracy, overall = store_with_totals(
+            perceptron.accuracy_by_area(tested), f"{version}/accuracy", **sums
+        )
+    share = overall["right"] / max(overall["patches"], 1)
+    log.info("Held-out accuracy: %.4f overall; by area, see %s/accuracy", share, version)
+
+    scored = perceptron.with_score(tested, PipelineModel.load(f"{models.latest()}/model"), "score")
+    flagged = F.col("label") == 1
+    events = network.as_events(scored.where(flagged), rule.patch_size, as_of, "score")
+    write_event_files(events, pairs, output_folder(spark, event_dir, "event_files"))
+    return lookup_join(scored, accuracy, ["aoi_id"]).select(
+        *change.PATCH,
+        *("mean_delta", "label", "pooled", "fold", "held_out_score", "area_accuracy", "score"),
+        F.when(flagged, network.event_scores("score")["confidence"]).alias("confidence"),
+    )

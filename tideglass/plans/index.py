@@ -25,5 +25,14 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
 
 def unattended_plans() -> dict[str, Callable[..., DataFrame]]:
     """Those of :func:`all_plans` that need no further location and end by themselves."""
-    attended = ("poll_adsb_feed", "stored_event_review", "upload_tiles", "watch_topic_stores")
+    attended = (
+        "import_event_exports",
+        "load_changed_event_files",
+        "poll_adsb_feed",
+        "search_track_store",
+        "stored_event_review",
+        "upload_tiles",
+        "watch_consumer_health",
+        "watch_topic_stores",
+    )
     return {name: plan for name, plan in all_plans().items() if name not in attended}

@@ -1,19 +1,17 @@
 """Event files: one JSON array per area and compared pair of dates."""
 
 import logging
-import re
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideglass.operators.core.joins import lookup_join
-from tideglass.operators.events.loading import SCORES
+from tideglass.operators.core.staging import materialize
+from tideglass.operators.events.loading import EVENT_FILE, SCORES
 from tideglass.operators.imagery.scenes import PAIR
 from tideglass.sources.folders import Folder
+from tideglass.sources.listing import list_files, with_texts
 from tideglass.sources.named_files import write_named_files
-from tideglass.sources.schemas import IMAGERY_FILES
 
 log = logging.getLogger(__name__)
 
@@ -46,35 +44,22 @@ def write_event_files(events: DataFrame, compared: DataFrame, folder: str) -> in
     return files
 
 
-def list_imagery_folder(spark: SparkSession, folder: str, areas: DataFrame) -> DataFrame:
-    """The files under a folder in the form of ``imagery_files``. Only JSON files are opened.
+def list_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The path, modification time and size of every event file under a folder. None is opened."""
+    path = F.regexp_replace("file_path", "^(?=events/[^/]*$)", "./")
+    files = list_files(spark, folder).withColumn("file_path", path)
+    return files.where(F.col("file_path").rlike(EVENT_FILE))
 
-    Each subfolder is named after its area's ``aoi_id`` or ``aoi_name``. A file in any other gets a
-    null ``aoi_id``.
-    """
-    root = Folder(spark, folder).uri()
-
-    def scan(**options: str) -> DataFrame:
-        return spark.read.load(root, "binaryFile", recursiveFileLookup="true", **options)
 
-    texts = scan(pathGlobFilter="*.json").withColumn("file_text", F.try_validate_utf8("content"))
-    # A scan yields no row for a file of no bytes, though it has listed it.
-    listed = pa.array(
-        [re.sub("^file://", "file:", unquote(uri)) for uri in texts.inputFiles()], "string"
-    )
-    empty = spark.createDataFrame(pa.table({"path": listed})).join(texts, "path", "left_anti")
-    others = scan().where(~F.col("path").endswith(".json"))
-    others = others.unionByName(empty.withColumn("length", F.lit(0)), allowMissingColumns=True)
-    relative = F.regexp_replace(F.substr("path", F.lit(len(root) + 2)), "^(?=events/[^/]*$)", "./")
-    files = texts.unionByName(others, allowMissingColumns=True).select(
-        relative.alias("file_path"),
-        F.substring_index(relative, "/", 1).alias("subfolder"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "file_text",
-    )
+def with_areas(files: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add the ``aoi_id`` that each file's subfolder is named after, by id or by name; else null."""
     names = F.explode(F.array("aoi_name", F.col("aoi_id").cast("string"))).alias("subfolder")
     owners = areas.select("aoi_id", names).groupBy("subfolder").agg(F.min("aoi_id").alias("aoi_id"))
-    owner = F.coalesce("aoi_id", F.col("subfolder").try_cast("bigint"))
-    listed = lookup_join(files, owners, ["subfolder"], "left")
-    return listed.withColumn("aoi_id", owner).select(*IMAGERY_FILES)
+    filed = files.withColumn("subfolder", F.substring_index("file_path", "/", 1))
+    owner = F.coalesce("aoi_id", F.col("subfolder").try_cast("bigint")).alias("aoi_id")
+    return lookup_join(filed, owners, ["subfolder"], "left").select(*files.columns, owner)
+
+
+def read_event_files(spark: SparkSession, folder: str, areas: DataFrame) -> DataFrame:
+    """Every event file under a folder, with its ``aoi_id`` and ``file_text``."""
+    return with_texts(with_areas(materialize(list_event_files(spark, folder)), areas), folder)

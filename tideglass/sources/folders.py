@@ -1,7 +1,7 @@
 """Folders on any file system that Spark is set up for, and all-or-nothing output within them."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -126,26 +126,28 @@ class Versions(Folder):
         """The latest version's rows; if there is none, ``initial`` is published as the first."""
         return self.replace(initial) if self.is_empty() else self.read_latest()
 
-    def read_all(self, part: str, schema: StructType | str) -> DataFrame:
-        """The rows in one subfolder of every version."""
-        paths = [f"{version}/{part}" for version in self.published()]
-        return (
-            self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
-        )
+    def read_all(self, part: str, schema: StructType | str, label: str = "*") -> DataFrame:
+        """The rows in one subfolder of every version; optionally only of those with a label."""
+        return read_folders(self.spark, [f"{path}/{part}" for path in self.published(label)], schema)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows of any number of Parquet folders."""
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
+def store(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows to a new Parquet folder and return them as stored."""
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def store_with_totals(
-    rows: DataFrame, path: str, **totals: Column
+    rows: DataFrame, path: str, options: Mapping[str, str] | None = None, **totals: Column
 ) -> tuple[DataFrame, dict[str, int]]:
     """:func:`store`, also computing named counts over the rows while they are written."""
     observed, counted = with_totals(rows, **totals)
-    return store(observed, path), counted()
+    return store(observed, path, options), counted()
 
 
 def report(rows: DataFrame, path: str, what: str) -> DataFrame:

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tideglass.functions.coercion import coerce
+
 Columns = Mapping[str, str]
 
 # The partition column of the track tables that this library writes.
 RECEIVED_DATE = "received_date"
 
+UNREADABLE = "unreadable"
+
 _RING = "array<struct<lon: double, lat: double>>"
 _BLOCK = {
     "height": "int",
@@ -181,12 +185,21 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
-def conform(rows: DataFrame, columns: Columns) -> DataFrame:
+def conform(rows: DataFrame, columns: Columns, name_unreadable: bool = False) -> DataFrame:
     """Bring rows exported by another system into one of the schemas above.
 
-    Names match in any case. Missing columns and values that can't be converted become null.
+    Names match in any case, and surplus columns are dropped. Missing columns, and values that
+    :func:`coerce` can't read, become null. With ``name_unreadable``, each row lists the latter's
+    columns as ``UNREADABLE``.
     """
-    given = {name.lower(): rows[name] for name in rows.columns}
-    return rows.select(
-        *[given.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in columns.items()]
-    )
+    given = {field.name.lower(): field for field in rows.schema}
+    values, faults = [], []
+    for wanted in StructType.fromDDL(ddl(columns)):
+        value = F.lit(None).cast(wanted.dataType)
+        if field := given.get(wanted.name):
+            value = coerce(F.col(field.name), field.dataType, wanted.dataType)
+            faults.append(F.when(F.isnotnull(field.name) & value.isNull(), wanted.name))
+        values.append(value.alias(wanted.name))
+    if name_unreadable:
+        values.append(F.array_compact(F.array(*faults).cast("array<string>")).alias(UNREADABLE))
+    return rows.select(*values)

@@ -1,12 +1,37 @@
 """The warehouse table of change events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.sources.folders import ROWS, Folder, Versions, store_with_totals
+from tideglass.sources.folders import ROWS, Folder, Versions, read_folders, store_with_totals
 from tideglass.sources.schemas import ANOMALY_EVENTS, ddl
 
+MAX_PROBES = 4096
+
 _HIGHEST_ID = "_HIGHEST_ID="
+_FILTERED = "_BLOOM_FILTERS"
+
+# Stored beside each event, finest first: the hash of its patch, and that of its compared scenes.
+_HASHED = {
+    "patch_hash": ("aoi_id", "date_old", "date_new", "row_px", "col_px"),
+    "pair_hash": ("aoi_id", "date_old", "date_new"),
+}
+
+# Filters are sized to their row group, and so exact that thousands of probes rarely open it in vain.
+_BLOOM_FILTERS = {
+    "parquet.block.row.count.limit": "131072",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    **{
+        f"parquet.{option}#{name}": value
+        for name in _HASHED
+        for option, value in (
+            ("bloom.filter.enabled", "true"),
+            ("bloom.filter.fpp", "1e-7"),
+            ("bloom.filter.candidates.number", "8"),
+            ("enable.dictionary", "false"),
+        )
+    },
+}
 
 
 class EventWarehouse(Versions):
@@ -16,6 +41,25 @@ class EventWarehouse(Versions):
         """All events, in the form of ``anomaly_events``."""
         return self.read_all(ROWS, ddl(ANOMALY_EVENTS))
 
+    def probe(self, patches: DataFrame) -> DataFrame:
+        """Events that include every stored one of these patches. A hit must still be confirmed.
+
+        The patches' hashes are put to each row group's Parquet Bloom filter, so for new patches no
+        row is read. Beyond ``MAX_PROBES`` patches, their pairs of scenes are asked for instead. If
+        those are too many as well, this is a bulk load, which is better served by a scan.
+        """
+        noted = {note.split("/")[0] for note in self.find(f"v*/{_FILTERED}")}
+        filtered, plain, schema = [], [], ddl(ANOMALY_EVENTS)
+        for version in self.published():
+            (filtered if self.name_of(version) in noted else plain).append(f"{version}/{ROWS}")
+        for name, hashed in _hashes().items():
+            probes = patches.select(hashed).distinct().take(MAX_PROBES + 1)
+            if len(probes) <= MAX_PROBES:
+                asked = f"{name} IN ({', '.join(f'{probe}L' for (probe,) in probes) or 'NULL'})"
+                hits = read_folders(self.spark, filtered, f"{schema}, {name} bigint").where(asked)
+                return hits.drop(name).union(read_folders(self.spark, plain, schema))
+        return self.read()
+
     def create_if_missing(self, events: DataFrame) -> None:
         """Start the table as a copy of ``events``, unless it has been started."""
         if self.is_empty():
@@ -33,10 +77,13 @@ class EventWarehouse(Versions):
 
     def _store(self, events: DataFrame, version: str, highest: int) -> DataFrame:
         """Write rows by date, so that statistics skip other dates, and note the highest id."""
-        ordered = events.sortWithinPartitions("date_new", "aoi_id")
-        stored, totals = store_with_totals(ordered, f"{version}/{ROWS}", highest=F.max("id"))
-        Folder(self.spark, f"{version}/{_HIGHEST_ID}{max(highest, totals['highest'])}").create()
-        return stored
+        ordered = events.withColumns(_hashes()).sortWithinPartitions("date_new", "aoi_id")
+        stored, totals = store_with_totals(
+            ordered, f"{version}/{ROWS}", _BLOOM_FILTERS, highest=F.max("id")
+        )
+        for note in (_FILTERED, f"{_HIGHEST_ID}{max(highest, totals['highest'])}"):
+            Folder(self.spark, f"{version}/{note}").create()
+        return stored.drop(*_HASHED)
 
     def _highest_id(self) -> int:
         """As noted with the latest version. Only a table that lacks the note is scanned."""
@@ -44,3 +91,10 @@ class EventWarehouse(Versions):
         if noted:
             return int(noted[0].rpartition("=")[2])
         return self.read().agg(F.max("id")).first()[0] or 0
+
+
+def _hashes() -> dict[str, Column]:
+    return {
+        name: F.xxhash64(*[F.col(column).cast(ANOMALY_EVENTS[column]) for column in columns])
+        for name, columns in _HASHED.items()
+    }

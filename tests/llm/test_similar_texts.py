@@ -2,15 +2,21 @@
 
 from fractions import Fraction
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, Writer, bag, frame, with_clashing_columns, words_of
+from tests.support import session_settings
+from tideglass.llm import linking
 from tideglass.llm.kernels.minhash import Banding, differing_bits
 from tideglass.llm.line_dedup import LineSimilarity, dedup_lines
 from tideglass.llm.near_dedup import DocumentSimilarity, drop_near_duplicates, near_duplicates
+from tideglass.llm.prefix_filter import prefix_groups
+from tideglass.llm.scratch import Scratch
+from tideglass.session import ROWS_PER_SLICE
 
 
 def shingles(symbols, width: int) -> set:
@@ -150,3 +156,58 @@ def test_tables_without_any_word(spark, rows):
         (doc_id, 0, doc_id, True) for doc_id, _ in rows
     )
     assert bag(dedup_lines(frame(spark, rows)).collect()) == bag(expected_texts(rows))
+
+
+def templated_pages(count: int, own_words: range) -> list[tuple[int, str]]:
+    """Pages with 150 words of boilerplate, and some words that no other page has."""
+    writer = Writer(count)
+    shared = writer.line(150)
+    own = (" ".join(f"p{n}w{k}" for k in range(writer.choice(own_words))) for n in range(count))
+    return [(doc_id, f"{shared} {words}") for doc_id, words in enumerate(own)]
+
+
+@pytest.mark.parametrize("threshold", ["0.5", "0.8", "1"])
+def test_prefix_groups_bring_every_similar_pair_together(spark, threshold):
+    writer = Writer(14, vocabulary=12)
+    rows = [(node, writer.line(writer.randint(1, 14))) for node in range(300)]
+    texts = frame(spark, rows).selectExpr("doc_id AS node", "doc_id AS component", "text")
+    with Scratch(spark, "prefixes") as scratch:
+        seats = prefix_groups(texts, DocumentSimilarity(1).hashes, Fraction(threshold), scratch)
+        pivots = [set() for _ in rows]
+        for pivot, node in seats.collect():
+            pivots[node].add(pivot)
+    sets = [set(text.split()) for _, text in rows]
+    similar = [
+        (a, b)
+        for a, b in combinations(range(len(rows)), 2)
+        if len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b])
+    ]
+    assert len(similar) > 50 and all(pivots[a] & pivots[b] for a, b in similar)
+
+
+def test_a_template_is_linked_as_by_all_pairs_without_pairing_its_slices(spark, monkeypatch):
+    rows = templated_pages(500, range(5, 60))
+    rows += [(1000 + doc_id, f"{text} again") for doc_id, text in rows[::10]]
+    seated, forests = [], linking._forests
+
+    def counting(texts, similarity):
+        seated.append(texts.where("low <> high").count())
+        return forests(texts, similarity)
+
+    monkeypatch.setattr(linking, "_forests", counting)
+    with session_settings(spark, {ROWS_PER_SLICE: "200"}):
+        found = near_duplicates(frame(spark, rows), DocumentSimilarity(3, 0.85)).collect()
+    assert bag(found) == bag(expected_components(rows, 3, "0.85"))
+    assert sum(seated) < len(rows) / 5
+
+
+@pytest.mark.parametrize("length", [9, 14, 44, 204])
+def test_lines_exactly_at_the_threshold_share_a_band(length):
+    writer, similarity = Writer(length), LineSimilarity()
+    lines = ["".join(writer.choices(ascii_lowercase, k=length)) for _ in range(4000)]
+    shortened = [line[: 4 + (length - 4) * 4 // 5] for line in lines]
+    whole, cut = (
+        np.frombuffer(b"".join(similarity.bands(pa.array(some)).to_pylist()), np.int64)
+        for some in (lines, shortened)
+    )
+    assert (whole == cut).reshape(len(lines), -1).any(axis=1).mean() > 0.995

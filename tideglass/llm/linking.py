@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tideglass.llm.kernels.arrays import list_sums, run_offsets, spans_of_weight
 from tideglass.llm.kernels.tiles import Screen, TileSets
+from tideglass.llm.prefix_filter import prefix_groups
 from tideglass.llm.scratch import Scratch, releasing_shuffles
 from tideglass.operators.core.arrow import values, whole_groups
 from tideglass.operators.core.components import connected_components
@@ -41,6 +42,9 @@ class Similarity(Protocol):
     def elements(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Exact numbers for the elements of each text's set, and the offsets between the texts."""
 
+    def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`elements`, but 64-bit hashes, which are the same in every batch."""
+
     def screen(self, rows: pa.RecordBatch, sets: TileSets) -> Screen:
         """A cheap test that rules out pairs of rows before their sets are compared."""
 
@@ -57,48 +61,92 @@ def linked_components(
     to a table of nodes their ``text``, and anything that the screen needs.
 
     First each slice of a large group is linked on its own, together with the group's most central
-    member. That settles a crowd of copies. Only where a group still has several components are its
-    slices then paired, and never two that both belong to its largest component.
+    member. That settles a crowd of copies. A group that is still in many pieces, as the pages of a
+    template are, is replaced by its :func:`prefix_groups`, which are linked in the same way. Only
+    where a group has several components even then are its slices paired, and never two that both
+    belong to its largest component.
     """
     groups = materialize_compactly(groups)
     nodes = groups.groupBy("node").agg(F.sum("shared").alias("centrality"))
     # Every row weighs something, which limits a slice to a twentieth of ``rowsPerSlice`` rows.
     row_bytes = _SLICE_BYTES // max(2, tuning(groups.sparkSession, ROWS_PER_SLICE) // 20)
     weight = F.octet_length("text").cast("long") + row_bytes
-    texts = scratch.table(with_texts(nodes).withColumn("weight", weight))
-    members = materialize_compactly(
-        groups.join(texts.select("node", "centrality", "weight"), "node")
-    )
-
-    sized = members.groupBy("pivot").agg(
-        F.ceil(F.sum(_slice_share()) / _SLICE_BYTES).alias("slices"),
-        F.max_by("node", "centrality").alias("centre"),
-    )
-    large, large_bytes = materialize_with_size(sized.where(F.col("slices") > 1))
-    own_seats = sized_join(members, large, large_bytes, ["pivot"], "left").select(
-        "pivot", "node", F.zeroifnull(own_slice(["pivot"], F.col("slices"))).alias("low")
-    )
-    centre_seats = large.select("pivot", "centre", each_slice(F.col("slices")))
-    seats = own_seats.union(centre_seats).withColumns(
-        {"high": F.col("low"), "component": F.col("node")}
-    )
-    links = _forests(lookup_join(texts, seats, ["node"]), similarity)
-    components = materialize(connected_components(links))
-    if not large_bytes:
-        return components
-
-    in_large = sized_join(members, large, large_bytes, ["pivot"], "semi")
-    labelled = lookup_join(in_large, components, ["node"], "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    tiles = tiles_across_components(
-        materialize_compactly(labelled), ["pivot"], _slice_share(), _SLICE_BYTES
-    )
-    seats, seat_bytes = materialize_with_size(tiles.select(*_TILE, "node", "component"))
-    if not seat_bytes:
-        return components
-    more = _forests(sized_join(texts, seats, seat_bytes, ["node"]), similarity)
-    return materialize(connected_components(links.union(more)))
+    linker = _Linker(scratch.table(with_texts(nodes).withColumn("weight", weight)), similarity)
+
+    crowded = linker.link_slices(groups, centre=F.max_by("node", "centrality"))
+    if crowded is None:
+        return linker.components
+    tangled, size = materialize_with_size(_tangled_groups(crowded))
+    if size:
+        inside = sized_join(crowded, tangled, size, ["pivot"], "semi")
+        crowded = sized_join(crowded, tangled, size, ["pivot"], "anti")
+        regrouped = linker.regroup(inside.select("node", "component").distinct(), scratch)
+        left = linker.link_slices(regrouped, centre=F.bitwise_not("pivot"))
+        crowded = materialize_compactly(crowded if left is None else crowded.unionByName(left))
+    linker.link_across_slices(crowded)
+    return linker.components
+
+
+class _Linker:
+    """The candidates' texts, the links found among them so far, and the ``components`` of those."""
+
+    def __init__(self, texts: DataFrame, similarity: Similarity):
+        self._texts, self._similarity = texts, similarity
+        self._links = self.components = None
+
+    def link_slices(self, groups: DataFrame, centre: Column) -> DataFrame | None:
+        """Link within each slice. Returns the members of groups with several, if there are any."""
+        members = materialize_compactly(
+            groups.join(self._texts.select("node", "centrality", "weight"), "node")
+        )
+        slices = F.ceil(F.sum(_slice_share()) / _SLICE_BYTES).alias("slices")
+        sized = members.groupBy("pivot").agg(slices, centre.alias("centre"))
+        large, large_bytes = materialize_with_size(sized.where(F.col("slices") > 1))
+        own_seats = sized_join(members, large, large_bytes, ["pivot"], "left").select(
+            "pivot", "node", F.zeroifnull(own_slice(["pivot"], F.col("slices"))).alias("low")
+        )
+        centre_seats = large.select("pivot", "centre", each_slice(F.col("slices")))
+        seats = self._labelled(own_seats.union(centre_seats).withColumn("high", F.col("low")))
+        self._link(lookup_join(self._texts, seats, ["node"]))
+        if not large_bytes:
+            return None
+        in_large = sized_join(members, large, large_bytes, ["pivot"], "semi")
+        return materialize_compactly(self._labelled(in_large.select("pivot", "node", "weight")))
+
+    def regroup(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+        """The nodes' prefix groups, whose pivots are inverted to keep them apart from all others."""
+        texts = lookup_join(self._texts, nodes, ["node"])
+        groups = prefix_groups(texts, self._similarity.hashes, _exact(self._similarity), scratch)
+        return groups.withColumn("pivot", F.bitwise_not("pivot"))
+
+    def link_across_slices(self, members: DataFrame) -> None:
+        """Compare whatever else of a group is still apart."""
+        tiles = tiles_across_components(members, ["pivot"], _slice_share(), _SLICE_BYTES)
+        seats, seat_bytes = materialize_with_size(tiles.select(*_TILE, "node", "component"))
+        if seat_bytes:
+            self._link(sized_join(self._texts, seats, seat_bytes, ["node"], identifying=True))
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        if self.components is None:
+            return rows.withColumn("component", F.col("node"))
+        known = lookup_join(rows, self.components, ["node"], "left")
+        return known.withColumn("component", F.coalesce("component", "node"))
+
+    def _link(self, seated: DataFrame) -> None:
+        found = _forests(seated, self._similarity)
+        self._links = found if self._links is None else self._links.union(found)
+        self.components = materialize(connected_components(self._links))
+
+
+def _tangled_groups(members: DataFrame) -> DataFrame:
+    """The groups with so much outside their largest component that pairing slices would be dear."""
+    parts = members.groupBy("pivot", "component").agg(F.sum(_slice_share()).alias("weight"))
+    outside = parts.groupBy("pivot").agg((F.sum("weight") - F.max("weight")).alias("weight"))
+    return outside.where(F.col("weight") > _SLICE_BYTES).select("pivot")
+
+
+def _exact(similarity: Similarity) -> Fraction:
+    return Fraction(similarity.threshold).limit_denominator(1_000_000)
 
 
 def _slice_share() -> Column:
@@ -107,7 +155,7 @@ def _slice_share() -> Column:
 
 def _forests(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges (``a``, ``b``) that unite the components which hold similar texts within a tile."""
-    threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
+    threshold = _exact(similarity)
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, _TILE):

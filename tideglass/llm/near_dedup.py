@@ -87,8 +87,7 @@ class DocumentSimilarity:
 
     def signatures(self, texts: pa.Array) -> dict[str, pa.Array]:
         """Each text's set as its size, a 128-bit digest, its odd sketch and its band keys."""
-        words, offsets = split_words(texts)
-        hashes, offsets = shingle_hashes(hash_strings(words), offsets, self.shingle_words)
+        hashes, offsets = self.hashes(texts)
         sets = [sorted_distinct(own) for own in np.split(hashes, offsets[1:-1])]
         samples = minhash_samples(hashes, offsets, self.samples)
         flips = mixed(samples + seeds(self.samples, 2)[:, None])
@@ -104,6 +103,10 @@ class DocumentSimilarity:
         words, offsets = split_words(texts)
         return shingle_ids(numbered_strings(words)[0], offsets, self.shingle_words)
 
+    def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, offsets = split_words(texts)
+        return shingle_hashes(hash_strings(words), offsets, self.shingle_words)
+
     def screen(self, rows: pa.RecordBatch, sets: TileSets) -> Screen:
         sketches = string_bytes(rows.column("sketch"))[0].view(np.uint64).reshape(len(rows), -1)
         passes = self.estimate(np.arange(64 * self.sketch_words + 1)) >= self.least_estimate
@@ -118,7 +121,8 @@ def near_duplicates(
     ``component_id`` is the smallest id that links lead to, and that document is ``kept``. A null or
     wordless text has no shingles and no links. A null id is kept only if its component has no
     other. Different texts under one id are separate documents, and repeats of a row get the same
-    answer.
+    answer. A text of any length counts in full. Other columns are ignored whatever their names, and
+    an empty table gives no rows.
 
     Documents with the same set are handled as one from the start, and only candidates' texts move.
     """

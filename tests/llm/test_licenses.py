@@ -1,17 +1,21 @@
 """Licence scans against a comparison of every block with every template."""
 
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, Writer, bag, frame, with_clashing_columns, words_of
-from tideglass.llm.license_texts import PHRASES, TEMPLATES
+from tideglass.llm.license_texts import PHRASES, TEMPLATES, VARIANTS
 from tideglass.llm.licenses import scan_licenses
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def brute_force(text: str | None, threshold: str) -> tuple:
+def brute_force(text: str | None, threshold: str, word_pairs: bool) -> tuple:
+    def tokens(words: list[str]) -> list:
+        return list(pairwise(words)) if word_pairs else words
+
     words = words_of(text, WORD)
     places = [
         (start, label)
@@ -25,10 +29,16 @@ def brute_force(text: str | None, threshold: str) -> tuple:
     ):
         stride = next(2**power for power in range(3, 20) if 2**power >= len(template))
         for start in range(0, max(1, len(words) - stride), stride):
-            shared = set(template) & set(words[start : start + 2 * stride])
-            if Fraction(len(shared), len(set(template))) >= Fraction(threshold):
-                matches.append((start, label, len(shared) / len(set(template))))
-    return len(words), tuple(sorted(places)), tuple(sorted(matches))
+            wanted, stop = set(tokens(template)), start + 2 * stride
+            shared = wanted & set(tokens(words)[start:stop])
+            if Fraction(len(shared), len(wanted)) >= Fraction(threshold):
+                matches.append((start, stop, label, len(shared) / len(wanted)))
+    standing = [
+        (start, label, share)
+        for start, stop, label, share in matches
+        if not any(VARIANTS.get(m[2]) == label and m[0] < stop and start < m[1] for m in matches)
+    ]
+    return len(words), tuple(sorted(places)), tuple(sorted(standing))
 
 
 def scanned(docs, **options) -> list[tuple]:
@@ -43,8 +53,9 @@ def scanned(docs, **options) -> list[tuple]:
     ]
 
 
+@pytest.mark.parametrize("word_pairs", [False, True])
 @pytest.mark.parametrize("threshold", ["0.5", "0.9", "1"])
-def test_the_filters_lose_no_block(spark, threshold):
+def test_the_filters_lose_no_block(spark, threshold, word_pairs):
     writer = Writer(1)
     notices = [text for texts in TEMPLATES.values() for text in texts] + list(PHRASES)
     rows = list(ODD_ROWS)
@@ -56,8 +67,9 @@ def test_the_filters_lose_no_block(spark, threshold):
         rows.append(
             (doc_id, writer.prose(doc_id % 70) + wrapped * (1 + doc_id % 2) + writer.prose(9))
         )
-    found = scanned(with_clashing_columns(frame(spark, rows)), threshold=float(threshold))
-    assert bag(found) == bag((doc_id, *brute_force(text, threshold)) for doc_id, text in rows)
+    docs = with_clashing_columns(frame(spark, rows))
+    found = scanned(docs, threshold=float(threshold), word_pairs=word_pairs)
+    assert bag(found) == bag((n, *brute_force(text, threshold, word_pairs)) for n, text in rows)
     assert sum(bool(row[3]) for row in found) > 30
 
 
@@ -74,6 +86,23 @@ def test_a_notice_is_found_at_the_end_of_a_very_long_text(spark):
 
 def test_own_templates_and_an_empty_table(spark):
     docs = frame(spark, [(1, "for staff eyes only")])
-    found = scanned(docs, templates={"internal": ["only for staff"]}, phrases={})
+    found = scanned(docs, templates={"internal": ["only for staff"]}, phrases={}, word_pairs=False)
     assert found == [(1, 4, (), ((0, "internal", 1.0),))]
     assert scanned(frame(spark, [])) == []
+
+
+def test_scattered_words_are_no_notice_and_a_variant_is_not_its_parent(spark):
+    # Made-up sentences, with the labels that they deserve.
+    expected = {
+        "All seats are reserved for the human rights delegation.": set(),
+        "Sent by Ann to Bob, cc Raleigh NC office": set(),
+        TEMPLATES["gpl"][0].replace("GNU", "GNU Lesser"): {"lgpl"},
+        "Licensed under Creative Commons Attribution-NonCommercial 4.0": {"cc-by-nc"},
+        f"{TEMPLATES['gpl'][0]} {'and ' * 200} CC BY-SA. All rights reserved.": {
+            "gpl",
+            "cc-by-sa",
+            "proprietary",
+        },
+    }
+    found = sorted(scanned(frame(spark, list(enumerate(expected)))))
+    assert [{match[1] for match in row[3]} for row in found] == list(expected.values())

@@ -5,7 +5,8 @@ Detection". None of them can lose a match.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +24,8 @@ from tideglass.llm.kernels.arrays import (
     sorted_distinct,
 )
 from tideglass.llm.kernels.text import NOT_ALPHANUMERIC, by_text_size, split_words
-from tideglass.llm.license_texts import PHRASES, TEMPLATES
-from tideglass.operators.core.arrow import pack_lists, with_columns
+from tideglass.llm.license_texts import PHRASES, TEMPLATES, VARIANTS
+from tideglass.operators.core.arrow import pack_lists, values, with_columns
 
 _SHORTEST_STRIDE = 8
 _SCHEMA = """doc_id bigint, n_words bigint, phrases array<struct<label string, word bigint>>,
@@ -36,19 +37,25 @@ def scan_licenses(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.9,
+    word_pairs: bool = True,
+    variants: Mapping[str, str] = VARIANTS,
 ) -> DataFrame:
     """For every row: doc_id, n_words, and its licence ``phrases`` and ``matches`` in text order.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case, counted from
     0. ``phrases`` has the label and first ``word`` of each place where a phrase's words stand in a
     row. ``matches`` has the label, first ``word`` and ``containment`` of each block that holds at
-    least ``threshold`` of a template's distinct words, in any order.
+    least ``threshold`` of a template's distinct tokens. Those are its ``word_pairs``, so that prose
+    with the same words in another order isn't taken for a notice, or else its single words. A match
+    yields to one of its licence's ``variants`` in an overlapping block.
 
     A template's blocks start every *stride* words and are two strides long, where the stride is its
     length rounded up to a power of two, 8 at least. So a notice lies wholly in some block wherever
     it stands and however it is wrapped. A null or empty text has no words and empty lists.
+    A text of any length is scanned to its end, every repeat of a row is answered, other columns are
+    ignored whatever their names, and an empty table gives no rows.
 
-    One pass counts the templates' words over all documents and a second one joins. The templates
+    One pass counts the templates' tokens over all documents and a second one joins. The templates
     travel with the tasks, and no text is shuffled.
     """
     if not 0 < threshold <= 1:
@@ -56,22 +63,30 @@ def scan_licenses(
     template_words = [(label, _words(text)) for label in templates for text in templates[label]]
     phrase_words = [(label, _words(text)) for text, label in phrases.items()]
     texts = docs.select("doc_id", whole_text().alias("text"))
-    wanted = {word for _, words in (*template_words, *phrase_words) for word in words}
-    vocabulary = _rarest_first(texts, sorted(wanted))
+    vocabulary = sorted({word for _, words in (*template_words, *phrase_words) for word in words})
+    number = {word: place for place, word in enumerate(vocabulary)}
+    sequences = [(label, [number[word] for word in words]) for label, words in phrase_words]
 
-    rank = {word: place for place, word in enumerate(vocabulary)}
-    sequences = [(label, [rank[word] for word in words]) for label, words in phrase_words]
+    coded = [_codes([number[word] for word in words], word_pairs) for _, words in template_words]
+    codes = np.array(sorted(set().union(*coded)), np.int64)
+
+    def tokens(hits: _Hits) -> _Hits:
+        return _among(_paired(hits) if word_pairs else hits, codes)
+
+    rank = _ranks_by_rarity(texts, lambda batch: tokens(_hits(batch, vocabulary)).token, len(codes))
     by_stride: dict[int, list[tuple[str, list[int]]]] = {}
-    for label, words in template_words:
+    for (label, words), own in zip(template_words, coded):
         stride = max(_SHORTEST_STRIDE, 1 << (len(words) - 1).bit_length())
-        by_stride.setdefault(stride, []).append((label, sorted({rank[word] for word in words})))
+        by_stride.setdefault(stride, []).append((label, sorted(rank[find(codes, list(own))])))
     indexes = [_TemplateIndex(stride, sets, threshold) for stride, sets in by_stride.items()]
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             hits = _hits(batch, vocabulary)
             places = [_phrase_places(hits, *sequence) for sequence in sequences]
-            matches = [index.matches(hits) for index in indexes]
+            found = tokens(hits)
+            ranked = found._replace(token=rank[found.token])
+            matches = [_most_specific([index.matches(ranked) for index in indexes], variants)]
             yield with_columns(
                 batch.select(["doc_id"]),
                 n_words=hits.n_words,
@@ -106,24 +121,59 @@ def _hits(batch: pa.RecordBatch, vocabulary: list[bytes]) -> _Hits:
     return _Hits(tokens[places], document, places - offsets[document], np.diff(offsets))
 
 
-def _rarest_first(texts: DataFrame, vocabulary: list[bytes]) -> list[bytes]:
-    """The vocabulary in ascending order of its frequency in all texts."""
+def _codes(words: list[int], word_pairs: bool) -> set[int]:
+    if word_pairs and len(words) < 2:
+        raise ValueError("A template of a single word has no word pairs")
+    return {first << 32 | second for first, second in pairwise(words)} if word_pairs else set(words)
+
+
+def _paired(hits: _Hits) -> _Hits:
+    """Each two hits that are neighbours in their text as one, in the place of the first."""
+    firsts = np.flatnonzero((np.diff(hits.word) == 1) & (np.diff(hits.document) == 0))
+    codes = hits.token[firsts].astype(np.int64) << 32 | hits.token[firsts + 1]
+    return _Hits(codes, hits.document[firsts], hits.word[firsts], hits.n_words)
+
+
+def _among(hits: _Hits, codes: np.ndarray) -> _Hits:
+    """The hits whose token is one of the sorted codes, with its place there as their token."""
+    places = find(codes, hits.token)
+    known = places >= 0
+    return _Hits(places[known], hits.document[known], hits.word[known], hits.n_words)
+
+
+def _ranks_by_rarity(
+    texts: DataFrame, tokens: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """Each token's place in ascending order of frequency in all texts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary), np.int64)
+        counts = np.zeros(size, np.int64)
         for batch in by_text_size(batches):
-            counts += np.bincount(_hits(batch, vocabulary).token, minlength=len(counts))
+            counts += np.bincount(tokens(batch), minlength=len(counts))
         yield pa.record_batch({"token": np.arange(len(counts)), "count": counts})
 
     partial = texts.select("text").mapInArrow(count, "token bigint, count bigint")
     totals = dict(partial.groupBy("token").agg(F.sum("count")).collect())
-    order = sorted(range(len(vocabulary)), key=lambda token: totals.get(token, 0))
-    return [vocabulary[token] for token in order]
+    return np.argsort(np.argsort([totals.get(token, 0) for token in range(size)], kind="stable"))
 
 
-def _findings(document, label, word, containment) -> pa.Table:
+def _findings(document, label, word, containment, length: int = 0) -> pa.Table:
     schema = {"document": "int64", "label": "string", "word": "int64", "containment": "double"}
-    return pa.table([document, label, word, containment], schema=pa.schema(schema))
+    found = pa.table([document, label, word, containment], schema=pa.schema(schema))
+    return found.append_column("length", pa.repeat(length, len(found)))
+
+
+def _most_specific(parts: list[pa.Table], variants: Mapping[str, str]) -> pa.Table:
+    """The matches, but for those whose block overlaps that of a variant of their licence."""
+    found = pa.concat_tables([_findings([], [], [], []), *parts])
+    document, label, word, length = values(found, "document", "label", "word", "length")
+    starts, yields = (document << 40) + word, np.zeros(len(found), bool)
+    for variant, general in variants.items():
+        own = label == variant
+        begun = np.searchsorted(np.sort(starts[own]), starts + length)
+        ended = np.searchsorted(np.sort((starts + length)[own]), starts, "right")
+        yields |= (label == general) & (begun > ended)
+    return found.filter(~yields)
 
 
 def _phrase_places(hits: _Hits, label: str, tokens: list[int]) -> pa.Table:
@@ -177,7 +227,7 @@ class _TemplateIndex:
         block, template, containment = block[met], template[met], (overlap / sizes)[met]
         document = np.searchsorted(first_blocks, block, "right") - 1
         word = (block - first_blocks[document]) * self.stride
-        return _findings(document, self.labels[template], word, containment)
+        return _findings(document, self.labels[template], word, containment, 2 * self.stride)
 
     def _block_sets(self, hits: _Hits, first_blocks: np.ndarray) -> np.ndarray:
         """The sorted, distinct entries ``block << 32 | token``. Each word lies in two blocks."""

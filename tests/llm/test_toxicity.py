@@ -1,5 +1,7 @@
 """Toxicity by held-out accuracy, and its language models by their sums."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -86,3 +88,50 @@ def test_both_models_sum_to_one_after_seen_and_unseen_contexts(order):
 def test_a_word_has_the_same_grams_in_a_small_and_a_large_batch():
     few, many = (word_grams(pa.array(["grux"] * count), 7)[0] for count in (1, 100_000))
     assert many[: len(few)].tobytes() == few.tobytes()
+
+
+def test_a_long_text_is_learned_from_if_the_sample_has_room(spark):
+    docs = frame(spark, [(1, "calm words"), (2, "zhlob " * 1500), (3, "kafimo " * 1500)])
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], LABELS)
+    seen = Level(*fit_toxicity(docs, labels, sample_bytes=80_000).levels.value[-1]).grams
+    known = [np.isin(word_grams(pa.array([stem]), 7)[0], seen).all() for stem in STEMS]
+    assert known == [False, True, False]
+
+
+def interpolated(counts: Counter, gram: bytes, below: float, strength: float = 0) -> float:
+    """One step of absolute discounting, from a dictionary of counts."""
+    once, twice = (1 + sum(count == n for count in counts.values()) for n in (1, 2))
+    discount = once / (once + 2 * twice)
+    followers = [count for other, count in counts.items() if other[:-1] == gram[:-1] and count]
+    if not followers:
+        return below
+    backoff = discount * len(followers) + strength
+    return (max(counts[gram] - discount, 0) + backoff * below) / (sum(followers) + strength)
+
+
+def kneser_ney(counts: Counter, gram: bytes) -> float:
+    if not gram:
+        return 1 / 256
+    continuations = Counter(other[1:] for other in counts)
+    return interpolated(counts, gram, kneser_ney(continuations, gram[1:]))
+
+
+@pytest.mark.parametrize("order", [1, 4, 7])
+def test_both_models_are_plain_kneser_ney_over_shared_counts(order):
+    def grams_of(words: list[str]) -> list[bytes]:
+        padded = [b" " * (order - 1) + word.encode() + b" " for word in words]
+        return [word[at : at + order] for word in padded for at in range(len(word) - order + 1)]
+
+    writer = Writer(5)
+    classes = [Counter(grams_of(writer.words(150) + more)) for more in ([], STEMS * 3)]
+    seen = sorted(pooled := classes[0] + classes[1])
+    numbers = np.array([int.from_bytes(gram) for gram in seen], np.uint64)
+    levels = estimate(numbers, np.array([[own[gram] for own in classes] for gram in seen]), order, 5)
+
+    words = [*writer.words(8), "gruxdo", "xq"]
+    expected = [
+        [interpolated(own, gram, kneser_ney(pooled, gram), 5) for own in classes]
+        for gram in grams_of(words)
+    ]
+    found = np.exp(log_probabilities(levels, word_grams(pa.array(words), order)[0]))
+    assert found == pytest.approx(np.array(expected), rel=1e-9)

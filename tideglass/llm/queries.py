@@ -20,7 +20,7 @@ from tideglass.llm.line_dedup import dedup_lines
 from tideglass.llm.mixing import Mixture, plan_mix
 from tideglass.llm.near_dedup import DocumentSimilarity, near_duplicates
 from tideglass.llm.token_files import TokenStream
-from tideglass.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
+from tideglass.llm.toxicity import SAMPLE_BYTES, THRESHOLD, ToxicityModel, fit_toxicity
 from tideglass.llm.vector_codes import compress_vectors
 from tideglass.operators.core.joins import lookup_join
 from tideglass.session import output_folder
@@ -56,15 +56,19 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+def toxicity_model(
+    spark: SparkSession, data_dir: str, sample_bytes: int = SAMPLE_BYTES
+) -> ToxicityModel:
     """The model of a data folder's labelled documents, a third of which is held out."""
     labels = read_labels(spark, data_dir).where(~in_fold(1, 3))
-    return fit_toxicity(read_documents(spark, data_dir), labels)
+    return fit_toxicity(read_documents(spark, data_dir), labels, sample_bytes=sample_bytes)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, sample_bytes: int = SAMPLE_BYTES
+) -> DataFrame:
     """Each document's toxicity, and whether its label was held out of training."""
-    score = toxicity_model(spark, data_dir).score().alias("score")
+    score = toxicity_model(spark, data_dir, sample_bytes).score().alias("score")
     scored = read_documents(spark, data_dir).select(
         "doc_id", in_fold(1, 3).alias("held_out"), score
     )

@@ -28,6 +28,7 @@ from tideglass.operators.core.staging import materialize
 log = logging.getLogger(__name__)
 
 THRESHOLD = 0.7
+SAMPLE_BYTES = 16 << 20
 
 _FOLDS = 4
 _COUNTS = [f"count_{fold}_{label}" for fold in range(_FOLDS) for label in (0, 1)]
@@ -56,7 +57,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     order: int = 7,
-    sample_bytes: int = 16 << 20,
+    sample_bytes: int = SAMPLE_BYTES,
     toxic_prior: float = 0.25,
 ) -> ToxicityModel:
     """Learn from the documents whose ``toxic`` in ``labels`` is 1 or 0.
@@ -92,12 +93,16 @@ def fit_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, with all their columns. Nothing is shuffled."""
+    """The rows that score below the threshold, with all their columns. Nothing is shuffled.
+
+    A null text is an empty one, and a text of any length is scored in full. Repeats of a row stay or
+    go together, other columns may have any name, and an empty table stays empty.
+    """
     return docs.where(model.score() < threshold)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, sample_bytes: int) -> DataFrame:
-    """The ``text``, ``toxic`` and ``fold`` of the texts with the least hashes in each class."""
+    """The ``text``, ``toxic`` and ``fold`` of each text, in order of hash, that still has room."""
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     size = F.greatest(F.octet_length(whole_text()) + 1, F.lit(_LEAST_SAMPLE_BYTES)).alias("size")
     labelled = lookup_join(
@@ -114,10 +119,16 @@ def _sample(docs: DataFrame, labels: DataFrame, sample_bytes: int) -> DataFrame:
     )
 
     def drawn(label: int, allowance: int) -> DataFrame:
-        fitting = texts.where((F.col("toxic") == label) & (F.col("size") <= allowance // 4))
+        def fill(offered: pa.Table) -> pa.Table:
+            offered, room, taken = offered.sort_by("text_hash"), allowance, []
+            for size in offered["size"].to_pylist():
+                taken.append(size <= room)
+                room -= size * taken[-1]
+            return offered.filter(taken)
+
+        fitting = texts.where((F.col("toxic") == label) & (F.col("size") <= allowance))
         first = fitting.orderBy("text_hash").limit(allowance // _LEAST_SAMPLE_BYTES)
-        spent = F.sum("size").over(Window.partitionBy("toxic").orderBy("text_hash"))
-        return first.withColumn("spent", spent).where(F.col("spent") <= allowance)
+        return first.groupBy("toxic").applyInArrow(fill, first.schema.toNullable())
 
     ordinary, toxic = (
         drawn(label, int(share * sample_bytes)) for label, share in enumerate(_SAMPLE_SHARES)

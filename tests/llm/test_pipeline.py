@@ -4,10 +4,14 @@ import hashlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, Writer, bag, frame, with_clashing_columns
+from tests.support import session_settings
 from tideglass.llm.corpus import read_documents
+from tideglass.operators.core.staging import materialize
+from tideglass.session import BROADCAST_BYTES
 
 TOXIC = set(range(0, 200, 8))
 
@@ -56,3 +60,18 @@ def test_each_stage_takes_effect_and_the_run_joins_them(spark, data_dir, tmp_pat
 def test_every_stage_passes_an_empty_table_on(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, [], "source"), data_dir).count() == 0
+
+
+def test_every_stage_carries_a_map_and_a_very_long_text_without_broadcasts(spark, data_dir):
+    writer = Writer(20)
+    long, short = writer.line(200_000), writer.line(150)
+    rows = [(1, long, "a"), (2, long, "a"), (3, f"{long} more", "a"), *[(4, short, "b")] * 2]
+    extras = {"meta": F.create_map(F.lit("url"), "source"), "raw": F.parse_json(F.lit("[1]"))}
+    docs, kept = frame(spark, rows, "source").withColumns(extras), []
+    with session_settings(spark, {BROADCAST_BYTES: "0"}):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = materialize(stage(spark, docs, data_dir))
+            kept.append(sorted(row.doc_id for row in docs.where("meta.url = source").collect()))
+        coded = corpus_pipeline.tokenize(spark, docs, data_dir).where("doc_id = 2").first()
+    assert kept[:3] == [[1, 2, 3, 4, 4], [2, 3, 4], [2, 4]] and set(kept[3]) == {2, 4}
+    assert coded.decoded_sha256 == hashlib.sha256(long.encode()).hexdigest()

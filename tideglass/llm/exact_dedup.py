@@ -24,7 +24,8 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = 2048, hash_bits: int =
 
     Rows with identical texts form a group, of which the largest id stays. Null and empty texts are
     one group. A null id stays only if its group has no other. Repeats of a row count towards
-    ``group_size`` and get the same answer.
+    ``group_size`` and get the same answer. A text of any length is compared in full. Other columns
+    may have any name and type, and an empty table gives no rows.
 
     Texts are cut into chunks of about ``chunk_bytes``, and each chunk gets an identifier that is
     verified against its content, so the result depends on neither ``chunk_bytes`` nor

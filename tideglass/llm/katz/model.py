@@ -118,7 +118,8 @@ def fit_and_score(
     Without any, all tokens are unknown and every score is 0. Each order is estimated from the
     corpus as the orders below have scored it, so the scores come almost for free. Words are told
     apart by 64-bit hashes. ``shard_size`` bounds the n-grams that a task holds at once and has no
-    effect on results.
+    effect on results. A null text is empty, and one of any length is scored in full. Other columns
+    may have any name, and an empty table gives no rows.
     """
     if order < 1:
         raise ValueError("The order must be 1 or more")

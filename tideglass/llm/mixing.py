@@ -71,7 +71,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     Sizes and targets are in words. Each source's copies come within half a document of its target,
     and that document is one of the shortest that could go either way. A null source is a source of
     its own, a text without words is taken once, and each repeat of a row is a document. The plan
-    depends on neither the order nor the partitioning of the rows.
+    depends on neither the order nor the partitioning of the rows. A null text is empty, and a long
+    one counts in full. Other columns may have any name and type, and an empty table gives no rows.
     """
     return _plan(docs, mixture).select(
         "key.doc_id", "key.source", "size", "source_size", "target", "rate", "copies"
@@ -86,7 +87,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     plan = materialize(_plan(docs, mixture).select("key", "copies"))
     verdicts = plan.groupBy("key").agg(F.count("*").alias("n_rows"), F.lit(True).alias("kept"))
     rows = one_row_per_kept_key(keyed_rows(docs, document_key("source")), verdicts)
-    taken = lookup_join(rows, plan.where(F.col("copies") > 0), ["key"])
+    wanted, size = materialize_with_size(plan.where(F.col("copies") > 0))
+    taken = sized_join(rows, wanted, size, ["key"], identifying=True)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -45,7 +45,8 @@ class TokenStream(Versions):
         Ids take the fewest bits that hold the vocabulary and ``end_id``. A file holds whole
         documents and takes no more once it has ``ids_per_file``. A null or empty text is just the
         end id. Null ids come last, rows with equal ids are ordered by text, and repeats are all
-        stored. The one shuffle is a range sort.
+        stored. A text of any length is stored whole, other columns are ignored whatever their
+        names, and an empty table makes an empty stream. The one shuffle is a range sort.
         """
         tokenizer = BatchTokenizer(tokenizer_file)
         bits = max(tokenizer.largest_id, end_id, 1).bit_length()

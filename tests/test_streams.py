@@ -46,6 +46,10 @@ STREAMED_TABLES = {
     "stream_loitering_windows": ["vessel_tracks"],
     "stream_vessel_state_changes": ["vessel_tracks"],
     "stream_low_overflights": ["vessel_tracks", "aircraft_tracks"],
+    "stream_silence_alerts": ["vessel_tracks"],
+    "stream_loitering_episodes": ["vessel_tracks"],
+    "stream_topic_retry_filter": ["topic_records"],
+    "stream_consumer_health": ["topic_records", "offset_commits"],
 }
 
 

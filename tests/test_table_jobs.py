@@ -24,7 +24,7 @@ from tideglass.plans.index import all_plans
 from tideglass.plans.tracks.jobs import latest_position_upsert, track_table_compaction
 from tideglass.plans.tracks.queries import latest_vessel_positions
 from tideglass.settings import ChangeRule, EventFilter, View
-from tideglass.sources.event_files import list_imagery_folder
+from tideglass.sources.event_files import read_event_files
 from tideglass.sources.folders import Folder, Versions
 from tideglass.sources.schemas import ANOMALY_EVENTS, conform
 from tideglass.sources.tables import read_table
@@ -113,7 +113,7 @@ def test_event_files_keep_their_area_however_their_folder_is_addressed(
     (tmp_path / path).parent.mkdir(parents=True)
     (tmp_path / path).write_text("[]")
     areas = read_table(spark, world_dir, "aoi")
-    listed = list_imagery_folder(spark, address.format(tmp_path), areas)
+    listed = read_event_files(spark, address.format(tmp_path), areas)
     assert tuples(listed, "file_path", "aoi_id") == [(path, 10)]
 
 

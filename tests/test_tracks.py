@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.rows import NOW, add_rows, vessel_ping, with_ids
 from tests.support import records, run_sql, session_settings, tuples
-from tideglass.operators.tracks import encounters
+from tideglass.operators.tracks import encounters, simplification
 from tideglass.plans.fusion.queries import analyst_assessments, anomaly_nearby_assets
 from tideglass.plans.specification import specification
 from tideglass.plans.tracks import queries
@@ -95,6 +95,19 @@ def test_simplification_is_the_same_in_one_task_and_in_many(spark, tmp_path):
     assert 1300 < sum(kept for _, kept in whole) < 1500
 
 
+@pytest.mark.parametrize("rows_per_slice, sketch_pings", [(5000, 1 << 16), (100, 1 << 16), (100, 0)])
+def test_lopsided_splits_never_anchor_on_noise(
+    spark, tmp_path, monkeypatch, rows_per_slice, sketch_pings
+):
+    offsets = 0.0015 * (-1.0) ** np.arange(1100)
+    offsets[:68] = offsets[-1] = 0
+    offsets[1:9] = 0.4 * (-0.9) ** np.arange(1, 9)
+    pings = [vessel_ping(1, _minutes(n / 60), float(lat), n / 1000) for n, lat in enumerate(offsets)]
+    monkeypatch.setattr(simplification, "_SKETCH_PINGS", sketch_pings)
+    with session_settings(spark, {ROWS_PER_SLICE: str(rows_per_slice)}):
+        _assert_simplified(spark, add_rows(tmp_path, vessel_tracks=with_ids(pings)), 1.0)
+
+
 @pytest.mark.parametrize("rows_per_slice", ["5000", "20"])
 def test_shared_ids_are_separated_as_by_all_pairs(spark, tmp_path, rows_per_slice):
     chance = random.Random(4)

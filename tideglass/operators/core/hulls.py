@@ -24,15 +24,24 @@ def outline(positions: np.ndarray) -> np.ndarray:
     return positions[sorted(corners)]
 
 
-def _corners(plane: np.ndarray, among: np.ndarray) -> list[int]:
+def rim(plane: np.ndarray, slack: float) -> np.ndarray:
+    """The places of the points x + i·y within ``slack`` of their hull's edge; of repeats, the first."""
+    return np.unique(_corners(plane, np.unique(plane, return_index=True)[1], slack))
+
+
+def _corners(plane: np.ndarray, among: np.ndarray, slack: float = 0.0) -> list[int]:
     """Quickhull: an edge is bent out to the point farthest beyond it, until none is beyond."""
     first, last = among[plane[among].argmin()], among[plane[among].argmax()]
     corners, edges = [first, last], [(first, last, among), (last, first, among)]
     while edges:
         start, end, candidates = edges.pop()
-        beyond = ((plane[candidates] - plane[start]) * np.conj(plane[end] - plane[start])).imag
-        if beyond.max(initial=0) > 0:
+        edge = plane[end] - plane[start]
+        beyond = ((plane[candidates] - plane[start]) * np.conj(edge)).imag
+        outside = candidates[beyond > -slack * abs(edge)]
+        if beyond.max(initial=0) > slack * abs(edge):
             corners.append(corner := candidates[beyond.argmax()])
-            outside = candidates[(beyond > 0) & (candidates != corner)]
+            outside = outside[outside != corner]
             edges += [(start, corner, outside), (corner, end, outside)]
+        else:
+            corners.extend(outside)
     return corners

@@ -20,7 +20,7 @@ def with_place(points: DataFrame) -> DataFrame:
     cell = F.struct(grid_column("longitude").alias("column"), grid_row("latitude").alias("row"))
     located = with_evaluated(points, _cell=F.when(valid_position(), cell))
     key = hilbert_key(F.col("_cell.column"), F.col("_cell.row"))
-    return located.withColumn(PLACE, F.coalesce(key, F.lit(OFF_THE_GLOBE))).drop("_cell")
+    return with_evaluated(located, **{PLACE: F.coalesce(key, F.lit(OFF_THE_GLOBE))}).drop("_cell")
 
 
 def cell_range(level: int, number: int) -> Range:

@@ -1,8 +1,9 @@
 """Thinning tracks for drawing and storage, by Douglas–Peucker.
 
 A *stretch* runs between two kept pings and is split at its farthest ping until it is smooth enough.
-Stretches that don't fit a task are split by Spark, one level at a time, with the same arithmetic.
-The result therefore doesn't depend on how the work is spread.
+A stretch that doesn't fit a task is split from a sketch of its slices, which is enough to find that
+same ping. The result therefore doesn't depend on how the work is spread. A zigzag that loses one
+ping per split loses a whole slice per pass.
 """
 
 from collections.abc import Iterator
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideglass.functions.columns import Numbers, clamp
 from tideglass.operators.core.arrow import group_starts, values, whole_groups
+from tideglass.operators.core.hulls import rim
 from tideglass.operators.core.joins import lookup_join, sized_join
 from tideglass.operators.core.sequences import (
     PING_ORDER,
@@ -27,39 +28,45 @@ from tideglass.operators.core.sequences import (
 from tideglass.operators.core.staging import materialize, materialize_with_size
 from tideglass.operators.tracks.movement import fixes
 from tideglass.session import ROWS_PER_SLICE, tuning
+from tideglass.sources.schemas import ddl
 
 # No line is drawn across a longer silence or a wider leap.
 MAX_GAP = timedelta(minutes=30)
 MAX_LEAP_DEGREES = 1.0
 
-# A regular zigzag would lose one ping per split. So a long stretch is halved once so many splits in
-# a row have each taken less than an eighth off it, which keeps one more ping for all of those.
 _LONG_STRETCH = 1024
-_PATIENCE = 8
+_TIE_DEGREES = 1e-11
+
+# The most pings that the hulls of a stretch's inner slices may put into its sketch.
+_SKETCH_PINGS = 1 << 16
 
 _STRETCH = ["mmsi", "stretch"]
 _AXES = ("longitude", "latitude")
 _RESULT = ["id", "mmsi", "received_at"]
+_SKETCHED = {
+    **dict.fromkeys([*_STRETCH, "ping_no", "id"], "bigint"),
+    **dict.fromkeys(_AXES, "double"),
+    "received_at": "timestamp",
+    "borrowed": "boolean",
+}
 
 
 def simplify_tracks(pings: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Mark as ``kept`` the pings that are needed to stay within ``tolerance`` degrees."""
     ordinary, busy = split_by_load(fixes(pings), "mmsi")
-    unsplit = {"stretch": F.lit(0).cast("long"), "streak": F.lit(0), "borrowed": F.lit(False)}
-    fitting, smooth = [ordinary.withColumns(unsplit)], []
+    unsplit = {"stretch": F.lit(0).cast("long"), "borrowed": F.lit(False)}
+    fitting, settled = [ordinary.withColumns(unsplit)], []
     points = None if busy is None else _in_tracks(busy.withColumns(unsplit))
     while points is not None:
-        points = _split_long_stretches(materialize(points), tolerance, fitting, smooth)
+        points = _split_long_stretches(materialize(points), tolerance, fitting, settled)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, _STRETCH):
-            time, x, y, streak, borrowed = values(
-                batch, "received_at", *_AXES, "streak", "borrowed"
-            )
+            time, x, y, borrowed = values(batch, "received_at", *_AXES, "borrowed")
             starts = group_starts(batch, _STRETCH)
             starts[1:] |= np.diff(time) > np.timedelta64(MAX_GAP)
             starts[1:] |= np.maximum(abs(np.diff(x)), abs(np.diff(y))) > MAX_LEAP_DEGREES
-            kept = _douglas_peucker(x, y, starts | np.roll(starts, -1), streak.copy(), tolerance)
+            kept = _douglas_peucker(x, y, starts | np.roll(starts, -1), tolerance)
             yield batch.select(_RESULT).append_column("kept", pa.array(kept)).filter(~borrowed)
 
     marked = (
@@ -68,7 +75,7 @@ def simplify_tracks(pings: DataFrame, tolerance: float = 0.002) -> DataFrame:
         .sortWithinPartitions(*_STRETCH, *PING_ORDER)
         .mapInArrow(mark, "id bigint, mmsi bigint, received_at timestamp, kept boolean")
     )
-    return _stacked([marked, *smooth])
+    return _stacked([marked, *(part.select(*marked.columns) for part in settled)])
 
 
 def _stacked(parts: list[DataFrame]) -> DataFrame:
@@ -96,91 +103,127 @@ def _in_tracks(pings: DataFrame) -> DataFrame:
 
 
 def _split_long_stretches(
-    points: DataFrame, tolerance: float, fitting: list[DataFrame], smooth: list[DataFrame]
+    points: DataFrame, tolerance: float, fitting: list[DataFrame], settled: list[DataFrame]
 ) -> DataFrame | None:
-    """Set aside the stretches that fit a task or are smooth, and return the halves of the others.
+    """Set aside the stretches that fit a task and the pings that are settled; return the others.
 
     The ping at a cut is in both halves, and ``borrowed`` in the second.
     """
-    number, first, last = F.col("ping_no"), F.col("head.ping_no"), F.col("tail.ping_no")
-    point = F.struct(number, *_AXES)
-    ends = points.groupBy(*_STRETCH).agg(F.min(point).alias("head"), F.max(point).alias("tail"))
-    limit = max(_LONG_STRETCH, tuning(points.sparkSession, ROWS_PER_SLICE))
-    long, size = materialize_with_size(ends.where(last - first > limit))
+    number, first, last, cut = map(F.col, ("ping_no", "first", "last", "cut"))
+    chord = F.array(*[end(axis, number) for end in (F.min_by, F.max_by) for axis in _AXES])
+    ends = points.groupBy(*_STRETCH).agg(
+        F.min(number).alias("first"), F.max(number).alias("last"), chord.alias("chord")
+    )
+    width = max(_LONG_STRETCH, tuning(points.sparkSession, ROWS_PER_SLICE)) // 2
+    long, size = materialize_with_size(ends.where(last - first > 2 * width))
     fitting.append(sized_join(points, long, size, _STRETCH, "anti"))
     if not size:
         return None
 
-    def from_head(prefix: str) -> list:
-        return [F.col(prefix + axis) - F.col(f"head.{axis}") for axis in _AXES]
-
-    def share(along, length):
-        return clamp(F.zeroifnull(F.try_divide(along, length)), 0.0, 1.0)
-
-    measured = sized_join(points, long, size, _STRETCH)
-    distance = _squared_distance(*from_head(""), *from_head("tail."), share).alias("distance")
-    worst = measured.groupBy(*_STRETCH).agg(
-        F.max(F.struct(distance, (-number).alias("back"))).alias("worst")
+    own_slice = F.when(number > last - width, -1).otherwise(F.floor((number - first) / width))
+    room = F.floor(_SKETCH_PINGS * width / (last - first))
+    sliced = sized_join(points, long, size, _STRETCH).withColumns({SLICE: own_slice, "room": room})
+    sketches = sliced.groupBy(*_STRETCH, SLICE).applyInArrow(
+        _sketch, f"{ddl(_SKETCHED)}, inner boolean, faithful boolean"
     )
-    judged, rough = lookup_join(measured, worst, _STRETCH), F.col("worst.distance") > tolerance**2
-    is_end = number.isin(first, last).alias("kept")
-    smooth.append(judged.where(~rough & ~F.col("borrowed")).select(*_RESULT, is_end))
-
-    cut = F.when(F.col("streak") >= _PATIENCE, F.shiftright(first + last, 1)).otherwise(
-        -F.col("worst.back")
+    found = materialize(
+        sketches.groupBy(*_STRETCH).applyInArrow(
+            lambda sketch: _peel(sketch, tolerance),
+            f"{ddl(_SKETCHED)}, kept boolean, first bigint, last bigint, cut bigint",
+        )
     )
+    settled.append(found.where(~number.between(first, last) & ~F.col("borrowed")))
+    middles = found.where(number == first).select(*_STRETCH, first, last, cut)
+    left = lookup_join(points, middles, _STRETCH).where(number.between(first, last))
+    smooth = left.where(cut.isNull() & ~F.col("borrowed"))
+    settled.append(smooth.withColumn("kept", number.isin(first, last)))
+
     halves = F.array(F.when(number <= cut, first), F.when(number >= cut, cut))
-    second = F.col("stretch") == cut
-    lopsided = _is_lopsided(F.when(second, last - cut).otherwise(cut - first), last - first)
     return (
-        judged.where(rough)
-        .withColumn("stretch", F.explode(F.array_compact(halves)))
-        .withColumn("borrowed", F.col("borrowed") | (second & (number == cut)))
-        .withColumn("streak", F.when(lopsided, F.col("streak") + 1).otherwise(0))
+        left.withColumn("stretch", F.explode(F.array_compact(halves)))
+        .withColumn("borrowed", F.col("borrowed") | ((F.col("stretch") == cut) & (number == cut)))
         .select(*points.columns)
     )
 
 
-def _is_lopsided(part: Numbers, whole: Numbers) -> Numbers:
-    return 8 * part > 7 * whole
+def _sketch(pings: pa.Table) -> pa.Table:
+    """Of one slice, the pings that a split can fall on. A slice at either end stays whole.
+
+    The farthest ping from any segment lies on the rim of its slice's hull. If there is no room for
+    that, only the farthest from the stretch's own chord is sent, and the sketch isn't ``faithful``.
+    """
+    pings, row = pings.sort_by("ping_no"), pings[:1].to_pylist()[0]
+    inner, faithful = row[SLICE] > 0, True
+    if inner:
+        x, y = values(pings, *_AXES)
+        chosen = rim(x + 1j * y, _TIE_DEGREES)
+        if not (faithful := len(chosen) <= row["room"]):
+            chosen = [_squared_distance(x, y, *row["chord"]).argmax()]
+        pings = pings.take(chosen)
+    return _with_constants(pings.select(list(_SKETCHED)), inner=inner, faithful=faithful)
+
+
+def _peel(sketch: pa.Table, tolerance: float) -> pa.Table:
+    """Split a long stretch for as long as its farthest ping lies in one of its two end slices.
+
+    What is split off is settled here. The pings from ``first`` to ``last`` remain, and are either
+    smooth or have their farthest at ``cut``.
+    """
+    sketch = sketch.sort_by("ping_no")
+    number, x, y, inner, faithful = values(sketch, "ping_no", *_AXES, "inner", "faithful")
+    first, last, cut, middle = 0, len(x) - 1, None, inner.argmax()
+    kept = np.zeros(len(x), bool)
+    while cut is None:
+        kept[[first, last]] = True
+        between = slice(first, last + 1)
+        distance = _squared_distance(x[between], y[between], x[first], y[first], x[last], y[last])
+        farthest = first + distance.argmax()
+        if distance.max() <= tolerance**2:
+            break
+        if inner[farthest] or not faithful.all():
+            cut = number[farthest]
+        else:
+            first, last = (farthest, last) if farthest < middle else (first, farthest)
+    kept[first:last] = True
+    marks = pa.array(_douglas_peucker(x, y, kept, tolerance))
+    marked = sketch.select(list(_SKETCHED)).append_column("kept", marks).filter(~inner)
+    return _with_constants(
+        marked, first=number[first], last=number[last], cut=pa.scalar(cut, pa.int64())
+    )
+
+
+def _with_constants(table: pa.Table, **constants) -> pa.Table:
+    for name, value in constants.items():
+        table = table.append_column(name, pa.repeat(value, len(table)))
+    return table
 
 
-def _squared_distance(x: Numbers, y: Numbers, end_x: Numbers, end_y: Numbers, share) -> Numbers:
-    """From a point to the segment between the origin and an end. ``share`` divides and clamps."""
-    along = share(x * end_x + y * end_y, end_x * end_x + end_y * end_y)
+def _squared_distance(x, y, head_x, head_y, tail_x, tail_y) -> np.ndarray:
+    """From points to the segment between a head and a tail."""
+    x, y, end_x, end_y = x - head_x, y - head_y, tail_x - head_x, tail_y - head_y
+    length = end_x * end_x + end_y * end_y
+    along = np.clip((x * end_x + y * end_y) / np.where(length > 0, length, 1), 0, 1)
     across, up = x - along * end_x, y - along * end_y
     return across * across + up * up
 
 
 def _douglas_peucker(
-    x: np.ndarray, y: np.ndarray, kept: np.ndarray, streak: np.ndarray, tolerance: float
+    x: np.ndarray, y: np.ndarray, kept: np.ndarray, tolerance: float
 ) -> np.ndarray:
     """Complete ``kept``, which marks the ends of many stretches laid end to end.
 
-    Every step splits all that are still too rough. A stretch's ``streak`` is held at its first
-    ping.
+    Every step splits all that are still too rough, each at its first farthest ping.
     """
-
-    def share(along: np.ndarray, length: np.ndarray) -> np.ndarray:
-        return np.clip(along / np.where(length > 0, length, 1), 0, 1)
-
     pending = np.flatnonzero(~kept)
     while len(pending):
         anchors = np.flatnonzero(kept)
         after = np.searchsorted(anchors, pending)
         head, tail = anchors[after - 1], anchors[after]
-        offsets = (axis[point] - axis[head] for point in (pending, tail) for axis in (x, y))
-        distance = _squared_distance(*offsets, share)
+        distance = _squared_distance(x[pending], y[pending], x[head], y[head], x[tail], y[tail])
 
         _, starts, stretch = np.unique(after, return_index=True, return_inverse=True)
         worst = np.maximum.reduceat(distance, starts)[stretch]
         farthest = np.flatnonzero((distance == worst) & (worst > tolerance**2))
-        farthest = farthest[np.unique(stretch[farthest], return_index=True)[1]]
-        first, last = head[farthest], tail[farthest]
-        stuck = (streak[first] >= _PATIENCE) & (last - first > _LONG_STRETCH)
-        cut = np.where(stuck, (first + last) // 2, pending[farthest])
-        streak[cut] = (streak[first] + 1) * _is_lopsided(last - cut, last - first)
-        streak[first] = (streak[first] + 1) * _is_lopsided(cut - first, last - first)
-        kept[cut] = True
+        kept[pending[farthest[np.unique(stretch[farthest], return_index=True)[1]]]] = True
         pending = pending[(worst > tolerance**2) & ~kept[pending]]
     return kept

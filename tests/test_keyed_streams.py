@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.rows import NOW, add_rows, topic_record, vessel_ping, with_ids
+from tests.rows import NOW, add_rows, topic_record, vessel_ping
 from tests.support import assert_as_specified, fail_on_call, records, tuples
 from tideglass.functions.times import DAY, HOUR, MINUTE, micros
 from tideglass.operators.core.hulls import outline
@@ -22,7 +22,7 @@ from tideglass.plans.feeds.queries import consumer_lag_report
 from tideglass.plans.live import jobs as live
 from tideglass.plans.tracks import queries
 from tideglass.sources.tables import Pace, stream_table
-from tideglass.streaming import far_pings, vessels
+from tideglass.streaming import far_pings, keyed
 from tideglass.streaming.offsets import ConsumerHealth
 from tideglass.streaming.reach import Reach
 from tideglass.streaming.reporting import source_backlog
@@ -36,7 +36,7 @@ def deliver(data_dir, *batches: list[dict]) -> str:
     """Add each batch of pings as a file of its own, with ids that no earlier file has."""
     for batch in batches:
         first = 10_000 * len(list(data_dir.glob("vessel_tracks.parquet/*")))
-        add_rows(data_dir, vessel_tracks=[row | {"id": first + row["id"]} for row in with_ids(batch)])
+        add_rows(data_dir, vessel_tracks=[row | {"id": n} for n, row in enumerate(batch, first)])
     return str(data_dir)
 
 
@@ -60,7 +60,7 @@ def test_a_timer_opens_an_alert_and_later_pings_close_move_and_withdraw_it(spark
 def test_expiry_keeps_the_state_flat_and_counts_what_comes_too_late(spark, tmp_path):
     def run(*batches: list[dict]):
         pings = stream_table(spark, deliver(tmp_path, *batches), "vessel_tracks", FILE_BY_FILE)
-        return vessels.silence_alerts(pings, f"{tmp_path}/alerts", FILE_BY_FILE, keep_days=0)
+        return keyed.silence_alerts(pings, f"{tmp_path}/alerts", FILE_BY_FILE, keep_days=0)
 
     def day_of(day: int, fleet: tuple[int, ...]) -> list[dict]:
         times = [NOW + day * DAY + hour * HOUR for hour in range(1, 24, 3)]
@@ -75,8 +75,8 @@ def test_expiry_keeps_the_state_flat_and_counts_what_comes_too_late(spark, tmp_p
 
     late = [vessel_ping(1, NOW + 2 * HOUR + n * MINUTE, 1, 1) for n in range(3)]
     assert records(run(late).result(), "id") == records(job.read(), "id")
-    set_aside = vessels.late_pings(f"{tmp_path}/alerts").read(spark)
-    assert tuples(set_aside, "mmsi", "first_at", "pings") == [(1, NOW + 2 * HOUR, 3)]
+    set_aside = keyed.late_pings(f"{tmp_path}/alerts").read(spark)
+    assert tuples(set_aside, "asset_id", "start_at", "pings") == [("1", NOW + 2 * HOUR, 3)]
 
 
 def test_a_late_ping_joins_two_episodes_and_a_gap_of_exactly_the_limit_parts_none(spark, tmp_path):
@@ -121,9 +121,22 @@ def test_an_expired_day_stays_out_of_episodes_and_is_counted(spark, tmp_path):
     data_dir = deliver(tmp_path, round_the_world(100))
     before = records(queries.loitering_episodes(spark, data_dir))
     deliver(tmp_path, [vessel_ping(9, NOW + MINUTE, 0, 180)])
-    table = live.stream_loitering_episodes(spark, data_dir, f"{data_dir}/t", FILE_BY_FILE, keep_days=0)
+    table_dir = f"{data_dir}/episodes"
+    table = live.stream_loitering_episodes(spark, data_dir, table_dir, FILE_BY_FILE, keep_days=0)
     assert records(table) == before
-    assert tuples(vessels.late_pings(f"{data_dir}/t").read(spark), "mmsi", "pings") == [(9, 1)]
+    assert tuples(keyed.late_pings(table_dir).read(spark), "pings") == [(1,)]
+
+
+def test_windows_of_past_days_leave_the_state_but_not_the_table(spark, tmp_path):
+    def at_anchor(day: int) -> list[dict]:
+        return [vessel_ping(1, NOW + day * DAY + (600 + 7 * n) * MINUTE, 1, 1) for n in range(8)]
+
+    data_dir = deliver(tmp_path, at_anchor(0) + at_anchor(1) + at_anchor(2), at_anchor(0))
+    pings = stream_table(spark, data_dir, "vessel_tracks", FILE_BY_FILE)
+    job = keyed.loitering_windows(pings, f"{data_dir}/alerts", FILE_BY_FILE, keep_days=0)
+    assert tuples(job.result(), "pings") == [(8,)] * 9
+    assert [batch.state_rows for batch in job.reporter.batches] == [9, 3]
+    assert tuples(keyed.late_pings(f"{data_dir}/alerts").read(spark), "pings") == [(8,)]
 
 
 def test_a_hot_id_leaves_each_task_as_one_small_row(spark):
@@ -233,4 +246,5 @@ def test_a_backlog_follows_from_a_brokers_offsets_alone():
     reached, available = '{"ais.vessels":{"0":5,"1":9}}', '{"ais.vessels":{"0":8,"1":9,"2":4}}'
     backlog = source_backlog(reached, available)
     assert backlog == {("ais.vessels", 0): 3, ("ais.vessels", 1): 0, ("ais.vessels", 2): 4}
-    assert source_backlog('{"logOffset":3}', "None") == source_backlog(None, '{"logOffset":3}') == {}
+    of_files = '{"logOffset":3}'
+    assert source_backlog(of_files, "None") == source_backlog(None, of_files) == {}

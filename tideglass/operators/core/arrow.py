@@ -26,17 +26,17 @@ def in_steps(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Record
             yield batch.slice(start, rows)
 
 
-def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """The batches joined into tables of about ``rows`` rows, none of them empty."""
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches joined into ones of about ``rows`` rows, none of them empty."""
     pending, count = [], 0
     for batch in batches:
         pending.append(batch)
         count += batch.num_rows
         if count >= rows:
-            yield pa.Table.from_batches(pending)
+            yield pa.concat_batches(pending)
             pending, count = [], 0
     if count:
-        yield pa.Table.from_batches(pending)
+        yield pa.concat_batches(pending)
 
 
 def unpack_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

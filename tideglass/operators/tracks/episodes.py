@@ -3,26 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.functions.geo import distance_km, valid_position
+from tideglass.functions.geo import distance_km
 from tideglass.functions.times import MINUTE, elapsed, micros, slot
 from tideglass.operators.core.joins import sized_join
 from tideglass.operators.core.staging import materialize_with_size
+from tideglass.operators.tracks.spells import stay_inputs
 from tideglass.settings import EpisodeRule
 
 EPISODE = ("mmsi", "start_at", "end_at", "pings", "avg_speed_knots", "center_lat", "center_lon")
 
 
 def slow_pings(pings: DataFrame, rule: EpisodeRule = EpisodeRule()) -> DataFrame:
-    """The slow pings with a valid position, with their speed in ``centiknots``. No speed is 0."""
-    speed = F.zeroifnull("speed_knots")
-    return pings.where(valid_position() & (speed <= rule.max_speed_knots)).select(
-        "mmsi",
-        "id",
-        "received_at",
-        "latitude",
-        "longitude",
-        (speed * 100).cast("bigint").alias("centiknots"),
-    )
+    """The :func:`stay_inputs` of the pings that are slow or have no speed."""
+    limit = rule.max_speed_knots
+    return stay_inputs(pings.where(F.zeroifnull("speed_knots") <= limit), limit)
 
 
 def find_episodes(pings: DataFrame, rule: EpisodeRule = EpisodeRule()) -> DataFrame:

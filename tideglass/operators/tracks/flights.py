@@ -1,55 +1,52 @@
 """Aircraft pings grouped into flights."""
 
 from datetime import timedelta
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.functions.times import slot
+from tideglass.functions.times import micros
+from tideglass.operators.core.arrow import values
+from tideglass.operators.tracks.spells import EXTENT, condense
 
 FLIGHT_GAP = timedelta(minutes=10)
 
 
-def _merged() -> list[Column]:
-    last = F.max(F.struct("end_at", "last_ping_id", "callsign"))
-    return [
-        F.min("start_at").alias("start_at"),
-        last.end_at.alias("end_at"),
-        F.sum("pings").alias("pings"),
-        F.min("min_altitude_m").alias("min_altitude_m"),
-        F.max("max_altitude_m").alias("max_altitude_m"),
-        last.callsign.alias("callsign"),
-        last.last_ping_id.alias("last_ping_id"),
-    ]
+class Flight(NamedTuple):
+    """A spell with its range of altitudes, if any is known, and its last ping's id and callsign."""
+
+    first_at: int
+    last_at: int
+    pings: int
+    lowest: float | None
+    highest: float | None
+    id: int
+    callsign: str | None
+
+    SCHEMA = f"{EXTENT}, lowest double, highest double, id bigint, callsign string"
+
+    @staticmethod
+    def details(pings: pa.RecordBatch, offsets: np.ndarray) -> list[pa.Array]:
+        (altitudes,) = values(pings, "altitude_m")
+        extremes = (pick.reduceat(altitudes, offsets[:-1]) for pick in (np.fmin, np.fmax))
+        last = pings.select(["id", "callsign"]).take(offsets[1:] - 1)
+        return [*(pa.array(extreme, from_pandas=True) for extreme in extremes), *last.columns]
+
+    def joined(self, other: Self) -> Self:
+        known = {self.lowest, self.highest, other.lowest, other.highest} - {None}
+        return max(self, other, key=lambda spell: (spell.last_at, spell.id))._replace(
+            first_at=self.first_at,
+            pings=self.pings + other.pings,
+            lowest=min(known, default=None),
+            highest=max(known, default=None),
+        )
 
 
 def flight_pieces(pings: DataFrame, max_gap: timedelta = FLIGHT_GAP) -> DataFrame:
-    """Pings summarized per aircraft and slot of ``max_gap``, within which no flight can end."""
-    singles = pings.select(
-        "icao24",
-        F.col("received_at").alias("start_at"),
-        F.col("received_at").alias("end_at"),
-        F.lit(1).alias("pings"),
-        F.col("altitude_m").alias("min_altitude_m"),
-        F.col("altitude_m").alias("max_altitude_m"),
-        "callsign",
-        F.col("id").alias("last_ping_id"),
-    )
-    slots = singles.groupBy("icao24", slot("start_at", max_gap).alias("_slot"))
-    return slots.agg(*_merged()).drop("_slot")
-
-
-def join_pieces(pieces: DataFrame, max_gap: timedelta = FLIGHT_GAP) -> DataFrame:
-    """Merge pieces, or whole flights, that overlap or lie at most ``max_gap`` apart.
-
-    The clock bounds an aircraft's pieces, so the window stays small however often it pings.
-    """
-    timeline = Window.partitionBy("icao24").orderBy("start_at", "last_ping_id")
-    heard_until = F.max("end_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("_takes_off", F.col("start_at") > heard_until + F.lit(max_gap))
-        .withColumn("_flight", F.count_if("_takes_off").over(timeline))
-        .groupBy("icao24", "_flight")
-        .agg(*_merged())
-        .drop("_flight")
-    )
+    """Pings condensed into icao24 and pieces of a :class:`Flight`."""
+    altitude = F.col("altitude_m").cast("double")
+    needed = pings.select("icao24", "id", "received_at", "callsign", altitude)
+    return condense(needed, Flight, micros(max_gap), "icao24")

@@ -1,4 +1,4 @@
-"""Who was inside a box, or within a radius on the ellipsoid, and where they were last seen there."""
+"""Who was inside a box, or within a radius on the ellipsoid, and their latest ping there."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

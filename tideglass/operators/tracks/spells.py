@@ -1,4 +1,4 @@
-"""Spells: runs of one vessel's pings without a long gap, as summaries that merge in any order.
+"""Spells: runs of one sender's pings without a long gap, as summaries that merge in any order.
 
 Times are epoch microseconds. Because any two summaries can be merged, every task first condenses
 the pings that it happens to read. An id that holds a third of all pings then reaches the task that
@@ -6,24 +6,43 @@ keeps its state as a few rows per task.
 """
 
 from collections.abc import Iterable, Iterator
+from datetime import timedelta
 from decimal import Decimal
 from itertools import pairwise
-from typing import NamedTuple, Self
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideglass.functions.geo import valid_position
 from tideglass.functions.times import DAY, micros
-from tideglass.operators.core.arrow import gathered, values
+from tideglass.operators.core.arrow import gathered, group_starts, values
 from tideglass.operators.core.hulls import outline
 
 # Coordinates are summed as integers of this many to the degree, so that no order changes a mean.
 DEGREE = 1 << 55
 
+EXTENT = "first_at bigint, last_at bigint, pings bigint"
+
 _PINGS_AT_ONCE = 1 << 18
-_EXTENT = "first_at bigint, last_at bigint, pings bigint"
+
+
+class Spell(Protocol):
+    """A named tuple of the columns in its ``SCHEMA``, which begins with ``EXTENT``."""
+
+    SCHEMA: str
+    first_at: int
+    last_at: int
+    pings: int
+
+    @staticmethod
+    def details(pings: pa.RecordBatch, offsets: np.ndarray) -> list[np.ndarray | pa.Array]:
+        """The fields after the first three, for the sorted pings between each two offsets."""
+
+    def joined(self, other: Self) -> Self:
+        """This spell and one that begins no earlier, as one."""
 
 
 class Heard(NamedTuple):
@@ -36,15 +55,13 @@ class Heard(NamedTuple):
     latitude: float
     longitude: float
 
-    SCHEMA = f"{_EXTENT}, id bigint, latitude double, longitude double"
+    SCHEMA = f"{EXTENT}, id bigint, latitude double, longitude double"
 
     @staticmethod
-    def details(pings: pa.Table, offsets: np.ndarray) -> list[np.ndarray]:
-        """The fields after the first three, for the sorted pings between each two offsets."""
+    def details(pings: pa.RecordBatch, offsets: np.ndarray) -> list[np.ndarray]:
         return [column[offsets[1:] - 1] for column in values(pings, "id", "latitude", "longitude")]
 
     def joined(self, other: Self) -> Self:
-        """This spell and one that begins no earlier, as one."""
         last = max(self, other, key=lambda spell: (spell.last_at, spell.id))
         return last._replace(first_at=self.first_at, pings=self.pings + other.pings)
 
@@ -55,66 +72,76 @@ class Stay(NamedTuple):
     first_at: int
     last_at: int
     pings: int
+    slow_pings: int
     centiknots: int
     lat_sum: Decimal
     lon_sum: Decimal
     outline: list[float]
 
     SCHEMA = (
-        f"{_EXTENT}, centiknots bigint, lat_sum decimal(38, 0), lon_sum decimal(38, 0),"
-        " outline array<double>"
+        f"{EXTENT}, slow_pings bigint, centiknots bigint, lat_sum decimal(38, 0),"
+        " lon_sum decimal(38, 0), outline array<double>"
     )
 
     @staticmethod
-    def details(pings: pa.Table, offsets: np.ndarray) -> list[np.ndarray | pa.Array]:
-        """The fields after the first three, for the sorted pings between each two offsets."""
-        speeds, lats, lons = values(pings, "centiknots", "latitude", "longitude")
+    def details(pings: pa.RecordBatch, offsets: np.ndarray) -> list[np.ndarray | pa.Array]:
+        *counts, lats, lons = values(pings, "slow", "centiknots", "latitude", "longitude")
         exact = (np.rint(axis * DEGREE).astype(np.int64).astype(object) for axis in (lats, lons))
         positions = lats + 1j * lons
         outlines = [outline(positions[start:stop]).view(float) for start, stop in pairwise(offsets)]
         return [
-            np.add.reduceat(speeds, offsets[:-1]),
+            *(np.add.reduceat(count, offsets[:-1], dtype=np.int64) for count in counts),
             *(pa.array(np.add.reduceat(axis, offsets[:-1]), pa.decimal128(38)) for axis in exact),
             pa.array(outlines),
         ]
 
     def joined(self, other: Self) -> Self:
-        """This spell and one that begins no earlier, as one."""
+        positions = np.array(self.outline + other.outline).view(complex)
         return self._replace(
             last_at=max(self.last_at, other.last_at),
             pings=self.pings + other.pings,
+            slow_pings=self.slow_pings + other.slow_pings,
             centiknots=self.centiknots + other.centiknots,
             lat_sum=self.lat_sum + other.lat_sum,
             lon_sum=self.lon_sum + other.lon_sum,
-            outline=outline(np.array(self.outline + other.outline).view(complex)).view(float).tolist(),
+            outline=outline(positions).view(float).tolist(),
         )
 
 
-Spell = Heard | Stay
+def stay_inputs(pings: DataFrame, max_speed_knots: float) -> DataFrame:
+    """What a :class:`Stay` needs of the pings with a valid position. No speed counts as 0."""
+    return pings.where(valid_position()).select(
+        *("mmsi", "id", "received_at", "latitude", "longitude"),
+        (F.col("speed_knots") <= max_speed_knots).eqNullSafe(True).alias("slow"),
+        (F.zeroifnull("speed_knots") * 100).cast("bigint").alias("centiknots"),
+    )
 
 
-def condense(pings: DataFrame, kind: type[Spell], max_gap: int) -> DataFrame:
-    """Pings, streaming or not, as mmsi and pieces of spells. Nothing is shuffled.
+def condense(
+    pings: DataFrame, kind: type[Spell], max_gap: int, sender: str = "mmsi", period: timedelta = DAY
+) -> DataFrame:
+    """Pings, streaming or not, as their sender and pieces of spells. Nothing is shuffled.
 
-    Pings at most ``max_gap`` apart can share a piece. No piece spans midnight UTC.
+    Pings at most ``max_gap`` apart can share a piece, if they lie in the same UTC ``period``.
     """
-    day = micros(DAY)
+    width = micros(period)
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in gathered(batches, _PINGS_AT_ONCE):
-            ordered = some.sort_by([(name, "ascending") for name in ("mmsi", "at", "id")])
-            mmsi, at = values(ordered, "mmsi", "at")
-            breaks = (mmsi[1:] != mmsi[:-1]) | (np.diff(at) > max_gap) | (np.diff(at // day) != 0)
-            offsets = np.flatnonzero(np.r_[True, breaks, True])
-            extent = mmsi[offsets[:-1]], at[offsets[:-1]], at[offsets[1:] - 1], np.diff(offsets)
-            yield pa.record_batch([*extent, *kind.details(ordered, offsets)], ["mmsi", *kind._fields])
+            ordered = some.sort_by([(name, "ascending") for name in (sender, "at", "id")])
+            (at,), starts = values(ordered, "at"), group_starts(ordered, [sender])
+            starts[1:] |= (np.diff(at) > max_gap) | (np.diff(at // width) != 0)
+            offsets = np.append(np.flatnonzero(starts), len(at))
+            extent = at[starts], at[offsets[1:] - 1], np.diff(offsets)
+            columns = [ordered[sender].filter(starts), *extent, *kind.details(ordered, offsets)]
+            yield pa.record_batch(columns, [sender, *kind._fields])
 
     timed = pings.withColumn("at", F.unix_micros("received_at")).drop("received_at")
-    return timed.mapInArrow(pieces, f"mmsi bigint, {kind.SCHEMA}")
+    return timed.mapInArrow(pieces, f"{sender} {dict(pings.dtypes)[sender]}, {kind.SCHEMA}")
 
 
 def merged(pieces: Iterable[Spell], max_gap: int) -> list[Spell]:
-    """One vessel's pieces, which may overlap, as whole spells in order of time."""
+    """One sender's pieces, which may overlap, as whole spells in order of time."""
     spells = []
     for piece in sorted(pieces, key=lambda piece: piece.first_at):
         bridged = spells and piece.first_at - spells[-1].last_at <= max_gap

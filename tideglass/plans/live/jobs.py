@@ -1,6 +1,8 @@
 """Streaming jobs. Each returns its table as stored, and resumes when started on it again.
 
-Their results don't depend on arrival order, batch sizes or restarts.
+Their results don't depend on arrival order, batch sizes or restarts. Those that take ``keep_days``
+can trade that for a bounded state: they forget the days further behind their latest ping, and list
+pings that still come for those in ``<table_dir>_rejects``.
 """
 
 from datetime import timedelta
@@ -13,10 +15,9 @@ from tideglass.operators.fusion.placement import place_events
 from tideglass.session import output_folder
 from tideglass.settings import EpisodeRule, LoiterRule, OverflightRule
 from tideglass.sources.tables import Pace, read_tables, stream_feed, stream_table
-from tideglass.streaming import aggregates, incremental
+from tideglass.streaming import aggregates, incremental, keyed
 from tideglass.streaming.offsets import ConsumerHealth
 from tideglass.streaming.retries import RetryFilter
-from tideglass.streaming.vessels import loitering_episodes, silence_alerts
 
 
 def stream_latest_positions(
@@ -57,11 +58,16 @@ def stream_ais_dedup(
 
 
 def stream_aircraft_flights(
-    spark: SparkSession, data_dir: str, table_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    pace: Pace = Pace(),
+    keep_days: int | None = None,
 ) -> DataFrame:
     """Group the aircraft pings into flights."""
     pings = stream_table(spark, data_dir, "aircraft_tracks", pace)
-    return incremental.flights(pings, output_folder(spark, table_dir, "flights"), pace).result()
+    table_dir = output_folder(spark, table_dir, "flights")
+    return keyed.flights(pings, table_dir, pace, keep_days=keep_days).result()
 
 
 def stream_loitering_windows(
@@ -69,13 +75,14 @@ def stream_loitering_windows(
     data_dir: str,
     table_dir: str | None = None,
     pace: Pace = Pace(),
-    rule: LoiterRule = incremental.WINDOW_RULE,
+    rule: LoiterRule = keyed.WINDOW_RULE,
     window_hours: int = 3,
+    keep_days: int | None = None,
 ) -> DataFrame:
     """Raise loitering alerts over sliding windows that start every hour."""
     pings = stream_table(spark, data_dir, "vessel_tracks", pace)
     table_dir = output_folder(spark, table_dir, "loitering_alerts")
-    return incremental.loitering_windows(pings, table_dir, pace, rule, window_hours).result()
+    return keyed.loitering_windows(pings, table_dir, pace, rule, window_hours, keep_days).result()
 
 
 def stream_vessel_state_changes(
@@ -109,14 +116,11 @@ def stream_silence_alerts(
     silence_hours: float = 2.0,
     keep_days: int | None = None,
 ) -> DataFrame:
-    """Alert as soon as a vessel has been silent for too long, and withdraw what late pings disprove.
-
-    With ``keep_days``, the state forgets older days, and their pings go to ``<table_dir>_rejects``.
-    """
+    """Alert as soon as a vessel has been silent too long; withdraw what late pings disprove."""
     pings = stream_table(spark, data_dir, "vessel_tracks", pace)
     table_dir = output_folder(spark, table_dir, "silence_alerts")
     silence = timedelta(hours=silence_hours)
-    return silence_alerts(pings, table_dir, pace, silence, keep_days).result()
+    return keyed.silence_alerts(pings, table_dir, pace, silence, keep_days).result()
 
 
 def stream_loitering_episodes(
@@ -127,13 +131,10 @@ def stream_loitering_episodes(
     rule: EpisodeRule = EpisodeRule(),
     keep_days: int | None = None,
 ) -> DataFrame:
-    """Follow each vessel's slow spells, however long they last, and tell which are loitering.
-
-    With ``keep_days``, the state forgets older days, and their pings go to ``<table_dir>_rejects``.
-    """
+    """Follow each vessel's slow spells, however long they last, and tell which are loitering."""
     pings = stream_table(spark, data_dir, "vessel_tracks", pace)
     table_dir = output_folder(spark, table_dir, "loitering_episodes")
-    return loitering_episodes(pings, table_dir, pace, rule, keep_days).result()
+    return keyed.loitering_episodes(pings, table_dir, pace, rule, keep_days).result()
 
 
 def stream_topic_retry_filter(

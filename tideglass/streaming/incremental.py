@@ -1,12 +1,8 @@
 """Live tables that need earlier rows. Each batch works out again only what its own rows affect."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.functions.geo import valid_position
-from tideglass.functions.times import HOUR, slot, slot_start
 from tideglass.operators.core.joins import sized_join
 from tideglass.operators.core.ranking import first_per_key, last_per_key
 from tideglass.operators.core.staging import (
@@ -16,10 +12,8 @@ from tideglass.operators.core.staging import (
 )
 from tideglass.operators.feeds.ais import parse_frames
 from tideglass.operators.tracks.encounters import overflights
-from tideglass.operators.tracks.flights import FLIGHT_GAP, flight_pieces, join_pieces
-from tideglass.operators.tracks.loitering import find_loitering
 from tideglass.operators.tracks.movement import motion_periods, motion_states, state_changes_of
-from tideglass.settings import LoiterRule, OverflightRule
+from tideglass.settings import OverflightRule
 from tideglass.sources.tables import Pace
 from tideglass.streaming.reach import Reach
 from tideglass.streaming.running import Job, start
@@ -32,17 +26,6 @@ from tideglass.streaming.sinks import (
     schema_of,
 )
 
-# Within a window there is no preselection by the number of slow pings.
-WINDOW_RULE = LoiterRule(min_slow_pings=0)
-
-_FLIGHTS = """
-    icao24 string, start_at timestamp, end_at timestamp, pings bigint, min_altitude_m decimal(10,2),
-    max_altitude_m decimal(10,2), callsign string, last_ping_id bigint
-"""
-_LOITERING = """
-    mmsi bigint, window_start timestamp, pings bigint, duration_minutes double,
-    avg_speed_knots double, center_lat double, center_lon double, radius_km double
-"""
 _PERIODS = "mmsi bigint, id bigint, received_at timestamp, moving boolean, previous_since timestamp"
 _OVERFLIGHTS = """
     aircraft_ping_id bigint, vessel_ping_id bigint, icao24 string, mmsi bigint,
@@ -73,70 +56,6 @@ def distinct_observations(messages: DataFrame, table_dir: str, pace: Pace = Pace
     return start(observations, handle, table, pace)
 
 
-def flights(
-    pings: DataFrame, table_dir: str, pace: Pace = Pace(), max_gap: timedelta = FLIGHT_GAP
-) -> Job:
-    """Keep a table of flights. New pings extend stored flights, and a late one can join two."""
-    table = RevisableTable(table_dir, _FLIGHTS, ["icao24", "end_at"], "end_at", "icao24")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        pieces = materialize(flight_pieces(batch, max_gap))
-        reach = Reach.around(pieces, "start_at", max_gap, "icao24").onwards()
-        heard = pieces.groupBy("icao24").agg((F.min("start_at") - F.lit(max_gap)).alias("since"))
-        affected = materialize(
-            table.read(batch.sparkSession, reach, before=batch_id)
-            .join(heard, "icao24")
-            .where(F.col("end_at") >= F.col("since"))
-            .drop("since")
-        )
-        table.revise(affected, join_pieces(affected.unionByName(pieces), max_gap), batch_id)
-
-    return start(pings, handle, table, pace).showing(lambda rows: rows.drop("last_ping_id"))
-
-
-def loitering_windows(
-    pings: DataFrame,
-    table_dir: str,
-    pace: Pace = Pace(),
-    rule: LoiterRule = WINDOW_RULE,
-    window_hours: int = 3,
-) -> Job:
-    """Keep loitering alerts for windows that start every hour, and withdraw those disproved.
-
-    The radius is measured from a window's mean position, which every new ping moves, so the
-    windows that a batch touches are worked out again from all their pings.
-    """
-    keys = ["mmsi", "window_start"]
-    valid = pings.where(valid_position()).select(
-        "mmsi", "received_at", "latitude", "longitude", "speed_knots"
-    )
-    history = _history(valid, table_dir, "mmsi")
-    table = RevisableTable(table_dir, _LOITERING, keys, "window_start", "mmsi")
-
-    def in_windows(rows: DataFrame) -> DataFrame:
-        starts = [
-            slot_start(slot("received_at", HOUR) - back, HOUR) for back in range(window_hours)
-        ]
-        return rows.withColumn("window_start", F.explode(F.array(*starts)))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        history.append(batch, batch_id)
-        touched, size = materialize_with_size(in_windows(batch).select(*keys).distinct())
-        half = HOUR * window_hours / 2
-        middles = touched.withColumn("middle", F.col("window_start") + F.lit(half))
-        reach = Reach.around(middles, "middle", half, "mmsi")
-        evidence = sized_join(
-            in_windows(history.read(spark, reach)), touched, size, keys, "left_semi"
-        )
-        alerts = sized_join(
-            table.read(spark, reach, before=batch_id), touched, size, keys, "left_semi"
-        )
-        table.revise(alerts, find_loitering(evidence, rule, keys), batch_id)
-
-    return start(valid, handle, table, pace)
-
-
 def state_changes(pings: DataFrame, table_dir: str, pace: Pace = Pace()) -> Job:
     """Keep a table of the moments at which vessels got under way or came to a stop.
 

@@ -65,7 +65,7 @@ class Reach:
 
     @classmethod
     def during(cls, rows: DataFrame, start: str, end: str, sender: str) -> Self:
-        """From the rows' first start to their last end; only for their senders, if those are few."""
+        """From the rows' first start to their last end; only for their senders, if few."""
         ends = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
         senders = [name for (name,) in rows.select(sender).distinct().take(MAX_HEAVY_KEYS + 1)]
         if len(senders) > MAX_HEAVY_KEYS:

@@ -74,9 +74,9 @@ class Reporter(listener.StreamingQueryListener):
         for source in progress.sources:
             backlog |= source_backlog(source.endOffset, source.latestOffset)
         remembered = sum(operator.numRowsTotal for operator in progress.stateOperators)
-        self.batches.append(BatchReport(progress.batchId, progress.numInputRows, remembered, backlog))
-        figures = self._name, progress.batchId, progress.numInputRows, remembered
-        log.info("%s, batch %d: read %d rows; the state holds %d", *figures)
+        figures = progress.batchId, progress.numInputRows, remembered
+        self.batches.append(BatchReport(*figures, backlog))
+        log.info("%s, batch %d: read %d rows; the state holds %d", self._name, *figures)
         if any(backlog.values()):
             log.info("%s is %d records behind its sources", self._name, sum(backlog.values()))
 

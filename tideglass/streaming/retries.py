@@ -99,7 +99,7 @@ class RetryFilter:
     def _judged(
         self, timely: DataFrame, unseen: DataFrame, newest: int | None, batch_id: int
     ) -> DataFrame:
-        """Each payload's first record in the batch, its ``copies``, and whether it is ``unseen``."""
+        """Each payload's first record in the batch, its ``copies``, and if it is ``unseen``."""
         record = F.struct("received_at", "partition_no", "record_offset", "payload")
         payloads = (
             timely.groupBy(*_PAYLOAD)

@@ -104,9 +104,9 @@ class FoldedTable(AppendTable):
     def _arranged(self, rows: DataFrame, *folders: str) -> DataFrame:
         return rows.sortWithinPartitions(*folders, *filter(None, [self.sender, self.time]))
 
-    def _pieces(self, spark: SparkSession, day: str, before: int | None) -> tuple[
-        list[str], list[str]
-    ]:
+    def _pieces(
+        self, spark: SparkSession, day: str, before: int | None
+    ) -> tuple[list[str], list[str]]:
         """The folds and the batch folders that together hold a day as it was before a batch."""
         folder, before = Folder(spark, self.path), math.inf if before is None else before
         finished = (name.split("/")[2] for name in folder.find(f"{_FOLDS}/{day}/*/_FINISHED"))

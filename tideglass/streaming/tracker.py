@@ -1,4 +1,4 @@
-"""Each vessel's spells in Spark's state store, with timers on the stream's own clock.
+"""Each craft's spells in Spark's state store, with timers on the stream's own clock.
 
 The clock is the latest ping time read so far. Spark's watermark carries it to the timers but never
 drops a row here: a late ping lengthens, joins or adds spells, and the rows that it changes are
@@ -16,7 +16,7 @@ from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValu
 
 from tideglass.functions.columns import clamp
 from tideglass.functions.times import DAY, micros
-from tideglass.operators.tracks.spells import Spell, condense, merged
+from tideglass.operators.tracks.spells import Spell, merged
 
 CURRENT, WITHDRAWN, TOO_LATE = "current", "withdrawn", "too_late"
 
@@ -31,38 +31,44 @@ class Watch:
 
     ``reported`` is given a spell and whether it is over. It is so once another has followed or, if
     it ``times_out``, once the clock has passed it by more than ``max_gap`` microseconds. Reports
-    with the same ``identity`` replace each other.
+    of one key replace each other if they agree in the ``identity`` field, or if none is named.
 
     With ``keep_days``, spells are forgotten once they lie that many whole UTC days behind the
-    clock, and pings from those days are too late. Without, every ping counts however late it is.
+    clock, and pings from those days are too late. Only a key's last spell stays if it has timed
+    out, so that a return can still be noted. Without, every ping counts however late it is.
     """
 
     kind: type[Spell]
     max_gap: int
-    identity: str
+    identity: str | None
     reported: Callable[[Spell, bool], bool]
     times_out: bool = False
     keep_days: int | None = None
 
 
-def track_spells(pings: DataFrame, watch: Watch) -> DataFrame:
-    """A stream of mmsi, ``change``, the next spell's ``resumed_at`` and the fields of a spell."""
-    pieces, timed = condense(pings, watch.kind, watch.max_gap), "None"
+def track_spells(pieces: DataFrame, watch: Watch) -> DataFrame:
+    """A stream of key, ``change``, the next spell's ``resumed_at`` and the fields of a spell.
+
+    The key is whatever columns the pieces have besides those fields.
+    """
+    keys = pieces.drop(*watch.kind._fields).schema.toNullable()
+    pieces, timed = pieces.select(*keys.names, *watch.kind._fields), "None"
     if watch.times_out or watch.keep_days is not None:
         # Timers count milliseconds, so microseconds are passed off as such to keep them exact.
         # Once its column is gone, the watermark drives the timers and filters nothing.
         ticking = pieces.withColumn("clock", F.timestamp_millis(clamp("last_at", 0, _LATEST_CLOCK)))
         pieces, timed = ticking.withWatermark("clock", "0 seconds").drop("clock"), "EventTime"
-    changes = f"mmsi bigint, change string, resumed_at bigint, {watch.kind.SCHEMA}"
-    return pieces.groupBy("mmsi").transformWithState(_Tracker(watch), changes, "Update", timed)
+    changes = f"{keys.toDDL()}, change string, resumed_at bigint, {watch.kind.SCHEMA}"
+    tracker = _Tracker(watch, keys.names)
+    return pieces.groupBy(*keys.names).transformWithState(tracker, changes, "Update", timed)
 
 
 class _Tracker(StatefulProcessor):
-    """Pings that come in order touch only the ``latest`` spell; the ``earlier`` ones stay unread."""
+    """Pings that come in order touch only the ``latest`` spell; ``earlier`` ones stay unread."""
 
-    def __init__(self, watch: Watch):
+    def __init__(self, watch: Watch, keys: list[str]):
         self._watch = watch
-        self._row = Row("mmsi", "change", "resumed_at", *watch.kind._fields)
+        self._row = Row(*keys, "change", "resumed_at", *watch.kind._fields)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         spell = self._watch.kind.SCHEMA
@@ -73,21 +79,23 @@ class _Tracker(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         clock = timerValues.getCurrentWatermarkInMs()
         clock, timely = clock if clock > 0 else -_NEVER, []
-        for piece in (self._watch.kind(*row[1:]) for row in rows):
+        for piece in (self._watch.kind(*row[len(key) :]) for row in rows):
             if piece.first_at < self._horizon(clock):
-                yield self._row(key[0], TOO_LATE, None, *piece)
+                yield self._row(*key, TOO_LATE, None, *piece)
             else:
                 timely.append(piece)
         if timely:
-            yield from self._advance(key[0], timely, clock)
+            yield from self._advance(key, timely, clock)
 
     def handleExpiredTimer(
         self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[Row]:
-        return iter(self._advance(key[0], [], timerValues.getCurrentWatermarkInMs()))
+        # A timer that was set under another ``keep_days`` can outlive its key.
+        if self._latest.exists():
+            yield from self._advance(key, [], timerValues.getCurrentWatermarkInMs())
 
-    def _advance(self, mmsi: int, pieces: list[Spell], clock: int) -> list[Row]:
-        """Merge pieces into a vessel's spells, let the clock act, and return what has changed."""
+    def _advance(self, key: tuple, pieces: list[Spell], clock: int) -> list[Row]:
+        """Merge pieces into a key's spells, let the clock act, and return what has changed."""
         watch = self._watch
         was_quiet, expiry, *latest = self._latest.get() or (False, _NEVER)
         before = [watch.kind(*latest)] if latest else []
@@ -105,18 +113,22 @@ class _Tracker(StatefulProcessor):
         if kept:
             self._earlier.appendList([tuple(spell) for spell, _ in kept])
             expiry = min(expiry, self._expiry(kept[0][1].first_at))
-        self._latest.update((quiet, expiry, *after[-1]))
-        self._move_timer(old_timer, self._timer(after[-1], quiet, expiry))
+        if watch.times_out or after[-1].last_at + watch.max_gap >= self._horizon(clock):
+            self._latest.update((quiet, expiry, *after[-1]))
+            self._move_timer(old_timer, self._timer(after[-1], quiet, expiry))
+        else:
+            self._latest.clear()
 
         old, new = self._reports(before, was_quiet), self._reports(after, quiet)
         changes = [(WITHDRAWN, report) for name, report in old.items() if name not in new]
         changes += [(CURRENT, report) for name, report in new.items() if old.get(name) != report]
-        return [self._row(mmsi, change, *report) for change, report in changes]
+        return [self._row(*key, change, *report) for change, report in changes]
 
-    def _reports(self, spells: list[Spell], quiet: bool) -> dict[int, tuple]:
+    def _reports(self, spells: list[Spell], quiet: bool) -> dict[int | None, tuple]:
+        identity = self._watch.identity
         resumptions = [*(spell.first_at for spell in spells[1:]), None]
         return {
-            getattr(spell, self._watch.identity): (resumed_at, *spell)
+            identity and getattr(spell, identity): (resumed_at, *spell)
             for spell, resumed_at in zip(spells, resumptions)
             if self._watch.reported(spell, quiet or resumed_at is not None)
         }
@@ -132,10 +144,10 @@ class _Tracker(StatefulProcessor):
         return _NEVER if days is None else (days - -time // _DAY) * _DAY
 
     def _timer(self, latest: Spell, quiet: bool, expiry: int) -> int:
-        """When the vessel next needs attention without a ping."""
-        if self._watch.times_out and not quiet:
-            expiry = min(expiry, latest.last_at + self._watch.max_gap + 1)
-        return max(expiry, 1)
+        """When the key next needs attention without a ping."""
+        over = latest.last_at + self._watch.max_gap + 1
+        due = over if self._watch.times_out else self._expiry(over)
+        return max(expiry if quiet else min(expiry, due), 1)
 
     def _move_timer(self, old: int, new: int) -> None:
         if old not in (new, _NEVER):

@@ -126,7 +126,8 @@ def test_both_models_are_plain_kneser_ney_over_shared_counts(order):
     classes = [Counter(grams_of(writer.words(150) + more)) for more in ([], STEMS * 3)]
     seen = sorted(pooled := classes[0] + classes[1])
     numbers = np.array([int.from_bytes(gram) for gram in seen], np.uint64)
-    levels = estimate(numbers, np.array([[own[gram] for own in classes] for gram in seen]), order, 5)
+    counts = np.array([[own[gram] for own in classes] for gram in seen])
+    levels = estimate(numbers, counts, order, 5)
 
     words = [*writer.words(8), "gruxdo", "xq"]
     expected = [

@@ -20,8 +20,9 @@ from tideglass.llm.specifications import PRODUCT_CODES
 from tideglass.llm.vector_codes import Quantiser, compress_vectors
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
-BLANK_EVERY = {"label": 7, "embedding": 11}
-UNUSABLE = [None, [], [0.5] * 5, [0.5] * 12, *([0.0] * 5 + [x] for x in (None, math.nan, -math.inf))]
+BLANKS = {"label": 7, "embedding": 11}
+UNUSABLE = [None, [], [0.5] * 5, [0.5] * 12]
+UNUSABLE += [[0.0] * 5 + [last] for last in (None, math.nan, -math.inf)]
 
 
 def nearest(point: list[int], entries: list[list[int]]) -> tuple[int, int]:
@@ -110,7 +111,7 @@ def test_no_usable_vector_gives_no_rows(spark, rows):
 
 def test_realistic_vectors_with_null_labels_are_as_specified(spark, sample_dir, tmp_path):
     vectors = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
-    blanked = {name: F.when(F.col("vec_id") % n > 0, F.col(name)) for name, n in BLANK_EVERY.items()}
+    blanked = {name: F.expr(f"if(vec_id % {n} > 0, {name}, null)") for name, n in BLANKS.items()}
     vectors.withColumns(blanked).write.parquet(f"{tmp_path}/embeddings.parquet")
     with duckdb.connect() as connection:
         connection.register("embeddings", pq.read_table(f"{tmp_path}/embeddings.parquet"))

@@ -128,9 +128,10 @@ def _in_order(turns: DataFrame, part_bytes: int) -> DataFrame:
     """
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     opening = F.substring(text, 1, _PLACE_CHARS).alias("opening")
+    place = F.struct(F.isnull("turn").alias("last"), "turn", role.alias("role"), opening)
     sized = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key"),
-        F.struct(F.isnull("turn").alias("last"), "turn", role.alias("role"), opening).alias("place"),
+        place.alias("place"),
         F.substr(text, F.lit(_PLACE_CHARS + 1)).alias("rest"),
         (F.octet_length(role).cast("bigint") + F.octet_length(text) + _TURN_BYTES).alias("bytes"),
     )
@@ -172,11 +173,12 @@ def read_chats(
                 yield with_columns(step.drop_columns(["ids", "loss_mask"]), **tokens.parse(step))
 
     def turn(role: Column, text: Column) -> Column:
-        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
+        role, text = map(template.unescape, (role, text))
+        return F.struct(role.alias("role"), text.alias("text"))
 
     part = ["conv_id", "part", "whole"]
     texts = "roles array<string>, texts array<string>, loss_text string, formatted string"
-    counted = chats.select(*part, F.size("ids").cast("bigint").alias("n_tokens"), "ids", "loss_mask")
+    counted = chats.select(*part, F.size("ids").cast("long").alias("n_tokens"), "ids", "loss_mask")
     return counted.mapInArrow(parsed, f"{_PART}, n_tokens bigint, {texts}").select(
         *part,
         "n_tokens",

@@ -71,7 +71,7 @@ class _Container:
         return self._keys[taken], self._counts[taken]
 
     def _probe(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """All keys try a slot at once. One of those that want a free slot gets it; the rest go on."""
+        """All keys try a slot at once. One that wants a free slot gets it, and the rest go on."""
         slots = (keys.view(np.uint64) * GOLDEN >> np.uint64(64 - self._bits)).view(np.int64)
         step = 0
         while len(keys):

@@ -53,7 +53,8 @@ TEMPLATES = {
     "gpl": (
         "This program is free software: you can redistribute it and/or modify it under the terms of"
         " the GNU General Public License as published by the Free Software Foundation",
-        "You should have received a copy of the GNU General Public License along with this program.",
+        "You should have received a copy of the GNU General Public License along with this"
+        " program.",
         "Licensed under the GNU General Public License",
         "SPDX-License-Identifier: GPL",
     ),

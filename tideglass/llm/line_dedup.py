@@ -89,8 +89,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     Lines end at line feeds. Of all lines that links connect, the first in the document with the
     smallest id stays; null ids come last. Blank lines always stay. A null or empty text is one
     blank line and comes back empty. Repeats of a row count as one document and get the same answer.
-    A line of any length counts in full. Other columns are ignored whatever their names, and an empty
-    table gives no rows.
+    A line of any length counts in full. Other columns are ignored whatever their names, and an
+    empty table gives no rows.
 
     Identical lines are merged first, within each task and then across them, so a line that is in
     every document is signed and compared once.

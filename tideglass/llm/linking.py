@@ -114,7 +114,7 @@ class _Linker:
         return materialize_compactly(self._labelled(in_large.select("pivot", "node", "weight")))
 
     def regroup(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-        """The nodes' prefix groups, whose pivots are inverted to keep them apart from all others."""
+        """The nodes' prefix groups, whose pivots are inverted to keep them apart from others."""
         texts = lookup_join(self._texts, nodes, ["node"])
         groups = prefix_groups(texts, self._similarity.hashes, _exact(self._similarity), scratch)
         return groups.withColumn("pivot", F.bitwise_not("pivot"))

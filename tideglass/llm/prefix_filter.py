@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tideglass.llm.kernels.arrays import mixed, offsets_of, owners, row_order, run_starts
 from tideglass.llm.kernels.text import by_text_size
 from tideglass.llm.scratch import Scratch
-from tideglass.operators.core.arrow import values, with_columns
+from tideglass.operators.core.arrow import with_columns
 from tideglass.operators.core.joins import lookup_join
 
 Hashes = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -59,7 +59,8 @@ def prefix_groups(
             yield with_columns(nodes, **{name: column[useful] for name, column in found.items()})
 
     # If ``element`` is the first that two sets share, neither is larger than the other's ``most``.
-    entries = scratch.table(texts.select("node", "component", "text").mapInArrow(prefixes, _ENTRIES))
+    needed = texts.select("node", "component", "text")
+    entries = scratch.table(needed.mapInArrow(prefixes, _ENTRIES))
     size, most = F.col("size"), F.col("most")
     buckets = entries.groupBy("element").agg(
         F.min(F.when(size <= most, F.struct("size", "node"))).alias("smallest"),

@@ -95,8 +95,8 @@ def fit_toxicity(
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns. Nothing is shuffled.
 
-    A null text is an empty one, and a text of any length is scored in full. Repeats of a row stay or
-    go together, other columns may have any name, and an empty table stays empty.
+    A null text is an empty one, and a text of any length is scored in full. Repeats of a row stay
+    or go together, other columns may have any name, and an empty table stays empty.
     """
     return docs.where(model.score() < threshold)
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import add_rows, area, event, with_ids
-from tests.support import fail_on_call, records, tuples
+from tests.support import fail_on_call, tuples
 from tideglass.operators.events.loading import stored_copies
 from tideglass.plans.events.imports import import_event_exports
 from tideglass.plans.events.jobs import load_changed_event_files
@@ -30,12 +30,13 @@ def put(folder: Path, owner: str, content: list | bytes) -> Path:
     """Write an event file whose elements have these rows, or else these bytes."""
     path = folder / owner / "events/anomalies_20260310_vs_20260320.json"
     path.parent.mkdir(parents=True, exist_ok=True)
-    is_raw = isinstance(content, bytes)
-    path.write_bytes(content if is_raw else json.dumps([{"row": n, "col": 0} for n in content]).encode())
+    if isinstance(content, list):
+        content = json.dumps([{"row": row, "col": 0} for row in content]).encode()
+    path.write_bytes(content)
     return path
 
 
-def test_a_load_opens_only_new_and_rewritten_files_and_survives_a_stop(spark, tmp_path, monkeypatch):
+def test_a_load_opens_only_changed_files_and_survives_a_stop(spark, tmp_path, monkeypatch):
     bay = area(2, [(0, 0), (1, 0), (0, 1)], "_odd bay [1]")
     data_dir = add_rows(tmp_path, anomaly_events=with_ids([event()]), aoi=[bay])
     folder, table = tmp_path / "event files", EventWarehouse(spark, f"{tmp_path}/table")
@@ -96,11 +97,11 @@ def test_new_patches_cost_no_reading_and_stored_ones_are_all_found(spark, full_w
     assert rows_decoded(full_warehouse.probe(patches(spark, 1000, odd_rows=True))) == 0
     asked = patches(spark, 20).union(patches(spark, 20, odd_rows=True))
     found = stored_copies(asked, full_warehouse.probe(asked))
-    assert tuples(found, "row_px", "copies") == [(n, (1 - n % 2) * (1 + (n < 20))) for n in range(40)]
+    assert tuples(found, "row_px", "copies") == list(enumerate([2, 0] * 10 + [1, 0] * 10))
 
 
 @pytest.mark.parametrize("limit, decoded", [(100, 0), (10, 60_010)])
-def test_a_large_load_asks_by_scene_pair_or_scans(spark, full_warehouse, monkeypatch, limit, decoded):
+def test_a_large_load_asks_by_pair_or_scans(spark, full_warehouse, monkeypatch, limit, decoded):
     monkeypatch.setattr(warehouses, "MAX_PROBES", limit)
     assert rows_decoded(full_warehouse.probe(patches(spark, 500, odd_areas=True))) == decoded
     asked = patches(spark, 500).union(patches(spark, 500, odd_rows=True))
@@ -123,9 +124,11 @@ def test_a_version_without_filters_is_still_searched(spark, tmp_path):
         ("bigint", ["9223372036854775807", "9223372036854775808"], [2**63 - 1, None]),
         ("double", ["1.0E-4", ".5", "1d", "NaN", "1e999", "0,5"], [1e-4, 0.5, *[None] * 4]),
         ("double", [Decimal("0.25")], [0.25]),
-        ("date", ["20240229", "20260229", "2026-03-08", "2026038"], [date(2024, 2, 29), *[None] * 3]),
+        ("date", ["20240229", "20260229"], [date(2024, 2, 29), None]),
+        ("date", ["2026-03-08", "2026038"], [None, None]),
         ("date", [20260308, 0], [date(2026, 3, 8), None]),
-        ("timestamp", ["2026-03-08T20:00:00.250001+08:00", "2026-03-08 12:00:00.250001"], [NOON] * 2),
+        ("timestamp", ["2026-03-08T20:00:00.250001+08:00"], [NOON]),
+        ("timestamp", ["2026-03-08 12:00:00.250001"], [NOON]),
         ("timestamp", ["now", "2026", "12:00"], [None] * 3),
         ("timestamp", [NOON.replace(tzinfo=None)], [NOON]),
         ("timestamp", [1772971200], [None]),
@@ -147,6 +150,7 @@ def test_files_of_every_layout_are_read_from_one_folder(spark, tmp_path, as_if_h
         "day=1/c.parquet": {"id": ["3"], "row_px": ["16"], "detected_at": ["N/A"], "x.y": [[1]]},
         "day=1/more/d.parquet": {"id": ["4"], "row_px": ["N/A"], "detected_at": [""], "x.y": [[1]]},
         "day=2/e.parquet": {"id": [5]},
+        "nanos.parquet": {"id": [9], "detected_at": pa.array([NOON], pa.timestamp("ns"))},
         "day=2/twice.parquet": {"id": [6], "ID": [7]},
         "day=2/_temporary/f.parquet": {"id": [8]},
     }
@@ -163,10 +167,11 @@ def test_files_of_every_layout_are_read_from_one_folder(spark, tmp_path, as_if_h
         (3, 16, None, 1),
         (4, None, None, 2),
         (5, None, None, 0),
+        (9, None, NOON, 0),
     ]
     table = Versions(spark, f"{tmp_path}/table")
-    quality = {row.pop("column"): tuple(row.values()) for row in records(table.read_latest("quality"))}
-    assert [quality[name] for name in ("id", "row_px", "confidence")] == [(0, 0), (2, 1), (0, 5)]
+    quality = {row.column: row[1:] for row in table.read_latest("quality").collect()}
+    assert [quality[name] for name in ("id", "row_px", "confidence")] == [(0, 0), (2, 2), (0, 6)]
     bad = [path for (path,) in tuples(table.read_latest("bad_files"), "file_path")]
     assert bad == ["day=2/twice.parquet", "empty.parquet", "notes.txt"]
     assert "Column row_px: 2 values are unreadable" in caplog.text

@@ -36,7 +36,8 @@ def patches(spark, large_dir, output) -> list[dict]:
 
 
 def test_features_are_the_means_of_the_training_sets_squares(spark, large_dir, patches):
-    for patch, given in zip(patches, records(patch_training_set(spark, large_dir), *KEY), strict=True):
+    training_set = records(patch_training_set(spark, large_dir), *KEY)
+    for patch, given in zip(patches, training_set, strict=True):
         squares = np.reshape(given["deltas"], (4, 4, 4, 4)).mean(axis=(1, 3))
         assert patch["pooled"] == pytest.approx(squares.ravel())
         assert all(patch[name] == given[name] for name in patch.keys() & given.keys())
@@ -60,7 +61,8 @@ def test_whole_areas_are_held_out_and_predicted_well(spark, patches, output):
 
 def test_the_saved_model_gives_the_scores_in_the_ranked_event_files(spark, patches, output):
     model = PipelineModel.load(f"{Versions(spark, f'{output}/model').latest()}/model")
-    some = spark.createDataFrame([(p["pooled"], p["score"]) for p in patches[::40]], ["pooled", "was"])
+    scored = [(patch["pooled"], patch["score"]) for patch in patches[::40]]
+    some = spark.createDataFrame(scored, ["pooled", "was"])
     assert all(row.now == row.was for row in perceptron.with_score(some, model, "now").collect())
 
     filed = {}
@@ -82,7 +84,8 @@ def test_a_held_out_score_never_learns_from_its_own_fold(spark):
     rows = [([float(fold == 2)] * 16, int(fold == 2), fold) for fold in (0, 1, 2) * 3]
     examples = spark.createDataFrame(rows, EXAMPLES).coalesce(1).cache()
     _, models = perceptron.train_with_held_out_folds(examples)
-    scores = dict(tuples(perceptron.with_held_out_score(examples, models), "fold", "held_out_score"))
+    tested = perceptron.with_held_out_score(examples, models)
+    scores = dict(tuples(tested, "fold", "held_out_score"))
     assert scores[2] == 0 and max(scores.values()) < 0.1
 
 

@@ -15,6 +15,7 @@ from tideglass.functions.geodesic import EQUATOR_RADIUS_KM, POLAR_RADIUS_KM, geo
 from tideglass.functions.hilbert import LEVELS, hilbert_key
 from tideglass.operators.core.places import key_ranges, with_place
 from tideglass.operators.core.ranges import in_ranges
+from tideglass.operators.core.staging import materialize
 from tideglass.plans.tracks.places import search_track_store, spatial_track_search
 from tideglass.sources import track_store
 from tideglass.sources.folders import Folder
@@ -67,7 +68,7 @@ def metres(spark, lines: list[tuple]) -> list[float]:
 
 
 def test_published_distances_hold_to_the_millimetre(spark):
-    assert metres(spark, list(PUBLISHED)) == pytest.approx(list(PUBLISHED.values()), abs=1e-3, rel=0)
+    assert metres(spark, [*PUBLISHED]) == pytest.approx([*PUBLISHED.values()], abs=1e-3, rel=0)
 
 
 def test_exactly_opposite_places_are_half_a_meridian_apart(spark):
@@ -77,14 +78,14 @@ def test_exactly_opposite_places_are_half_a_meridian_apart(spark):
 
 def test_distances_are_the_lengths_of_paths_travelled_anywhere(spark):
     chance, lengths = random.Random(8), [0.001, 20, 700, 9_000, 18_900, 19_900] * 5
-    starts = [(chance.choice([89.99, -90.0, 0.0, chance.uniform(-90, 90)]), 179.95) for _ in lengths]
+    starts = [(chance.choice([89.99, -90.0, 0.0, chance.uniform(-90, 90)]), 179.9) for _ in lengths]
     lines = [(*at, *travelled(*at, chance.uniform(0, 360), km)) for at, km in zip(starts, lengths)]
     assert metres(spark, lines) == pytest.approx([1000 * km for km in lengths], abs=1e-3, rel=0)
 
 
 @pytest.mark.parametrize("shift, corner", [(0, 5 << 9), (LEVELS - 5, 0)])
 def test_the_curve_fills_a_cell_in_steps_to_a_neighbour(spark, shift, corner):
-    cells = spark.range(1024).select((F.col("id") % 32).alias("x"), F.shiftright("id", 5).alias("y"))
+    cells = spark.range(1024).selectExpr("id % 32 AS x", "id div 32 AS y")
     key = hilbert_key(*(F.shiftleft(axis, shift) + corner for axis in "xy"))
     visits = tuples(cells.withColumn("key", F.shiftright(key, 2 * shift)), "key", "x", "y")
     for (key, x, y), (next_key, next_x, next_y) in pairwise(visits):
@@ -95,10 +96,12 @@ def test_the_curve_fills_a_cell_in_steps_to_a_neighbour(spark, shift, corner):
 def test_key_ranges_hold_every_position_of_their_boxes(spark, count):
     chance, boxes, points = random.Random(count), [], []
     for _ in range(count):
-        lat, lon = chance.choice([(0, 0), (89, 180), (chance.uniform(-90, 90), chance.uniform(0, 180))])
+        anywhere = chance.uniform(-90, 90), chance.uniform(0, 180)
+        lat, lon = chance.choice([(0, 0), (89, 180), anywhere])
         reach = 10 ** chance.uniform(-5, 0.5)
         boxes.append((lat - reach, lat + reach, lon - reach, lon + reach))
-        for north, east in [(1, 1), (-1, -1), *((chance.uniform(-1, 1), n / 5) for n in range(-5, 6))]:
+        inside = [(chance.uniform(-1, 1), n / 5) for n in range(-5, 6)]
+        for north, east in [(1, 1), (-1, -1), *inside]:
             wrapped = lon + east * reach - 360 * (lon + east * reach > 180)
             points.append((min(max(lat + north * reach, -90.0), 90.0), wrapped))
     ranges = key_ranges(spark.createDataFrame(boxes, BOX))
@@ -109,8 +112,8 @@ def test_key_ranges_hold_every_position_of_their_boxes(spark, count):
 def test_a_small_box_reads_a_small_share_and_misses_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(track_store, "PINGS_PER_REGION", 20_000)
     anywhere = {"latitude": F.rand(1) * 180 - 90, "longitude": F.rand(2) * 360 - 180}
-    conform(spark.range(300_000).withColumns(anywhere), VESSEL_TRACKS).write.parquet(f"{tmp_path}/all")
-    pings, store = spark.read.parquet(f"{tmp_path}/all"), TrackStore(spark, f"{tmp_path}/store")
+    pings = materialize(conform(spark.range(300_000).withColumns(anywhere), VESSEL_TRACKS))
+    store = TrackStore(spark, str(tmp_path))
     store.vessels.add(pings)
 
     ranges = key_ranges(spark.createDataFrame([(-2.0, 2.0, 10.0, 14.0)], BOX))
@@ -124,7 +127,8 @@ def test_a_small_box_reads_a_small_share_and_misses_nothing(spark, tmp_path, mon
 def test_the_store_has_every_ping_once_after_a_stop_a_rerun_and_an_addition(
     spark, world_dir, tmp_path, monkeypatch
 ):
-    pings, table = read_table(spark, world_dir, "vessel_tracks"), TrackStore(spark, tmp_path).vessels
+    pings = read_table(spark, world_dir, "vessel_tracks")
+    table = TrackStore(spark, str(tmp_path)).vessels
     fail_on_call(monkeypatch, Folder, "mark", {1})
     with pytest.raises(InterruptedError):
         table.add(pings)

@@ -95,14 +95,14 @@ def test_simplification_is_the_same_in_one_task_and_in_many(spark, tmp_path):
     assert 1300 < sum(kept for _, kept in whole) < 1500
 
 
-@pytest.mark.parametrize("rows_per_slice, sketch_pings", [(5000, 1 << 16), (100, 1 << 16), (100, 0)])
+@pytest.mark.parametrize("rows_per_slice, sketch_pings", [(5000, 9999), (100, 9999), (100, 0)])
 def test_lopsided_splits_never_anchor_on_noise(
     spark, tmp_path, monkeypatch, rows_per_slice, sketch_pings
 ):
     offsets = 0.0015 * (-1.0) ** np.arange(1100)
     offsets[:68] = offsets[-1] = 0
     offsets[1:9] = 0.4 * (-0.9) ** np.arange(1, 9)
-    pings = [vessel_ping(1, _minutes(n / 60), float(lat), n / 1000) for n, lat in enumerate(offsets)]
+    pings = [vessel_ping(1, _minutes(n / 60), lat, n / 1000) for n, lat in enumerate(offsets)]
     monkeypatch.setattr(simplification, "_SKETCH_PINGS", sketch_pings)
     with session_settings(spark, {ROWS_PER_SLICE: str(rows_per_slice)}):
         _assert_simplified(spark, add_rows(tmp_path, vessel_tracks=with_ids(pings)), 1.0)

@@ -98,8 +98,8 @@ def _along_arc(ends: Column, longitude: Column, body: Callable[[Column], Column]
         heading = F.coalesce(F.try_divide(arc.across, arc.sin), F.lit(0.0))
         tilt = F.greatest(1 - F.pow(heading, 2), F.lit(1e-30))
         mid = clamp(arc.cos - 2 * ends.sin1 * ends.sin2 / tilt, -1.0, 1.0)
-        angle = F.atan2(arc.sin, arc.cos)
-        return _given(body, angle=angle, sin=arc.sin, cos=arc.cos, heading=heading, tilt=tilt, mid=mid)
+        angle = {"angle": F.atan2(arc.sin, arc.cos), "sin": arc.sin, "cos": arc.cos}
+        return _given(body, **angle, heading=heading, tilt=tilt, mid=mid)
 
     east, north = ends.cos2 * F.sin(longitude), ends.cos2 * F.cos(longitude)
     return _given(

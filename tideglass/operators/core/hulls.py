@@ -25,7 +25,7 @@ def outline(positions: np.ndarray) -> np.ndarray:
 
 
 def rim(plane: np.ndarray, slack: float) -> np.ndarray:
-    """The places of the points x + i·y within ``slack`` of their hull's edge; of repeats, the first."""
+    """Where the distinct points x + i·y within ``slack`` of their hull's edge first occur."""
     return np.unique(_corners(plane, np.unique(plane, return_index=True)[1], slack))
 
 

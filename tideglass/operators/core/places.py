@@ -51,7 +51,8 @@ def key_ranges(boxes: DataFrame) -> list[Range]:
     cells = boxes.withColumns(sides).withColumn("size", F.pow(2, quarter).cast("bigint"))
     size = F.col("size")
     for axis, first, last in (("column", west, east), ("row", south, north)):
-        cells = cells.withColumn(axis, F.explode(F.sequence(first - F.pmod(first, size), last, size)))
+        corners = F.sequence(first - F.pmod(first, size), last, size)
+        cells = cells.withColumn(axis, F.explode(corners))
     keyed = with_evaluated(cells, key=hilbert_key(F.col("column"), F.col("row")))
     first = F.col("key") - F.col("key") % (size * size)
     ranges = keyed.select(first.alias("first"), (first + size * size - 1).alias("last"))

@@ -80,13 +80,13 @@ def unseen_events(events: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 
 def stored_copies(patches: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """Each distinct patch with whether the warehouse holds it, how often, and its least id there."""
+    """Each distinct patch with whether the warehouse holds it, how often, and its least id."""
     files = patches.select(*PAIR).distinct()
     known = pruning_join(warehouse.select(*PATCH_KEY, "id"), files, PAIR, "date_new")
     copies = known.groupBy(*PATCH_KEY).agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
-    return patches.select(*PATCH_KEY).distinct().join(copies, list(PATCH_KEY), "left").select(
-        *PATCH_KEY, F.isnotnull("n").alias("is_stored"), F.zeroifnull("n").alias("copies"), "first_id"
-    )
+    asked = patches.select(*PATCH_KEY).distinct().join(copies, list(PATCH_KEY), "left")
+    answers = F.isnotnull("n").alias("is_stored"), F.zeroifnull("n").alias("copies"), "first_id"
+    return asked.select(*PATCH_KEY, *answers)
 
 
 def element_counts(files: DataFrame, parsed: DataFrame, loaded: DataFrame) -> DataFrame:

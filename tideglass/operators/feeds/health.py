@@ -68,7 +68,7 @@ def partition_health(marks: DataFrame, always: Pairs = MONITORED) -> DataFrame:
 
 
 def warn_of_empty_topics(marks: DataFrame, always: Pairs = MONITORED) -> None:
-    """Log the watched topics without partitions, which have no row to show that anything is amiss."""
+    """Log the watched topics without partitions, which have no row to show what is amiss."""
     topics = watched_pairs(marks, always).select("topic")
     empty = topics.subtract(marks.where(F.isnull("group_id")).select("topic"))
     for (topic,) in empty.orderBy("topic").take(_TOPICS_NAMED):

@@ -70,7 +70,7 @@ def train_with_held_out_folds(examples: DataFrame) -> tuple[PipelineModel, list[
 
 
 def training_losses(model: PipelineModel) -> list[float]:
-    """The cross-entropy after each iteration; none if the model was loaded or had nothing to learn."""
+    """The cross-entropy after each iteration; none for a loaded or a constant model."""
     last = model.stages[-1]
     return last.summary().objectiveHistory if getattr(last, "hasSummary", False) else []
 

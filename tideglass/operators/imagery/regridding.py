@@ -55,9 +55,8 @@ def sampled(pieces: pa.RecordBatch) -> np.ndarray:
     places = []
     for offset, _, origin, step, way in _AXES:
         own, wanted = (first[:, None] for first in values(pieces, offset, f"target_{offset}"))
-        centres = _field(
-            pieces, "target", origin
-        ) + (wanted + SIDE + 0.5) * _field(pieces, "target", step) * way
+        from_origin = (wanted + SIDE + 0.5) * _field(pieces, "target", step) * way
+        centres = _field(pieces, "target", origin) + from_origin
         place = np.floor(
             (centres - _field(pieces, "source", origin)) * way / _field(pieces, "source", step)
         )

@@ -24,12 +24,13 @@ def import_event_exports(
 ) -> DataFrame:
     """Read a folder of event exports, whatever their column names' case and types, into one table.
 
-    ``data_dir`` is that folder. Absent columns and unreadable values become null, and ``bad_values``
-    counts a row's unreadable ones. The version that is published also has the ``quality`` of every
-    column and the ``bad_files``.
+    ``data_dir`` is that folder. Absent columns and unreadable values become null, and
+    ``bad_values`` counts a row's unreadable ones. The version that is published also has the
+    ``quality`` of every column and the ``bad_files``.
     """
     exports = read_exports(spark, data_dir, TYPED_EVENTS)
-    with Versions(spark, output_folder(spark, table_dir, "imported_events")).publishing() as version:
+    table = Versions(spark, output_folder(spark, table_dir, "imported_events"))
+    with table.publishing() as version:
         events = store(exports.rows, f"{version}/{ROWS}")
         quality = store(column_quality(events), f"{version}/quality")
         _, bad = store_with_totals(exports.bad_files, f"{version}/bad_files", files=F.count("*"))

@@ -79,7 +79,7 @@ def anomaly_event_load(
 def load_changed_event_files(
     spark: SparkSession, data_dir: str, event_dir: str, table_dir: str
 ) -> DataFrame:
-    """Load only the event files created or rewritten since the last load; return its ledger entries.
+    """Load only the event files created or rewritten since the last load, and list them.
 
     Otherwise this is ``anomaly_event_load``. Files are known by path, modification time and size,
     and the table itself remembers them, so an unchanged one is never opened again.

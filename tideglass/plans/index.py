@@ -16,9 +16,8 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
     for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         for name, value in vars(importlib.import_module(module.name)).items():
             own = inspect.isfunction(value) and value.__module__ == module.name
-            if own and name[0] != "_" and list(
-                inspect.signature(value).parameters
-            )[:2] == ["spark", "data_dir"]:
+            parameters = list(inspect.signature(value).parameters) if own else []
+            if name[0] != "_" and parameters[:2] == ["spark", "data_dir"]:
                 found[name] = value
     return found
 

@@ -29,9 +29,8 @@ def track_table_compaction(
     """
     table_dir = output_folder(spark, table_dir, "vessel_tracks")
     target = Folder(spark, table_dir)
-    if target.holds("_checkpoint") or target.find(
-        f"{RECEIVED_DATE}=*/*=*"
-    ) or target.find("*.parquet"):
+    foreign = ("_checkpoint", f"{RECEIVED_DATE}=*/*=*", "*.parquet")
+    if any(map(target.find, foreign)):
         raise ValueError(f"{table_dir} holds a table of another layout; compact into a new folder")
 
     day = F.col(RECEIVED_DATE)

@@ -25,7 +25,8 @@ def spatial_track_search(
     The circle lies around the box's midpoint, and its radius is measured on the WGS84 ellipsoid.
     How much of the store the first area's searches would read alone is logged.
     """
-    vessels, aircraft, areas = read_tables(spark, data_dir, "vessel_tracks", "aircraft_tracks", "aoi")
+    tables = ("vessel_tracks", "aircraft_tracks", "aoi")
+    vessels, aircraft, areas = read_tables(spark, data_dir, *tables)
     store = TrackStore(spark, output_folder(spark, store_dir, "track_store"))
     added = store.vessels.add(vessels), store.aircraft.add(aircraft)
     log.info("Stored %d vessel pings and %d aircraft pings", *added)

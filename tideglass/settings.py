@@ -67,7 +67,7 @@ class LoiterRule:
 
 @dataclass(frozen=True)
 class EpisodeRule:
-    """Which slow spells are episodes, and which of those are loitering. Every limit is inclusive."""
+    """Which slow spells are episodes, and which of those loitering. Every limit is inclusive."""
 
     max_speed_knots: float = 5.0
     max_gap_minutes: float = 30.0

@@ -13,15 +13,17 @@ from functools import reduce
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tideglass.operators.core.arrow import with_columns
 from tideglass.operators.core.staging import materialize, spread
 from tideglass.sources.folders import Folder
 from tideglass.sources.listing import list_files, visible
 from tideglass.sources.named_files import open_file_system
-from tideglass.sources.schemas import UNREADABLE, Columns, conform, ddl, no_rows
+from tideglass.sources.schemas import Columns, conform, ddl, no_rows
 
 ABSENT = "absent"
 
@@ -52,15 +54,43 @@ def read_exports(spark: SparkSession, folder: str, columns: Columns) -> Exports:
         absent = F.lit(missing).cast("array<string>")
         return conform(rows, columns, name_unreadable=True).withColumn(ABSENT, absent)
 
-    def scanned(paths: list[str]) -> DataFrame:
+    def scanned(layout: str, paths: list[str]) -> DataFrame:
         literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{root}{path}") for path in paths]
-        return spark.read.parquet(*literal, recursiveFileLookup=True)
+        try:
+            return spark.read.parquet(*literal, recursiveFileLookup=True)
+        except AnalysisException as error:
+            if not str(error.getCondition()).startswith("PARQUET_TYPE"):
+                raise
+            return _read_by_arrow(files.where(F.col("layout") == layout), root, columns)
 
-    scans = [scanned(paths) for paths in _paths_by_layout(files)] or [no_rows(spark, ddl(columns))]
+    scans = [scanned(*own) for own in _paths_by_layout(files)] or [no_rows(spark, ddl(columns))]
     rows = reduce(lambda some, more: some.union(more), map(converted, scans))
     return Exports(rows, files.where(F.col("layout") == _NO_LAYOUT).select("file_path"))
 
 
+def _read_by_arrow(files: DataFrame, root: str, columns: Columns) -> DataFrame:
+    """The wanted columns of a layout that Spark's reader refuses, such as one with nanoseconds."""
+
+    def opened(path: str) -> pq.ParquetFile:
+        file_system, base = open_file_system(root)
+        return pq.ParquetFile(f"{base}/{path}", filesystem=file_system)
+
+    def readable(field: pa.Field) -> pa.Field:
+        is_time = pa.types.is_timestamp(field.type)
+        return pa.field(field.name, pa.timestamp("us", field.type.tz) if is_time else field.type)
+
+    with opened(files.first().file_path) as example:
+        schema = pa.schema(readable(f) for f in example.schema_arrow if f.name.lower() in columns)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch.column("file_path").to_pylist()):
+            with opened(path) as file:
+                for rows in file.iter_batches(columns=schema.names):
+                    yield rows.cast(schema, safe=False)
+
+    return files.mapInArrow(read, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+
+
 def _with_layouts(files: DataFrame, root: str) -> DataFrame:
     def inspected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_file_system(root)
@@ -87,8 +117,8 @@ def _layout(file_system: fs.FileSystem, path: str) -> str:
     return hashlib.sha256(repr(stored).encode()).hexdigest()
 
 
-def _paths_by_layout(files: DataFrame) -> list[list[str]]:
-    """For each layout, the paths that hold just its files: whole folders wherever they are uniform."""
+def _paths_by_layout(files: DataFrame) -> list[tuple[str, list[str]]]:
+    """For each layout, the paths that hold just its files: whole folders where possible."""
 
     def prefix(depth: Column) -> Column:
         return F.call_function("substring_index", F.col("path"), F.lit("/"), depth)
@@ -106,4 +136,4 @@ def _paths_by_layout(files: DataFrame) -> list[list[str]]:
     parents = uniform.select(F.col("path").alias("parent"))
     outermost = uniform.select("*", parent).join(parents, "parent", "left_anti")
     layouts = outermost.where(F.col("layout") != _NO_LAYOUT).groupBy("layout")
-    return sorted(sorted(paths) for _, paths in layouts.agg(F.collect_list("path")).collect())
+    return sorted(layouts.agg(F.collect_list("path")).collect())

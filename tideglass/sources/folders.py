@@ -128,7 +128,8 @@ class Versions(Folder):
 
     def read_all(self, part: str, schema: StructType | str, label: str = "*") -> DataFrame:
         """The rows in one subfolder of every version; optionally only of those with a label."""
-        return read_folders(self.spark, [f"{path}/{part}" for path in self.published(label)], schema)
+        paths = [f"{version}/{part}" for version in self.published(label)]
+        return read_folders(self.spark, paths, schema)
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:

@@ -46,7 +46,7 @@ class Ledger:
         return files.join(last_seen, list(FILE_STAMP), "left_anti")
 
     def next_load_no(self) -> int:
-        """Loads count from 1, including those that found nothing to do but not those that failed."""
+        """Loads count from 1. One that found nothing to do counts; one that failed doesn't."""
         marks = self.warehouse.find(f"v*/*{_LABEL}*") + self.warehouse.find(f"{_IDLE}/*")
         return 1 + max((int(mark.rpartition("-")[2]) for mark in marks), default=0)
 

@@ -1,8 +1,8 @@
 """Listing and opening the files under a folder on the executors.
 
 Spark's own file sources list on the driver, pass over empty files and never look at a path twice.
-Here a listing is an ordinary table, so it can be joined with an earlier one to find what has changed
-before any file is opened. As with :mod:`named_files`, this goes through Arrow's file systems.
+Here a listing is an ordinary table, so it can be joined with an earlier one to find what has
+changed before any file is opened. Like :mod:`named_files`, this goes through Arrow's file systems.
 """
 
 from collections.abc import Iterable, Iterator

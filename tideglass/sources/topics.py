@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tideglass.session import shuffle_partitions
-from tideglass.sources.tables import Pace, dealt_out_if_small, read_table, stream_table, table_path
+from tideglass.sources.tables import Pace, dealt_out_if_small, stream_table, table_path
 
 # How records are written to a topic folder: one JSON object per line, nulls spelled out.
 TOPIC_FORMAT = {

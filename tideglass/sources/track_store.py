@@ -86,7 +86,7 @@ class TrackStore:
         return self.vessels.read(ranges), self.aircraft.read(ranges)
 
     def share_read(self, ranges: Sequence[Range]) -> float:
-        """The share of all pings that Parquet decodes for these ranges, by the scans' own counts."""
+        """The share of all pings that Parquet decodes for these ranges, by the scans' counts."""
         decoded = sum(rows_decoded(pings.select("id")) for pings in self.read(ranges))
         return decoded / max(self.vessels.count() + self.aircraft.count(), 1)
 

@@ -17,7 +17,7 @@ _HASHED = {
     "pair_hash": ("aoi_id", "date_old", "date_new"),
 }
 
-# Filters are sized to their row group, and so exact that thousands of probes rarely open it in vain.
+# Filters are sized to their row group, and so exact that thousands of probes rarely raise a hit.
 _BLOOM_FILTERS = {
     "parquet.block.row.count.limit": "131072",
     "parquet.bloom.filter.adaptive.enabled": "true",

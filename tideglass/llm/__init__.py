@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-All of them take a DataFrame of documents with a bigint ``doc_id`` and a ``text``. A null text
+Most take a DataFrame of documents with a bigint ``doc_id`` and a ``text``. A null text
 counts as an empty one, ids may be null or repeated, and other columns never get in the way,
 whatever their names. The rest of the library doesn't depend on this package.
 """

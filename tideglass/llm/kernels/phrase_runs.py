@@ -118,11 +118,11 @@ class Run:
         return cls(terms, words.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts))
 
     def frequent(self, min_count: int) -> pa.Table:
-        """tag, phrase and count of the frequent phrases. An empty phrase counts all single words."""
+        """tag, phrase and count of the frequent phrases. An empty phrase counts all words."""
         single = self.words[1] == 0
         tags, _ = self._untagged(self.words[0, single])
-        totals = pa.table({"tag": tags, "n": self.counts[single]}).group_by("tag", use_threads=False)
-        totals = totals.aggregate([("n", "sum")])
+        singles = pa.table({"tag": tags, "n": self.counts[single]})
+        totals = singles.group_by("tag", use_threads=False).aggregate([("n", "sum")])
 
         chosen = self.words[:, self.counts >= min_count].T
         offsets = arrays.offsets_of(np.count_nonzero(chosen, axis=1))
@@ -148,27 +148,19 @@ class PhraseCounter:
     """
 
     max_words: int
-    block_words: int = 1 << 20
-    spill_entries: int = 5 << 18
+    block_words: int = 1 << 19
+    spill_entries: int = 3 << 18
 
     def runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Run]:
         """Runs that together count every occurrence of every phrase once."""
-        shifts = self._bits * np.arange(self.max_words)[::-1]
         trie = HatTrie(self.max_words, self._bits)
         for block, reach in self._blocks(batches):
             ids, terms = _numbered(block)
-            steps = np.array_split(np.arange(len(reach)), _ADDS_PER_BLOCK)
-            for number, starts in enumerate(steps, 1):
-                phrases = [np.zeros(len(starts), np.int64)]
-                for place, shift in enumerate(shifts):
-                    longer = reach[starts] > place
-                    starts = starts[longer]
-                    phrases.append(phrases[-1][longer] | ids[starts + place] << shift)
-                trie.add(np.concatenate(phrases[1:]))
-                if len(trie) >= (self.spill_entries if number < len(steps) else 1):
-                    keys, counts = trie.spill()
-                    digits = [(keys >> by & (1 << self._bits) - 1).astype(np.int32) for by in shifts]
-                    yield Run(terms, np.stack(digits), counts)
+            cuts = np.linspace(0, len(reach), _ADDS_PER_BLOCK + 1, dtype=int)
+            for start, stop in pairwise(cuts):
+                trie.add(self._phrases(ids, reach, np.arange(start, stop)))
+                if len(trie) >= (self.spill_entries if stop < len(reach) else 1):
+                    yield self._spilled(trie, terms)
 
     def prefix_counts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How often each ``prefix``, by its hash in :meth:`Run.routes`, begins a longer phrase."""
@@ -186,6 +178,24 @@ class PhraseCounter:
     def _bits(self) -> int:
         return 63 // self.max_words
 
+    @property
+    def _shifts(self) -> np.ndarray:
+        return self._bits * np.arange(self.max_words)[::-1]
+
+    def _phrases(self, ids: np.ndarray, reach: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The keys of the phrases of every length that begin at these words."""
+        keys = [np.zeros(len(starts), np.int64)]
+        for place, shift in enumerate(self._shifts):
+            longer = reach[starts] > place
+            starts = starts[longer]
+            keys.append(keys[-1][longer] | ids[starts + place] << shift)
+        return np.concatenate(keys[1:])
+
+    def _spilled(self, trie: HatTrie, terms: pa.Array) -> Run:
+        keys, counts = trie.spill()
+        words = [(keys >> shift & (1 << self._bits) - 1).astype(np.int32) for shift in self._shifts]
+        return Run(terms, np.stack(words), counts)
+
     def _blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """Terms, and for those that begin the block's phrases, how many words the piece has left.
 
@@ -196,7 +206,8 @@ class PhraseCounter:
         terms, reach = pa.chunked_array([], pa.large_binary()), np.zeros(0, np.int8)
         for batch in by_text_size(batches):
             more_terms, more_reach = self._terms(batch)
-            terms, reach = pa.chunked_array([*terms.chunks, more_terms]), np.append(reach, more_reach)
+            terms = pa.chunked_array([*terms.chunks, more_terms])
+            reach = np.append(reach, more_reach)
             while len(reach) >= needed:
                 yield terms[:needed].combine_chunks(), reach[:size]
                 terms, reach = terms[size:], reach[size:]

@@ -45,7 +45,7 @@ class CountingPlan:
 
 @dataclass(frozen=True)
 class PhraseCounts:
-    """lang, ``phrase`` and ``count`` of the frequent phrases; lang and ``n`` words in ``totals``."""
+    """lang, phrase and count of the frequent ``phrases``; lang and ``n`` words in ``totals``."""
 
     phrases: DataFrame
     totals: DataFrame
@@ -117,8 +117,8 @@ def _runs_by_partition(
         return pa.record_batch(packets | {"lot": pa.repeat(lot, len(packets["partition"]))})
 
     def spilled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in counter.runs(batches):
-            yield cut(run, widths[0], TaskContext.get().partitionId())
+        task = TaskContext.get().partitionId()
+        return map(lambda run: cut(run, widths[0], task), counter.runs(batches))
 
     def refined(runs: DataFrame, wider: int, width: int) -> DataFrame:
         def merge(packets: pa.Table) -> pa.Table:

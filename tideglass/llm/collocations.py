@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.llm.phrase_counts import CountingPlan, PhraseCounts, count_phrases
-from tideglass.operators.core.joins import lookup_join, sized_join
+from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.ranking import first_per_key, top_per_key
-from tideglass.operators.core.staging import materialize_compactly, size_in_bytes
+from tideglass.operators.core.staging import materialize_compactly
 from tideglass.session import shuffle_partitions
 
 SCORE_SCALE = 1_000_000
@@ -71,7 +71,7 @@ def scored_phrases(counts: PhraseCounts, rule: CollocationRule = CollocationRule
 
     # The parts of a frequent phrase are at least as frequent, so all of them are found.
     parts = counts.phrases.where(F.size(words) < rule.max_words).withColumnRenamed("phrase", "part")
-    counted = sized_join(halves, parts, parts.agg(size_in_bytes(parts)).first()[0] or 0, _PART)
+    counted = lookup_join(halves, parts.join(halves.select(*_PART).distinct(), _PART), _PART)
     both = counted.repartition(*_PHRASE).groupBy(*_PHRASE, "a", "cut").agg(
         *[
             F.max(F.when(F.col("side") == side, F.col("count"))).alias(name)

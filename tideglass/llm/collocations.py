@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tideglass.llm.phrase_counts import CountingPlan, PhraseCounts, count_phrases
 from tideglass.operators.core.joins import lookup_join
-from tideglass.operators.core.ranking import first_per_key, top_per_key
+from tideglass.operators.core.ranking import first_per_key, numbered, top_per_key
 from tideglass.operators.core.staging import materialize_compactly
 from tideglass.session import shuffle_partitions
 
@@ -42,13 +42,13 @@ def mine_collocations(
     """
     counts = count_phrases(docs, rule.max_words, rule.min_count, plan)
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    # Heats come first, so that no task sorts all the candidates of a language.
+    # Heats thin out the candidates, and a range sort ranks the rest. No task gets a whole language.
     heat = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(docs.sparkSession)))
     entered = scored_phrases(counts, rule).withColumn("heat", heat)
-    finalists = top_per_key(entered, ["lang", "heat"], order, rule.top, "rank")
-    ranked = materialize_compactly(top_per_key(finalists, ["lang"], order, rule.top, "rank"))
-    return lookup_join(ranked, counts.totals, ["lang"]).select(
-        "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score", "cut"
+    finalists = top_per_key(entered, ["lang", "heat"], order, rule.top, "place")
+    ranked = numbered(materialize_compactly(finalists), ["lang"], order, "rank")
+    return lookup_join(ranked.where(F.col("rank") <= rule.top), counts.totals, ["lang"]).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score", "cut"
     )
 
 

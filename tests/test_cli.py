@@ -32,6 +32,8 @@ def test_defaults_are_those_of_the_plan():
     assert _arguments("vessel_state_filter")["view"].states == ("Moving", "Loitering")
     assert _arguments("vessel_state_filter --states")["view"].states == ()
     assert _arguments("poll_adsb_feed --topic-dir topic")["interval_seconds"] == 30
+    assert _arguments("watch_consumer_health --table-dir health")["interval_seconds"] == 30
+    assert _arguments("search_track_store --box 1 2 179 -179")["box"] == (1, 2, 179, -179)
     assert (
         _arguments("consumer_lag_report --monitored a:b c:d")["monitored"] == (
             ("a", "b"),

@@ -15,7 +15,7 @@ from tideglass.operators.core.components import connected_components
 from tideglass.operators.core.density import neighbour_counts
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.quantiles import exact_percentiles
-from tideglass.operators.core.ranking import numbered
+from tideglass.operators.core.ranking import numbered, with_total_before
 from tideglass.operators.core.sequences import SLICE, with_slices
 from tideglass.operators.core.spatial import nearest_join, radius_join
 from tideglass.operators.core.staging import materialize_with_size
@@ -177,3 +177,20 @@ def test_floods_at_several_instants_are_all_sliced(spark):
     with session_settings(spark, {ROWS_PER_SLICE: "500"}):
         sizes = tuples(with_slices(pings, "mmsi").groupBy(SLICE).count(), "count")
     assert max(sizes) == (500,) and sum(count for (count,) in sizes) == 20_000
+
+
+def test_running_totals_carry_on_across_the_tasks_of_a_hot_key(spark, as_if_huge):
+    rows = [(int(n % 10 > 0), n, n % 7) for n in range(300)]
+    table = spark.createDataFrame(rows, "key int, place int, amount int")
+    found = with_total_before(table, ["key"], ["place"], "amount", "before")
+    assert tuples(found, "place", "before") == [
+        (place, sum(row[2] for row in rows[:place] if row[0] == key)) for key, place, _ in rows
+    ]
+
+
+def test_a_salted_join_carries_columns_that_cannot_be_hashed(spark, as_if_huge):
+    row = F.struct("id", F.create_map(F.lit("a"), "id").alias("meta"))
+    rows = spark.range(60).select(F.lit(1).alias("key"), row.alias("row"), F.parse_json(F.lit("1")))
+    joined = lookup_join(rows, spark.range(2).select(F.col("id").cast("int").alias("key")), ["key"])
+    found = joined.select("row.meta.a", F.spark_partition_id()).collect()
+    assert sorted(n for n, _ in found) == list(range(60)) and len({task for _, task in found}) > 1

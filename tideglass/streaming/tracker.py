@@ -49,7 +49,8 @@ class Watch:
 def track_spells(pieces: DataFrame, watch: Watch) -> DataFrame:
     """A stream of key, ``change``, the next spell's ``resumed_at`` and the fields of a spell.
 
-    The key is whatever columns the pieces have besides those fields.
+    The key is whatever columns the pieces have besides those fields. ``resumed_at`` is given only
+    for spells that time out.
     """
     keys = pieces.drop(*watch.kind._fields).schema.toNullable()
     pieces, timed = pieces.select(*keys.names, *watch.kind._fields), "None"
@@ -125,10 +126,10 @@ class _Tracker(StatefulProcessor):
         return [self._row(*key, change, *report) for change, report in changes]
 
     def _reports(self, spells: list[Spell], quiet: bool) -> dict[int | None, tuple]:
-        identity = self._watch.identity
+        identity, times_out = self._watch.identity, self._watch.times_out
         resumptions = [*(spell.first_at for spell in spells[1:]), None]
         return {
-            identity and getattr(spell, identity): (resumed_at, *spell)
+            identity and getattr(spell, identity): (resumed_at if times_out else None, *spell)
             for spell, resumed_at in zip(spells, resumptions)
             if self._watch.reported(spell, quiet or resumed_at is not None)
         }
@@ -141,7 +142,7 @@ class _Tracker(StatefulProcessor):
     def _expiry(self, time: int) -> int:
         """What the clock shows when the horizon reaches a time."""
         days = self._watch.keep_days
-        return _NEVER if days is None else (days - -time // _DAY) * _DAY
+        return _NEVER if days is None else ((time + _DAY - 1) // _DAY + days) * _DAY
 
     def _timer(self, latest: Spell, quiet: bool, expiry: int) -> int:
         """When the key next needs attention without a ping."""

@@ -6,10 +6,13 @@ from collections import Counter
 from statistics import mean
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, Writer, bag, frame, with_clashing_columns
+from tests.support import session_settings
 from tideglass.llm.fingerprints import build_lexicon, fingerprints, likeness
+from tideglass.session import BROADCAST_BYTES
 
 
 def terms(text: str | None) -> frozenset[str]:
@@ -97,3 +100,63 @@ def test_a_text_outside_the_lexicon_is_compared_by_its_own_terms(spark, rows, as
 def test_an_empty_table(spark):
     docs = frame(spark, [])
     assert fingerprints(docs, build_lexicon(docs)).count() == 0
+
+
+def spark_hash(*parts: bytes) -> int:
+    """xxhash64 of several values, each of which seeds the next."""
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, value)
+    return value
+
+
+def plain_fingerprint(text: str | None, band: set[str]) -> str:
+    def signed(eight: bytes) -> int:
+        return int.from_bytes(eight, "little", signed=True)
+
+    def hashes(words: set[str]) -> list[bytes]:
+        return sorted((spark_hash(w.encode()).to_bytes(8, "little") for w in words), key=signed)
+
+    def entry(term: bytes) -> bytes:
+        draws = (spark_hash(term, n.to_bytes(4, "little"), bytes(4)) >> 32 for n in range(32))
+        bits = sum((draw < 0.8**n * 2**32) << n for n, draw in enumerate(draws))
+        return bits.to_bytes(4, "little") + term[:4]
+
+    own = terms(text) or {text or ""}
+    wanting = max(0, len(own - band) - 10 * max(0, len(own & band) - 3))
+    entries = sorted(map(entry, hashes(own & band) + hashes(own - band)[:wanting]), key=signed)
+    subsets = ([one for one in entries if signed(one) >> n & 1] for n in range(32))
+    return "-".join(f"{spark_hash(*subset):X}" if subset else "" for subset in subsets)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 64 << 20], ids=["joined", "inline"])
+def test_every_subset_hash_and_likeness_is_as_by_hand(spark, rows, broadcast_bytes):
+    counts = Counter(term for _, text in rows for term in terms(text))
+    band = {term for term, count in counts.items() if 2.5 <= math.log(len(rows) / count) <= 3.2}
+    common = {term for term, count in counts.items() if math.log(len(rows) / count) < 2.5}
+    sets = (terms(text) for _, text in rows)
+    crowd = [own for own in sets if own and len(own & common) >= 0.75 * len(own)]
+    for term, copies in Counter(term for own in crowd for term in own & common).items():
+        if copies > 1 and counts[term] - copies <= (len(rows) - len(crowd)) * math.exp(-2.5):
+            band.add(term)
+    first = plain_fingerprint(rows[-1][1], band)
+    with session_settings(spark, {BROADCAST_BYTES: str(broadcast_bytes)}):
+        lexicon = build_lexicon(frame(spark, rows), min_idf=2.5, max_idf=3.2)
+        prints = fingerprints(frame(spark, rows), lexicon, ["text"])
+        found = prints.select("*", likeness(F.lit(first), F.col("fingerprint"))).collect()
+    assert len(found) == len(rows) and (lexicon.table.buckets is None) == (broadcast_bytes == 0)
+    for text, fingerprint, alike in found:
+        assert fingerprint == plain_fingerprint(text, band), text
+        pairs = [pair for pair in zip(first.split("-"), fingerprint.split("-")) if any(pair)]
+        assert alike == pytest.approx(mean(one == other for one, other in pairs))
+
+
+def test_no_single_word_makes_or_breaks_a_likeness(spark, rows):
+    lexicon = build_lexicon(frame(spark, rows))
+    known = sorted(terms(rows[-1][1]), key=len)[-6:]
+    # Made-up words that no row of the corpus has.
+    rare, others = ([f"{stem}{number}" for number in range(300)] for stem in ("rare", "other"))
+    texts = [rare + known[:count] for count in (3, 2, 4, 0, 6)] + [others + known[:3]]
+    *near, apart = likeness_to_first(spark, lexicon, [*map(" ".join, texts)])
+    assert 0.2 < min(near) <= max(near) < 1 and apart < 0.2
+    assert likeness_to_first(spark, lexicon, ["Hello big world", "hello, big world"]) == [1]

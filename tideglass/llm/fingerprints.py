@@ -15,26 +15,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.llm.corpus import document_key, whole_text
+from tideglass.llm.corpus import whole_text
 from tideglass.llm.scratch import releasing_shuffles
-from tideglass.operators.core.joins import sized_join
-from tideglass.operators.core.staging import materialize_with_size, with_evaluated
+from tideglass.llm.term_table import TermTable
+from tideglass.operators.core.staging import materialize_compactly, with_evaluated
 
 _SEPARATORS = r"[^\p{L}\p{N}]+"
 _MAX_SUBSETS = 32
-_OPENING_WORDS = 32
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Each ``term``, as a hash, with its ``entry``: 32 bits of that hash, then a bit per subset."""
+    """The terms of middling rarity, and how they were drawn into subsets."""
 
-    terms: DataFrame
-    size_in_bytes: int
+    table: TermTable
     subsets: int
     thinning: float
     seed: int
 
+    @property
+    def terms(self) -> DataFrame:
+        """Each ``term``, as a hash, with its ``entry``: 32 bits of that, then a bit per subset."""
+        return self.table.rows
+
 
 def build_lexicon(
     docs: DataFrame,
@@ -63,44 +66,51 @@ def build_lexicon(
     counts = words.groupBy(F.xxhash64("word").alias("term")).count()
     entry = _entry(F.col("term"), subsets, thinning, seed)
     with releasing_shuffles(docs.sparkSession):
-        counts, size = materialize_with_size(counts.where(idf <= max_idf))
+        counts = materialize_compactly(counts.where(idf <= max_idf))
         common = counts.where(idf < min_idf).select("term")
-        crowds, n_crowded = _count_in_crowds(docs, common, size, crowd_share)
+        crowds, n_crowded = _count_in_crowds(docs, common, crowd_share)
         elsewhere = F.col("count") - F.col("copies")
         crowded_out = (F.col("copies") > 1) & (
             elsewhere <= (n_rows - n_crowded) * math.exp(-min_idf)
         )
         kept = counts.join(crowds, "term", "left").where((idf >= min_idf) | crowded_out)
         terms = kept.select("term", entry.alias("entry"))
-        return Lexicon(*materialize_with_size(terms), subsets, thinning, seed)
+        return Lexicon(TermTable.of(terms), subsets, thinning, seed)
 
 
 def fingerprints(
-    docs: DataFrame, lexicon: Lexicon, columns: Sequence[str] = ("doc_id",), min_terms: int = 3
+    docs: DataFrame,
+    lexicon: Lexicon,
+    columns: Sequence[str] = ("doc_id",),
+    min_terms: int = 3,
+    replaced_per_term: int = 10,
 ) -> DataFrame:
-    """For every row, the named columns and a ``fingerprint`` that depends on its text alone.
+    """For every row, the named columns and a ``fingerprint`` that depends on its whole text alone.
 
     That is, for each subset, a hash of the text's sorted distinct terms in it, or nothing if there
-    are none, joined by dashes. Too few terms would make unrelated texts collide. So a text with
-    fewer than ``min_terms`` in the lexicon has all its own terms drawn into the subsets instead. If
-    even those are no more than ``min_terms``, as in a null or empty text, it gets just a hash of
-    itself.
+    are none, joined by dashes. Too few terms would make unrelated texts collide. So all terms
+    count in a text that has only ``min_terms`` of the lexicon. Each further one takes the place of
+    ``replaced_per_term`` others, in the order of their hashes, until the lexicon's alone are left,
+    as they are in ordinary prose. All fingerprints are thus of one kind, and no single word changes
+    more than a few of the terms that count.
+
+    A null or empty text, like any other without terms, is its own only term. Repeated rows each get
+    their fingerprint, other columns may have any name, and an empty table gives no rows.
     """
-    keyed = with_evaluated(docs.select("doc_id", "text"), key=document_key())
-    terms = _keyed_terms(keyed).select("key", "term")
-    known = sized_join(terms, lexicon.terms, lexicon.size_in_bytes, ["term"])
-    entries = known.groupBy("key").agg(F.sort_array(F.collect_set("entry")).alias("entries"))
-    hashes = _subset_hashes(lexicon.subsets)
-    hashed = entries.where(F.size("entries") >= min_terms).select("key", hashes.alias("hashes"))
-
-    own = _own_entries(_maybe_short_of_terms(keyed, lexicon, min_terms), lexicon)
-    own = own.where(F.size("entries") > min_terms).select("key", hashes.alias("own_hashes"))
-
-    rows = docs.select(document_key().alias("key"), F.struct(*columns).alias("row"))
-    rows = rows.join(hashed, "key", "left").join(own.distinct(), "key", "left")
-    chosen = F.coalesce("hashes", "own_hashes", F.array("key.text_hash"))
-    parts = F.transform(chosen, lambda part: F.hex(part))
-    return rows.select("row.*", F.array_join(parts, "-", "").alias("fingerprint"))
+    rows = docs.select(F.struct(*columns).alias("row"), "text")
+    termed = with_evaluated(rows, terms=_or_else(F.sort_array(_terms()), F.xxhash64(whole_text())))
+    looked_up = lexicon.table.with_entries(termed.drop("text"))
+    looked_up, known = with_evaluated(looked_up, known=F.array_compact("entries")), F.col("known")
+
+    replaced = F.greatest(F.size(known) - min_terms, F.lit(0)) * replaced_per_term
+    wanting = F.size("terms") - F.size(known) - replaced
+    others = F.filter("terms", lambda _, place: F.isnull(F.get("entries", place)))
+    drawing = lexicon.subsets, lexicon.thinning, lexicon.seed
+    stand_ins = F.transform(F.slice(others, 1, wanting), lambda term: _entry(term, *drawing))
+    counting = F.when(wanting > 0, F.concat(known, stand_ins)).otherwise(known)
+    hashed = with_evaluated(looked_up, counting=F.sort_array(counting))
+    parts = F.transform(_subset_hashes(lexicon.subsets), lambda part: F.hex(part))
+    return hashed.select("row.*", F.array_join(parts, "-", "").alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -113,44 +123,19 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(F.filter(pairs, lambda equal: equal)) / F.size(F.array_compact(pairs))
 
 
-def _count_in_crowds(
-    docs: DataFrame, common: DataFrame, common_bytes: int, share: float
-) -> tuple[DataFrame, int]:
+def _count_in_crowds(docs: DataFrame, common: DataFrame, share: float) -> tuple[DataFrame, int]:
     """Of the rows with that ``share`` of common terms: each term's ``copies``, and their number."""
-    terms = _keyed_terms(with_evaluated(docs.select("text"), key=F.xxhash64(whole_text())))
-    texts = (
-        sized_join(terms, common, common_bytes, ["term"])
-        .groupBy("key", "n_terms")
-        .agg(F.collect_set("term").alias("terms"), F.count("*").alias("hits"))
-        .where(F.size("terms") >= share * F.col("n_terms"))
-    )
+    table = TermTable.of(common.withColumn("entry", F.col("term")))
+    texts = table.with_entries(with_evaluated(docs.select("text"), terms=_terms()).drop("text"))
+    held = F.array_compact("entries")
+    crowded = texts.where(F.size(held) >= F.greatest(share * F.size("terms"), F.lit(1)))
     # Every row also gets a null term, whose count is then that of the rows.
-    each_term = F.explode(F.array_append("terms", F.lit(None).cast("long")))
-    copies = (F.col("hits") / F.size("terms")).cast("long")
-    held = texts.withColumn("copies", copies).select(each_term.alias("term"), "copies")
-    counts, _ = materialize_with_size(held.groupBy("term").agg(F.sum("copies").alias("copies")))
+    each_term = F.explode(F.array_append(held, F.lit(None).cast("long"))).alias("term")
+    counts = crowded.select(each_term).groupBy("term").agg(F.count("*").alias("copies"))
+    counts = materialize_compactly(counts)
     return counts, counts.where(F.col("term").isNull()).agg(F.sum("copies")).first()[0] or 0
 
 
-def _maybe_short_of_terms(keyed: DataFrame, lexicon: Lexicon, min_terms: int) -> DataFrame:
-    """All texts but those whose opening words already prove that they have enough lexicon terms."""
-    opening = _keyed_terms(keyed, _OPENING_WORDS)
-    found = sized_join(opening, lexicon.terms, lexicon.size_in_bytes, ["term"], "left")
-    counts = found.groupBy("key", "n_terms").agg(
-        (F.count("entry") * F.col("n_terms") / F.count("*")).alias("known_per_row")
-    )
-    with releasing_shuffles(keyed.sparkSession):
-        keys = counts.where(F.col("known_per_row") < min_terms).select("key")
-        return sized_join(keyed, *materialize_with_size(keys), ["key"], "semi")
-
-
-def _own_entries(keyed: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add the sorted ``entries`` that each text would have if all its terms were in the lexicon."""
-    drawing = lexicon.subsets, lexicon.thinning, lexicon.seed
-    entries = F.transform(_words(), lambda word: _entry(F.xxhash64(word), *drawing))
-    return with_evaluated(keyed, entries=F.sort_array(entries))
-
-
 def _entry(term: Column, subsets: int, thinning: float, seed: int) -> Column:
     def membership(subset: int) -> Column:
         draw = F.shiftrightunsigned(F.xxhash64(term, F.lit(subset), F.lit(seed)), 32)
@@ -161,18 +146,22 @@ def _entry(term: Column, subsets: int, thinning: float, seed: int) -> Column:
 
 def _subset_hashes(count: int) -> Column:
     bits = F.array(*(F.lit(1 << subset).cast("long") for subset in range(count)))
-    subsets = F.transform(bits, lambda bit: F.filter("entries", lambda e: e.bitwiseAND(bit) != 0))
+    subsets = F.transform(bits, lambda bit: F.filter("counting", lambda e: e.bitwiseAND(bit) != 0))
     return F.transform(subsets, lambda own: F.when(F.size(own) > 0, F.xxhash64(own)))
 
 
-def _keyed_terms(keyed: DataFrame, pieces: int = -1) -> DataFrame:
-    """Each row's ``key`` and ``n_terms`` beside each ``term`` of it."""
-    split = with_evaluated(keyed, words=_words(pieces)).withColumn("n_terms", F.size("words"))
-    words = split.select("key", "n_terms", F.explode("words").alias("word"))
-    return words.select("key", "n_terms", F.xxhash64("word").alias("term"))
+def _or_else(terms: Column, lone: Column) -> Column:
+    """The terms or, if there are none, a lone one. They are evaluated only once."""
+
+    def filled(own: Column) -> Column:
+        return F.when(F.size(own) > 0, own).otherwise(F.array(lone))
+
+    return F.transform(F.array(terms), filled)[0]
+
+
+def _terms() -> Column:
+    return F.transform(_words(), lambda word: F.xxhash64(word))
 
 
-def _words(pieces: int = -1) -> Column:
-    """The distinct terms. Given a number of ``pieces``, the last is the unsplit rest of a text."""
-    words = F.array_distinct(F.split(F.lower(whole_text()), _SEPARATORS, pieces))
-    return F.array_remove(words, "")
+def _words() -> Column:
+    return F.array_remove(F.array_distinct(F.split(F.lower(whole_text()), _SEPARATORS)), "")

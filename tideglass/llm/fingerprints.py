@@ -97,7 +97,9 @@ def fingerprints(
     A null or empty text, like any other without terms, is its own only term. Repeated rows each get
     their fingerprint, other columns may have any name, and an empty table gives no rows.
     """
-    rows = docs.select(F.struct(*columns).alias("row"), "text")
+    # Unlike a struct, aliases let Spark see that the rows are still partitioned as they came.
+    aliases = [f"_{place}" for place in range(len(columns))]
+    rows = docs.select(*columns, "text").toDF(*aliases, "text")
     termed = with_evaluated(rows, terms=_or_else(F.sort_array(_terms()), F.xxhash64(whole_text())))
     looked_up = lexicon.table.with_entries(termed.drop("text"))
     looked_up, known = with_evaluated(looked_up, known=F.array_compact("entries")), F.col("known")
@@ -110,7 +112,7 @@ def fingerprints(
     counting = F.when(wanting > 0, F.concat(known, stand_ins)).otherwise(known)
     hashed = with_evaluated(looked_up, counting=F.sort_array(counting))
     parts = F.transform(_subset_hashes(lexicon.subsets), lambda part: F.hex(part))
-    return hashed.select("row.*", F.array_join(parts, "-", "").alias("fingerprint"))
+    return hashed.select(*aliases, F.array_join(parts, "-", "")).toDF(*columns, "fingerprint")
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -11,6 +11,7 @@ heavy editing, in short and long documents alike.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,8 +148,17 @@ def _entry(term: Column, subsets: int, thinning: float, seed: int) -> Column:
 
 
 def _subset_hashes(count: int) -> Column:
-    bits = F.array(*(F.lit(1 << subset).cast("long") for subset in range(count)))
-    subsets = F.transform(bits, lambda bit: F.filter("counting", lambda e: e.bitwiseAND(bit) != 0))
+    """Sparse subsets are sifted eight at a time first, which leaves each only a few to look at."""
+
+    def having(entries: Column, bits: Column | int) -> Column:
+        return F.filter(entries, lambda entry: entry.bitwiseAND(bits) != 0)
+
+    def members(subsets: tuple[int, ...]) -> Column:
+        bits = [1 << subset for subset in subsets]
+        sifted = F.array_repeat(having(F.col("counting"), sum(bits)), len(bits))
+        return F.zip_with(sifted, F.lit(bits), having)
+
+    subsets = F.concat(*map(members, batched(range(count), 8)))
     return F.transform(subsets, lambda own: F.when(F.size(own) > 0, F.xxhash64(own)))
 
 

@@ -135,7 +135,8 @@ def test_windows_of_past_days_leave_the_state_but_not_the_table(spark, tmp_path)
     pings = stream_table(spark, data_dir, "vessel_tracks", FILE_BY_FILE)
     job = keyed.loitering_windows(pings, f"{data_dir}/alerts", FILE_BY_FILE, keep_days=0)
     assert tuples(job.result(), "pings") == [(8,)] * 9
-    assert [batch.state_rows for batch in job.reporter.batches] == [9, 3]
+    # There is one row per day. Yesterday's stays, since its last windows reach into today.
+    assert [batch.state_rows for batch in job.reporter.batches] == [3, 2]
     assert tuples(keyed.late_pings(f"{data_dir}/alerts").read(spark), "pings") == [(8,)]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.geo import distance_km
-from tideglass.functions.times import HOUR, MINUTE, micros, slot, slot_start, utc_date
+from tideglass.functions.times import HOUR, MINUTE, micros, slot_start, utc_date
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.spatial import HALF_THE_GLOBE_KM
 from tideglass.operators.core.staging import materialize_with_totals
@@ -25,6 +25,7 @@ from tideglass.streaming.far_pings import FarPings
 from tideglass.streaming.running import Job, start_with_state
 from tideglass.streaming.sinks import AppendTable, RevisableTable
 from tideglass.streaming.tracker import CURRENT, TOO_LATE, WITHDRAWN, Watch, track_spells
+from tideglass.streaming.windows import Windows, track_windows
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +85,7 @@ def silence_alerts(
             "resumed_at": F.timestamp_micros("resumed_at"),
         }
     )
-    return _maintain(table, alerts, watch, pace)
+    return _maintain(table, alerts, keep_days, pace)
 
 
 def flights(
@@ -100,7 +101,7 @@ def flights(
     lowest, highest = (F.col(name).cast("decimal(10, 2)") for name in ("lowest", "highest"))
     changes = _changes(flight_pieces(pings, max_gap), watch)
     changes = changes.withColumns({"min_altitude_m": lowest, "max_altitude_m": highest})
-    return _maintain(table, changes, watch, pace)
+    return _maintain(table, changes, keep_days, pace)
 
 
 def loitering_windows(
@@ -117,14 +118,12 @@ def loitering_windows(
     """
     long_enough, min_slow, max_speed = _long_enough(rule), rule.min_slow_pings, rule.max_speed_knots
 
-    def suspect(stay: Stay, over: bool) -> bool:
+    def suspect(stay: Stay) -> bool:
         slow = stay.slow_pings >= min_slow and stay.centiknots / (100 * stay.pings) <= max_speed
-        return slow and long_enough(stay, over)
+        return slow and long_enough(stay)
 
-    hour = slot(F.timestamp_micros("first_at"), HOUR)
     hours = condense(stay_inputs(pings, max_speed), Stay, micros(HOUR), period=HOUR)
-    pieces = hours.withColumn("window", F.explode(F.sequence(hour - (window_hours - 1), hour)))
-    watch = Watch(Stay, micros(HOUR * window_hours), None, suspect, keep_days=keep_days)
+    suspects = _with_times(track_windows(hours, Windows(window_hours, suspect, keep_days)))
     radius = F.col("radius_km")
     too_wide = _is(CURRENT) & (radius > rule.max_radius_km)
     figures = {
@@ -133,10 +132,9 @@ def loitering_windows(
         "duration_minutes": (F.col("last_at") - F.col("first_at")) / micros(MINUTE),
         "radius_km": F.bround(radius, 6),
     }
-    late_again = _is(TOO_LATE) & (F.col("window") != hour)
-    alerts = _measured(_changes(pieces, watch)).where(~late_again).withColumns(figures)
+    alerts = _measured(suspects).withColumns(figures)
     table = RevisableTable(table_dir, _WINDOWS, ["mmsi", "window_start"], "window_start", "mmsi")
-    return _maintain(table, alerts, watch, pace)
+    return _maintain(table, alerts, keep_days, pace)
 
 
 def loitering_episodes(
@@ -179,9 +177,9 @@ def loitering_episodes(
     return start_with_state(both, handle, table, pace)
 
 
-def _maintain(table: RevisableTable, changes: DataFrame, watch: Watch, pace: Pace) -> Job:
+def _maintain(table: RevisableTable, changes: DataFrame, keep_days: int | None, pace: Pace) -> Job:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if watch.keep_days is not None:
+        if keep_days is not None:
             batch, found = materialize_with_totals(batch, late=_late_total())
             _set_aside(batch, found["late"], table, batch_id)
         table.record(batch.where(~_is(TOO_LATE)), _is(WITHDRAWN), batch_id)
@@ -190,13 +188,17 @@ def _maintain(table: RevisableTable, changes: DataFrame, watch: Watch, pace: Pac
 
 
 def _changes(pieces: DataFrame, watch: Watch) -> DataFrame:
+    return _with_times(track_spells(pieces, watch))
+
+
+def _with_times(spells: DataFrame) -> DataFrame:
     times = {"start_at": F.timestamp_micros("first_at"), "end_at": F.timestamp_micros("last_at")}
-    return track_spells(pieces, watch).withColumns(times)
+    return spells.withColumns(times)
 
 
-def _long_enough(rule: EpisodeRule | LoiterRule) -> Callable[[Stay, bool], bool]:
+def _long_enough(rule: EpisodeRule | LoiterRule) -> Callable[..., bool]:
     min_pings, min_span = rule.min_pings, micros(MINUTE * rule.min_minutes)
-    return lambda stay, _: stay.pings >= min_pings and stay.last_at - stay.first_at >= min_span
+    return lambda stay, *_: stay.pings >= min_pings and stay.last_at - stay.first_at >= min_span
 
 
 def _measured(stays: DataFrame) -> DataFrame:

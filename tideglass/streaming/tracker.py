@@ -31,7 +31,7 @@ class Watch:
 
     ``reported`` is given a spell and whether it is over. It is so once another has followed or, if
     it ``times_out``, once the clock has passed it by more than ``max_gap`` microseconds. Reports
-    of one key replace each other if they agree in the ``identity`` field, or if none is named.
+    of one key replace each other if they agree in the ``identity`` field.
 
     With ``keep_days``, spells are forgotten once they lie that many whole UTC days behind the
     clock, and pings from those days are too late. Only a key's last spell stays if it has timed
@@ -40,7 +40,7 @@ class Watch:
 
     kind: type[Spell]
     max_gap: int
-    identity: str | None
+    identity: str
     reported: Callable[[Spell, bool], bool]
     times_out: bool = False
     keep_days: int | None = None
@@ -55,15 +55,22 @@ def track_spells(pieces: DataFrame, watch: Watch) -> DataFrame:
     keys = pieces.drop(*watch.kind._fields).schema.toNullable()
     pieces, timed = pieces.select(*keys.names, *watch.kind._fields), "None"
     if watch.times_out or watch.keep_days is not None:
-        # Timers count milliseconds, so microseconds are passed off as such to keep them exact.
-        # Once its column is gone, the watermark drives the timers and filters nothing.
-        ticking = pieces.withColumn("clock", F.timestamp_millis(clamp("last_at", 0, _LATEST_CLOCK)))
-        pieces, timed = ticking.withWatermark("clock", "0 seconds").drop("clock"), "EventTime"
+        pieces, timed = with_clock(pieces), "EventTime"
     changes = f"{keys.toDDL()}, change string, resumed_at bigint, {watch.kind.SCHEMA}"
     tracker = _Tracker(watch, keys.names)
     return pieces.groupBy(*keys.names).transformWithState(tracker, changes, "Update", timed)
 
 
+def with_clock(pieces: DataFrame) -> DataFrame:
+    """The same stream, with the latest ``last_at`` so far as its watermark.
+
+    Timers count milliseconds, so microseconds are passed off as such to keep them exact. Once its
+    column is gone, the watermark drives the timers and filters nothing.
+    """
+    ticking = pieces.withColumn("clock", F.timestamp_millis(clamp("last_at", 0, _LATEST_CLOCK)))
+    return ticking.withWatermark("clock", "0 seconds").drop("clock")
+
+
 class _Tracker(StatefulProcessor):
     """Pings that come in order touch only the ``latest`` spell; ``earlier`` ones stay unread."""
 
@@ -125,11 +132,11 @@ class _Tracker(StatefulProcessor):
         changes += [(CURRENT, report) for name, report in new.items() if old.get(name) != report]
         return [self._row(*key, change, *report) for change, report in changes]
 
-    def _reports(self, spells: list[Spell], quiet: bool) -> dict[int | None, tuple]:
+    def _reports(self, spells: list[Spell], quiet: bool) -> dict[int, tuple]:
         identity, times_out = self._watch.identity, self._watch.times_out
         resumptions = [*(spell.first_at for spell in spells[1:]), None]
         return {
-            identity and getattr(spell, identity): (resumed_at if times_out else None, *spell)
+            getattr(spell, identity): (resumed_at if times_out else None, *spell)
             for spell, resumed_at in zip(spells, resumptions)
             if self._watch.reported(spell, quiet or resumed_at is not None)
         }

@@ -30,17 +30,23 @@ def grid_row(lat: ColumnLike) -> Column:
 
 
 def hilbert_key(column: Column, row: Column) -> Column:
-    """How many cells the curve visits before this one."""
-    table, key, turn = F.expr(f"array({', '.join(map(str, _steps()))})"), F.lit(0), F.lit(0)
-    for shift in range(LEVELS - _BITS_PER_STEP, -1, -_BITS_PER_STEP):
-        place = turn
+    """How many cells the curve visits before this one.
+
+    The walk holds the key's digits so far and, in its two lowest bits, how the curve is turned. It
+    is a fold because, written out, each step's expression would repeat all those before it.
+    """
+    table = F.expr(f"array({', '.join(map(str, _steps()))})")
+
+    def step(walk: Column, shift: Column) -> Column:
+        place = walk.bitwiseAND(3)
         for axis in (column, row):
-            bits = F.shiftright(axis, shift).bitwiseAND(2**_BITS_PER_STEP - 1)
-            place = place * 2**_BITS_PER_STEP + bits.cast("int")
-        entry = F.get(table, place)
-        key = key.cast("bigint") * 4**_BITS_PER_STEP + F.shiftright(entry, 2)
-        turn = entry.bitwiseAND(3)
-    return key
+            bits = F.call_function("shiftright", axis, shift).bitwiseAND(2**_BITS_PER_STEP - 1)
+            place = F.shiftleft(place, _BITS_PER_STEP).bitwiseOR(bits)
+        digits = F.shiftleft(F.shiftright(walk, 2), 2 * _BITS_PER_STEP + 2)
+        return digits.bitwiseOR(F.get(table, place.cast("int")))
+
+    shifts = F.lit(list(range(LEVELS - _BITS_PER_STEP, -1, -_BITS_PER_STEP)))
+    return F.shiftright(F.aggregate(shifts, F.lit(0).cast("bigint"), step), 2)
 
 
 def _steps() -> Iterator[int]:

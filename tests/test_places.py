@@ -18,7 +18,7 @@ from tideglass.operators.core.ranges import in_ranges
 from tideglass.operators.core.staging import materialize
 from tideglass.plans.tracks.places import search_track_store, spatial_track_search
 from tideglass.sources import track_store
-from tideglass.sources.folders import Folder
+from tideglass.sources.folders import Folder, read_folders
 from tideglass.sources.schemas import VESSEL_TRACKS, conform
 from tideglass.sources.tables import read_table
 from tideglass.sources.track_store import TrackStore
@@ -137,6 +137,29 @@ def test_the_store_has_every_ping_once_after_a_stop_a_rerun_and_an_addition(
     assert records(table.read(), "id") == records(pings, "id") and table.count() == sum(added)
 
 
+def test_new_pings_and_short_look_backs_open_no_older_addition(spark, tmp_path, monkeypatch):
+    def pings(ids: range, days_ago: int):
+        heard = F.lit(NOW - timedelta(days=days_ago)).alias("received_at")
+        place = (F.lit(1.0).alias(axis) for axis in ("latitude", "longitude"))
+        return conform(spark.range(ids.start, ids.stop).select("id", heard, *place), VESSEL_TRACKS)
+
+    def watched(session, folders, schema):
+        opened.extend(int(folder.split("/")[-3][1:]) for folder in folders)
+        return read_folders(session, folders, schema)
+
+    table, opened = TrackStore(spark, str(tmp_path)).vessels, []
+    monkeypatch.setattr(track_store, "read_folders", watched)
+    assert [table.add(pings(range(-5, 10), 3)), table.add(pings(range(10, 20), 1))] == [15, 10]
+    assert opened == []
+    assert table.add(pings(range(19, 25), 2)) == 5 and opened == [2]
+    assert table.add(pings(range(0), 0)) == 0 and table.count() == 30
+
+    opened.clear()
+    lately = table.read(since=NOW - timedelta(days=1))
+    assert tuples(lately, "id") == [(n,) for n in range(10, 20)] and opened == [2]
+    assert table.read(since=NOW).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def rims(spark, tmp_path_factory) -> str:
     """Around each centre, vessel 1 lies a millimetre inside 20 km and vessel 2 as far outside."""

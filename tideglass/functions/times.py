@@ -34,6 +34,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def epoch_micros(moment: datetime) -> int:
+    """A moment in microseconds since 1970."""
+    return micros(as_utc(moment) - datetime.fromtimestamp(0, timezone.utc))
+
+
 def slot(time: ColumnLike, width: timedelta) -> Column:
     """Number of the slot that holds a time, when slots of equal width start at the epoch."""
     return F.floor(F.unix_micros(time) / micros(width))

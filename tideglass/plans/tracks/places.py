@@ -77,5 +77,6 @@ def _search(
     radius_km: float,
     view: View | None = None,
 ) -> DataFrame:
-    assets = as_assets(*store.read(key_ranges(searched_boxes(boxes, centres, radius_km))))
+    ranges = key_ranges(searched_boxes(boxes, centres, radius_km))
+    assets = as_assets(*store.read(ranges, view and view.since))
     return search(recent(assets, view) if view else assets, boxes, centres, radius_km)

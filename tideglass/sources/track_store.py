@@ -3,28 +3,43 @@
 Pings are sorted along a Hilbert curve. A search lists only the folders of the regions that it
 touches, and Parquet's statistics then skip the other row groups and pages within their files. The
 folders are plain Parquet, which any other reader can use as well.
+
+Every addition notes its range of ids and its latest time. So neither storing new pings nor looking
+back a few hours opens the older additions, however many years the store holds.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideglass.functions.times import epoch_micros
 from tideglass.operators.core.joins import sized_join
 from tideglass.operators.core.places import PLACE, cell_number, cell_range, with_place
 from tideglass.operators.core.ranges import Range, in_ranges
-from tideglass.operators.core.staging import materialize_with_totals, size_in_bytes
+from tideglass.operators.core.staging import materialize_with_size
 from tideglass.sources.folders import Folder, Versions, read_folders
 from tideglass.sources.schemas import AIRCRAFT_TRACKS, VESSEL_TRACKS, Columns, ddl
 
 PINGS_PER_REGION = 20_000_000
 
-_COUNT = "_PINGS="
+_NOTE = "_HOLDS_"
 _LAYOUT = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 500}
 
 
+class Extent(NamedTuple):
+    """The number of some pings, their range of ids, and the latest's time in epoch microseconds."""
+
+    pings: int
+    first_id: int
+    last_id: int
+    latest: int
+
+
 @dataclass(frozen=True)
 class PlacedTable(Versions):
     """Pings of one kind. Every addition is one version, so it counts in full or not at all."""
@@ -33,45 +48,71 @@ class PlacedTable(Versions):
 
     def add(self, pings: DataFrame) -> int:
         """Store the pings whose id isn't stored yet, and return how many those are."""
-        if self.is_empty():
-            count = pings.count()
-        else:
-            ids = pings.select("id").join(self.read(), "id", "left_anti")
-            ids, found = materialize_with_totals(ids, count=F.count("*"), size=size_in_bytes(ids))
-            pings = sized_join(pings, ids, found["size"], ["id"], "semi", identifying=True)
-            count = found["count"]
-        if count:
-            self._write(pings.select(*self.columns), count)
-        return count
+        new = _extent_of(pings)
+        overlapping = [
+            version
+            for version, old in self.extents().items()
+            if old.first_id <= new.last_id and new.first_id <= old.last_id
+        ]
+        if overlapping:
+            stored = self._read(overlapping).select("id")
+            unknown = pings.select("id", "received_at").join(stored, "id", "left_anti")
+            unknown, size = materialize_with_size(unknown)
+            pings = sized_join(pings, unknown.select("id"), size, ["id"], "semi", identifying=True)
+            new = _extent_of(unknown)
+        if new.pings:
+            self._write(pings.select(*self.columns), new)
+        return new.pings
+
+    def extents(self) -> dict[str, Extent]:
+        """What each complete version holds, by its name. No file is opened."""
+        versions = set(map(self.name_of, self.published()))
+        notes = (path.split(f"/{_NOTE}") for path in self.find(f"v*/{_NOTE}*"))
+        return {
+            version: Extent(*map(int, figures.split("_")))
+            for version, figures in notes
+            if version in versions
+        }
 
     def count(self) -> int:
-        """The number of stored pings, without opening a file."""
-        return sum(int(note.rpartition("=")[2]) for note in self._published_paths(f"{_COUNT}*"))
-
-    def read(self, ranges: Sequence[Range] | None = None) -> DataFrame:
-        """The pings whose place lies in one of the sorted ranges, or else all of them."""
-
+        """The number of stored pings."""
+        return sum(extent.pings for extent in self.extents().values())
+
+    def read(
+        self, ranges: Sequence[Range] | None = None, since: datetime | None = None
+    ) -> DataFrame:
+        """The pings whose place lies in one of the sorted ranges, or else all of them.
+
+        Additions that ended before ``since`` are passed over. The others are read with all their
+        times.
+        """
+        start = -math.inf if since is None else epoch_micros(since)
+        recent = [version for version, held in self.extents().items() if held.latest >= start]
+        return self._read(recent, ranges)
+
+    def _read(self, versions: Sequence[str], ranges: Sequence[Range] | None = None) -> DataFrame:
         def is_wanted(region: str) -> bool:
             first, last = cell_range(*(int(part.split("=")[1]) for part in region.split("/")[-2:]))
             return ranges is None or any(low <= last and first <= high for low, high in ranges)
 
-        regions = list(filter(is_wanted, self._published_paths("level=*/region=*")))
-        rows = read_folders(self.spark, regions, f"{ddl(self.columns)}, {PLACE} bigint")
+        regions = (path for name in versions for path in self.find(f"{name}/level=*/region=*"))
+        folders = [f"{self.path}/{region}" for region in regions if is_wanted(region)]
+        rows = read_folders(self.spark, folders, f"{ddl(self.columns)}, {PLACE} bigint")
         return (rows if ranges is None else rows.where(in_ranges(F.col(PLACE), ranges))).drop(PLACE)
 
-    def _write(self, pings: DataFrame, count: int) -> None:
+    def _write(self, pings: DataFrame, extent: Extent) -> None:
         """A range sort that includes the id spreads even a single crowded place over many files."""
-        level = max(1, math.ceil(math.log(count / PINGS_PER_REGION, 4)))
+        level = max(1, math.ceil(math.log(extent.pings / PINGS_PER_REGION, 4)))
         placed = with_place(pings).withColumn("region", cell_number(PLACE, level))
         with self.publishing() as version:
             writer = placed.orderBy("region", PLACE, "id").write.options(**_LAYOUT)
             writer.parquet(f"{version}/level={level}", partitionBy="region")
-            Folder(self.spark, f"{version}/{_COUNT}{count}").create()
+            Folder(self.spark, f"{version}/{_NOTE}{'_'.join(map(str, extent))}").create()
 
-    def _published_paths(self, pattern: str) -> list[str]:
-        versions = set(map(self.name_of, self.published()))
-        found = self.find(f"v*/{pattern}")
-        return [f"{self.path}/{path}" for path in found if path.split("/")[0] in versions]
+
+def _extent_of(pings: DataFrame) -> Extent:
+    figures = pings.agg(F.count("*"), F.min("id"), F.max("id"), F.unix_micros(F.max("received_at")))
+    return Extent(*(figure or 0 for figure in figures.first()))
 
 
 class TrackStore:
@@ -81,9 +122,11 @@ class TrackStore:
         self.vessels = PlacedTable(spark, f"{path}/vessels", VESSEL_TRACKS)
         self.aircraft = PlacedTable(spark, f"{path}/aircraft", AIRCRAFT_TRACKS)
 
-    def read(self, ranges: Sequence[Range] | None = None) -> tuple[DataFrame, DataFrame]:
+    def read(
+        self, ranges: Sequence[Range] | None = None, since: datetime | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """:meth:`PlacedTable.read` of the vessels and of the aircraft."""
-        return self.vessels.read(ranges), self.aircraft.read(ranges)
+        return self.vessels.read(ranges, since), self.aircraft.read(ranges, since)
 
     def share_read(self, ranges: Sequence[Range]) -> float:
         """The share of all pings that Parquet decodes for these ranges, by the scans' counts."""

@@ -7,7 +7,14 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, Writer, bag, frame, with_clashing_columns
-from tideglass.llm.kernels.kneser_ney import Level, estimate, log_probabilities, word_grams
+from tideglass.llm.kernels.kneser_ney import (
+    Level,
+    estimate,
+    log_probabilities,
+    shortened,
+    word_grams,
+    word_log_likelihoods,
+)
 from tideglass.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity
 
 LABELS = "doc_id long, toxic int"
@@ -79,7 +86,7 @@ def test_without_both_classes_all_texts_score_the_prior(spark, labels):
 def test_both_models_sum_to_one_after_seen_and_unseen_contexts(order):
     grams = np.unique(word_grams(pa.array(Writer(5).words(500)), order)[0])
     counts = np.random.default_rng(0).integers([0, 1], 4, (len(grams), 2))
-    levels = estimate(grams, counts, order, strength=5)
+    levels = estimate(grams, counts, order, 5)
     for gram in [*grams[::40], *word_grams(pa.array(["baxqdo"]), order)[0]]:
         continuations = gram >> np.uint64(8) << np.uint64(8) | np.arange(256, dtype=np.uint64)
         assert np.exp(log_probabilities(levels, continuations)).sum(axis=0) == pytest.approx([1, 1])
@@ -93,7 +100,7 @@ def test_a_word_has_the_same_grams_in_a_small_and_a_large_batch():
 def test_a_long_text_is_learned_from_if_the_sample_has_room(spark):
     docs = frame(spark, [(1, "calm words"), (2, "zhlob " * 1500), (3, "kafimo " * 1500)])
     labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], LABELS)
-    seen = Level(*fit_toxicity(docs, labels, sample_bytes=80_000).levels.value[-1]).grams
+    seen = Level(*fit_toxicity(docs, labels, 7, sample_bytes=80_000).levels.value[-1]).grams
     known = [np.isin(word_grams(pa.array([stem]), 7)[0], seen).all() for stem in STEMS]
     assert known == [False, True, False]
 
@@ -136,3 +143,43 @@ def test_both_models_are_plain_kneser_ney_over_shared_counts(order):
     ]
     found = np.exp(log_probabilities(levels, word_grams(pa.array(words), order)[0]))
     assert found == pytest.approx(np.array(expected), rel=1e-9)
+
+
+def test_the_tuning_with_the_least_loss_is_chosen_however_the_rows_are_spread(training, model):
+    losses = [trial.loss for trial in model.trials.values()]
+    assert model.trials[model.tuning].loss == min(losses) < max(losses)
+    assert len(model.levels.value) == model.tuning.order
+    again = fit_toxicity(*(rows.repartition(5) for rows in training))
+    assert again.tuning == model.tuning
+    assert again.trials[again.tuning] == pytest.approx(model.trials[model.tuning])
+
+
+def test_labels_that_mean_nothing_do_no_better_than_chance_in_the_trials(spark):
+    """Every text has words of its own, so a model that had seen it would know its label."""
+    writer = Writer(3)
+    rows = [(n, " ".join([f"{writer.getrandbits(48):x}"] * 20)) for n in range(400)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(400)], LABELS)
+    trials = fit_toxicity(frame(spark, rows), labels, toxic_prior=0.5).trials
+    assert min(trial.loss for trial in trials.values()) > 0.95 * np.log(2)
+
+
+def test_a_score_is_the_calibrated_gain_of_the_words_worth_their_price(spark, rows, model):
+    curve = model.trials[model.tuning]
+    for text, score in frame(spark, rows[600:620]).select("text", model.score()).collect():
+        ordinary, toxic = word_log_likelihoods(model.levels.value, pa.array(text.split()))
+        gain = sum(max(0, each - model.tuning.price) for each in toxic - ordinary)
+        odds = np.exp(curve.intercept + curve.slope * (gain / (len(toxic) + 30)) ** 0.5)
+        assert score == pytest.approx(odds / (1 + odds), abs=1e-6)
+
+
+def test_one_count_serves_all_orders_and_one_estimate_all_strengths():
+    words = pa.array(Writer(5).words(300))
+
+    def counted(order: int) -> tuple[np.ndarray, np.ndarray]:
+        grams, place = np.unique(word_grams(words, order)[0], return_inverse=True)
+        return grams, np.stack([np.bincount(place[n::2], minlength=len(grams)) for n in (0, 1)], 1)
+
+    asked = word_grams(pa.array(STEMS), 4)[0]
+    together = log_probabilities(estimate(*shortened(*counted(7), 4), 4, 5, 50), asked)
+    apart = [log_probabilities(estimate(*counted(4), 4, strength), asked) for strength in (5, 50)]
+    assert together == pytest.approx(np.hstack(apart))

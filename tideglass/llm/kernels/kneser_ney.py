@@ -48,13 +48,20 @@ def word_grams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams & LOW_BYTES[order], offsets_of(lengths + 1)
 
 
-def estimate(grams: np.ndarray, counts: np.ndarray, order: int, strength: float) -> list[Level]:
+def shortened(grams: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted n-grams of an order that have any count, from the counts of longer ones."""
+    seen = counts.any(axis=1)
+    short, place = np.unique(grams[seen] & LOW_BYTES[order], return_inverse=True)
+    return short, np.stack([np.bincount(place, own).astype(np.int32) for own in counts[seen].T], 1)
+
+
+def estimate(grams: np.ndarray, counts: np.ndarray, order: int, *strengths: float) -> list[Level]:
     """The levels from order 1 up, given sorted n-grams and a column of ``counts`` per class.
 
     Each class discounts its own counts and interpolates with one shared Kneser-Ney model, made of
-    the pooled counts and, below them, the pooled continuation counts. ``strength`` is added to
-    every class's backoff mass, so that classes differ only in contexts that they have seen often
-    enough.
+    the pooled counts and, below them, the pooled continuation counts. A strength is added to every
+    class's backoff mass, so that classes differ only in contexts that they have seen often enough.
+    Given several ``strengths``, the highest level has the classes' columns for each in turn.
     """
     tables = [(grams, counts.sum(axis=1))]
     for lower in range(order - 1, 0, -1):
@@ -67,7 +74,9 @@ def estimate(grams: np.ndarray, counts: np.ndarray, order: int, strength: float)
 
     shared = levels.pop()
     below = np.exp(shared.log_probability[:, 0])
-    classes = [_interpolated(grams, own, below, strength) for own in counts.T]
+    classes = [
+        _interpolated(grams, own, below, strength) for strength in strengths for own in counts.T
+    ]
     own_probability = np.hstack([level.log_probability for level in classes])
     own_backoff = np.hstack([level.log_backoff for level in classes])
     return [

@@ -5,11 +5,16 @@ the few that matter. So a text's ordinary log-likelihood is compared with that o
 reading, in which any word may come from the toxic model instead, at a fixed price. The difference
 per word is turned into a probability. The models spell words out byte by byte, which lets a known
 insult vouch for inflections and misspellings that were never labelled.
+
+The models' order, their smoothing and that price are chosen by cross-validation within the training
+texts.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +24,15 @@ from pyspark.sql import functions as F
 
 from tideglass.llm.corpus import document_key, whole_text
 from tideglass.llm.kernels.arrays import list_sums, owners, sorted_distinct
-from tideglass.llm.kernels.kneser_ney import estimate, word_grams, word_log_likelihoods
+from tideglass.llm.kernels.kneser_ney import (
+    Level,
+    estimate,
+    shortened,
+    word_grams,
+    word_log_likelihoods,
+)
 from tideglass.llm.kernels.text import NOT_ALPHANUMERIC, by_text_size, numbered_strings, split_words
-from tideglass.operators.core.arrow import values
+from tideglass.operators.core.arrow import pack_lists, unpack_lists, values
 from tideglass.operators.core.joins import lookup_join
 from tideglass.operators.core.staging import materialize
 
@@ -32,31 +43,54 @@ SAMPLE_BYTES = 16 << 20
 
 _FOLDS = 4
 _COUNTS = [f"count_{fold}_{label}" for fold in range(_FOLDS) for label in (0, 1)]
-_SHARING = 50.0
-_TOXIC_WORD_PRICE = 2.0
+_ORDERS = 3, 5, 7
+_SHARINGS = 5.0, 50.0, 500.0
+_PRICES = 0.5, 1.0, 2.0, 4.0
 _ADDED_WORDS = 30
 _SAMPLE_SHARES = 7 / 8, 1 / 8
 _LEAST_SAMPLE_BYTES = 256
 _BATCH_BYTES = 1 << 20
 
 
+class Tuning(NamedTuple):
+    """The n-grams' length, the weight of the shared counts, and a toxic word's price in nats."""
+
+    order: int
+    sharing: float
+    price: float
+
+
+class Calibration(NamedTuple):
+    """A logistic curve over the root of the log ratio, and its log loss on texts left out."""
+
+    loss: float
+    slope: float
+    intercept: float
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models and the calibration of their comparison. See :func:`fit_toxicity`."""
+    """The two language models, their ``tuning``, and how every tuning fared in the ``trials``."""
 
     levels: Broadcast
-    slope: float
-    intercept: float
+    tuning: Tuning
+    trials: dict[Tuning, Calibration]
 
     def score(self) -> Column:
         """The probability that a row's whole text is toxic. Texts without words get the lowest."""
-        return 1 / (1 + F.exp(-(self.intercept + self.slope * F.sqrt(_log_ratio(self.levels)))))
+        levels, prices, curve = self.levels, [self.tuning.price], self.trials[self.tuning]
+
+        @F.arrow_udf("double")
+        def log_ratio(texts: pa.Array) -> pa.Array:
+            return pa.array(_log_ratios(levels.value, prices, texts)[:, 0])
+
+        return 1 / (1 + F.exp(-(curve.intercept + curve.slope * F.sqrt(log_ratio(whole_text())))))
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    order: int = 7,
+    order: int | None = None,
     sample_bytes: int = SAMPLE_BYTES,
     toxic_prior: float = 0.25,
 ) -> ToxicityModel:
@@ -64,32 +98,28 @@ def fit_toxicity(
 
     Training takes a fixed pseudo-random sample of whole, distinct texts of at most ``sample_bytes``
     in all, an eighth of which is set aside for toxic ones. The model has at most one n-gram of each
-    order, up to ``order`` bytes, per sampled byte, which bounds what is collected and broadcast.
-    Scores are calibrated by four-fold cross-validation, as if ``toxic_prior`` of all texts were
-    toxic.
+    order per sampled byte, which bounds what is collected and broadcast. Four-fold cross-validation
+    on that sample picks the :class:`Tuning` with the least log loss, with the ``order`` if one is
+    given, and calibrates the scores as if ``toxic_prior`` of all texts were toxic.
 
     Null labels and ids are ignored, and a text that is labelled both ways is toxic. Without
     examples of both classes, every text scores ``toxic_prior``.
     """
-    if not 1 <= order <= 8:
+    if order is not None and not 1 <= order <= 8:
         raise ValueError("The order must be from 1 to 8")
-    tasks = 1 + sample_bytes // _BATCH_BYTES
+    orders, tasks = [order] if order else _ORDERS, 1 + sample_bytes // _BATCH_BYTES
     sample = materialize(_sample(docs, labels, sample_bytes)).coalesce(tasks)
-    grams, counts = _count_grams(sample, order)
-
-    def levels_from(own: np.ndarray) -> Broadcast:
-        seen = own.any(axis=1)
-        levels = estimate(grams[seen], own[seen], order, _SHARING)
-        return docs.sparkSession.sparkContext.broadcast([tuple(level) for level in levels])
+    grams, counts = _count_grams(sample, max(orders))
+    trials = _cross_validate(sample, grams, counts, orders, toxic_prior)
+    best = min(trials, key=trials.get)
+    if trials[best].slope:
+        log.info("Chose %s, with a log loss of %.4f", best, trials[best].loss)
+    else:
+        log.warning("The labels don't tell two classes apart, so all texts get the same score")
 
-    everything, held_out = counts.sum(axis=1), []
-    for fold in range(_FOLDS):
-        others = levels_from(everything - counts[:, fold])
-        feature = F.sqrt(_log_ratio(others)).alias("feature")
-        held_out.append(sample.where(F.col("fold") == fold).select(feature, "toxic").toArrow())
-        others.destroy(blocking=True)
-    features, toxic = values(pa.concat_tables(held_out), "feature", "toxic")
-    return ToxicityModel(levels_from(everything), *_calibration(features, toxic, toxic_prior))
+    levels = estimate(*shortened(grams, counts.sum(axis=1), best.order), best.order, best.sharing)
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(level) for level in levels])
+    return ToxicityModel(shared, best, trials)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -168,37 +198,79 @@ def _count_grams(sample: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]
     return grams[ascending], np.stack(values(table, *_COUNTS), 1)[ascending].reshape(-1, _FOLDS, 2)
 
 
-def _log_ratio(levels: Broadcast) -> Column:
-    """The toxic less the ordinary log-likelihood per word, damped a little for short texts."""
-
-    @F.arrow_udf("double")
-    def log_ratio(texts: pa.Array) -> pa.Array:
-        ratios = [np.zeros(0)]
-        for batch in by_text_size([pa.record_batch({"text": texts})], _BATCH_BYTES):
-            words, offsets = split_words(batch.column("text"), NOT_ALPHANUMERIC)
-            numbers, vocabulary = numbered_strings(words)
-            ordinary, toxic = word_log_likelihoods(levels.value, vocabulary)
-            gains = np.maximum(ordinary, toxic - _TOXIC_WORD_PRICE) - ordinary
-            ratios.append(list_sums(gains[numbers], offsets) / (np.diff(offsets) + _ADDED_WORDS))
-        return pa.array(np.concatenate(ratios))
-
-    return log_ratio(whole_text())
-
+def _cross_validate(
+    sample: DataFrame, grams: np.ndarray, counts: np.ndarray, orders: Sequence[int], prior: float
+) -> dict[Tuning, Calibration]:
+    """How each tuning does on texts that its models haven't seen.
 
-def _calibration(features: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[float, float]:
-    """Slope and intercept of a logistic regression with Platt's softened targets."""
-    flat = 0.0, float(np.log(prior / (1 - prior)))
+    There is a task for each order and fold. It estimates the models from the other folds' counts,
+    and scores its own texts under all sharings and prices at once.
+    """
+    counted = sample.sparkSession.sparkContext.broadcast((grams, counts))
+
+    def trial(texts: pa.Table) -> pa.Table:
+        place, fold = divmod(texts["task"][0].as_py(), _FOLDS)
+        order, (longest, by_fold) = orders[place], counted.value
+        others = shortened(longest, by_fold.sum(axis=1, dtype=np.int32) - by_fold[:, fold], order)
+        levels = estimate(*others, order, *_SHARINGS)
+        ratios = _log_ratios(levels, _PRICES, texts["text"].combine_chunks())
+        packed = pack_lists(ratios.ravel(), np.arange(len(texts) + 1) * ratios.shape[1])
+        return pa.table({"order": [order] * len(texts), "toxic": texts["toxic"], "ratios": packed})
+
+    tasks = len(orders) * _FOLDS
+    task = F.explode(F.sequence("fold", F.lit(tasks - 1), F.lit(_FOLDS)))
+    dealt = sample.withColumn("task", task).repartitionById(tasks, "task").groupBy("task")
+    scored = dealt.applyInArrow(trial, "order bigint, toxic int, ratios array<double>").toArrow()
+    counted.destroy(blocking=True)
+
+    trials, variants = {}, list(product(_SHARINGS, _PRICES))
+    for order in orders:
+        own = scored.filter(np.asarray(scored["order"]) == order)
+        ratios = unpack_lists(own["ratios"].combine_chunks())[0].reshape(-1, len(variants))
+        for variant, features in zip(variants, np.sqrt(ratios).T):
+            trials[Tuning(order, *variant)] = _calibration(features, *values(own, "toxic"), prior)
+    return trials
+
+
+def _log_ratios(levels: list, prices: Sequence[float], texts: pa.Array) -> np.ndarray:
+    """The toxic less the ordinary log-likelihood per word, damped a little for short texts.
+
+    There is a row per text, and a column for each pair of models and, within that, each price.
+    """
+    rows = [np.zeros((0, Level(*levels[-1]).log_probability.shape[1] // 2 * len(prices)))]
+    for batch in by_text_size([pa.record_batch({"text": texts})], _BATCH_BYTES):
+        words, offsets = split_words(batch.column("text"), NOT_ALPHANUMERIC)
+        numbers, vocabulary = numbered_strings(words)
+        likelihoods = word_log_likelihoods(levels, vocabulary)
+        gains = [
+            list_sums(np.maximum(advantage - price, 0)[numbers], offsets)
+            for advantage, price in product(likelihoods[1::2] - likelihoods[::2], prices)
+        ]
+        rows.append((np.array(gains) / (np.diff(offsets) + _ADDED_WORDS)).T)
+    return np.concatenate(rows)
+
+
+def _calibration(features: np.ndarray, toxic: np.ndarray, prior: float) -> Calibration:
+    """A logistic regression with Platt's softened targets; flat if it would slope the wrong way."""
+    flat = Calibration(np.inf, 0.0, float(np.log(prior / (1 - prior))))
     sizes = np.bincount(toxic, minlength=2)
     if not sizes.all():
-        log.warning("The labels lack examples of a class, so all texts get the same score")
         return flat
+    # In a fixed order the sums, and so the choice between tunings, are the same on every run.
+    ascending = np.lexsort((toxic, features))
+    features, toxic = features[ascending], toxic[ascending]
     targets = np.array([1 / (sizes[0] + 2), 1 - 1 / (sizes[1] + 2)])[toxic]
     weights = (np.array([1 - prior, prior]) * len(toxic) / sizes)[toxic]
     design, ridge = np.stack([features, np.ones(len(toxic))], 1), np.diag([1e-3, 1e-9])
-    fitted = np.array(flat)
+    fitted = np.array([flat.slope, flat.intercept])
     for _ in range(200):
         predicted = 0.5 + 0.5 * np.tanh(design @ fitted / 2)
         gradient = design.T @ (weights * (predicted - targets)) + ridge @ fitted
         curvature = weights * np.maximum(predicted * (1 - predicted), 1e-3)
-        fitted -= np.linalg.solve((design.T * curvature) @ design + ridge, gradient)
-    return (float(fitted[0]), float(fitted[1])) if fitted[0] > 0 else flat
+        step = np.linalg.solve((design.T * curvature) @ design + ridge, gradient)
+        fitted -= step
+        if np.abs(step).max() < 1e-7:
+            break
+    losses = np.logaddexp(0, (1 - 2 * toxic) * (design @ fitted))
+    loss = float(np.average(losses, weights=weights))
+    return Calibration(loss, *fitted.tolist()) if fitted[0] > 0 else flat

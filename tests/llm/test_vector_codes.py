@@ -17,7 +17,7 @@ from tests.support import assert_same_table, records
 from tideglass.llm.kernels.lloyd import reassign
 from tideglass.llm.queries import vector_codes
 from tideglass.llm.specifications import PRODUCT_CODES
-from tideglass.llm.vector_codes import Quantiser, compress_vectors
+from tideglass.llm.vector_codes import Codebooks, Quantiser, compress_vectors
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
 BLANKS = {"label": 7, "embedding": 11}
@@ -107,6 +107,39 @@ def test_few_vectors_are_their_own_codebook_and_decode_to_themselves(spark):
 def test_no_usable_vector_gives_no_rows(spark, rows):
     codebooks, coded = compress_vectors(spark.createDataFrame(rows, SCHEMA))
     assert coded.count() == 0 and codebooks.entries.size == 0
+    with pytest.raises(ValueError, match="empty"):
+        codebooks.encode(spark.createDataFrame(rows, SCHEMA))
+
+
+def test_saved_codebooks_give_a_stream_of_new_vectors_their_nearest_entries(spark, rows, tmp_path):
+    entries = np.random.default_rng(0).integers(-4, 5, (3, 9, 2))
+    Codebooks(entries, 256).save(spark, f"{tmp_path}/codebooks")
+    codebooks = Codebooks.load(spark, f"{tmp_path}/codebooks")
+    unusable = [(-1, vector, 1) for vector in UNUSABLE]
+    spark.createDataFrame(rows + unusable, SCHEMA).write.parquet(f"{tmp_path}/new")
+    coded = codebooks.encode(spark.readStream.schema(SCHEMA).parquet(f"{tmp_path}/new"), ["label"])
+    writer = coded.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/codes", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+
+    expected = []
+    for vec_id, vector, label in rows:
+        parts = np.floor(256 * np.array(vector)).reshape(3, 2)
+        distances, codes = zip(*map(nearest, parts, entries))
+        expected.append((vec_id, bytes(codes), int(sum(distances)), label))
+    found = spark.read.parquet(f"{tmp_path}/codes")
+    assert bag(found.select("vec_id", "code", "error", "carried.label").collect()) == bag(expected)
+
+
+@pytest.mark.parametrize("size", [3, 256])
+def test_null_and_foreign_codes_decode_to_null(spark, size):
+    codebooks = Codebooks(np.arange(2 * size).reshape(2, size, 1), 1)
+    codes = [None, b"", b"\x01", b"\x01\x02", b"\x00\xff", b"\x00\x00\x00", b"\x02\x00"]
+    table = spark.createDataFrame(list(enumerate(codes)), "n int, code binary")
+    last_entry = [0, 511] if size == 256 else None
+    expected = [None, None, None, [1, size + 2], last_entry, None, [2, size]]
+    for tasks in (1, 7):
+        decoded = table.repartition(tasks).withColumn("vector", codebooks.decode())
+        assert [row["vector"] for row in records(decoded, "n")] == expected
 
 
 def test_realistic_vectors_with_null_labels_are_as_specified(spark, sample_dir, tmp_path):

@@ -2,17 +2,19 @@
 
 All arithmetic is in integers, so codes and codebooks don't depend on how the rows are partitioned.
 Between rounds each part keeps its entry and its exact distance to it. That lets the next round pass
-over the entries that didn't move.
+over the entries that didn't move. Saved codebooks give later vectors codes of the same meaning.
 """
 
 import hashlib
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideglass.llm.kernels.lloyd import reassign
@@ -22,6 +24,7 @@ from tideglass.operators.core.arrow import in_steps, pack_lists, unpack_lists, v
 from tideglass.operators.core.staging import materialize_compactly
 
 _VECTORS_PER_STEP = 1024
+_SAVED = "scale bigint, shape array<int>, components array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -52,19 +55,46 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what :meth:`save` wrote."""
+        scale, shape, components = spark.read.schema(_SAVED).parquet(path).first()
+        return cls(np.array(components, np.int64).reshape(shape), scale)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the codebooks to a new Parquet folder, as one row."""
+        row = self.scale, list(self.entries.shape), self.entries.ravel().tolist()
+        spark.createDataFrame([row], _SAVED).repartition(1).write.parquet(path)
+
     def sha256(self) -> str:
         """The digest of all components in decimal, joined by commas."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel())).encode()).hexdigest()
 
+    def encode(self, rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+        """The rows of :func:`compress_vectors` for any vectors, in one pass without a shuffle.
+
+        The codebooks stay as they are, so ``rows`` may be a stream. Odd rows are treated as there.
+        """
+        parts, size, width = self.entries.shape
+        if not size:
+            raise ValueError("The codebooks are empty, as they were trained on no vector")
+        state = _unassigned(_usable(rows, carried), parts, parts * width, self.scale)
+        return _coded(_assigned(state, self.entries, np.ones((parts, size), bool)), carried)
+
     def decode(self, code: Column | str = "code") -> Column:
-        """The vector that a non-null code stands for."""
+        """The vector that a code stands for; null if it is null or not of these codebooks."""
         entries = self.entries / self.scale
-        parts, _, width = entries.shape
+        parts, size, width = entries.shape
 
         @F.arrow_udf("array<double>")
         def decoded(codes: pa.Array) -> pa.Array:
-            chosen = entries[np.arange(parts), string_bytes(codes)[0].reshape(-1, parts)]
-            return pack_lists(chosen.ravel(), np.arange(len(codes) + 1) * parts * width)
+            fitting = pc.equal(pc.binary_length(codes), parts).fill_null(False)
+            indexes = string_bytes(codes.filter(fitting))[0].reshape(-1, parts)
+            known = np.array(fitting)
+            known[known] = in_range = (indexes < size).all(axis=1)
+            chosen = entries[np.arange(parts), indexes[in_range]]
+            vectors = pack_lists(chosen.ravel(), np.arange(len(chosen) + 1) * parts * width)
+            return vectors.take(pa.array(np.cumsum(known) - 1, mask=~known))
 
         return decoded(code)
 
@@ -84,23 +114,9 @@ def compress_vectors(
     count and all are returned, and an empty table gives empty codebooks. The columns named in
     ``carried`` come back in a struct of that name, and all others are ignored.
     """
-    finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
-    usable = rows.select("vec_id", "embedding", F.struct("vec_id", *carried).alias("carried"))
-    usable = usable.where(finite)
+    usable = _usable(rows, carried)
     dimensions = quantiser.dimensions or _commonest_length(usable, quantiser.parts)
-    limit = math.isqrt((2**63 - 1) // dimensions) // 2
-
-    def integer(component: Column) -> Column:
-        scaled = component.cast("double") * quantiser.scale
-        return F.floor(F.least(F.greatest(scaled, F.lit(-limit)), F.lit(limit))).cast("int")
-
-    state = usable.where(F.size("embedding") == dimensions).select(
-        "carried",
-        F.transform("embedding", integer).alias("components"),
-        F.array_repeat(F.lit(0).cast("smallint"), quantiser.parts).alias("codes"),
-        F.array_repeat(F.lit(0).cast("bigint"), quantiser.parts).alias("distances"),
-        F.lit(0).cast("bigint").alias("comparisons"),
-    )
+    state = _unassigned(usable, quantiser.parts, dimensions, quantiser.scale)
     entries = _first_entries(state, quantiser, dimensions)
     moved = np.ones(entries.shape[:2], bool)
     with Scratch(rows.sparkSession, "vector-codes") as scratch:
@@ -112,17 +128,43 @@ def compress_vectors(
                 scratch.discard(paths[-2])
             before, entries = entries, _means(state, entries)
             moved = (entries != before).any(axis=2)
-        digits = F.transform("codes", lambda code: F.lpad(F.hex(code), 2, "0"))
-        coded = _assigned(state, entries, moved).select(
-            "carried.vec_id",
-            F.unhex(F.array_join(digits, "")).alias("code"),
-            F.expr("aggregate(distances, 0L, (sum, distance) -> sum + distance)").alias("error"),
-            "comparisons",
-            *(["carried"] if carried else []),
-        )
+        coded = _coded(_assigned(state, entries, moved), carried)
         return Codebooks(entries, quantiser.scale), materialize_compactly(coded)
 
 
+def _usable(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
+    finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
+    return rows.select("embedding", F.struct("vec_id", *carried).alias("carried")).where(finite)
+
+
+def _unassigned(usable: DataFrame, parts: int, dimensions: int, scale: int) -> DataFrame:
+    """The state of the vectors of one length before any entry has been looked at."""
+    limit = math.isqrt((2**63 - 1) // dimensions) // 2
+
+    def integer(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.floor(F.least(F.greatest(scaled, F.lit(-limit)), F.lit(limit))).cast("int")
+
+    return usable.where(F.size("embedding") == dimensions).select(
+        "carried",
+        F.transform("embedding", integer).alias("components"),
+        F.array_repeat(F.lit(0).cast("smallint"), parts).alias("codes"),
+        F.array_repeat(F.lit(0).cast("bigint"), parts).alias("distances"),
+        F.lit(0).cast("bigint").alias("comparisons"),
+    )
+
+
+def _coded(state: DataFrame, carried: Sequence[str]) -> DataFrame:
+    digits = F.transform("codes", lambda code: F.lpad(F.hex(code), 2, "0"))
+    return state.select(
+        "carried.vec_id",
+        F.unhex(F.array_join(digits, "")).alias("code"),
+        F.expr("aggregate(distances, 0L, (sum, distance) -> sum + distance)").alias("error"),
+        "comparisons",
+        *(["carried"] if carried else []),
+    )
+
+
 def _commonest_length(usable: DataFrame, parts: int) -> int:
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     fitting = lengths.where((F.col("length") > 0) & (F.col("length") % parts == 0))

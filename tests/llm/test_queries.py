@@ -4,6 +4,7 @@ import hashlib
 import math
 import zlib
 from collections import Counter
+from functools import cache
 from pathlib import Path
 from statistics import mean
 
@@ -76,21 +77,32 @@ def test_named_licences_are_counted_and_stay_among_the_labels(report, texts):
         assert 0.9 <= row["score"] <= 1 if row["labels"] else row["score"] == 0
 
 
-TOO_FEW_LABELS = pytest.mark.xfail(reason="33 toxic examples give a recall of 0.78")
+TOO_FEW_LABELS = pytest.mark.xfail(reason="33 toxic examples give a recall of 0.83", strict=True)
 
 
-@pytest.mark.parametrize("size", [pytest.param("sf0.01", marks=TOO_FEW_LABELS), "sf0.1"])
-def test_toxicity_is_predicted_on_held_out_labels(spark, sample_dir, size):
-    data_dir = str(Path(sample_dir).with_name(size))
+@cache
+def toxicity_rates(spark, data_dir: str) -> tuple[float, float]:
+    """The shares of the ordinary and of the toxic held-out texts that are predicted toxic."""
     labels = column_by_id(data_dir, "labels", "toxic")
     rows = records(queries.toxicity_scores(spark, data_dir))
     assert all(row["held_out"] == (remainder(row["doc_id"], 3) == 1) for row in rows)
     assert all(row["predicted"] == (row["score"] >= 0.7) for row in rows)
-    false_alarms, recall = (
+    return tuple(
         mean(row["predicted"] for row in rows if row["held_out"] and labels.get(row["doc_id"]) == n)
         for n in (0, 1)
     )
-    assert false_alarms <= 0.02 and recall >= 0.85
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_ordinary_held_out_texts_are_left_alone(spark, sample_dir, size):
+    false_alarms, _ = toxicity_rates(spark, str(Path(sample_dir).with_name(size)))
+    assert false_alarms <= 0.02
+
+
+@pytest.mark.parametrize("size", [pytest.param("sf0.01", marks=TOO_FEW_LABELS), "sf0.1"])
+def test_toxic_held_out_texts_are_found(spark, sample_dir, size):
+    _, recall = toxicity_rates(spark, str(Path(sample_dir).with_name(size)))
+    assert recall >= 0.85
 
 
 def test_the_mix_takes_half_as_much_again(report, texts):
@@ -107,6 +119,7 @@ def test_the_baseline_is_add_one_unigrams_of_the_training_texts(report, texts):
         base = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own)
         figures = [len(own), np.count_nonzero(own), total, pytest.approx(base)]
         assert list(row.values())[1:6] == [remainder(row["doc_id"], 7) == 2, *figures]
+        assert row["score_per_token"] == pytest.approx(row["score"] / len(own))
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
 
 

@@ -98,7 +98,10 @@ def source_mix(
 
 
 def katz_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus.
+
+    That mostly reflects a text's length, so compare texts by ``score_per_token``.
+    """
     held_out = in_fold(2, 7)
     folder = output_folder(spark, model_dir, "katz-model")
     model, scores = fit_and_score(read_documents(spark, data_dir), folder, training=~held_out)
@@ -110,6 +113,7 @@ def katz_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
+        (F.col("score") / F.col("n_tokens")).alias("score_per_token"),
     )
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.rows import NOW, add_rows, topic_record, vessel_ping
+from tests.rows import NOW, add_rows, area, topic_record, vessel_ping
 from tests.support import assert_as_specified, fail_on_call, records, tuples
 from tideglass.functions.times import DAY, HOUR, MINUTE, micros
 from tideglass.operators.core.hulls import outline
@@ -30,6 +30,7 @@ from tideglass.streaming.retries import RetryFilter
 
 TICK = timedelta(microseconds=1)
 FILE_BY_FILE = Pace(max_files=1)
+HARBOUR = area(7, [(0, 0), (2, 0), (2, 2), (0, 2)])
 
 
 def deliver(data_dir, *batches: list[dict]) -> str:
@@ -79,6 +80,34 @@ def test_expiry_keeps_the_state_flat_and_counts_what_comes_too_late(spark, tmp_p
     assert tuples(set_aside, "asset_id", "start_at", "pings") == [("1", NOW + 2 * HOUR, 3)]
 
 
+def test_a_ping_far_away_ends_a_stay_and_late_ones_revive_and_join_stays(spark, tmp_path):
+    def stays_after(*pings: tuple[int, timedelta, float]) -> list[tuple]:
+        data_dir = deliver(tmp_path, [vessel_ping(n, NOW + at, lat, 1) for n, at, lat in pings])
+        table = live.stream_area_presence(spark, data_dir, f"{data_dir}/stays")
+        assert_as_specified(table, "stream_area_presence", data_dir)
+        return [(at - NOW, *rest) for at, *rest in tuples(table, "start_at", "pings", "status")]
+
+    add_rows(tmp_path, aoi=[HARBOUR], aircraft_tracks=[])
+    inside, on_the_edge, far_away = 1, 2, 50
+    first = (1, TICK, inside), (1, MINUTE, on_the_edge), (2, HOUR, far_away)
+    assert stays_after(*first) == [(TICK, 1, "present")]
+    assert stays_after((2, HOUR + TICK, far_away)) == [(TICK, 1, "gone")]
+    assert stays_after((1, 20 * MINUTE, inside)) == [(TICK, 2, "present")]
+    assert stays_after((1, 80 * MINUTE, inside)) == [(TICK, 2, "gone"), (80 * MINUTE, 1, "present")]
+    assert stays_after((1, HOUR, inside), (1, -MINUTE, inside)) == [(-MINUTE, 5, "present")]
+
+
+def test_stays_of_past_days_leave_the_state_and_their_late_pings_are_counted(spark, tmp_path):
+    calls = [vessel_ping(1, NOW + (1 + 6 * n) * HOUR, 1, 1) for n in range(20)]
+    data_dir, table_dir = add_rows(tmp_path, aoi=[HARBOUR]), f"{tmp_path}/stays"
+    deliver(tmp_path, calls, calls[:1])
+    table = live.stream_area_presence(spark, data_dir, table_dir, FILE_BY_FILE, keep_days=0)
+    assert tuples(table, "pings", "status") == [(1, "gone")] * 19 + [(1, "present")]
+    state = spark.read.format("statestore").option("stateVarName", "earlier")
+    assert state.load(f"{table_dir}/_checkpoint").count() == 4
+    assert tuples(keyed.late_pings(table_dir).read(spark), "asset_id", "pings") == [("1", 1)]
+
+
 def test_a_late_ping_joins_two_episodes_and_a_gap_of_exactly_the_limit_parts_none(spark, tmp_path):
     def stay(first: int, lat: float) -> list[dict]:
         return [vessel_ping(1, NOW + (first + 30 * n) * MINUTE, lat, 5, None) for n in range(8)]

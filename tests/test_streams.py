@@ -50,6 +50,8 @@ STREAMED_TABLES = {
     "stream_loitering_episodes": ["vessel_tracks"],
     "stream_topic_retry_filter": ["topic_records"],
     "stream_consumer_health": ["topic_records", "offset_commits"],
+    "stream_consumer_delay": ["topic_records", "offset_commits"],
+    "stream_area_presence": ["vessel_tracks"],
 }
 
 

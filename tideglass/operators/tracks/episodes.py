@@ -1,11 +1,12 @@
 """Loitering episodes: a vessel's slow pings, for as long as none is long after the one before."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.geo import distance_km
-from tideglass.functions.times import MINUTE, elapsed, micros, slot
+from tideglass.functions.times import MINUTE, elapsed, slot
 from tideglass.operators.core.joins import sized_join
+from tideglass.operators.core.sessions import sessions
 from tideglass.operators.core.staging import materialize_with_size
 from tideglass.operators.tracks.spells import stay_inputs
 from tideglass.settings import EpisodeRule
@@ -20,33 +21,16 @@ def slow_pings(pings: DataFrame, rule: EpisodeRule = EpisodeRule()) -> DataFrame
 
 
 def find_episodes(pings: DataFrame, rule: EpisodeRule = EpisodeRule()) -> DataFrame:
-    """All episodes of a stored table that are long enough, each :func:`judged` by its radius.
-
-    Pings are first summed in slots as wide as the gap, within which none can start an episode. Only
-    each slot's first and last time then enter the session windows, however busy a vessel id is.
-    """
-    slow = slow_pings(pings, rule)
-    summed = ("pings", "centiknots", "latitude", "longitude")
-    slots = slow.withColumn("pings", F.lit(1)).groupBy("mmsi", slot("received_at", rule.max_gap))
-    slots = slots.agg(
-        F.array(F.min("received_at"), F.max("received_at")).alias("ends"),
-        *[F.sum(name).alias(name) for name in summed],
-    )
-
-    def total(name: str) -> Column:
-        return F.sum(F.when(F.col("end_no") == 0, F.col(name)))
-
+    """All episodes of a stored table that are long enough, each :func:`judged` by its radius."""
+    slow, count = slow_pings(pings, rule), F.col("pings")
+    means = {
+        "avg_speed_knots": F.col("centiknots") / (count * 100),
+        "center_lat": F.col("latitude") / count,
+        "center_lon": F.col("longitude") / count,
+    }
     episodes = (
-        slots.select("*", F.posexplode("ends").alias("end_no", "at"))
-        .groupBy("mmsi", F.session_window("at", f"{micros(rule.max_gap)} microseconds"))
-        .agg(
-            F.min("at").alias("start_at"),
-            F.max("at").alias("end_at"),
-            total("pings").alias("pings"),
-            (total("centiknots") / (total("pings") * 100)).alias("avg_speed_knots"),
-            (total("latitude") / total("pings")).alias("center_lat"),
-            (total("longitude") / total("pings")).alias("center_lon"),
-        )
+        sessions(slow, ["mmsi"], rule.max_gap, ["centiknots", "latitude", "longitude"])
+        .withColumns(means)
         .where(F.col("pings") >= rule.min_pings)
         .where(elapsed("start_at", "end_at", MINUTE) >= rule.min_minutes)
     )

@@ -49,4 +49,4 @@ def flight_pieces(pings: DataFrame, max_gap: timedelta = FLIGHT_GAP) -> DataFram
     """Pings condensed into icao24 and pieces of a :class:`Flight`."""
     altitude = F.col("altitude_m").cast("double")
     needed = pings.select("icao24", "id", "received_at", "callsign", altitude)
-    return condense(needed, Flight, micros(max_gap), "icao24")
+    return condense(needed, Flight, micros(max_gap), ["icao24"])

@@ -5,7 +5,7 @@ the pings that it happens to read. An id that holds a third of all pings then re
 keeps its state as a few rows per task.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 from decimal import Decimal
 from itertools import pairwise
@@ -118,9 +118,13 @@ def stay_inputs(pings: DataFrame, max_speed_knots: float) -> DataFrame:
 
 
 def condense(
-    pings: DataFrame, kind: type[Spell], max_gap: int, sender: str = "mmsi", period: timedelta = DAY
+    pings: DataFrame,
+    kind: type[Spell],
+    max_gap: int,
+    keys: Sequence[str] = ("mmsi",),
+    period: timedelta = DAY,
 ) -> DataFrame:
-    """Pings, streaming or not, as their sender and pieces of spells. Nothing is shuffled.
+    """Pings, streaming or not, as their ``keys`` and pieces of spells. Nothing is shuffled.
 
     Pings at most ``max_gap`` apart can share a piece, if they lie in the same UTC ``period``.
     """
@@ -128,16 +132,18 @@ def condense(
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in gathered(batches, _PINGS_AT_ONCE):
-            ordered = some.sort_by([(name, "ascending") for name in (sender, "at", "id")])
-            (at,), starts = values(ordered, "at"), group_starts(ordered, [sender])
+            ordered = some.sort_by([(name, "ascending") for name in (*keys, "at", "id")])
+            (at,), starts = values(ordered, "at"), group_starts(ordered, keys)
             starts[1:] |= (np.diff(at) > max_gap) | (np.diff(at // width) != 0)
             offsets = np.append(np.flatnonzero(starts), len(at))
             extent = at[starts], at[offsets[1:] - 1], np.diff(offsets)
-            columns = [ordered[sender].filter(starts), *extent, *kind.details(ordered, offsets)]
-            yield pa.record_batch(columns, [sender, *kind._fields])
+            owners = (ordered[key].filter(starts) for key in keys)
+            columns = [*owners, *extent, *kind.details(ordered, offsets)]
+            yield pa.record_batch(columns, [*keys, *kind._fields])
 
     timed = pings.withColumn("at", F.unix_micros("received_at")).drop("received_at")
-    return timed.mapInArrow(pieces, f"{sender} {dict(pings.dtypes)[sender]}, {kind.SCHEMA}")
+    key_schema = pings.select(*keys).schema.toNullable().toDDL()
+    return timed.mapInArrow(pieces, f"{key_schema}, {kind.SCHEMA}")
 
 
 def merged(pieces: Iterable[Spell], max_gap: int) -> list[Spell]:

@@ -16,7 +16,7 @@ from tideglass.session import output_folder
 from tideglass.settings import EpisodeRule, LoiterRule, OverflightRule
 from tideglass.sources.tables import Pace, read_tables, stream_feed, stream_table
 from tideglass.streaming import aggregates, incremental, keyed
-from tideglass.streaming.offsets import ConsumerHealth
+from tideglass.streaming.offsets import ConsumerHealth, consumer_delays
 from tideglass.streaming.retries import RetryFilter
 
 
@@ -123,6 +123,22 @@ def stream_silence_alerts(
     return keyed.silence_alerts(pings, table_dir, pace, silence, keep_days).result()
 
 
+def stream_area_presence(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    pace: Pace = Pace(),
+    absence_minutes: float = 60.0,
+    keep_days: int | None = None,
+) -> DataFrame:
+    """Tell live which vessels are in each area, and close a stay once its vessel is overdue."""
+    (areas,) = read_tables(spark, data_dir, "aoi")
+    pings = stream_table(spark, data_dir, "vessel_tracks", pace)
+    table_dir = output_folder(spark, table_dir, "area_presence")
+    absence = timedelta(minutes=absence_minutes)
+    return keyed.area_presence(pings, areas, table_dir, pace, absence, keep_days).result()
+
+
 def stream_loitering_episodes(
     spark: SparkSession,
     data_dir: str,
@@ -174,6 +190,24 @@ def stream_consumer_health(
     return ConsumerHealth(records, commits, table_dir, pairs).run(pace)
 
 
+def stream_consumer_delay(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    pace: Pace = Pace(),
+    pairs: tuple[tuple[str, str], ...] = MONITORED,
+) -> DataFrame:
+    """Tell how long each consumer's oldest unread record has waited, and when it will catch up.
+
+    There is a row for each partition with records and each group that has committed an offset
+    there or is among the given ``pairs``.
+    """
+    records = stream_table(spark, data_dir, "topic_records", pace)
+    commits = stream_table(spark, data_dir, "offset_commits", pace)
+    table_dir = output_folder(spark, table_dir, "consumer_delay")
+    return consumer_delays(records, commits, table_dir, pace, pairs).result()
+
+
 def watch_consumer_health(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,7 @@
 """Queries on the track tables."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tideglass.operators.tracks import (
     history,
     loitering,
     movement,
+    occupancy,
     positions,
     separation,
     simplification,
@@ -254,6 +256,13 @@ def aoi_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.area_visits(*read_tables(spark, data_dir, "vessel_tracks", "aoi"))
 
 
+def area_occupancy(spark: SparkSession, data_dir: str, absence_minutes: float = 60.0) -> DataFrame:
+    """How many vessels came, left and lay in each area at once, hour by hour."""
+    pings, areas = read_tables(spark, data_dir, "vessel_tracks", "aoi")
+    stays = occupancy.area_stays(pings, areas, timedelta(minutes=absence_minutes))
+    return occupancy.hourly_occupancy(stays)
+
+
 def vessel_encounters(
     spark: SparkSession, data_dir: str, rule: EncounterRule = EncounterRule()
 ) -> DataFrame:

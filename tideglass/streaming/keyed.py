@@ -1,4 +1,4 @@
-"""Live tables that follow each craft through keyed state: silences, loitering and flights.
+"""Live tables that follow each craft through keyed state: silences, stays, loitering and flights.
 
 A batch touches only the state of the keys that it has pings of, however late those are, and writes
 only the rows that change. ``keep_days`` bounds the state as :class:`Watch` describes.
@@ -14,17 +14,26 @@ from pyspark.sql import functions as F
 from tideglass.functions.geo import distance_km
 from tideglass.functions.times import HOUR, MINUTE, micros, slot_start, utc_date
 from tideglass.operators.core.joins import lookup_join
-from tideglass.operators.core.spatial import HALF_THE_GLOBE_KM
+from tideglass.operators.core.spatial import HALF_THE_GLOBE_KM, polygon_join
 from tideglass.operators.core.staging import materialize_with_totals
 from tideglass.operators.tracks.episodes import EPISODE, judged, slow_pings
 from tideglass.operators.tracks.flights import FLIGHT_GAP, Flight, flight_pieces
+from tideglass.operators.tracks.movement import fixes
+from tideglass.operators.tracks.occupancy import ABSENCE, VISITOR, longest_gap
 from tideglass.operators.tracks.spells import DEGREE, Heard, Stay, condense, stay_inputs
 from tideglass.settings import EpisodeRule, LoiterRule
 from tideglass.sources.tables import Pace
 from tideglass.streaming.far_pings import FarPings
 from tideglass.streaming.running import Job, start_with_state
 from tideglass.streaming.sinks import AppendTable, RevisableTable
-from tideglass.streaming.tracker import CURRENT, TOO_LATE, WITHDRAWN, Watch, track_spells
+from tideglass.streaming.tracker import (
+    CURRENT,
+    TOO_LATE,
+    WITHDRAWN,
+    Watch,
+    track_spells,
+    with_clock,
+)
 from tideglass.streaming.windows import Windows, track_windows
 
 log = logging.getLogger(__name__)
@@ -38,6 +47,10 @@ _ALERTS = """
     id bigint, mmsi bigint, latitude double, longitude double, alert_at timestamp, status string,
     resumed_at timestamp
 """
+_PRESENCES = """
+    aoi_id bigint, mmsi bigint, start_at timestamp, end_at timestamp, pings bigint, latitude double,
+    longitude double, status string, returned_at timestamp
+"""
 _EPISODES = """
     mmsi bigint, start_at timestamp, end_at timestamp, pings bigint, avg_speed_knots double,
     center_lat double, center_lon double, radius_km double, loitering boolean
@@ -88,6 +101,34 @@ def silence_alerts(
     return _maintain(table, alerts, keep_days, pace)
 
 
+def area_presence(
+    pings: DataFrame,
+    areas: DataFrame,
+    table_dir: str,
+    pace: Pace = Pace(),
+    absence: timedelta = ABSENCE,
+    keep_days: int | None = None,
+) -> Job:
+    """Keep a row for each stay of a vessel in an area's polygon, with its last position there.
+
+    A stay is ``present`` from its first ping on. A timer makes it ``gone`` once any vessel's valid
+    ping, anywhere, shows that this one hasn't been seen inside for the length of the ``absence``,
+    whether it left or fell silent. So a vessel that drifts to and fro across the border has one
+    stay. A late ping can bring a stay back, move its start or join two.
+    """
+    watch = Watch(Heard, micros(longest_gap(absence)), "first_at", lambda *_: True, True, keep_days)
+    table = RevisableTable(table_dir, _PRESENCES, [*VISITOR, "start_at"], "start_at", "mmsi")
+    everywhere = with_clock(fixes(pings).withColumn("last_at", F.unix_micros("received_at")))
+    inside = polygon_join(everywhere.drop("last_at"), areas)
+    pieces = condense(inside, Heard, watch.max_gap, VISITOR)
+    outcome = {
+        "status": F.when(F.col("over"), "gone").otherwise("present"),
+        "returned_at": F.timestamp_micros("resumed_at"),
+    }
+    stays = _with_times(track_spells(pieces, watch, clocked=True)).withColumns(outcome)
+    return _maintain(table, stays, keep_days, pace)
+
+
 def flights(
     pings: DataFrame,
     table_dir: str,

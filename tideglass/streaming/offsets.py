@@ -1,22 +1,31 @@
 """Live checks on the topics' consumers that read each record and commit once, restarts included.
 
-Spark's state store holds a few maxima per partition and group, however long the topics grow.
+Spark's state store holds a few maxima or a short timeline per partition and group, however many
+records the topics have.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import batched
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from tideglass.operators.core.staging import materialize
-from tideglass.operators.feeds import health
+from tideglass.operators.feeds import health, timelines
 from tideglass.operators.feeds.lag import MONITORED, Pairs
+from tideglass.operators.feeds.timelines import PARTITION, Delay, Mark
 from tideglass.sources.tables import Pace
-from tideglass.streaming.running import Job, start
+from tideglass.streaming.running import Job, start, start_with_state
 from tideglass.streaming.sinks import UpsertTable, schema_of
 
 _HEALTH = """
     group_id string, topic string, partition_no bigint, committed_at timestamp, lag_records bigint,
     rewound_by bigint, health string
 """
+_DELAYS = f"topic string, partition_no bigint, {Delay.SCHEMA}"
+_MARKS_AT_ONCE = 50_000
 
 
 def last_offsets(records: DataFrame, table_dir: str, pace: Pace = Pace()) -> Job:
@@ -59,3 +68,38 @@ class ConsumerHealth:
         self._table.upsert(health.partition_health(marks, self._always).subtract(shown), batch_id)
         health.warn_of_empty_topics(marks, self._always)
         self._checked = True
+
+
+def consumer_delays(
+    records: DataFrame,
+    commits: DataFrame,
+    table_dir: str,
+    pace: Pace = Pace(),
+    always: Pairs = MONITORED,
+) -> Job:
+    """Keep a table of each group's :class:`Delay`. A check touches only partitions with news."""
+    changed = (
+        timelines.minute_marks(records, commits)
+        .groupBy(*PARTITION)
+        .transformWithState(_Timelines(always), _DELAYS, "Update", "None")
+        .withColumns({name: F.timestamp_micros(name) for name in ("checked_at", "unread_since")})
+    )
+    table = UpsertTable(table_dir, schema_of(changed), health.MARK_KEY)
+    return start_with_state(changed, table.upsert, table, pace)
+
+
+class _Timelines(StatefulProcessor):
+    def __init__(self, always: Pairs):
+        self._always, self._row = always, Row(*PARTITION, *Delay._fields)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._marks = handle.getListState("marks", Mark.SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        marks = [Mark(*stored) for stored in self._marks.get()]
+        for some in batched(rows, _MARKS_AT_ONCE):
+            marks = timelines.thinned(marks + [Mark(*row[len(key) :]) for row in some])
+        self._marks.put([tuple(mark) for mark in marks])
+        watched = [group for group, topic in self._always if topic == key[0]]
+        for delay in timelines.delays(marks, watched):
+            yield self._row(*key, *delay)

@@ -46,17 +46,18 @@ class Watch:
     keep_days: int | None = None
 
 
-def track_spells(pieces: DataFrame, watch: Watch) -> DataFrame:
-    """A stream of key, ``change``, the next spell's ``resumed_at`` and the fields of a spell.
+def track_spells(pieces: DataFrame, watch: Watch, clocked: bool = False) -> DataFrame:
+    """A stream of key, ``change``, ``over``, the next spell's ``resumed_at`` and a spell's fields.
 
-    The key is whatever columns the pieces have besides those fields. ``resumed_at`` is given only
-    for spells that time out.
+    The key is whatever columns the pieces have besides those fields. ``over`` and ``resumed_at``
+    are given only for spells that time out. Pieces are ``clocked`` if they stem from a wider stream
+    that has been through :func:`with_clock`, so that pings which belong to no key move the timers.
     """
     keys = pieces.drop(*watch.kind._fields).schema.toNullable()
     pieces, timed = pieces.select(*keys.names, *watch.kind._fields), "None"
     if watch.times_out or watch.keep_days is not None:
-        pieces, timed = with_clock(pieces), "EventTime"
-    changes = f"{keys.toDDL()}, change string, resumed_at bigint, {watch.kind.SCHEMA}"
+        pieces, timed = (pieces if clocked else with_clock(pieces)), "EventTime"
+    changes = f"{keys.toDDL()}, change string, over boolean, resumed_at bigint, {watch.kind.SCHEMA}"
     tracker = _Tracker(watch, keys.names)
     return pieces.groupBy(*keys.names).transformWithState(tracker, changes, "Update", timed)
 
@@ -76,7 +77,7 @@ class _Tracker(StatefulProcessor):
 
     def __init__(self, watch: Watch, keys: list[str]):
         self._watch = watch
-        self._row = Row(*keys, "change", "resumed_at", *watch.kind._fields)
+        self._row = Row(*keys, "change", "over", "resumed_at", *watch.kind._fields)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         spell = self._watch.kind.SCHEMA
@@ -89,7 +90,7 @@ class _Tracker(StatefulProcessor):
         clock, timely = clock if clock > 0 else -_NEVER, []
         for piece in (self._watch.kind(*row[len(key) :]) for row in rows):
             if piece.first_at < self._horizon(clock):
-                yield self._row(*key, TOO_LATE, None, *piece)
+                yield self._row(*key, TOO_LATE, None, None, *piece)
             else:
                 timely.append(piece)
         if timely:
@@ -133,13 +134,14 @@ class _Tracker(StatefulProcessor):
         return [self._row(*key, change, *report) for change, report in changes]
 
     def _reports(self, spells: list[Spell], quiet: bool) -> dict[int, tuple]:
-        identity, times_out = self._watch.identity, self._watch.times_out
+        watch, reports = self._watch, {}
         resumptions = [*(spell.first_at for spell in spells[1:]), None]
-        return {
-            getattr(spell, identity): (resumed_at if times_out else None, *spell)
-            for spell, resumed_at in zip(spells, resumptions)
-            if self._watch.reported(spell, quiet or resumed_at is not None)
-        }
+        for spell, resumed_at in zip(spells, resumptions):
+            over = quiet or resumed_at is not None
+            if watch.reported(spell, over):
+                ending = (over, resumed_at) if watch.times_out else (None, None)
+                reports[getattr(spell, watch.identity)] = *ending, *spell
+        return reports
 
     def _horizon(self, clock: int) -> int:
         """The earliest time that a ping may still have."""

@@ -51,7 +51,8 @@ STREAMED_TABLES = {
     "stream_topic_retry_filter": ["topic_records"],
     "stream_consumer_health": ["topic_records", "offset_commits"],
     "stream_consumer_delay": ["topic_records", "offset_commits"],
-    "stream_area_presence": ["vessel_tracks"],
+    # Only the SQL reads the aircraft, through the polygon test that it shares with other queries.
+    "stream_area_presence": ["vessel_tracks", "aircraft_tracks"],
 }
 
 

@@ -7,6 +7,7 @@ import pytest
 from tests.support import tuples
 from tideglass import cli
 from tideglass.settings import ChangeRule, EventFilter, View
+from tideglass.sources.regions import Region
 
 
 def _arguments(line: str) -> dict:
@@ -26,6 +27,8 @@ def test_options_fill_settings_objects():
         "ndvi_change_detection --patch-size 512 --date-pair 20260301 20260311"
     )["rule"]
     assert rule == ChangeRule(512, 0.15, ("20260301", "20260311"))
+    region = _arguments("area_occupancy --aoi-ids 3 5 --store-dir store")["region"]
+    assert region == Region((3, 5), "store")
 
 
 def test_defaults_are_those_of_the_plan():

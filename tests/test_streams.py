@@ -41,6 +41,7 @@ STREAMED_TABLES = {
     "aircraft_feed_to_tracks": ["feed_messages"],
     "stream_ais_dedup": ["feed_messages"],
     "stream_latest_positions": ["vessel_tracks", "aircraft_tracks"],
+    "stream_current_fleet": ["vessel_tracks", "aircraft_tracks"],
     "stream_anomaly_proximity_alerts": ["vessel_tracks"],
     "stream_aircraft_flights": ["aircraft_tracks"],
     "stream_loitering_windows": ["vessel_tracks"],
@@ -235,6 +236,20 @@ def test_upsert_table_carries_all_rows_into_a_new_epoch(spark, tmp_path, monkeyp
     assert all("epoch=2" in path for path in table.read(spark).inputFiles())
 
 
+def test_removed_keys_leave_an_upsert_table_even_if_none_remains(spark, tmp_path, monkeypatch):
+    def keys_after(batch_id: int, *rows: tuple[int, bool]) -> list[dict]:
+        table.upsert(spark.createDataFrame(rows, table.schema), batch_id)
+        return records(table.read(spark), "key")
+
+    monkeypatch.setattr(sinks, "_BATCHES_PER_EPOCH", 2)
+    table = sinks.UpsertTable(str(tmp_path), "key int, gone boolean", ["key"], removed="gone")
+    assert keys_after(0, (1, False), (2, False)) == [{"key": 1}, {"key": 2}]
+    assert keys_after(1, (1, True)) == [{"key": 2}]
+    assert keys_after(2, (2, True)) == []
+    assert tuples(spark.read.parquet(f"{tmp_path}/epoch=1"), "key") == [(2,)]
+    assert keys_after(3, (2, False)) == [{"key": 2}]
+
+
 def test_stored_and_rejected_records_add_up(spark, world_dir, world_rows, tmp_path):
     stored = feeds.vessel_topic_store(spark, world_dir, f"{tmp_path}/tracks")
     rejects = spark.read.parquet(f"{tmp_path}/tracks_rejects")

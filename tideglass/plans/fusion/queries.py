@@ -10,11 +10,13 @@ from tideglass.operators.imagery.scenes import rasters
 from tideglass.operators.tracks import fleet
 from tideglass.operators.tracks.positions import as_assets, latest_vessels
 from tideglass.settings import EventFilter, View
+from tideglass.sources.regions import Region
 from tideglass.sources.tables import read_table, read_tables, read_tiles
 
 
-def _placed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return placement.place_events(*read_tables(spark, data_dir, "anomaly_events", "aoi"))
+def _placed(spark: SparkSession, data_dir: str, region: Region = Region()) -> DataFrame:
+    events = read_table(spark, data_dir, "anomaly_events")
+    return placement.place_events(events, region.areas(spark, data_dir))
 
 
 def _assets(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
@@ -90,11 +92,16 @@ def anomaly_nearest_vessels(
 
 
 def anomaly_activity_window(
-    spark: SparkSession, data_dir: str, radius_km: float = 20.0, hours: float = 24.0
+    spark: SparkSession,
+    data_dir: str,
+    radius_km: float = 20.0,
+    hours: float = 24.0,
+    region: Region = Region(),
 ) -> DataFrame:
     """All traffic near each event during the hours before its detection."""
-    pings = as_assets(*read_tables(spark, data_dir, "vessel_tracks", "aircraft_tracks"))
-    return activity.activity_before_detection(_placed(spark, data_dir), pings, radius_km, hours)
+    placed = _placed(spark, data_dir, region)
+    pings = as_assets(*region.pings_around(data_dir, placed, radius_km))
+    return activity.activity_before_detection(placed, pings, radius_km, hours)
 
 
 def priority_by_radius(

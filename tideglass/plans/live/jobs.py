@@ -17,7 +17,9 @@ from tideglass.settings import EpisodeRule, LoiterRule, OverflightRule
 from tideglass.sources.tables import Pace, read_tables, stream_feed, stream_table
 from tideglass.streaming import aggregates, incremental, keyed
 from tideglass.streaming.offsets import ConsumerHealth, consumer_delays
+from tideglass.streaming.placing import store_by_place
 from tideglass.streaming.retries import RetryFilter
+from tideglass.streaming.roster import current_fleet
 
 
 def stream_latest_positions(
@@ -30,6 +32,32 @@ def stream_latest_positions(
     return aggregates.latest_positions(vessels, aircraft, table_dir, pace).result()
 
 
+def stream_current_fleet(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    pace: Pace = Pace(),
+    hours: float = 24.0,
+    silence_hours: float = 2.0,
+) -> DataFrame:
+    """Keep the position and status of the craft heard lately; timers flag and drop the others."""
+    vessels = stream_table(spark, data_dir, "vessel_tracks", pace)
+    aircraft = stream_table(spark, data_dir, "aircraft_tracks", pace)
+    table_dir = output_folder(spark, table_dir, "current_fleet")
+    look_back, silence = timedelta(hours=hours), timedelta(hours=silence_hours)
+    return current_fleet(vessels, aircraft, table_dir, pace, look_back, silence).result()
+
+
+def stream_track_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep both ping streams stored by place, and tell what the store holds in each map cell."""
+    vessels = stream_table(spark, data_dir, "vessel_tracks", pace)
+    aircraft = stream_table(spark, data_dir, "aircraft_tracks", pace)
+    store_dir = output_folder(spark, store_dir, "track_store")
+    return store_by_place(vessels, aircraft, store_dir, pace).result()
+
+
 def stream_anomaly_proximity_alerts(
     spark: SparkSession,
     data_dir: str,

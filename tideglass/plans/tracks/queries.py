@@ -24,6 +24,7 @@ from tideglass.operators.tracks import (
 )
 from tideglass.operators.tracks.positions import as_assets, recent
 from tideglass.settings import EncounterRule, EpisodeRule, LinkRule, LoiterRule, View
+from tideglass.sources.regions import Region
 from tideglass.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -37,12 +38,14 @@ def _aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "aircraft_tracks")
 
 
-def _centres(spark: SparkSession, data_dir: str, centre: tuple[float, float] | None) -> DataFrame:
+def _centres(
+    spark: SparkSession, data_dir: str, centre: tuple[float, float] | None, region: Region
+) -> DataFrame:
     if centre:
         return spark.range(1).select(
             *[F.lit(float(at)).alias(name) for name, at in zip(SITE, centre)]
         )
-    return area_markers(read_table(spark, data_dir, "aoi")).select("aoi_id", *SITE)
+    return area_markers(region.areas(spark, data_dir)).select("aoi_id", *SITE)
 
 
 def latest_vessel_positions(spark: SparkSession, data_dir: str, view: View = View()) -> DataFrame:
@@ -60,12 +63,14 @@ def vessels_in_radius(
     data_dir: str,
     view: View = View(),
     centre: tuple[float, float] | None = None,
+    region: Region = Region(),
 ) -> DataFrame:
     """The vessels that came near each area's centre, with their last position there.
 
     With a ``centre`` (latitude, longitude), that one point is searched instead.
     """
-    pings, centres = _vessels(spark, data_dir), _centres(spark, data_dir, centre)
+    centres = _centres(spark, data_dir, centre, region)
+    pings, _ = region.pings_around(data_dir, centres, view.radius_km, view.since)
     return positions.last_seen_within(pings, positions.VESSEL_FIELDS, centres, view)
 
 
@@ -74,12 +79,14 @@ def aircraft_in_radius(
     data_dir: str,
     view: View = View(),
     centre: tuple[float, float] | None = None,
+    region: Region = Region(),
 ) -> DataFrame:
     """The aircraft that came near each area's centre, with their last position there.
 
     With a ``centre`` (latitude, longitude), that one point is searched instead.
     """
-    pings, centres = _aircraft(spark, data_dir), _centres(spark, data_dir, centre)
+    centres = _centres(spark, data_dir, centre, region)
+    _, pings = region.pings_around(data_dir, centres, view.radius_km, view.since)
     return positions.last_seen_within(pings, positions.AIRCRAFT_FIELDS, centres, view)
 
 
@@ -196,12 +203,10 @@ def vessel_details(
     return fleet.vessels_with_status(pings, view).drop("loitering").join(figures, "mmsi")
 
 
-def aoi_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def aoi_traffic_summary(spark: SparkSession, data_dir: str, region: Region = Region()) -> DataFrame:
     """Pings and distinct craft strictly inside each area's polygon, by day."""
-    vessels, aircraft, areas = read_tables(
-        spark, data_dir, "vessel_tracks", "aircraft_tracks", "aoi"
-    )
-    return traffic.daily_area_traffic(as_assets(vessels, aircraft), areas)
+    areas = region.areas(spark, data_dir)
+    return traffic.daily_area_traffic(as_assets(*region.pings_in(data_dir, areas)), areas)
 
 
 def traffic_density_grid(
@@ -217,9 +222,13 @@ def approx_distinct_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.distinct_vessel_cube(_vessels(spark, data_dir))
 
 
-def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_speed_quantiles(
+    spark: SparkSession, data_dir: str, region: Region = Region()
+) -> DataFrame:
     """The usual vessel speeds in each area, for tuning the speed thresholds."""
-    return traffic.area_speed_quantiles(*read_tables(spark, data_dir, "vessel_tracks", "aoi"))
+    areas = region.areas(spark, data_dir)
+    pings, _ = region.pings_in(data_dir, areas)
+    return traffic.area_speed_quantiles(pings, areas)
 
 
 def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,9 +265,12 @@ def aoi_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.area_visits(*read_tables(spark, data_dir, "vessel_tracks", "aoi"))
 
 
-def area_occupancy(spark: SparkSession, data_dir: str, absence_minutes: float = 60.0) -> DataFrame:
+def area_occupancy(
+    spark: SparkSession, data_dir: str, absence_minutes: float = 60.0, region: Region = Region()
+) -> DataFrame:
     """How many vessels came, left and lay in each area at once, hour by hour."""
-    pings, areas = read_tables(spark, data_dir, "vessel_tracks", "aoi")
+    areas = region.areas(spark, data_dir)
+    pings, _ = region.pings_in(data_dir, areas)
     stays = occupancy.area_stays(pings, areas, timedelta(minutes=absence_minutes))
     return occupancy.hourly_occupancy(stays)
 

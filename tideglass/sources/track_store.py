@@ -5,19 +5,22 @@ touches, and Parquet's statistics then skip the other row groups and pages withi
 folders are plain Parquet, which any other reader can use as well.
 
 Every addition notes its range of ids and its latest time. So neither storing new pings nor looking
-back a few hours opens the older additions, however many years the store holds.
+back a few hours opens the older additions, however many years the store holds. Small additions of
+one day are merged into a new one, which notes the versions that it replaces.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideglass.functions.times import epoch_micros
+from tideglass.functions.times import DAY, epoch_micros, micros
 from tideglass.operators.core.joins import sized_join
 from tideglass.operators.core.places import PLACE, cell_number, cell_range, with_place
 from tideglass.operators.core.ranges import Range, in_ranges
@@ -27,7 +30,8 @@ from tideglass.sources.schemas import AIRCRAFT_TRACKS, VESSEL_TRACKS, Columns, d
 
 PINGS_PER_REGION = 20_000_000
 
-_NOTE = "_HOLDS_"
+_HOLDS, _REPLACES = "_HOLDS_", "_REPLACES_"
+_WORTH_MERGING = 8
 _LAYOUT = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 500}
 
 
@@ -61,19 +65,43 @@ class PlacedTable(Versions):
             pings = sized_join(pings, unknown.select("id"), size, ["id"], "semi", identifying=True)
             new = _extent_of(unknown)
         if new.pings:
-            self._write(pings.select(*self.columns), new)
+            self._write(with_place(pings.select(*self.columns)), new)
         return new.pings
 
     def extents(self) -> dict[str, Extent]:
-        """What each complete version holds, by its name. No file is opened."""
-        versions = set(map(self.name_of, self.published()))
-        notes = (path.split(f"/{_NOTE}") for path in self.find(f"v*/{_NOTE}*"))
+        """What each version that counts holds, by its name. No file is opened."""
+        holdings, replacements = self._notes(_HOLDS, _REPLACES)
+        replaced = {old for _, old in replacements}
         return {
             version: Extent(*map(int, figures.split("_")))
-            for version, figures in notes
-            if version in versions
+            for version, figures in holdings
+            if version not in replaced
         }
 
+    def compact(self) -> int:
+        """Merge small additions that end on the same UTC day, and return how many those were.
+
+        A merge at least doubles the addition that a ping is in. So both the additions of a day and
+        the times that a ping is rewritten grow only with the logarithm of the day's pings.
+        """
+        extents, days = self.extents(), defaultdict(dict)
+        for version, held in extents.items():
+            days[held.latest // micros(DAY)][version] = held.pings
+        groups = [own for own in map(_mergeable, days.values()) if len(own) >= _WORTH_MERGING]
+        for versions in groups:
+            pings, first_ids, last_ids, ends = zip(*map(extents.get, versions))
+            whole = Extent(sum(pings), min(first_ids), max(last_ids), max(ends))
+            (replacements,) = self._notes(_REPLACES)
+            inherited = [old for version, old in replacements if version in versions]
+            self._write(self._read(versions), whole, [*versions, *inherited])
+        return sum(map(len, groups))
+
+    def superseded(self) -> list[str]:
+        """The folders that merges have replaced. They may be expired in any order."""
+        holdings, replacements = self._notes(_HOLDS, _REPLACES)
+        replaced = {old for _, old in replacements}
+        return [f"{self.path}/{version}" for version, _ in holdings if version in replaced]
+
     def count(self) -> int:
         """The number of stored pings."""
         return sum(extent.pings for extent in self.extents().values())
@@ -88,7 +116,26 @@ class PlacedTable(Versions):
         """
         start = -math.inf if since is None else epoch_micros(since)
         recent = [version for version, held in self.extents().items() if held.latest >= start]
-        return self._read(recent, ranges)
+        return self._read(recent, ranges).drop(PLACE)
+
+    def coverage(self, level: int) -> DataFrame:
+        """The number, box and span of time of the pings in each of the 4^``level`` cells.
+
+        Cells are numbered along the curve, and the one of the invalid positions is -1.
+        """
+        pings = self._read(list(self.extents()))
+        return pings.groupBy(cell_number(PLACE, level).alias("cell")).agg(
+            F.count("*").alias("pings"),
+            *(F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat")),
+            *(F.min("longitude").alias("min_lon"), F.max("longitude").alias("max_lon")),
+            *(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")),
+        )
+
+    def _notes(self, *kinds: str) -> list[list[list[str]]]:
+        """For each kind, the version and text of its notes in the versions complete just now."""
+        complete = set(map(self.name_of, self.published()))
+        found = ([path.split(f"/{kind}") for path in self.find(f"v*/{kind}*")] for kind in kinds)
+        return [[note for note in notes if note[0] in complete] for notes in found]
 
     def _read(self, versions: Sequence[str], ranges: Sequence[Range] | None = None) -> DataFrame:
         def is_wanted(region: str) -> bool:
@@ -98,16 +145,26 @@ class PlacedTable(Versions):
         regions = (path for name in versions for path in self.find(f"{name}/level=*/region=*"))
         folders = [f"{self.path}/{region}" for region in regions if is_wanted(region)]
         rows = read_folders(self.spark, folders, f"{ddl(self.columns)}, {PLACE} bigint")
-        return (rows if ranges is None else rows.where(in_ranges(F.col(PLACE), ranges))).drop(PLACE)
+        return rows if ranges is None else rows.where(in_ranges(F.col(PLACE), ranges))
 
-    def _write(self, pings: DataFrame, extent: Extent) -> None:
+    def _write(self, placed: DataFrame, extent: Extent, replaced: Iterable[str] = ()) -> None:
         """A range sort that includes the id spreads even a single crowded place over many files."""
         level = max(1, math.ceil(math.log(extent.pings / PINGS_PER_REGION, 4)))
-        placed = with_place(pings).withColumn("region", cell_number(PLACE, level))
+        placed = placed.withColumn("region", cell_number(PLACE, level))
+        notes = [_HOLDS + "_".join(map(str, extent)), *(_REPLACES + old for old in replaced)]
         with self.publishing() as version:
             writer = placed.orderBy("region", PLACE, "id").write.options(**_LAYOUT)
             writer.parquet(f"{version}/level={level}", partitionBy="region")
-            Folder(self.spark, f"{version}/{_NOTE}{'_'.join(map(str, extent))}").create()
+            for note in notes:
+                Folder(self.spark, f"{version}/{note}").create()
+
+
+def _mergeable(sizes: Mapping[str, int]) -> list[str]:
+    """As many of the smallest as can be taken without one of them making up over half."""
+    ascending = sorted(sizes, key=sizes.get)
+    totals = zip(ascending, accumulate(map(sizes.get, ascending)))
+    balanced = (taken for taken, (last, total) in enumerate(totals, 1) if 2 * sizes[last] <= total)
+    return ascending[: max(balanced, default=0)]
 
 
 def _extent_of(pings: DataFrame) -> Extent:
@@ -128,6 +185,18 @@ class TrackStore:
         """:meth:`PlacedTable.read` of the vessels and of the aircraft."""
         return self.vessels.read(ranges, since), self.aircraft.read(ranges, since)
 
+    def is_empty(self) -> bool:
+        """Whether no ping of either kind is stored."""
+        return self.vessels.is_empty() and self.aircraft.is_empty()
+
+    def coverage(self, level: int = 8) -> DataFrame:
+        """:meth:`PlacedTable.coverage` of each ``kind``: where and when a search can find pings."""
+        vessels, aircraft = (
+            table.coverage(level).select(F.lit(kind).alias("kind"), "*")
+            for kind, table in (("vessel", self.vessels), ("aircraft", self.aircraft))
+        )
+        return vessels.union(aircraft)
+
     def share_read(self, ranges: Sequence[Range]) -> float:
         """The share of all pings that Parquet decodes for these ranges, by the scans' counts."""
         decoded = sum(rows_decoded(pings.select("id")) for pings in self.read(ranges))

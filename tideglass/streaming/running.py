@@ -57,14 +57,31 @@ def start(
     The checkpoint lives inside the table that it describes, so the two can't get out of step:
     starting the job again on the same table resumes it. A stream that polls is always ``reported``.
     """
+
+    def read() -> DataFrame:
+        return table.read(stream.sparkSession).drop(BATCH)
+
+    return start_in(table.path, stream, handle, read, pace, output_mode, reported)
+
+
+def start_in(
+    folder: str,
+    stream: DataFrame,
+    handle: Handler,
+    read: Callable[[], DataFrame],
+    pace: Pace,
+    output_mode: str = "append",
+    reported: bool = False,
+) -> Job:
+    """:func:`start` a stream that keeps any other kind of output in a folder."""
     spark = stream.sparkSession
     if pace.interval_seconds is None:
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": f"{int(pace.interval_seconds * 1000)} milliseconds"}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    writer = writer.queryName(table.path).option("checkpointLocation", f"{table.path}/_checkpoint")
-    reporter = Reporter(spark, table.path) if reported or "processingTime" in trigger else None
+    writer = writer.queryName(folder).option("checkpointLocation", f"{folder}/_checkpoint")
+    reporter = Reporter(spark, folder) if reported or "processingTime" in trigger else None
     try:
         with _STARTING:
             query = writer.start()
@@ -72,7 +89,7 @@ def start(
         if reporter:
             reporter.close()
         raise
-    return Job(query, lambda: table.read(spark).drop(BATCH), reporter)
+    return Job(query, read, reporter)
 
 
 def start_with_state(

@@ -195,19 +195,25 @@ class UpsertTable:
     """A table in which a key's row from the latest batch counts.
 
     Batches write only the rows that they changed. The first batch of each epoch writes the whole
-    table, so a reader never needs more than one epoch.
+    table, so a reader never needs more than one epoch. A row whose ``removed`` flag is set takes
+    its key out of the table, and the next epoch keeps no trace of it.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
+    removed: str | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch's changed rows."""
         epoch, place = divmod(batch_id, _BATCHES_PER_EPOCH)
         if epoch and not place:
             earlier = self._entries(rows.sparkSession, epoch - 1)
-            rows = self._latest(earlier.unionByName(rows.withColumn(BATCH, F.lit(batch_id))))
+            entries = earlier.unionByName(rows.withColumn(BATCH, F.lit(batch_id)))
+            rows = last_per_key(entries, self.keys, [BATCH])
+            if self.removed:
+                # The batch's own removals stay, or readers might find no sign of the new epoch.
+                rows = rows.where(~F.col(self.removed) | (F.col(BATCH) == batch_id))
         folders = {"epoch": F.lit(epoch), BATCH: F.lit(batch_id)}
         replace_partitions(rows.withColumns(folders), self.path, *folders)
 
@@ -220,7 +226,9 @@ class UpsertTable:
             )
         else:
             epoch = (before - 1) // _BATCHES_PER_EPOCH
-        return self._latest(_written_before(self._entries(spark, epoch), before))
+        entries = _written_before(self._entries(spark, epoch), before)
+        rows = last_per_key(entries, self.keys, [BATCH]).drop(BATCH)
+        return rows.where(~F.col(self.removed)).drop(self.removed) if self.removed else rows
 
     def _entries(self, spark: SparkSession, epoch: int) -> DataFrame:
         schema = f"{self.schema}, {BATCH} bigint"
@@ -228,9 +236,6 @@ class UpsertTable:
             return no_rows(spark, schema)
         return spark.read.schema(schema).parquet(f"{self.path}/epoch={epoch}")
 
-    def _latest(self, entries: DataFrame) -> DataFrame:
-        return last_per_key(entries, self.keys, [BATCH]).drop(BATCH)
-
 
 def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2])

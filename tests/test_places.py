@@ -17,8 +17,10 @@ from tideglass.operators.core.places import key_ranges, with_place
 from tideglass.operators.core.ranges import in_ranges
 from tideglass.operators.core.staging import materialize
 from tideglass.plans.tracks.places import search_track_store, spatial_track_search
+from tideglass.plans.tracks.queries import vessels_in_radius
 from tideglass.sources import track_store
 from tideglass.sources.folders import Folder, read_folders
+from tideglass.sources.regions import Region
 from tideglass.sources.schemas import VESSEL_TRACKS, conform
 from tideglass.sources.tables import read_table
 from tideglass.sources.track_store import TrackStore
@@ -184,6 +186,15 @@ def test_a_circles_edge_holds_to_the_millimetre(spark, rims, centre):
     assert found["distance_km"] == pytest.approx(19.999_999, abs=1e-8, rel=0)
 
 
+@pytest.mark.parametrize("centre", [(55, 179.99), (-89.9, 30)])
+def test_only_the_ellipsoid_tells_apart_two_vessels_on_a_rim(spark, rims, centre):
+    where = {"centre": centre, "region": Region(store_dir=f"{rims}/track_store")}
+    assert vessels_in_radius(spark, rims, **where).count() == 2
+    (found,) = records(vessels_in_radius(spark, rims, **where, on_ellipsoid=True))
+    assert (found["mmsi"], found["received_at"]) == (1, NOW)
+    assert found["distance_km"] == pytest.approx(19.999_999, abs=1e-8, rel=0)
+
+
 def test_a_box_across_the_date_line_with_a_look_back(spark, rims):
     found = search_track_store(spark, rims, box=(54, 56, 179, -179), hours=2)
     assert tuples(found, "asset_id", "pings", "distance_km") == [

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideglass.functions.geodesic import geodesic_km
 from tideglass.functions.times import as_utc, instant
 from tideglass.operators.core.ranking import last_per_key
 from tideglass.operators.core.sequences import PING_ORDER
-from tideglass.operators.core.spatial import radius_join
+from tideglass.operators.core.spatial import geodesic_join, radius_join
 from tideglass.settings import View
 from tideglass.sources.schemas import RECEIVED_DATE
 
@@ -63,16 +64,26 @@ def latest_aircraft(pings: DataFrame, view: View = View()) -> DataFrame:
 
 
 def last_seen_within(
-    pings: DataFrame, fields: Sequence[str], centres: DataFrame, view: View = View()
+    pings: DataFrame,
+    fields: Sequence[str],
+    centres: DataFrame,
+    view: View = View(),
+    on_ellipsoid: bool = False,
 ) -> DataFrame:
     """Per centre, each sender's latest ping inside the radius, even if it has left since.
 
     ``fields`` starts with the sender's column. The columns of ``centres`` other than ``lat`` and
-    ``lon`` identify a centre.
+    ``lon`` identify a centre. Distances are on the sphere, or else on the WGS84 ellipsoid.
     """
     centre_key = [name for name in centres.columns if name not in ("lat", "lon")]
-    inside = radius_join(recent(pings, view).select("id", *fields), centres, view.radius_km)
-    return latest_pings(inside, [*centre_key, fields[0]], [*centre_key, *fields, "distance_km"])
+    keys, shown = [*centre_key, fields[0]], [*centre_key, *fields]
+    pings = recent(pings, view).select("id", *fields)
+    if not on_ellipsoid:
+        inside = radius_join(pings, centres, view.radius_km)
+        return latest_pings(inside, keys, [*shown, "distance_km"])
+    inside = geodesic_join(pings, centres, view.radius_km)
+    distance = geodesic_km("lat", "lon", "latitude", "longitude").alias("distance_km")
+    return latest_pings(inside, keys, [*shown, "lat", "lon"]).select(*shown, distance)
 
 
 def as_assets(vessels: DataFrame, aircraft: DataFrame) -> DataFrame:

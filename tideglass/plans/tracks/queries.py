@@ -64,14 +64,16 @@ def vessels_in_radius(
     view: View = View(),
     centre: tuple[float, float] | None = None,
     region: Region = Region(),
+    on_ellipsoid: bool = False,
 ) -> DataFrame:
     """The vessels that came near each area's centre, with their last position there.
 
-    With a ``centre`` (latitude, longitude), that one point is searched instead.
+    With a ``centre`` (latitude, longitude), that one point is searched instead. Distances are
+    great circles, or geodesics of WGS84 if ``on_ellipsoid``.
     """
     centres = _centres(spark, data_dir, centre, region)
     pings, _ = region.pings_around(data_dir, centres, view.radius_km, view.since)
-    return positions.last_seen_within(pings, positions.VESSEL_FIELDS, centres, view)
+    return positions.last_seen_within(pings, positions.VESSEL_FIELDS, centres, view, on_ellipsoid)
 
 
 def aircraft_in_radius(
@@ -80,14 +82,16 @@ def aircraft_in_radius(
     view: View = View(),
     centre: tuple[float, float] | None = None,
     region: Region = Region(),
+    on_ellipsoid: bool = False,
 ) -> DataFrame:
     """The aircraft that came near each area's centre, with their last position there.
 
-    With a ``centre`` (latitude, longitude), that one point is searched instead.
+    With a ``centre`` (latitude, longitude), that one point is searched instead. Distances are
+    great circles, or geodesics of WGS84 if ``on_ellipsoid``.
     """
     centres = _centres(spark, data_dir, centre, region)
     _, pings = region.pings_around(data_dir, centres, view.radius_km, view.since)
-    return positions.last_seen_within(pings, positions.AIRCRAFT_FIELDS, centres, view)
+    return positions.last_seen_within(pings, positions.AIRCRAFT_FIELDS, centres, view, on_ellipsoid)
 
 
 def vessel_track_history(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideglass.functions.geo import BOX, circle_box
+from tideglass.functions.geodesic import SHORTEST_RATIO
 from tideglass.operators.core.places import key_ranges
 from tideglass.sources.tables import read_table, read_tables
 from tideglass.sources.track_store import TrackStore
@@ -43,5 +44,6 @@ class Region:
     def pings_around(
         self, data_dir: str, centres: DataFrame, radius_km: float, since: datetime | None = None
     ) -> tuple[DataFrame, DataFrame]:
-        """:meth:`pings_in` circles on the sphere around the rows' ``lat`` and ``lon``."""
-        return self.pings_in(data_dir, centres.select(*circle_box("lat", "lon", radius_km)), since)
+        """:meth:`pings_in` circles around the rows' ``lat`` and ``lon``, on sphere or ellipsoid."""
+        around = circle_box("lat", "lon", radius_km / SHORTEST_RATIO)
+        return self.pings_in(data_dir, centres.select(*around), since)

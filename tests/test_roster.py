@@ -8,14 +8,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from tests.rows import NOW, add_rows, aircraft_ping, vessel_ping
+from tests.rows import NOW, add_rows, aircraft_ping, area, event, vessel_ping
 from tests.support import assert_as_specified, tuples
 from tests.test_keyed_streams import FILE_BY_FILE, TICK, deliver
 from tests.test_tracker import OneKey
 from tideglass.functions.times import DAY, HOUR
 from tideglass.operators.tracks.positions import as_assets
 from tideglass.operators.tracks.sightings import LONG_AGO, sightings
-from tideglass.plans.live.jobs import stream_current_fleet
+from tideglass.plans.live.jobs import stream_current_fleet, stream_event_priorities
 from tideglass.sources.schemas import AIRCRAFT_TRACKS, VESSEL_TRACKS, conform
 from tideglass.sources.tables import stream_table
 from tideglass.streaming import roster
@@ -86,6 +86,24 @@ def test_the_state_holds_only_the_current_fleet_however_many_craft_pass(spark, t
         roster.current_fleet(*streams, f"{data_dir}/other", look_back=0 * HOUR)
 
 
+def test_a_priority_rises_with_traffic_and_falls_as_timers_drop_it(spark, tmp_path):
+    def events_after(*pings: tuple[int, timedelta, float]) -> list[tuple]:
+        data_dir = deliver(tmp_path, [vessel_ping(n, NOW + at, lat, 0) for n, at, lat in pings])
+        table = stream_event_priorities(spark, data_dir, f"{data_dir}/events")
+        assert_as_specified(table, "stream_event_priorities", data_dir)
+        return tuples(table, "id", "priority", "nearby_vessels", "overdue_vessels")
+
+    shore, near, far_away = area(1, [(0, 0), (0.1, 0), (0.1, 0.1), (0, 0.1)]), 0.1, 50
+    add_rows(tmp_path, aoi=[shore], aircraft_tracks=[])
+    add_rows(tmp_path, anomaly_events=[event(id=1, confidence=0.7)])
+    assert events_after((1, 0 * HOUR, near), (2, 2 * HOUR, near)) == [(1, "URGENT", 2, 1)]
+    add_rows(tmp_path, anomaly_events=[event(id=2, confidence=0.45)])
+    assert events_after((3, DAY + TICK, far_away)) == [(1, "HIGH", 1, 1), (2, "MEDIUM", 1, 1)]
+    shifts = spark.read.parquet(f"{tmp_path}/events_shifts")
+    shown = tuples(shifts, "id", "previous_priority", "priority", "changed_at")
+    assert shown == [(1, "URGENT", "HIGH", NOW + DAY + TICK)]
+
+
 def test_a_hot_id_leaves_each_task_as_one_sighting(spark):
     numbers = spark.range(60_000, numPartitions=3)
     own = "id", "7 AS mmsi", "timestamp_micros(id) AS received_at", "id % 2 AS speed_knots"

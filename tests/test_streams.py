@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import shutil
 import time
 from datetime import timedelta
 from decimal import Decimal
@@ -42,6 +43,7 @@ STREAMED_TABLES = {
     "stream_ais_dedup": ["feed_messages"],
     "stream_latest_positions": ["vessel_tracks", "aircraft_tracks"],
     "stream_current_fleet": ["vessel_tracks", "aircraft_tracks"],
+    "stream_event_priorities": ["vessel_tracks", "aircraft_tracks"],
     "stream_anomaly_proximity_alerts": ["vessel_tracks"],
     "stream_aircraft_flights": ["aircraft_tracks"],
     "stream_loitering_windows": ["vessel_tracks"],
@@ -193,6 +195,38 @@ def test_batches_are_folded_and_a_closed_day_ends_in_one_piece(spark, tmp_path,
     assert [name[:3] for name in folders[:2]] == ["0-5", "4-5"] and folders[2:] == ["batch_id=6"]
 
 
+@pytest.mark.parametrize("kind, expired", [("FoldedTable", 8), ("UpsertTable", 3)])
+def test_a_table_reads_and_replays_alike_without_its_superseded_folders(
+    spark, tmp_path, monkeypatch, kind, expired
+):
+    def table_in(folder: str):
+        keys = [["id"]] if kind == "UpsertTable" else []
+        return getattr(sinks, kind)(f"{tmp_path}/{folder}", "id long, received_at timestamp", *keys)
+
+    def write(table, batch_id: int) -> None:
+        at = F.lit(NOW + timedelta(days=batch_id // 4))
+        rows = spark.range(batch_id, batch_id + 1).withColumn("received_at", at)
+        (table.upsert if kind == "UpsertTable" else table.append)(rows, batch_id)
+
+    monkeypatch.setattr(sinks, "_BATCHES_PER_EPOCH", 2)
+    monkeypatch.setattr(sinks, "_FOLDS_PER_CLOSED_DAY", 1)
+    whole, slim = table_in("whole"), table_in("slim")
+    for batch_id in range(10):
+        write(whole, batch_id)
+    superseded = set(map(Path, whole.superseded(spark)))
+    # Only files are copied, since an object store keeps no empty folders.
+    for file in Path(whole.path).rglob("*"):
+        if file.is_file() and superseded.isdisjoint(file.parents):
+            copy = Path(slim.path, file.relative_to(whole.path))
+            copy.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copy(file, copy)
+
+    write(slim, 9)
+    assert len(superseded) == expired and slim.superseded(spark) == []
+    for before in (9, None):
+        assert tuples(slim.read(spark, before=before), "id") == [(n,) for n in range(before or 10)]
+
+
 def test_a_reach_of_many_scattered_times_leaves_none_out(spark):
     hours = F.timestamp_seconds(F.col("id") * F.col("id") * 3600)
     rows = spark.range(100).withColumns({"at": hours, "sender": F.col("id") % 3})

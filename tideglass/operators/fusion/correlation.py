@@ -44,21 +44,28 @@ def _most_urgent_first(*tie_break: Column) -> list[Column]:
     return [priority_rank(), -F.col("confidence"), *tie_break, F.col("id")]
 
 
-def correlate(placed: DataFrame, assets: DataFrame, radius_km: float) -> DataFrame:
-    """Placed events with a summary of the current assets within the radius, and a priority."""
+def correlate(
+    placed: DataFrame, assets: DataFrame, radius_km: float, **counted: Column
+) -> DataFrame:
+    """Placed events with a summary of the current assets within the radius, and a priority.
+
+    Each named condition in ``counted`` adds the number of those assets that meet it.
+    """
+    flags = [condition.alias(name) for name, condition in counted.items()]
     activity = (
-        _around_sites(assets.select(*_ASSET_FIELDS), placed, radius_km)
+        _around_sites(assets.select(*_ASSET_FIELDS, *flags), placed, radius_km)
         .groupBy(*SITE)
         .agg(
             F.count_if(F.col("kind") == "vessel").alias("nearby_vessels"),
             F.count_if(F.col("kind") == "aircraft").alias("nearby_aircraft"),
             F.bround(least_distance_km(), 2).alias("nearest_km"),
             F.max("received_at").alias("last_activity"),
+            *[F.count_if(name).alias(name) for name in counted],
         )
     )
     return (
         lookup_join(placed, activity, SITE, "left")
-        .fillna(0, ["nearby_vessels", "nearby_aircraft"])
+        .fillna(0, ["nearby_vessels", "nearby_aircraft", *counted])
         .withColumns(
             {
                 "anomaly_id": anomaly_id(),

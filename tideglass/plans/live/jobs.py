@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from tideglass.operators.feeds.lag import CHECK_SECONDS, MONITORED
 from tideglass.operators.fusion.placement import place_events
 from tideglass.session import output_folder
-from tideglass.settings import EpisodeRule, LoiterRule, OverflightRule
+from tideglass.settings import EpisodeRule, LoiterRule, NearbyRule, OverflightRule
 from tideglass.sources.tables import Pace, read_tables, stream_feed, stream_table
 from tideglass.streaming import aggregates, incremental, keyed
 from tideglass.streaming.offsets import ConsumerHealth, consumer_delays
 from tideglass.streaming.placing import store_by_place
+from tideglass.streaming.priorities import LivePriorities
 from tideglass.streaming.retries import RetryFilter
-from tideglass.streaming.roster import current_fleet
+from tideglass.streaming.roster import current_fleet, fleet_changes
 
 
 def stream_latest_positions(
@@ -48,6 +49,30 @@ def stream_current_fleet(
     return current_fleet(vessels, aircraft, table_dir, pace, look_back, silence).result()
 
 
+def stream_event_priorities(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    pace: Pace = Pace(),
+    hours: float = 24.0,
+    silence_hours: float = 2.0,
+    rule: NearbyRule = NearbyRule(),
+) -> DataFrame:
+    """Keep every event's priority current as craft come near it, leave and fall silent.
+
+    Each change of a priority is also listed in ``<table_dir>_shifts``.
+    """
+
+    def placed() -> DataFrame:
+        return place_events(*read_tables(spark, data_dir, "anomaly_events", "aoi"))
+
+    vessels = stream_table(spark, data_dir, "vessel_tracks", pace)
+    aircraft = stream_table(spark, data_dir, "aircraft_tracks", pace)
+    look_back, silence = timedelta(hours=hours), timedelta(hours=silence_hours)
+    priorities = LivePriorities(placed, output_folder(spark, table_dir, "event_priorities"), rule)
+    return priorities.start(fleet_changes(vessels, aircraft, look_back, silence), pace).result()
+
+
 def stream_track_store(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

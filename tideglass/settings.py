@@ -43,6 +43,19 @@ class View:
         return self.as_of - timedelta(hours=self.hours)
 
 
+@dataclass(frozen=True)
+class NearbyRule:
+    """Which craft of the live fleet count as near an event. Every limit is inclusive."""
+
+    radius_km: float = View.radius_km
+    speed_range: tuple[float, float] = View.speed_range
+    altitude_range: tuple[float, float] = View.altitude_range
+
+    def __post_init__(self) -> None:
+        if self.radius_km <= 0:
+            raise ValueError("radius_km must be positive")
+
+
 @dataclass(frozen=True)
 class EventFilter:
     """Which correlated events an analyst wants to see."""

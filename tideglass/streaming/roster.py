@@ -35,7 +35,24 @@ def current_fleet(
     look_back: timedelta = DAY,
     silence: timedelta = SILENCE,
 ) -> Job:
-    """Keep the latest ping and the ``status`` of every craft that was heard within the look-back.
+    """Keep the latest ping and the status of every craft that was heard within the look-back."""
+    changes = fleet_changes(vessel_pings, aircraft_pings, look_back, silence)
+    table = fleet_table(changes, table_dir)
+    return start_with_state(changes, table.upsert, table, pace)
+
+
+def fleet_table(changes: DataFrame, path: str) -> UpsertTable:
+    """The table that :func:`fleet_changes` add up to."""
+    return UpsertTable(path, schema_of(changes), ASSET, removed="gone")
+
+
+def fleet_changes(
+    vessel_pings: DataFrame,
+    aircraft_pings: DataFrame,
+    look_back: timedelta = DAY,
+    silence: timedelta = SILENCE,
+) -> DataFrame:
+    """A stream of each craft's latest ping and ``status`` as they change, until it is ``gone``.
 
     The clock is the latest ping of either stream, and the look-back includes its start. A craft is
     ``overdue`` once it has been quiet for the length of the ``silence``. Until then an aircraft is
@@ -46,9 +63,7 @@ def current_fleet(
         raise ValueError("The look-back and the silence must have a length")
     by_craft = with_clock(sightings(as_assets(vessel_pings, aircraft_pings))).groupBy(*ASSET)
     roster = _Roster(micros(look_back), micros(silence))
-    changes = _shown(by_craft.transformWithState(roster, _CHANGES, "Update", "EventTime"))
-    table = UpsertTable(table_dir, schema_of(changes), ASSET, removed="gone")
-    return start_with_state(changes, table.upsert, table, pace)
+    return _shown(by_craft.transformWithState(roster, _CHANGES, "Update", "EventTime"))
 
 
 def _shown(changes: DataFrame) -> DataFrame:

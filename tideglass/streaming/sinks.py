@@ -101,9 +101,29 @@ class FoldedTable(AppendTable):
         folds, batches = ([name for own in pieces for name in own[kind]] for kind in (0, 1))
         return self._combined(spark, folds, batches).where(reach.condition(self.time, self.sender))
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders that neither :meth:`read` nor a replay will need again.
+
+        They have all been folded for two epochs, which leaves running readers time to finish.
+        """
+        folder = Folder(spark, self.path)
+        ends = {name: _number(name) for name in folder.find(f"{self.day}=*/{BATCH}=*")}
+        for name in folder.find(f"{_FOLDS}/*/*"):
+            ends[name] = int(name.split("/")[2].split("-")[1])
+        settled = max(ends.values(), default=0) + 1 - 2 * _BATCHES_PER_EPOCH
+        pieces = (self._pieces(spark, day, settled) for day in self._days(spark, Reach()))
+        needed = {name for folds, batches in pieces for name in folds + batches}
+        old = (name for name, end in ends.items() if end < settled and name not in needed)
+        return [f"{self.path}/{name}" for name in old]
+
     def _arranged(self, rows: DataFrame, *folders: str) -> DataFrame:
         return rows.sortWithinPartitions(*folders, *filter(None, [self.sender, self.time]))
 
+    def _days(self, spark: SparkSession, reach: Reach) -> list[str]:
+        """A day whose batches have all been expired may be left only among the folds."""
+        folded = AppendTable(f"{self.path}/{_FOLDS}", self.schema, day=self.day)._days(spark, reach)
+        return sorted({*super()._days(spark, reach), *folded})
+
     def _pieces(
         self, spark: SparkSession, day: str, before: int | None
     ) -> tuple[list[str], list[str]]:
@@ -189,6 +209,10 @@ class RevisableTable:
         """Log changes that are known already, at most one per key, without reading the table."""
         self._log.append(changes.withColumn(_DELETED, withdrawn), batch_id)
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """:meth:`FoldedTable.superseded` of the log."""
+        return self._log.superseded(spark)
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -230,6 +254,11 @@ class UpsertTable:
         rows = last_per_key(entries, self.keys, [BATCH]).drop(BATCH)
         return rows.where(~F.col(self.removed)).drop(self.removed) if self.removed else rows
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders of all epochs but the last two, which no reader or replay will need again."""
+        epochs = sorted(Folder(spark, self.path).find("epoch=*"), key=_number)
+        return [f"{self.path}/{name}" for name in epochs[:-2]]
+
     def _entries(self, spark: SparkSession, epoch: int) -> DataFrame:
         schema = f"{self.schema}, {BATCH} bigint"
         if not Folder(spark, self.path).holds(f"epoch={epoch}"):

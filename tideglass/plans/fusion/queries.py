@@ -10,7 +10,7 @@ from tideglass.operators.imagery.scenes import rasters
 from tideglass.operators.tracks import fleet
 from tideglass.operators.tracks.positions import as_assets, latest_vessels
 from tideglass.settings import EventFilter, View
-from tideglass.sources.regions import Region
+from tideglass.sources.regions import TRACK_TABLES, Region
 from tideglass.sources.tables import read_table, read_tables, read_tiles
 
 
@@ -100,7 +100,7 @@ def anomaly_activity_window(
 ) -> DataFrame:
     """All traffic near each event during the hours before its detection."""
     placed = _placed(spark, data_dir, region)
-    pings = as_assets(*region.pings_around(data_dir, placed, radius_km))
+    pings = as_assets(*region.pings_around(data_dir, TRACK_TABLES, placed, radius_km))
     return activity.activity_before_detection(placed, pings, radius_km, hours)
 
 

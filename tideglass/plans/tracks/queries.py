@@ -24,7 +24,7 @@ from tideglass.operators.tracks import (
 )
 from tideglass.operators.tracks.positions import as_assets, recent
 from tideglass.settings import EncounterRule, EpisodeRule, LinkRule, LoiterRule, View
-from tideglass.sources.regions import Region
+from tideglass.sources.regions import TRACK_TABLES, Region
 from tideglass.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def vessels_in_radius(
     great circles, or geodesics of WGS84 if ``on_ellipsoid``.
     """
     centres = _centres(spark, data_dir, centre, region)
-    pings, _ = region.pings_around(data_dir, centres, view.radius_km, view.since)
+    (pings,) = region.pings_around(data_dir, ["vessel_tracks"], centres, view.radius_km, view.since)
     return positions.last_seen_within(pings, positions.VESSEL_FIELDS, centres, view, on_ellipsoid)
 
 
@@ -90,7 +90,9 @@ def aircraft_in_radius(
     great circles, or geodesics of WGS84 if ``on_ellipsoid``.
     """
     centres = _centres(spark, data_dir, centre, region)
-    _, pings = region.pings_around(data_dir, centres, view.radius_km, view.since)
+    (pings,) = region.pings_around(
+        data_dir, ["aircraft_tracks"], centres, view.radius_km, view.since
+    )
     return positions.last_seen_within(pings, positions.AIRCRAFT_FIELDS, centres, view, on_ellipsoid)
 
 
@@ -210,7 +212,8 @@ def vessel_details(
 def aoi_traffic_summary(spark: SparkSession, data_dir: str, region: Region = Region()) -> DataFrame:
     """Pings and distinct craft strictly inside each area's polygon, by day."""
     areas = region.areas(spark, data_dir)
-    return traffic.daily_area_traffic(as_assets(*region.pings_in(data_dir, areas)), areas)
+    pings = as_assets(*region.pings_in(data_dir, TRACK_TABLES, areas))
+    return traffic.daily_area_traffic(pings, areas)
 
 
 def traffic_density_grid(
@@ -231,7 +234,7 @@ def approx_speed_quantiles(
 ) -> DataFrame:
     """The usual vessel speeds in each area, for tuning the speed thresholds."""
     areas = region.areas(spark, data_dir)
-    pings, _ = region.pings_in(data_dir, areas)
+    (pings,) = region.pings_in(data_dir, ["vessel_tracks"], areas)
     return traffic.area_speed_quantiles(pings, areas)
 
 
@@ -274,7 +277,7 @@ def area_occupancy(
 ) -> DataFrame:
     """How many vessels came, left and lay in each area at once, hour by hour."""
     areas = region.areas(spark, data_dir)
-    pings, _ = region.pings_in(data_dir, areas)
+    (pings,) = region.pings_in(data_dir, ["vessel_tracks"], areas)
     stays = occupancy.area_stays(pings, areas, timedelta(minutes=absence_minutes))
     return occupancy.hourly_occupancy(stays)
 

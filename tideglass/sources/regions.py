@@ -1,5 +1,6 @@
 """The part of the world that a query looks at, and reading no more pings than that takes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,6 +13,8 @@ from tideglass.operators.core.places import key_ranges
 from tideglass.sources.tables import read_table, read_tables
 from tideglass.sources.track_store import TrackStore
 
+TRACK_TABLES = ("vessel_tracks", "aircraft_tracks")
+
 
 @dataclass(frozen=True)
 class Region:
@@ -30,20 +33,26 @@ class Region:
         return areas.where(F.col("aoi_id").isin(*self.aoi_ids)) if self.aoi_ids else areas
 
     def pings_in(
-        self, data_dir: str, boxes: DataFrame, since: datetime | None = None
-    ) -> tuple[DataFrame, DataFrame]:
-        """Vessel and aircraft pings that include all within the rows' boxes from ``since`` on."""
+        self, data_dir: str, tables: Sequence[str], boxes: DataFrame, since: datetime | None = None
+    ) -> list[DataFrame]:
+        """Of each track table, pings that include all within the rows' boxes from ``since`` on."""
         spark = boxes.sparkSession
         if not self.store_dir:
-            return tuple(read_tables(spark, data_dir, "vessel_tracks", "aircraft_tracks"))
+            return read_tables(spark, data_dir, *tables)
         store = TrackStore(spark, self.store_dir)
         if store.is_empty():
             raise FileNotFoundError(f"No pings have been stored under {self.store_dir}")
-        return store.read(key_ranges(boxes.select(*BOX)), since)
+        stored = dict(zip(TRACK_TABLES, store.read(key_ranges(boxes.select(*BOX)), since)))
+        return [stored[name] for name in tables]
 
     def pings_around(
-        self, data_dir: str, centres: DataFrame, radius_km: float, since: datetime | None = None
-    ) -> tuple[DataFrame, DataFrame]:
+        self,
+        data_dir: str,
+        tables: Sequence[str],
+        centres: DataFrame,
+        radius_km: float,
+        since: datetime | None = None,
+    ) -> list[DataFrame]:
         """:meth:`pings_in` circles around the rows' ``lat`` and ``lon``, on sphere or ellipsoid."""
         around = circle_box("lat", "lon", radius_km / SHORTEST_RATIO)
-        return self.pings_in(data_dir, centres.select(*around), since)
+        return self.pings_in(data_dir, tables, centres.select(*around), since)

@@ -12,6 +12,7 @@ from tests.llm.corpora import ODD_ROWS, Writer, bag, frame, with_clashing_column
 from tests.support import session_settings
 from tideglass.llm import linking
 from tideglass.llm.kernels.minhash import Banding, differing_bits
+from tideglass.llm.kernels.set_bitmaps import hopeful_rows, set_bitmaps
 from tideglass.llm.line_dedup import LineSimilarity, dedup_lines
 from tideglass.llm.near_dedup import DocumentSimilarity, drop_near_duplicates, near_duplicates
 from tideglass.llm.prefix_filter import prefix_groups
@@ -201,6 +202,51 @@ def test_a_template_is_linked_as_by_all_pairs_without_pairing_its_slices(spark,
     assert sum(seated) < len(rows) / 5
 
 
+def test_texts_that_share_a_large_group_by_chance_are_sent_to_no_tile(spark, monkeypatch):
+    writer = Writer(15, vocabulary=300)
+    lines = [writer.line(60) for _ in range(1000)]
+    lines += [f"{line} too" for line in lines[:10]]
+    texts = frame(spark, list(enumerate(lines))).withColumnRenamed("doc_id", "node")
+    groups = texts.selectExpr("0L AS pivot", "node", "1L AS shared")
+    seated, forests = [], linking._forests
+
+    def counting(texts, similarity):
+        seated.append(texts.count())
+        return forests(texts, similarity)
+
+    monkeypatch.setattr(linking, "_forests", counting)
+    with Scratch(spark, "strangers") as scratch:
+        found = linking.linked_components(
+            groups, lambda nodes: texts.join(nodes, "node"), LineSimilarity(), scratch
+        )
+        component = dict(found.collect())
+    assert len(component) == 20 and len(set(component.values())) == 10
+    assert all(component[node] == component[1000 + node] for node in range(10))
+    assert sum(seated) < 50
+
+
+@pytest.mark.parametrize("threshold", ["0.3", "0.8", "1"])
+def test_bitmaps_of_any_widths_keep_every_similar_pair_and_few_others(threshold):
+    writer, similarity = Writer(16), LineSimilarity()
+    lengths = [*range(9, 700, 5), 5124]
+    whole = ["".join(writer.choices(ascii_lowercase, k=length)) for length in lengths]
+    cut = [line[: 4 + (len(line) - 4) * writer.choice([2, 3, 4, 5]) // 5] for line in whole]
+    batches = map(pa.array, (whole, cut[:3], cut[3:]))
+    described = [set_bitmaps(*similarity.hashes(batch)) for batch in batches]
+    sizes, words, _ = map(np.concatenate, zip(*described))
+    tile = np.tile(np.arange(len(whole)) % 3, 2)
+    known = np.array([writer.choice([-1, -2, row]) for row in range(len(tile))])
+    sets, linkable = [shingles(line, 5) for line in whole + cut], np.zeros(len(tile), bool)
+    for a, b in combinations(range(len(sets)), 2):
+        if tile[a] == tile[b] and known[a] != known[b]:
+            jaccard = Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+            linkable[[a, b]] |= jaccard >= Fraction(threshold)
+    hopeful = hopeful_rows(tile, known, sizes, words, Fraction(threshold))
+    assert sizes.tolist() == list(map(len, sets))
+    assert linkable.sum() > 20 and hopeful[linkable].all()
+    assert threshold == "0.3" or hopeful[~linkable].mean() < 0.05
+
+
 @pytest.mark.parametrize("length", [9, 14, 44, 204])
 def test_lines_exactly_at_the_threshold_share_a_band(length):
     writer, similarity = Writer(length), LineSimilarity()

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from tideglass.llm.kernels.minhash import (
 )
 from tideglass.llm.kernels.text import by_text_size, code_points
 from tideglass.llm.kernels.tiles import Screen, TileSets
-from tideglass.llm.linking import linked_components
+from tideglass.llm.linking import linked_components, node_join
 from tideglass.llm.scratch import Scratch
 from tideglass.operators.core.arrow import with_columns
 from tideglass.operators.core.joins import lookup_join
@@ -115,11 +115,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         texts = distinct.select("node", "text")
         signed = texts.mapInArrow(sign, "node bigint, bands binary")
         groups = candidate_groups(signed, distinct.count() * similarity.banding.bands, scratch)
-        components = linked_components(
-            groups, lambda nodes: lookup_join(texts, nodes, ["node"]), similarity, scratch
-        )
+        components = linked_components(groups, partial(node_join, texts), similarity, scratch)
 
-        places = lookup_join(distinct.drop("text"), components, ["node"], "left")
+        places = lookup_join(distinct.drop("text"), components, ["node"], "left", identifying=True)
         alone = places.where(F.col("component").isNull()).select("key", "line_no")
         linked = places.where(F.col("component").isNotNull()).groupBy("component")
         firsts = linked.agg(earliest("key", "line_no").alias("first"))
@@ -132,6 +130,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
             by_document.select(F.struct("doc_id", "text_hash").alias("key"), "staying"),
             ["key"],
             "left",
+            identifying=True,
         )
 
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)

@@ -3,6 +3,9 @@
 Groups are cut into *tiles* of bounded size. A task compares the texts of a tile, unites the similar
 ones and returns only a spanning forest, and the forests are merged by graph contraction. A group of
 copies therefore costs in proportion to its size and not to its pairs, yet no connection is lost.
+
+The larger a corpus, the more texts share a group by chance. So candidates first meet as small
+bitmaps of their sets, and a text is sent only to the tiles in which it may really gain a link.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -14,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideglass.llm.kernels.arrays import list_sums, run_offsets, spans_of_weight
+from tideglass.llm.kernels.arrays import list_sums, owners, run_offsets, spans_of_weight
+from tideglass.llm.kernels.set_bitmaps import hopeful_rows, set_bitmaps
+from tideglass.llm.kernels.text import by_text_size, string_bytes
 from tideglass.llm.kernels.tiles import Screen, TileSets
 from tideglass.llm.prefix_filter import prefix_groups
 from tideglass.llm.scratch import Scratch, releasing_shuffles
-from tideglass.operators.core.arrow import values, whole_groups
+from tideglass.operators.core.arrow import pack_bytes, values, whole_groups, with_columns
 from tideglass.operators.core.components import connected_components
 from tideglass.operators.core.crowds import TILE, each_slice, own_slice, tiles_across_components
 from tideglass.operators.core.joins import lookup_join, sized_join
@@ -28,10 +33,16 @@ from tideglass.operators.core.staging import (
     materialize_with_size,
     spread,
 )
-from tideglass.session import ROWS_PER_SLICE, tuning
+from tideglass.session import BROADCAST_BYTES, ROWS_PER_SLICE, tuning
 
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 1 << 17
 _TILE = ["pivot", *TILE]
+_SEAT = [*_TILE, "node", "component"]
+_WEIGHTS = ["weight", "bitmap_weight"]
+
+# Pairing so many slices of bitmaps costs a member about as much as listing its prefix would.
+_SLICES_WORTH_PAIRING = 16
 
 
 class Similarity(Protocol):
@@ -61,22 +72,26 @@ def linked_components(
     to a table of nodes their ``text``, and anything that the screen needs.
 
     First each slice of a large group is linked on its own, together with the group's most central
-    member. That settles a crowd of copies. A group that is still in many pieces, as the pages of a
-    template are, is replaced by its :func:`prefix_groups`, which are linked in the same way. Only
-    where a group has several components even then are its slices paired, and never two that both
-    belong to its largest component.
+    member. That settles a crowd of copies. Members whose bitmaps rule out any further link then
+    leave the group, which settles a crowd of strangers. A group that is still in many pieces, as
+    the pages of a template may be, is replaced by its :func:`prefix_groups`, which are linked the
+    same way. Only where a group has several components even then are its slices paired, and never
+    two that both belong to its largest component.
     """
     groups = materialize_compactly(groups)
     nodes = groups.groupBy("node").agg(F.sum("shared").alias("centrality"))
     # Every row weighs something, which limits a slice to a twentieth of ``rowsPerSlice`` rows.
     row_bytes = _SLICE_BYTES // max(2, tuning(groups.sparkSession, ROWS_PER_SLICE) // 20)
     weight = F.octet_length("text").cast("long") + row_bytes
-    linker = _Linker(scratch.table(with_texts(nodes).withColumn("weight", weight)), similarity)
+    texts = _with_bitmaps(with_texts(nodes).withColumn("weight", weight), similarity)
+    # A slice holds up to sixteen times as many bitmaps as texts.
+    light = F.greatest(F.octet_length("bitmap"), F.lit(row_bytes // 16)).cast("long")
+    linker = _Linker(scratch.table(texts.withColumn("bitmap_weight", light)), similarity)
 
     crowded = linker.link_slices(groups, centre=F.max_by("node", "centrality"))
     if crowded is None:
         return linker.components
-    tangled, size = materialize_with_size(_tangled_groups(crowded))
+    tangled, size = materialize_with_size(_tangled_groups(crowded, "weight", slices=1))
     if size:
         inside = sized_join(crowded, tangled, size, ["pivot"], "semi")
         crowded = sized_join(crowded, tangled, size, ["pivot"], "anti")
@@ -87,6 +102,21 @@ def linked_components(
     return linker.components
 
 
+def node_join(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Join ``lookup`` onto bulky rows, one per ``node``, without shuffling those that it lacks.
+
+    Nodes are mostly numbered consecutively. So where the lookup is too large to broadcast, a bit
+    for each of its nodes usually isn't.
+    """
+    lookup, size = materialize_with_size(lookup)
+    if size > tuning(rows.sparkSession, BROADCAST_BYTES):
+        word, bit = F.shiftright("node", 6), F.expr("shiftleft(1L, int(node & 63))")
+        wanted = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        marked = lookup_join(rows.withColumn("_word", word), wanted, ["_word"], identifying=True)
+        rows = marked.where(bit.bitwiseAND(F.col("_bits")) != 0).drop("_word", "_bits")
+    return sized_join(rows, lookup, size, ["node"], identifying=True)
+
+
 class _Linker:
     """The candidates' texts, the links found among them so far, and the ``components`` of those."""
 
@@ -95,9 +125,9 @@ class _Linker:
         self._links = self.components = None
 
     def link_slices(self, groups: DataFrame, centre: Column) -> DataFrame | None:
-        """Link within each slice. Returns the members of groups with several, if there are any."""
+        """Link within each slice. If any group has several, returns their unsettled members."""
         members = materialize_compactly(
-            groups.join(self._texts.select("node", "centrality", "weight"), "node")
+            groups.join(self._texts.select("node", "centrality", *_WEIGHTS), "node")
         )
         slices = F.ceil(F.sum(_slice_share()) / _SLICE_BYTES).alias("slices")
         sized = members.groupBy("pivot").agg(slices, centre.alias("centre"))
@@ -106,25 +136,44 @@ class _Linker:
             "pivot", "node", F.zeroifnull(own_slice(["pivot"], F.col("slices"))).alias("low")
         )
         centre_seats = large.select("pivot", "centre", each_slice(F.col("slices")))
-        seats = self._labelled(own_seats.union(centre_seats).withColumn("high", F.col("low")))
-        self._link(lookup_join(self._texts, seats, ["node"]))
+        self._link(self._labelled(own_seats.union(centre_seats).withColumn("high", F.col("low"))))
         if not large_bytes:
             return None
         in_large = sized_join(members, large, large_bytes, ["pivot"], "semi")
-        return materialize_compactly(self._labelled(in_large.select("pivot", "node", "weight")))
+        return self._unsettled(self._labelled(in_large.select("pivot", "node", *_WEIGHTS)))
 
     def regroup(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
         """The nodes' prefix groups, whose pivots are inverted to keep them apart from others."""
-        texts = lookup_join(self._texts, nodes, ["node"])
+        texts = node_join(self._texts.select("node", "text"), nodes)
         groups = prefix_groups(texts, self._similarity.hashes, _exact(self._similarity), scratch)
         return groups.withColumn("pivot", F.bitwise_not("pivot"))
 
     def link_across_slices(self, members: DataFrame) -> None:
         """Compare whatever else of a group is still apart."""
         tiles = tiles_across_components(members, ["pivot"], _slice_share(), _SLICE_BYTES)
-        seats, seat_bytes = materialize_with_size(tiles.select(*_TILE, "node", "component"))
+        seats, seat_bytes = materialize_with_size(tiles.select(*_SEAT))
         if seat_bytes:
-            self._link(sized_join(self._texts, seats, seat_bytes, ["node"], identifying=True))
+            self._link(seats)
+
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """The members that may be similar to one of another component, in any slice of their group.
+
+        A group in too many pieces to pair even its bitmaps stays whole.
+        """
+        members = materialize_compactly(members)
+        vast, size = materialize_with_size(
+            _tangled_groups(members, "bitmap_weight", _SLICES_WORTH_PAIRING)
+        )
+        whole = sized_join(members, vast, size, ["pivot"], "semi")
+        paired = sized_join(members, vast, size, ["pivot"], "anti")
+        share = _slice_share("bitmap_weight")
+        tiles = tiles_across_components(paired, ["pivot"], share, _SLICE_BYTES)
+        hopeful = self._hopeful(tiles).drop(*TILE).distinct()
+        return materialize_compactly(hopeful.unionByName(whole))
+
+    def _hopeful(self, seats: DataFrame) -> DataFrame:
+        bitmaps = self._texts.select("node", "size", "bitmap")
+        return _hopeful_seats(node_join(bitmaps, seats), _exact(self._similarity))
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         if self.components is None:
@@ -132,25 +181,53 @@ class _Linker:
         known = lookup_join(rows, self.components, ["node"], "left")
         return known.withColumn("component", F.coalesce("component", "node"))
 
-    def _link(self, seated: DataFrame) -> None:
+    def _link(self, seats: DataFrame) -> None:
+        seated = node_join(self._texts.drop("size", "bitmap"), self._hopeful(seats))
         found = _forests(seated, self._similarity)
         self._links = found if self._links is None else self._links.union(found)
         self.components = materialize(connected_components(self._links))
 
 
-def _tangled_groups(members: DataFrame) -> DataFrame:
-    """The groups with so much outside their largest component that pairing slices would be dear."""
-    parts = members.groupBy("pivot", "component").agg(F.sum(_slice_share()).alias("weight"))
+def _tangled_groups(members: DataFrame, weight: str, slices: int) -> DataFrame:
+    """The groups that fill more than so many slices outside their largest component."""
+    parts = members.groupBy("pivot", "component").agg(F.sum(_slice_share(weight)).alias("weight"))
     outside = parts.groupBy("pivot").agg((F.sum("weight") - F.max("weight")).alias("weight"))
-    return outside.where(F.col("weight") > _SLICE_BYTES).select("pivot")
+    return outside.where(F.col("weight") > slices * _SLICE_BYTES).select("pivot")
 
 
 def _exact(similarity: Similarity) -> Fraction:
     return Fraction(similarity.threshold).limit_denominator(1_000_000)
 
 
-def _slice_share() -> Column:
-    return F.least("weight", F.lit(_SLICE_BYTES // 2))
+def _slice_share(weight: str = "weight") -> Column:
+    return F.least(weight, F.lit(_SLICE_BYTES // 2))
+
+
+def _with_bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the ``size`` and the parity ``bitmap`` of each text's set."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches, _BATCH_BYTES):
+            sizes, words, offsets = set_bitmaps(*similarity.hashes(batch.column("text")))
+            bitmaps = pack_bytes(words.view(np.uint8), 8 * offsets)
+            yield with_columns(batch, size=sizes, bitmap=bitmaps)
+
+    schema = f"{texts.schema.toNullable().toDDL()}, size bigint, bitmap binary"
+    return texts.mapInArrow(describe, schema)
+
+
+def _hopeful_seats(seated: DataFrame, threshold: Fraction) -> DataFrame:
+    """The seats whose ``size`` and ``bitmap`` allow a link to another component in their tile."""
+
+    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, _TILE):
+            tile = owners(run_offsets(*values(batch, *_TILE)))
+            words = string_bytes(batch.column("bitmap"))[0].view(np.uint64)
+            hopeful = hopeful_rows(tile, *values(batch, "component", "size"), words, threshold)
+            yield batch.drop_columns(["size", "bitmap"]).filter(hopeful)
+
+    tiles = spread(seated, *_TILE).sortWithinPartitions(*_TILE)
+    return tiles.mapInArrow(sift, seated.drop("size", "bitmap").schema.toNullable())
 
 
 def _forests(seated: DataFrame, similarity: Similarity) -> DataFrame:

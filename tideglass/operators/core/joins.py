@@ -38,18 +38,23 @@ def _heaviest(counts: DataFrame, keys: Sequence[str], threshold: int) -> DataFra
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    identifying: bool = False,
 ) -> DataFrame:
     """Join ``lookup`` onto ``rows``: broadcast if it measures small, salted otherwise.
 
     Spark can't foresee the size of a derived table, and by the time adaptive execution learns it
     the large side has been shuffled already. Measuring first saves that shuffle. ``how`` is any
-    join type that adds no rows for unmatched lookup keys: inner, left, semi or anti.
+    join type that adds no rows for unmatched lookup keys: inner, left, semi or anti. Keys that are
+    ``identifying`` need no salt; see :func:`sized_join`.
     """
     if _is_tiny_scan(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     lookup, size = materialize_with_size(lookup)
-    return sized_join(rows, lookup, size, keys, how)
+    return sized_join(rows, lookup, size, keys, how, identifying=identifying)
 
 
 def _is_tiny_scan(rows: DataFrame) -> bool:

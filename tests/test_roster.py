@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +16,7 @@ from tests.test_keyed_streams import FILE_BY_FILE, TICK, deliver
 from tests.test_tracker import OneKey
 from tideglass.functions.times import DAY, HOUR
 from tideglass.operators.tracks.positions import as_assets
-from tideglass.operators.tracks.sightings import LONG_AGO, sightings
+from tideglass.operators.tracks.sightings import LONG_AGO, _condensed, sightings
 from tideglass.plans.live.jobs import stream_current_fleet, stream_event_priorities
 from tideglass.sources.schemas import AIRCRAFT_TRACKS, VESSEL_TRACKS, conform
 from tideglass.sources.tables import stream_table
@@ -111,3 +113,26 @@ def test_a_hot_id_leaves_each_task_as_one_sighting(spark):
     found = sightings(as_assets(vessels, conform(numbers.limit(0), AIRCRAFT_TRACKS)))
     ends = (19_999, 39_999, 59_999)
     assert tuples(found, "id", "moving_at", "docked_at") == [(end, end, end - 1) for end in ends]
+
+
+@pytest.mark.parametrize("craft", [1000, 150_000])
+def test_condensing_holds_little_however_many_pings_and_craft_a_task_reads(craft):
+    pings, held, before = 600_000, [], pa.total_allocated_bytes()
+
+    def batches():
+        for ids in np.arange(pings).reshape(-1, 10_000):
+            held.append(pa.total_allocated_bytes() - before)
+            names = {"kind": ["vessel"] * len(ids), "asset_name": ["x" * 100] * len(ids)}
+            times = {"last_at": ids, "id": ids, "moving_at": ids, "docked_at": -ids}
+            batch = pa.record_batch({**names, "asset_id": (ids % craft).astype(str), **times})
+            yield batch.cast(pa.schema(field.with_nullable(False) for field in batch.schema))
+
+    found = {name: np.full(craft, LONG_AGO) for name in ("id", "moving_at", "docked_at")}
+    for rows in _condensed(batches()):
+        whose = np.asarray(rows["asset_id"].cast("int64"))
+        for name, latest in found.items():
+            np.maximum.at(latest, whose, np.asarray(rows[name]))
+    last = list(range(pings - craft, pings))
+    assert found["id"].tolist() == found["moving_at"].tolist() == last
+    assert (-found["docked_at"]).tolist() == list(range(craft))
+    assert max(held) < 25 << 20

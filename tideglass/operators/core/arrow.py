@@ -39,6 +39,12 @@ def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Record
         yield pa.concat_batches(pending)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and numpy have freed. A worker outlives its task and would keep that."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def unpack_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """All items of a list column in one array, and where each list starts and the last ends."""
     offsets = np.asarray(lists.offsets)

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideglass.functions.labels import SPEED_NOT_AVAILABLE, is_moving
-from tideglass.operators.core.arrow import gathered, group_starts, values, with_columns
+from tideglass.operators.core.arrow import gathered, release_memory, values
 
 ASSET = ("kind", "asset_id")
 ASSET_SCHEMA = "kind string, asset_id string"
 LONG_AGO = -(1 << 62)
 
 _MOTIONS = ["moving_at", "docked_at"]
-_PINGS_AT_ONCE = 1 << 18
+_PINGS_AT_ONCE = 1 << 14
+_CRAFT_AT_ONCE = 1 << 16
 
 
 class Sighting(NamedTuple):
@@ -65,7 +66,8 @@ class Sighting(NamedTuple):
 def sightings(asset_pings: DataFrame) -> DataFrame:
     """Pings, streaming or not, as the ``ASSET`` and a :class:`Sighting` each. Nothing is shuffled.
 
-    Every task gives one row per craft for each few hundred thousand pings that it reads.
+    A task folds its pings into one row per craft as it reads them, and passes these on whenever it
+    holds some tens of thousands. So its memory grows with neither the pings nor the fleet.
     """
     at, known = F.unix_micros("received_at"), F.col("speed_knots") != SPEED_NOT_AVAILABLE
     times = {
@@ -78,9 +80,22 @@ def sightings(asset_pings: DataFrame) -> DataFrame:
 
 
 def _condensed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
     for some in gathered(batches, _PINGS_AT_ONCE):
-        ordered = some.sort_by([(name, "ascending") for name in (*ASSET, "last_at", "id")])
-        starts = np.flatnonzero(group_starts(ordered, ASSET))
-        latest = ordered.take(np.append(starts[1:], len(ordered)) - 1)
-        maxima = (np.maximum.reduceat(times, starts) for times in values(ordered, *_MOTIONS))
-        yield with_columns(latest.drop_columns(_MOTIONS), **dict(zip(_MOTIONS, maxima)))
+        held = [_one_per_craft(pa.concat_batches([*held, some]))]
+        if len(held[0]) >= _CRAFT_AT_ONCE:
+            yield held.pop()
+    yield from held
+    release_memory()
+
+
+def _one_per_craft(rows: pa.RecordBatch) -> pa.RecordBatch:
+    kind, asset_id = (
+        np.asarray(rows[name].dictionary_encode("encode").indices, np.int64) for name in ASSET
+    )
+    craft = kind << 32 | asset_id
+    order = np.lexsort([*values(rows, "id", "last_at"), craft])
+    starts = np.flatnonzero(np.diff(craft[order], prepend=-1))
+    latest = rows.drop_columns(_MOTIONS).take(order[np.append(starts[1:], len(rows)) - 1])
+    maxima = (np.maximum.reduceat(times[order], starts) for times in values(rows, *_MOTIONS))
+    return pa.record_batch([*latest.columns, *maxima], schema=rows.schema)

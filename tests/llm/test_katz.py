@@ -1,6 +1,7 @@
 """Katz backoff against a model in dictionaries, whose probabilities are shown to sum to one."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -12,8 +13,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, Writer, frame, with_clashing_columns, words_of
+from tideglass.llm.katz import blocks, shards
+from tideglass.llm.katz.blocks import Block
 from tideglass.llm.katz.model import KatzModel, fit_and_score
-from tideglass.llm.kernels.varints import pack_sorted, unpack_sorted
+from tideglass.llm.katz.orders import Order
+from tideglass.llm.kernels.varints import pack_sorted, unpack_integers, unpack_sorted
 
 START, END, UNKNOWN = " start", " end", " unknown"
 
@@ -130,6 +134,27 @@ def test_without_training_rows_every_score_is_zero(spark, rows, tmp_path):
     assert_scores(scores, rows, PlainKatz([], 2))
 
 
+def test_a_block_sends_its_counts_in_under_ninety_bytes_a_token():
+    tokens = 1_000_000
+    documents = pa.record_batch({"doc_id": [1], "train": [True], "n_tokens": [tokens]})
+    hashes = np.append(np.random.default_rng(5).integers(1, 5000, tokens - 1), 0).astype(np.uint64)
+    block = Block(pa.table(blocks._hashed_block(0, (documents,), (hashes,))))
+    unigrams = Order(1, 1, 1, tokens).discounted([0] * 6)
+    asked = block.word_packets(unigrams)
+    answers = shards.word_answers(asked, shards.counted_words(asked), unigrams)
+    row = block.with_words(answers, unigrams, tokens, 5000)
+
+    tracemalloc.start()
+    try:
+        packets = Block(row).count_packets(Order(2, 100, 1, tokens), tokens)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert packets["shard"].to_pylist() == list(range(100))
+    assert (unpack_integers(packets["counts"])[0] >> 1).sum() == tokens
+    assert peak < 90 * tokens
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 2**40)), max_size=9), max_size=5)

@@ -12,9 +12,9 @@ from tideglass.llm.kernels.arrays import (
     grouped,
     list_sums,
     offsets_of,
-    row_keys,
     row_order,
     run_offsets,
+    spans_of_weight,
 )
 from tideglass.llm.kernels.text import by_text_size, hash_strings, split_words
 from tideglass.llm.kernels.varints import (
@@ -37,6 +37,9 @@ SCORED = f"{_DOCUMENTS}, n_known array<bigint>, base_score array<double>, score
 # No word is empty, so the hash of the empty string is free for the token that ends a document.
 _END_HASH = 0
 
+# What is known of every token is held in 32 bits if it fits; wider figures only for so many.
+_TOKENS_AT_ONCE = 1 << 16
+
 
 def numbered_schema(n: int) -> str:
     """The schema of blocks that have been scored up to order ``n``, ready for the next one."""
@@ -91,24 +94,25 @@ class _Routes:
         totals: np.ndarray,
     ):
         """The tokens' ``grams`` are in the block's own small numbers for the ascending ``ids``."""
-        self._ids = [ids.take(column) for column in grams]
-        self._shard = order.shard_of(self._ids, totals)
-        sequence = row_order([self._shard, *grams])
-        self.places, self.offsets = places.take(sequence), run_offsets(
-            row_keys(grams).take(sequence)
-        )
-        self._examples = sequence.take(self.offsets[:-1])
-
-    def examples(self) -> np.ndarray:
-        """The place of one token of each n-gram."""
-        return self.places.take(self.offsets[:-1])
-
-    def shards(self) -> np.ndarray:
-        ends = np.searchsorted(self.offsets, np.bincount(self._shard).cumsum())
-        return np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-
-    def ids(self) -> list[np.ndarray]:
-        return [column.take(self._examples) for column in self._ids]
+        shard = np.empty(len(places), np.int32)
+        for some in _steps(len(places)):
+            shard[some] = order.shard_of([ids.take(column[some]) for column in grams], totals[some])
+        sequence = row_order([shard, *grams])
+        self._ids, self._grams = ids, [column.take(sequence) for column in grams]
+        self._shard, self.places = shard, places.take(sequence)
+        del sequence
+        self.offsets = _narrowed(run_offsets(*self._grams))
+
+    def parts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few shards at a time, their n-grams' ``offsets`` and each one's shard."""
+        cuts = np.searchsorted(self.offsets, offsets_of(np.bincount(self._shard, minlength=1)))
+        sizes = np.diff(cuts)
+        for first, stop in spans_of_weight(sizes, _TOKENS_AT_ONCE):
+            offsets = self.offsets[cuts[first] : cuts[stop] + 1].astype(np.int64)
+            yield offsets, np.repeat(np.arange(first, stop), sizes[first:stop])
+
+    def ids(self, offsets: np.ndarray) -> list[np.ndarray]:
+        return [self._ids.take(column.take(offsets[:-1])) for column in self._grams]
 
 
 class Block:
@@ -157,20 +161,27 @@ class Block:
         """The distinct training n-grams, with counts and what the order below knows of each."""
         totals = self._totals(order.n)
         routes = self._gram_routes(order, self._training(), totals)
-        cuts, packets = self._gram_packets(order, routes)
-        examples = routes.examples()
-        split = (totals > order.part_tokens).take(examples)
-        lower_codes, lower_totals = self._below(order.n, examples, tokens)
-        packets["counts"] = pack_integers(np.diff(routes.offsets) << 1 | split, cuts)
-        packets["lower_codes"] = pack_integers(lower_codes, cuts)
-        packets["lower_totals"] = pack_runs(lower_totals, cuts)
-        return pa.table(packets)
+        lower_codes, lower_totals = self._below(order.n, tokens)
+        tables = []
+        for offsets, shards in routes.parts():
+            cuts, packets = self._gram_packets(order, routes.ids(offsets), shards)
+            examples = routes.places.take(offsets[:-1]).astype(np.int64)
+            split = totals.take(examples) > order.part_tokens
+            packets["counts"] = pack_integers(np.diff(offsets) << 1 | split, cuts)
+            packets["lower_codes"] = pack_integers(lower_codes.take(examples), cuts)
+            packets["lower_totals"] = pack_runs(lower_totals[examples], cuts)
+            tables.append(pa.table(packets))
+        return pa.concat_tables(tables).combine_chunks()
 
     def question_packets(self, order: Order) -> pa.Table:
         """The other documents' distinct n-grams. One with an unseen context needs no answer."""
         totals = self._totals(order.n)
         routes = self._gram_routes(order, ~self._training() & (totals > 0), totals)
-        return pa.table(self._gram_packets(order, routes)[1])
+        tables = [
+            pa.table(self._gram_packets(order, routes.ids(offsets), shards)[1])
+            for offsets, shards in routes.parts()
+        ]
+        return pa.concat_tables(tables).combine_chunks()
 
     def with_answers(self, answers: pa.Table, order: Order, lower: Order, tokens: int) -> pa.Table:
         """The block scored by one more order, which is one step of the recursion for each token.
@@ -179,24 +190,37 @@ class Block:
         multiplied by the context's backoff weight.
         """
         totals = self._totals(order.n)
-        codes, changes = np.zeros(len(totals), np.int64), np.zeros(len(totals))
-        for counted in (True, False):
+        codes, changes = self._answered(answers, order, totals)
+        lower_codes, lower_totals = self._below(order.n, tokens)
+        for some in _steps(len(codes)):
+            seen = some.start + np.flatnonzero(codes[some] > 0)
+            below = lower.probability(lower_codes[seen], lower_totals[seen])
+            changes[seen] = np.log10(order.probability(codes[seen], totals[seen]) / below)
+        score = self._listed("score") + list_sums(changes, self.offsets)
+        return self._with(score=_cell(score), **{f"codes{order.n}": pack_integers(codes)})
+
+    def _answered(
+        self, answers: pa.Table, order: Order, totals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each token its n-gram's code and, if that is 0, its log10 backoff weight."""
+
+        def as_asked(counted: bool) -> tuple[bool, np.ndarray, np.ndarray]:
             routes = self._gram_routes(order, (self._training() == counted) & (totals > 0), totals)
+            return counted, routes.places, np.diff(routes.offsets)
+
+        asked = as_asked(True), as_asked(False)
+        codes, log_backoff = np.zeros(len(totals), np.int64), np.zeros(len(totals))
+        for counted, places, repeats in asked:
             own = answers.filter(pc.equal(answers["counted"], counted))
-            answered, repeats = unpack_integers(own["codes"])[0], np.diff(routes.offsets)
+            answered = _narrowed(unpack_integers(own["codes"])[0])
             weights = np.repeat(unpack_words(own["log_backoff"], float)[0], repeats[answered == 0])
-            codes[routes.places] = as_sent = np.repeat(answered, repeats)
-            changes[routes.places[as_sent == 0]] = weights
-
-        seen = np.flatnonzero(codes > 0)
-        below = lower.probability(*self._below(order.n, seen, tokens))
-        changes[seen] = np.log10(order.probability(codes[seen], totals[seen]) / below)
-        score = self._listed("score") + list_sums(changes, self.offsets)
-        return self._with(score=_cell(score), **{f"codes{order.n}": pack_integers(codes)})
+            codes[places] = as_sent = np.repeat(answered, repeats)
+            log_backoff[places[as_sent == 0]] = weights
+        return _narrowed(codes), log_backoff
 
     def _integers(self, name: str) -> np.ndarray:
         if name not in self._unpacked:
-            self._unpacked[name] = unpack_integers(self._row[name])[0]
+            self._unpacked[name] = _narrowed(unpack_integers(self._row[name])[0])
         return self._unpacked[name]
 
     def _listed(self, name: str) -> np.ndarray:
@@ -223,10 +247,10 @@ class Block:
         training_documents = self._integers("codes1")[self.tokens[-1]] >> 1
         return self._previous(self._codes(n - 1) >> 1, training_documents)
 
-    def _below(self, n: int, places: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray]:
-        """For some tokens, the code and the context's total in the order below ``n``."""
-        totals = self._totals(n - 1).take(places) if n > 2 else np.full(len(places), tokens)
-        return self._codes(n - 1).take(places), totals
+    def _below(self, n: int, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, the code and the context's total in the order below ``n``."""
+        totals = self._totals(n - 1) if n > 2 else np.broadcast_to(tokens, len(self.tokens))
+        return self._codes(n - 1), totals
 
     def _addressed(self, shard: np.ndarray) -> tuple[np.ndarray, dict]:
         """For items sorted by shard, the offsets of the packets and their addresses."""
@@ -241,18 +265,27 @@ class Block:
         return hashes, sequence, *self._addressed(shard[sequence])
 
     def _gram_routes(self, order: Order, chosen: np.ndarray, totals: np.ndarray) -> _Routes:
-        places, shifted, context = np.flatnonzero(chosen), self.tokens, []
+        places, shifted, context = _narrowed(np.flatnonzero(chosen)), self.tokens, []
         for _ in range(order.n - 1):
             shifted = self._previous(shifted, self.tokens[-1])
-            context.append(shifted.take(places))
+            context.append(shifted[chosen])
         (ids,), _ = unpack_sorted([self._row["ids"]])
-        return _Routes(
-            order, places, [*context, self.tokens.take(places)], ids, totals.take(places)
-        )
+        return _Routes(order, places, [*context, self.tokens[chosen]], ids, totals[chosen])
+
+    def _gram_packets(
+        self, order: Order, ids: list[np.ndarray], shards: np.ndarray
+    ) -> tuple[np.ndarray, dict]:
+        cuts, address = self._addressed(shards)
+        return cuts, {**address, **dict(zip(order.id_columns, pack_sorted(ids, cuts)))}
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in 32 bits, if that leaves room to double them."""
+    return values.astype(np.int32) if values.max(initial=0) < 1 << 30 else values
+
 
-    def _gram_packets(self, order: Order, routes: _Routes) -> tuple[np.ndarray, dict]:
-        cuts, address = self._addressed(routes.shards())
-        return cuts, {**address, **dict(zip(order.id_columns, pack_sorted(routes.ids(), cuts)))}
+def _steps(count: int) -> Iterator[slice]:
+    return (slice(start, start + _TOKENS_AT_ONCE) for start in range(0, count, _TOKENS_AT_ONCE))
 
 
 def _in_place(values: np.ndarray, sequence: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Estimating a Katz backoff model into partitioned tables, and scoring documents with them."""
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Self
@@ -16,6 +16,7 @@ from tideglass.llm.katz import blocks, shards
 from tideglass.llm.katz.blocks import Block
 from tideglass.llm.katz.orders import SMALL_COUNTS, Order
 from tideglass.llm.scratch import Scratch, read_bucketed, write_bucketed
+from tideglass.operators.core.arrow import release_memory
 from tideglass.operators.core.staging import materialize
 from tideglass.session import shuffle_partitions
 
@@ -65,7 +66,9 @@ class KatzModel:
 
     def _add_words(self, corpus: "_Corpus", order: Order) -> None:
         packets = corpus.packets(partial(Block.word_packets, unigrams=order), shards.WORD_PACKETS)
-        words = _by_shard(packets, order).applyInArrow(shards.counted_words, shards.WORDS)
+        words = _by_shard(packets, order).applyInArrow(
+            lambda own: _tidily(shards.counted_words, own), shards.WORDS
+        )
         table = write_bucketed(words, self._path(order), "shard", order.buckets)
         self.words, *frequencies = _totals(table, F.col("n_words"), *_frequencies())
         self.orders.append(order.discounted(frequencies))
@@ -79,7 +82,8 @@ class KatzModel:
             shards.count_packets_schema(order),
         )
         counted = _by_shard(packets, order).applyInArrow(
-            lambda own: shards.counted_grams(own, order, lower), shards.counted_schema(order)
+            lambda own: _tidily(shards.counted_grams, own, order, lower),
+            shards.counted_schema(order),
         )
         with Scratch(self.spark, "katz-counts") as scratch:
             counted = write_bucketed(counted, scratch.new_path(), "shard", order.buckets)
@@ -88,7 +92,7 @@ class KatzModel:
                 _split_contexts(counted, final).groupBy("shard")
             )
             weighted = both.applyInArrow(
-                lambda own, wholes: shards.weighted_grams(own, wholes, final),
+                lambda own, wholes: _tidily(shards.weighted_grams, own, wholes, final),
                 shards.table_schema(final),
             )
             write_bucketed(weighted, self._path(final), "shard", final.buckets)
@@ -153,14 +157,16 @@ class _Corpus:
         self._buckets = _buckets_for(docs.sparkSession, self.blocks.count())
 
     def packets(self, send: Callable[[Block], pa.Table], schema: str) -> DataFrame:
-        """What ``send`` makes of every block."""
+        """What ``send`` makes of every block.
+
+        As a group of its own, which takes no shuffle, each block reaches Python alone. A batch of
+        rows would hold a whole bucket, both there and in buffers outside the JVM's heap.
+        """
 
-        def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for number in range(len(batch)):
-                    yield from send(Block(pa.table(batch.slice(number, 1)))).to_batches()
+        def sent(block: pa.Table) -> pa.Table:
+            return send(Block(block))
 
-        return self.blocks.mapInArrow(each_block, schema)
+        return self.blocks.groupBy("block").applyInArrow(lambda own: _tidily(sent, own), schema)
 
     def advance(self, model: KatzModel, order: Order, senders: DataFrame | None = None) -> None:
         """Score by the next order's table, which already knows the n-grams of its ``senders``."""
@@ -186,7 +192,8 @@ class _Corpus:
             questions.groupBy("shard")
             .cogroup(table.groupBy("shard"))
             .applyInArrow(
-                lambda own, table: answer(own, table) if own else pa.table({}), answers_schema
+                lambda own, table: _tidily(answer, own, table) if own else pa.table({}),
+                answers_schema,
             )
         )
         if senders is not None:
@@ -198,7 +205,7 @@ class _Corpus:
             return update(Block(block), own.sort_by("shard")).select(schema.names)
 
         answered = self.blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        self._store(answered.applyInArrow(updated, schema))
+        self._store(answered.applyInArrow(lambda block, own: _tidily(updated, block, own), schema))
 
     def scores(self) -> DataFrame:
         """One row per document, stored apart from the blocks."""
@@ -212,6 +219,13 @@ class _Corpus:
             self._scratch.discard(before)
 
 
+def _tidily(work: Callable[..., pa.Table], *arguments: object) -> pa.Table:
+    """Work on one block or shard, and hand its memory back before the next step takes its own."""
+    result = work(*arguments)
+    release_memory()
+    return result
+
+
 def _buckets_for(spark: SparkSession, rows: int) -> int:
     """Enough buckets for all cores, yet with enough blocks or shards in each to be worth a task."""
     wanted = max(min(rows, 2 * spark.sparkContext.defaultParallelism), 1 + rows // _ROWS_PER_BUCKET)

@@ -108,26 +108,17 @@ def counted_grams(packets: pa.Table, order: Order, lower: Order) -> pa.Table:
     contexts the shard has only ``parts``, which are also listed on their own. Of each of the
     ``senders`` it notes where its n-grams went, so that it needn't ask about them again.
     """
-    grams, cuts = unpack_sorted([packets[name] for name in order.id_columns])
-    sequence = row_order(grams)
-    grams = [column.take(sequence) for column in grams]
-    runs = run_offsets(*grams)
-    examples, grams = sequence[runs[:-1]], [column[runs[:-1]] for column in grams]
-    ranks = np.empty(len(sequence), np.int32)
-    ranks[sequence] = owners(runs)
-    sent = [packets["block"].combine_chunks(), *pack_sorted([ranks], cuts)]
-    senders = pa.StructArray.from_arrays(sent, ["block", "ranks"])
-    marked_counts = unpack_integers(packets["counts"])[0]
-    counts = list_sums(marked_counts[sequence] >> 1, runs)
+    grams, examples, counts, is_split, senders = _merged(packets, order)
+    offsets = run_offsets(*grams[:-1])
+    split = np.flatnonzero(is_split[offsets[:-1]])
+    contexts = [column[offsets[split]] for column in grams[:-1]]
+    grams = pack_sorted(grams)
     below = lower.probability(
         unpack_integers(packets["lower_codes"])[0][examples],
         unpack_runs(packets["lower_totals"])[examples],
     )
-    offsets = run_offsets(*grams[:-1])
     lower_mass = list_sums(below, offsets)
 
-    split = np.flatnonzero(marked_counts[examples[offsets[:-1]]] & 1)
-    contexts = [column[offsets[split]] for column in grams[:-1]]
     parts = []
     for place, first_shard, *context in zip(split, order.first_shard(contexts), *contexts):
         own = counts[offsets[place] : offsets[place + 1]]
@@ -137,7 +128,7 @@ def counted_grams(packets: pa.Table, order: Order, lower: Order) -> pa.Table:
     return pa.table(
         {
             "shard": packets["shard"][:1],
-            **dict(zip(order.id_columns, pack_sorted(grams))),
+            **dict(zip(order.id_columns, grams)),
             "counts": pack_integers(counts),
             "successors": pack_integers(np.diff(offsets)),
             "lower_mass": pack_words(lower_mass),
@@ -148,6 +139,24 @@ def counted_grams(packets: pa.Table, order: Order, lower: Order) -> pa.Table:
     )
 
 
+def _merged(
+    packets: pa.Table, order: Order
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, pa.StructArray]:
+    """The distinct n-grams; each one's first place, count and split mark; and the ``senders``."""
+    grams, cuts = unpack_sorted([packets[name] for name in order.id_columns])
+    sequence = row_order(grams)
+    runs = run_offsets(*(column.take(sequence) for column in grams))
+    examples = sequence[runs[:-1]]
+    grams = [column.take(examples) for column in grams]
+    ranks = np.empty(len(sequence), np.int32)
+    ranks[sequence] = owners(runs)
+    sent = [packets["block"].combine_chunks(), *pack_sorted([ranks], cuts)]
+    senders = pa.StructArray.from_arrays(sent, ["block", "ranks"])
+    marked_counts = unpack_integers(packets["counts"])[0].take(sequence)
+    is_split = (marked_counts & 1).astype(bool)[runs[:-1]]
+    return grams, examples, list_sums(marked_counts >> 1, runs), is_split, senders
+
+
 def weighted_grams(counted: pa.Table, wholes: pa.Table, order: Order) -> pa.Table:
     """A shard's rows of the finished table, given the sums of the ``wholes`` of its split contexts.
 

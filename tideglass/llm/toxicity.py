@@ -46,6 +46,7 @@ _COUNTS = [f"count_{fold}_{label}" for fold in range(_FOLDS) for label in (0, 1)
 _ORDERS = 3, 5, 7
 _SHARINGS = 5.0, 50.0, 500.0
 _PRICES = 0.5, 1.0, 2.0, 4.0
+_LOSS_DECIMALS = 3
 _ADDED_WORDS = 30
 _SAMPLE_SHARES = 7 / 8, 1 / 8
 _LEAST_SAMPLE_BYTES = 256
@@ -100,7 +101,9 @@ def fit_toxicity(
     in all, an eighth of which is set aside for toxic ones. The model has at most one n-gram of each
     order per sampled byte, which bounds what is collected and broadcast. Four-fold cross-validation
     on that sample picks the :class:`Tuning` with the least log loss, with the ``order`` if one is
-    given, and calibrates the scores as if ``toxic_prior`` of all texts were toxic.
+    given, and calibrates the scores as if ``toxic_prior`` of all texts were toxic. Of tunings whose
+    losses agree to three decimals the one with the highest price wins, as it is the slowest to take
+    unfamiliar spellings for toxic ones.
 
     Null labels and ids are ignored, and a text that is labelled both ways is toxic. Without
     examples of both classes, every text scores ``toxic_prior``.
@@ -111,7 +114,7 @@ def fit_toxicity(
     sample = materialize(_sample(docs, labels, sample_bytes)).coalesce(tasks)
     grams, counts = _count_grams(sample, max(orders))
     trials = _cross_validate(sample, grams, counts, orders, toxic_prior)
-    best = min(trials, key=trials.get)
+    best = min(trials, key=lambda tuning: (trials[tuning].loss, -tuning.price, -tuning.sharing))
     if trials[best].slope:
         log.info("Chose %s, with a log loss of %.4f", best, trials[best].loss)
     else:
@@ -272,5 +275,5 @@ def _calibration(features: np.ndarray, toxic: np.ndarray, prior: float) -> Calib
         if np.abs(step).max() < 1e-7:
             break
     losses = np.logaddexp(0, (1 - 2 * toxic) * (design @ fitted))
-    loss = float(np.average(losses, weights=weights))
+    loss = round(float(np.average(losses, weights=weights)), _LOSS_DECIMALS)
     return Calibration(loss, *fitted.tolist()) if fitted[0] > 0 else flat
